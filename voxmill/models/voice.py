@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from voxmill.kernels.hysteresis import LEVELS
 from voxmill.kernels.wav import NATIVE
@@ -37,6 +38,43 @@ class LoudnessDetector:
         return lambda frames: frame_energy(frames)[:, None] >= frames.shape[1] * np.square(self.bars)
 
 
+class NoiseTracker:
+    """Describes frames against the recording's own background noise.
+
+    The noise in a frequency band is the least power that the band had in the recent frames (minimum
+    statistics; Martin, 2001). Steady hum and hiss therefore stop standing out, however loud they are.
+    """
+
+    BAND_EDGES_HZ = range(250, 3751, 250)
+    MEMORY_FRAMES = 50
+
+    def __init__(self):
+        self._recent = np.full((self.MEMORY_FRAMES - 1, len(self.BAND_EDGES_HZ) - 1), np.inf)
+
+    def features(self, frames: np.ndarray) -> np.ndarray:
+        """Per frame, in bels: the greatest and the mean rise over the noise, and the peak band over the median."""
+        size = frames.shape[1]
+        power = np.abs(np.fft.rfft(frames * np.hanning(size))) ** 2
+        bands = np.log10(1 + np.add.reduceat(power, np.array(self.BAND_EDGES_HZ) * size // NATIVE.rate, axis=1)[:, :-1])
+        history = np.concatenate([self._recent, bands])
+        self._recent = history[len(bands) :]
+        rise = bands - sliding_window_view(history, self.MEMORY_FRAMES, axis=0).min(axis=2)
+        return np.stack([rise.max(axis=1), rise.mean(axis=1), bands.max(axis=1) - np.median(bands, axis=1)], axis=1)
+
+
+@dataclass(frozen=True)
+class AdaptiveDetector:
+    """A trained logistic model over the features of ``NoiseTracker``, with a bar on its log-odds per level."""
+
+    weights: tuple[float, float, float]
+    bias: float
+    bars: tuple[float, float, float, float] = (0.0, 1.0, 2.0, 3.0)
+
+    def listen(self) -> Listener:
+        noise = NoiseTracker()
+        return lambda frames: (noise.features(frames) @ self.weights + self.bias)[:, None] >= self.bars
+
+
 class WebRtcDetector:
     """The trained, adaptive detector of WebRTC. The executors need the ``webrtcvad`` package."""
 

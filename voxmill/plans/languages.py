@@ -1,11 +1,15 @@
 """The language detector of a corpus."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from voxmill.operators.language import LanguageDetector, count_features, language_examples
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.tables import SnapshotTable
 
+logger = logging.getLogger(__name__)
+
 
 def train_language_detector(tagged_clips: DataFrame, saved: SnapshotTable) -> LanguageDetector:
     """Learn from reliably tagged clips, save the detector and return it as reloaded."""
@@ -15,6 +19,10 @@ def train_language_detector(tagged_clips: DataFrame, saved: SnapshotTable) -> La
 
 def corpus_language_detector(corpus: Corpus) -> LanguageDetector:
     """The saved detector. The first run learns it from the stored clips, so that later runs tag alike."""
-    if corpus.language_model.version():
-        return LanguageDetector.from_counts(corpus.language_model.read())
-    return train_language_detector(corpus.clips.read(), corpus.language_model)
+    saved = corpus.language_model
+    if saved.version() and (detector := LanguageDetector.from_counts(saved.read())).languages:
+        return detector
+    detector = train_language_detector(corpus.clips.read(), saved)
+    if not detector.languages:
+        logger.warning("%s has no tagged text to learn languages from; no new clip can count as good", corpus.root)
+    return detector

@@ -78,7 +78,7 @@ def _transcribe_and_commit(
         .join(problems, "audio_id", "left_anti")
         .select(F.col("audio_id").alias("audio_source_id"), "clip_id", "transcript", "start_time", "end_time", "confidence")
     )
-    return TranscriptionRun(corpus.append_clips(languages.tag(clips), recognizer.model.name), problems)
+    return TranscriptionRun(corpus.append_clips(languages.tag(clips), recognizer.model.name).rows, problems)
 
 
 def transcribe_pending(

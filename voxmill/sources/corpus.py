@@ -10,8 +10,9 @@
     models/language/         the language detector
 """
 
+import logging
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,15 @@ from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.tables import AppendTable, SnapshotTable
 from voxmill.storage import Storage, split_location
 
+logger = logging.getLogger(__name__)
+
+
+class Appended(NamedTuple):
+    """The rows that an append stored, and how many they are."""
+
+    rows: DataFrame
+    n_rows: int
+
 
 def model_file_stem(model_name: str) -> str:
     return model_name.replace("/", "_")
@@ -72,9 +82,12 @@ class Corpus:
         """Every file beneath the downloads folder, as media."""
         return list_files(self.spark, self.downloads_folder, self.mount)
 
-    def append_clips(self, transcribed: DataFrame, model_name: str) -> DataFrame:
-        """Store a model's new transcriptions, all or none, and return the rows that were appended."""
-        return self.clips.append(clip_records(transcribed, model_name))
+    def append_clips(self, transcribed: DataFrame, model_name: str) -> Appended:
+        """Store a model's new transcriptions, all or none. Blank ones are dropped."""
+        rows = self.clips.append(clip_records(transcribed, model_name))
+        appended = Appended(rows, rows.count())
+        logger.info("Appended %d clips of %s", appended.n_rows, model_name)
+        return appended
 
     def query(self, sql: str, parameters: Mapping[str, Any] | list | None = None) -> DataFrame:
         """Run SQL over ``audio_files`` and ``clips``, which become temporary views of the session.
