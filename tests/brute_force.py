@@ -189,7 +189,8 @@ def clips(logits, segment: dict, tokens: list[str], **search) -> list[dict]:
         taken = [word for word in words[:15] if word[1] <= words[0][1] + 15]
         found.append(
             dict(segment_idx=segment["segment_idx"], clip_idx=len(found), transcript=" ".join(w[0] for w in taken))
-            | dict(n_words=len(taken), start_time=taken[0][1], end_time=taken[-1][2], confidence=confidence, words=taken)
+            | dict(n_words=len(taken), start_time=taken[0][1], end_time=taken[-1][2])
+            | dict(confidence=confidence, words=taken)
         )
         words = words[len(taken) :]
     return found

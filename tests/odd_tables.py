@@ -117,7 +117,7 @@ ODD_TABLES = {
         clip(4, 0.0, 1.0, model_name="lab/asr_base"),
         clip(4, 0.0, 1.0, model_name="lab/aſr-base"),
         clip(4, 0.0, 1.0, model_name=""),
-        *(clip(2, 100.0 + 3 * number, 102.0 + 3 * number, transcript=text) for number, text in enumerate(AWKWARD_TEXTS)),
+        *(clip(2, 100.0 + 3 * n, 102.0 + 3 * n, transcript=text) for n, text in enumerate(AWKWARD_TEXTS)),
         clip(1, 0.0, 1.0, model_name=LARGE, transcript=None),
         clip(1, 0.0, 1.0, model_name=LARGE),
         clip(1, 1.0, 2.0, model_name=LARGE, transcript="a tie"),

@@ -4,6 +4,7 @@ import io
 import math
 import wave
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -49,7 +50,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
     def order(row: dict) -> list:
         exact = [value for name, value in row.items() if name not in inexact]
-        rough = [value and round(value, 5) for name, value in row.items() if name in inexact and not isinstance(value, list)]
+        floats = [value for name, value in row.items() if name in inexact and not isinstance(value, list)]
+        rough = [value and round(value, 5) for value in floats]
         return [(value is not None, value) for value in exact + rough]
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
@@ -92,7 +94,8 @@ def recording(audio_id: int, **changes) -> dict:
 def clip(audio_source_id: int, start_time: float = 0.0, end_time: float = 2.0, **changes) -> dict:
     """A good Welsh clip of the base model, unless changed."""
     row = dict(audio_source_id=audio_source_id, clip_id=f"{audio_source_id}-{start_time}.wav", transcript="bore da")
-    row |= dict(start_time=start_time, end_time=end_time, duration=abs(end_time - start_time), model_name="lab/asr-base")
+    row |= dict(start_time=start_time, end_time=end_time, duration=abs(end_time - start_time))
+    row |= dict(model_name="lab/asr-base")
     return row | dict(confidence=0.9, language="cy", language_isreliable=True, language_probability=1.0) | changes
 
 
@@ -138,3 +141,35 @@ def wav_samples(content: bytes) -> np.ndarray:
         samples = np.frombuffer(file.readframes(file.getnframes()), "<i2")
         assert len(samples) == file.getnframes()
         return samples
+
+
+def voice_frames() -> list[dict]:
+    """Shuffled voice flags with repeats and nulls: talk, endless flicker, endless hum, and a very gappy feed."""
+    random = np.random.default_rng(1)
+    talk = np.repeat(random.integers(0, 5, 60), random.integers(3, 90, 60))
+    loudness = {
+        1: (np.arange(len(talk)), talk + random.normal(0, 0.6, len(talk))),
+        2: (np.arange(1000, 2500), random.uniform(-3, 4, 1500)),
+        3: (np.arange(700), np.full(700, 9.0)),
+        4: (np.cumsum(random.choice([1, 20, 70, 5000], 300, p=[0.4, 0.3, 0.28, 0.02])), random.uniform(-2, 5, 300)),
+        5: (np.arange(2**40, 2**40 + 3), np.full(3, 9.0)),
+    }
+    rows = [
+        dict(audio_id=audio_id, frame_idx=int(index))
+        | {f"voiced_{level}": None if random.random() < 0.02 else bool(value > level + 0.5) for level in range(4)}
+        for audio_id, (indexes, values) in loudness.items()
+        for index, value in zip(indexes, values)
+    ]
+    rows += rows[::17]
+    return [rows[position] for position in random.permutation(len(rows))]
+
+
+def file_states(folder: Path) -> dict[Path, tuple[int, int]]:
+    """Every file beneath a folder, with what changes when it is written again."""
+    return {file: (file.stat().st_ino, file.stat().st_mtime_ns) for file in folder.rglob("*") if file.is_file()}
+
+
+def write_files(folder: Path, files: dict[str, bytes]) -> None:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)

@@ -76,12 +76,13 @@ def test_probing(spark, tables, sample):
         if not (parsed := brute_force.parse_wav(content)):
             return None, None, None, None, None, "unreadable"
         rate, channels, width, data = parsed
-        faults = {"not_mono": channels != 1, "not_16_bit": width != 2, "bad_rate": rate not in (8000, 16000, 32000, 48000)}
+        faults = dict(not_mono=channels != 1, not_16_bit=width != 2, bad_rate=rate not in (8000, 16000, 32000, 48000))
         n_samples = len(data) // (channels * width)
         return rate, channels, width, n_samples, n_samples / rate, next(filter(faults.get, faults), None)
 
     found = audio.probe_audio(spark, tables)
-    assert_same_rows(found, [dict(zip(found.columns, (path, *probed(content)))) for path, content in sample.wavs.items()])
+    expected = [dict(zip(found.columns, (path, *probed(content)))) for path, content in sample.wavs.items()]
+    assert_same_rows(found, expected)
 
 
 def test_normalizing(spark, tables, sample):
@@ -130,7 +131,9 @@ def test_speech_segments_in_batch_and_as_a_stream(spark, tables, sample):
 
 def test_refining(spark, tables, sample):
     expected = [
-        dict(audio_id=audio_id) | segment for audio_id, frames in sample.flags.items() for segment in brute_force.refined(frames)
+        dict(audio_id=audio_id) | segment
+        for audio_id, frames in sample.flags.items()
+        for segment in brute_force.refined(frames)
     ]
     assert_same_rows(audio.refine_long_segments(spark, tables), expected)
 
@@ -142,7 +145,8 @@ def test_comparing_levels(spark, tables, sample):
             flagged = [(index, flags[level]) for index, flags in frames]
             lengths = [end - start for start, end, _, _ in brute_force.segments(flagged)]
             expected.append(
-                dict(audio_id=audio_id, level=level, n_frames=len(frames), voiced_frames=sum(flag for _, flag in flagged))
+                dict(audio_id=audio_id, level=level, n_frames=len(frames))
+                | dict(voiced_frames=sum(flag for _, flag in flagged))
                 | dict(n_segments=len(lengths), speech_ms=sum(lengths), n_long=sum(ms > 15000 for ms in lengths))
                 | dict(longest_ms=max(lengths, default=None))
             )
@@ -150,7 +154,9 @@ def test_comparing_levels(spark, tables, sample):
 
 
 def test_splitting(spark, tables, sample):
-    expected = [dict(path=path) | segment for path, samples in sample.natives.items() for segment in brute_force.split(samples)]
+    expected = [
+        dict(path=path) | segment for path, samples in sample.natives.items() for segment in brute_force.split(samples)
+    ]
     assert_same_rows(audio.split_recordings(spark, tables), expected)
 
 
@@ -159,7 +165,8 @@ def test_pretraining_audio(spark, tables, sample):
     for path, samples in sorted(sample.natives.items()):
         for segment in brute_force.split(samples):
             cut = samples[16 * segment["start_ms"] : 16 * segment["end_ms"]]
-            first = dict(clip_id=md5(cut) + ".wav", n_samples=len(cut), n_segments=0, path=path, start_ms=segment["start_ms"])
+            first = dict(clip_id=md5(cut) + ".wav", n_samples=len(cut), n_segments=0)
+            first |= dict(path=path, start_ms=segment["start_ms"])
             expected.setdefault(first["clip_id"], first)["n_segments"] += 1
     assert_same_rows(audio.export_pretraining_audio(spark, tables), expected.values())
 
@@ -262,7 +269,8 @@ def test_transcribing_pending_recordings(spark, tables, sample):
             assert None not in clip.values()
             assert (clip["model_name"], clip["duration"]) == ("lab/asr-base", clip["end_time"] - clip["start_time"])
             if path in sample.natives:
-                cut = sample.natives[path][math.floor(16000 * clip["start_time"]) : math.floor(16000 * clip["end_time"])]
+                first, stop = math.floor(16000 * clip["start_time"]), math.floor(16000 * clip["end_time"])
+                cut = sample.natives[path][first:stop]
                 assert clip["clip_id"] == md5(cut) + ".wav"
 
 
@@ -284,8 +292,9 @@ def test_building(spark, tables, sample):
     for row in run_sql(f"SELECT audio_id, source_id, source_file_path FROM ({ingest_sql.MERGED_CATALOG})", tables):
         path, n_old = row["source_file_path"], old[row["audio_id"]]
         n_new = 0 if n_old else len(sample.clips.get(path, []))
-        applies = dict(done=n_old, missing=path not in sample.files, unreadable=path not in sample.clips, wordless=not n_new)
-        expected.append(row | dict(old_clips=n_old, new_clips=n_new, status=next(filter(applies.get, applies), "transcribed")))
+        applies = dict(done=n_old, missing=path not in sample.files, unreadable=path not in sample.clips)
+        status = next(filter(applies.get, applies), "transcribed" if n_new else "wordless")
+        expected.append(row | dict(old_clips=n_old, new_clips=n_new, status=status))
     assert_same_rows(transcription.build_corpus(spark, tables), expected)
 
 
@@ -305,7 +314,8 @@ def test_distinct_estimates_are_within_five_percent(spark, tables):
 
 
 def test_quantile_estimates_are_within_one_percent_of_the_rank(spark, tables, sample):
-    by_language = grouped((row for row in sample.rows("clips") if row["model_name"].lower() == "lab/asr-base"), "language")
+    clips = [row for row in sample.rows("clips") if row["model_name"].lower() == "lab/asr-base"]
+    by_language = grouped(clips, "language")
     found = records(reports.approx_clip_quantiles(spark, tables))
     assert len(found) == 2 * len(by_language)
     for row in found:
@@ -321,7 +331,8 @@ def test_quantile_estimates_are_within_one_percent_of_the_rank(spark, tables, sa
 def test_language_detector_is_accurate_on_held_out_text(spark, tables, sample):
     found = records(language.train_language_detector(spark, tables))
     reliable = {(row["transcript"], row["language"]) for row in sample.rows("clips") if row["language_isreliable"]}
-    held_out = [(text, label) for text, label in reliable if label and (text or "").strip() and md5(text.encode())[0] in "012"]
+    examples = [(text, label) for text, label in reliable if label and (text or "").strip()]
+    held_out = [(text, label) for text, label in examples if md5(text.encode())[0] in "012"]
     assert sorted((row["transcript"], row["language"]) for row in found) == sorted(held_out)
     for row in found:
         assert 0 <= row["probability"] == float(np.float32(row["probability"])) <= 1

@@ -100,7 +100,8 @@ def build(spark: SparkSession, options: Namespace) -> None:
 def import_tables(spark: SparkSession, options: Namespace) -> None:
     """Start a corpus from an existing catalog and clips table in Parquet."""
     catalog = spark.read.schema(schemas.AUDIO_FILES).parquet(options.catalog)
-    Corpus(spark, options.corpus).create().import_tables(catalog, spark.read.schema(schemas.CLIPS).parquet(options.clips))
+    clips = spark.read.schema(schemas.CLIPS).parquet(options.clips)
+    Corpus(spark, options.corpus).create().import_tables(catalog, clips)
 
 
 def learn_languages(spark: SparkSession, options: Namespace) -> None:
@@ -112,7 +113,8 @@ def learn_languages(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Replace a model's three manifests and its hours report."""
-    _show(publishing.publish(Corpus(spark, options.corpus), options.model, QualityBar(options.language, options.confidence)))
+    bar = QualityBar(options.language, options.confidence)
+    _show(publishing.publish(Corpus(spark, options.corpus), options.model, bar))
 
 
 def report(spark: SparkSession, options: Namespace) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum a value over the rows that meet a condition. A sum over nothing is 0, not null."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+    return F.zeroifnull(F.sum(value if where is None else F.when(where, value)))
 
 
 def nulls_last(*columns: str) -> Column:

@@ -40,6 +40,11 @@ def tokens_to_text(tokens: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(tokens, lambda token: token_symbol(token, vocabulary)), "")
 
 
+def tokens_to_words(tokens: Column, vocabulary: Vocabulary) -> Column:
+    """The texts of the runs of tokens between separators."""
+    return F.array_remove(F.split(tokens_to_text(tokens, vocabulary), " "), "")
+
+
 def best_path(logits: Column | str) -> Column:
     """The best token of each step, the lowest on ties."""
     return F.transform(logits, lambda step: (F.array_position(step, F.array_max(step)) - 1).cast("int"))
@@ -64,15 +69,22 @@ def beam_confidence(scores: Column) -> Column:
 
     def share(sizes: Column) -> Column:
         largest = F.array_max(sizes)
-        return F.exp(sizes[0] - largest) / F.aggregate(sizes, F.lit(0.0), lambda so_far, size: so_far + F.exp(size - largest))
+        whole = F.aggregate(sizes, F.lit(0.0), lambda so_far, size: so_far + F.exp(size - largest))
+        return F.exp(sizes[0] - largest) / whole
 
     return F.when(F.size(scores) > 0, F.rint(_let(F.transform(scores, F.abs), share) * 1000) / 1000)
 
 
-def map_words(tokens: Column, vocabulary: Vocabulary, make: Callable[[Column, Column, Column], Column]) -> Column:
-    """An element ``make(text, first, last)`` per run of tokens between separators, by its token positions."""
+def timed_words(tokens: Column, times: Column, step_seconds: Column, vocabulary: Vocabulary) -> Column:
+    """The words of a hypothesis as (word, start_time, end_time), given the time of each token.
+
+    A word ends at the separator after it. Without one it ends at its last token, or one step later if
+    that is also its first.
+    """
 
     def edges(side: int) -> Column:
+        """The positions of the tokens that have no letter on this side."""
+
         def edge(token: Column, at: Column) -> Column:
             neighbour = F.coalesce(F.get(tokens, at + side), F.lit(vocabulary.separator))
             return F.when((token != vocabulary.separator) & (neighbour == vocabulary.separator), at)
@@ -80,24 +92,12 @@ def map_words(tokens: Column, vocabulary: Vocabulary, make: Callable[[Column, Co
         return F.array_compact(F.transform(tokens, edge))
 
     def word(first: Column, last: Column) -> Column:
-        return make(tokens_to_text(F.slice(tokens, first + 1, last - first + 1), vocabulary), first, last)
-
-    return F.zip_with(edges(-1), edges(1), word)
-
-
-def timed_words(tokens: Column, times: Column, step_seconds: Column, vocabulary: Vocabulary) -> Column:
-    """The words of a hypothesis as (word, start_time, end_time), given the time of each token.
-
-    A word ends at the separator after it. Without one it ends at its last token, or one step later if
-    that is also its first.
-    """
-
-    def timed(text: Column, first: Column, last: Column) -> Column:
+        text = tokens_to_text(F.slice(tokens, first + 1, last - first + 1), vocabulary)
         own_end = F.when(first == last, times[last] + step_seconds).otherwise(times[last])
         end = F.coalesce(F.get(times, last + 1), own_end)
         return F.struct(text.alias("word"), times[first].alias("start_time"), end.alias("end_time"))
 
-    return map_words(tokens, vocabulary, timed)
+    return F.zip_with(edges(-1), edges(1), word)
 
 
 def packed_clips(words: Column, limits: ClipLimits) -> Column:

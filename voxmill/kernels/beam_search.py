@@ -85,7 +85,8 @@ class _Beams:
         for row in np.flatnonzero((cut == values[:, 0]) & (cut > -np.inf)):
             rivals = np.flatnonzero(value[row] >= cut[row])
             source, token = np.divmod(rivals, len(self.suffixes))
-            ranked = sorted(zip((-value[row, rivals]).tolist(), self.prefix[row, source] + self.suffixes[token], rivals))
+            prefixes = self.prefix[row, source] + self.suffixes[token]
+            ranked = sorted(zip((-value[row, rivals]).tolist(), prefixes, rivals))
             best[row] = [column for _, _, column in ranked[:width]]
         return best
 

@@ -62,12 +62,13 @@ class _Bursts:
         self._contrary_to = {False: self._find(voiced, rule), True: self._find(~voiced, rule)}
 
     @staticmethod
-    def _find(hits: np.ndarray, rule: SplitRule) -> tuple[np.ndarray, np.ndarray]:
+    def _find(hits: np.ndarray, rule: SplitRule) -> tuple[memoryview, memoryview]:
+        """Where each burst starts and ends. Unlike arrays, these views give plain integers to bisect."""
         positions = np.flatnonzero(hits)
         lasts = positions[rule.needed - 1 :]
         firsts = positions[: len(lasts)]
         dense = lasts - firsts < rule.window
-        return firsts[dense], lasts[dense]
+        return firsts[dense].data, lasts[dense].data
 
     def switches(self, position: int, inside: bool) -> Iterator[int]:
         """The position just past each switch, starting afresh at ``position``."""
@@ -76,7 +77,7 @@ class _Bursts:
             burst = bisect_left(firsts, position)
             if burst == len(firsts):
                 return
-            position, inside = int(lasts[burst]) + 1, not inside
+            position, inside = lasts[burst] + 1, not inside
             yield position
 
 

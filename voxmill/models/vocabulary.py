@@ -31,6 +31,8 @@ class Vocabulary:
         for token in (self.blank_token, self.separator_token):
             if token not in self.tokens:
                 raise ValueError(f"the vocabulary lacks the token {token}")
+        if any(" " in token for token in self.tokens if token != self.separator_token):
+            raise ValueError("only the word separator may hold a space")
 
     @classmethod
     def from_table(cls, model_tokens: DataFrame) -> "Vocabulary":

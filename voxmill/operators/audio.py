@@ -43,11 +43,6 @@ def _open(file: Record) -> BinaryIO:
         raise UnusableAudio("the file is gone", "missing") from error
 
 
-def media_columns(media: DataFrame) -> list[str]:
-    """The columns that identify and open a file."""
-    return ["path", "content" if "content" in media.columns else "location"]
-
-
 def read_audio(
     media: DataFrame,
     read: Callable[..., Iterable[Record]],
@@ -67,7 +62,7 @@ def read_audio(
         except UnusableAudio as error:
             yield {"problem": error.problem, "detail": str(error)}
 
-    files = media.select(*media_columns(media), *arguments)
+    files = media.select("path", "content" if "content" in media.columns else "location", *arguments)
     return expand_records(files, read_file, extended(files.select("path").schema, f"{fields}, {PROBLEM_FIELDS}"))
 
 
@@ -117,7 +112,8 @@ def frame_audio(
     return (
         read_audio(media, blocks, "first bigint, frames array<binary>", codec)
         .select("path", "first", "problem", "detail", F.posexplode_outer("frames").alias("offset", "pcm"))
-        .select("path", frame_idx.alias("frame_idx"), (frame_idx * frame_ms).alias("start_ms"), "pcm", "problem", "detail")
+        .withColumns({"frame_idx": frame_idx, "start_ms": frame_idx * frame_ms})
+        .select("path", "frame_idx", "start_ms", "pcm", "problem", "detail")
     )
 
 
@@ -177,8 +173,8 @@ def split_recordings(
     """Each file's speech segments, long ones being split again at stricter levels. Nothing is shuffled.
 
     Audio that is not native is a problem, unless ``convert`` is set. ``with_audio`` adds ``pcm``, the
-    samples of the segment's frames, and ``lead_in``, the sample before them: a time in seconds can round
-    down to that one.
+    samples of the segment's frames, and ``lead_in``, the sample before them, since the segment's start in
+    floating-point seconds can fall a hair short of its first sample.
     """
 
     def segments(reader: PcmReader) -> Iterator[Record]:

@@ -12,6 +12,9 @@ from voxmill.operators.timelines import with_reach
 # scale is this many times the one below.
 _CELL_SECONDS = 32.0
 
+_RECORDING = "audio_source_id"
+_SPAN = ["start_time", "end_time"]
+
 
 def compare_yield(clips: DataFrame, models: dict[str, str], bar: QualityBar = QualityBar()) -> DataFrame:
     """Per recording, each model's clips, mean confidence and good seconds.
@@ -19,10 +22,13 @@ def compare_yield(clips: DataFrame, models: dict[str, str], bar: QualityBar = Qu
     ``models`` maps a column prefix to a model name. Recordings that some model lacks are left out.
     """
     of_model = {label: equals_ignoring_ascii_case("model_name", name) for label, name in models.items()}
-    totals = clips.groupBy("audio_source_id").agg(
-        *(F.count_if(is_own).alias(f"{label}_clips") for label, is_own in of_model.items()),
-        *(F.avg(F.when(is_own, F.col("confidence"))).alias(f"{label}_confidence") for label, is_own in of_model.items()),
-        *(total("duration", is_own & bar.passes()).alias(f"{label}_good_seconds") for label, is_own in of_model.items()),
+    measures = {
+        "clips": F.count_if,
+        "confidence": lambda is_own: F.avg(F.when(is_own, F.col("confidence"))),
+        "good_seconds": lambda is_own: total("duration", is_own & bar.passes()),
+    }
+    totals = clips.groupBy(_RECORDING).agg(
+        *(measure(of_model[label]).alias(f"{label}_{name}") for name, measure in measures.items() for label in models)
     )
     for label in models:
         totals = totals.where(F.col(f"{label}_clips") > 0)
@@ -35,26 +41,25 @@ def _own_scale() -> Column:
     return F.ceil(F.log(_CELL_SECONDS, length)).cast("int")
 
 
-def _in_cells(spans: DataFrame, side: str, other_side: str) -> DataFrame:
-    """A row per cell in which a span must meet the other side's spans.
+def _scales_in_use(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(_RECORDING).agg(F.collect_set(_own_scale()).alias("other_scales"))
 
-    Two spans meet at the scale of the longer one, the *host*. So a span hosts at its own scale and visits
-    at each coarser scale that the other side uses in this recording. At equal scales the left side hosts.
-    """
-    own = _own_scale()
-    finest_visit = own + 1 if side == "left" else own
 
-    def venue(host: str, scale: Column) -> Column:
-        return F.struct(F.lit(host).alias("host"), scale.alias("scale"))
+def _in_cells(spans: DataFrame, others: DataFrame, is_left: bool) -> DataFrame:
+    """A row per cell in which a span may meet the other side's spans. Recordings without those drop out.
 
-    visits = F.filter(f"{other_side}_scales", lambda scale: scale >= finest_visit)
-    has_visitors = F.lit(True) if side == "left" else F.array_min("left_scales") < own
-    venues = F.array_compact(
-        F.array_append(F.transform(visits, lambda scale: venue(other_side, scale)), F.when(has_visitors, venue(side, own)))
+    A span meets the others of each scale apart, in cells of the coarser of the two scales. Nearly always
+    there is only the finest scale, but a span that lasts for days still takes just a couple of rows.
+    """
+    own, other = _own_scale(), F.col("other_scale")
+    width = F.pow(F.lit(_CELL_SECONDS), F.greatest(own, other))
+    cells = F.sequence(F.floor(F.col("start_time") / width), F.floor(F.greatest(*_SPAN) / width))
+    return (
+        spans.join(_scales_in_use(others), _RECORDING)
+        .withColumn("other_scale", F.explode("other_scales"))
+        .withColumn("cell", F.explode(cells))
+        .withColumns({"left_scale": own if is_left else other, "right_scale": other if is_left else own})
     )
-    width = F.pow(F.lit(_CELL_SECONDS), "scale")
-    cells = F.sequence(F.floor(F.col("start_time") / width), F.floor(F.greatest("start_time", "end_time") / width))
-    return spans.select("*", F.inline(venues)).withColumn("cell", F.explode(cells)).drop("left_scales", "right_scales")
 
 
 def compare_transcripts(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -63,32 +68,25 @@ def compare_transcripts(left: DataFrame, right: DataFrame) -> DataFrame:
     Ties go to the earliest partner, then the least transcript. Only clips that share a cell of time are
     compared, so the work grows with the clips and not with the square of a recording's length.
     """
-    recording, span = "audio_source_id", ["start_time", "end_time"]
-    left_scales = left.groupBy(recording).agg(F.collect_set(_own_scale()).alias("left_scales"))
-    right_scales = right.groupBy(recording).agg(F.collect_set(_own_scale()).alias("right_scales"))
-
-    clips = left.select(recording, *span, "transcript").join(right_scales, recording)
-    spans = right.where(F.col("end_time") > F.col("start_time")).groupBy(recording, *span)
+    clip = [_RECORDING, *_SPAN, "transcript"]
+    spans = right.where(F.col("end_time") > F.col("start_time")).groupBy(_RECORDING, *_SPAN)
     # A span that lies inside an earlier one overlaps nothing more than that one does, and loses ties.
     contenders = with_reach(spans.agg(F.min("transcript").alias("transcript"))).where(
         F.col("reach").isNull() | (F.col("end_time") > F.col("reach"))
     )
-    cell = [recording, "host", "scale", "cell"]
-    partners = _in_cells(contenders.join(left_scales, recording), "right", "left").select(
-        F.struct(*cell).alias("partner_cell"), F.struct(*span, "transcript").alias("partner")
+    cell = [_RECORDING, "left_scale", "right_scale", "cell"]
+    partners = _in_cells(contenders, left, is_left=False).select(
+        F.struct(*cell).alias("partner_cell"), F.struct(*_SPAN, "transcript").alias("partner")
     )
-
     overlap = F.least("end_time", "partner.end_time") - F.greatest("start_time", "partner.start_time")
     rank = F.when(F.col("partner").isNotNull(), F.struct((-overlap).alias("shortfall"), "partner"))
     return (
-        _in_cells(clips, "left", "right")
+        _in_cells(left.select(*clip).distinct(), right, is_left=True)
         .join(partners, [F.col(name) == F.col("partner_cell")[name] for name in cell] + [overlap > 0], "left")
-        .groupBy(recording, *span, "transcript")
+        .groupBy(*clip)
         .agg(F.min(rank).alias("best"))
         .select(
-            recording,
-            *span,
-            "transcript",
+            *clip,
             F.col("best.partner.start_time").alias("partner_start"),
             F.col("best.partner.transcript").alias("partner_transcript"),
             (-F.col("best.shortfall")).alias("overlap_seconds"),

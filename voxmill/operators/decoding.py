@@ -66,7 +66,8 @@ def emit_logits(segments: DataFrame, model: AcousticModel, keep_audio: bool = Fa
             yield segment
 
     dropped = ["problem", "detail"] + ([] if keep_audio else ["lead_in", "pcm"])
-    return map_records(segments, run, extended(segments.schema, f"logits array<array<double>>, {PROBLEM_FIELDS}", dropped))
+    schema = extended(segments.schema, f"logits array<array<double>>, {PROBLEM_FIELDS}", dropped)
+    return map_records(segments, run, schema)
 
 
 def _lockstep_groups(segments: Iterable[Record]) -> Iterator[list[Record]]:

@@ -26,18 +26,22 @@ def channel_folder(channel_name: Column | str) -> Column:
     return F.replace(channel_name, F.lit("/"), F.lit("_"))
 
 
-def parse_channel_list(lines: DataFrame, site: Site = Site()) -> DataFrame:
-    """One row per channel named in (line_no, line), leaving out blank lines and ``#`` comments."""
+def channel_entries(lines: DataFrame) -> DataFrame:
+    """The lines that give a ``channel_name``, leaving out blank lines and ``#`` comments."""
     name = F.col("channel_name")
+    return lines.withColumn("channel_name", trim_white_space("line")).where((name != "") & ~name.startswith("#"))
+
+
+def parse_channel_list(lines: DataFrame, site: Site = Site()) -> DataFrame:
+    """One row per channel named in (line_no, line), with its folder, its address and where it first stands."""
     return (
-        lines.select(trim_white_space("line").alias("channel_name"), "line_no")
-        .where((name != "") & ~name.startswith("#"))
+        channel_entries(lines)
         .groupBy("channel_name")
         .agg(F.min("line_no").alias("first_line"))
         .select(
             "channel_name",
-            channel_folder(name).alias("folder"),
-            F.concat(F.lit(site.channel_url_prefix), name).alias("url"),
+            channel_folder("channel_name").alias("folder"),
+            F.concat(F.lit(site.channel_url_prefix), "channel_name").alias("url"),
             "first_line",
         )
     )
@@ -60,7 +64,7 @@ def unfetched_listings(
     """
     return (
         listings.where(F.col("video_id").isNotNull())
-        .join(channels, "channel_name", "left_semi")
+        .join(channels.select("channel_name"), "channel_name", "left_semi")
         .withColumn("folder", channel_folder("channel_name"))
         .join(archived_videos(archive_lines, site).distinct(), ["folder", "video_id"], "left_anti")
         .select(*listings.columns, "folder", site.video_url("video_id").alias("url"))

@@ -99,7 +99,8 @@ class LanguageDetector:
     def tag(self, rows: DataFrame) -> DataFrame:
         """Set ``language``, ``language_isreliable`` and ``language_probability`` from each ``transcript``."""
         if not self.languages:
-            return rows.drop(*VERDICT_COLUMNS).withColumns(dict(zip(VERDICT_COLUMNS, map(F.lit, (UNDETERMINED, False, 0.0)))))
+            undetermined = dict(zip(VERDICT_COLUMNS, map(F.lit, (UNDETERMINED, False, 0.0))))
+            return rows.drop(*VERDICT_COLUMNS).withColumns(undetermined)
         featured = rows.drop(*VERDICT_COLUMNS).withColumn("_buckets", _buckets(_words("transcript")))
         fields = "language string, language_isreliable boolean, language_probability double"
         schema = extended(featured.schema, fields, without=["_buckets"])

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmill.functions.aggregates import total
-from voxmill.functions.tokens import beam_entries, map_words
+from voxmill.functions.tokens import beam_entries, tokens_to_words
 from voxmill.models.ngrams import SENTENCE_START, UNKNOWN_WORD, LanguageWeights
 from voxmill.models.vocabulary import Vocabulary
 from voxmill.operators.decoding import SEGMENT_KEY, distinct_segments
+from voxmill.operators.rows import first_per_key
 
 # Hypotheses whose new scores are this close count as equally good, and the earlier one wins.
 _SCORE_TOLERANCE = 1e-6
@@ -53,37 +54,29 @@ def rescore_beams(
     """For each distinct segment with beams, the one whose score is lowest once its words are rewarded."""
 
     def spelled(beam: Column) -> Column:
-        words = map_words(beam["tokens"], vocabulary, lambda text, first, last: text)
+        words = tokens_to_words(beam_entries(beam, "tokens"), vocabulary)
         return F.struct(beam["score"].alias("score"), words.alias("words"))
 
-    def trimmed(beam: Column) -> Column:
-        return F.struct(beam["score"].alias("score"), beam_entries(beam, "tokens").alias("tokens"))
-
     def word_before(distance: int) -> Column:
         at = F.col("word_idx") - distance
         return F.when(at == -1, SENTENCE_START).otherwise(F.get("beam.words", at))
 
-    beam = [*SEGMENT_KEY, "beam_rank", "score"]
+    segments = distinct_segments(decoded.select(*SEGMENT_KEY, F.transform("beams", spelled).alias("beams")))
     history = {f"word_{distance}_back": word_before(distance) for distance in range(order - 1, 0, -1)}
     words = (
-        distinct_segments(decoded.select(*SEGMENT_KEY, F.transform(F.transform("beams", trimmed), spelled).alias("beams")))
-        .select(*SEGMENT_KEY, F.posexplode("beams").alias("beam_rank", "beam"))
+        segments.select(*SEGMENT_KEY, F.posexplode("beams").alias("beam_rank", "beam"))
         .select("*", "beam.score", F.posexplode_outer("beam.words").alias("word_idx", "word"))
         .withColumns(history)
-        # The text rides on the beam's first row alone.
-        .withColumn("transcript", F.when(F.zeroifnull("word_idx") == 0, F.array_join("beam.words", " ")))
     )
     reward = weights.alpha * math.log(10) * F.col("lm_log10") + weights.beta * F.col("n_words")
-    rescored = (
+    winners = (
         with_word_probability(words, ngrams, [*history, "word"])
-        .groupBy(*beam)
-        .agg(F.max("transcript").alias("transcript"), total("log10_prob").alias("lm_log10"), F.count("word").alias("n_words"))
+        .groupBy(*SEGMENT_KEY, "beam_rank", "score")
+        .agg(total("log10_prob").alias("lm_log10"), F.count("word").alias("n_words"))
         .withColumn("new_score", F.col("score") - reward)
-    )
-    return (
-        rescored.withColumn("lowest", F.min("new_score").over(Window.partitionBy(*SEGMENT_KEY)))
+        .withColumn("lowest", F.min("new_score").over(Window.partitionBy(*SEGMENT_KEY)))
         .where(F.col("new_score") <= F.col("lowest") + _SCORE_TOLERANCE)
-        .groupBy(*SEGMENT_KEY)
-        .agg(F.min(F.struct("beam_rank", "transcript", "lm_log10", "new_score")).alias("winner"))
-        .select(*SEGMENT_KEY, "winner.*")
+        .transform(first_per_key, SEGMENT_KEY, ["beam_rank"])
     )
+    transcript = F.array_join(F.get("beams", "beam_rank")["words"], " ").alias("transcript")
+    return winners.join(segments, SEGMENT_KEY).select(*SEGMENT_KEY, "beam_rank", transcript, "lm_log10", "new_score")

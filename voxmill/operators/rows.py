@@ -1,6 +1,7 @@
 """General row operations that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Split rows into partitions of similar size that are sorted and follow each other."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+@dataclass(frozen=True)
 class OrderedRows:
     """Running sums and maxima in a given order, without putting all the rows of a key in one task.
 
@@ -39,18 +46,21 @@ class OrderedRows:
     slices. ``order`` must be unique within a key; with no keys the whole table is one sequence.
     """
 
-    def __init__(self, sliced: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._sliced, self._keys, self._order = sliced, list(keys), list(order)
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    n_slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
         # Range bounds come from a sample, so the slices are fixed before anything reads them twice.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced, "ordered"), keys, order)
+        stored = materialize(sliced, "ordered")
+        return cls(stored, keys, order, n_slices=max(len(stored.inputFiles()), 1))
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE)
 
     def running_sums(self, **values: Column) -> "OrderedRows":
         """Add the sum of each non-null value over the key's rows up to and including this one."""
@@ -67,13 +77,13 @@ class OrderedRows:
         combine: Callable[[Column, Column], Column],
         up_to: int,
     ) -> "OrderedRows":
-        keys, piece, start = self._keys, [*self._keys, _SLICE], Window.unboundedPreceding
+        keys, piece, start = self.keys, [*self.keys, _SLICE], Window.unboundedPreceding
         earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(start, -1)
-        within_slice = Window.partitionBy(*piece).orderBy(*self._order).rowsBetween(start, up_to)
+        within_slice = Window.partitionBy(*piece).orderBy(*self.order).rowsBetween(start, up_to)
         carry = F.struct(*(aggregate(name).over(earlier_slices).alias(name) for name in values))
         # Only the first key of a slice can have earlier slices, so there is at most one carry per slice.
         carries = (
-            self._sliced.groupBy(*piece)
+            self.sliced.groupBy(*piece)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .select(*piece, carry.alias("_carry"), F.count("*").over(earlier_slices).alias("_earlier"))
             .where(F.col("_earlier") > 0)
@@ -83,8 +93,8 @@ class OrderedRows:
             name: combine(aggregate(value).over(within_slice), F.col("_carry")[name])
             for name, value in values.items()
         }
-        joined = self._sliced.join(F.broadcast(carries), piece, "left")
-        return OrderedRows(joined.withColumns(running).drop("_carry"), keys, self._order)
+        joined = self.sliced.repartitionById(self.n_slices, _SLICE).join(F.broadcast(carries), piece, "left")
+        return replace(self, sliced=joined.withColumns(running).drop("_carry"))
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voxmill.kernels.hysteresis import SplitRule
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector
-from voxmill.operators.audio import probe_audio, split_recordings, without_problems
+from voxmill.operators.audio import probe_audio, split_recordings
 from voxmill.operators.clips import with_recordings
 from voxmill.scratch import materialize
 from voxmill.sources.audio_files import ClipFolder, write_segments, write_spans
@@ -59,11 +59,11 @@ def export_clip_audio(
     catalog: DataFrame,
     media: DataFrame,
     folder: ClipFolder,
+    quarantine: Quarantine,
     codec: Codec = WavCodec(),
     convert: bool = False,
 ) -> DataFrame:
     """Cut the distinct spans of stored clips out of the recordings that are at hand, and store them."""
-    spans = with_recordings(clips, catalog).select(
-        F.col("source_file_path").alias("path"), "audio_source_id", "start_time", "end_time"
-    )
-    return without_problems(write_spans(spans, media, folder, codec, convert)).drop("path")
+    spans = clips.select("audio_source_id", "start_time", "end_time").distinct()
+    located = with_recordings(spans, catalog.select("audio_id", F.col("source_file_path").alias("path")))
+    return quarantine.set_aside(write_spans(located, media, folder, codec, convert), "cut").drop("path")

@@ -11,8 +11,10 @@ from voxmill.operators.downloads import Site
 from voxmill.operators.language import LanguageDetector
 from voxmill.operators.recognition import Recognizer
 from voxmill.plans.ingest import register_files, write_download_plan
+from voxmill.plans.languages import corpus_language_detector
 from voxmill.plans.publishing import publish
 from voxmill.plans.transcription import RECORDINGS_PER_COMMIT, TranscriptionRun, transcribe_pending
+from voxmill.session import concurrently
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.media_tree import read_archives
 
@@ -62,9 +64,18 @@ def build_corpus(
     run. It can be stopped at any point and run again; with nothing new it adds nothing.
     """
     files = corpus.create().list_downloads()
-    if listings is not None:
-        write_download_plan(corpus, listings, read_archives(files) if archive_lines is None else archive_lines, site)
-    catalog = register_files(corpus, files, site)
+
+    def plan_downloads() -> None:
+        if listings is not None:
+            archived = read_archives(files) if archive_lines is None else archive_lines
+            write_download_plan(corpus, listings, archived, site)
+
+    _, catalog, detector = concurrently(
+        corpus.spark,
+        plan_downloads,
+        lambda: register_files(corpus, files, site),
+        lambda: languages or corpus_language_detector(corpus),
+    )
     old_clips = clips_for_model(corpus.clips.read(), recognizer.model.name)
-    run = transcribe_pending(corpus, files, recognizer, languages, clip_codec, recordings_per_commit)
+    run = transcribe_pending(corpus, files, recognizer, detector, clip_codec, recordings_per_commit)
     return BuildResult(_outcomes(catalog, old_clips, run), publish(corpus, recognizer.model.name, bar))

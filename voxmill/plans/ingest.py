@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill.operators.catalog import NAME_SEPARATOR, parse_media_paths, recordings_of_files, upsert_recordings
-from voxmill.operators.downloads import Site, parse_channel_list, plan_downloads
+from voxmill.operators.downloads import Site, channel_entries, parse_channel_list, plan_downloads
 from voxmill.sources.corpus import Corpus
-from voxmill.sources.text_files import read_lines
+from voxmill.sources.text_files import read_lines, scan_lines
 from voxmill.storage import literal_pattern
 
 
@@ -15,9 +15,11 @@ def read_channels(spark: SparkSession, location: str, site: Site = Site()) -> Da
     return parse_channel_list(read_lines(spark, [literal_pattern(location)]), site)
 
 
-def write_download_plan(corpus: Corpus, listings: DataFrame, archive_lines: DataFrame, site: Site = Site()) -> DataFrame:
+def write_download_plan(
+    corpus: Corpus, listings: DataFrame, archive_lines: DataFrame, site: Site = Site()
+) -> DataFrame:
     """Store and return the listed videos of the corpus's channels that are yet to be fetched."""
-    channels = read_channels(corpus.spark, corpus.channel_list, site)
+    channels = channel_entries(scan_lines(corpus.spark, [literal_pattern(corpus.channel_list)]))
     return corpus.download_plan.replace(plan_downloads(listings, channels, archive_lines, site))
 
 

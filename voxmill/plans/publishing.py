@@ -1,6 +1,7 @@
 """Publishing a corpus as manifests, and the tools that work on published manifests."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from voxmill.operators.clips import QualityBar, clip_manifest, clips_for_model,
 from voxmill.operators.reports import REPORT_LANGUAGES, corpus_hours, duration_summary
 from voxmill.operators.rows import first_per_key
 from voxmill.scratch import cached
+from voxmill.session import concurrently
 from voxmill.sources.corpus import Corpus, model_file_stem
 from voxmill.sources.manifests import check_manifests, read_manifest, write_manifest, write_manifests
 from voxmill.sources.quarantine import Quarantine
@@ -37,10 +39,9 @@ def export_manifests(
     """
     locations = manifest_locations(folder, model_name, bar.language)
     manifest = clip_manifest(clips_for_model(clips, model_name), catalog)
-    write_manifest(manifest, locations["all"])
     with cached(good_clips(manifest, bar)) as good:
-        write_manifest(good, locations["good"])
-        write_manifest(deduplicate_audio(good), locations["deduplicated"])
+        tiers = {"all": manifest, "good": good, "deduplicated": deduplicate_audio(good)}
+        concurrently(clips.sparkSession, *(partial(write_manifest, tiers[tier], locations[tier]) for tier in tiers))
     return locations
 
 
@@ -49,8 +50,13 @@ def publish(
 ) -> DataFrame:
     """Replace a model's manifests and its hours report, from one state of the store. Returns the report."""
     clips, catalog = corpus.clips.read(), corpus.catalog.read()
-    export_manifests(clips, catalog, model_name, corpus.dataset_folder, bar)
-    return corpus.hours_report(model_name).replace(corpus_hours(clips_for_model(clips, model_name), catalog, bar, languages))
+    hours = corpus_hours(clips_for_model(clips, model_name), catalog, bar, languages)
+    report, _ = concurrently(
+        corpus.spark,
+        lambda: corpus.hours_report(model_name).replace(hours),
+        lambda: export_manifests(clips, catalog, model_name, corpus.dataset_folder, bar),
+    )
+    return report
 
 
 def export_query(corpus: Corpus, sql: str, parameters: Mapping[str, Any] | list | None, location: str) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.operators.alignment import clip_rows
 from voxmill.operators.catalog import pending_recordings
+from voxmill.operators.clips import clips_for_model
 from voxmill.operators.language import LanguageDetector
 from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, recognize
 from voxmill.plans.languages import corpus_language_detector
 from voxmill.scratch import materialize
+from voxmill.session import concurrently
 from voxmill.sources.audio_files import ClipFolder, write_recognized
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.media_tree import balance_files
@@ -21,9 +23,15 @@ from voxmill.sources.quarantine import Quarantine
 
 RECORDINGS_PER_COMMIT = 200_000
 
+_FILE_VERSION = ["path", "modified_at"]
+
 
 def recognize_files(
-    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, batch: int | None = None, whole_files: bool = False
+    media: DataFrame,
+    recognizer: Recognizer,
+    quarantine: Quarantine,
+    batch: int | None = None,
+    whole_files: bool = False,
 ) -> DataFrame:
     """The speech segments of media files with their ``clips``. Bad files and failed segments are quarantined.
 
@@ -37,7 +45,11 @@ def recognize_files(
 
 
 def transcribe_files(
-    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, batch: int | None = None, whole_files: bool = False
+    media: DataFrame,
+    recognizer: Recognizer,
+    quarantine: Quarantine,
+    batch: int | None = None,
+    whole_files: bool = False,
 ) -> DataFrame:
     """``recognize_files`` with one row per timed clip."""
     return clip_rows(recognize_files(media, recognizer, quarantine, batch, whole_files), FILE_SEGMENT_KEY)
@@ -54,6 +66,19 @@ class TranscriptionRun:
         return TranscriptionRun(self.clips.unionByName(other.clips), self.problems.unionByName(other.problems))
 
 
+def _work_list(corpus: Corpus, media: DataFrame, model_name: str) -> DataFrame:
+    """The ``audio_id``, ``path`` and ``modified_at`` of pending recordings, the time being null without a file.
+
+    A file in which the model found no word is left out until it changes.
+    """
+    pending = pending_recordings(corpus.catalog.read(), corpus.clips.read(), model_name)
+    return (
+        pending.select("audio_id", F.col("source_file_path").alias("path"))
+        .join(media.select(*_FILE_VERSION), "path", "left")
+        .join(clips_for_model(corpus.wordless_files.read(), model_name), _FILE_VERSION, "left_anti")
+    )
+
+
 def _transcribe_and_commit(
     corpus: Corpus,
     recordings: DataFrame,
@@ -62,23 +87,31 @@ def _transcribe_and_commit(
     languages: LanguageDetector,
     folder: ClipFolder,
 ) -> TranscriptionRun:
-    files = balance_files(media.join(recordings, "path", "left_semi"))
-    absent = recordings.join(media.select("path"), "path", "left_anti").select(
-        "audio_id", "path", F.lit("missing").alias("problem"), F.lit("no such file").alias("detail")
+    model_name, has_problem = recognizer.model.name, F.col("problem").isNotNull()
+    wanted = recordings.select(*_FILE_VERSION).dropna().distinct()
+    files = balance_files(media.join(wanted, "path", "left_semi"))
+    found = write_recognized(recognize(files, recognizer, keep_audio=True), folder)
+
+    missing = recordings.where(F.col("modified_at").isNull()).select(
+        "audio_id",
+        "path",
+        F.lit("missing").alias("problem"),
+        F.format_string("recording %d has no file", "audio_id").alias("detail"),
     )
-    results = (
-        write_recognized(recognize(files, recognizer, keep_audio=True), folder)
-        .join(recordings, "path")
-        .unionByName(absent, allowMissingColumns=True)
-        .withColumn("source", F.coalesce("path", F.concat(F.lit("recording "), "audio_id")))
-    )
-    problems = results.where(F.col("problem").isNotNull()).groupBy("audio_id").agg(F.max("problem").alias("problem"))
+    problems = found.where(has_problem).join(recordings, "path").unionByName(missing, allowMissingColumns=True)
     clips = (
-        corpus.quarantine.set_aside(results, "transcribe", source="source", position="segment_idx")
-        .join(problems, "audio_id", "left_anti")
-        .select(F.col("audio_id").alias("audio_source_id"), "clip_id", "transcript", "start_time", "end_time", "confidence")
+        found.join(found.where(has_problem).select("path"), "path", "left_anti")
+        .join(recordings.withColumnRenamed("audio_id", "audio_source_id"), "path")
+        .select("audio_source_id", "clip_id", "transcript", "start_time", "end_time", "confidence")
+    )
+    wordless = wanted.join(found, "path", "left_anti").withColumn("model_name", F.lit(model_name))
+    appended, *_ = concurrently(
+        corpus.spark,
+        lambda: corpus.append_clips(languages.tag(clips), model_name),
+        lambda: corpus.quarantine.set_aside(problems, "transcribe", position="segment_idx"),
+        lambda: corpus.wordless_files.append(wordless),
     )
-    return TranscriptionRun(corpus.append_clips(languages.tag(clips), recognizer.model.name).rows, problems)
+    return TranscriptionRun(appended.rows, problems.groupBy("audio_id").agg(F.max("problem").alias("problem")))
 
 
 def transcribe_pending(
@@ -98,14 +131,16 @@ def transcribe_pending(
     ``recordings_per_commit`` bounds the work that a stop can lose and the audio in flight in the shuffle.
     Each commit scans ``media`` anew, so it suits listed files rather than a table of contents.
     """
-    languages = languages or corpus_language_detector(corpus)
+    detector, pending = concurrently(
+        corpus.spark,
+        lambda: languages or corpus_language_detector(corpus),
+        lambda: materialize(_work_list(corpus, media, recognizer.model.name), "pending"),
+    )
     folder = ClipFolder(corpus.clip_folder, clip_codec)
-    pending = pending_recordings(corpus.catalog.read(), corpus.clips.read(), recognizer.model.name)
-    pending = materialize(pending.select("audio_id", F.col("source_file_path").alias("path")), "pending")
     n_commits = max(math.ceil(pending.count() / recordings_per_commit), 1) if recordings_per_commit else 1
     commit_no = F.pmod(F.xxhash64("path"), F.lit(n_commits))
     runs = [
-        _transcribe_and_commit(corpus, pending.where(commit_no == number), media, recognizer, languages, folder)
+        _transcribe_and_commit(corpus, pending.where(commit_no == number), media, recognizer, detector, folder)
         for number in range(n_commits)
     ]
     return reduce(TranscriptionRun.union, runs)

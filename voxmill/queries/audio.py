@@ -63,4 +63,5 @@ def export_pretraining_audio(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cut_clip_audio(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut the stored clips out of their native recordings, writing each distinct piece of audio once."""
     clips, media = read_table(spark, sf_dir, "clips"), read_table(spark, sf_dir, "media_files")
-    return export_clip_audio(clips, stored_catalog(spark, sf_dir), media, ClipFolder(scratch_location(spark, "clips")))
+    folder = ClipFolder(scratch_location(spark, "clips"))
+    return export_clip_audio(clips, stored_catalog(spark, sf_dir), media, folder, scratch_quarantine(spark))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from voxmill import schemas
 from voxmill.operators import clips
+from voxmill.operators.rows import in_order
 from voxmill.plans import publishing
 from voxmill.queries.common import BASE_MODEL, base_clips, imported_corpus, scratch_quarantine, stored_catalog
-from voxmill.scratch import scratch_location
+from voxmill.scratch import materialize, scratch_location
 from voxmill.sources.inputs import read_table
 from voxmill.sources.manifests import parse_manifest_lines, read_manifest, read_manifests
-from voxmill.sources.text_files import in_file_order
 from voxmill.storage import literal_pattern
 
 RECENT_CONFIDENT_CLIPS = """
@@ -52,10 +52,9 @@ def deduplicate_audio_and_transcripts(spark: SparkSession, sf_dir: str) -> DataF
 
 def export_manifests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of the base model's three published manifests, by tier."""
-    locations = publishing.export_manifests(
-        read_table(spark, sf_dir, "clips"), stored_catalog(spark, sf_dir), BASE_MODEL, scratch_location(spark, "dataset")
-    )
-    tiers = [read_manifest(spark, location).select(F.lit(tier).alias("tier"), "*") for tier, location in locations.items()]
+    stored, folder = read_table(spark, sf_dir, "clips"), scratch_location(spark, "dataset")
+    locations = publishing.export_manifests(stored, stored_catalog(spark, sf_dir), BASE_MODEL, folder)
+    tiers = [read_manifest(spark, locations[tier]).select(F.lit(tier).alias("tier"), "*") for tier in locations]
     return reduce(DataFrame.unionByName, tiers)
 
 
@@ -81,10 +80,10 @@ class _RestoredManifests:
 
     def __init__(self, spark: SparkSession, sf_dir: str):
         lines = read_table(spark, sf_dir, "manifest_lines")
-        self._paths = lines.select("file_path").distinct().withColumn("hash", F.md5("file_path"))
+        self._paths = materialize(lines.select("file_path").distinct().withColumn("hash", F.md5("file_path")), "paths")
         self.folder = scratch_location(spark, "manifests")
         named = lines.withColumn("name", F.concat(F.md5("file_path"), F.lit(".tsv")))
-        in_file_order(named, "name", "line_no").select("name", "line").write.partitionBy("name").text(self.folder)
+        in_order(named, "name", "line_no").select("name", "line").write.partitionBy("name").text(self.folder)
         self.patterns = [literal_pattern(self.folder)]
 
     def with_original_paths(self, rows: DataFrame) -> DataFrame:

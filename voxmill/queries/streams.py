@@ -58,11 +58,11 @@ def stream_decoding_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_language_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hours per model and language, kept up to date as clips are appended."""
-    job = LanguageHours(spark, scratch_location(spark, "hours"), stored_catalog(spark, sf_dir))
+    job = LanguageHours(spark, scratch_location(spark, "hours"), lambda: stored_catalog(spark, sf_dir))
     return job.catch_up(stream_table(spark, sf_dir, "clips"))
 
 
 def stream_good_clips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The base model's good Welsh audio, each piece published the first time that it arrives."""
-    job = GoodClips(spark, scratch_location(spark, "dataset"), stored_catalog(spark, sf_dir), BASE_MODEL)
+    job = GoodClips(spark, scratch_location(spark, "dataset"), lambda: stored_catalog(spark, sf_dir), BASE_MODEL)
     return job.catch_up(stream_table(spark, sf_dir, "clips"))

@@ -11,8 +11,17 @@ from voxmill.operators.decoding import BeamSearch
 from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, score_speech
 from voxmill.plans import build, publishing
 from voxmill.plans.transcription import recognize_files, transcribe_files, transcribe_pending
-from voxmill.queries.common import NEXT_MODEL, imported_corpus, scratch_quarantine, tone_model, wav_files
+from voxmill.queries.common import (
+    NEXT_MODEL,
+    empty_corpus,
+    imported_corpus,
+    scratch_quarantine,
+    stored_catalog,
+    tone_model,
+    wav_files,
+)
 from voxmill.scratch import materialize
+from voxmill.session import concurrently
 from voxmill.sources.inputs import read_table
 from voxmill.sources.media_tree import restore_files
 from voxmill.sources.text_files import write_lines
@@ -40,7 +49,8 @@ def transcribe_recordings_with_lm(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def clip_word_timings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each word lies within its clip, for every readable recording: labels for aligned training."""
-    segments = recognize_files(wav_files(spark, sf_dir), Recognizer(tone_model(spark, sf_dir)), scratch_quarantine(spark))
+    recognizer = Recognizer(tone_model(spark, sf_dir))
+    segments = recognize_files(wav_files(spark, sf_dir), recognizer, scratch_quarantine(spark))
     return clip_word_rows(segments, FILE_SEGMENT_KEY)
 
 
@@ -68,8 +78,12 @@ def retranscribe_with_new_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore a corpus folder from the tables, build it, and tell what became of each recording."""
-    corpus = imported_corpus(spark, sf_dir)
-    write_lines(read_table(spark, sf_dir, "channel_lines"), corpus.channel_list)
-    restore_files(read_table(spark, sf_dir, "media_files"), corpus.mount)
+    corpus = empty_corpus(spark)
+    concurrently(
+        spark,
+        lambda: corpus.import_tables(stored_catalog(spark, sf_dir), read_table(spark, sf_dir, "clips")),
+        lambda: write_lines(read_table(spark, sf_dir, "channel_lines"), corpus.channel_list),
+        lambda: restore_files(read_table(spark, sf_dir, "media_files"), corpus.mount),
+    )
     listings, archive_lines = read_table(spark, sf_dir, "channel_videos"), read_table(spark, sf_dir, "archive_lines")
     return build.build_corpus(corpus, Recognizer(tone_model(spark, sf_dir)), listings, archive_lines).recordings

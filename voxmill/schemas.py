@@ -107,6 +107,7 @@ QUARANTINE = _struct(
     quarantined_at=TimestampType(),
 )
 
+WORDLESS_FILES = _struct(model_name=StringType(), path=StringType(), modified_at=TimestampType())
 LANGUAGE_FEATURES = _struct(language=StringType(), bucket=IntegerType(), count=LongType())
 
 _AMOUNTS = dict(n_clips=LongType(), seconds=DoubleType(), hms=StringType())

@@ -1,15 +1,20 @@
-"""A Spark session with the settings that suit audio work."""
+"""A Spark session with the settings that suit audio work, and running several of its jobs at once."""
 
-from pyspark import SparkConf
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# One live stream or one jingle can hold a large share of all clips. Spark splits such join partitions by
+# default, and with this setting also where that costs another shuffle.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+RECOMMENDED_SETTINGS = SKEW_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One live stream or one jingle can hold a large share of all clips.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every column expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +24,13 @@ def create_session(name: str = "voxmill", settings: dict[str, str] | None = None
     """Start or join a session. ``settings`` are added to the recommended ones and win over them."""
     configuration = SparkConf().setAppName(name).setAll(list((RECOMMENDED_SETTINGS | (settings or {})).items()))
     return SparkSession.builder.config(conf=configuration).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. If any fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

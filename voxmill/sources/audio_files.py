@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from voxmill.kernels.resampling import native_length, native_samples
 from voxmill.kernels.wav import NATIVE, PcmReader, open_wav, wav_header
 from voxmill.models.codecs import Codec, WavCodec
-from voxmill.operators.audio import PROBLEM_FIELDS, SAMPLES_PER_MS, media_columns, read_audio
+from voxmill.operators.audio import PROBLEM_FIELDS, SAMPLES_PER_MS, read_audio
+from voxmill.operators.rows import in_order
 from voxmill.scratch import materialize
+from voxmill.sources.media_tree import as_files
 from voxmill.storage import task_filesystem, write_whole_file
 from voxmill.tasks import Record, expand_records
 
 _BLOCK_SAMPLES = 30 * NATIVE.rate
-# About this many spans of one file are cut by one task.
-SPANS_PER_TASK = 500
 
 
 def sample_at(seconds: float) -> int:
@@ -48,7 +48,8 @@ class ClipFolder:
 
     def media(self, clips: DataFrame) -> DataFrame:
         """The files of rows with a ``clip_id``, as media whose path is that id."""
-        return clips.select(F.col("clip_id").alias("path"), F.concat(F.lit(f"{self.location}/"), "clip_id").alias("location"))
+        location = F.concat(F.lit(f"{self.location}/"), "clip_id")
+        return clips.select(F.col("clip_id").alias("path"), location.alias("location"))
 
 
 def _native_blocks(reader: PcmReader) -> Iterator[np.ndarray]:
@@ -64,7 +65,8 @@ def _measure(location: str) -> Record:
         for samples in _native_blocks(reader):
             digest.update(samples)
             energy += int(np.square(samples, dtype=np.int64).sum())
-    return {"n_samples": reader.n_samples, "rms": math.sqrt(energy / max(reader.n_samples, 1)), "pcm_md5": digest.hexdigest()}
+    rms = math.sqrt(energy / max(reader.n_samples, 1))
+    return {"n_samples": reader.n_samples, "rms": rms, "pcm_md5": digest.hexdigest()}
 
 
 def write_normalized(media: DataFrame, folder: str, codec: Codec = WavCodec()) -> DataFrame:
@@ -81,31 +83,38 @@ def write_normalized(media: DataFrame, folder: str, codec: Codec = WavCodec()) -
 
 
 def write_spans(
-    spans: DataFrame, media: DataFrame, folder: ClipFolder, codec: Codec = WavCodec(), convert: bool = False
+    spans: DataFrame,
+    media: DataFrame,
+    folder: ClipFolder,
+    codec: Codec = WavCodec(),
+    convert: bool = False,
+    spans_per_bundle: int = 500,
 ) -> DataFrame:
-    """Cut (path, audio_source_id, start_time, end_time) spans out of their files and store them.
+    """Cut distinct (path, audio_source_id, start_time, end_time) spans out of their files and store them.
 
-    Spans travel to their file in bundles of bounded size. So a file is not copied once per span, and one
-    with very many spans is shared among tasks. An empty cut has a null ``content_id`` and no file.
+    Neighbouring spans are bundled, and each bundle's task reads just its ranges of the file. So audio is
+    never shuffled, and a file with very many spans is shared among tasks. Files that are not native are
+    passed over unless ``convert`` is set. An empty cut has a null ``content_id`` and no file.
     """
 
     def cut(reader: PcmReader, bundle: list[Record]) -> Iterator[Record]:
         if convert or reader.format == NATIVE:
             for span in bundle:
-                samples = native_samples(reader, sample_at(span["start_time"]), sample_at(span["end_time"]))
-                yield span | {"n_samples": len(samples), "content_id": folder.store(samples.tobytes()) if len(samples) else None}
-
-    spans = materialize(spans.join(media.select("path"), "path", "left_semi").distinct(), "spans")
-    n_bundles = spans.groupBy("path").agg(F.ceil(F.count("*") / SPANS_PER_TASK).alias("n_bundles"))
-    span = F.struct("audio_source_id", "start_time", "end_time")
-    bundles = (
-        spans.join(n_bundles, "path")
-        .groupBy("path", F.pmod(F.xxhash64(span), "n_bundles").alias("bundle_no"))
-        .agg(F.collect_list(span).alias("bundle"))
+                pcm = native_samples(reader, sample_at(span["start_time"]), sample_at(span["end_time"])).tobytes()
+                yield span | {"n_samples": len(pcm) // NATIVE.stride, "content_id": folder.store(pcm) if pcm else None}
+
+    span = ["start_time", "end_time", "audio_source_id"]
+    at_hand = spans.join(media.select("path"), "path", "left_semi")
+    bundles = materialize(
+        in_order(at_hand, "path", *span)
+        .withColumn("bundle_no", F.floor(F.monotonically_increasing_id() / spans_per_bundle))
+        .groupBy("path", "bundle_no")
+        .agg(F.collect_list(F.struct(*span)).alias("bundle")),
+        "bundles",
     )
-    copies = media.select(*media_columns(media)).join(n_bundles, "path")
-    copies = copies.withColumn("bundle_no", F.explode(F.sequence(F.lit(0), F.col("n_bundles") - 1)))
-    work = copies.repartition("path", "bundle_no").join(bundles, ["path", "bundle_no"])
+    files = as_files(media.join(bundles.select("path"), "path", "left_semi"))
+    n_tasks = spans.sparkSession.sparkContext.defaultParallelism
+    work = bundles.join(files, "path").repartition(n_tasks, "path", "bundle_no")
     fields = "audio_source_id bigint, start_time double, end_time double, n_samples bigint, content_id string"
     return materialize(read_audio(work, cut, fields, codec, arguments=("bundle",)), "cuts")
 
@@ -139,8 +148,8 @@ def write_recognized(recognized: DataFrame, folder: ClipFolder) -> DataFrame:
                 cut = samples[sample_at(clip["start_time"]) - origin : sample_at(clip["end_time"]) - origin]
                 yield clip | {"clip_id": folder.store(cut.tobytes())}
 
-    clips = F.transform("clips", lambda clip: clip.dropFields("words")).alias("clips")
-    segments = recognized.select("path", "segment_idx", "start_ms", "lead_in", "pcm", clips, "confidence", "problem", "detail")
+    clips = F.transform("clips", lambda clip: clip.dropFields("words"))
+    segments = recognized.withColumn("clips", clips)
     fields = (
         "path string, segment_idx bigint, clip_id string, transcript string, start_time double, end_time double, "
         f"confidence double, {PROBLEM_FIELDS}"

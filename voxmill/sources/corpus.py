@@ -6,7 +6,7 @@
     downloads/<channel>/     recordings named <id>__<title>, and the channel's download archive
     dataset/clips/           one audio file per distinct clip
     dataset/*.tsv            the manifests of each model
-    tables/                  the catalog, the clips, the quarantine, the download plan and the reports
+    tables/                  the catalog, clips, wordless files, quarantine, download plan and reports
     models/language/         the language detector
 """
 
@@ -55,6 +55,7 @@ class Corpus:
         tables = f"{self.root}/tables"
         self.catalog = SnapshotTable(spark, f"{tables}/audio_files", schemas.AUDIO_FILES)
         self.clips = AppendTable(spark, f"{tables}/clips", schemas.CLIPS, partition_by=["model_name"])
+        self.wordless_files = AppendTable(spark, f"{tables}/wordless_files", schemas.WORDLESS_FILES)
         self.download_plan = SnapshotTable(spark, f"{tables}/download_plan", schemas.DOWNLOAD_PLAN)
         self.quarantine = Quarantine(spark, f"{tables}/quarantine")
         self.language_model = SnapshotTable(spark, f"{self.root}/models/language", schemas.LANGUAGE_FEATURES)
@@ -90,10 +91,12 @@ class Corpus:
         return appended
 
     def query(self, sql: str, parameters: Mapping[str, Any] | list | None = None) -> DataFrame:
-        """Run SQL over ``audio_files`` and ``clips``, which become temporary views of the session.
+        """Run a query over the tables ``audio_files`` and ``clips``. The session's own views are untouched.
 
         Parameters are bound to ``:name`` or ``?`` markers as values, never pasted into the text.
         """
-        self.catalog.read().createOrReplaceTempView("audio_files")
-        self.clips.read().createOrReplaceTempView("clips")
-        return self.spark.sql(sql, args=parameters)
+        text = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        tables = "WITH audio_files AS (SELECT * FROM {catalog}), clips AS (SELECT * FROM {clips})"
+        return self.spark.sql(
+            f"{tables} SELECT * FROM (\n{text}\n)", parameters, catalog=self.catalog.read(), clips=self.clips.read()
+        )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from voxmill.functions.manifest import holds_no_record, record_problem, split_fields, typed_field
-from voxmill.operators.rows import with_computed
+from voxmill.operators.rows import in_order, with_computed
 from voxmill.schemas import MANIFEST
-from voxmill.sources.text_files import in_file_order, number_lines, scan_lines, source_file
+from voxmill.sources.text_files import number_lines, scan_lines, source_file
 from voxmill.storage import (
     REPLACED_FOLDER,
     UNFINISHED_FOLDER,
@@ -93,7 +93,7 @@ def write_manifests(records: DataFrame, targets: DataFrame, order: str, staging_
             move(target, _beside(target, REPLACED_FOLDER))
         move(staged, target)
 
-    ordered = in_file_order(records.withColumn("key", F.md5("target")), "key", order)
+    ordered = in_order(records.withColumn("key", F.md5("target")), "key", order)
     _writer(ordered.select("key", *MANIFEST.names)).partitionBy("key").save(unfinished)
     run_for_effect(targets.select("target", "has_records", F.md5("target").alias("key")), publish)
 

@@ -13,28 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill.functions.text import file_name, parent_name
-from voxmill.scratch import materialize
+from voxmill.scratch import materialize, scratch_location
 from voxmill.storage import Storage, read_chunks, split_location, task_filesystem, write_whole_file
 from voxmill.tasks import Record, expand_records, run_for_effect
 
+# The list of finished downloads that a downloader keeps in each channel's folder.
 ARCHIVE_FILE_NAME = "downloaded.txt"
 
 # Folders down to this depth are handed out to tasks one by one; anything deeper is walked where it is found.
 _SHARED_DEPTH = 2
+# A folder is an entry without a size.
+_ENTRY_FIELDS = "location string, n_bytes bigint, modified_at timestamp"
 
 
 def _open_folder(entry: Record, recursive: bool) -> Iterator[Record]:
-    if entry["n_bytes"] is not None:
+    if entry.get("n_bytes") is not None:
         yield entry
         return
     filesystem, path = task_filesystem(entry["location"])
     for item in filesystem.get_file_info(arrow_fs.FileSelector(path, recursive=recursive)):
-        if item.is_file or (item.type == arrow_fs.FileType.Directory and not recursive):
-            yield {"location": entry["location"] + item.path[len(path) :], "n_bytes": item.size if item.is_file else None}
+        location = entry["location"] + item.path.removeprefix(path)
+        if item.is_file:
+            yield {"location": location, "n_bytes": item.size, "modified_at": item.mtime}
+        elif item.type == arrow_fs.FileType.Directory and not recursive:
+            yield {"location": location}
 
 
 def list_files(spark: SparkSession, folder: str, mount: str | None = None) -> DataFrame:
-    """The ``path``, ``location`` and ``n_bytes`` of every file at any depth of a folder, as of now.
+    """The ``path``, ``location``, ``n_bytes`` and ``modified_at`` of every file at any depth, as of now.
 
     A path is the location without ``mount``, by default without its scheme and authority.
     """
@@ -42,12 +48,26 @@ def list_files(spark: SparkSession, folder: str, mount: str | None = None) -> Da
     mount = split_location(folder)[0] if mount is None else mount
     if not folder.startswith(mount):
         raise ValueError(f"{folder} is not beneath {mount}")
-    entries = spark.range(1, numPartitions=1).select(F.lit(folder).alias("location"), F.lit(None).cast("long").alias("n_bytes"))
+    entries = spark.range(1, numPartitions=1).select(F.lit(folder).alias("location"))
     for depth in range(_SHARED_DEPTH + 1):
-        shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "location") if depth else entries
-        entries = expand_records(shared_out, partial(_open_folder, recursive=depth == _SHARED_DEPTH), "location string, n_bytes bigint")
-    files = entries.select(F.substr("location", F.lit(len(mount) + 1)).alias("path"), "location", "n_bytes")
-    return materialize(files, "listing")
+        if depth:
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "location")
+        entries = expand_records(entries, partial(_open_folder, recursive=depth == _SHARED_DEPTH), _ENTRY_FIELDS)
+    return materialize(entries.select(F.substr("location", F.lit(len(mount) + 1)).alias("path"), "*"), "listing")
+
+
+def as_files(media: DataFrame) -> DataFrame:
+    """Media that any task can read by range. Contents held in a table are written to scratch files."""
+    if "content" not in media.columns:
+        return media
+    folder = scratch_location(media.sparkSession, "files")
+
+    def write(file: Record) -> list[Record]:
+        location = f"{folder}/{hashlib.md5(file['path'].encode()).hexdigest()}"
+        write_whole_file(location, [file["content"]])
+        return [{"location": location}]
+
+    return materialize(expand_records(media.select("path", "content"), write, "path string, location string"), "files")
 
 
 def balance_files(files: DataFrame, bytes_per_task: int = 256 << 20) -> DataFrame:
@@ -83,7 +103,8 @@ def read_archives(files: DataFrame) -> DataFrame:
 
     archives = balance_files(files.where(file_name("path") == ARCHIVE_FILE_NAME))
     blocks = expand_records(archives, lines, "path string, lines array<binary>")
-    return blocks.select(parent_name("path").alias("folder"), F.explode(F.col("lines").cast("array<string>")).alias("line"))
+    line = F.explode(F.col("lines").cast("array<string>"))
+    return blocks.select(parent_name("path").alias("folder"), line.alias("line"))
 
 
 def restore_files(media: DataFrame, mount: str) -> None:

@@ -12,21 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from voxmill.sources.inputs import stream_files
 from voxmill.storage import UNFINISHED_FOLDER, Storage, literal_pattern, unique_name
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to a schema by name. Absent ones become null, and unknown ones are an error."""
-    unknown = sorted(set(rows.columns) - set(schema.names))
-    if unknown:
+    present = rows.columns
+    if unknown := [name for name in present if name not in schema.names]:
         raise ValueError(f"the table has no column {', '.join(unknown)}")
-    present = set(rows.columns)
-    values = {name: F.col(name) if name in present else F.lit(None) for name in schema.names}
-    return rows.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in schema))
+    absent = {field.name: F.lit(None) for field in schema if field.name not in present}
+    return rows.withColumns(absent).to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return conform(spark.range(0).select(), schema).limit(0)
+    return spark.range(0).selectExpr(*(f"NULL AS {name}" for name in schema.names)).to(schema).limit(0)
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,23 @@ class AppendTable(_Table):
     def _batch_folder(self, batch: str | int) -> str:
         return f"{self.location}/batch={batch}"
 
-    def _rows(self, folder: str) -> DataFrame:
-        rows = self._scan(folder, StructType([*self.schema, StructField("batch", StringType())]))
+    @property
+    def _stored_schema(self) -> StructType:
+        """The columns in the files, then those in the folder names."""
+        in_files = [field for field in self.schema if field.name not in self.partition_by]
+        in_names = [StructField("batch", StringType()), *(self.schema[name] for name in self.partition_by)]
+        return StructType(in_files + in_names)
+
+    def _own_columns(self, stored: DataFrame) -> DataFrame:
         # A folder name cannot hold the empty string, which therefore comes back as null.
-        return rows.select(*self.schema.names).fillna("", list(self.partition_by))
+        return stored.selectExpr(*self.schema.names).fillna("", list(self.partition_by))
+
+    def _rows(self, folder: str) -> DataFrame:
+        return self._own_columns(self._scan(folder, self._stored_schema))
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream, from the first batch on."""
+        return self._own_columns(stream_files(self.spark, literal_pattern(self.location), self._stored_schema))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later batches do not change this DataFrame."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voxmill.operators.rows import in_order
 from voxmill.scratch import materialize
 
 
@@ -40,7 +41,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     shifts = (
         lines.groupBy("file_path", "split")
         .agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines"))
-        .select("file_path", "split", (F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("first_row")).alias("shift"))
+        .withColumn("shift", F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("first_row"))
+        .select("file_path", "split", "shift")
     )
     numbered = lines.join(materialize(shifts, "line-shifts"), ["file_path", "split"])
     return numbered.withColumn("line_no", F.col("row") + F.col("shift")).drop("split", "row", "shift")
@@ -50,13 +52,8 @@ def read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     return number_lines(scan_lines(spark, patterns))
 
 
-def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Arrange rows so that the part files written from them follow each other in this order."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
 def write_lines(lines: DataFrame, location: str) -> None:
     """Write (line_no, line) rows as one text file, with empty lines for the numbers that are absent."""
-    numbers = lines.agg(F.max("line_no").alias("last")).select(F.explode(F.sequence(F.lit(1), "last")).alias("line_no"))
-    filled = numbers.join(lines, "line_no", "left").fillna({"line": ""})
-    in_file_order(filled, "line_no").select("line").write.text(location)
+    last = lines.agg(F.max("line_no")).first()[0] or 0
+    filled = lines.sparkSession.range(1, last + 1).toDF("line_no").join(lines, "line_no", "left").fillna({"line": ""})
+    in_order(filled, "line_no").select("line").write.text(location)

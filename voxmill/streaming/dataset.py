@@ -1,4 +1,10 @@
-"""The dataset and its totals, kept up to date as clips are appended."""
+"""The dataset and its totals, kept up to date as clips are appended.
+
+Both jobs take the catalog as a function that reads it, which they call for every batch. A recording is
+catalogued before its clips are stored, so the clips of new recordings are not mistaken for orphans.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +18,14 @@ from voxmill.streaming.job import StreamingJob
 class LanguageHours(StreamingJob):
     """Publishes the hours per model and language after each batch, by adding it to the previous totals."""
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, read_catalog: Callable[[], DataFrame]):
         super().__init__(spark, folder)
-        self.catalog = catalog
+        self.read_catalog = read_catalog
         self.totals = SnapshotTable(spark, f"{folder}/totals", schemas.LANGUAGE_HOURS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.version() <= batch_id:
-            self.totals.replace(language_hours(batch, self.catalog, earlier=self.totals.read()))
+            self.totals.replace(language_hours(batch, self.read_catalog(), earlier=self.totals.read()))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -33,17 +39,22 @@ class GoodClips(StreamingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog: DataFrame, model_name: str, bar: QualityBar = QualityBar()
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_catalog: Callable[[], DataFrame],
+        model_name: str,
+        bar: QualityBar = QualityBar(),
     ):
         super().__init__(spark, folder)
-        self.catalog, self.model_name, self.bar = catalog, model_name, bar
+        self.read_catalog, self.model_name, self.bar = read_catalog, model_name, bar
         self.dataset = AppendTable(spark, f"{folder}/dataset", schemas.MANIFEST)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return good_clips(clips_for_model(stream, self.model_name), self.bar)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = deduplicate_audio(clip_manifest(batch, self.catalog))
+        arrived = deduplicate_audio(clip_manifest(batch, self.read_catalog()))
         self.dataset.append(arrived.join(self.dataset.read(), "clip_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:

@@ -7,10 +7,10 @@ from voxmill import schemas
 from voxmill.operators.catalog import parse_media_paths
 from voxmill.operators.downloads import Site, unfetched_listings
 from voxmill.plans.ingest import register_files
-from voxmill.scratch import cached, scratch_scope
+from voxmill.scratch import scratch_scope
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.tables import AppendTable
-from voxmill.streaming.job import StreamingJob
+from voxmill.streaming.job import StreamingJob, evaluated
 
 
 class DownloadQueue(StreamingJob):
@@ -52,7 +52,7 @@ class CatalogUpdates(StreamingJob):
         return names.groupBy("source_id", malformed_path).agg(F.max("path").alias("path")).select("path")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), scratch_scope(self.spark):
+        with evaluated(batch), scratch_scope(self.spark):
             register_files(self.corpus, batch, self.site, batch=f"catalog-stream-{batch_id}")
 
     def result(self) -> DataFrame:

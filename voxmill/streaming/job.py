@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from voxmill.scratch import cached
+from voxmill.session import SKEW_SETTINGS
 from voxmill.tasks import Batches, map_batches, ship_package
 
-# Keys are remembered for good, since input may repeat at any later time. So state lives on disk.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = SKEW_SETTINGS | {
+    # Keys are remembered for good, since input may repeat at any later time. So state lives on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,6 +51,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return map_batches(stream, thin, stream.schema).dropDuplicates(list(keys))
 
 
+@contextmanager
+def evaluated(batch: DataFrame) -> Iterator[None]:
+    """Compute the batch of a stateful plan in full, and keep it for the length of a block.
+
+    State advances only when a batch is computed, which must happen even if its output is stored already.
+    """
+    with cached(batch):
+        batch.count()
+        yield
+
+
 class StreamingJob(ABC):
     """A job that can be stopped at any time and started again on the same ``folder``.
 
@@ -76,7 +89,7 @@ class StreamingJob(ABC):
         ship_package(self.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _defaults(self.spark, _STREAM_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

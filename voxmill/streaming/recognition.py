@@ -11,10 +11,10 @@ from voxmill.operators.alignment import best_hypotheses, pack_clips
 from voxmill.operators.decoding import SEGMENT_KEY
 from voxmill.operators.recognition import Recognizer
 from voxmill.plans.transcription import transcribe_files
-from voxmill.scratch import cached, scratch_scope
+from voxmill.scratch import scratch_scope
 from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.tables import AppendTable, SnapshotTable
-from voxmill.streaming.job import StreamingJob, first_arrivals
+from voxmill.streaming.job import StreamingJob, evaluated, first_arrivals
 
 
 class MediaTranscripts(StreamingJob):
@@ -55,7 +55,7 @@ class DecodedClips(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         verdict = {"problem": F.when(F.col("tokens").isNull(), "no_beams"), "detail": F.lit("the decoder gave nothing")}
-        with cached(batch):
+        with evaluated(batch):
             decoded = self.quarantine.set_aside(batch.withColumns(verdict), "pack", "audio_id", "segment_idx", batch_id)
             self.clips.append(pack_clips(decoded, self.vocabulary, self.limits), batch_id)
 
@@ -82,10 +82,10 @@ class DecodingThroughput(StreamingJob):
         return first_arrivals(segments, SEGMENT_KEY).drop(*SEGMENT_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.version() > batch_id:
-            return
-        measures = [total(name).alias(name) for name in schemas.HOURLY_THROUGHPUT.names[1:]]
-        self.totals.replace(batch.unionByName(self.totals.read()).groupBy("hour_start").agg(*measures))
+        measures = [total(name).alias(name) for name in ("n_segments", "n_failed", "audio_ms")]
+        with evaluated(batch):
+            if self.totals.version() <= batch_id:
+                self.totals.replace(batch.unionByName(self.totals.read()).groupBy("hour_start").agg(*measures))
 
     def result(self) -> DataFrame:
         return self.totals.read()

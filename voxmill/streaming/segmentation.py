@@ -26,9 +26,9 @@ from voxmill.streaming.job import StreamingJob
 _SEGMENT = ["audio_id", "start_frame", "end_frame", "n_frames"]
 
 
-def _net(changes: DataFrame) -> DataFrame:
+def _net(changes: DataFrame, *carried: str) -> DataFrame:
     """Cancel additions (1) against withdrawals (-1) of the same segment."""
-    return changes.groupBy(*_SEGMENT).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    return changes.groupBy(*_SEGMENT, *carried).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
 class SpeechSegments(StreamingJob):
@@ -44,18 +44,18 @@ class SpeechSegments(StreamingJob):
         packed = pack_frames(batch, [self.rule.level]).withColumnRenamed(f"voiced_{self.rule.level}", "voiced")
         arrived = self.words.append(packed, batch_id)
         touched = arrived.groupBy("audio_id").agg((F.min("word") * WORD_FRAMES).alias("earliest"))
-        standing = _net(self.changes.read().join(touched, "audio_id", "left_semi"))
+        standing = _net(self.changes.read().join(touched, "audio_id").repartition(*_SEGMENT), "earliest")
 
-        settled_end = F.when(F.col("end_frame") < F.col("earliest"), F.col("end_frame"))
+        is_settled = F.col("end_frame") < F.col("earliest")
+        settled_end = F.when(is_settled, F.col("end_frame"))
         restarts = (
-            touched.join(standing, "audio_id", "left")
+            standing.unionByName(touched, allowMissingColumns=True)
             .groupBy("audio_id")
             .agg(F.coalesce(F.max(settled_end) + 1, F.lit(FIRST_FRAME)).alias("track_start"))
         )
         found = segments_from(self.words.read(), restarts, self.rule, self.block_words).where("closed")
-        outdated = standing.join(restarts, "audio_id").where(F.col("start_frame") >= F.col("track_start"))
         added = found.select(*_SEGMENT, F.lit(1).alias("change"))
-        withdrawn = outdated.select(*_SEGMENT, F.lit(-1).alias("change"))
+        withdrawn = standing.where(~is_settled).select(*_SEGMENT, F.lit(-1).alias("change"))
         self.changes.append(_net(added.unionByName(withdrawn)), batch_id)
 
     def result(self) -> DataFrame:

@@ -117,7 +117,7 @@ def _to_records(batches: Batches) -> Iterator[Record]:
             yield dict(zip(names, values))
 
 
-def _to_column(values: list, data_type: pa.DataType) -> pa.Array:
+def _to_column(values: tuple, data_type: pa.DataType) -> pa.Array:
     """An Arrow column. Numpy matrices become lists of lists without a detour through Python lists."""
     matrices = [value for value in values if isinstance(value, np.ndarray) and value.ndim == 2]
     if not matrices:
@@ -130,23 +130,24 @@ def _to_column(values: list, data_type: pa.DataType) -> pa.Array:
 
 
 def _payload_bytes(value: Any) -> int:
-    if isinstance(value, bytes):
-        return len(value)
+    """The size of samples and scores, which is all that can make a row large."""
+    if isinstance(value, np.ndarray):
+        return value.nbytes
     if isinstance(value, list) and value and isinstance(value[0], bytes):
         return sum(map(len, value))
-    return value.nbytes if isinstance(value, np.ndarray) else 0
+    return len(value) if isinstance(value, bytes) else 0
 
 
 def _to_batches(records: Iterable[Record], schema: pa.Schema) -> Batches:
-    def batch_of(held: list[Record]) -> pa.RecordBatch:
-        columns = [_to_column([record.get(field.name) for record in held], field.type) for field in schema]
-        return pa.RecordBatch.from_arrays(columns, schema=schema)
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(map(_to_column, zip(*rows), schema.types)), schema=schema)
 
     names = schema.names
+    bulky = [field.name for field in schema if pa.types.is_binary(field.type) or pa.types.is_list(field.type)]
     held, held_bytes = [], 0
     for record in records:
-        held.append({name: record.get(name) for name in names})
-        held_bytes += sum(map(_payload_bytes, held[-1].values()))
+        held.append(tuple(map(record.get, names)))
+        held_bytes += sum(_payload_bytes(record.get(name)) for name in bulky)
         if len(held) >= _BATCH_ROWS or held_bytes >= _BATCH_BYTES:
             yield batch_of(held)
             held, held_bytes = [], 0
