@@ -6,7 +6,8 @@ import pytest
 from tests.support import clip, file_states, frame, media, recording, records, speech, tuples, wav, wav_samples
 from voxmill import schemas
 from voxmill.models.voice import LoudnessDetector
-from voxmill.operators.audio import flag_speech, frame_audio, probe_audio, without_problems
+from voxmill.operators.audio import flag_speech, frame_audio, probe_audio
+from voxmill.operators.problems import without_problems
 from voxmill.plans.audio_exports import export_clip_audio, export_speech, split_files
 from voxmill.sources.audio_files import ClipFolder, write_normalized, write_spans
 from voxmill.sources.quarantine import Quarantine

@@ -72,8 +72,10 @@ def test_words_are_rewarded_by_the_language_model(weights):
 
 
 @pytest.mark.parametrize("stretch", [4, 1024])
-def test_peak_steps_follow_the_heaviest_path(monkeypatch, stretch):
+@pytest.mark.parametrize("budgets", [(0.1, 1.0, 3.0, 16.0, np.inf), (np.inf,)])
+def test_peak_steps_follow_the_heaviest_path(monkeypatch, stretch, budgets):
     monkeypatch.setattr(forced_alignment, "_STRETCH", stretch)
+    monkeypatch.setattr(forced_alignment, "_BUDGETS", budgets)
     segments = random_segments(3)
     for logits, beams in zip(segments, search(segments, BLANK, 4, 40)):
         for _, tokens in beams:

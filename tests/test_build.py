@@ -150,7 +150,7 @@ def test_a_stopped_run_is_finished_without_repeating_stored_work(spark, tmp_path
     assert_clips_have_their_audio(corpus, tmp_path)
 
 
-def test_a_failed_segment_is_quarantined_and_its_recording_stays_pending(spark, tmp_path):
+def test_a_failed_segment_is_quarantined_and_can_keep_its_recording_pending(spark, tmp_path):
     def out_of_memory(samples):
         if len(samples) > 20_000:
             raise MemoryError("the segment is too long")
@@ -165,7 +165,7 @@ def test_a_failed_segment_is_quarantined_and_its_recording_stays_pending(spark,
     assert tuples(corpus.quarantine.read(), "source", "position", "problem", "detail") == [
         ("/mixed.wav", 1, "failed", "MemoryError: the segment is too long")
     ]
-    run = transcribe_pending(corpus, files, fragile)
+    run = transcribe_pending(corpus, files, replace(fragile, whole_files=True))
     assert tuples(run.problems) == [(1, "failed")]
     [(_, *first), (_, *second)] = tuples(run.clips)
     assert first == second

@@ -7,7 +7,7 @@ import pytest
 from tests.odd_tables import ODD_TABLES
 from tests.support import arrow_table, clip, recording, speech, wav, write_files
 from voxmill import schemas
-from voxmill.cli import main
+from voxmill.cli import STREAM_INPUTS, main
 
 
 @pytest.fixture(scope="module")
@@ -17,10 +17,10 @@ def folder(spark, tmp_path_factory):
     examples = pa.table({"transcript": ["ab " * 5000, "cd " * 5000], "language": ["cy", "en"]})
     pq.write_table(examples, folder / "examples")
     pq.write_table(arrow_table(ODD_TABLES["model_tokens"], schemas.MODEL_TOKENS), folder / "tokens")
-    pq.write_table(arrow_table([recording(1)], schemas.AUDIO_FILES), folder / "catalog")
-    pq.write_table(arrow_table([clip(1, 0.0, 3600.0)] * 2, schemas.CLIPS), folder / "clips")
+    pq.write_table(arrow_table([recording(1)], schemas.AUDIO_FILES), folder / "audio_files.parquet")
+    pq.write_table(arrow_table([clip(1, 0.0, 3600.0)] * 2, schemas.CLIPS), folder / "clips.parquet")
     write_files(folder / "corpus" / "downloads", {"news/new__Talk.wav": wav(speech("cd cd cd", rate=8000), 8000)})
-    run(f"import-tables {folder}/corpus --catalog {folder}/catalog --clips {folder}/clips")
+    run(f"import-tables {folder}/corpus {folder}")
     run(f"learn-languages {folder}/corpus --examples {folder}/examples")
     run(f"build {folder}/corpus --model lab/asr-base --tone-tokens {folder}/tokens")
     return folder
@@ -69,3 +69,15 @@ def test_transcribe_and_split_any_folder(folder):
     run(f"split {folder}/corpus/downloads {folder}/out")
     [listed] = lines_of(folder / "out" / "clips.tsv")
     assert [file.name for file in (folder / "out" / "clips").iterdir()] == listed.split("\t")[:1]
+
+
+def test_stream(folder, capsys):
+    run(f"stream {folder}/corpus hours {folder}/clips.* --model lab/asr-base")
+    assert ["lab/asr-base", "cy", "2", "7200.0", "2:00:00"] in shown(capsys)
+
+
+@pytest.mark.parametrize("job", STREAM_INPUTS)
+def test_every_stream_starts_before_any_input_has_arrived(folder, tmp_path, capsys, job):
+    write_files(tmp_path, {"corpus/channels.txt": b"news", "inbox/_nothing": b""})
+    run(f"stream {tmp_path}/corpus {job} {tmp_path}/inbox --model any --tone-tokens {folder}/tokens")
+    assert len([line for line in shown(capsys) if line and not line[0].startswith("+")]) == 1

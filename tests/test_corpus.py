@@ -1,5 +1,9 @@
 """The stored tables of a corpus."""
 
+import sqlite3
+from contextlib import closing
+from functools import partial
+
 import pytest
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ from voxmill import schemas
 from voxmill.plans.ingest import register_files
 from voxmill.plans.publishing import export_query
 from voxmill.sources.corpus import Corpus
+from voxmill.sources.sqlite import read_sqlite_table
 
 
 @pytest.fixture
@@ -86,3 +91,19 @@ def test_query_parameters_are_data(spark, corpus):
     assert not spark.catalog.tableExists("clips")
     with pytest.raises(ParseException):
         corpus.query("CREATE TEMPORARY VIEW anything AS SELECT 1")
+
+
+def test_sqlite_tables_are_read_in_ranges_with_their_types(spark, tmp_path):
+    with closing(sqlite3.connect(tmp_path / "old?.db")) as database, database:
+        database.execute(f"CREATE TABLE audio_files ({', '.join(schemas.AUDIO_FILES.names)})")
+        database.execute(f"CREATE TABLE clips ({', '.join(reversed(schemas.CLIPS.names))})")
+        database.execute("CREATE TABLE archive_lines (folder, line)")
+        database.execute("INSERT INTO audio_files (audio_id, date_added) VALUES (3, '2024-05-01 12:00:00')")
+        rows = [(row * row, row, row % 2, 2) for row in range(50)]
+        columns = "rowid, audio_source_id, language_isreliable, duration"
+        database.executemany(f"INSERT INTO clips ({columns}) VALUES (?, ?, ?, ?)", rows)
+    read = partial(read_sqlite_table, spark, str(tmp_path / "old?.db"), rows_per_task=100)
+    assert tuples(read("audio_files"), "audio_id", "source_id", "date_added") == [(3, None, NOON)]
+    clips = tuples(read("clips"), "audio_source_id", "language_isreliable", "duration")
+    assert clips == [(row, row % 2 == 1, 2.0) for row in range(50)]
+    assert read("archive_lines").isEmpty()

@@ -97,12 +97,12 @@ def test_the_greatest_path_wins_whenever_it_arrives_and_ids_never_change(spark,
 
 def test_each_file_is_transcribed_once(spark, folder, deliver):
     job, talk = MediaTranscripts(spark, folder, Recognizer(MODEL)), wav(speech("ab ab", "cd cd", rate=8000), 8000)
-    deliver(job, schemas.MEDIA_FILES, [("first", NOON, talk)])
-    clips = deliver(job, schemas.MEDIA_FILES, [("late copy", LAST_YEAR, talk), ("empty", NOON, b"")], crash=True)
+    deliver(job, schemas.MEDIA_FILES, [("first.wav", NOON, talk), ("first.wav.part", NOON, talk)])
+    clips = deliver(job, schemas.MEDIA_FILES, [("late.wav", LAST_YEAR, talk), ("empty.wav", NOON, b"")], crash=True)
     assert tuples(clips, "path", "clip_no", "transcript") == [
-        (path, *numbered) for path in ("first", "late copy") for numbered in enumerate(["ab ab", "cd cd"])
+        (path, *numbered) for path in ("first.wav", "late.wav") for numbered in enumerate(["ab ab", "cd cd"])
     ]
-    assert tuples(job.quarantine.read(), "source", "problem") == [("empty", "unreadable")]
+    assert tuples(job.quarantine.read(), "source", "problem") == [("empty.wav", "unreadable")]
 
 
 def test_late_frames_revise_segments_and_punctual_ones_only_add(spark, folder, deliver):

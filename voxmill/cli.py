@@ -4,6 +4,7 @@ import json
 import logging
 import posixpath
 from argparse import ArgumentParser, Namespace
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +26,24 @@ from voxmill.operators.recognition import Recognizer
 from voxmill.plans import publishing
 from voxmill.plans.audio_exports import export_speech
 from voxmill.plans.build import build_corpus
+from voxmill.plans.ingest import read_channels
 from voxmill.plans.languages import train_language_detector
 from voxmill.plans.transcription import transcribe_files
 from voxmill.session import create_session
 from voxmill.sources.arpa import read_arpa
 from voxmill.sources.audio_files import ClipFolder
 from voxmill.sources.corpus import Corpus
+from voxmill.sources.inputs import read_table, stream_files
 from voxmill.sources.manifests import read_manifests, write_manifest
-from voxmill.sources.media_tree import list_files
+from voxmill.sources.media_tree import list_files, read_archives
 from voxmill.sources.quarantine import Quarantine
+from voxmill.sources.sqlite import read_sqlite_table
 from voxmill.storage import Storage
+from voxmill.streaming.dataset import GoodClips, LanguageHours
+from voxmill.streaming.ingest import CatalogUpdates, DownloadQueue
+from voxmill.streaming.job import StreamingJob
+from voxmill.streaming.recognition import DecodedClips, DecodingThroughput, MediaTranscripts
+from voxmill.streaming.segmentation import SpeechSegments
 
 CODECS = {"wav": WavCodec(), "mp3": Mp3Codec()}
 DETECTORS = {"loudness": LoudnessDetector(), "webrtc": WebRtcDetector()}
@@ -47,6 +56,16 @@ REPORTS = {
     "repeats": reports.repeated_audio,
     "audit": audit_store,
 }
+STREAM_INPUTS = {
+    "download-queue": schemas.CHANNEL_VIDEOS,
+    "catalog": schemas.MEDIA_FILES,
+    "transcripts": schemas.MEDIA_FILES,
+    "segments": schemas.VOICE_FRAMES,
+    "clips": schemas.DECODER_BEAMS,
+    "throughput": schemas.DECODER_BEAMS,
+    "hours": schemas.CLIPS,
+    "good-clips": schemas.CLIPS,
+}
 _SHOWN_ROWS = 200
 
 
@@ -54,9 +73,23 @@ def _show(rows: DataFrame) -> None:
     rows.orderBy(*rows.columns[:2]).show(_SHOWN_ROWS, truncate=False)
 
 
+def _site(options: Namespace) -> Site:
+    return Site(options.source_type, options.video_url, options.channel_url, CODECS[options.format].extension)
+
+
+def _bar(options: Namespace) -> QualityBar:
+    return QualityBar(options.language, options.confidence)
+
+
+def _limits(options: Namespace) -> ClipLimits:
+    return ClipLimits(options.max_words, options.max_seconds)
+
+
 def _acoustic_model(spark: SparkSession, options: Namespace) -> AcousticModel:
     if options.registry:
         return OnnxModel.from_registry(options.registry, options.model, options.model_version)
+    if not options.tone_tokens:
+        raise SystemExit("this needs an acoustic model: give --registry or --tone-tokens")
     return ToneModel.from_table(options.model, spark.read.schema(schemas.MODEL_TOKENS).parquet(options.tone_tokens))
 
 
@@ -66,7 +99,7 @@ def _recognizer(spark: SparkSession, options: Namespace) -> Recognizer:
         _acoustic_model(spark, options),
         detector=DETECTORS[options.detector],
         search=BeamSearch(language_model=ngrams, weights=LanguageWeights(options.alpha, options.beta)),
-        limits=ClipLimits(options.max_words, options.max_seconds),
+        limits=_limits(options),
         codec=CODECS[options.format],
     )
 
@@ -89,8 +122,8 @@ def build(spark: SparkSession, options: Namespace) -> None:
         Corpus(spark, options.corpus),
         _recognizer(spark, options),
         listings=spark.read.schema(schemas.CHANNEL_VIDEOS).parquet(options.listings) if options.listings else None,
-        site=Site(options.source_type, options.video_url, options.channel_url, CODECS[options.format].extension),
-        bar=QualityBar(options.language, options.confidence),
+        site=_site(options),
+        bar=_bar(options),
         clip_codec=CODECS[options.clip_format],
     )
     _show(result.recordings.groupBy("status").count())
@@ -98,9 +131,9 @@ def build(spark: SparkSession, options: Namespace) -> None:
 
 
 def import_tables(spark: SparkSession, options: Namespace) -> None:
-    """Start a corpus from an existing catalog and clips table in Parquet."""
-    catalog = spark.read.schema(schemas.AUDIO_FILES).parquet(options.catalog)
-    clips = spark.read.schema(schemas.CLIPS).parquet(options.clips)
+    """Start a corpus from the tables audio_files and clips of an earlier tool."""
+    read = read_sqlite_table if options.sqlite else read_table
+    catalog, clips = (read(spark, options.source, name) for name in ("audio_files", "clips"))
     Corpus(spark, options.corpus).create().import_tables(catalog, clips)
 
 
@@ -113,8 +146,7 @@ def learn_languages(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Replace a model's three manifests and its hours report."""
-    bar = QualityBar(options.language, options.confidence)
-    _show(publishing.publish(Corpus(spark, options.corpus), options.model, bar))
+    _show(publishing.publish(Corpus(spark, options.corpus), options.model, _bar(options)))
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
@@ -167,8 +199,40 @@ def deduplicate(spark: SparkSession, options: Namespace) -> None:
     _show(publishing.deduplicate_manifests(spark, options.manifests, Quarantine(spark, options.quarantine), staging))
 
 
+def _streaming_job(corpus: Corpus, options: Namespace) -> StreamingJob:
+    spark, folder = corpus.spark, f"{corpus.root}/streams/{options.job}"
+    match options.job:
+        case "download-queue":
+            channels, archive_lines = read_channels(spark, corpus.channel_list), read_archives(corpus.list_downloads())
+            return DownloadQueue(spark, folder, channels, archive_lines, _site(options))
+        case "catalog":
+            return CatalogUpdates(corpus, _site(options))
+        case "transcripts":
+            return MediaTranscripts(spark, folder, _recognizer(spark, options))
+        case "segments":
+            return SpeechSegments(spark, folder)
+        case "clips":
+            return DecodedClips(spark, folder, _acoustic_model(spark, options).vocabulary, _limits(options))
+        case "throughput":
+            return DecodingThroughput(spark, folder)
+        case "hours":
+            return LanguageHours(spark, folder, corpus.catalog.read)
+        case _:
+            return GoodClips(spark, folder, corpus.catalog.read, options.model, _bar(options))
+
+
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder. Its tables go to <corpus>/streams."""
+    job = _streaming_job(Corpus(spark, options.corpus).create(), options)
+    arriving = stream_files(spark, options.inbox, STREAM_INPUTS[options.job])
+    if options.interval:
+        job.start(arriving, options.interval).awaitTermination()
+    else:
+        _show(job.catch_up(arriving))
+
+
 def _shared_options() -> dict[str, ArgumentParser]:
-    groups = {name: ArgumentParser(add_help=False) for name in ("corpus", "folders", "model", "audio", "speech", "bar")}
+    groups = defaultdict(lambda: ArgumentParser(add_help=False))
     groups["corpus"].add_argument("corpus", help="the corpus folder")
     groups["folders"].add_argument("media", help="a folder with audio files at any depth")
     groups["folders"].add_argument("output", help="the folder for the results")
@@ -179,7 +243,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add("--clip-format", choices=CODECS, default="wav", help="the format of the clips that are written")
     add("--detector", choices=DETECTORS, default="loudness", help="the voice detector")
 
-    weights = groups["speech"].add_mutually_exclusive_group(required=True)
+    weights = groups["speech"].add_mutually_exclusive_group()
     weights.add_argument("--registry", help="a shared folder of ONNX models, as <name>/<version>/model.onnx")
     weights.add_argument("--tone-tokens", help="a Parquet table of tokens and pitches, to use the tone model")
     add = groups["speech"].add_argument
@@ -190,6 +254,11 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add("--max-words", type=int, default=ClipLimits.max_words, help="the most words in a clip")
     add("--max-seconds", type=float, default=ClipLimits.max_seconds, help="how late in a clip a word may start")
 
+    add = groups["site"].add_argument
+    add("--source-type", default=Site.source_type, help="the site's name in the catalog and the archives")
+    add("--video-url", default=Site.video_url_prefix, help="what precedes a video's id in its address")
+    add("--channel-url", default=Site.channel_url_prefix, help="what precedes a channel's name in its address")
+
     add = groups["bar"].add_argument
     add("--language", default=QualityBar.language, help="the language of the good clips")
     add("--confidence", type=float, default=QualityBar.confidence_above, help="good clips are surer than this")
@@ -206,15 +275,12 @@ def create_parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    add = command(build, "corpus", "model", "speech", "audio", "bar")
+    add = command(build, "corpus", "model", "speech", "audio", "site", "bar")
     add("--listings", help="a Parquet table of the channels' videos, to plan the next downloads from")
-    add("--source-type", default=Site.source_type, help="the site's name in the catalog and the archives")
-    add("--video-url", default=Site.video_url_prefix, help="what precedes a video's id in its address")
-    add("--channel-url", default=Site.channel_url_prefix, help="what precedes a channel's name in its address")
 
     add = command(import_tables, "corpus")
-    add("--catalog", required=True)
-    add("--clips", required=True)
+    add("source", help="a folder with audio_files.parquet and clips.parquet")
+    add("--sqlite", action="store_true", help="the source is a SQLite file instead")
 
     add = command(learn_languages, "corpus")
     add("--examples", required=True)
@@ -233,6 +299,11 @@ def create_parser() -> ArgumentParser:
     command(transcribe, "folders", "model", "speech", "audio")
     command(split, "folders", "audio")
 
+    add = command(stream, "corpus", "model", "speech", "audio", "site", "bar")
+    add("job", choices=STREAM_INPUTS)
+    add("inbox", help="the folder in which the input arrives")
+    add("--interval", help='keep looking for input this often, such as "1 minute"; without it, catch up and stop')
+
     add = command(summarize)
     add("manifests", nargs="+")
     add("--languages", nargs="+", default=reports.REPORT_LANGUAGES)

@@ -4,6 +4,8 @@ import numpy as np
 
 # Back pointers are kept for this many steps at a time, so memory stays modest for very long segments.
 _STRETCH = 1024
+# How much lighter than the heaviest of all paths the wanted one may be. They are tried in turn.
+_BUDGETS = (16.0, 128.0, 1024.0, 8192.0, np.inf)
 
 
 def _greedy_states(logits: np.ndarray, tokens: np.ndarray, blank: int) -> np.ndarray | None:
@@ -13,34 +15,47 @@ def _greedy_states(logits: np.ndarray, tokens: np.ndarray, blank: int) -> np.nda
     return 2 * np.cumsum(begins) - (path != blank) if np.array_equal(path[begins], tokens) else None
 
 
-def _viterbi_states(logits: np.ndarray, tokens: np.ndarray, blank: int) -> np.ndarray:
+def _viterbi_states(losses: np.ndarray, tokens: np.ndarray, blank: int, budget: float) -> np.ndarray | None:
+    """The states along the path that loses least against each step's best token, if that is within budget.
+
+    Losses only grow along a path, so dropping the states that are over budget cannot drop that path. It
+    leaves a narrow band of states at each step, and the work grows about linearly with the segment.
+    """
     labels = np.full(2 * len(tokens) + 1, blank)
     labels[1::2] = tokens
-    skip_weight = np.full(len(labels), -np.inf)
-    skip_weight[3::2][tokens[1:] != tokens[:-1]] = 0.0
-
-    def forward(weights: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
-        stretch = logits[start : start + _STRETCH]
-        moves = np.empty((len(stretch), len(labels)), np.int8)
-        entering = np.full((3, len(labels)), -np.inf)
-        for step, step_logits in enumerate(stretch):
-            entering[0], entering[1, 1:], entering[2, 2:] = weights, weights[:-1], weights[:-2] + skip_weight[2:]
-            moves[step] = entering.argmax(axis=0)
-            weights = entering.max(axis=0) + step_logits[labels]
-        return weights, moves
-
-    starts = range(0, len(logits), _STRETCH)
-    saved = [np.where(np.arange(len(labels)) == 0, 0.0, -np.inf)]
-    for start in starts[:-1]:
-        saved.append(forward(saved[-1], start)[0])
-    states, state = np.empty(len(logits), np.int64), None
-    for start in reversed(starts):
-        weights, moves = forward(saved.pop(), start)
-        if state is None:
-            state = len(labels) - 1 - int(weights[-2] > weights[-1])
-        for step in reversed(range(len(moves))):
-            states[start + step] = state
-            state -= int(moves[step, state])
+    skip_loss = np.full(len(labels), np.inf)
+    skip_loss[3::2][tokens[1:] != tokens[:-1]] = 0.0
+
+    def forward(low: int, band: np.ndarray, start: int) -> tuple[int, np.ndarray, list]:
+        pointers = []
+        for step_losses in losses[start : start + _STRETCH]:
+            reached = slice(low, min(low + len(band) + 2, len(labels)))
+            entering = np.full((3, len(band) + 2), np.inf)
+            entering[0, :-2] = entering[1, 1:-1] = entering[2, 2:] = band
+            entering = entering[:, : reached.stop - low]
+            entering[2] += skip_loss[reached]
+            pointers.append((low, entering.argmin(axis=0).astype(np.int8)))
+            band = entering.min(axis=0) + step_losses[labels[reached]]
+            within = np.flatnonzero(band <= budget)
+            if len(within) == 0:
+                return 0, band[:0], pointers
+            low, band = low + int(within[0]), band[within[0] : within[-1] + 1]
+        return low, band, pointers
+
+    starts, saved, low, band = range(0, len(losses), _STRETCH), [], 0, np.zeros(1)
+    for start in starts:
+        saved.append((low, band))
+        low, band, pointers = forward(low, band, start)
+    endings = [state for state in (len(labels) - 1, len(labels) - 2) if low <= state < low + len(band)]
+    if not endings:
+        return None
+    states, state = np.empty(len(losses), np.int64), min(endings, key=lambda state: band[state - low])
+    for start, entry in zip(reversed(starts), reversed(saved)):
+        pointers = pointers or forward(*entry, start)[2]
+        while pointers:
+            low, moves = pointers.pop()
+            states[start + len(pointers)] = state
+            state -= int(moves[state - low])
     return states
 
 
@@ -51,8 +66,10 @@ def peak_steps(logits: np.ndarray, tokens: list[int], blank: int) -> list[int]:
     tokens = np.array(tokens)
     # State 2i + 1 is token i, and the even states are the blanks around the tokens.
     states = _greedy_states(logits, tokens, blank)
-    if states is None:
-        states = _viterbi_states(logits, tokens, blank)
+    for budget in _BUDGETS:
+        if states is None:
+            losses = logits.max(axis=1, keepdims=True).astype(np.float64) - logits
+            states = _viterbi_states(losses, tokens, blank, budget)
     steps = np.flatnonzero(states % 2)
     owners = states[steps] // 2
     loudest_first = np.lexsort((-logits[steps, tokens[owners]], owners))

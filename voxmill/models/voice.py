@@ -52,14 +52,14 @@ class NoiseTracker:
         self._recent = np.full((self.MEMORY_FRAMES - 1, len(self.BAND_EDGES_HZ) - 1), np.inf)
 
     def features(self, frames: np.ndarray) -> np.ndarray:
-        """Per frame, in bels: the greatest and the mean rise over the noise, and the peak band over the median."""
+        """Per frame, in bels: the greatest, the mean and the median rise of the bands over their noise."""
         size = frames.shape[1]
         power = np.abs(np.fft.rfft(frames * np.hanning(size))) ** 2
         bands = np.log10(1 + np.add.reduceat(power, np.array(self.BAND_EDGES_HZ) * size // NATIVE.rate, axis=1)[:, :-1])
         history = np.concatenate([self._recent, bands])
         self._recent = history[len(bands) :]
         rise = bands - sliding_window_view(history, self.MEMORY_FRAMES, axis=0).min(axis=2)
-        return np.stack([rise.max(axis=1), rise.mean(axis=1), bands.max(axis=1) - np.median(bands, axis=1)], axis=1)
+        return np.stack([rise.max(axis=1), rise.mean(axis=1), np.median(rise, axis=1)], axis=1)
 
 
 @dataclass(frozen=True)

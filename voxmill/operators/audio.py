@@ -1,8 +1,10 @@
 """Reading audio inside tasks: formats, frames, voice flags and speech segments.
 
 A *media* DataFrame has a ``path`` and either the file's ``content`` or the ``location`` to open it at.
-Files are read a block at a time. A bad file never stops a job: it yields one row with a ``problem`` code
-and a ``detail``, and these two columns are null in all other rows.
+Files are read a block at a time, and a bad one yields a row with a problem.
+
+One task streams through one file. That is bounded work, since neither a row nor a WAV file can exceed a
+few gigabytes, and it is cheap beside the acoustic model, whose work is spread by segment.
 """
 
 import io
@@ -13,24 +15,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmill.kernels.hysteresis import LEVELS, SplitRule, check_detection, find_short_segments
+from voxmill.kernels.hysteresis import LEVELS, Segment, SplitRule, check_detection, find_short_segments
 from voxmill.kernels.resampling import native_length, native_samples
 from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector, frame_energy
+from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.storage import task_filesystem
 from voxmill.tasks import Record, expand_records, extended
 
-PROBLEM_FIELDS = "problem string, detail string"
 SAMPLES_PER_MS = NATIVE.rate // 1000
 
 # The sample rates at which voice detectors work.
 DETECTOR_RATES = (8000, 16000, 32000, 48000)
 _BLOCK_FRAMES = 1000
-
-
-def without_problems(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("problem").isNull()).drop("problem", "detail")
+# Nine hours without a pause. A segment's samples and logits must fit in a row together.
+_MAX_SEGMENT_SAMPLES = 2**29
 
 
 def _open(file: Record) -> BinaryIO:
@@ -177,6 +177,14 @@ def split_recordings(
     floating-point seconds can fall a hair short of its first sample.
     """
 
+    def audio_of(reader: PcmReader, segment: Segment) -> Record:
+        frame_samples = rule.frame_ms * SAMPLES_PER_MS
+        first, length = segment.start_frame * frame_samples, segment.n_frames * frame_samples
+        if length > _MAX_SEGMENT_SAMPLES:
+            return {"problem": "too_long", "detail": f"{length} samples without a pause"}
+        samples = native_samples(reader, first - 1, first + length)
+        return {"lead_in": samples[:-length].tobytes(), "pcm": samples[-length:].tobytes()}
+
     def segments(reader: PcmReader) -> Iterator[Record]:
         flagged = map(detector.listen(), native_frames(reader, rule.frame_ms, convert))
         flags = np.concatenate([np.empty((0, len(LEVELS)), bool), *flagged])
@@ -189,11 +197,7 @@ def split_recordings(
                 "n_frames": segment.n_frames,
                 "level": level,
             }
-            if with_audio:
-                first, length = row["start_ms"] * SAMPLES_PER_MS, segment.n_frames * rule.frame_ms * SAMPLES_PER_MS
-                samples = native_samples(reader, first - 1, first + length)
-                row.update(lead_in=samples[:-length].tobytes(), pcm=samples[-length:].tobytes())
-            yield row
+            yield row | audio_of(reader, segment) if with_audio else row
 
     fields = "segment_idx bigint, start_ms bigint, end_ms bigint, n_frames bigint, level int"
     return read_audio(media, segments, f"{fields}, lead_in binary, pcm binary" if with_audio else fields, codec)

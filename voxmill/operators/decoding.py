@@ -14,7 +14,7 @@ from voxmill.kernels.forced_alignment import peak_steps
 from voxmill.models.acoustic import AcousticModel
 from voxmill.models.ngrams import LanguageWeights, NgramModel, NgramScorer
 from voxmill.models.vocabulary import Vocabulary
-from voxmill.operators.audio import PROBLEM_FIELDS
+from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.tasks import Record, extended, map_records
 
 SEGMENT_KEY = ["audio_id", "segment_idx"]

@@ -58,10 +58,7 @@ def archived_videos(archive_lines: DataFrame, site: Site = Site()) -> DataFrame:
 def unfetched_listings(
     listings: DataFrame, channels: DataFrame, archive_lines: DataFrame, site: Site = Site()
 ) -> DataFrame:
-    """The listings of wanted channels that their own folder's archive lacks, with ``folder`` and ``url``.
-
-    ``listings`` may be a stream.
-    """
+    """The listings of wanted channels that their own folder's archive lacks, with ``folder`` and ``url``."""
     return (
         listings.where(F.col("video_id").isNotNull())
         .join(channels.select("channel_name"), "channel_name", "left_semi")

@@ -18,7 +18,11 @@ FILE_SEGMENT_KEY = ["path", "segment_idx"]
 
 @dataclass(frozen=True)
 class Recognizer:
-    """Everything that decides which clips a file gives."""
+    """Everything that decides which clips a file gives.
+
+    Without ``convert``, only native audio is taken. With ``whole_files``, a file in which a segment fails
+    gives no clips at all, so that it can be tried again; otherwise only that segment is set aside.
+    """
 
     model: AcousticModel
     detector: VoiceDetector = LoudnessDetector()
@@ -27,6 +31,7 @@ class Recognizer:
     limits: ClipLimits = ClipLimits()
     codec: Codec = WavCodec()
     convert: bool = True
+    whole_files: bool = False
 
 
 def score_speech(media: DataFrame, recognizer: Recognizer, keep_audio: bool = False) -> DataFrame:

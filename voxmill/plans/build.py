@@ -33,9 +33,8 @@ def _outcomes(catalog: DataFrame, old_clips: DataFrame, run: TranscriptionRun) -
 
     status = (
         F.when(F.col("old_clips") > 0, "done")
-        .when(F.col("problem").isNotNull(), F.col("problem"))
-        .when(F.col("new_clips") == 0, "wordless")
-        .otherwise("transcribed")
+        .when(F.col("new_clips") > 0, "transcribed")
+        .otherwise(F.coalesce("problem", F.lit("wordless")))
     )
     return (
         catalog.join(per_recording(old_clips, "old_clips"), "audio_id", "left")

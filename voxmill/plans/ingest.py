@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voxmill.operators.catalog import NAME_SEPARATOR, parse_media_paths, recordings_of_files, upsert_recordings
 from voxmill.operators.downloads import Site, channel_entries, parse_channel_list, plan_downloads
+from voxmill.session import concurrently
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.text_files import read_lines, scan_lines
 from voxmill.storage import literal_pattern
@@ -33,5 +34,9 @@ def register_files(corpus: Corpus, files: DataFrame, site: Site = Site(), batch:
         F.when(F.col("malformed"), "malformed_name").alias("problem"),
         F.lit(f"the file name has no {NAME_SEPARATOR}").alias("detail"),
     )
-    corpus.quarantine.set_aside(names, "register", batch=batch)
-    return corpus.catalog.replace(upsert_recordings(corpus.catalog.read(), recordings_of_files(files, site)))
+    merged, _ = concurrently(
+        corpus.spark,
+        lambda: upsert_recordings(corpus.catalog.read(), recordings_of_files(files, site)),
+        lambda: corpus.quarantine.add(names, "register", batch=batch),
+    )
+    return corpus.catalog.replace(merged)

@@ -71,9 +71,11 @@ def deduplicated_path(file_path: Column | str) -> Column:
     return F.regexp_replace(file_path, r"(?s)\A(.*?)(\.[^./]*)?\z", f"$1{DEDUPLICATED_SUFFIX}$2")
 
 
-def _checked_lines(spark: SparkSession, patterns: Sequence[str], quarantine: Quarantine) -> DataFrame:
-    lines = check_manifests(spark, patterns)
-    quarantine.set_aside(lines, "read_manifest", source="file_path", position="line_no")
+def _checked_lines(
+    spark: SparkSession, patterns: Sequence[str], quarantine: Quarantine, fields: Sequence[str]
+) -> DataFrame:
+    lines = check_manifests(spark, patterns, fields)
+    quarantine.add(lines, "read_manifest", source="file_path", position="line_no")
     return lines
 
 
@@ -81,7 +83,7 @@ def summarize_manifests(
     spark: SparkSession, patterns: Sequence[str], quarantine: Quarantine, languages: Sequence[str] = REPORT_LANGUAGES
 ) -> DataFrame:
     """The clips and duration of each manifest, in total and per language. Invalid lines are quarantined."""
-    lines = _checked_lines(spark, patterns, quarantine)
+    lines = _checked_lines(spark, patterns, quarantine, ["language", "duration"])
     return duration_summary(lines, languages, by=["file_path"], counted=F.col("is_record"))
 
 
@@ -92,7 +94,7 @@ def deduplicate_manifests(
 
     Invalid lines are quarantined. Returns each manifest's ``file_path`` and the ``target`` written for it.
     """
-    lines = _checked_lines(spark, patterns, quarantine)
+    lines = _checked_lines(spark, patterns, quarantine, schemas.MANIFEST.names)
     target = deduplicated_path("file_path")
     records = lines.where("is_record").select("file_path", "line_no", *schemas.MANIFEST.names)
     firsts = first_per_key(records, ["file_path", "clip_id"], ["line_no"]).withColumn("target", target)

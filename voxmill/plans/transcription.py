@@ -12,6 +12,7 @@ from voxmill.operators.alignment import clip_rows
 from voxmill.operators.catalog import pending_recordings
 from voxmill.operators.clips import clips_for_model
 from voxmill.operators.language import LanguageDetector
+from voxmill.operators.problems import only_problems, without_problems
 from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, recognize
 from voxmill.plans.languages import corpus_language_detector
 from voxmill.scratch import materialize
@@ -26,38 +27,32 @@ RECORDINGS_PER_COMMIT = 200_000
 _FILE_VERSION = ["path", "modified_at"]
 
 
+def _usable(recognized: DataFrame, recognizer: Recognizer) -> DataFrame:
+    """The rows without a problem, or with ``whole_files`` those of the files without one."""
+    if recognizer.whole_files:
+        recognized = recognized.join(only_problems(recognized).select("path").distinct(), "path", "left_anti")
+    return without_problems(recognized)
+
+
 def recognize_files(
-    media: DataFrame,
-    recognizer: Recognizer,
-    quarantine: Quarantine,
-    batch: int | None = None,
-    whole_files: bool = False,
+    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, batch: int | None = None
 ) -> DataFrame:
-    """The speech segments of media files with their ``clips``. Bad files and failed segments are quarantined.
-
-    With ``whole_files``, a failed segment takes the other segments of its file with it.
-    """
+    """The speech segments of media files with their ``clips``. Bad files and failed segments are quarantined."""
     recognized = materialize(recognize(balance_files(media), recognizer), "recognized")
-    segments = quarantine.set_aside(recognized, "transcribe", position="segment_idx", batch=batch)
-    if whole_files:
-        return segments.join(recognized.where(F.col("problem").isNotNull()).select("path"), "path", "left_anti")
-    return segments
+    quarantine.add(recognized, "transcribe", position="segment_idx", batch=batch)
+    return _usable(recognized, recognizer)
 
 
 def transcribe_files(
-    media: DataFrame,
-    recognizer: Recognizer,
-    quarantine: Quarantine,
-    batch: int | None = None,
-    whole_files: bool = False,
+    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, batch: int | None = None
 ) -> DataFrame:
     """``recognize_files`` with one row per timed clip."""
-    return clip_rows(recognize_files(media, recognizer, quarantine, batch, whole_files), FILE_SEGMENT_KEY)
+    return clip_rows(recognize_files(media, recognizer, quarantine, batch), FILE_SEGMENT_KEY)
 
 
 @dataclass(frozen=True)
 class TranscriptionRun:
-    """The ``clips`` that a run appended, and the ``problem`` of each ``audio_id`` that stays pending for one."""
+    """The ``clips`` that a run appended, and the ``problem`` of each ``audio_id`` that had one."""
 
     clips: DataFrame
     problems: DataFrame
@@ -87,7 +82,7 @@ def _transcribe_and_commit(
     languages: LanguageDetector,
     folder: ClipFolder,
 ) -> TranscriptionRun:
-    model_name, has_problem = recognizer.model.name, F.col("problem").isNotNull()
+    model_name = recognizer.model.name
     wanted = recordings.select(*_FILE_VERSION).dropna().distinct()
     files = balance_files(media.join(wanted, "path", "left_semi"))
     found = write_recognized(recognize(files, recognizer, keep_audio=True), folder)
@@ -98,18 +93,18 @@ def _transcribe_and_commit(
         F.lit("missing").alias("problem"),
         F.format_string("recording %d has no file", "audio_id").alias("detail"),
     )
-    problems = found.where(has_problem).join(recordings, "path").unionByName(missing, allowMissingColumns=True)
+    problems = only_problems(found).join(recordings, "path").unionByName(missing, allowMissingColumns=True)
     clips = (
-        found.join(found.where(has_problem).select("path"), "path", "left_anti")
+        _usable(found, recognizer)
         .join(recordings.withColumnRenamed("audio_id", "audio_source_id"), "path")
         .select("audio_source_id", "clip_id", "transcript", "start_time", "end_time", "confidence")
     )
-    wordless = wanted.join(found, "path", "left_anti").withColumn("model_name", F.lit(model_name))
+    wordless = wanted.join(found.select("path").distinct(), "path", "left_anti")
     appended, *_ = concurrently(
         corpus.spark,
         lambda: corpus.append_clips(languages.tag(clips), model_name),
-        lambda: corpus.quarantine.set_aside(problems, "transcribe", position="segment_idx"),
-        lambda: corpus.wordless_files.append(wordless),
+        lambda: corpus.quarantine.add(problems, "transcribe", position="segment_idx"),
+        lambda: corpus.wordless_files.append(wordless.withColumn("model_name", F.lit(model_name))),
     )
     return TranscriptionRun(appended.rows, problems.groupBy("audio_id").agg(F.max("problem").alias("problem")))
 
@@ -126,7 +121,7 @@ def transcribe_pending(
 
     A file is transcribed once, however many catalog rows name it. Audio is written before the rows that
     name it, and a recording's rows appear together, so after a stop the same call does just what is left.
-    A recording with a failed segment stores nothing and stays pending.
+    Missing and unreadable files and failed segments are quarantined.
 
     ``recordings_per_commit`` bounds the work that a stop can lose and the audio in flight in the shuffle.
     Each commit scans ``media`` anew, so it suits listed files rather than a table of contents.

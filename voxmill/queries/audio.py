@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill.operators import audio, segmentation
+from voxmill.operators.problems import without_problems
 from voxmill.plans.audio_exports import export_clip_audio, export_speech, split_files
 from voxmill.queries.common import scratch_quarantine, stored_catalog, wav_files
 from voxmill.scratch import scratch_location
@@ -24,13 +25,13 @@ def normalize_audio(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def frame_audio(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size and hash of each 30 ms frame of every readable recording, in its own format."""
-    frames = audio.without_problems(audio.frame_audio(wav_files(spark, sf_dir)))
+    frames = without_problems(audio.frame_audio(wav_files(spark, sf_dir)))
     return frames.withColumns({"n_bytes": F.length("pcm"), "pcm_md5": F.md5("pcm")}).drop("pcm")
 
 
 def flag_speech_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each 30 ms frame of every native recording is voiced, at four levels of strictness."""
-    return audio.without_problems(audio.flag_speech(wav_files(spark, sf_dir)))
+    return without_problems(audio.flag_speech(wav_files(spark, sf_dir)))
 
 
 def speech_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def parse_media_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 def register_downloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalog after importing the downloads folder, and whether each row was inserted, updated or kept."""
     corpus = empty_corpus(spark).create().import_tables(stored_catalog(spark, sf_dir))
-    restore_files(read_table(spark, sf_dir, "media_files"), corpus.mount)
+    restore_files(read_table(spark, sf_dir, "media_files"), corpus.mount, names_only=True)
     return register_files(corpus, corpus.list_downloads())
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill import schemas
-from voxmill.operators.catalog import downloads_only
 from voxmill.operators.downloads import parse_channel_list
 from voxmill.operators.recognition import Recognizer
 from voxmill.queries.common import BASE_MODEL, empty_corpus, stored_catalog, stored_vocabulary, tone_model
@@ -35,7 +34,7 @@ def stream_register_downloads(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_transcribe_media(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clips of audio files, transcribed as the files arrive."""
     job = MediaTranscripts(spark, scratch_location(spark, "transcripts"), Recognizer(tone_model(spark, sf_dir)))
-    return job.catch_up(downloads_only(stream_table(spark, sf_dir, "media_files")))
+    return job.catch_up(stream_table(spark, sf_dir, "media_files"))
 
 
 def stream_speech_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

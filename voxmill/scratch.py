@@ -26,9 +26,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _current_folder(spark: SparkSession) -> str:
-    if _scope_folder.get():
-        return _scope_folder.get()
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder on shared storage, which is removed when the application ends."""
     shared = _shared_folder(spark)
     folders = _application_folders.setdefault(spark.sparkContext, {})
     if shared not in folders:
@@ -36,6 +35,10 @@ def _current_folder(spark: SparkSession) -> str:
     return folders[shared]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or application_folder(spark)
+
+
 def scratch_location(spark: SparkSession, label: str) -> str:
     """An unused location on shared storage. It lasts as long as the application or the ``scratch_scope``."""
     return f"{_current_folder(spark)}/{unique_name(label)}"

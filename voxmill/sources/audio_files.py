@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from voxmill.kernels.resampling import native_length, native_samples
 from voxmill.kernels.wav import NATIVE, PcmReader, open_wav, wav_header
 from voxmill.models.codecs import Codec, WavCodec
-from voxmill.operators.audio import PROBLEM_FIELDS, SAMPLES_PER_MS, read_audio
+from voxmill.operators.audio import SAMPLES_PER_MS, read_audio
+from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.operators.rows import in_order
 from voxmill.scratch import materialize
 from voxmill.sources.media_tree import as_files

@@ -131,6 +131,7 @@ def parse_manifest_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_manifests(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    """Read manifests that may be damaged: ``parse_manifest_lines`` of their lines, by file and line number."""
-    return number_lines(parse_manifest_lines(scan_lines(spark, patterns)))
+def check_manifests(spark: SparkSession, patterns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Read manifests that may be damaged, by file and line number. All fields are checked, and these are kept."""
+    parsed = parse_manifest_lines(scan_lines(spark, patterns))
+    return number_lines(parsed.drop(*(name for name in MANIFEST.names if name not in fields)))

@@ -107,13 +107,13 @@ def read_archives(files: DataFrame) -> DataFrame:
     return blocks.select(parent_name("path").alias("folder"), line.alias("line"))
 
 
-def restore_files(media: DataFrame, mount: str) -> None:
-    """Write each (path, content) row as the file at that path beneath ``mount``."""
+def restore_files(media: DataFrame, mount: str, names_only: bool = False) -> None:
+    """Write each (path, content) row as the file at that path beneath ``mount``, empty if ``names_only``."""
 
     def restore(file: Record) -> None:
         if ".." in file["path"].split("/"):
             raise ValueError(f"{file['path']} leads out of the folder")
-        write_whole_file(f"{mount}/{file['path'].lstrip('/')}", [file["content"]])
+        write_whole_file(f"{mount}/{file['path'].lstrip('/')}", [] if names_only else [file["content"]])
 
     Storage(media.sparkSession).make_folder(mount)
-    run_for_effect(media.select("path", "content"), restore)
+    run_for_effect(media.select("path") if names_only else media.select("path", "content"), restore)

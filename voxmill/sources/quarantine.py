@@ -1,9 +1,10 @@
 """The table in which jobs set bad input aside, with the reason, so that it never stops a run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill import schemas
+from voxmill.operators.problems import only_problems, without_problems
 from voxmill.sources.tables import AppendTable
 
 
@@ -14,26 +15,29 @@ class Quarantine:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def set_aside(
+    def add(
         self,
         rows: DataFrame,
         step: str,
         source: str = "path",
         position: str | None = None,
         batch: str | int | None = None,
-    ) -> DataFrame:
-        """Store the rows that have a ``problem``, with their ``detail``, and return the others.
+    ) -> None:
+        """Store those rows that have a problem. ``source`` and ``position`` name the columns that locate it.
 
-        The rows are read twice, so materialize them first if they are costly.
+        A named ``batch`` is stored only once.
         """
-        where: Column = F.lit(None) if position is None else F.col(position)
-        rejected = rows.where(F.col("problem").isNotNull()).select(
+        rejected = only_problems(rows).select(
             F.lit(step).alias("step"),
             F.col(source).alias("source"),
-            where.alias("position"),
+            (F.col(position) if position else F.lit(None)).alias("position"),
             "problem",
             "detail",
             F.current_timestamp().alias("quarantined_at"),
         )
         self._table.append(rejected, batch)
-        return rows.where(F.col("problem").isNull()).drop("problem", "detail")
+
+    def set_aside(self, rows: DataFrame, step: str, **where: str | int) -> DataFrame:
+        """``add`` the problems and return the other rows. That reads them twice, so materialize costly ones."""
+        self.add(rows, step, **where)
+        return without_problems(rows)

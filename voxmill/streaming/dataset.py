@@ -23,6 +23,9 @@ class LanguageHours(StreamingJob):
         self.read_catalog = read_catalog
         self.totals = SnapshotTable(spark, f"{folder}/totals", schemas.LANGUAGE_HOURS)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("audio_source_id", "model_name", "language", "duration")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.version() <= batch_id:
             self.totals.replace(language_hours(batch, self.read_catalog(), earlier=self.totals.read()))

@@ -27,10 +27,12 @@ class DownloadQueue(StreamingJob):
         self.channels, self.archive_lines, self.site = channels, archive_lines, site
         self.queue = AppendTable(spark, f"{folder}/queue", schemas.DOWNLOAD_QUEUE)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("channel_name", "video_id")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["channel_name", "video_id"]
-        unfetched = unfetched_listings(batch.select(*key).distinct(), self.channels, self.archive_lines, self.site)
-        self.queue.append(unfetched.join(self.queue.read(), key, "left_anti"), batch_id)
+        unfetched = unfetched_listings(batch.distinct(), self.channels, self.archive_lines, self.site)
+        self.queue.append(unfetched.join(self.queue.read(), batch.columns, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()

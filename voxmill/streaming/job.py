@@ -72,9 +72,9 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that is a streaming plan."""
-        return stream
+        """The part of the job that is a streaming plan. Only this part can prune what the source reads."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,6 +86,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
         """Look for new input at each ``interval``, or without one, stop after the input that is there now."""
+        # Shipped from inside a batch, the package would reach only this stream's tasks.
         ship_package(self.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)

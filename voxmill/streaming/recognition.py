@@ -18,7 +18,7 @@ from voxmill.streaming.job import StreamingJob, evaluated, first_arrivals
 
 
 class MediaTranscripts(StreamingJob):
-    """Transcribes arriving audio files. A file's clips appear together, or not at all if a segment fails."""
+    """Transcribes arriving audio files. A file's clips appear together, and bad files are quarantined."""
 
     def __init__(self, spark: SparkSession, folder: str, recognizer: Recognizer):
         super().__init__(spark, folder)
@@ -26,11 +26,14 @@ class MediaTranscripts(StreamingJob):
         self.clips = AppendTable(spark, f"{folder}/clips", schemas.FILE_CLIPS)
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("path").endswith(self.recognizer.codec.extension))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.clips.has_batch(batch_id):
             return
         with scratch_scope(self.spark):
-            clips = transcribe_files(batch, self.recognizer, self.quarantine, batch_id, whole_files=True)
+            clips = transcribe_files(batch, self.recognizer, self.quarantine, batch_id)
             # The size limit of a file bounds this window.
             in_file = Window.partitionBy("path").orderBy("segment_idx", "clip_idx")
             numbered = clips.withColumn("clip_no", F.row_number().over(in_file) - 1)
@@ -54,10 +57,11 @@ class DecodedClips(StreamingJob):
         return first_arrivals(hypotheses, SEGMENT_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        verdict = {"problem": F.when(F.col("tokens").isNull(), "no_beams"), "detail": F.lit("the decoder gave nothing")}
+        problem = F.when(F.col("tokens").isNull(), "no_beams")
+        checked = batch.withColumns({"problem": problem, "detail": F.lit("the decoder gave no hypothesis")})
         with evaluated(batch):
-            decoded = self.quarantine.set_aside(batch.withColumns(verdict), "pack", "audio_id", "segment_idx", batch_id)
-            self.clips.append(pack_clips(decoded, self.vocabulary, self.limits), batch_id)
+            self.quarantine.add(checked, "pack", source="audio_id", position="segment_idx", batch=batch_id)
+            self.clips.append(pack_clips(batch, self.vocabulary, self.limits), batch_id)
 
     def result(self) -> DataFrame:
         return self.clips.read()

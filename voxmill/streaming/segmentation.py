@@ -40,6 +40,9 @@ class SpeechSegments(StreamingJob):
         self.words = AppendTable(spark, f"{folder}/flags", schemas.VOICE_WORDS)
         self.changes = AppendTable(spark, f"{folder}/segment_changes", schemas.SEGMENT_CHANGES)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("audio_id", "frame_idx", f"voiced_{self.rule.level}")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         packed = pack_frames(batch, [self.rule.level]).withColumnRenamed(f"voiced_{self.rule.level}", "voiced")
         arrived = self.words.append(packed, batch_id)

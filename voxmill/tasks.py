@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from voxmill.scratch import scratch_location
-from voxmill.storage import Storage
+from voxmill.scratch import application_folder
+from voxmill.storage import Storage, unique_name
 
 Record = dict[str, Any]
 Batches = Iterator[pa.RecordBatch]
@@ -42,7 +42,7 @@ def ship_package(spark: SparkSession) -> None:
                     folders.append((f"{name}/{item.name}", item))
                 elif item.name.endswith(".py"):
                     archive.writestr(f"{name}/{item.name}", item.read_bytes())
-    location = scratch_location(spark, __package__) + ".zip"
+    location = f"{application_folder(spark)}/{unique_name(__package__)}.zip"
     Storage(spark).write_bytes(location, content.getvalue())
     spark.sparkContext.addPyFile(location)
     _contexts_with_package.add(spark.sparkContext)
