@@ -1,8 +1,11 @@
 """Slow, literal versions of the audio and decoding rules, which share no code with the library."""
 
 import math
+import multiprocessing
 import struct
 from collections import defaultdict
+from concurrent.futures import ProcessPoolExecutor
+from functools import partial
 
 import numpy as np
 
@@ -106,25 +109,26 @@ def _log_add(a: float, b: float) -> float:
     return high if low == -math.inf else high + math.log1p(math.exp(low - high))
 
 
-def word_reward(ngrams: list[dict], tokens: list[str], alpha: float = 0.5, beta: float = 1.0):
-    """A function from the finished part of a prefix to the sum of its words' rewards."""
-    table = {tuple(row["ngram"].split(" ")): row for row in ngrams}
+class WordReward:
+    """The sum of the rewards for the words of a prefix."""
 
-    def log10_probability(words: tuple) -> float:
-        if words in table:
-            return table[words]["log10_prob"]
-        return (table.get(words[:-1], {}).get("log10_backoff") or 0.0) + log10_probability(words[1:])
+    def __init__(self, ngrams: list[dict], tokens: list[str], alpha: float = 0.5, beta: float = 1.0):
+        self.table = {tuple(row["ngram"].split(" ")): row for row in ngrams}
+        self.tokens, self.alpha, self.beta = tokens, alpha, beta
 
-    def reward(prefix: tuple) -> float:
-        spoken = "".join(tokens[token] for token in prefix).replace("|", " ").split()
-        words = ("<s>", *(word if (word,) in table else "<unk>" for word in spoken))
+    def log10_probability(self, words: tuple) -> float:
+        if words in self.table:
+            return self.table[words]["log10_prob"]
+        return (self.table.get(words[:-1], {}).get("log10_backoff") or 0.0) + self.log10_probability(words[1:])
+
+    def __call__(self, prefix: tuple) -> float:
+        spoken = "".join(self.tokens[token] for token in prefix).replace("|", " ").split()
+        words = ("<s>", *(word if (word,) in self.table else "<unk>" for word in spoken))
         total = 0.0
         for end in range(2, len(words) + 1):
-            total += alpha * math.log(10) * log10_probability(words[max(end - 3, 0) : end]) + beta
+            total += self.alpha * math.log(10) * self.log10_probability(words[max(end - 3, 0) : end]) + self.beta
         return total
 
-    return reward
-
 
 def beam_search(logits, tokens: list[str], reward=lambda prefix: 0.0, width: int = 10) -> list[tuple[float, tuple]]:
     """The final (score, token indexes) pairs, best first."""
@@ -196,10 +200,14 @@ def clips(logits, segment: dict, tokens: list[str], **search) -> list[dict]:
     return found
 
 
-def transcribe(samples: np.ndarray, model_tokens: list[dict], **search) -> list[dict]:
-    tokens = [row["token"] for row in model_tokens]
-    return [
-        found
-        for segment in split(samples)
-        for found in clips(tone_logits(samples, segment, model_tokens), segment, tokens, **search)
-    ]
+def transcribe(sounds: dict[str, np.ndarray], model_tokens: list[dict], **search) -> dict[str, list[dict]]:
+    """The clips of each sound. The literal search is slow, so the segments are shared among processes."""
+    pieces = [(path, segment) for path, samples in sounds.items() for segment in split(samples)]
+    logits = [tone_logits(sounds[path], segment, model_tokens) for path, segment in pieces]
+    decode = partial(clips, tokens=[row["token"] for row in model_tokens], **search)
+    with ProcessPoolExecutor(mp_context=multiprocessing.get_context("spawn")) as pool:
+        decoded = list(pool.map(decode, logits, [segment for _, segment in pieces], chunksize=8))
+    found = {path: [] for path in sounds}
+    for (path, _), segment_clips in zip(pieces, decoded):
+        found[path] += segment_clips
+    return found

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         # A task may fail once, as it does when its executor is lost.
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

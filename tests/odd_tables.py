@@ -130,7 +130,8 @@ ODD_TABLES = {
     "manifest_lines": [
         *(("/corpus/_odd [1] 100%+ŵ/a.tsv.tsv", number, line) for number, line in enumerate(_MANIFEST, 1)),
         ("/corpus/header only.tsv", 1, HEADER),
-        ("/corpus/no header.tsv", 5, manifest_line()),
+        ("/corpus/no header.tsv", 5, manifest_line(source_url="ends in\r")),
+        ("/corpus/no header.tsv", 6, "\t" * 13),
         ("/corpus/blank.tsv", 1, ""),
     ],
     "emissions": [

@@ -105,7 +105,7 @@ def test_cuts_are_limited_to_the_samples_that_exist(spark, tmp_path, quarantine)
     paths = ["ramp", "ramp", "slow", "gone", None]
     recordings = [recording(number, source_file_path=path) for number, path in enumerate(paths, 1)]
     catalog = frame(spark, recordings, schemas.AUDIO_FILES)
-    spans = [clip(1, 0.5, 1.0), clip(1, 0.5, 1.0), clip(1, 1.5, 1e300), clip(1, 1.0, 0.5), clip(1, 5.0, 6.0)]
+    spans = [clip(1, 0.5, 1.0), clip(1, 0.5, 1.0), clip(1, 1.5, 1e308), clip(1, 1.0, 0.5), clip(1, 5.0, 6.0)]
     clips = frame(spark, spans + [clip(other, 0.5, 1.0) for other in range(2, 7)], schemas.CLIPS)
     files = media(spark, {"ramp": wav(RAMP), "slow": wav(RAMP, 8000)})
     cuts = tuples(export_clip_audio(clips, catalog, files, ClipFolder(str(tmp_path / "clips")), quarantine))
@@ -113,7 +113,7 @@ def test_cuts_are_limited_to_the_samples_that_exist(spark, tmp_path, quarantine)
     assert cuts == [
         (1, 0.5, 1.0, 8000, middle),
         (1, 1.0, 0.5, 0, None),
-        (1, 1.5, 1e300, 8000, end),
+        (1, 1.5, 1e308, 8000, end),
         (1, 5.0, 6.0, 0, None),
         (2, 0.5, 1.0, 8000, middle),
     ]

@@ -66,7 +66,7 @@ def test_long_loud_segments_do_not_overflow():
 
 @pytest.mark.parametrize("weights", [LanguageWeights(), LanguageWeights(0.1, 4.0), LanguageWeights(0.0, 0.0)])
 def test_words_are_rewarded_by_the_language_model(weights):
-    segments, reward = random_segments(7), brute_force.word_reward(NGRAMS, TOKENS, weights.alpha, weights.beta)
+    segments, reward = random_segments(7), brute_force.WordReward(NGRAMS, TOKENS, weights.alpha, weights.beta)
     for logits, found in zip(segments, search(segments, BLANK, 10, 40, NgramScorer(NGRAM_MODEL, weights, VOCABULARY))):
         assert_same_beams(found, brute_force.beam_search(logits, TOKENS, reward))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, clip, frame, recording, records, tuples
+from tests.support import NOON, clip, file_states, frame, recording, records, tuples
 from voxmill import schemas
 from voxmill.plans.ingest import register_files
 from voxmill.plans.publishing import export_query
@@ -59,6 +59,22 @@ def test_a_failed_write_leaves_both_tables_as_they_were(spark, corpus):
     assert tuples(corpus.clips.read()) == tuples(clips)
 
 
+def test_adopted_tables_are_built_on_but_never_changed(spark, corpus, tmp_path):
+    earlier = tmp_path / "earlier"
+    frame(spark, [recording(1)], schemas.AUDIO_FILES).write.parquet(f"{earlier}/audio_files.parquet")
+    frame(spark, [clip(1)], schemas.CLIPS).write.parquet(f"{earlier}/clips.parquet")
+    before = file_states(earlier)
+    register_files(corpus.adopt_tables(str(earlier)), paths(spark, "/a/v2__New.wav"))
+    corpus.append_clips(frame(spark, [clip(2)], schemas.CLIPS), "next")
+
+    reopened = Corpus(spark, corpus.root)
+    assert tuples(reopened.catalog.read(), "audio_id", "source_id") == [(1, "v1"), (2, "v2")]
+    assert tuples(reopened.clips.read(), "audio_source_id", "model_name") == [(1, "lab/asr-base"), (2, "next")]
+    assert file_states(earlier) == before
+    with pytest.raises(ValueError, match="has a catalog already"):
+        reopened.adopt_tables(str(earlier))
+
+
 def test_registering_keeps_ids_and_dates_and_can_be_repeated(spark, corpus):
     stored_twice = [recording(5, source_id="old"), recording(9, source_id="old")]
     corpus.import_tables(frame(spark, stored_twice, schemas.AUDIO_FILES))

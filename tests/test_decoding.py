@@ -101,7 +101,7 @@ def test_a_model_too_large_to_broadcast_decodes_the_same_from_shards(spark, ngra
     monkeypatch.setattr(ngrams, "_SHARD_BYTES", 200)
     monkeypatch.setattr(spark.sparkContext, "broadcast", None)
     settings = BeamSearch(language_model=ngrams.NgramModel.from_table(ngram_table, max_broadcast_bytes=1000))
-    reward = brute_force.word_reward(records(ngram_table), tokens)
+    reward = brute_force.WordReward(records(ngram_table), tokens)
     expected = [
         dict(audio_id=number, beam_rank=rank, score=score)
         for number, logits in enumerate(matrices)

@@ -29,7 +29,7 @@ class Sample:
         self.rows = lambda name: stored_rows(tables, name)
         self.model_tokens = sorted(self.rows("model_tokens"), key=lambda row: row["token_index"])
         self.tokens = [row["token"] for row in self.model_tokens]
-        self.reward = brute_force.word_reward(self.rows("lm_ngrams"), self.tokens)
+        self.reward = brute_force.WordReward(self.rows("lm_ngrams"), self.tokens)
         self.files = {row["path"]: row["content"] for row in self.rows("media_files")}
         self.wavs = {path: content for path, content in self.files.items() if path.endswith(".wav")}
         natives = {path: brute_force.native_samples(content) for path, content in self.wavs.items()}
@@ -45,7 +45,7 @@ class Sample:
 
     @cached_property
     def clips(self) -> dict[str, list[dict]]:
-        return {path: brute_force.transcribe(samples, self.model_tokens) for path, samples in self.converted.items()}
+        return brute_force.transcribe(self.converted, self.model_tokens)
 
     def assert_clips_of_file(self, found: list[dict], path: str | None) -> None:
         """A real conversion may move times and confidences a little from those of an ideal one."""
@@ -232,11 +232,8 @@ def test_transcribing(spark, tables, sample):
 
 
 def test_transcribing_with_language_model(spark, tables, sample):
-    expected = [
-        dict(path=path) | without_words(clip)
-        for path, samples in sample.natives.items()
-        for clip in brute_force.transcribe(samples, sample.model_tokens, reward=sample.reward)
-    ]
+    clips = brute_force.transcribe(sample.natives, sample.model_tokens, reward=sample.reward)
+    expected = [dict(path=path) | without_words(clip) for path in clips for clip in clips[path]]
     assert_same_rows(transcription.transcribe_recordings_with_lm(spark, tables), expected)
 
 

@@ -1,5 +1,7 @@
 """Queries against their DuckDB statements: on the sample tables, on hand-made odd rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -77,9 +79,18 @@ def any_tables(request, tables, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp(request.param), ODD_TABLES if request.param == "odd" else models)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_tables):
+    """The future rows of the selected queries. Small queries mostly wait, so several run at once."""
+    items = [item for item in request.session.items if item.function is test_query_equals_its_statement]
+    selected = dict.fromkeys(item.callspec.params["query"] for item in items)
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda run: records(run(spark, any_tables)), query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, any_tables, query):
-    assert_same_rows(query(spark, any_tables), run_sql(STATEMENTS[query], any_tables))
+def test_query_equals_its_statement(results, any_tables, query):
+    assert_same_rows(results[query].result(), run_sql(STATEMENTS[query], any_tables))
 
 
 def test_registering_merges_the_catalog(spark, any_tables):

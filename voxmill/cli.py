@@ -132,9 +132,12 @@ def build(spark: SparkSession, options: Namespace) -> None:
 
 def import_tables(spark: SparkSession, options: Namespace) -> None:
     """Start a corpus from the tables audio_files and clips of an earlier tool."""
-    read = read_sqlite_table if options.sqlite else read_table
-    catalog, clips = (read(spark, options.source, name) for name in ("audio_files", "clips"))
-    Corpus(spark, options.corpus).create().import_tables(catalog, clips)
+    corpus = Corpus(spark, options.corpus).create()
+    if options.in_place:
+        corpus.adopt_tables(options.source)
+    else:
+        read = read_sqlite_table if options.sqlite else read_table
+        corpus.import_tables(*(read(spark, options.source, name) for name in ("audio_files", "clips")))
 
 
 def learn_languages(spark: SparkSession, options: Namespace) -> None:
@@ -281,6 +284,7 @@ def create_parser() -> ArgumentParser:
     add = command(import_tables, "corpus")
     add("source", help="a folder with audio_files.parquet and clips.parquet")
     add("--sqlite", action="store_true", help="the source is a SQLite file instead")
+    add("--in-place", action="store_true", help="keep reading the Parquet tables where they are, without a copy")
 
     add = command(learn_languages, "corpus")
     add("--examples", required=True)

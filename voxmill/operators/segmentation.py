@@ -179,7 +179,7 @@ def segments_from(words: DataFrame, starts: DataFrame, rule: SplitRule, block_wo
     ``words`` have ``present`` and ``voiced`` masks, and a word may be spread over several rows.
     """
     keys = ["audio_id", "track_start"]
-    # The join leaves each recording in one partition, so its blocks are spread out again before merging.
+    # The join may leave a recording in one partition, so its words are spread out again before merging.
     merged = (
         words.join(starts, "audio_id")
         .where(F.col("word") >= word_of("track_start"))

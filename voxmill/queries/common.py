@@ -46,6 +46,6 @@ def empty_corpus(spark: SparkSession) -> Corpus:
     return Corpus(spark, f"{mount}/corpus", mount)
 
 
-def imported_corpus(spark: SparkSession, sf_dir: str) -> Corpus:
+def stored_corpus(spark: SparkSession, sf_dir: str) -> Corpus:
     """A scratch corpus that starts with the stored catalog and clips."""
-    return empty_corpus(spark).import_tables(stored_catalog(spark, sf_dir), read_table(spark, sf_dir, "clips"))
+    return empty_corpus(spark).adopt_tables(sf_dir)

@@ -10,7 +10,7 @@ from voxmill import schemas
 from voxmill.operators import clips
 from voxmill.operators.rows import in_order
 from voxmill.plans import publishing
-from voxmill.queries.common import BASE_MODEL, base_clips, imported_corpus, scratch_quarantine, stored_catalog
+from voxmill.queries.common import BASE_MODEL, base_clips, scratch_quarantine, stored_catalog, stored_corpus
 from voxmill.scratch import materialize, scratch_location
 from voxmill.sources.inputs import read_table
 from voxmill.sources.manifests import parse_manifest_lines, read_manifest, read_manifests
@@ -68,7 +68,7 @@ def custom_manifest_export(spark: SparkSession, sf_dir: str) -> DataFrame:
         "longest": 15.0,
         "since": datetime(2023, 7, 1, tzinfo=timezone.utc),
     }
-    corpus = imported_corpus(spark, sf_dir)
+    corpus = stored_corpus(spark, sf_dir)
     return publishing.export_query(corpus, RECENT_CONFIDENT_CLIPS, parameters, f"{corpus.dataset_folder}/recent_en.tsv")
 
 
@@ -83,7 +83,9 @@ class _RestoredManifests:
         self._paths = materialize(lines.select("file_path").distinct().withColumn("hash", F.md5("file_path")), "paths")
         self.folder = scratch_location(spark, "manifests")
         named = lines.withColumn("name", F.concat(F.md5("file_path"), F.lit(".tsv")))
-        in_order(named, "name", "line_no").select("name", "line").write.partitionBy("name").text(self.folder)
+        writer = in_order(named, "name", "line_no").select("name", "line").write.partitionBy("name")
+        # With CRLF after it, a line that itself ends in a carriage return keeps it.
+        writer.text(self.folder, lineSep="\r\n")
         self.patterns = [literal_pattern(self.folder)]
 
     def with_original_paths(self, rows: DataFrame) -> DataFrame:

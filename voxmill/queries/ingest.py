@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voxmill.operators import catalog
 from voxmill.operators.downloads import Site
 from voxmill.plans.ingest import read_channels, register_files, write_download_plan
-from voxmill.queries.common import BASE_MODEL, LARGE_MODEL, empty_corpus, stored_catalog
+from voxmill.queries.common import BASE_MODEL, LARGE_MODEL, empty_corpus, stored_catalog, stored_corpus
 from voxmill.scratch import scratch_location
 from voxmill.sources.inputs import read_table
 from voxmill.sources.media_tree import fingerprint_files, list_files, restore_files
@@ -43,7 +43,7 @@ def parse_media_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def register_downloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalog after importing the downloads folder, and whether each row was inserted, updated or kept."""
-    corpus = empty_corpus(spark).create().import_tables(stored_catalog(spark, sf_dir))
+    corpus = stored_corpus(spark, sf_dir).create()
     restore_files(read_table(spark, sf_dir, "media_files"), corpus.mount, names_only=True)
     return register_files(corpus, corpus.list_downloads())
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voxmill import schemas
 from voxmill.operators.downloads import parse_channel_list
 from voxmill.operators.recognition import Recognizer
-from voxmill.queries.common import BASE_MODEL, empty_corpus, stored_catalog, stored_vocabulary, tone_model
+from voxmill.queries.common import BASE_MODEL, stored_catalog, stored_corpus, stored_vocabulary, tone_model
 from voxmill.scratch import scratch_location
 from voxmill.sources.inputs import read_table, stream_table
 from voxmill.streaming.dataset import GoodClips, LanguageHours
@@ -24,10 +24,8 @@ def stream_download_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_register_downloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalog, kept up to date from arriving files. ``stored_id`` is null for the rows that are new."""
-    before = stored_catalog(spark, sf_dir)
-    job = CatalogUpdates(empty_corpus(spark).import_tables(before))
-    after = job.catch_up(stream_table(spark, sf_dir, "media_files"))
-    stored_ids = before.select("audio_id", F.col("audio_id").alias("stored_id"))
+    after = CatalogUpdates(stored_corpus(spark, sf_dir)).catch_up(stream_table(spark, sf_dir, "media_files"))
+    stored_ids = stored_catalog(spark, sf_dir).select("audio_id", F.col("audio_id").alias("stored_id"))
     return after.join(stored_ids, "audio_id", "left").select("stored_id", *schemas.AUDIO_FILES.names)
 
 

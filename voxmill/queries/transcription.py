@@ -11,15 +11,7 @@ from voxmill.operators.decoding import BeamSearch
 from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, score_speech
 from voxmill.plans import build, publishing
 from voxmill.plans.transcription import recognize_files, transcribe_files, transcribe_pending
-from voxmill.queries.common import (
-    NEXT_MODEL,
-    empty_corpus,
-    imported_corpus,
-    scratch_quarantine,
-    stored_catalog,
-    tone_model,
-    wav_files,
-)
+from voxmill.queries.common import NEXT_MODEL, scratch_quarantine, stored_corpus, tone_model, wav_files
 from voxmill.scratch import materialize
 from voxmill.session import concurrently
 from voxmill.sources.inputs import read_table
@@ -57,7 +49,7 @@ def clip_word_timings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def transcribe_pending_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clips that are stored when the base model transcribes the recordings that it has not done."""
     media = read_table(spark, sf_dir, "media_files")
-    run = transcribe_pending(imported_corpus(spark, sf_dir), media, Recognizer(tone_model(spark, sf_dir)))
+    run = transcribe_pending(stored_corpus(spark, sf_dir), media, Recognizer(tone_model(spark, sf_dir)))
     # These clips come from one file per recording, and the size limit of a file bounds the window.
     clip_no = F.row_number().over(Window.partitionBy("audio_source_id").orderBy("start_time")) - 1
     return run.clips.select("audio_source_id", clip_no.cast("long").alias("clip_no"), *schemas.CLIPS.names[1:])
@@ -65,7 +57,7 @@ def transcribe_pending_recordings(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def retranscribe_with_new_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the store holds of each model after a new one has transcribed and published the whole corpus."""
-    corpus, media = imported_corpus(spark, sf_dir), read_table(spark, sf_dir, "media_files")
+    corpus, media = stored_corpus(spark, sf_dir), read_table(spark, sf_dir, "media_files")
     transcribe_pending(corpus, media, Recognizer(tone_model(spark, sf_dir, NEXT_MODEL)))
     clips = corpus.clips.read()
     publishing.export_manifests(clips, corpus.catalog.read(), NEXT_MODEL, corpus.dataset_folder)
@@ -78,10 +70,9 @@ def retranscribe_with_new_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore a corpus folder from the tables, build it, and tell what became of each recording."""
-    corpus = empty_corpus(spark)
+    corpus = stored_corpus(spark, sf_dir)
     concurrently(
         spark,
-        lambda: corpus.import_tables(stored_catalog(spark, sf_dir), read_table(spark, sf_dir, "clips")),
         lambda: write_lines(read_table(spark, sf_dir, "channel_lines"), corpus.channel_list),
         lambda: restore_files(read_table(spark, sf_dir, "media_files"), corpus.mount),
     )

@@ -6,6 +6,7 @@ and jobs rerun. Each function returns once its files are written.
 
 import hashlib
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -29,7 +30,7 @@ _BLOCK_SAMPLES = 30 * NATIVE.rate
 
 
 def sample_at(seconds: float) -> int:
-    return math.floor(NATIVE.rate * seconds)
+    return math.floor(min(NATIVE.rate * seconds, sys.maxsize))
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,10 @@ class Corpus:
     """
 
     def __init__(self, spark: SparkSession, root: str, mount: str | None = None):
+        storage = Storage(spark)
         self.spark = spark
-        self.root = Storage(spark).qualify(root)
-        self.mount = split_location(self.root)[0] if mount is None else Storage(spark).qualify(mount)
+        self.root = storage.qualify(root)
+        self.mount = split_location(self.root)[0] if mount is None else storage.qualify(mount)
         self.channel_list = f"{self.root}/channels.txt"
         self.downloads_folder = f"{self.root}/downloads"
         self.dataset_folder = f"{self.root}/dataset"
@@ -59,6 +61,13 @@ class Corpus:
         self.download_plan = SnapshotTable(spark, f"{tables}/download_plan", schemas.DOWNLOAD_PLAN)
         self.quarantine = Quarantine(spark, f"{tables}/quarantine")
         self.language_model = SnapshotTable(spark, f"{self.root}/models/language", schemas.LANGUAGE_FEATURES)
+        self._adoption_note = f"{tables}/adopted_from.txt"
+        if storage.exists(self._adoption_note):
+            self._build_on(storage.read_bytes(self._adoption_note).decode())
+
+    def _build_on(self, folder: str) -> None:
+        self.catalog = replace(self.catalog, base=f"{folder}/audio_files.parquet")
+        self.clips = replace(self.clips, base=f"{folder}/clips.parquet")
 
     def hours_report(self, model_name: str) -> SnapshotTable:
         location = f"{self.root}/tables/hours_report/{model_file_stem(model_name)}"
@@ -71,8 +80,18 @@ class Corpus:
             storage.make_folder(folder)
         return self
 
+    def adopt_tables(self, folder: str) -> "Corpus":
+        """Start from ``audio_files.parquet`` and ``clips.parquet`` in a folder, without copying or changing them."""
+        if self.catalog.version() or self.catalog.base:
+            raise ValueError(f"{self.root} has a catalog already")
+        storage = Storage(self.spark)
+        folder = storage.qualify(folder)
+        storage.write_bytes(self._adoption_note, folder.encode())
+        self._build_on(folder)
+        return self
+
     def import_tables(self, catalog: DataFrame | None = None, clips: DataFrame | None = None) -> "Corpus":
-        """Start from the tables of an earlier tool. Importing again changes nothing."""
+        """Start from a copy of these tables. Importing again changes nothing."""
         if catalog is not None and not self.catalog.version():
             self.catalog.replace(catalog)
         if clips is not None:

@@ -34,6 +34,11 @@ class _Table:
     spark: SparkSession
     location: str
     schema: StructType
+    # The location of existing Parquet rows that the table starts with. They are read in place.
+    base: str | None = None
+
+    def _initial_rows(self) -> DataFrame:
+        return self._scan(self.base, self.schema) if self.base else no_rows(self.spark, self.schema)
 
     def _publish(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         unfinished = f"{self.location}/{UNFINISHED_FOLDER}/{unique_name('write')}"
@@ -68,14 +73,15 @@ class AppendTable(_Table):
         return self._own_columns(self._scan(folder, self._stored_schema))
 
     def stream(self) -> DataFrame:
-        """The rows as a stream, from the first batch on."""
+        """The appended rows as a stream, from the first batch on."""
         return self._own_columns(stream_files(self.spark, literal_pattern(self.location), self._stored_schema))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later batches do not change this DataFrame."""
         if not Storage(self.spark).exists(self.location):
-            return no_rows(self.spark, self.schema)
-        return self._rows(self.location)
+            return self._initial_rows()
+        appended = self._rows(self.location)
+        return self._initial_rows().unionByName(appended) if self.base else appended
 
     def has_batch(self, batch: str | int) -> bool:
         return Storage(self.spark).exists(self._batch_folder(batch))
@@ -102,7 +108,7 @@ class SnapshotTable(_Table):
 
     def read(self) -> DataFrame:
         version = self.version()
-        return self._scan(self._version_folder(version), self.schema) if version else no_rows(self.spark, self.schema)
+        return self._scan(self._version_folder(version), self.schema) if version else self._initial_rows()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the next version and return it as stored, with any columns beyond the table's schema."""

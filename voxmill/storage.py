@@ -8,7 +8,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import lru_cache
 
 from pyarrow import fs as arrow_fs
@@ -88,11 +88,13 @@ class Storage:
     def write_bytes(self, location: str, content: bytes) -> None:
         """Write a small new file."""
         filesystem, path = self._open(location)
-        stream = filesystem.create(path, False)
-        try:
+        with closing(filesystem.create(path, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def read_bytes(self, location: str) -> bytes:
+        filesystem, path = self._open(location)
+        with closing(filesystem.open(path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""

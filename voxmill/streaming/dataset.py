@@ -12,7 +12,7 @@ from voxmill import schemas
 from voxmill.operators.clips import QualityBar, clip_manifest, clips_for_model, deduplicate_audio, good_clips
 from voxmill.operators.reports import language_hours
 from voxmill.sources.tables import AppendTable, SnapshotTable
-from voxmill.streaming.job import StreamingJob
+from voxmill.streaming.job import StreamingJob, not_yet_stored
 
 
 class LanguageHours(StreamingJob):
@@ -58,7 +58,7 @@ class GoodClips(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = deduplicate_audio(clip_manifest(batch, self.read_catalog()))
-        self.dataset.append(arrived.join(self.dataset.read(), "clip_id", "left_anti"), batch_id)
+        self.dataset.append(not_yet_stored(arrived, self.dataset.read(), ["clip_id"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.dataset.read()

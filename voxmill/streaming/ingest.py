@@ -7,10 +7,9 @@ from voxmill import schemas
 from voxmill.operators.catalog import parse_media_paths
 from voxmill.operators.downloads import Site, unfetched_listings
 from voxmill.plans.ingest import register_files
-from voxmill.scratch import scratch_scope
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.tables import AppendTable
-from voxmill.streaming.job import StreamingJob, evaluated
+from voxmill.streaming.job import StreamingJob, evaluated, not_yet_stored
 
 
 class DownloadQueue(StreamingJob):
@@ -32,7 +31,7 @@ class DownloadQueue(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         unfetched = unfetched_listings(batch.distinct(), self.channels, self.archive_lines, self.site)
-        self.queue.append(unfetched.join(self.queue.read(), batch.columns, "left_anti"), batch_id)
+        self.queue.append(not_yet_stored(unfetched, self.queue.read(), batch.columns), batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -54,7 +53,7 @@ class CatalogUpdates(StreamingJob):
         return names.groupBy("source_id", malformed_path).agg(F.max("path").alias("path")).select("path")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with evaluated(batch), scratch_scope(self.spark):
+        with evaluated(batch):
             register_files(self.corpus, batch, self.site, batch=f"catalog-stream-{batch_id}")
 
     def result(self) -> DataFrame:

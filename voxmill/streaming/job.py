@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder with the checkpoint and the output, and how they are started."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from voxmill.scratch import cached
+from voxmill.scratch import cached, materialize, scratch_scope
 from voxmill.session import SKEW_SETTINGS
 from voxmill.tasks import Batches, map_batches, ship_package
 
@@ -20,6 +21,7 @@ _STREAM_SETTINGS = SKEW_SETTINGS | {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -51,6 +53,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return map_batches(stream, thin, stream.schema).dropDuplicates(list(keys))
 
 
+def not_yet_stored(arrived: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The arrived rows whose key a table lacks.
+
+    A direct anti-join would shuffle all the table's keys for every batch. Looking the batch up in the table
+    first lets Spark, which then knows the batch's size, broadcast it and merely scan them.
+    """
+    arrived = materialize(arrived, "arrived")
+    return arrived.join(stored.select(*keys).join(arrived, keys, "left_semi"), keys, "left_anti")
+
+
 @contextmanager
 def evaluated(batch: DataFrame) -> Iterator[None]:
     """Compute the batch of a stateful plan in full, and keep it for the length of a block.
@@ -84,14 +96,18 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The output so far."""
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, batch_id)
+
     def start(self, stream: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
         """Look for new input at each ``interval``, or without one, stop after the input that is there now."""
         # Shipped from inside a batch, the package would reach only this stream's tasks.
         ship_package(self.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
-        with _defaults(self.spark, _STREAM_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
+        with _starting, _defaults(self.spark, _STREAM_SETTINGS):
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all the input that has arrived, and return the output so far."""

@@ -20,6 +20,7 @@ from voxmill.operators.segmentation import (
     segment_times,
     segments_from,
 )
+from voxmill.scratch import materialize
 from voxmill.sources.tables import AppendTable
 from voxmill.streaming.job import StreamingJob
 
@@ -56,8 +57,9 @@ class SpeechSegments(StreamingJob):
             .groupBy("audio_id")
             .agg(F.coalesce(F.max(settled_end) + 1, F.lit(FIRST_FRAME)).alias("track_start"))
         )
-        found = segments_from(self.words.read(), restarts, self.rule, self.block_words).where("closed")
-        added = found.select(*_SEGMENT, F.lit(1).alias("change"))
+        # Knowing how few the restarts are, Spark can broadcast them and leave the stored flags unshuffled.
+        found = segments_from(self.words.read(), materialize(restarts, "restarts"), self.rule, self.block_words)
+        added = found.where("closed").select(*_SEGMENT, F.lit(1).alias("change"))
         withdrawn = standing.where(~is_settled).select(*_SEGMENT, F.lit(-1).alias("change"))
         self.changes.append(_net(added.unionByName(withdrawn)), batch_id)
 
