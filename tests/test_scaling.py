@@ -9,16 +9,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import MODEL, frame, media, records, speech, tuples, wav
+from tests.support import MODEL, frame, media, records, speech, tuples, wav, write_files
 from voxmill.models.codecs import WavCodec
 from voxmill.operators.comparison import compare_transcripts
+from voxmill.operators.media import select_files
 from voxmill.operators.recognition import Recognizer, recognize
+from voxmill.operators.reports import repeated_audio
 from voxmill.operators.rows import OrderedRows
 from voxmill.operators.timelines import language_runs, speech_coverage
 from voxmill.queries import audio, dataset, decoding, ingest, reports
 from voxmill.scratch import CHECKPOINT_SETTING, materialize, scratch_location, scratch_scope
 from voxmill.session import concurrently
 from voxmill.sources.audio_files import ClipFolder, write_recognized
+from voxmill.sources.media_tree import list_files
 
 SPANS = "audio_source_id bigint, start_time double, end_time double, transcript string"
 
@@ -75,6 +78,30 @@ def test_running_sums_spread_a_hot_key_over_tasks(spark, as_if_large):
     assert np.bincount([row[3] for row in found]).max() < 9000 / 4
 
 
+@pytest.mark.parametrize("job", [repeated_audio, lambda clips, catalog: compare_transcripts(clips, clips)])
+def test_joins_on_a_hot_key_are_split(spark, as_if_large, configure, capsys, job):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    key = F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id"))
+    clips = spark.range(20_000, numPartitions=8).select(
+        key.alias("audio_source_id"),
+        key.cast("string").alias("clip_id"),
+        F.hex("id").alias("transcript"),
+        (F.col("id") * 3.0).alias("start_time"),
+        (F.col("id") * 3.0 + 2).alias("end_time"),
+        F.lit(2.0).alias("duration"),
+    )
+    result = job(clips, spark.range(20_000).selectExpr("id AS audio_id", "'news' AS source_channel"))
+    result.collect()
+    result.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin(skew=true)") >= 2
+
+
 def test_spans_and_runs_carry_across_slices(spark, as_if_large):
     short = [(1, 10.0 * number, 10.0 * number + 1, "cy" if 20 <= number < 170 else "en") for number in range(200)]
     clips = frame(spark, [(1, 0.5, 1500.0, "en"), *short], SPANS.replace("transcript", "language"))
@@ -109,6 +136,25 @@ def test_one_long_recording_is_decoded_by_many_tasks(spark, as_if_large):
     assert len({task for _, task in found}) > 4
 
 
+def test_listed_files_give_the_same_clips_without_shuffling_audio(spark, tmp_path, capsys):
+    files = {"a.wav": wav(speech("ab cd", "dc ba", rate=44100), 44100), "bad.wav": b""}
+    write_files(tmp_path, files)
+    listed = recognize(list_files(spark, str(tmp_path)), Recognizer(MODEL), keep_audio=True)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(listed, capsys))
+    assert shuffled and all("pcm" not in columns for columns in shuffled)
+    held = recognize(media(spark, files), Recognizer(MODEL), keep_audio=True)
+    columns = ["segment_idx", "lead_in", "pcm", "clips", "problem"]
+    assert tuples(listed, *columns) == tuples(held, *columns)
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_wanted_paths_are_broadcast_only_within_their_limit(spark, as_if_large, capsys, monkeypatch, limit):
+    monkeypatch.setattr("voxmill.operators.media.MAX_BROADCAST_PATH_BYTES", limit)
+    selected = select_files(media(spark, {"a": b"", "b": b""}), frame(spark, [("b",), ("b",), (None,)], "path string"))
+    assert ("Broadcast" in plan_of(selected, capsys)) == (limit > 0)
+    assert tuples(selected, "path") == [("b",)]
+
+
 def test_a_task_that_dies_after_writing_some_clips_is_simply_run_again(spark, tmp_path):
     def encode(pcm: bytes) -> bytes:
         if TaskContext.get().attemptNumber() == 0 and list(tmp_path.glob("*.wav")):

@@ -11,6 +11,8 @@ from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio, open_wav, wav_
 
 class Codec(Protocol):
     extension: str
+    # Whether part of a file can be read without decoding all of it.
+    reads_ranges: bool
 
     def open(self, file: BinaryIO) -> PcmReader:
         """The file's samples, in any integer format. Raises ``UnusableAudio`` for a bad file."""
@@ -22,6 +24,7 @@ class Codec(Protocol):
 @dataclass(frozen=True)
 class WavCodec:
     extension: str = ".wav"
+    reads_ranges: bool = True
 
     def open(self, file: BinaryIO) -> PcmReader:
         return open_wav(file)
@@ -38,6 +41,7 @@ class Mp3Codec:
     kilobits: int = 48
     executable: str = "ffmpeg"
     extension: str = ".mp3"
+    reads_ranges: bool = False
 
     def is_available(self) -> bool:
         return shutil.which(self.executable) is not None

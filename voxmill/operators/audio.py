@@ -1,6 +1,5 @@
 """Reading audio inside tasks: formats, frames, voice flags and speech segments.
 
-A *media* DataFrame has a ``path`` and either the file's ``content`` or the ``location`` to open it at.
 Files are read a block at a time, and a bad one yields a row with a problem.
 
 One task streams through one file. That is bounded work, since neither a row nor a WAV file can exceed a
@@ -9,17 +8,18 @@ few gigabytes, and it is cheap beside the acoustic model, whose work is spread b
 
 import io
 from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from typing import BinaryIO, Literal
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmill.kernels.hysteresis import LEVELS, Segment, SplitRule, check_detection, find_short_segments
+from voxmill.kernels.hysteresis import LEVELS, SplitRule, check_detection, find_short_segments
 from voxmill.kernels.resampling import native_length, native_samples
 from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector, frame_energy
+from voxmill.operators.media import holds_content
 from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.storage import task_filesystem
 from voxmill.tasks import Record, expand_records, extended
@@ -31,6 +31,9 @@ DETECTOR_RATES = (8000, 16000, 32000, 48000)
 _BLOCK_FRAMES = 1000
 # Nine hours without a pause. A segment's samples and logits must fit in a row together.
 _MAX_SEGMENT_SAMPLES = 2**29
+# The samples of a segment's frames, and the one before them: its start in floating-point seconds, by which
+# clips are cut, can fall a hair short of its first sample.
+_AUDIO_FIELDS = "lead_in binary, pcm binary"
 
 
 def _open(file: Record) -> BinaryIO:
@@ -43,6 +46,14 @@ def _open(file: Record) -> BinaryIO:
         raise UnusableAudio("the file is gone", "missing") from error
 
 
+def _read_file(file: Record, codec: Codec, read: Callable[..., Iterable[Record]], *arguments) -> Iterator[Record]:
+    try:
+        with _open(file) as opened:
+            yield from read(codec.open(opened), *arguments)
+    except UnusableAudio as error:
+        yield {"problem": error.problem, "detail": str(error)}
+
+
 def read_audio(
     media: DataFrame,
     read: Callable[..., Iterable[Record]],
@@ -54,16 +65,9 @@ def read_audio(
 
     ``read`` gets a ``PcmReader`` followed by the values of the ``arguments`` columns.
     """
-
-    def read_file(file: Record) -> Iterator[Record]:
-        try:
-            with _open(file) as opened:
-                yield from read(codec.open(opened), *(file[name] for name in arguments))
-        except UnusableAudio as error:
-            yield {"problem": error.problem, "detail": str(error)}
-
-    files = media.select("path", "content" if "content" in media.columns else "location", *arguments)
-    return expand_records(files, read_file, extended(files.select("path").schema, f"{fields}, {PROBLEM_FIELDS}"))
+    files = media.select("path", "content" if holds_content(media) else "location", *arguments)
+    schema = f"path string, {fields}, {PROBLEM_FIELDS}"
+    return expand_records(files, lambda file: _read_file(file, codec, read, *map(file.get, arguments)), schema)
 
 
 def probe_audio(media: DataFrame, codec: Codec = WavCodec()) -> DataFrame:
@@ -162,29 +166,28 @@ def flag_speech(
     )
 
 
+def _segment_audio(reader: PcmReader, segment: Record, frame_ms: int) -> list[Record]:
+    first, length = segment["start_ms"] * SAMPLES_PER_MS, segment["n_frames"] * frame_ms * SAMPLES_PER_MS
+    if length > _MAX_SEGMENT_SAMPLES:
+        return [segment | {"problem": "too_long", "detail": f"{length} samples without a pause"}]
+    samples = native_samples(reader, first - 1, first + length)
+    return [segment | {"lead_in": samples[:-length].tobytes(), "pcm": samples[-length:].tobytes()}]
+
+
 def split_recordings(
     media: DataFrame,
     detector: VoiceDetector = LoudnessDetector(),
     rule: SplitRule = SplitRule(),
     codec: Codec = WavCodec(),
     convert: bool = False,
-    with_audio: bool = False,
+    attach: Literal["audio", "location"] | None = None,
 ) -> DataFrame:
     """Each file's speech segments, long ones being split again at stricter levels. Nothing is shuffled.
 
-    Audio that is not native is a problem, unless ``convert`` is set. ``with_audio`` adds ``pcm``, the
-    samples of the segment's frames, and ``lead_in``, the sample before them, since the segment's start in
-    floating-point seconds can fall a hair short of its first sample.
+    Audio that is not native is a problem, unless ``convert`` is set. A segment can have its audio attached,
+    or its file's location, from which ``load_segments`` reads the audio later.
     """
 
-    def audio_of(reader: PcmReader, segment: Segment) -> Record:
-        frame_samples = rule.frame_ms * SAMPLES_PER_MS
-        first, length = segment.start_frame * frame_samples, segment.n_frames * frame_samples
-        if length > _MAX_SEGMENT_SAMPLES:
-            return {"problem": "too_long", "detail": f"{length} samples without a pause"}
-        samples = native_samples(reader, first - 1, first + length)
-        return {"lead_in": samples[:-length].tobytes(), "pcm": samples[-length:].tobytes()}
-
     def segments(reader: PcmReader) -> Iterator[Record]:
         flagged = map(detector.listen(), native_frames(reader, rule.frame_ms, convert))
         flags = np.concatenate([np.empty((0, len(LEVELS)), bool), *flagged])
@@ -197,7 +200,17 @@ def split_recordings(
                 "n_frames": segment.n_frames,
                 "level": level,
             }
-            yield row | audio_of(reader, segment) if with_audio else row
+            yield from _segment_audio(reader, row, rule.frame_ms) if attach == "audio" else [row]
 
     fields = "segment_idx bigint, start_ms bigint, end_ms bigint, n_frames bigint, level int"
-    return read_audio(media, segments, f"{fields}, lead_in binary, pcm binary" if with_audio else fields, codec)
+    attached = {"audio": f", {_AUDIO_FIELDS}", "location": ", location string", None: ""}
+    return read_audio(media, segments, fields + attached[attach], codec)
+
+
+def load_segments(segments: DataFrame, frame_ms: int, codec: Codec = WavCodec()) -> DataFrame:
+    """Replace each segment's ``location`` by its audio, reading only its range of the file."""
+
+    def load(segment: Record) -> Iterable[Record]:
+        return [segment] if segment["problem"] else _read_file(segment, codec, _segment_audio, segment, frame_ms)
+
+    return expand_records(segments, load, extended(segments.schema, _AUDIO_FIELDS, without=["location"]))

@@ -7,6 +7,7 @@ from voxmill.functions.aggregates import total
 from voxmill.functions.text import equals_ignoring_ascii_case
 from voxmill.operators.clips import QualityBar
 from voxmill.operators.timelines import with_reach
+from voxmill.scratch import materialize
 
 # Spans are matched within cells of time. The finest cells are this many seconds long, and each coarser
 # scale is this many times the one below.
@@ -41,24 +42,28 @@ def _own_scale() -> Column:
     return F.ceil(F.log(_CELL_SECONDS, length)).cast("int")
 
 
-def _scales_in_use(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(_RECORDING).agg(F.collect_set(_own_scale()).alias("other_scales"))
+def _scales_in_use(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each recording that both sides have, the scales of its ``left`` and of its ``right`` spans."""
+    scales = left.select(_RECORDING, _own_scale().alias("left")).unionByName(
+        right.select(_RECORDING, _own_scale().alias("right")), allowMissingColumns=True
+    )
+    in_use = scales.distinct().groupBy(_RECORDING).agg(*(F.collect_set(side).alias(side) for side in ("left", "right")))
+    return materialize(in_use.where((F.size("left") > 0) & (F.size("right") > 0)), "scales")
 
 
-def _in_cells(spans: DataFrame, others: DataFrame, is_left: bool) -> DataFrame:
-    """A row per cell in which a span may meet the other side's spans. Recordings without those drop out.
+def _in_cells(spans: DataFrame, scales: DataFrame, side: str, other_side: str) -> DataFrame:
+    """A row per cell in which a span may meet the other side's spans.
 
     A span meets the others of each scale apart, in cells of the coarser of the two scales. Nearly always
     there is only the finest scale, but a span that lasts for days still takes just a couple of rows.
     """
-    own, other = _own_scale(), F.col("other_scale")
-    width = F.pow(F.lit(_CELL_SECONDS), F.greatest(own, other))
+    width = F.pow(F.lit(_CELL_SECONDS), F.greatest("left_scale", "right_scale"))
     cells = F.sequence(F.floor(F.col("start_time") / width), F.floor(F.greatest(*_SPAN) / width))
     return (
-        spans.join(_scales_in_use(others), _RECORDING)
-        .withColumn("other_scale", F.explode("other_scales"))
+        spans.join(scales, _RECORDING)
+        .withColumn(f"{side}_scale", _own_scale())
+        .withColumn(f"{other_side}_scale", F.explode(other_side))
         .withColumn("cell", F.explode(cells))
-        .withColumns({"left_scale": own if is_left else other, "right_scale": other if is_left else own})
     )
 
 
@@ -74,14 +79,15 @@ def compare_transcripts(left: DataFrame, right: DataFrame) -> DataFrame:
     contenders = with_reach(spans.agg(F.min("transcript").alias("transcript"))).where(
         F.col("reach").isNull() | (F.col("end_time") > F.col("reach"))
     )
+    scales = _scales_in_use(left, right)
     cell = [_RECORDING, "left_scale", "right_scale", "cell"]
-    partners = _in_cells(contenders, left, is_left=False).select(
+    partners = _in_cells(contenders, scales, "right", "left").select(
         F.struct(*cell).alias("partner_cell"), F.struct(*_SPAN, "transcript").alias("partner")
     )
     overlap = F.least("end_time", "partner.end_time") - F.greatest("start_time", "partner.start_time")
     rank = F.when(F.col("partner").isNotNull(), F.struct((-overlap).alias("shortfall"), "partner"))
     return (
-        _in_cells(left.select(*clip).distinct(), right, is_left=True)
+        _in_cells(left.select(*clip).distinct(), scales, "left", "right")
         .join(partners, [F.col(name) == F.col("partner_cell")[name] for name in cell] + [overlap > 0], "left")
         .groupBy(*clip)
         .agg(F.min(rank).alias("best"))

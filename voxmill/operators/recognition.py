@@ -1,6 +1,7 @@
 """Speech recognition from end to end: split, score, decode, time and pack."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +11,9 @@ from voxmill.models.acoustic import AcousticModel
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector
 from voxmill.operators.alignment import best_hypotheses, with_clips
-from voxmill.operators.audio import split_recordings
+from voxmill.operators.audio import load_segments, split_recordings
 from voxmill.operators.decoding import BeamSearch, decode_beams, emit_logits
+from voxmill.operators.media import balance_files, holds_content, task_count
 
 FILE_SEGMENT_KEY = ["path", "segment_idx"]
 
@@ -34,16 +36,24 @@ class Recognizer:
     whole_files: bool = False
 
 
-def score_speech(media: DataFrame, recognizer: Recognizer, keep_audio: bool = False) -> DataFrame:
-    """One row per speech segment with the model's ``logits``, and one per bad file.
+def _spread_segments(media: DataFrame, recognizer: Recognizer) -> DataFrame:
+    """Speech segments with their audio, spread evenly so that many tasks share a very long recording.
 
-    Splitting a file is cheap and happens where it is read. Its segments are then spread over the cluster,
-    in the job's only shuffle, so that the model's work on a very long recording is not left to one task.
+    This is the only shuffle of recognition. Where a segment can be read again from its file, only its
+    location and times are shuffled; otherwise its audio has to travel with it.
     """
-    segments = split_recordings(
-        media, recognizer.detector, recognizer.rule, recognizer.codec, recognizer.convert, with_audio=True
-    )
-    return emit_logits(segments.hint("rebalance", *FILE_SEGMENT_KEY), recognizer.model, keep_audio)
+    rule, codec = recognizer.rule, recognizer.codec
+    split = partial(split_recordings, detector=recognizer.detector, rule=rule, codec=codec, convert=recognizer.convert)
+    if holds_content(media) or not codec.reads_ranges:
+        return split(balance_files(media), attach="audio").hint("rebalance", *FILE_SEGMENT_KEY)
+    n_tasks = task_count(media)
+    located = split(media.repartition(n_tasks, "path"), attach="location")
+    return load_segments(located.repartition(n_tasks, *FILE_SEGMENT_KEY), rule.frame_ms, codec)
+
+
+def score_speech(media: DataFrame, recognizer: Recognizer, keep_audio: bool = False) -> DataFrame:
+    """One row per speech segment with the model's ``logits``, and one per bad file."""
+    return emit_logits(_spread_segments(media, recognizer), recognizer.model, keep_audio)
 
 
 def recognize(media: DataFrame, recognizer: Recognizer, keep_audio: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from voxmill.functions.aggregates import total
 from voxmill.functions.text import ascii_lower, format_duration
 from voxmill.operators.clips import QualityBar, catalogued, deduplicate_audio, good_clips, with_recordings
 from voxmill.operators.rows import OrderedRows, first_per_key
+from voxmill.scratch import materialize
 
 REPORT_LANGUAGES = ("cy", "en")
 
@@ -202,7 +203,7 @@ def confidence_sweep(
 def repeated_audio(clips: DataFrame, catalog: DataFrame) -> DataFrame:
     """The audio that occurs more than once: how widely it recurs and its commonest transcript."""
     # Most audio is unique, and finding that out needs the ids alone.
-    repeated_ids = clips.groupBy("clip_id").count().where(F.col("count") > 1)
+    repeated_ids = materialize(clips.groupBy("clip_id").count().where("count > 1").drop("count"), "repeated-ids")
     copies = with_recordings(clips.join(repeated_ids, "clip_id", "left_semi"), catalog)
     facets = ["audio_source_id", "source_channel", "transcript"]
     per_value = copies.groupingSets([["clip_id", facet] for facet in facets], "clip_id", *facets).agg(

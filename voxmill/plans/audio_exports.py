@@ -8,10 +8,10 @@ from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector
 from voxmill.operators.audio import probe_audio, split_recordings
 from voxmill.operators.clips import with_recordings
+from voxmill.operators.media import balance_files
 from voxmill.scratch import materialize
 from voxmill.sources.audio_files import ClipFolder, write_segments, write_spans
 from voxmill.sources.manifests import read_manifest, write_manifest
-from voxmill.sources.media_tree import balance_files
 from voxmill.sources.quarantine import Quarantine
 
 
@@ -43,7 +43,7 @@ def export_speech(
     The list gives each file's length, how many segments have its audio and where the first of them is.
     Audio is written by the task that finds it and is never shuffled.
     """
-    segments = split_recordings(balance_files(media), detector, rule, codec, convert, with_audio=True)
+    segments = split_recordings(balance_files(media), detector, rule, codec, convert, attach="audio")
     stored = quarantine.set_aside(write_segments(segments, folder), "split")
     origins = stored.groupBy("clip_id").agg(
         F.count("*").alias("n_segments"), F.min(F.struct("path", "start_ms")).alias("first")

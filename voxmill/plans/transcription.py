@@ -12,6 +12,7 @@ from voxmill.operators.alignment import clip_rows
 from voxmill.operators.catalog import pending_recordings
 from voxmill.operators.clips import clips_for_model
 from voxmill.operators.language import LanguageDetector
+from voxmill.operators.media import select_files
 from voxmill.operators.problems import only_problems, without_problems
 from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, recognize
 from voxmill.plans.languages import corpus_language_detector
@@ -19,7 +20,6 @@ from voxmill.scratch import materialize
 from voxmill.session import concurrently
 from voxmill.sources.audio_files import ClipFolder, write_recognized
 from voxmill.sources.corpus import Corpus
-from voxmill.sources.media_tree import balance_files
 from voxmill.sources.quarantine import Quarantine
 
 RECORDINGS_PER_COMMIT = 200_000
@@ -38,7 +38,7 @@ def recognize_files(
     media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, batch: int | None = None
 ) -> DataFrame:
     """The speech segments of media files with their ``clips``. Bad files and failed segments are quarantined."""
-    recognized = materialize(recognize(balance_files(media), recognizer), "recognized")
+    recognized = materialize(recognize(media, recognizer), "recognized")
     quarantine.add(recognized, "transcribe", position="segment_idx", batch=batch)
     return _usable(recognized, recognizer)
 
@@ -83,9 +83,8 @@ def _transcribe_and_commit(
     folder: ClipFolder,
 ) -> TranscriptionRun:
     model_name = recognizer.model.name
-    wanted = recordings.select(*_FILE_VERSION).dropna().distinct()
-    files = balance_files(media.join(wanted, "path", "left_semi"))
-    found = write_recognized(recognize(files, recognizer, keep_audio=True), folder)
+    wanted = recordings.select(*_FILE_VERSION).dropna()
+    found = write_recognized(recognize(select_files(media, wanted), recognizer, keep_audio=True), folder)
 
     missing = recordings.where(F.col("modified_at").isNull()).select(
         "audio_id",
@@ -99,7 +98,7 @@ def _transcribe_and_commit(
         .join(recordings.withColumnRenamed("audio_id", "audio_source_id"), "path")
         .select("audio_source_id", "clip_id", "transcript", "start_time", "end_time", "confidence")
     )
-    wordless = wanted.join(found.select("path").distinct(), "path", "left_anti")
+    wordless = wanted.distinct().join(found.select("path").distinct(), "path", "left_anti")
     appended, *_ = concurrently(
         corpus.spark,
         lambda: corpus.append_clips(languages.tag(clips), model_name),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill import schemas
-from voxmill.operators.downloads import parse_channel_list
+from voxmill.operators.downloads import channel_entries
 from voxmill.operators.recognition import Recognizer
 from voxmill.queries.common import BASE_MODEL, stored_catalog, stored_corpus, stored_vocabulary, tone_model
 from voxmill.scratch import scratch_location
@@ -17,7 +17,7 @@ from voxmill.streaming.segmentation import SpeechSegments
 
 def stream_download_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The queue of wanted, unfetched videos, kept from arriving channel listings."""
-    channels = parse_channel_list(read_table(spark, sf_dir, "channel_lines"))
+    channels = channel_entries(read_table(spark, sf_dir, "channel_lines"))
     job = DownloadQueue(spark, scratch_location(spark, "queue"), channels, read_table(spark, sf_dir, "archive_lines"))
     return job.catch_up(stream_table(spark, sf_dir, "channel_videos"))
 

@@ -68,7 +68,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, now, and read them back from a scratch table.
 
     Use it where rows feed several consumers, depend on chance, or come from tasks with side effects.
-    The table also has a known size, so Spark can tell whether it is small enough to broadcast.
+
+    Use it also for an aggregate that is joined, on its own key, to rows with a hot key. Spark splits skewed
+    partitions only if both sides of a join come straight from a shuffle. And since the table has a known
+    size, Spark can broadcast a small one without shuffling the other side at all.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, label)

@@ -19,6 +19,7 @@ from voxmill.kernels.resampling import native_length, native_samples
 from voxmill.kernels.wav import NATIVE, PcmReader, open_wav, wav_header
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.operators.audio import SAMPLES_PER_MS, read_audio
+from voxmill.operators.media import select_files, task_count
 from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.operators.rows import in_order
 from voxmill.scratch import materialize
@@ -114,9 +115,8 @@ def write_spans(
         .agg(F.collect_list(F.struct(*span)).alias("bundle")),
         "bundles",
     )
-    files = as_files(media.join(bundles.select("path"), "path", "left_semi"))
-    n_tasks = spans.sparkSession.sparkContext.defaultParallelism
-    work = bundles.join(files, "path").repartition(n_tasks, "path", "bundle_no")
+    files = as_files(select_files(media, bundles))
+    work = bundles.join(files, "path").repartition(task_count(files), "path", "bundle_no")
     fields = "audio_source_id bigint, start_time double, end_time double, n_samples bigint, content_id string"
     return materialize(read_audio(work, cut, fields, codec, arguments=("bundle",)), "cuts")
 

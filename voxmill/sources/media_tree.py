@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill.functions.text import file_name, parent_name
+from voxmill.operators.media import balance_files, holds_content
 from voxmill.scratch import materialize, scratch_location
 from voxmill.storage import Storage, read_chunks, split_location, task_filesystem, write_whole_file
 from voxmill.tasks import Record, expand_records, run_for_effect
@@ -58,24 +59,16 @@ def list_files(spark: SparkSession, folder: str, mount: str | None = None) -> Da
 
 def as_files(media: DataFrame) -> DataFrame:
     """Media that any task can read by range. Contents held in a table are written to scratch files."""
-    if "content" not in media.columns:
+    if not holds_content(media):
         return media
     folder = scratch_location(media.sparkSession, "files")
 
     def write(file: Record) -> list[Record]:
         location = f"{folder}/{hashlib.md5(file['path'].encode()).hexdigest()}"
         write_whole_file(location, [file["content"]])
-        return [{"location": location}]
+        return [{"location": location, "n_bytes": len(file["content"])}]
 
-    return materialize(expand_records(media.select("path", "content"), write, "path string, location string"), "files")
-
-
-def balance_files(files: DataFrame, bytes_per_task: int = 256 << 20) -> DataFrame:
-    """Spread listed files over tasks by the size of the files, of which Spark sees only the names."""
-    if "content" in files.columns:
-        return files
-    n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
-    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, n_bytes // bytes_per_task), "path")
+    return materialize(expand_records(media, write, f"path string, {_ENTRY_FIELDS}"), "files")
 
 
 def fingerprint_files(files: DataFrame) -> DataFrame:

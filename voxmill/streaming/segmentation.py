@@ -47,7 +47,8 @@ class SpeechSegments(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         packed = pack_frames(batch, [self.rule.level]).withColumnRenamed(f"voiced_{self.rule.level}", "voiced")
         arrived = self.words.append(packed, batch_id)
-        touched = arrived.groupBy("audio_id").agg((F.min("word") * WORD_FRAMES).alias("earliest"))
+        earliest = (F.min("word") * WORD_FRAMES).alias("earliest")
+        touched = materialize(arrived.groupBy("audio_id").agg(earliest), "touched")
         standing = _net(self.changes.read().join(touched, "audio_id").repartition(*_SEGMENT), "earliest")
 
         is_settled = F.col("end_frame") < F.col("earliest")
@@ -57,7 +58,6 @@ class SpeechSegments(StreamingJob):
             .groupBy("audio_id")
             .agg(F.coalesce(F.max(settled_end) + 1, F.lit(FIRST_FRAME)).alias("track_start"))
         )
-        # Knowing how few the restarts are, Spark can broadcast them and leave the stored flags unshuffled.
         found = segments_from(self.words.read(), materialize(restarts, "restarts"), self.rule, self.block_words)
         added = found.where("closed").select(*_SEGMENT, F.lit(1).alias("change"))
         withdrawn = standing.where(~is_settled).select(*_SEGMENT, F.lit(-1).alias("change"))
