@@ -9,6 +9,8 @@ from functools import partial
 
 import numpy as np
 
+TIE = 1e-9
+
 
 def parse_wav(content: bytes):
     """(rate, channels, width, whole samples as bytes), or None if the file is unreadable."""
@@ -152,26 +154,30 @@ def beam_search(logits, tokens: list[str], reward=lambda prefix: 0.0, width: int
 
 
 def peak_steps(logits, spelled: tuple, blank: int) -> list[int]:
-    """Follow, for every (tokens spelled so far, on a token or not), the heaviest path that gets there."""
+    """Follow, for every (tokens spelled so far, on a token or not), the heaviest path that gets there.
+
+    Weights within ``TIE`` are equal, and then whatever comes earlier wins.
+    """
     logits = np.asarray(logits).tolist()
     paths = {(0, False): (0.0, None)}
     for step, row in enumerate(logits):
         following = {}
-        for (count, on_token), (weight, trail) in paths.items():
+        for (count, on_token), (weight, trail) in sorted(paths.items(), key=lambda path: (-path[0][0], path[0][1])):
             moves = [(count, False)] + [(count, True)] * on_token
             if count < len(spelled) and not (on_token and spelled[count] == spelled[count - 1]):
                 moves.append((count + 1, True))
             for move in moves:
                 total = weight + row[spelled[move[0] - 1] if move[1] else blank]
-                if move not in following or total > following[move][0]:
+                if move not in following or total > following[move][0] + TIE:
                     following[move] = (total, (trail, move[0] - 1, step) if move[1] else trail)
         paths = following
-    _, trail = max((path for (count, _), path in paths.items() if count == len(spelled)), key=lambda path: path[0])
-    occupied = defaultdict(list)
+    ends = [(paths.get((len(spelled), on_token), (-math.inf, None)), on_token) for on_token in (False, True)]
+    (_, trail), _ = max(ends, key=lambda end: end[0][0] - TIE * end[1])
+    occupied = [{} for _ in spelled]
     while trail:
         trail, position, step = trail
-        occupied[position].append((-logits[step][spelled[position]], step))
-    return [min(occupied[position])[1] for position in range(len(spelled))]
+        occupied[position][step] = logits[step][spelled[position]]
+    return [min(step for step in steps if steps[step] >= max(steps.values()) - TIE) for steps in occupied]
 
 
 def clips(logits, segment: dict, tokens: list[str], **search) -> list[dict]:
@@ -200,13 +206,18 @@ def clips(logits, segment: dict, tokens: list[str], **search) -> list[dict]:
     return found
 
 
+def in_parallel(function, *arguments: list) -> list:
+    """``map`` shared among processes, because the literal search is slow."""
+    with ProcessPoolExecutor(mp_context=multiprocessing.get_context("spawn")) as pool:
+        return list(pool.map(function, *arguments, chunksize=8))
+
+
 def transcribe(sounds: dict[str, np.ndarray], model_tokens: list[dict], **search) -> dict[str, list[dict]]:
-    """The clips of each sound. The literal search is slow, so the segments are shared among processes."""
+    """The clips of each sound."""
     pieces = [(path, segment) for path, samples in sounds.items() for segment in split(samples)]
     logits = [tone_logits(sounds[path], segment, model_tokens) for path, segment in pieces]
     decode = partial(clips, tokens=[row["token"] for row in model_tokens], **search)
-    with ProcessPoolExecutor(mp_context=multiprocessing.get_context("spawn")) as pool:
-        decoded = list(pool.map(decode, logits, [segment for _, segment in pieces], chunksize=8))
+    decoded = in_parallel(decode, logits, [segment for _, segment in pieces])
     found = {path: [] for path in sounds}
     for (path, _), segment_clips in zip(pieces, decoded):
         found[path] += segment_clips

@@ -82,6 +82,12 @@ def test_peak_steps_follow_the_heaviest_path(monkeypatch, stretch, budgets):
             assert forced_alignment.peak_steps(logits, tokens, BLANK) == brute_force.peak_steps(logits, tokens, BLANK)
 
 
-def test_the_earliest_of_equal_peaks_counts():
-    logits = np.array([[9.0, 0.0], [0.0, 5.0], [0.0, 7.0], [0.0, 7.0]])
+def test_the_earliest_of_peaks_that_differ_only_by_rounding_counts():
+    logits = np.array([[9.0, 0.0], [0.0, 5.0], [0.0, 7.0], [0.0, 7.0 + 4e-15]])
     assert forced_alignment.peak_steps(logits, [1], blank=0) == [2]
+
+
+def test_a_token_that_fits_anywhere_in_a_steady_hum_is_placed_first():
+    logits = np.tile([10.0, 4.3], (300, 1))
+    logits[200, 1] += 4e-15
+    assert forced_alignment.peak_steps(logits, [1], blank=0) == brute_force.peak_steps(logits, (1,), blank=0) == [0]

@@ -9,7 +9,7 @@ from voxmill.functions.tokens import ClipLimits
 from voxmill.models import ngrams
 from voxmill.models.vocabulary import Vocabulary
 from voxmill.operators.alignment import align_words, beam_texts, best_hypotheses, pack_clips, segment_confidence
-from voxmill.operators.decoding import BeamSearch, decode_beams, distinct_segments, greedy_transcripts
+from voxmill.operators.decoding import BeamSearch, decode_beams, decode_distinct, greedy_transcripts
 from voxmill.operators.rescoring import rescore_beams
 from voxmill.sources.arpa import read_arpa
 
@@ -38,9 +38,11 @@ def test_greedy_decoding_merges_repeats_then_drops_blanks(spark):
     ]
 
 
-def test_failed_and_wordless_segments_give_no_clips(spark, as_if_large):
-    emissions = distinct_segments(frame(spark, ODD_TABLES["emissions"], schemas.EMISSIONS))
-    clips = pack_clips(best_hypotheses(decode_beams(emissions, VOCABULARY)), VOCABULARY)
+@pytest.mark.parametrize("partitions_per_core", [0, 1])
+def test_repeated_failed_and_wordless_segments_add_no_clips(spark, as_if_large, partitions_per_core):
+    n_partitions = max(partitions_per_core * spark.sparkContext.defaultParallelism, 1)
+    emissions = frame(spark, ODD_TABLES["emissions"], schemas.EMISSIONS).repartition(n_partitions)
+    clips = pack_clips(best_hypotheses(decode_distinct(emissions, VOCABULARY)), VOCABULARY)
     assert tuples(clips, "audio_id", "segment_idx", "transcript") == [(1, 0, "aa b"), (1, 1, "[UNK]")]
 
 

@@ -4,7 +4,7 @@ import hashlib
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pytest
@@ -43,6 +43,12 @@ class Sample:
     def text(self, tokens: tuple) -> str:
         return "".join(self.tokens[token] for token in tokens).replace("|", " ")
 
+    def decoded(self, decode, *arguments: list, **options) -> zip:
+        """Each row of acoustic scores, with what ``decode`` makes of its logits."""
+        logits = [row["logits"] for row in self.emissions]
+        results = brute_force.in_parallel(partial(decode, tokens=self.tokens, **options), logits, *arguments)
+        return zip(self.emissions, results)
+
     @cached_property
     def clips(self) -> dict[str, list[dict]]:
         return brute_force.transcribe(self.converted, self.model_tokens)
@@ -197,8 +203,8 @@ def test_acoustic_scores(spark, tables, sample):
 def test_beam_search(spark, tables, sample):
     expected = [
         dict(audio_id=row["audio_id"], segment_idx=row["segment_idx"], transcript=sample.text(tokens), score=score)
-        for row in sample.emissions
-        for score, tokens in brute_force.beam_search(row["logits"], sample.tokens)
+        for row, beams in sample.decoded(brute_force.beam_search)
+        for score, tokens in beams
     ]
     found = sorted(records(decoding.beam_transcripts(spark, tables)), key=lambda row: (row["score"], row["beam_rank"]))
     ranks = Counter()
@@ -211,8 +217,8 @@ def test_beam_search(spark, tables, sample):
 def test_beam_search_with_language_model(spark, tables, sample):
     expected = [
         dict(audio_id=row["audio_id"], segment_idx=row["segment_idx"], transcript=sample.text(tokens), score=score)
-        for row in sample.emissions
-        for score, tokens in brute_force.beam_search(row["logits"], sample.tokens, sample.reward)[:1]
+        for row, beams in sample.decoded(brute_force.beam_search, reward=sample.reward)
+        for score, tokens in beams[:1]
     ]
     assert_same_rows(decoding.lm_transcripts(spark, tables), expected)
 
@@ -220,8 +226,8 @@ def test_beam_search_with_language_model(spark, tables, sample):
 def test_clips_from_acoustic_scores(spark, tables, sample):
     expected = [
         dict(audio_id=row["audio_id"]) | without_words(clip)
-        for row in sample.emissions
-        for clip in brute_force.clips(row["logits"], row, sample.tokens)
+        for row, clips in sample.decoded(brute_force.clips, sample.emissions)
+        for clip in clips
     ]
     assert_same_rows(decoding.emissions_to_clips(spark, tables), expected)
 

@@ -55,6 +55,7 @@ def test_table_jobs_need_no_python_no_product_and_no_broadcast(spark, tables, as
         (ingest.reconcile_downloads, "content"),
         (reports.corpus_hours_report, "transcript"),
         (decoding.beam_confidence, "tokens"),
+        (decoding.beam_texts, "steps"),
         (audio.speech_segments, "voiced_1"),
     ],
 )
@@ -68,11 +69,12 @@ def test_the_quality_filter_reaches_the_scan(spark, tables, capsys):
     assert re.search(r"PushedFilters: .*EqualTo\(language,en\).*GreaterThan\(confidence,0.5\)", plan)
 
 
-def test_running_sums_spread_a_hot_key_over_tasks(spark, as_if_large):
-    rows = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).otherwise(50).alias("key"), "id")
+@pytest.mark.parametrize("hot_key", [50, None])
+def test_running_sums_spread_a_hot_key_over_tasks(spark, as_if_large, hot_key):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 100).otherwise(hot_key))
     summed = OrderedRows.of(rows, ["key"], ["id"]).running_sums(total=F.col("id")).rows
-    found = tuples(summed.withColumn("task", F.spark_partition_id()))
-    for key in range(100):
+    found = tuples(summed.withColumn("task", F.spark_partition_id()), "key", "id", "total", "task")
+    for key in {hot_key, *range(100)}:
         _, ids, totals, _ = zip(*(row for row in found if row[0] == key))
         assert list(totals) == np.cumsum(ids).tolist()
     assert np.bincount([row[3] for row in found]).max() < 9000 / 4

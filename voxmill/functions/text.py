@@ -28,7 +28,9 @@ def _matches(text: Column | str, pattern: str, special: dict[str, str]) -> Colum
 
 
 def equals_ignoring_ascii_case(text: Column | str, value: str) -> Column:
-    return _matches(text, value, {})
+    text = F.col(text) if isinstance(text, str) else text
+    # The two cheap tests settle nearly all rows without the regular expression.
+    return (text == value) | ((F.octet_length(text) == len(value.encode())) & _matches(text, value, {}))
 
 
 def like_ignoring_ascii_case(text: Column | str, pattern: str) -> Column:

@@ -40,11 +40,6 @@ def tokens_to_text(tokens: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(tokens, lambda token: token_symbol(token, vocabulary)), "")
 
 
-def tokens_to_words(tokens: Column, vocabulary: Vocabulary) -> Column:
-    """The texts of the runs of tokens between separators."""
-    return F.array_remove(F.split(tokens_to_text(tokens, vocabulary), " "), "")
-
-
 def best_path(logits: Column | str) -> Column:
     """The best token of each step, the lowest on ties."""
     return F.transform(logits, lambda step: (F.array_position(step, F.array_max(step)) - 1).cast("int"))

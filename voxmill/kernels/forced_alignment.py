@@ -2,6 +2,8 @@
 
 import numpy as np
 
+# Steady sound gives equal logits but for rounding errors. On this grid they tie, and add up exactly.
+_RESOLUTION = 2.0**-30
 # Back pointers are kept for this many steps at a time, so memory stays modest for very long segments.
 _STRETCH = 1024
 # How much lighter than the heaviest of all paths the wanted one may be. They are tried in turn.
@@ -60,16 +62,18 @@ def _viterbi_states(losses: np.ndarray, tokens: np.ndarray, blank: int, budget:
 
 
 def peak_steps(logits: np.ndarray, tokens: list[int], blank: int) -> list[int]:
-    """For each token, the earliest step with its highest logit among those that it occupies on the path."""
+    """For each token, the earliest step with its highest logit among those that it occupies on the path.
+
+    Of equally heavy paths, the one that places its tokens earliest counts.
+    """
     if not tokens:
         return []
-    tokens = np.array(tokens)
+    tokens, logits = np.array(tokens), np.rint(logits.astype(np.float64) / _RESOLUTION) * _RESOLUTION
     # State 2i + 1 is token i, and the even states are the blanks around the tokens.
     states = _greedy_states(logits, tokens, blank)
     for budget in _BUDGETS:
         if states is None:
-            losses = logits.max(axis=1, keepdims=True).astype(np.float64) - logits
-            states = _viterbi_states(losses, tokens, blank, budget)
+            states = _viterbi_states(logits.max(axis=1, keepdims=True) - logits, tokens, blank, budget)
     steps = np.flatnonzero(states % 2)
     owners = states[steps] // 2
     loudest_first = np.lexsort((-logits[steps, tokens[owners]], owners))

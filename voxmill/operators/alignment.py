@@ -6,7 +6,7 @@ what timing needs, a fraction of its size, so that is the place to remove repeat
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmill.functions.tokens import (
@@ -25,11 +25,25 @@ from voxmill.operators.rows import with_computed
 CLIP_COLUMNS = ["transcript", "n_words", "start_time", "end_time"]
 
 
+def spell_beams(decoded: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = SEGMENT_KEY) -> DataFrame:
+    """Reduce each segment's ``beams`` to their score and untrimmed transcript. Their steps are not read."""
+    parts = F.arrays_zip(*(F.col("beams")[name].alias(name) for name in ("score", "n_tokens", "tokens")))
+
+    def spelled(beam: Column) -> Column:
+        text = tokens_to_text(beam_entries(beam, "tokens"), vocabulary)
+        return F.struct(beam["score"].alias("score"), text.alias("transcript"))
+
+    return decoded.select(*keys, F.transform(parts, spelled).alias("beams"))
+
+
+def beam_rows(spelled: DataFrame, keys: Sequence[str] = SEGMENT_KEY) -> DataFrame:
+    """One row per element of ``beams``, with its rank from 0."""
+    return spelled.select(*keys, F.posexplode("beams").alias("beam_rank", "beam")).select(*keys, "beam_rank", "beam.*")
+
+
 def beam_texts(decoded: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = SEGMENT_KEY) -> DataFrame:
-    """One row per hypothesis, with its rank, score and untrimmed text."""
-    text = tokens_to_text(beam_entries(F.col("beam"), "tokens"), vocabulary)
-    beams = decoded.select(*keys, F.posexplode("beams").alias("beam_rank", "beam"))
-    return beams.select(*keys, "beam_rank", "beam.score", text.alias("transcript"))
+    """One row per hypothesis, with its rank, score and untrimmed transcript."""
+    return beam_rows(spell_beams(decoded, vocabulary, keys), keys)
 
 
 def segment_confidence(decoded: DataFrame, keys: Sequence[str] = SEGMENT_KEY) -> DataFrame:

@@ -22,7 +22,7 @@ from voxmill.models.voice import LoudnessDetector, VoiceDetector, frame_energy
 from voxmill.operators.media import holds_content
 from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.storage import task_filesystem
-from voxmill.tasks import Record, expand_records, extended
+from voxmill.tasks import Record, Step, expand_records
 
 SAMPLES_PER_MS = NATIVE.rate // 1000
 
@@ -185,7 +185,7 @@ def split_recordings(
     """Each file's speech segments, long ones being split again at stricter levels. Nothing is shuffled.
 
     Audio that is not native is a problem, unless ``convert`` is set. A segment can have its audio attached,
-    or its file's location, from which ``load_segments`` reads the audio later.
+    or its file's location, from which ``loading`` reads the audio later.
     """
 
     def segments(reader: PcmReader) -> Iterator[Record]:
@@ -207,10 +207,14 @@ def split_recordings(
     return read_audio(media, segments, fields + attached[attach], codec)
 
 
-def load_segments(segments: DataFrame, frame_ms: int, codec: Codec = WavCodec()) -> DataFrame:
-    """Replace each segment's ``location`` by its audio, reading only its range of the file."""
+def loading(frame_ms: int, codec: Codec = WavCodec()) -> Step:
+    """Replaces each segment's ``location`` by its audio, reading only its range of the file."""
 
-    def load(segment: Record) -> Iterable[Record]:
-        return [segment] if segment["problem"] else _read_file(segment, codec, _segment_audio, segment, frame_ms)
+    def load(segments: Iterable[Record]) -> Iterator[Record]:
+        for segment in segments:
+            if segment["problem"]:
+                yield segment
+            else:
+                yield from (segment | read for read in _read_file(segment, codec, _segment_audio, segment, frame_ms))
 
-    return expand_records(segments, load, extended(segments.schema, _AUDIO_FIELDS, without=["location"]))
+    return Step(load, _AUDIO_FIELDS, drops=("location",))

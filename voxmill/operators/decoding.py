@@ -1,4 +1,4 @@
-"""From speech segments to logits, and from logits to hypotheses. No step here shuffles but ``distinct_segments``."""
+"""From speech segments to logits, and from logits to hypotheses."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -14,8 +14,7 @@ from voxmill.kernels.forced_alignment import peak_steps
 from voxmill.models.acoustic import AcousticModel
 from voxmill.models.ngrams import LanguageWeights, NgramModel, NgramScorer
 from voxmill.models.vocabulary import Vocabulary
-from voxmill.operators.problems import PROBLEM_FIELDS
-from voxmill.tasks import Record, extended, map_records
+from voxmill.tasks import Record, Step, apply_steps
 
 SEGMENT_KEY = ["audio_id", "segment_idx"]
 
@@ -43,18 +42,18 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     return segments.dropDuplicates(SEGMENT_KEY)
 
 
-def emit_logits(segments: DataFrame, model: AcousticModel, keep_audio: bool = False) -> DataFrame:
-    """Add the model's ``logits`` for each segment's ``pcm``.
+def scoring(model: AcousticModel, keep_audio: bool = False) -> Step:
+    """Adds the model's ``logits`` for each segment's ``pcm``.
 
-    A segment on which the model fails gets the problem ``failed`` and null logits. A model that cannot be
+    A segment on which the model fails gets the problem ``failed`` and no logits. A model that cannot be
     loaded fails the job instead.
     """
     n_tokens = len(model.vocabulary.tokens)
 
-    def run(records: Iterator[Record]) -> Iterator[Record]:
+    def run(segments: Iterable[Record]) -> Iterator[Record]:
         score = None
-        for segment in records:
-            if segment["pcm"] is not None:
+        for segment in segments:
+            if not segment["problem"]:
                 score = score or model.load()
                 try:
                     logits = np.asarray(score(np.frombuffer(segment["pcm"], "<i2")), np.float64)
@@ -65,16 +64,14 @@ def emit_logits(segments: DataFrame, model: AcousticModel, keep_audio: bool = Fa
                     segment.update(problem="failed", detail=f"{type(error).__name__}: {error}")
             yield segment
 
-    dropped = ["problem", "detail"] + ([] if keep_audio else ["lead_in", "pcm"])
-    schema = extended(segments.schema, f"logits array<array<double>>, {PROBLEM_FIELDS}", dropped)
-    return map_records(segments, run, schema)
+    return Step(run, "logits array<array<double>>", drops=() if keep_audio else ("lead_in", "pcm"))
 
 
 def _lockstep_groups(segments: Iterable[Record]) -> Iterator[list[Record]]:
     group, n_logits = [], 0
     for segment in segments:
         group.append(segment)
-        n_logits += segment["logits"].size
+        n_logits += np.size(segment.get("logits", ()))
         if len(group) >= _LOCKSTEP_SEGMENTS or n_logits >= _LOCKSTEP_LOGITS:
             yield group
             group, n_logits = [], 0
@@ -82,10 +79,8 @@ def _lockstep_groups(segments: Iterable[Record]) -> Iterator[list[Record]]:
         yield group
 
 
-def decode_beams(
-    emissions: DataFrame, vocabulary: Vocabulary, settings: BeamSearch = BeamSearch(), timed: bool = True
-) -> DataFrame:
-    """Replace ``logits`` by ``n_steps`` and ``beams``, the best (lowest score) first.
+def searching(vocabulary: Vocabulary, settings: BeamSearch = BeamSearch(), timed: bool = True) -> Step:
+    """Replaces ``logits`` by ``n_steps`` and ``beams``, the best (lowest score) first.
 
     Null or empty logits give no beams. With ``timed``, the best beam has the peak step of each token.
     """
@@ -93,10 +88,10 @@ def decode_beams(
     def as_beam(hypothesis: Hypothesis) -> Record:
         return {"score": hypothesis.score, "n_tokens": len(hypothesis.tokens), "tokens": hypothesis.tokens}
 
-    def decode(records: Iterator[Record]) -> Iterator[Record]:
+    def decode(segments: Iterable[Record]) -> Iterator[Record]:
         scorer = settings.language_model and NgramScorer(settings.language_model, settings.weights, vocabulary)
-        for group in _lockstep_groups(records):
-            audible = [segment for segment in group if len(segment["logits"])]
+        for group in _lockstep_groups(segments):
+            audible = [segment for segment in group if len(segment.get("logits", ()))]
             matrices = [segment["logits"] for segment in audible]
             found = search(matrices, vocabulary.blank, settings.width, settings.top_tokens, scorer)
             for segment, logits, hypotheses in zip(audible, matrices, found):
@@ -105,8 +100,27 @@ def decode_beams(
                     segment["beams"][0]["steps"] = peak_steps(logits, hypotheses[0].tokens, vocabulary.blank)
             yield from group
 
-    fields = f"n_steps int, beams array<{schemas.BEAM.simpleString()}>"
-    return map_records(emissions, decode, extended(emissions.schema, fields, without=["logits"]))
+    return Step(decode, f"n_steps int, beams array<{schemas.BEAM.simpleString()}>", drops=("logits",))
+
+
+def decode_beams(
+    emissions: DataFrame, vocabulary: Vocabulary, settings: BeamSearch = BeamSearch(), timed: bool = True
+) -> DataFrame:
+    """The beams of each row's ``logits``, as ``searching`` finds them."""
+    return apply_steps(emissions, searching(vocabulary, settings, timed))
+
+
+def decode_distinct(
+    emissions: DataFrame, vocabulary: Vocabulary, settings: BeamSearch = BeamSearch(), timed: bool = True
+) -> DataFrame:
+    """``decode_beams`` for a stored table, with one row per segment.
+
+    Logits are far larger than beams, so they are decoded where they are read and repeats are removed
+    afterwards. Only a table too small to occupy every core is shuffled first, which spreads it out.
+    """
+    if emissions.rdd.getNumPartitions() < emissions.sparkSession.sparkContext.defaultParallelism:
+        return decode_beams(distinct_segments(emissions), vocabulary, settings, timed)
+    return distinct_segments(decode_beams(emissions, vocabulary, settings, timed))
 
 
 def greedy_transcripts(emissions: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -11,9 +11,10 @@ from voxmill.models.acoustic import AcousticModel
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector
 from voxmill.operators.alignment import best_hypotheses, with_clips
-from voxmill.operators.audio import load_segments, split_recordings
-from voxmill.operators.decoding import BeamSearch, decode_beams, emit_logits
+from voxmill.operators.audio import loading, split_recordings
+from voxmill.operators.decoding import BeamSearch, scoring, searching
 from voxmill.operators.media import balance_files, holds_content, task_count
+from voxmill.tasks import Step, apply_steps
 
 FILE_SEGMENT_KEY = ["path", "segment_idx"]
 
@@ -36,8 +37,8 @@ class Recognizer:
     whole_files: bool = False
 
 
-def _spread_segments(media: DataFrame, recognizer: Recognizer) -> DataFrame:
-    """Speech segments with their audio, spread evenly so that many tasks share a very long recording.
+def _on_segments(media: DataFrame, recognizer: Recognizer, *steps: Step) -> DataFrame:
+    """Apply steps to every speech segment's audio, spread so that many tasks share a very long recording.
 
     This is the only shuffle of recognition. Where a segment can be read again from its file, only its
     location and times are shuffled; otherwise its audio has to travel with it.
@@ -45,23 +46,19 @@ def _spread_segments(media: DataFrame, recognizer: Recognizer) -> DataFrame:
     rule, codec = recognizer.rule, recognizer.codec
     split = partial(split_recordings, detector=recognizer.detector, rule=rule, codec=codec, convert=recognizer.convert)
     if holds_content(media) or not codec.reads_ranges:
-        return split(balance_files(media), attach="audio").hint("rebalance", *FILE_SEGMENT_KEY)
+        return apply_steps(split(balance_files(media), attach="audio").hint("rebalance", *FILE_SEGMENT_KEY), *steps)
     n_tasks = task_count(media)
     located = split(media.repartition(n_tasks, "path"), attach="location")
-    return load_segments(located.repartition(n_tasks, *FILE_SEGMENT_KEY), rule.frame_ms, codec)
+    return apply_steps(located.repartition(n_tasks, *FILE_SEGMENT_KEY), loading(rule.frame_ms, codec), *steps)
 
 
-def score_speech(media: DataFrame, recognizer: Recognizer, keep_audio: bool = False) -> DataFrame:
+def score_speech(media: DataFrame, recognizer: Recognizer) -> DataFrame:
     """One row per speech segment with the model's ``logits``, and one per bad file."""
-    return emit_logits(_spread_segments(media, recognizer), recognizer.model, keep_audio)
+    return _on_segments(media, recognizer, scoring(recognizer.model))
 
 
 def recognize(media: DataFrame, recognizer: Recognizer, keep_audio: bool = False) -> DataFrame:
     """One row per speech segment with its ``clips`` and ``confidence``, and one per bad file."""
-    vocabulary = recognizer.model.vocabulary
-    return (
-        score_speech(media, recognizer, keep_audio)
-        .transform(decode_beams, vocabulary, recognizer.search)
-        .transform(best_hypotheses)
-        .transform(with_clips, vocabulary, recognizer.limits)
-    )
+    model = recognizer.model
+    steps = scoring(model, keep_audio), searching(model.vocabulary, recognizer.search)
+    return with_clips(best_hypotheses(_on_segments(media, recognizer, *steps)), model.vocabulary, recognizer.limits)

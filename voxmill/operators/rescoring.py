@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmill.functions.aggregates import total
-from voxmill.functions.tokens import beam_entries, tokens_to_words
 from voxmill.models.ngrams import SENTENCE_START, UNKNOWN_WORD, LanguageWeights
 from voxmill.models.vocabulary import Vocabulary
+from voxmill.operators.alignment import beam_rows, spell_beams
 from voxmill.operators.decoding import SEGMENT_KEY, distinct_segments
-from voxmill.operators.rows import first_per_key
+from voxmill.operators.rows import first_per_key, with_computed
 
 # Hypotheses whose new scores are this close count as equally good, and the earlier one wins.
 _SCORE_TOLERANCE = 1e-6
@@ -23,7 +23,8 @@ _SCORE_TOLERANCE = 1e-6
 def _look_up(rows: DataFrame, ngrams: DataFrame, words: list[Column], name: str) -> DataFrame:
     """Add the entry of these words as the struct ``name``. It is null if they are unlisted or one is null."""
     ngram = F.concat(*[part for word in words for part in (F.lit(" "), word)][1:])
-    entries = ngrams.select(F.col("ngram").alias("_ngram"), F.struct("log10_prob", "log10_backoff").alias(name))
+    of_length = ngrams.where(F.col("n_words") == len(words))
+    entries = of_length.select(F.col("ngram").alias("_ngram"), F.struct("log10_prob", "log10_backoff").alias(name))
     return rows.join(entries, ngram == F.col("_ngram"), "left").drop("_ngram")
 
 
@@ -34,8 +35,8 @@ def with_word_probability(rows: DataFrame, ngrams: DataFrame, word_columns: list
         rows = _look_up(rows, ngrams, [F.col(name)], f"{name}_entry")
         is_unlisted = F.col(f"{name}_entry").isNull() & (F.col(name) != SENTENCE_START)
         words.append(F.when(is_unlisted, UNKNOWN_WORD).otherwise(F.col(name)))
-    rows = _look_up(rows, ngrams, words[-1:], "ngram_1")
-    probability = F.col("ngram_1.log10_prob")
+    of_unknown = ngrams.where(F.col("ngram") == UNKNOWN_WORD).select("log10_prob").scalar()
+    probability = F.coalesce(f"{word_columns[-1]}_entry.log10_prob", F.when(words[-1].isNotNull(), of_unknown))
     for length in range(2, len(words) + 1):
         rows = _look_up(rows, ngrams, words[-length:], f"ngram_{length}")
         rows = _look_up(rows, ngrams, words[-length:-1], f"history_{length}")
@@ -53,19 +54,15 @@ def rescore_beams(
 ) -> DataFrame:
     """For each distinct segment with beams, the one whose score is lowest once its words are rewarded."""
 
-    def spelled(beam: Column) -> Column:
-        words = tokens_to_words(beam_entries(beam, "tokens"), vocabulary)
-        return F.struct(beam["score"].alias("score"), words.alias("words"))
-
     def word_before(distance: int) -> Column:
         at = F.col("word_idx") - distance
-        return F.when(at == -1, SENTENCE_START).otherwise(F.get("beam.words", at))
+        return F.when(at == -1, SENTENCE_START).otherwise(F.get("words", at))
 
-    segments = distinct_segments(decoded.select(*SEGMENT_KEY, F.transform("beams", spelled).alias("beams")))
+    segments = distinct_segments(spell_beams(decoded, vocabulary))
     history = {f"word_{distance}_back": word_before(distance) for distance in range(order - 1, 0, -1)}
     words = (
-        segments.select(*SEGMENT_KEY, F.posexplode("beams").alias("beam_rank", "beam"))
-        .select("*", "beam.score", F.posexplode_outer("beam.words").alias("word_idx", "word"))
+        with_computed(beam_rows(segments), words=F.array_remove(F.split("transcript", " "), ""))
+        .select("*", F.posexplode_outer("words").alias("word_idx", "word"))
         .withColumns(history)
     )
     reward = weights.alpha * math.log(10) * F.col("lm_log10") + weights.beta * F.col("n_words")
@@ -78,5 +75,5 @@ def rescore_beams(
         .where(F.col("new_score") <= F.col("lowest") + _SCORE_TOLERANCE)
         .transform(first_per_key, SEGMENT_KEY, ["beam_rank"])
     )
-    transcript = F.array_join(F.get("beams", "beam_rank")["words"], " ").alias("transcript")
+    transcript = F.trim(F.regexp_replace(F.get("beams", "beam_rank")["transcript"], " +", " ")).alias("transcript")
     return winners.join(segments, SEGMENT_KEY).select(*SEGMENT_KEY, "beam_rank", transcript, "lm_log10", "new_score")

@@ -46,17 +46,18 @@ class OrderedRows:
     slices. ``order`` must be unique within a key; with no keys the whole table is one sequence.
     """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    n_slices: int
+    sliced: DataFrame
+    # The same rows with a partition per slice. Windows need that, while totals do not.
+    partitioned: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
         # Range bounds come from a sample, so the slices are fixed before anything reads them twice.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         stored = materialize(sliced, "ordered")
-        return cls(stored, keys, order, n_slices=max(len(stored.inputFiles()), 1))
+        return cls(keys, order, stored, stored.repartitionById(max(len(stored.inputFiles()), 1), _SLICE))
 
     @property
     def rows(self) -> DataFrame:
@@ -85,16 +86,18 @@ class OrderedRows:
         carries = (
             self.sliced.groupBy(*piece)
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-            .select(*piece, carry.alias("_carry"), F.count("*").over(earlier_slices).alias("_earlier"))
-            .where(F.col("_earlier") > 0)
-            .drop("_earlier")
+            .withColumns({"_carry": carry, "_n_earlier": F.count("*").over(earlier_slices)})
+            .where(F.col("_n_earlier") > 0)
+            .select(F.struct(*piece).alias("_piece"), "_carry")
         )
         running = {
             name: combine(aggregate(value).over(within_slice), F.col("_carry")[name])
             for name, value in values.items()
         }
-        joined = self.sliced.repartitionById(self.n_slices, _SLICE).join(F.broadcast(carries), piece, "left")
-        return replace(self, sliced=joined.withColumns(running).drop("_carry"))
+        is_own = [F.col(name).eqNullSafe(F.col("_piece")[name]) for name in piece]
+        joined = self.partitioned.join(F.broadcast(carries), is_own, "left")
+        extended = joined.withColumns(running).drop("_piece", "_carry")
+        return replace(self, sliced=extended, partitioned=extended)
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -5,16 +5,12 @@ from pyspark.sql import functions as F
 
 from voxmill.models.ngrams import NgramModel
 from voxmill.operators import alignment, decoding
-from voxmill.operators.decoding import SEGMENT_KEY, BeamSearch, decode_beams, distinct_segments
+from voxmill.operators.decoding import SEGMENT_KEY, BeamSearch, decode_distinct, distinct_segments
 from voxmill.operators.rescoring import rescore_beams
 from voxmill.queries.common import stored_vocabulary
 from voxmill.sources.inputs import read_table
 
 
-def _emissions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return distinct_segments(read_table(spark, sf_dir, "emissions"))
-
-
 def _best_hypotheses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distinct_segments(alignment.best_hypotheses(read_table(spark, sf_dir, "decoder_beams")))
 
@@ -27,7 +23,7 @@ def greedy_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def beam_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best hypotheses of each segment, without a language model."""
     vocabulary = stored_vocabulary(spark, sf_dir)
-    decoded = decode_beams(_emissions(spark, sf_dir), vocabulary, timed=False)
+    decoded = decode_distinct(read_table(spark, sf_dir, "emissions"), vocabulary, timed=False)
     return alignment.beam_texts(decoded, vocabulary).select(*SEGMENT_KEY, "transcript", "score", "beam_rank")
 
 
@@ -35,7 +31,7 @@ def lm_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best hypothesis of each segment when the n-gram model steers the search towards likely words."""
     vocabulary = stored_vocabulary(spark, sf_dir)
     search = BeamSearch(language_model=NgramModel.from_table(read_table(spark, sf_dir, "lm_ngrams")))
-    decoded = decode_beams(_emissions(spark, sf_dir), vocabulary, search, timed=False)
+    decoded = decode_distinct(read_table(spark, sf_dir, "emissions"), vocabulary, search, timed=False)
     best = alignment.beam_texts(decoded, vocabulary).where(F.col("beam_rank") == 0)
     return best.select(*SEGMENT_KEY, "transcript", "score")
 
@@ -43,14 +39,14 @@ def lm_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def emissions_to_clips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Timed clips with a confidence from stored acoustic scores, without running the model again."""
     vocabulary = stored_vocabulary(spark, sf_dir)
-    decoded = decode_beams(_emissions(spark, sf_dir), vocabulary)
+    decoded = decode_distinct(read_table(spark, sf_dir, "emissions"), vocabulary)
     return alignment.pack_clips(alignment.best_hypotheses(decoded), vocabulary)
 
 
 def beam_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored hypotheses of each segment as readable text."""
-    decoded = distinct_segments(read_table(spark, sf_dir, "decoder_beams"))
-    return alignment.beam_texts(decoded, stored_vocabulary(spark, sf_dir))
+    spelled = alignment.spell_beams(read_table(spark, sf_dir, "decoder_beams"), stored_vocabulary(spark, sf_dir))
+    return alignment.beam_rows(distinct_segments(spelled))
 
 
 def beam_confidence(spark: SparkSession, sf_dir: str) -> DataFrame:

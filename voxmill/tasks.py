@@ -5,7 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
 from weakref import WeakSet
 
 import numpy as np
@@ -79,6 +79,28 @@ def expand_records(
     return map_records(rows, lambda records: (row | new for row in records for new in expand(row)), schema)
 
 
+class Step(NamedTuple):
+    """A transformation of a stream of rows, with the fields that it adds and the columns that it drops."""
+
+    transform: Callable[[Iterable[Record]], Iterable[Record]]
+    adds: str
+    drops: tuple[str, ...] = ()
+
+
+def apply_steps(rows: DataFrame, *steps: Step) -> DataFrame:
+    """Run steps in turn in one Python worker, so that what passes between them never crosses to the JVM."""
+    schema = rows.schema
+    for step in steps:
+        schema = extended(schema, step.adds, step.drops)
+
+    def run(records: Iterable[Record]) -> Iterable[Record]:
+        for step in steps:
+            records = step.transform(records)
+        return records
+
+    return map_records(rows, run, schema)
+
+
 def run_for_effect(rows: DataFrame, act: Callable[[Record], None]) -> None:
     """Call a function on each row, on the executors. Tasks can be retried, so it must be safe to repeat."""
     expand_records(rows, lambda row: act(row) or (), "nothing int").count()
