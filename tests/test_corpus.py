@@ -3,6 +3,7 @@
 import sqlite3
 from contextlib import closing
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import ParseException, PySparkException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, clip, file_states, frame, recording, records, tuples
 from voxmill import schemas
+from voxmill.operators.clips import clips_for_model
 from voxmill.plans.ingest import register_files
 from voxmill.plans.publishing import export_query
 from voxmill.sources.corpus import Corpus
@@ -31,11 +33,23 @@ def failing_late(rows, column: str):
     return rows.repartition(4).withColumn(column, value)
 
 
-def test_tables_that_do_not_exist_read_as_empty(corpus):
+@pytest.mark.parametrize("created", [False, True])
+def test_tables_without_rows_read_as_empty(corpus, created):
+    if created:
+        corpus.create()
     assert corpus.catalog.read().schema == schemas.AUDIO_FILES
-    for state in (corpus, corpus.create()):
-        assert state.clips.read().columns == schemas.CLIPS.names
-        assert state.query("SELECT * FROM clips JOIN audio_files ON audio_source_id = audio_id").isEmpty()
+    assert corpus.clips.read().columns == schemas.CLIPS.names
+    assert corpus.query("SELECT * FROM clips JOIN audio_files ON audio_source_id = audio_id").isEmpty()
+
+
+def test_choosing_a_model_opens_no_file_of_another(spark, corpus):
+    corpus.clips.append(frame(spark, [clip(1, model_name="Lab/A"), clip(2, model_name="other")], schemas.CLIPS))
+    # Made up for the test: damage that would fail any scan of these files.
+    for file in Path(corpus.root.removeprefix("file:")).rglob("model_name=other/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    assert tuples(clips_for_model(corpus.clips.read(), "lab/a"), "audio_source_id") == [(1,)]
+    with pytest.raises(Exception, match="model_name=other"):
+        corpus.clips.read().collect()
 
 
 def test_appending_matches_columns_by_name_and_drops_blanks(spark, corpus):
@@ -73,6 +87,8 @@ def test_adopted_tables_are_built_on_but_never_changed(spark, corpus, tmp_path):
     assert file_states(earlier) == before
     with pytest.raises(ValueError, match="has a catalog already"):
         reopened.adopt_tables(str(earlier))
+    with pytest.raises(ValueError, match="has a catalog already"):
+        reopened.import_tables(clips=frame(spark, [clip(2)], schemas.CLIPS))
 
 
 def test_registering_keeps_ids_and_dates_and_can_be_repeated(spark, corpus):

@@ -10,6 +10,7 @@ from voxmill.functions.aggregates import nulls_last
 from voxmill.scratch import materialize
 
 _SLICE = "_slice"
+_ONLY_KEY = "_only_key"
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -54,6 +55,8 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedRows":
+        if not keys:
+            rows, keys = rows.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY]
         # Range bounds come from a sample, so the slices are fixed before anything reads them twice.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         stored = materialize(sliced, "ordered")
@@ -61,7 +64,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _ONLY_KEY)
 
     def running_sums(self, **values: Column) -> "OrderedRows":
         """Add the sum of each non-null value over the key's rows up to and including this one."""

@@ -15,7 +15,8 @@ SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 RECOMMENDED_SETTINGS = SKEW_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Rows of audio are large. Smaller batches keep Python workers lean and let them start sooner.
+    # Rows of audio are large, so they are read and handed to Python in smaller batches than usual.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Recording the call site of every column expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -26,6 +26,8 @@ from voxmill.storage import Storage, split_location
 
 logger = logging.getLogger(__name__)
 
+_IMPORTED_BATCH = "imported"
+
 
 class Appended(NamedTuple):
     """The rows that an append stored, and how many they are."""
@@ -91,11 +93,14 @@ class Corpus:
         return self
 
     def import_tables(self, catalog: DataFrame | None = None, clips: DataFrame | None = None) -> "Corpus":
-        """Start from a copy of these tables. Importing again changes nothing."""
-        if catalog is not None and not self.catalog.version():
-            self.catalog.replace(catalog)
+        """Start from a copy of these tables. Importing again only finishes an import that was stopped."""
+        has_catalog = self.catalog.version() or self.catalog.base
+        if has_catalog and not self.clips.has_batch(_IMPORTED_BATCH):
+            raise ValueError(f"{self.root} has a catalog already, whose ids the imported rows would clash with")
         if clips is not None:
-            self.clips.append(clips, batch="imported")
+            self.clips.append(clips, _IMPORTED_BATCH)
+        if catalog is not None and not has_catalog:
+            self.catalog.replace(catalog)
         return self
 
     def list_downloads(self) -> DataFrame:
