@@ -8,7 +8,10 @@ from voxmill import schemas
 HOUR = timedelta(hours=1)
 HEADER = "\t".join(schemas.MANIFEST.names)
 LARGE = "lab/asr-large"
-AWKWARD_TEXTS = ['a "b"', "a\tb", " pad ", "null", "a\nb", "a\r\nb", "\\", '\\"', "ŵ", "ŵ", "😀", "￿", "#"]
+AWKWARD_TEXTS = [
+    *('a "b"', '""', "a\tb", " pad ", "null", "a\nb", "a\r\nb", "\\", '\\"', "#", '"a\0b'),
+    *("ŵ", "w\u0302", "\U0001f600", "\uffff"),
+]
 
 
 def manifest_line(**changes: str) -> str:
@@ -46,9 +49,9 @@ ODD_TABLES = {
     "channel_lines": [
         (1, "# wanted"),
         (2, "news"),
-        (3, " \t "),
+        (3, " \t\u00a0"),
         (4, "  # indented"),
-        (7, " news/streams\t"),
+        (7, "\u00a0news/streams\t"),
         (8, "News"),
         (9, "news \r"),
         (12, "c#"),
@@ -88,7 +91,7 @@ ODD_TABLES = {
                 "news/v7__upper.WAV",
                 "news/v8__partial.wav.part",
                 "folder.wav/😀__z.wav",
-                "news/￿__y.wav",
+                "news/\uffff__y.wav",
             ]
         )
     ],
@@ -109,7 +112,7 @@ ODD_TABLES = {
         clip(1, 2.0, 4.0, confidence=0.5),
         clip(1, 3.0, 3.5, confidence=0.501, model_name="Lab/ASR-Base", transcript=None),
         clip(1, 7.0, 5.0, language_probability=0.9999999),
-        clip(1, 8.0, 8.0, language_isreliable=False, transcript="  \t"),
+        clip(1, 8.0, 8.0, language_isreliable=False, transcript=" \u00a0\t"),
         clip(1, 20.0, 1e9, language="en", transcript=""),
         clip(1, 40.0, 55.0, language="en", transcript="a\t'b'\n"),
         clip(1, 60.0, 61.0, language=None, language_isreliable=None, confidence=None),

@@ -1,7 +1,9 @@
 """Reading and converting WAV files. The damaged files are made up for the tests."""
 
 import io
+import itertools
 import struct
+from contextlib import suppress
 
 import numpy as np
 import pytest
@@ -55,6 +57,13 @@ def test_damaged_files_are_refused_with_a_reason(content):
         converted(content)
 
 
+def test_no_damage_to_a_header_byte_causes_any_other_error():
+    content = wav(tone(400, 0.05))
+    for position, value in itertools.product(range(44), [0, 1, 11, 129, 255]):
+        with suppress(UnusableAudio):
+            assert len(converted(content[:position] + bytes([value]) + content[position + 1 :])) <= 16 * len(content)
+
+
 @pytest.mark.parametrize("width", [1, 2, 3, 4])
 def test_every_sample_width_is_scaled_to_sixteen_bits(width):
     samples = [-32768, -256, 0, 256, 32512]

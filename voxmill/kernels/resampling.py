@@ -15,7 +15,9 @@ from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
 _ZERO_CROSSINGS = 32
 _KAISER_BETA = 7.0
 _TAP_SCALE = 2**18
+# Beyond these lie only damaged headers, which would call for a vast output or a vast filter.
 _CONVERTIBLE_RATES = range(1_000, 768_001)
+_MAX_RATE_DIVISOR = 100_000
 
 
 @lru_cache(maxsize=8)
@@ -48,9 +50,10 @@ def _channel_sums(reader: PcmReader, first: int, stop: int) -> np.ndarray:
 
 def native_length(reader: PcmReader) -> int:
     """The number of samples that a recording has once converted."""
-    if reader.format.rate not in _CONVERTIBLE_RATES:
-        raise UnusableAudio(f"cannot convert audio of {reader.format.rate} Hz")
-    return reader.n_samples * NATIVE.rate // reader.format.rate
+    rate = reader.format.rate
+    if rate not in _CONVERTIBLE_RATES or rate // gcd(rate, NATIVE.rate) > _MAX_RATE_DIVISOR:
+        raise UnusableAudio(f"cannot convert audio of {rate} Hz")
+    return reader.n_samples * NATIVE.rate // rate
 
 
 def native_samples(reader: PcmReader, first: int, stop: int) -> np.ndarray:

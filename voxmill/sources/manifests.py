@@ -35,6 +35,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# By default the reader takes NUL for the character that escapes an escape, and drops it from quoted text.
+_READING = _DIALECT | {"multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 
 def _flags(schema: StructType) -> list[StructField]:
@@ -102,7 +104,7 @@ def read_manifests(spark: SparkSession, patterns: Sequence[str], schema: StructT
     """Read well-formed manifests, whose quoted fields may span lines, adding each record's ``file_path``."""
     flags = _flags(schema)
     stored = StructType([StructField(field.name, StringType()) if field in flags else field for field in schema])
-    rows = spark.read.schema(stored).options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(list(patterns))
+    rows = spark.read.schema(stored).options(**_READING).csv(list(patterns))
     typed = [typed_field(F.col(field.name), field) if field in flags else F.col(field.name) for field in schema]
     return rows.select(source_file().alias("file_path"), *typed)
 

@@ -37,6 +37,13 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are fixed for good and never coalesced, so one machine gets only one per core."""
+    context = spark.sparkContext
+    per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return _STREAM_SETTINGS | per_core if context.master.startswith("local") else _STREAM_SETTINGS
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however much later the key recurs.
 
@@ -106,7 +113,7 @@ class StreamingJob(ABC):
         ship_package(self.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
-        with _starting, _defaults(self.spark, _STREAM_SETTINGS):
+        with _starting, _defaults(self.spark, _stream_settings(self.spark)):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
