@@ -9,7 +9,7 @@ from tests.odd_tables import AWKWARD_TEXTS, HEADER, manifest_line
 from tests.support import clip, file_states, frame, recording, tuples
 from voxmill import schemas
 from voxmill.plans.publishing import deduplicate_manifests, export_manifests, summarize_manifests
-from voxmill.sources.manifests import read_manifest
+from voxmill.sources.manifests import read_manifest, write_manifest
 from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.text_files import read_lines
 
@@ -61,6 +61,11 @@ def test_exporting_replaces_only_that_models_manifests_and_deletes_nothing(spark
     assert untouched.items() <= file_states(tmp_path).items()
 
 
+def test_a_folder_that_is_no_manifest_is_never_replaced(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_manifest(spark.range(1), str(tmp_path))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, small_splits):
     lines = [f"line {number} ŵ" * (number % 4) for number in range(1, 400)]
     (tmp_path / "a b+c%41.txt").write_text("\r\n".join(lines), encoding="utf-8")

@@ -57,6 +57,8 @@ def write_manifest(rows: DataFrame, location: str) -> None:
     """Write rows as a manifest. An earlier one stays in place until the new one is complete."""
     storage = Storage(rows.sparkSession)
     location = storage.qualify(location)
+    if not location.endswith(".tsv") and storage.exists(location):
+        raise FileExistsError(f"{location} exists and is not named like a manifest")
     unfinished = _beside(location, UNFINISHED_FOLDER)
     _writer(rows).save(unfinished)
     if storage.exists(location):
@@ -101,7 +103,10 @@ def write_manifests(records: DataFrame, targets: DataFrame, order: str, staging_
 
 
 def read_manifests(spark: SparkSession, patterns: Sequence[str], schema: StructType = MANIFEST) -> DataFrame:
-    """Read well-formed manifests, whose quoted fields may span lines, adding each record's ``file_path``."""
+    """Read well-formed manifests, whose quoted fields may span lines, adding each record's ``file_path``.
+
+    Such files cannot be split, so a task reads a whole part file. ``check_manifests`` splits large files.
+    """
     flags = _flags(schema)
     stored = StructType([StructField(field.name, StringType()) if field in flags else field for field in schema])
     rows = spark.read.schema(stored).options(**_READING).csv(list(patterns))
