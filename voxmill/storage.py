@@ -4,13 +4,17 @@ A *location* is a plain path or ``scheme://authority/path``. It is never percent
 may hold ``%``, ``#`` or spaces.
 """
 
+import mmap
 import posixpath
 import re
+import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -142,3 +146,29 @@ def read_chunks(location: str) -> Iterator[bytes]:
 
 def read_whole_file(location: str) -> bytes:
     return b"".join(read_chunks(location))
+
+
+def write_arrays(location: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Write named one-dimensional arrays from inside a task, as an Arrow file that ``map_arrays`` opens."""
+    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(it)], it) for name, it in arrays.items()})
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_file(content, row.schema) as writer:
+        writer.write(row)
+    write_whole_file(location, [content.getvalue()])
+
+
+def map_arrays(location: str) -> dict[str, np.ndarray]:
+    """Map the arrays of a file into memory, so that only the pages that are used are read.
+
+    A mounted file is mapped in place, and all workers of a machine share its pages. Any other is first copied
+    to a nameless local file, which lasts as long as the arrays.
+    """
+    filesystem, path = task_filesystem(location)
+    is_mounted = isinstance(filesystem, arrow_fs.LocalFileSystem)
+    with open(path, "rb") if is_mounted else tempfile.TemporaryFile() as file:
+        if not is_mounted:
+            file.writelines(read_chunks(location))
+            file.flush()
+        mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    row = pa.ipc.open_file(pa.py_buffer(mapped)).get_batch(0)
+    return {name: row[name].values.to_numpy() for name in row.schema.names}
