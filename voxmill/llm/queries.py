@@ -3,14 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxmill.llm import secret_scan
+from voxmill.llm import pii_patterns, secret_scan
+from voxmill.llm.documents import in_fold
 from voxmill.llm.exact_dedup import mark_exact_duplicates
+from voxmill.llm.language_id import LanguageIdentifier
+from voxmill.llm.lattice import PieceVocabulary
+from voxmill.llm.lm_scoring import TrigramModel
 from voxmill.llm.packing import pack_pieces, tokenize_pieces
+from voxmill.llm.piece_sampling import sample_segmentations
+from voxmill.llm.pii import PiiTagger, label_by_patterns
 from voxmill.llm.simhash import SimHash
 from voxmill.llm.spans import count_kind, describe
 from voxmill.llm.top_k import TopKSearch, quantize
+from voxmill.llm.toxicity import ToxicityLexicon
 from voxmill.storage import literal_pattern
 
+TOXIC_FROM_SCORE = 0.3
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{literal_pattern(folder)}/{name}.parquet")
@@ -50,6 +59,19 @@ def secrets_by_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *report, count(secret_scan.LIVE), count(secret_scan.EXAMPLE))
 
 
+def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three distinct SentencePiece encodings of each document, with their scores, each decoded again as a check."""
+    return sample_segmentations(read_table(spark, sf_dir), PieceVocabulary.load(), k=3)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, by a lexicon learned from the labels of three quarters of the documents."""
+    docs, held_out = read_table(spark, sf_dir), in_fold(4, 2)
+    lexicon = ToxicityLexicon().trained(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
+    return lexicon.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
+
+
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and the component that links of up to two bits put it in."""
     return SimHash(shingle_words=3, max_distance=2).components(read_table(spark, sf_dir))
@@ -61,6 +83,31 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return TopKSearch(k=5).search(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under unigram and trigram models of nine tenths of the documents."""
+    docs, held_out = read_table(spark, sf_dir), in_fold(10, 0)
+    model = TrigramModel.train(docs.where(~held_out))
+    n_trained = F.lit(model.words.n_tokens).cast("long").alias("train_tokens")
+    counts = "n_tokens", "n_known", n_trained
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, how many have the same text and which of them stays."""
     return mark_exact_duplicates(read_table(spark, sf_dir))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data of each document: what patterns find, and what a network that they taught adds."""
+    docs = read_table(spark, sf_dir)
+    found = PiiTagger.train(label_by_patterns(docs)).find(docs)
+    base, added = F.filter("spans", lambda span: span.by_pattern), F.filter("spans", lambda span: ~span.by_pattern)
+    n_added = F.size(added).cast("long").alias("n_added")
+    return found.select("doc_id", *_span_report(base, added, pii_patterns.KINDS, []), n_added)
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, by an identifier learned from four fifths of the documents."""
+    docs, held_out = read_table(spark, sf_dir), in_fold(5, 0)
+    identifier = LanguageIdentifier.train(docs.where(~held_out), PieceVocabulary.load())
+    return identifier.identify(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
