@@ -34,6 +34,8 @@ _WINDOWS_AT_ONCE = 512
 # How many windows of each stratum are in a training batch.
 _BATCH = {"span": 18, "number": 5, "unusual": 5, "plain": 4}
 _MIN_SPAN_LENGTH = 7
+# Spans are far rarer in a corpus than in the training batches, so opening one costs this much more log odds.
+_OPENING_COST = 8.0
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
@@ -141,7 +143,9 @@ class PiiTagger:
         choice = np.random.default_rng(seed).choice
         batches = (np.dstack([choice(it, _BATCH[name], axis=2) for name, it in examples.items()]) for _ in range(n_steps))
         network = Network.random(_N_SYMBOLS, len(kinds) + 1, 7, n_hidden, seed)
-        return cls(kinds, network.fitted(batches, np.linspace(0.03, 0.001, n_steps)))
+        network = network.fitted(batches, np.linspace(0.03, 0.001, n_steps))
+        network.transitions[0, 1:] -= _OPENING_COST
+        return cls(kinds, network)
 
     def _tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tags of all texts in a row, each padded to whole cores, and where each text starts."""

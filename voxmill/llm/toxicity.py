@@ -61,7 +61,7 @@ _MIN_WORDS_PER_STEM = 3
 # A word or stem must outweigh this many imagined documents at the base rate.
 _WORD_DOUBT, _STEM_DOUBT = 3, 8
 # How far the labels may be expected to move the intercept and the slope.
-_CURVE_SPREAD = np.array([2.0, 40.0])
+_CURVE_SPREAD = np.array([2.0, 300.0])
 
 
 def _fold_character(match: re.Match) -> str:
@@ -124,7 +124,7 @@ class ToxicityLexicon:
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 1.0))
     exceptions: Sequence[str] = EXCEPTIONS
     intercept: float = -5.0
-    slope: float = 80.0
+    slope: float = 700.0
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -161,7 +161,7 @@ class ToxicityLexicon:
 
         Only the text counts. One without matches, such as a null or empty one, has the lowest score.
         """
-        score = 1 / (1 + F.exp(-self.intercept - self.slope * F.sqrt("density")))
+        score = 1 / (1 + F.exp(-self.intercept - self.slope * F.col("density")))
         measured = self._measured(docs.select(document_id(), "text"), "doc_id")
         return measured.select("doc_id", score.alias("score"), "n_matches", "density")
 
@@ -183,7 +183,7 @@ class ToxicityLexicon:
 
     def _calibrated(self, examples: DataFrame) -> "ToxicityLexicon":
         """Logistic regression on a histogram of the densities, with the present curve as the prior."""
-        bins = self._measured(examples, "toxic").groupBy(F.round(F.sqrt("density"), 3), "toxic").count().collect()
+        bins = self._measured(examples, "toxic").groupBy(F.round("density", 4), "toxic").count().collect()
         level, toxic, n = np.array(sorted(bins), np.float64).reshape(-1, 3).T
         features = np.stack([np.ones_like(level), level], 1)
         curve = prior = np.array([self.intercept, self.slope])
