@@ -169,6 +169,13 @@ def file_states(folder: Path) -> dict[Path, tuple[int, int]]:
     return {file: (file.stat().st_ino, file.stat().st_mtime_ns) for file in folder.rglob("*") if file.is_file()}
 
 
+def clip_files(folder: Path) -> dict[str, Path]:
+    """The audio files of a folder of clips, by name. Each must lie beneath the first characters of its name."""
+    files = {file.name: file for file in folder.rglob("*.wav")}
+    assert all(file == folder / name[:2] / name[2:4] / name for name, file in files.items())
+    return files
+
+
 def write_files(folder: Path, files: dict[str, bytes]) -> None:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -3,12 +3,24 @@ import hashlib
 import numpy as np
 import pytest
 
-from tests.support import clip, file_states, frame, media, recording, records, speech, tuples, wav, wav_samples
+from tests.support import (
+    clip,
+    clip_files,
+    file_states,
+    frame,
+    media,
+    recording,
+    records,
+    speech,
+    tuples,
+    wav,
+    wav_samples,
+)
 from voxmill import schemas
-from voxmill.models.voice import LoudnessDetector
+from voxmill.models.voice import AdaptiveDetector, LoudnessDetector
 from voxmill.operators.audio import flag_speech, frame_audio, probe_audio
 from voxmill.operators.problems import without_problems
-from voxmill.plans.audio_exports import export_clip_audio, export_speech, split_files
+from voxmill.plans.audio_exports import export_clip_audio, export_speech, flag_files, split_files
 from voxmill.sources.audio_files import ClipFolder, write_normalized, write_spans
 from voxmill.sources.quarantine import Quarantine
 from voxmill.storage import write_whole_file
@@ -22,7 +34,7 @@ def quarantine(spark, tmp_path):
 
 
 def assert_named_by_content(folder) -> None:
-    for file in folder.iterdir():
+    for file in clip_files(folder).values():
         assert file.name == hashlib.md5(wav_samples(file.read_bytes())).hexdigest() + ".wav"
 
 
@@ -80,6 +92,16 @@ def test_splitting_quarantines_what_is_not_native(spark, quarantine):
     assert split_files(files, quarantine, LoudnessDetector(bars=(9000,) * 4)).isEmpty()
 
 
+def test_a_saved_detector_flags_every_readable_file_and_the_rest_is_quarantined(spark, tmp_path, quarantine):
+    detector, location = AdaptiveDetector(weights=(1.0, 0.0, 0.0), bias=-3.5), str(tmp_path / "voice.json")
+    detector.save(spark, location)
+    assert AdaptiveDetector.load(spark, location) == detector
+    flags = flag_files(media(spark, {"slow": wav(speech("abab", rate=8000), 8000), "bad": b""}), quarantine, detector)
+    voiced = dict(tuples(flags, "frame_idx", "voiced_0"))
+    assert (len(voiced), voiced[10], voiced[24], voiced[40]) == (48, False, True, False)
+    assert tuples(quarantine.read(), "source", "problem") == [("bad", "unreadable")]
+
+
 def test_normalizing_writes_native_files(spark, tmp_path):
     files = media(spark, {"native": wav(RAMP), "stereo": wav(np.stack([RAMP - 7, RAMP + 7], axis=1))})
     for row in records(write_normalized(files, str(tmp_path))):
@@ -93,7 +115,7 @@ def test_equal_speech_is_stored_once_and_a_second_run_changes_no_file(spark, tmp
     folder, listing = ClipFolder(str(tmp_path / "clips")), str(tmp_path / "clips.tsv")
     first = tuples(export_speech(files, folder, listing, quarantine), "path", "n_segments", "clip_id")
     assert [row[:2] for row in first] == [("a", 2), ("b", 2)]
-    assert sorted(file.name for file in (tmp_path / "clips").iterdir()) == sorted(row[2] for row in first)
+    assert sorted(clip_files(tmp_path / "clips")) == sorted(row[2] for row in first)
     assert_named_by_content(tmp_path / "clips")
 
     before = file_states(tmp_path / "clips")
@@ -117,7 +139,7 @@ def test_cuts_are_limited_to_the_samples_that_exist(spark, tmp_path, quarantine)
         (1, 5.0, 6.0, 0, None),
         (2, 0.5, 1.0, 8000, middle),
     ]
-    assert {file.name for file in (tmp_path / "clips").iterdir()} == {middle, end}
+    assert clip_files(tmp_path / "clips").keys() == {middle, end}
     assert_named_by_content(tmp_path / "clips")
 
 
@@ -126,7 +148,7 @@ def test_a_file_with_many_spans_is_cut_whole_in_bundles(spark, tmp_path, as_if_l
     spans = frame(spark, rows, "path string, audio_source_id bigint, start_time double, end_time double")
     cuts = write_spans(spans, media(spark, {"ramp": wav(RAMP)}), ClipFolder(str(tmp_path)), spans_per_bundle=4)
     assert tuples(cuts, "start_time", "n_samples") == [(row[2], 250) for row in rows]
-    assert len(list(tmp_path.iterdir())) == 100
+    assert len(clip_files(tmp_path)) == 100
 
 
 def test_a_stop_leaves_no_incomplete_file_under_its_name(tmp_path):

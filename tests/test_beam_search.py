@@ -43,7 +43,9 @@ def test_many_light_paths_outweigh_the_best_single_path():
 
 
 @pytest.mark.parametrize("width", [1, 3, 10])
-def test_segments_in_lockstep_equal_segments_alone(width):
+@pytest.mark.parametrize("stretch", [7, 4096])
+def test_segments_in_lockstep_and_in_stretches_equal_whole_segments_alone(monkeypatch, width, stretch):
+    monkeypatch.setattr("voxmill.kernels.beam_search._STEPS_AT_ONCE", stretch)
     segments = random_segments(width)
     for logits, found in zip(segments, search(segments, BLANK, width, top_tokens=40)):
         assert_same_beams(found, brute_force.beam_search(logits, TOKENS, width=width))

@@ -12,7 +12,9 @@ import pytest
 from tests.support import (
     MODEL,
     NOON,
+    assert_same_rows,
     clip,
+    clip_files,
     file_states,
     frame,
     media,
@@ -26,8 +28,10 @@ from tests.support import (
     write_files,
 )
 from voxmill import schemas
-from voxmill.operators.recognition import Recognizer
+from voxmill.operators.clips import QualityBar
+from voxmill.operators.recognition import Recognizer, score_speech
 from voxmill.plans.build import build_corpus
+from voxmill.plans.languages import retag_corpus, train_language_detector
 from voxmill.plans.transcription import transcribe_files, transcribe_pending
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.manifests import read_manifest
@@ -59,14 +63,12 @@ def corpus_with_history(spark, root: Path, catalog: list[dict]) -> Corpus:
 def model_that(hears) -> SimpleNamespace:
     """The tone model, calling ``hears`` on each segment's samples first."""
     score = MODEL.load()
-    return SimpleNamespace(
-        name=MODEL.name, vocabulary=MODEL.vocabulary, load=lambda: lambda samples: hears(samples) or score(samples)
-    )
+    return SimpleNamespace(**vars(MODEL), load=lambda: lambda samples: hears(samples) or score(samples))
 
 
 def assert_clips_have_their_audio(corpus: Corpus, root: Path) -> None:
     for row in records(corpus.clips.read().where("model_name <> 'earlier'")):
-        samples = wav_samples((root / "dataset" / "clips" / row["clip_id"]).read_bytes())
+        samples = wav_samples(clip_files(root / "dataset" / "clips")[row["clip_id"]].read_bytes())
         assert hashlib.md5(samples).hexdigest() + ".wav" == row["clip_id"]
         assert len(samples) == math.floor(16000 * row["end_time"]) - math.floor(16000 * row["start_time"])
 
@@ -133,7 +135,7 @@ def test_a_stopped_run_is_finished_without_repeating_stored_work(spark, tmp_path
     commits = [corpus.append_clips]
     monkeypatch.setattr(corpus, "append_clips", lambda *arguments: commits.pop()(*arguments))
     with pytest.raises(IndexError):
-        transcribe_pending(corpus, files, RECOGNIZER, recordings_per_commit=3)
+        transcribe_pending(corpus, files, RECOGNIZER, bytes_per_commit=400_000)
 
     def stored() -> list[tuple]:
         return tuples(corpus.clips.read().where("model_name <> 'earlier'"), "audio_source_id", "transcript")
@@ -141,7 +143,7 @@ def test_a_stopped_run_is_finished_without_repeating_stored_work(spark, tmp_path
     done = {number for number, _ in stored()}
     assert 0 < len(done) < len(texts)
     assert stored() == sorted([(number, texts[number]) for number in done] * 2)
-    assert len(list((tmp_path / "dataset" / "clips").iterdir())) > len(done)
+    assert len(clip_files(tmp_path / "dataset" / "clips")) > len(done)
 
     heard = spark.sparkContext.accumulator(0)
     transcribe_pending(Corpus(spark, str(tmp_path)), files, Recognizer(model_that(lambda samples: heard.add(1))))
@@ -150,7 +152,7 @@ def test_a_stopped_run_is_finished_without_repeating_stored_work(spark, tmp_path
     assert_clips_have_their_audio(corpus, tmp_path)
 
 
-def test_a_failed_segment_is_quarantined_and_can_keep_its_recording_pending(spark, tmp_path):
+def test_a_failed_segment_is_quarantined_and_keeps_its_recording_pending(spark, tmp_path):
     def out_of_memory(samples):
         if len(samples) > 20_000:
             raise MemoryError("the segment is too long")
@@ -165,8 +167,78 @@ def test_a_failed_segment_is_quarantined_and_can_keep_its_recording_pending(spar
     assert tuples(corpus.quarantine.read(), "source", "position", "problem", "detail") == [
         ("/mixed.wav", 1, "failed", "MemoryError: the segment is too long")
     ]
-    run = transcribe_pending(corpus, files, replace(fragile, whole_files=True))
+    run = transcribe_pending(corpus, files, fragile)
     assert tuples(run.problems) == [(1, "failed")]
     [(_, *first), (_, *second)] = tuples(run.clips)
     assert first == second
     assert tuples(transcribe_pending(corpus, files, RECOGNIZER).clips, "audio_source_id") == [(1,), (1,)]
+
+
+def test_a_build_in_which_a_segment_fails_and_then_a_healthy_one_equal_one_healthy_build(spark, tmp_path):
+    def lose_the_long_one(samples):
+        if len(samples) > 20_000:
+            raise OSError("the device is gone")
+
+    write_files(tmp_path / "downloads", {"news/a__Talk.wav": wav(speech("ab ab", "cd " * 10))})
+    corpus = corpus_with_history(spark, tmp_path, [])
+    failing = build_corpus(corpus, Recognizer(model_that(lose_the_long_one)))
+    assert tuples(failing.recordings, "new_clips", "status") == [(0, "unreadable")]
+    assert tuples(corpus.quarantine.read(), "problem", "detail") == [("failed", "OSError: the device is gone")]
+    assert tuples(build_corpus(corpus, RECOGNIZER).recordings, "new_clips", "status") == [(2, "transcribed")]
+    stored = tuples(corpus.clips.read().where("model_name <> 'earlier'"), "transcript")
+    assert stored == [("ab ab",), (" ".join(["cd"] * 10),)]
+
+
+def test_a_segment_is_tried_again_before_it_fails(spark, tmp_path):
+    calls = []
+
+    def fail_twice(samples):
+        calls.append(len(samples))
+        if len(calls) <= 2:
+            raise MemoryError("not now")
+
+    quarantine = Corpus(spark, str(tmp_path)).quarantine
+    clips = transcribe_files(media(spark, {"a": wav(speech("ab ab"))}), Recognizer(model_that(fail_twice)), quarantine)
+    assert tuples(clips, "transcript") == [("ab ab",)] and quarantine.read().isEmpty()
+
+
+def test_a_segment_in_tiny_ranges_gives_the_scores_and_clips_of_the_whole(spark, tmp_path):
+    def at_most_eleven_steps(samples):
+        assert len(samples) <= 11 * MODEL.step_samples
+
+    files = media(spark, {"/long.wav": wav(speech("ab cd dŵ " * 130, rate=8000), 8000)})
+    whole = replace(RECOGNIZER, range_steps=10**6)
+    ranged = Recognizer(model_that(at_most_eleven_steps), range_steps=7, context_steps=2)
+
+    def scores(recognizer: Recognizer) -> np.ndarray:
+        return np.concatenate([rows for _, rows in tuples(score_speech(files, recognizer), "first_step", "logits")])
+
+    def clips(name: str, recognizer: Recognizer):
+        corpus = corpus_with_history(spark, tmp_path / name, [recording(1, source_file_path="/long.wav")])
+        return transcribe_pending(corpus, files, recognizer).clips
+
+    assert len(scores(whole)) > RECOGNIZER.range_steps and np.allclose(scores(ranged), scores(whole))
+    expected = clips("whole", whole)
+    assert expected.count() == 26
+    assert_same_rows(clips("ranged", ranged), expected, tolerance=0.02)
+
+
+def test_a_corpus_whose_clips_lie_in_one_folder_keeps_that_layout(spark, tmp_path):
+    (tmp_path / "old" / "dataset" / "clips").mkdir(parents=True)
+    for _ in range(2):
+        assert [Corpus(spark, str(tmp_path / name)).create().clip_folder().levels for name in ("old", "new")] == [0, 2]
+
+
+def test_clips_that_were_built_before_any_language_was_learned_become_good_by_retagging(spark, tmp_path):
+    write_files(tmp_path / "downloads", {"news/a__Talk.wav": wav(speech("ab " * 15))})
+    corpus, bar = Corpus(spark, str(tmp_path)), QualityBar(confidence_above=0.0)
+    assert ("good", "cy", 0) in tuples(build_corpus(corpus, RECOGNIZER, bar=bar).hours, "tier", "scope", "n_clips")
+    before = tuples(corpus.clips.read(), *schemas.CLIPS.names[:8])
+
+    examples = [clip(0, transcript="ab " * 5000), clip(0, transcript="cd " * 5000, language="en")]
+    train_language_detector(frame(spark, examples, schemas.CLIPS), corpus.language_model)
+    assert ("good", "cy", 1) in tuples(retag_corpus(corpus, MODEL.name, bar), "tier", "scope", "n_clips")
+    assert tuples(corpus.clips.read(), *schemas.CLIPS.names[:8]) == before
+    files = file_states(tmp_path / "tables" / "clips")
+    retag_corpus(corpus, MODEL.name, bar)
+    assert file_states(tmp_path / "tables" / "clips") == files

@@ -4,8 +4,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.odd_tables import ODD_TABLES
-from tests.support import arrow_table, clip, recording, speech, wav, write_files
+from tests.odd_tables import HEADER, ODD_TABLES, manifest_line
+from tests.support import arrow_table, clip, clip_files, recording, speech, wav, write_files
 from voxmill import schemas
 from voxmill.cli import STREAM_INPUTS, main
 
@@ -61,14 +61,30 @@ def test_deduplicate_and_summarize(folder, capsys):
         assert [f"file:{stem}_deduplicated_inprogress.tsv", "cy", "1", "3600.0", "1:00:00"] in shown(capsys)
 
 
+def test_a_summary_of_many_manifests_can_be_saved_whole(spark, tmp_path):
+    write_files(tmp_path, {f"in/{number}.tsv": f"{HEADER}\n{manifest_line()}".encode() for number in range(70)})
+    run(f"summarize {tmp_path}/in --output {tmp_path}/summary.tsv")
+    assert len(lines_of(tmp_path / "summary.tsv")) == 210
+
+
+def test_import_manifests_and_retag(folder, tmp_path, capsys):
+    run(f"import-manifests {tmp_path} {folder}/corpus/dataset/lab_asr-base_clips.tsv --model theirs")
+    assert ["New", "clips:", "2"] in shown(capsys)
+    run(f"retag {tmp_path} --model theirs")
+    assert ["good", "cy", "1", "3600.0", "1:00:00"] in shown(capsys)
+
+
 def test_transcribe_and_split_any_folder(folder):
     (folder / "lm.arpa").write_text("\\1-grams:\n-7\t<unk>\n-1\tcd\n")
     options = f"--model any --tone-tokens {folder}/tokens --arpa {folder}/lm.arpa --max-words 2"
     run(f"transcribe {folder}/corpus/downloads {folder}/out {options}")
     assert [line.split("\t")[3] for line in lines_of(folder / "out" / "transcripts.tsv")] == ["cd cd", "cd"]
+    assert [line.split("\t")[4] for line in lines_of(folder / "out" / "words.tsv")] == ["cd"] * 3
     run(f"split {folder}/corpus/downloads {folder}/out")
     [listed] = lines_of(folder / "out" / "clips.tsv")
-    assert [file.name for file in (folder / "out" / "clips").iterdir()] == listed.split("\t")[:1]
+    assert list(clip_files(folder / "out" / "clips")) == listed.split("\t")[:1]
+    run(f"split {folder}/corpus/downloads {folder}/bare --intervals-only")
+    assert len(lines_of(folder / "bare" / "intervals.tsv")) == 1 and not (folder / "bare" / "clips").exists()
 
 
 def test_stream(folder, capsys):

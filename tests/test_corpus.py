@@ -1,7 +1,7 @@
 """The stored tables of a corpus."""
 
 import sqlite3
-from contextlib import closing
+from contextlib import closing, suppress
 from functools import partial
 from pathlib import Path
 
@@ -16,6 +16,8 @@ from voxmill.plans.ingest import register_files
 from voxmill.plans.publishing import export_query
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.sqlite import read_sqlite_table
+from voxmill.sources.tables import AppendTable
+from voxmill.storage import Storage
 
 
 @pytest.fixture
@@ -139,3 +141,19 @@ def test_sqlite_tables_are_read_in_ranges_with_their_types(spark, tmp_path):
     clips = tuples(read("clips"), "audio_source_id", "language_isreliable", "duration")
     assert clips == [(row, row % 2 == 1, 2.0) for row in range(50)]
     assert read("archive_lines").isEmpty()
+
+
+@pytest.mark.parametrize("n_renames", [0, 1, 2, 3])
+def test_a_rewrite_that_is_stopped_anywhere_leaves_the_old_or_the_new_rows(spark, tmp_path, monkeypatch, n_renames):
+    frame(spark, [clip(1)], schemas.CLIPS).write.parquet(str(tmp_path / "base"))
+    table = AppendTable(spark, str(tmp_path / "clips"), schemas.CLIPS, str(tmp_path / "base"), ["model_name"])
+    table.append(frame(spark, [clip(2)], schemas.CLIPS))
+    renames = [Storage.rename] * n_renames
+    with monkeypatch.context() as patch, suppress(IndexError):
+        patch.setattr(Storage, "rename", lambda *arguments: renames.pop()(*arguments))
+        table.rewrite(table.read().withColumn("language", F.lit("en")))
+
+    language = "en" if n_renames else "cy"
+    assert tuples(table.read(), "audio_source_id", "language") == [(1, language), (2, language)]
+    table.append(frame(spark, [clip(3)], schemas.CLIPS))
+    assert tuples(table.read(), "audio_source_id", "language") == [(1, language), (2, language), (3, "cy")]

@@ -96,13 +96,16 @@ def test_a_very_long_hypothesis_is_packed_whole(spark):
     assert tuples(clips, "clip_idx", "n_words") == [(number, 15) for number in range(2000)]
 
 
-def test_a_model_too_large_to_broadcast_decodes_the_same_from_shards(spark, ngram_table, monkeypatch):
+@pytest.mark.parametrize(("n_unused", "shard_entries"), [(0, 1), (50_000, 20_000)])
+def test_decoding_is_the_same_from_any_shards_and_nothing_is_broadcast(
+    spark, ngram_table, monkeypatch, n_unused, shard_entries
+):
     random, tokens = np.random.default_rng(5), list(VOCABULARY.tokens)
     matrices = [random.normal(0, 3, (12, len(tokens))).astype(np.float32).tolist() for _ in range(20)]
     emissions = frame(spark, [(number, 0, 0, 240, logits) for number, logits in enumerate(matrices)], schemas.EMISSIONS)
-    monkeypatch.setattr(ngrams, "_SHARD_BYTES", 200)
+    padded = ngram_table.union(spark.range(n_unused).selectExpr("concat('x', id)", "1", "-1D", "-1D"))
     monkeypatch.setattr(spark.sparkContext, "broadcast", None)
-    settings = BeamSearch(language_model=ngrams.NgramModel.from_table(ngram_table, max_broadcast_bytes=1000))
+    settings = BeamSearch(language_model=ngrams.NgramModel.from_table(padded, shard_entries=shard_entries))
     reward = brute_force.WordReward(records(ngram_table), tokens)
     expected = [
         dict(audio_id=number, beam_rank=rank, score=score)

@@ -8,7 +8,9 @@ import pytest
 from tests.odd_tables import AWKWARD_TEXTS, HEADER, manifest_line
 from tests.support import clip, file_states, frame, recording, tuples
 from voxmill import schemas
+from voxmill.plans.importing import import_manifests
 from voxmill.plans.publishing import deduplicate_manifests, export_manifests, summarize_manifests
+from voxmill.sources.corpus import Corpus
 from voxmill.sources.manifests import read_manifest, write_manifest
 from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.text_files import read_lines
@@ -81,7 +83,7 @@ def test_invalid_lines_are_quarantined_with_number_and_reason(spark, tmp_path, q
         "bad_language_isreliable": manifest_line(language_isreliable="yes"),
     }
     (tmp_path / "m.tsv").write_text("\n".join([HEADER, "", *bad.values(), manifest_line(duration="3600.9"), HEADER]))
-    summary = summarize_manifests(spark, [str(tmp_path / "m.tsv")], quarantine)
+    summary = summarize_manifests(spark, [str(tmp_path / "m.tsv")], quarantine, by_line=True)
     expected = [("cy", 1, "1:00:00"), ("en", 0, "0:00:00"), ("total", 1, "1:00:00")]
     assert tuples(summary, "scope", "n_clips", "hms") == expected
     assert tuples(quarantine.read(), "source", "position", "problem", "detail") == [
@@ -95,7 +97,7 @@ def test_deduplicating_keeps_the_order_and_is_stable(spark, tmp_path, quarantine
     (tmp_path / "long.tsv").write_text("\n".join([HEADER, *lines]))
     (tmp_path / "bare.tsv").write_text(HEADER + "\n")
     for _ in range(2):
-        deduplicate_manifests(spark, [f"{tmp_path}/{{long,bare}}.tsv"], quarantine, str(tmp_path))
+        deduplicate_manifests(spark, [f"{tmp_path}/{{long,bare}}.tsv"], quarantine, str(tmp_path), by_line=True)
     once = tmp_path / "long_deduplicated_inprogress.tsv"
     assert [row[:2] for row in fields_on_disk(once)] == [[ids[number], str(number)] for number in range(101)]
     assert len(list(once.glob("part-*"))) > 1
@@ -103,3 +105,49 @@ def test_deduplicating_keeps_the_order_and_is_stable(spark, tmp_path, quarantine
 
     deduplicate_manifests(spark, [str(once)], quarantine, str(tmp_path))
     assert fields_on_disk(once.with_stem(once.stem + "_deduplicated_inprogress")) == fields_on_disk(once)
+
+
+def test_the_tools_lose_no_record_of_an_export(spark, tmp_path, quarantine):
+    texts = [*AWKWARD_TEXTS, "two\nlines", 'ends "open\r\n']
+    clips = [clip(1, float(number), number + 2.0, transcript=text) for number, text in enumerate(texts)]
+    exported = export(spark, tmp_path, clips * 2)["all"]
+    empty = export(spark, tmp_path, [], "none")["all"]
+    totals = summarize_manifests(spark, [exported, empty], quarantine).where("scope = 'total'")
+    assert tuples(totals, "n_clips", "seconds") == [(0, 0.0), (2 * len(texts), 4.0 * len(texts))]
+
+    [(_, target)] = tuples(deduplicate_manifests(spark, [exported], quarantine, str(tmp_path)))
+    assert tuples(read_manifest(spark, target)) == tuples(read_manifest(spark, exported).distinct())
+    imported = import_manifests(Corpus(spark, str(tmp_path / "corpus")), [exported], "lab/asr-base")
+    stored = [row | {"transcript": row["transcript"] or None} for row in clips]
+    assert tuples(imported) == tuples(frame(spark, stored, schemas.CLIPS))
+    assert quarantine.read().isEmpty()
+
+
+def test_damaged_records_are_quarantined_also_where_fields_may_span_lines(spark, tmp_path, quarantine):
+    lines = [HEADER, manifest_line(transcript='"a\nb"'), "cut.wav\tshort", manifest_line(duration="1,5")]
+    (tmp_path / "m.tsv").write_text("\n".join(lines))
+    assert ("total", 1) in tuples(summarize_manifests(spark, [str(tmp_path / "m.tsv")], quarantine), "scope", "n_clips")
+    assert tuples(quarantine.read(), "position", "problem") == [(3, "wrong_field_count"), (4, "bad_duration")]
+
+
+def test_importing_catalogs_new_recordings_and_stores_each_clip_once(spark, tmp_path):
+    known = [recording(5, source_id="old"), recording(9, source_id="old")]
+    had = [clip(5, 0.0, 2.0, clip_id="had.wav", model_name="Lab/Old")]
+    corpus = Corpus(spark, str(tmp_path / "corpus"))
+    corpus.import_tables(frame(spark, known, schemas.AUDIO_FILES), frame(spark, had, schemas.CLIPS))
+
+    def line(source_id: str, clip_id: str, transcript: str) -> str:
+        texts = dict(source_id=source_id, clip_id=clip_id, transcript=transcript, source_name=transcript)
+        return manifest_line(source_type="video", start_time="0", end_time="2", **texts)
+
+    (tmp_path / "a.tsv").write_text("\n".join([HEADER, line("z", "x.wav", "first"), line("z", "", "nameless")]))
+    later = [line("z", "x.wav", "second"), line("old", "had.wav", "again"), line("old", "y.wav", ""), line("m", "x.wav", "m")]
+    (tmp_path / "b.tsv").write_text("\n".join(later))
+    imported = import_manifests(corpus, [f"{tmp_path}/*.tsv"], "lab/old", by_line=True)
+    assert tuples(imported, "audio_source_id", "transcript") == [(5, None), (10, "m"), (11, "first")]
+    added = tuples(corpus.catalog.read().where("audio_id > 9"), "audio_id", "source_name", "source_file_path")
+    assert added == [(10, "m", None), (11, "first", None)]
+    assert tuples(corpus.quarantine.read(), "position", "detail") == [(3, "the record has no clip_id")]
+
+    version = corpus.catalog.version()
+    assert import_manifests(corpus, [f"{tmp_path}/*.tsv"], "lab/old").isEmpty() and corpus.catalog.version() == version

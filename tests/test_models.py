@@ -9,10 +9,12 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from tests.support import speech, tone
+from tests.support import MODEL, frame, speech, tone
+from voxmill import schemas
 from voxmill.kernels.wav import NATIVE, UnusableAudio
-from voxmill.models.acoustic import OnnxModel
 from voxmill.models.codecs import Mp3Codec
+from voxmill.models.ngrams import LanguageWeights
+from voxmill.models.packages import ModelRegistry
 from voxmill.models.voice import AdaptiveDetector, WebRtcDetector
 
 
@@ -25,7 +27,7 @@ def codec_running(tmp_path, script: str) -> Mp3Codec:
 
 def test_mp3_is_written_as_mono_32_khz_48_kbit_and_read_as_native(tmp_path):
     codec = codec_running(tmp_path, "cat")
-    assert codec.encode(b"\1\0\2\0") == b"\1\0\2\0"
+    assert b"".join(codec.encode([b"\1\0", b"\2\0"], 2)) == b"\1\0\2\0"
     expected = "-v error -f s16le -ac 1 -ar 16000 -i pipe:0 -f mp3 -ac 1 -ar 32000 -b:a 48k pipe:1\n"
     assert (tmp_path / "arguments").read_text() == expected
 
@@ -44,7 +46,7 @@ def test_only_a_decoder_that_rejects_a_file_makes_it_unreadable(tmp_path):
 
 
 @pytest.mark.parametrize("has_gpu", [False, True])
-def test_networks_are_loaded_once_by_name_and_version(tmp_path, monkeypatch, has_gpu):
+def test_networks_are_loaded_once_by_name_and_version(spark, tmp_path, monkeypatch, has_gpu):
     folder = tmp_path / "lab" / "net" / "v2"
     folder.mkdir(parents=True)
     (folder / "model.onnx").write_bytes(b"weights")
@@ -66,7 +68,7 @@ def test_networks_are_loaded_once_by_name_and_version(tmp_path, monkeypatch, has
     runtime.get_available_providers = lambda: available
     monkeypatch.setitem(sys.modules, "onnxruntime", runtime)
 
-    model = OnnxModel.from_registry(str(tmp_path), "lab/net", "v2")
+    model = ModelRegistry(spark, str(tmp_path)).load("lab/net", "v2").model
     assert (model.name, model.vocabulary.tokens, model.vocabulary.blank) == ("lab/net", ("<pad>", "|", "a"), 0)
     for _ in range(2):
         logits = model.load()(np.array([1000, 9000] * 4, "<i2"))
@@ -74,6 +76,22 @@ def test_networks_are_loaded_once_by_name_and_version(tmp_path, monkeypatch, has
     assert sessions == [(b"weights", [("CUDAExecutionProvider", {"device_id": "0"})] * has_gpu + available[-1:])]
 
 
+def test_each_version_brings_its_own_language_model_and_weights(spark, tmp_path):
+    registry, weights = ModelRegistry(spark, str(tmp_path)), LanguageWeights(0.8, 2.0)
+    registry.save(MODEL, "1")
+    registry.save(MODEL, "2", frame(spark, [("<unk>", 1, -7.0, None), ("ab", 1, -1.0, -0.5)], schemas.LM_NGRAMS), weights)
+    second = registry.load(MODEL.name, "2")
+    assert (second.model, second.language_model.lookup("ab"), second.weights) == (MODEL, (-1.0, -0.5), weights)
+    assert registry.load(MODEL.name, "1") == (MODEL, None, LanguageWeights())
+
+    (tmp_path / MODEL.name / "1" / "lm.arpa").write_text("-7\t<unk>\n-2\tcd\n")
+    assert registry.load(MODEL.name, "1").language_model.lookup("cd") == (-2.0, 0.0)
+    with pytest.raises(FileExistsError):
+        registry.save(MODEL, "1")
+    with pytest.raises(FileNotFoundError):
+        registry.load(MODEL.name, "3")
+
+
 def test_webrtc_gets_a_detector_per_level_and_recording(monkeypatch):
     class Vad:
         def __init__(self, level):

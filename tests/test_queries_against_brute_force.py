@@ -13,6 +13,9 @@ from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql, stored_rows
 from voxmill.queries import audio, decoding, ingest_sql, language, reports, streams, transcription
 
+# Two prefixes at the beam's cut can be one rounding error apart. Which one stays moves the confidence a little.
+NATIVE_TOLERANCES = {"start_time": 1e-9, "end_time": 1e-9, "confidence": 0.02}
+
 
 def md5(content) -> str:
     return hashlib.md5(content).hexdigest()
@@ -62,7 +65,8 @@ class Sample:
         ]
         for clip, ideal in zip(found, expected):
             for name, tolerance in (("start_time", 0.15), ("end_time", 0.15), ("confidence", 0.1)):
-                assert clip[name] == pytest.approx(ideal[name], abs=1e-9 if path in self.natives else tolerance)
+                allowed = NATIVE_TOLERANCES[name] if path in self.natives else tolerance
+                assert clip[name] == pytest.approx(ideal[name], abs=allowed)
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +74,13 @@ def sample(tables):
     return Sample(tables)
 
 
+def assert_same_clips(found, expected: dict[str, list[dict]]) -> None:
+    """Clips of native files, against those of each path."""
+    found, wanted = records(found), [dict(path=path) | without_words(clip) for path in expected for clip in expected[path]]
+    assert_same_rows(found, wanted, NATIVE_TOLERANCES["confidence"])
+    assert_same_rows(*([row | {"confidence": None} for row in rows] for rows in (found, wanted)))
+
+
 def grouped(rows, name: str) -> dict:
     groups = defaultdict(list)
     for row in records(rows):
@@ -233,14 +244,24 @@ def test_clips_from_acoustic_scores(spark, tables, sample):
 
 
 def test_transcribing(spark, tables, sample):
-    expected = [dict(path=path) | without_words(clip) for path in sample.natives for clip in sample.clips[path]]
-    assert_same_rows(transcription.transcribe_recordings(spark, tables), expected)
+    clips = {path: sample.clips[path] for path in sample.natives}
+    assert_same_clips(transcription.transcribe_recordings(spark, tables), clips)
 
 
 def test_transcribing_with_language_model(spark, tables, sample):
     clips = brute_force.transcribe(sample.natives, sample.model_tokens, reward=sample.reward)
-    expected = [dict(path=path) | without_words(clip) for path in clips for clip in clips[path]]
-    assert_same_rows(transcription.transcribe_recordings_with_lm(spark, tables), expected)
+    assert_same_clips(transcription.transcribe_recordings_with_lm(spark, tables), clips)
+
+
+def test_transcribing_with_saved_versions_of_a_model(spark, tables, sample):
+    reward = brute_force.WordReward(sample.rows("lm_ngrams"), sample.tokens, 0.8, 2.0)
+    versions = {
+        "1": {path: sample.clips[path] for path in sample.natives},
+        "2": brute_force.transcribe(sample.natives, sample.model_tokens, reward=reward),
+    }
+    found = transcription.transcribe_with_packaged_model(spark, tables)
+    for version, clips in versions.items():
+        assert_same_clips(found.where(found.model_version == version).drop("model_version"), clips)
 
 
 def test_word_timings(spark, tables, sample):
@@ -344,7 +365,7 @@ def test_language_detector_is_accurate_on_held_out_text(spark, tables, sample):
     assert sum(hits) >= 0.9 * len(hits)
 
 
-def test_missing_languages_follow_the_votes_of_their_words(spark, tables, sample):
+def assert_languages_follow_the_votes_of_their_words(tagged: list[dict], sample: Sample) -> None:
     clips, occurrences = sample.rows("clips"), defaultdict(Counter)
     for row in clips:
         for word in (row["transcript"] or "").lower().split() if row["language_isreliable"] and row["language"] else []:
@@ -352,10 +373,27 @@ def test_missing_languages_follow_the_votes_of_their_words(spark, tables, sample
     leaders = {word: counts.most_common(2) + [(None, 0)] for word, counts in occurrences.items()}
     vote = {word: leading[0][0] for word, leading in leaders.items() if leading[0][1] > leading[1][1]}
 
-    found = records(language.tag_missing_languages(spark, tables))
+    votes = [[vote[word] for word in row["transcript"].lower().split() if word in vote] for row in tagged]
+    hits = [row["language"] == cast[0] for row, cast in zip(tagged, votes) if len(cast) >= 5 and len(set(cast)) == 1]
+    assert sum(hits) >= 0.95 * len(hits)
+
+
+def test_tagging_missing_languages(spark, tables, sample):
+    found, clips = records(language.tag_missing_languages(spark, tables)), sample.rows("clips")
     untagged = [row["transcript"] for row in clips if row["language"] is None and (row["transcript"] or "").strip()]
     assert sorted(row["transcript"] for row in found) == sorted(untagged)
     assert all(None not in row.values() for row in found)
-    votes = [[vote[word] for word in row["transcript"].lower().split() if word in vote] for row in found]
-    hits = [row["language"] == cast[0] for row, cast in zip(found, votes) if len(cast) >= 5 and len(set(cast)) == 1]
-    assert sum(hits) >= 0.95 * len(hits)
+    assert_languages_follow_the_votes_of_their_words(found, sample)
+
+
+def test_retagging_a_corpus_changes_only_the_verdicts_of_untagged_clips(spark, tables, sample):
+    def is_untagged(row: dict) -> bool:
+        return row["language"] in (None, "und") and bool((row["transcript"] or "").strip())
+
+    clips = sample.rows("clips")
+    found = Counter(tuple(row.items()) for row in records(language.retag_corpus_languages(spark, tables)))
+    unchanged = Counter(tuple(row.items()) for row in clips if not is_untagged(row))
+    tagged = list((found - unchanged).elements())
+    assert unchanged <= found and all(value is not None for row in tagged for _, value in row[-3:])
+    assert Counter(row[:-3] for row in tagged) == Counter(tuple(row.items())[:-3] for row in filter(is_untagged, clips))
+    assert_languages_follow_the_votes_of_their_words(list(map(dict, tagged)), sample)

@@ -39,6 +39,7 @@ STATEMENTS = {
     dataset.read_manifest_files: dataset_sql.MANIFEST_RECORDS,
     dataset.summarize_manifest_files: dataset_sql.MANIFEST_SUMMARIES,
     dataset.deduplicate_manifest_files: dataset_sql.DEDUPLICATED_MANIFESTS,
+    dataset.import_manifests: dataset_sql.IMPORTED_CLIPS,
     reports.corpus_hours_report: reports_sql.CORPUS_HOURS,
     reports.corpus_progress_report: reports_sql.CORPUS_PROGRESS,
     reports.channel_hours_report: reports_sql.CHANNEL_HOURS,

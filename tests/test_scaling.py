@@ -1,6 +1,7 @@
 """The properties that let the jobs run on a large cluster: their plans, hot keys, lost tasks and scratch data."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import MODEL, frame, media, records, speech, tuples, wav, write_files
+from tests.support import MODEL, clip_files, frame, media, records, speech, tuples, wav, write_files
 from voxmill.models.codecs import WavCodec
 from voxmill.operators.comparison import compare_transcripts
 from voxmill.operators.media import select_files
@@ -17,11 +18,13 @@ from voxmill.operators.recognition import Recognizer, recognize
 from voxmill.operators.reports import repeated_audio
 from voxmill.operators.rows import OrderedRows
 from voxmill.operators.timelines import language_runs, speech_coverage
+from voxmill.plans.audio_exports import export_speech
 from voxmill.queries import audio, dataset, decoding, ingest, reports
 from voxmill.scratch import CHECKPOINT_SETTING, materialize, scratch_location, scratch_scope
 from voxmill.session import concurrently
-from voxmill.sources.audio_files import ClipFolder, write_recognized
+from voxmill.sources.audio_files import ClipFolder, write_normalized, write_recognized
 from voxmill.sources.media_tree import list_files
+from voxmill.sources.quarantine import Quarantine
 
 SPANS = "audio_source_id bigint, start_time double, end_time double, transcript string"
 
@@ -64,9 +67,10 @@ def test_scans_skip_the_columns_that_a_job_does_not_need(spark, tables, capsys,
     assert schemas_read and all(unneeded not in schema for schema in schemas_read)
 
 
-def test_the_quality_filter_reaches_the_scan(spark, tables, capsys):
+def test_the_quality_and_model_filters_reach_the_scan(spark, tables, capsys):
     plan = plan_of(dataset.good_clips(spark, tables), capsys)
     assert re.search(r"PushedFilters: .*EqualTo\(language,en\).*GreaterThan\(confidence,0.5\)", plan)
+    assert re.search(r"PushedFilters: .*\(model_name,LAB/ASR-BASE\), LessThanOrEqual\(model_name,lab/asr-base\)", plan)
 
 
 @pytest.mark.parametrize("hot_key", [50, None])
@@ -138,15 +142,34 @@ def test_one_long_recording_is_decoded_by_many_tasks(spark, as_if_large):
     assert len({task for _, task in found}) > 4
 
 
-def test_listed_files_give_the_same_clips_without_shuffling_audio(spark, tmp_path, capsys):
+def test_listed_files_and_contents_give_the_same_clips_without_shuffling_audio(spark, tmp_path, capsys):
     files = {"a.wav": wav(speech("ab cd", "dc ba", rate=44100), 44100), "bad.wav": b""}
     write_files(tmp_path, files)
-    listed = recognize(list_files(spark, str(tmp_path)), Recognizer(MODEL), keep_audio=True)
-    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(listed, capsys))
-    assert shuffled and all("pcm" not in columns for columns in shuffled)
-    held = recognize(media(spark, files), Recognizer(MODEL), keep_audio=True)
-    columns = ["segment_idx", "lead_in", "pcm", "clips", "problem"]
-    assert tuples(listed, *columns) == tuples(held, *columns)
+    listed = recognize(list_files(spark, str(tmp_path)), Recognizer(MODEL))
+    decoded_whole = recognize(list_files(spark, str(tmp_path)), Recognizer(MODEL, codec=WavCodec(reads_ranges=False)))
+    columns = ["segment_idx", "clips", "problem"]
+    for segments in listed, decoded_whole, recognize(media(spark, files), Recognizer(MODEL)):
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(segments, capsys))
+        assert shuffled and not re.search("pcm|content|logits", str(shuffled))
+        assert tuples(segments, *columns) == tuples(listed, *columns)
+
+
+def test_many_tasks_convert_listed_files_and_read_written_clips_back(spark, tmp_path):
+    def open_noting_the_task(file):
+        task = TaskContext.get()
+        (tmp_path / f"opened-{task.stageId()}-{task.partitionId()}").touch()
+        return WavCodec().open(file)
+
+    def tasks_per_stage() -> list[int]:
+        return list(Counter(note.name.split("-")[1] for note in tmp_path.glob("opened-*")).values())
+
+    write_files(tmp_path / "in", {f"{n}.wav": wav(speech("ab " * n)) for n in range(2, 30)})
+    files = list_files(spark, str(tmp_path / "in")).coalesce(1)
+    noting = SimpleNamespace(extension=".wav", open=open_noting_the_task, encode=WavCodec().encode)
+    write_normalized(files, str(tmp_path / "native"), noting)
+    folder, quarantine = ClipFolder(str(tmp_path / "clips"), noting), Quarantine(spark, str(tmp_path / "bad"))
+    export_speech(files, folder, str(tmp_path / "clips.tsv"), quarantine)
+    assert len(tasks_per_stage()) == 2 and min(tasks_per_stage()) >= min(spark.sparkContext.defaultParallelism, 2)
 
 
 @pytest.mark.parametrize("limit", [0, 1000])
@@ -158,17 +181,17 @@ def test_wanted_paths_are_broadcast_only_within_their_limit(spark, as_if_large,
 
 
 def test_a_task_that_dies_after_writing_some_clips_is_simply_run_again(spark, tmp_path):
-    def encode(pcm: bytes) -> bytes:
-        if TaskContext.get().attemptNumber() == 0 and list(tmp_path.glob("*.wav")):
+    def encode(blocks, n_samples):
+        if TaskContext.get().attemptNumber() == 0 and list(tmp_path.rglob("*.wav")):
             (tmp_path / "died").touch()
             raise ConnectionError("the executor is lost")
-        return WavCodec().encode(pcm)
+        return WavCodec().encode(blocks, n_samples)
 
     texts = ["ab ab", "cd cd", "ba ba"]
-    segments = recognize(media(spark, {"talk": wav(speech(*texts))}), Recognizer(MODEL), keep_audio=True)
+    segments = recognize(media(spark, {"talk": wav(speech(*texts))}), Recognizer(MODEL)).coalesce(1)
     clips = write_recognized(segments, ClipFolder(str(tmp_path), SimpleNamespace(extension=".wav", encode=encode)))
     assert tuples(clips, "segment_idx", "transcript") == list(enumerate(texts))
-    assert {file.name for file in tmp_path.iterdir()} == {"died", *(row["clip_id"] for row in records(clips))}
+    assert (tmp_path / "died").exists() and clip_files(tmp_path).keys() == {row["clip_id"] for row in records(clips)}
 
 
 def test_scratch_data_goes_to_the_shared_folder_and_a_scope_removes_only_its_own(spark, tmp_path, configure):

@@ -1,6 +1,9 @@
 """Streaming jobs fed in several deliveries, with a restart after each and a crash that replays a batch."""
 
+import os
 from datetime import timedelta
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,6 +29,7 @@ from voxmill import schemas
 from voxmill.operators.recognition import Recognizer
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.inputs import stream_files
+from voxmill.sources.tables import AppendTable, SnapshotTable
 from voxmill.streaming.dataset import GoodClips, LanguageHours
 from voxmill.streaming.ingest import CatalogUpdates, DownloadQueue
 from voxmill.streaming.recognition import DecodedClips, DecodingThroughput, MediaTranscripts
@@ -105,8 +109,9 @@ def test_each_file_is_transcribed_once(spark, folder, deliver):
     assert tuples(job.quarantine.read(), "source", "problem") == [("empty.wav", "unreadable")]
 
 
-def test_late_frames_revise_segments_and_punctual_ones_only_add(spark, folder, deliver):
-    job, rows = SpeechSegments(spark, folder, block_words=2), voice_frames()
+@pytest.mark.parametrize("memory", [{}, {"recent_frames": 0, "idle_batches": 1}], ids=["recent", "history"])
+def test_late_frames_revise_segments_and_punctual_ones_only_add(spark, folder, deliver, memory):
+    job, rows = SpeechSegments(spark, folder, block_words=2, **memory), voice_frames()
     late, punctual = rows[: len(rows) // 10], rows[len(rows) // 10 :]
     deliveries = [[row for row in punctual if (row["frame_idx"] < 1500) == early] for early in (True, False)]
     seen = []
@@ -183,3 +188,65 @@ def test_the_clips_of_a_corpus_can_be_followed(spark, folder, tmp_path, catalog)
             assert tuples(job.result(), "model_name", "language", "n_clips") == [("lab/asr-base", "cy", n_clips)]
     finally:
         query.stop()
+
+
+def test_a_file_in_which_a_segment_fails_gives_no_clips(spark, folder, deliver):
+    score = MODEL.load()
+    fragile = SimpleNamespace(**vars(MODEL), load=lambda: lambda samples: score(samples) if len(samples) < 20_000 else [])
+    files = [("mixed.wav", NOON, wav(speech("ab ab", "cd " * 10))), ("short.wav", NOON, wav(speech("ab ab")))]
+    job = MediaTranscripts(spark, folder, Recognizer(fragile))
+    assert tuples(deliver(job, schemas.MEDIA_FILES, files), "path") == [("short.wav",)]
+    assert tuples(job.quarantine.read(), "source", "position", "problem") == [("mixed.wav", 1, "failed")]
+
+
+@pytest.mark.parametrize("sizes", [[10], [3, 7]])
+def test_hours_do_not_depend_on_batching(spark, folder, deliver, catalog, sizes):
+    job = LanguageHours(spark, folder, catalog)
+    for size in sizes:
+        deliver(job, schemas.CLIPS, [clip(1, duration=0.1)] * size)
+    assert tuples(job.result(), "seconds", "hms") == [(1.0, "0:00:01")]
+
+
+@pytest.mark.parametrize("name", ["queue", "catalog", "good clips", "segments"])
+def test_a_batch_reads_no_more_as_the_history_grows(spark, folder, tmp_path, catalog, monkeypatch, name):
+    """Every batch brings as many new videos, clips or frames as the one before."""
+    channels, archived = frame(spark, [("news",)], "channel_name string"), frame(spark, [], schemas.ARCHIVE_LINES)
+    job, schema, row = {
+        "queue": (DownloadQueue(spark, folder, channels, archived), schemas.CHANNEL_VIDEOS, lambda n: ("news", f"v{n}")),
+        "catalog": (CatalogUpdates(Corpus(spark, folder)), schemas.MEDIA_FILES, lambda n: (f"/a/v{n}__T.wav",)),
+        "good clips": (GoodClips(spark, folder, catalog, "lab/asr-base"), schemas.CLIPS, lambda n: clip(1, n, n + 1)),
+        "segments": (SpeechSegments(spark, folder, recent_frames=64), schemas.VOICE_FRAMES, lambda n: (1, n, n % 64 < 32)),
+    }[name]
+    (tmp_path / "inbox").mkdir()
+    for number in range(6):
+        rows = list(map(row, range(128 * number, 128 * (number + 1))))
+        pq.write_table(arrow_table(rows, schema), tmp_path / "inbox" / f"{number}.parquet")
+        os.utime(tmp_path / "inbox" / f"{number}.parquet", (NOON.timestamp() + number,) * 2)
+
+    store, scan, read = job.store, AppendTable._scan, []
+
+    def noting_scan(table, location, columns):
+        read[-1] += Path(location.removeprefix("file:")).rglob("part-*.parquet")
+        return scan(table, location, columns)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(job, "store", lambda *batch: read.append([]) or store(*batch))
+        for kind in AppendTable, SnapshotTable:
+            patch.setattr(kind, "_scan", noting_scan)
+        one_by_one = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+        job.start(one_by_one, interval=None).awaitTermination()
+
+    costs = [(len({it.parent for it in files}), sum(pq.read_metadata(it).num_rows for it in files)) for files in read]
+    assert len(costs) == 6 and len(set(costs[2:])) == 1
+    assert job.result().count() == (12 if name == "segments" else 6 * 128)
+
+
+def test_compacting_the_catalog_changes_no_row(spark, tmp_path, deliver):
+    corpus, rows = Corpus(spark, str(tmp_path / "corpus")), []
+    for number, names in enumerate(["ab", "bc", "ad"]):
+        files = [(f"/{number}/{name}__T.wav", NOON, b"") for name in names]
+        after = deliver(CatalogUpdates(corpus, compact_every=2), schemas.MEDIA_FILES, files, crash=number == 1)
+        earlier, rows = rows, tuples(after, "audio_id", "source_id", "date_added")
+        assert rows[: len(earlier)] == earlier
+    assert tuples(after, "source_id", "source_channel") == [("a", "2"), ("b", "1"), ("c", "1"), ("d", "2")]
+    assert len({row[0] for row in rows}) == 4 and corpus.catalog.version() > 0

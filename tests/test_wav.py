@@ -48,9 +48,8 @@ def test_a_cut_file_keeps_its_whole_samples():
         SOUND[:20] + struct.pack("<H", 3) + SOUND[22:],
         SOUND[:22] + struct.pack("<H", 0) + SOUND[24:],
         SOUND[:24] + struct.pack("<I", 0) + SOUND[28:],
-        SOUND[:24] + struct.pack("<I", 2**30) + SOUND[28:],
     ],
-    ids=["empty", "text", "cut format", "cut header", "no format", "float", "no channel", "no rate", "absurd rate"],
+    ids=["empty", "text", "cut format", "cut header", "no format", "float", "no channel", "no rate"],
 )
 def test_damaged_files_are_refused_with_a_reason(content):
     with pytest.raises(UnusableAudio, match=r"\w+"):
@@ -61,7 +60,8 @@ def test_no_damage_to_a_header_byte_causes_any_other_error():
     content = wav(tone(400, 0.05))
     for position, value in itertools.product(range(44), [0, 1, 11, 129, 255]):
         with suppress(UnusableAudio):
-            assert len(converted(content[:position] + bytes([value]) + content[position + 1 :])) <= 16 * len(content)
+            damaged = content[:position] + bytes([value]) + content[position + 1 :]
+            assert len(converted(damaged)) == native_length(open_wav(io.BytesIO(damaged)))
 
 
 @pytest.mark.parametrize("width", [1, 2, 3, 4])
@@ -70,7 +70,7 @@ def test_every_sample_width_is_scaled_to_sixteen_bits(width):
     assert converted(wav(samples, width=width)).tolist() == samples
 
 
-@pytest.mark.parametrize("rate", [8000, 11025, 22050, 32000, 44100, 48000, 15999])
+@pytest.mark.parametrize("rate", [8000, 11025, 22050, 32000, 44100, 48000, 15999, 100_003, 1_000_000])
 @pytest.mark.parametrize("hz", [300, 3500])
 def test_speech_tones_keep_their_amplitude_and_timing(rate, hz):
     samples = converted(wav(tone(hz, 1.0, rate, 10000), rate))
@@ -78,12 +78,14 @@ def test_speech_tones_keep_their_amplitude_and_timing(rate, hz):
     assert np.abs(samples - tone(hz, 1.0, amplitude=10000))[200:-200].max() < 20
 
 
-@pytest.mark.parametrize(("rate", "hz", "ghost_hz"), [(8000, 3500, 4500), (48000, 9000, 7000), (44100, 13000, 3000)])
+@pytest.mark.parametrize(
+    ("rate", "hz", "ghost_hz"), [(8000, 3500, 4500), (48000, 9000, 7000), (44100, 13000, 3000), (100_003, 13000, 3000)]
+)
 def test_images_and_aliases_fall_by_sixty_decibels(rate, hz, ghost_hz):
     assert amplitude_at(converted(wav(tone(hz, 1.0, rate, 20000), rate)), ghost_hz) < 20
 
 
-@pytest.mark.parametrize("rate", [8000, 16000, 44100])
+@pytest.mark.parametrize("rate", [800, 8000, 16000, 44100, 100_003])
 def test_any_range_converts_to_the_same_samples_as_the_whole(rate):
     content = wav(np.random.default_rng(0).uniform(-32768, 32767, (rate // 4, 2)), rate, width=3)
     whole, reader = converted(content), open_wav(io.BytesIO(content))
@@ -93,4 +95,20 @@ def test_any_range_converts_to_the_same_samples_as_the_whole(rate):
 
 def test_written_files_open_in_other_readers():
     samples = np.arange(-500, 500, dtype="<i2")
-    assert np.array_equal(wav_samples(WavCodec().encode(samples.tobytes())), samples)
+    assert np.array_equal(wav_samples(b"".join(WavCodec().encode([samples.tobytes()], 1000))), samples)
+
+
+def test_very_low_and_very_high_rates_are_converted():
+    slow = converted(wav(tone(100, 1.0, 800, 10000), 800))
+    assert np.abs(slow - tone(100, 1.0, amplitude=10000))[1000:-1000].max() < 20
+    # At this rate one output sample needs more taps than are held at once.
+    assert converted(wav(np.full(500_000, 1000), 2**30))[3] == pytest.approx(1000, abs=80)
+
+
+def test_audio_too_long_for_riff_is_written_and_read_as_rf64(monkeypatch):
+    samples = np.arange(-500, 500, dtype="<i2")
+    monkeypatch.setattr("voxmill.kernels.wav._MAX_RIFF_BYTES", 2000)
+    content = b"".join(WavCodec().encode([samples.tobytes()], 1000))
+    assert content[:4] + content[8:16] == b"RF64WAVEds64"
+    assert struct.unpack("<QQQ", content[20:44]) == (len(content) - 8, 2000, 1000)
+    assert np.array_equal(converted(content + b"LIST\0\0\0\0"), samples)

@@ -6,29 +6,31 @@ import posixpath
 from argparse import ArgumentParser, Namespace
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill import schemas
 from voxmill.functions.tokens import ClipLimits
-from voxmill.models.acoustic import AcousticModel, OnnxModel, ToneModel
+from voxmill.models.acoustic import ToneModel
 from voxmill.models.codecs import Mp3Codec, WavCodec
-from voxmill.models.ngrams import LanguageWeights, NgramModel
-from voxmill.models.voice import LoudnessDetector, WebRtcDetector
+from voxmill.models.ngrams import NgramModel
+from voxmill.models.packages import ModelPackage, ModelRegistry
+from voxmill.models.voice import AdaptiveDetector, LoudnessDetector, VoiceDetector, WebRtcDetector
 from voxmill.operators import reports
+from voxmill.operators.alignment import clip_rows, clip_word_rows
 from voxmill.operators.audit import audit_store
 from voxmill.operators.catalog import downloads_only
 from voxmill.operators.clips import QualityBar, clips_for_model
-from voxmill.operators.decoding import BeamSearch
 from voxmill.operators.downloads import Site
-from voxmill.operators.recognition import Recognizer
-from voxmill.plans import publishing
-from voxmill.plans.audio_exports import export_speech
+from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer
+from voxmill.plans import importing, publishing
+from voxmill.plans.audio_exports import export_speech, split_files
 from voxmill.plans.build import build_corpus
 from voxmill.plans.ingest import read_channels
-from voxmill.plans.languages import train_language_detector
-from voxmill.plans.transcription import transcribe_files
+from voxmill.plans.languages import retag_corpus, train_language_detector
+from voxmill.plans.transcription import recognize_files
 from voxmill.session import create_session
 from voxmill.sources.arpa import read_arpa
 from voxmill.sources.audio_files import ClipFolder
@@ -69,8 +71,12 @@ STREAM_INPUTS = {
 _SHOWN_ROWS = 200
 
 
-def _show(rows: DataFrame) -> None:
-    rows.orderBy(*rows.columns[:2]).show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Save all rows as a tab-separated table, or without a place for it print the first ones."""
+    if output:
+        write_manifest(rows, output)
+    else:
+        rows.orderBy(*rows.columns[:2]).show(_SHOWN_ROWS, truncate=False)
 
 
 def _site(options: Namespace) -> Site:
@@ -85,23 +91,25 @@ def _limits(options: Namespace) -> ClipLimits:
     return ClipLimits(options.max_words, options.max_seconds)
 
 
-def _acoustic_model(spark: SparkSession, options: Namespace) -> AcousticModel:
+def _detector(spark: SparkSession, options: Namespace) -> VoiceDetector:
+    return DETECTORS.get(options.detector) or AdaptiveDetector.load(spark, options.detector)
+
+
+def _package(spark: SparkSession, options: Namespace) -> ModelPackage:
     if options.registry:
-        return OnnxModel.from_registry(options.registry, options.model, options.model_version)
+        return ModelRegistry(spark, options.registry).load(options.model, options.model_version)
     if not options.tone_tokens:
         raise SystemExit("this needs an acoustic model: give --registry or --tone-tokens")
-    return ToneModel.from_table(options.model, spark.read.schema(schemas.MODEL_TOKENS).parquet(options.tone_tokens))
+    tokens = spark.read.schema(schemas.MODEL_TOKENS).parquet(options.tone_tokens)
+    return ModelPackage(ToneModel.from_table(options.model, tokens))
 
 
 def _recognizer(spark: SparkSession, options: Namespace) -> Recognizer:
-    ngrams = NgramModel.from_table(read_arpa(spark, options.arpa)) if options.arpa else None
-    return Recognizer(
-        _acoustic_model(spark, options),
-        detector=DETECTORS[options.detector],
-        search=BeamSearch(language_model=ngrams, weights=LanguageWeights(options.alpha, options.beta)),
-        limits=_limits(options),
-        codec=CODECS[options.format],
-    )
+    model, ngrams, weights = _package(spark, options)
+    ngrams = NgramModel.from_table(read_arpa(spark, options.arpa)) if options.arpa else ngrams
+    chosen = {name: value for name in ("alpha", "beta") if (value := getattr(options, name)) is not None}
+    settings = {"detector": _detector(spark, options), "limits": _limits(options), "codec": CODECS[options.format]}
+    return Recognizer.of(ModelPackage(model, ngrams, replace(weights, **chosen)), **settings)
 
 
 def _media(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -140,6 +148,12 @@ def import_tables(spark: SparkSession, options: Namespace) -> None:
         corpus.import_tables(*(read(spark, options.source, name) for name in ("audio_files", "clips")))
 
 
+def import_manifests(spark: SparkSession, options: Namespace) -> None:
+    """Store the records of manifests as a model's clips, cataloguing the recordings that are new."""
+    corpus = Corpus(spark, options.corpus).create()
+    print("New clips:", importing.import_manifests(corpus, options.manifests, options.model, options.by_line).count())
+
+
 def learn_languages(spark: SparkSession, options: Namespace) -> None:
     """Train the corpus's language detector on a Parquet table of (transcript, language)."""
     examples = spark.read.parquet(options.examples).withColumn("language_isreliable", F.lit(True))
@@ -147,6 +161,11 @@ def learn_languages(spark: SparkSession, options: Namespace) -> None:
     print("Languages:", " ".join(detector.languages))
 
 
+def retag(spark: SparkSession, options: Namespace) -> None:
+    """Tag the stored clips whose language is missing or undetermined, and publish a model again."""
+    _show(retag_corpus(Corpus(spark, options.corpus), options.model, _bar(options)))
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Replace a model's three manifests and its hours report."""
     _show(publishing.publish(Corpus(spark, options.corpus), options.model, _bar(options)))
@@ -156,10 +175,7 @@ def report(spark: SparkSession, options: Namespace) -> None:
     """Show the start of a report on a model's clips, or save all of it."""
     corpus = Corpus(spark, options.corpus)
     rows = REPORTS[options.report](clips_for_model(corpus.clips.read(), options.model), corpus.catalog.read())
-    if options.output:
-        write_manifest(rows, options.output)
-    else:
-        _show(rows)
+    _show(rows, options.output)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -168,38 +184,41 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def transcribe(spark: SparkSession, options: Namespace) -> None:
-    """List the timed clips of the audio files in any folder, without a corpus."""
+    """List the timed clips of the audio files in any folder, and the times of their words, without a corpus."""
     quarantine = Quarantine(spark, f"{options.output}/quarantine")
-    clips = transcribe_files(_media(spark, options), _recognizer(spark, options), quarantine)
-    write_manifest(clips, f"{options.output}/transcripts.tsv")
+    segments = recognize_files(_media(spark, options), _recognizer(spark, options), quarantine)
+    write_manifest(clip_rows(segments, FILE_SEGMENT_KEY), f"{options.output}/transcripts.tsv")
+    write_manifest(clip_word_rows(segments, FILE_SEGMENT_KEY), f"{options.output}/words.tsv")
 
 
 def split(spark: SparkSession, options: Namespace) -> None:
     """Cut the speech of the audio files in any folder into clips without transcripts, for pre-training."""
-    export_speech(
-        _media(spark, options),
-        ClipFolder(Storage(spark).qualify(f"{options.output}/clips"), CODECS[options.clip_format]),
-        f"{options.output}/clips.tsv",
-        Quarantine(spark, f"{options.output}/quarantine"),
-        DETECTORS[options.detector],
-        codec=CODECS[options.format],
-        convert=True,
-    )
+    media, quarantine = _media(spark, options), Quarantine(spark, f"{options.output}/quarantine")
+    settings = {"detector": _detector(spark, options), "codec": CODECS[options.format], "convert": True}
+    if options.intervals_only:
+        write_manifest(split_files(media, quarantine, **settings), f"{options.output}/intervals.tsv")
+    else:
+        folder = ClipFolder(Storage(spark).qualify(f"{options.output}/clips"), CODECS[options.clip_format])
+        export_speech(media, folder, f"{options.output}/clips.tsv", quarantine, **settings)
 
 
 def summarize(spark: SparkSession, options: Namespace) -> None:
     """Report the clips and duration of manifests, in total and per language."""
     if options.quarantine:
         quarantine = Quarantine(spark, options.quarantine)
-        _show(publishing.summarize_manifests(spark, options.manifests, quarantine, options.languages))
+        rows = publishing.summarize_manifests(spark, options.manifests, quarantine, options.languages, options.by_line)
+    elif options.by_line:
+        raise SystemExit("--by-line needs a --quarantine for the invalid lines")
     else:
-        _show(reports.duration_summary(read_manifests(spark, options.manifests), options.languages, by=["file_path"]))
+        rows = reports.duration_summary(read_manifests(spark, options.manifests), options.languages, by=["file_path"])
+    _show(rows, options.output)
 
 
 def deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Write, beside each manifest, one with only the first record of each clip id."""
-    staging = posixpath.dirname(options.quarantine)
-    _show(publishing.deduplicate_manifests(spark, options.manifests, Quarantine(spark, options.quarantine), staging))
+    quarantine, staging = Quarantine(spark, options.quarantine), posixpath.dirname(options.quarantine)
+    written = publishing.deduplicate_manifests(spark, options.manifests, quarantine, staging, options.by_line)
+    _show(written, options.output)
 
 
 def _streaming_job(corpus: Corpus, options: Namespace) -> StreamingJob:
@@ -215,7 +234,7 @@ def _streaming_job(corpus: Corpus, options: Namespace) -> StreamingJob:
         case "segments":
             return SpeechSegments(spark, folder)
         case "clips":
-            return DecodedClips(spark, folder, _acoustic_model(spark, options).vocabulary, _limits(options))
+            return DecodedClips(spark, folder, _package(spark, options).model.vocabulary, _limits(options))
         case "throughput":
             return DecodingThroughput(spark, folder)
         case "hours":
@@ -240,20 +259,25 @@ def _shared_options() -> dict[str, ArgumentParser]:
     groups["folders"].add_argument("media", help="a folder with audio files at any depth")
     groups["folders"].add_argument("output", help="the folder for the results")
     groups["model"].add_argument("--model", required=True, help="the model's name, such as lab/asr-base")
+    groups["saving"].add_argument("--output", help="save the whole answer here instead of printing its start")
+
+    add = groups["manifests"].add_argument
+    add("manifests", nargs="+", help="files, folders of part files, or patterns")
+    add("--by-line", action="store_true", help="no record spans lines: split large files and confine damage")
 
     add = groups["audio"].add_argument
     add("--format", choices=CODECS, default="wav", help="the format of the recordings")
     add("--clip-format", choices=CODECS, default="wav", help="the format of the clips that are written")
-    add("--detector", choices=DETECTORS, default="loudness", help="the voice detector")
+    add("--detector", default="loudness", help="loudness, webrtc, or the file of a saved adaptive voice detector")
 
     weights = groups["speech"].add_mutually_exclusive_group()
-    weights.add_argument("--registry", help="a shared folder of ONNX models, as <name>/<version>/model.onnx")
+    weights.add_argument("--registry", help="a shared folder of models, as <name>/<version>")
     weights.add_argument("--tone-tokens", help="a Parquet table of tokens and pitches, to use the tone model")
     add = groups["speech"].add_argument
     add("--model-version", default="main")
-    add("--arpa", help="an n-gram model in ARPA format to guide the decoder")
-    add("--alpha", type=float, default=LanguageWeights.alpha, help="the weight of the n-gram model")
-    add("--beta", type=float, default=LanguageWeights.beta, help="the reward per word")
+    add("--arpa", help="an n-gram model in ARPA format to guide the decoder, instead of the model's own")
+    add("--alpha", type=float, help="the weight of the n-gram model, instead of the model's own")
+    add("--beta", type=float, help="the reward per word, instead of the model's own")
     add("--max-words", type=int, default=ClipLimits.max_words, help="the most words in a clip")
     add("--max-seconds", type=float, default=ClipLimits.max_seconds, help="how late in a clip a word may start")
 
@@ -289,11 +313,12 @@ def create_parser() -> ArgumentParser:
     add = command(learn_languages, "corpus")
     add("--examples", required=True)
 
+    command(import_manifests, "corpus", "manifests", "model")
+    command(retag, "corpus", "model", "bar")
     command(publish, "corpus", "model", "bar")
 
-    add = command(report, "corpus", "model")
+    add = command(report, "corpus", "model", "saving")
     add("report", choices=REPORTS)
-    add("--output", help="where to save it as a tab-separated table")
 
     add = command(query, "corpus")
     add("sql")
@@ -301,20 +326,20 @@ def create_parser() -> ArgumentParser:
     add("--output", required=True)
 
     command(transcribe, "folders", "model", "speech", "audio")
-    command(split, "folders", "audio")
+
+    add = command(split, "folders", "audio")
+    add("--intervals-only", action="store_true", help="list where the speech is, and write no audio")
 
     add = command(stream, "corpus", "model", "speech", "audio", "site", "bar")
     add("job", choices=STREAM_INPUTS)
     add("inbox", help="the folder in which the input arrives")
     add("--interval", help='keep looking for input this often, such as "1 minute"; without it, catch up and stop')
 
-    add = command(summarize)
-    add("manifests", nargs="+")
+    add = command(summarize, "manifests", "saving")
     add("--languages", nargs="+", default=reports.REPORT_LANGUAGES)
-    add("--quarantine", help="check line by line and set invalid lines aside here, instead of failing on them")
+    add("--quarantine", help="set invalid lines aside here, instead of failing on them")
 
-    add = command(deduplicate)
-    add("manifests", nargs="+")
+    add = command(deduplicate, "manifests", "saving")
     add("--quarantine", required=True, help="where invalid lines go")
     return parser
 

@@ -29,8 +29,10 @@ def _matches(text: Column | str, pattern: str, special: dict[str, str]) -> Colum
 
 def equals_ignoring_ascii_case(text: Column | str, value: str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
-    # The two cheap tests settle nearly all rows without the regular expression.
-    return (text == value) | ((F.octet_length(text) == len(value.encode())) & _matches(text, value, {}))
+    # Every spelling lies between that in capitals and that in small letters, a test that reaches the Parquet scan.
+    is_possible = text.between(value.encode().upper().decode(), value.encode().lower().decode())
+    # The two cheap tests settle nearly all other rows without the regular expression.
+    return is_possible & ((text == value) | ((F.octet_length(text) == len(value.encode())) & _matches(text, value, {})))
 
 
 def like_ignoring_ascii_case(text: Column | str, pattern: str) -> Column:

@@ -9,6 +9,8 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
+_STEPS_AT_ONCE = 4096
+
 
 class WordScorer(Protocol):
     """Rewards a prefix for each word that it finishes."""
@@ -105,17 +107,21 @@ class _Beams:
 def search(
     segments: Sequence[np.ndarray], blank: int, width: int, top_tokens: int, scorer: WordScorer | None = None
 ) -> list[list[Hypothesis]]:
-    """The final beams of each steps-by-tokens matrix of logits, lowest score (best) first."""
+    """The final beams of each steps-by-tokens matrix of logits, lowest score (best) first.
+
+    The beams are carried from one stretch of steps to the next, so a matrix may be a mapped file of any length.
+    """
     if not segments:
         return []
-    lengths = np.array([len(logits) for logits in segments])
-    longest_first = np.argsort(-lengths)
-    starts = (np.cumsum(lengths) - lengths)[longest_first]
-    steps = np.concatenate(segments, dtype=np.float64)
-    if steps.shape[1] > top_tokens:
-        np.put_along_axis(steps, np.argsort(-steps, axis=1, kind="stable")[:, top_tokens:], -np.inf, axis=1)
-    beams = _Beams(len(segments), width, steps.shape[1], blank, scorer)
-    unfinished = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-    for step, n in enumerate(unfinished):
-        beams.advance(steps[starts[:n] + step])
+    longest_first = np.argsort([-len(logits) for logits in segments])
+    ordered = [segments[index] for index in longest_first]
+    beams = _Beams(len(segments), width, ordered[0].shape[1], blank, scorer)
+    for first in range(0, len(ordered[0]), _STEPS_AT_ONCE):
+        stretches = [logits[first : first + _STEPS_AT_ONCE] for logits in ordered]
+        lengths = np.array([len(stretch) for stretch in stretches])
+        starts, steps = np.cumsum(lengths) - lengths, np.concatenate(stretches, dtype=np.float64)
+        if steps.shape[1] > top_tokens:
+            np.put_along_axis(steps, np.argsort(-steps, axis=1, kind="stable")[:, top_tokens:], -np.inf, axis=1)
+        for step, n_unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+            beams.advance(steps[starts[:n_unfinished] + step])
     return [beams.hypotheses(row) for row in np.argsort(longest_first)]

@@ -10,14 +10,19 @@ _STRETCH = 1024
 _BUDGETS = (16.0, 128.0, 1024.0, 8192.0, np.inf)
 
 
+def _on_grid(logits: np.ndarray) -> np.ndarray:
+    return np.rint(np.asarray(logits, np.float64) / _RESOLUTION) * _RESOLUTION
+
+
 def _greedy_states(logits: np.ndarray, tokens: np.ndarray, blank: int) -> np.ndarray | None:
     """The states along the heaviest of all paths, if that path spells the tokens. It usually does."""
-    path = logits.argmax(axis=1)
+    stretches = (logits[start : start + _STRETCH] for start in range(0, len(logits), _STRETCH))
+    path = np.concatenate([_on_grid(stretch).argmax(axis=1) for stretch in stretches])
     begins = (path != blank) & (np.diff(path, prepend=blank) != 0)
     return 2 * np.cumsum(begins) - (path != blank) if np.array_equal(path[begins], tokens) else None
 
 
-def _viterbi_states(losses: np.ndarray, tokens: np.ndarray, blank: int, budget: float) -> np.ndarray | None:
+def _viterbi_states(logits: np.ndarray, tokens: np.ndarray, blank: int, budget: float) -> np.ndarray | None:
     """The states along the path that loses least against each step's best token, if that is within budget.
 
     Losses only grow along a path, so dropping the states that are over budget cannot drop that path. It
@@ -29,8 +34,8 @@ def _viterbi_states(losses: np.ndarray, tokens: np.ndarray, blank: int, budget:
     skip_loss[3::2][tokens[1:] != tokens[:-1]] = 0.0
 
     def forward(low: int, band: np.ndarray, start: int) -> tuple[int, np.ndarray, list]:
-        pointers = []
-        for step_losses in losses[start : start + _STRETCH]:
+        pointers, stretch = [], _on_grid(logits[start : start + _STRETCH])
+        for step_losses in stretch.max(axis=1, keepdims=True) - stretch:
             reached = slice(low, min(low + len(band) + 2, len(labels)))
             entering = np.full((3, len(band) + 2), np.inf)
             entering[0, :-2] = entering[1, 1:-1] = entering[2, 2:] = band
@@ -44,14 +49,14 @@ def _viterbi_states(losses: np.ndarray, tokens: np.ndarray, blank: int, budget:
             low, band = low + int(within[0]), band[within[0] : within[-1] + 1]
         return low, band, pointers
 
-    starts, saved, low, band = range(0, len(losses), _STRETCH), [], 0, np.zeros(1)
+    starts, saved, low, band = range(0, len(logits), _STRETCH), [], 0, np.zeros(1)
     for start in starts:
         saved.append((low, band))
         low, band, pointers = forward(low, band, start)
     endings = [state for state in (len(labels) - 1, len(labels) - 2) if low <= state < low + len(band)]
     if not endings:
         return None
-    states, state = np.empty(len(losses), np.int64), min(endings, key=lambda state: band[state - low])
+    states, state = np.empty(len(logits), np.int64), min(endings, key=lambda state: band[state - low])
     for start, entry in zip(reversed(starts), reversed(saved)):
         pointers = pointers or forward(*entry, start)[2]
         while pointers:
@@ -68,13 +73,13 @@ def peak_steps(logits: np.ndarray, tokens: list[int], blank: int) -> list[int]:
     """
     if not tokens:
         return []
-    tokens, logits = np.array(tokens), np.rint(logits.astype(np.float64) / _RESOLUTION) * _RESOLUTION
+    tokens = np.array(tokens)
     # State 2i + 1 is token i, and the even states are the blanks around the tokens.
     states = _greedy_states(logits, tokens, blank)
     for budget in _BUDGETS:
         if states is None:
-            states = _viterbi_states(logits.max(axis=1, keepdims=True) - logits, tokens, blank, budget)
+            states = _viterbi_states(logits, tokens, blank, budget)
     steps = np.flatnonzero(states % 2)
     owners = states[steps] // 2
-    loudest_first = np.lexsort((-logits[steps, tokens[owners]], owners))
+    loudest_first = np.lexsort((-_on_grid(logits[steps, tokens[owners]]), owners))
     return steps[loudest_first][np.searchsorted(owners, np.arange(len(tokens)))].tolist()

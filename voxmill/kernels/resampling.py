@@ -1,35 +1,49 @@
-"""Conversion to native audio with a polyphase windowed-sinc filter.
+"""Conversion of any sample rate to native audio with a windowed-sinc filter, in bounded memory.
 
-Samples and filter taps are whole numbers small enough for doubles to add without error. Converted audio
-is therefore the same bit for bit whichever range is asked for, and so are the clip ids hashed from it.
+Samples and filter taps are whole numbers, which doubles add without error. Converted audio is therefore the
+same bit for bit whichever range is asked for, and so are the clip ids hashed from it.
 """
 
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cache, lru_cache
 from math import ceil, gcd
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
+from voxmill.kernels.wav import NATIVE, PcmReader
 
 _ZERO_CROSSINGS = 32
 _KAISER_BETA = 7.0
 _TAP_SCALE = 2**18
-# Beyond these lie only damaged headers, which would call for a vast output or a vast filter.
-_CONVERTIBLE_RATES = range(1_000, 768_001)
-_MAX_RATE_DIVISOR = 100_000
+_POINTS_PER_CROSSING = 4096
+# The most input samples, or filter taps, that are in memory at once.
+_VALUES_AT_ONCE = 2**21
+_BLOCK_SAMPLES = 30 * NATIVE.rate
+
+
+def _reach(up: int, down: int) -> int:
+    """How many input samples on either side count towards an output sample."""
+    return ceil(_ZERO_CROSSINGS / min(1.0, up / down))
 
 
 @lru_cache(maxsize=8)
 def _filter_bank(up: int, down: int) -> np.ndarray:
     """A row of taps for each of the ``up`` positions that an output sample can have between two inputs."""
-    cutoff = min(1.0, up / down)
-    reach = ceil(_ZERO_CROSSINGS / cutoff)
+    cutoff, reach = min(1.0, up / down), _reach(up, down)
     distance = np.arange(1 - reach, reach + 1) - np.arange(up)[:, None] / up
     taps = np.sinc(cutoff * distance) * np.i0(_KAISER_BETA * np.sqrt(1 - (distance / reach) ** 2))
     return np.rint(taps * (_TAP_SCALE / taps.sum(axis=1, keepdims=True)))
 
 
+@cache
+def _filter_shape() -> np.ndarray:
+    """One side of the filter, finely sampled. It ends in zero."""
+    crossings = np.arange(_ZERO_CROSSINGS * _POINTS_PER_CROSSING + 1) / _POINTS_PER_CROSSING
+    window = np.i0(_KAISER_BETA * np.sqrt(1 - (crossings / _ZERO_CROSSINGS) ** 2)) / np.i0(_KAISER_BETA)
+    return np.rint(np.sinc(crossings) * window * _TAP_SCALE)
+
+
 def _channel_sums(reader: PcmReader, first: int, stop: int) -> np.ndarray:
     """The sum over the channels of each sample in a range, with silence outside the recording."""
     raw, (_, channels, width) = reader.read(first, stop), reader.format
@@ -48,33 +62,57 @@ def _channel_sums(reader: PcmReader, first: int, stop: int) -> np.ndarray:
     return sums
 
 
+def _filter_by_bank(reader: PcmReader, first: int, stop: int, up: int, down: int) -> np.ndarray:
+    bank, origin, reach = _filter_bank(up, down), first * down // up, _reach(up, down)
+    source = _channel_sums(reader, origin + 1 - reach, (stop - 1) * down // up + reach + 1)
+    windows = sliding_window_view(source, 2 * reach)
+    sums = np.empty(stop - first)
+    for offset in range(min(up, stop - first)):
+        nearest, phase = divmod((first + offset) * down, up)
+        outputs = sums[offset::up]
+        outputs[:] = np.einsum("ij,j->i", windows[nearest - origin :: down][: len(outputs)], bank[phase])
+    return sums / _TAP_SCALE
+
+
+def _filter_by_shape(reader: PcmReader, first: int, stop: int, up: int, down: int) -> np.ndarray:
+    """For rates whose bank would be vast: the taps are read off the filter's shape, a stretch at a time."""
+    (nearest, phase), reach = np.divmod(np.arange(first, stop) * down, up), _reach(up, down)
+    sums, gains = np.zeros(stop - first), np.zeros(stop - first)
+    for start in range(1 - reach, reach + 1, _VALUES_AT_ONCE):
+        offsets = np.arange(start, min(start + _VALUES_AT_ONCE, reach + 1))
+        points = np.abs(offsets - phase[:, None] / up) * (min(1.0, up / down) * _POINTS_PER_CROSSING)
+        taps = _filter_shape().take(np.rint(points).astype(np.int64), mode="clip")
+        source = _channel_sums(reader, int(nearest[0]) + start, int(nearest[-1] + offsets[-1]) + 1)
+        sums += (sliding_window_view(source, len(offsets))[nearest - nearest[0]] * taps).sum(axis=1)
+        gains += taps.sum(axis=1)
+    return sums / gains
+
+
 def native_length(reader: PcmReader) -> int:
     """The number of samples that a recording has once converted."""
-    rate = reader.format.rate
-    if rate not in _CONVERTIBLE_RATES or rate // gcd(rate, NATIVE.rate) > _MAX_RATE_DIVISOR:
-        raise UnusableAudio(f"cannot convert audio of {rate} Hz")
-    return reader.n_samples * NATIVE.rate // rate
+    return reader.n_samples * NATIVE.rate // reader.format.rate
+
+
+def native_blocks(reader: PcmReader, first: int, stop: int) -> Iterator[bytes]:
+    """Those samples of the converted recording from ``first`` up to ``stop`` that exist, a block at a time."""
+    (rate, channels, width), stop = reader.format, min(stop, native_length(reader))
+    up, down = NATIVE.rate // gcd(rate, NATIVE.rate), rate // gcd(rate, NATIVE.rate)
+    n_taps = 2 * _reach(up, down)
+    has_bank = up * n_taps <= _VALUES_AT_ONCE
+    size = min(_BLOCK_SAMPLES, _VALUES_AT_ONCE // (channels * (ceil(down / up) if has_bank else n_taps)) + 1)
+    for start in range(max(first, 0), stop, size):
+        end = min(start + size, stop)
+        if reader.format == NATIVE:
+            yield reader.read(start, end)
+            continue
+        if rate == NATIVE.rate:
+            sums = _channel_sums(reader, start, end)
+        else:
+            sums = (_filter_by_bank if has_bank else _filter_by_shape)(reader, start, end, up, down)
+        scaled = np.rint(sums / (channels * 256.0 ** (width - NATIVE.width)))
+        yield np.clip(scaled, -32768, 32767).astype("<i2").tobytes()
 
 
 def native_samples(reader: PcmReader, first: int, stop: int) -> np.ndarray:
-    """Those samples of the converted recording from ``first`` up to ``stop`` that exist."""
-    first, stop = max(first, 0), min(stop, native_length(reader))
-    if reader.format == NATIVE or stop <= first:
-        return np.frombuffer(reader.read(first, stop), "<i2")
-    rate, channels, width = reader.format
-    scale = channels * 256.0 ** (width - NATIVE.width)
-    if rate == NATIVE.rate:
-        sums = _channel_sums(reader, first, stop)
-    else:
-        up, down = NATIVE.rate // gcd(rate, NATIVE.rate), rate // gcd(rate, NATIVE.rate)
-        bank = _filter_bank(up, down)
-        origin, reach = first * down // up, bank.shape[1] // 2
-        source = _channel_sums(reader, origin + 1 - reach, (stop - 1) * down // up + reach + 1)
-        windows = sliding_window_view(source, 2 * reach)
-        sums = np.empty(stop - first)
-        for offset in range(min(up, stop - first)):
-            nearest, phase = divmod((first + offset) * down, up)
-            outputs = sums[offset::up]
-            outputs[:] = np.einsum("ij,j->i", windows[nearest - origin :: down][: len(outputs)], bank[phase])
-        scale *= _TAP_SCALE
-    return np.clip(np.rint(sums / scale), -32768, 32767).astype("<i2")
+    """``native_blocks`` as one array."""
+    return np.frombuffer(b"".join(native_blocks(reader, first, stop)), "<i2")

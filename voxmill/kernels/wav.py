@@ -9,6 +9,10 @@ _CHUNK_HEADER = struct.Struct("<4sI")
 # Format tag, channels, samples per second, bytes per second, bytes per sample of all channels, bits.
 _FORMAT_CHUNK = struct.Struct("<HHIIHH")
 _INTEGER_PCM = 1
+# A larger file is RF64: its first chunk holds the sizes of the file and its data, and the number of samples.
+_MAX_RIFF_BYTES = 2**32
+_SIZES_CHUNK = struct.Struct("<QQQI")
+_SIZE_ELSEWHERE = 2**32 - 1
 
 
 class UnusableAudio(Exception):
@@ -69,16 +73,20 @@ def open_wav(file: BinaryIO) -> PcmReader:
     size = file.tell()
     file.seek(0)
     start = file.read(12)
-    if start[:4] != b"RIFF" or start[8:] != b"WAVE":
+    is_large = start[:4] == b"RF64" and size > _MAX_RIFF_BYTES
+    if not (start[:4] == b"RIFF" or is_large) or start[8:] != b"WAVE":
         raise UnusableAudio("not a RIFF/WAVE file" if size else "the file is empty")
-    position, audio_format = len(start), None
+    position, audio_format, large_length = len(start), None, 0
     while position + _CHUNK_HEADER.size <= size:
         file.seek(position)
         name, length = _CHUNK_HEADER.unpack(file.read(_CHUNK_HEADER.size))
         position += _CHUNK_HEADER.size
         if name == b"fmt ":
             audio_format = _parse_format(file.read(min(length, _FORMAT_CHUNK.size)))
+        elif name == b"ds64" and is_large:
+            large_length = int.from_bytes(file.read(16)[8:], "little")
         elif name == b"data":
+            length = large_length or length
             if audio_format is None:
                 raise UnusableAudio("no format chunk precedes the samples")
             return PcmReader(file, audio_format, position, min(length, size - position) // audio_format.stride)
@@ -87,16 +95,13 @@ def open_wav(file: BinaryIO) -> PcmReader:
 
 
 def wav_header(n_samples: int) -> bytes:
-    """The header of a native WAV file with this many samples."""
+    """The header of a native WAV file with this many samples, in the RF64 form if they are too many for RIFF."""
     n_bytes = n_samples * NATIVE.stride
-    body = (
-        b"WAVE"
-        + _CHUNK_HEADER.pack(b"fmt ", _FORMAT_CHUNK.size)
-        + _FORMAT_CHUNK.pack(
-            _INTEGER_PCM, NATIVE.channels, NATIVE.rate, NATIVE.rate * NATIVE.stride, NATIVE.stride, 8 * NATIVE.width
-        )
-    )
-    size = len(body) + _CHUNK_HEADER.size + n_bytes
-    if size >= 2**32:
-        raise UnusableAudio(f"{n_samples} samples do not fit in a WAV file", "too_long")
-    return _CHUNK_HEADER.pack(b"RIFF", size) + body + _CHUNK_HEADER.pack(b"data", n_bytes)
+    fields = _INTEGER_PCM, NATIVE.channels, NATIVE.rate, NATIVE.rate * NATIVE.stride, NATIVE.stride, 8 * NATIVE.width
+    chunks = _CHUNK_HEADER.pack(b"fmt ", _FORMAT_CHUNK.size) + _FORMAT_CHUNK.pack(*fields)
+    kind, size = b"RIFF", len(b"WAVE") + len(chunks) + _CHUNK_HEADER.size + n_bytes
+    if size >= _MAX_RIFF_BYTES:
+        sizes = _SIZES_CHUNK.pack(size + _CHUNK_HEADER.size + _SIZES_CHUNK.size, n_bytes, n_samples, 0)
+        chunks = _CHUNK_HEADER.pack(b"ds64", len(sizes)) + sizes + chunks
+        kind, size, n_bytes = b"RF64", _SIZE_ELSEWHERE, _SIZE_ELSEWHERE
+    return _CHUNK_HEADER.pack(kind, size) + b"WAVE" + chunks + _CHUNK_HEADER.pack(b"data", n_bytes)

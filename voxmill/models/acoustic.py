@@ -1,6 +1,5 @@
 """Acoustic models: from the samples of a speech segment to a score per time step and token."""
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,6 +21,8 @@ class AcousticModel(Protocol):
 
     name: str
     vocabulary: Vocabulary
+    # The samples from one time step to the next.
+    step_samples: int
 
     def load(self) -> Scorer:
         """A function from native samples to a steps-by-tokens matrix of logits. Called once per task."""
@@ -87,22 +88,7 @@ class OnnxModel:
     vocabulary: Vocabulary
     location: str
     standardize: bool = True
-
-    @classmethod
-    def from_registry(cls, registry: str, name: str, version: str) -> "OnnxModel":
-        """The model in ``<registry>/<name>/<version>``, a folder that every executor can read.
-
-        It holds ``model.onnx``; ``vocab.json``, which maps tokens to their indexes; and optionally
-        ``preprocessor_config.json``, whose ``do_normalize`` says whether to standardize.
-        """
-        folder = f"{registry}/{name}/{version}"
-        indexes = json.loads(read_whole_file(f"{folder}/vocab.json"))
-        try:
-            preprocessing = json.loads(read_whole_file(f"{folder}/preprocessor_config.json"))
-        except FileNotFoundError:
-            preprocessing = {}
-        vocabulary = Vocabulary(tuple(sorted(indexes, key=indexes.get)), "[PAD]" if "[PAD]" in indexes else "<pad>")
-        return cls(name, vocabulary, f"{folder}/model.onnx", preprocessing.get("do_normalize", True))
+    step_samples: int = 320
 
     def load(self) -> Scorer:
         task = TaskContext.get()

@@ -1,12 +1,13 @@
 """Audio file formats. Jobs take a codec for the downloads that they read and for the clips that they write."""
 
 import io
-import shutil
 import subprocess
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO, Protocol
 
 from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio, open_wav, wav_header
+from voxmill.storage import chunks_of, spill
 
 
 class Codec(Protocol):
@@ -17,8 +18,8 @@ class Codec(Protocol):
     def open(self, file: BinaryIO) -> PcmReader:
         """The file's samples, in any integer format. Raises ``UnusableAudio`` for a bad file."""
 
-    def encode(self, pcm: bytes) -> bytes:
-        """A whole file that holds these native samples."""
+    def encode(self, blocks: Iterable[bytes], n_samples: int) -> Iterator[bytes]:
+        """The chunks of a file that holds these blocks of native samples."""
 
 
 @dataclass(frozen=True)
@@ -29,13 +30,14 @@ class WavCodec:
     def open(self, file: BinaryIO) -> PcmReader:
         return open_wav(file)
 
-    def encode(self, pcm: bytes) -> bytes:
-        return wav_header(len(pcm) // NATIVE.stride) + pcm
+    def encode(self, blocks: Iterable[bytes], n_samples: int) -> Iterator[bytes]:
+        yield wav_header(n_samples)
+        yield from blocks
 
 
 @dataclass(frozen=True)
 class Mp3Codec:
-    """MP3 through pipes to ffmpeg, which must be installed on every executor. It writes mono files."""
+    """MP3 through ffmpeg, which must be installed on every executor. It writes mono files."""
 
     rate: int = 32_000
     kilobits: int = 48
@@ -43,27 +45,29 @@ class Mp3Codec:
     extension: str = ".mp3"
     reads_ranges: bool = False
 
-    def is_available(self) -> bool:
-        return shutil.which(self.executable) is not None
-
-    def _convert(self, content: bytes, source: list[str], target: list[str]) -> subprocess.CompletedProcess:
-        command = [self.executable, "-v", "error", *source, "-i", "pipe:0", *target, "pipe:1"]
-        return subprocess.run(command, input=content, capture_output=True)
+    def _convert(self, chunks: Iterable[bytes], source: list[str], target: list[str]) -> BinaryIO:
+        """Input and output are spilled, so a recording of any length is never in memory."""
+        command, output = [self.executable, "-v", "error", *source, "-i", "pipe:0", *target, "pipe:1"], spill()
+        with spill(chunks) as content:
+            subprocess.run(command, stdin=content, stdout=output, stderr=subprocess.PIPE, check=True)
+        return output
 
     @staticmethod
     def _mono(container: str, rate: int) -> list[str]:
         return ["-f", container, "-ac", "1", "-ar", str(rate)]
 
     def open(self, file: BinaryIO) -> PcmReader:
-        result = self._convert(file.read(), ["-f", "mp3"], self._mono("s16le", NATIVE.rate))
-        if result.returncode > 0:
-            raise UnusableAudio(result.stderr.decode(errors="replace").strip())
-        # A decoder that was killed says nothing about the file, so the task fails and is tried again.
-        result.check_returncode()
-        return PcmReader(io.BytesIO(result.stdout), NATIVE, 0, len(result.stdout) // NATIVE.stride)
-
-    def encode(self, pcm: bytes) -> bytes:
+        try:
+            samples = self._convert(chunks_of(file), ["-f", "mp3"], self._mono("s16le", NATIVE.rate))
+        except subprocess.CalledProcessError as error:
+            # A decoder that was killed says nothing about the file, so the task fails and is tried again.
+            if error.returncode < 0:
+                raise
+            raise UnusableAudio(error.stderr.decode(errors="replace").strip()) from error
+        return PcmReader(samples, NATIVE, 0, samples.seek(0, io.SEEK_END) // NATIVE.stride)
+
+    def encode(self, blocks: Iterable[bytes], n_samples: int) -> Iterator[bytes]:
         target = [*self._mono("mp3", self.rate), "-b:a", f"{self.kilobits}k"]
-        result = self._convert(pcm, self._mono("s16le", NATIVE.rate), target)
-        result.check_returncode()
-        return result.stdout
+        with self._convert(blocks, self._mono("s16le", NATIVE.rate), target) as encoded:
+            encoded.seek(0)
+            yield from chunks_of(encoded)

@@ -1,27 +1,32 @@
-"""A back-off word n-gram model in the form that a decoder needs: quick lookups inside a task."""
+"""A back-off word n-gram model in the form that a decoder needs: quick lookups inside a task.
 
+A Spark job hashes the n-grams into shards of bounded size on shared storage. Tasks map the shards into memory,
+so nothing is collected or broadcast, and a lookup costs about the same for a model of any size.
+"""
+
+import json
 import math
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill.models.vocabulary import Vocabulary
 from voxmill.scratch import scratch_location
-from voxmill.storage import task_filesystem
+from voxmill.storage import Storage, map_arrays, write_arrays
+from voxmill.tasks import ship_package
 
 SENTENCE_START = "<s>"
 UNKNOWN_WORD = "<unk>"
 
-MAX_BROADCAST_BYTES = 256 << 20
-_SHARD_BYTES = 4 << 20
-# What an entry takes in a Python dictionary, besides its text.
-_ENTRY_BYTES = 200
+_DESCRIPTION = "model.json"
+# A shard is a hash table: where each bucket's entries start, where each entry's text starts, and the values.
+_ARRAYS = ("first_entries", "text_bounds", "texts", "log10_probs", "log10_backoffs")
 
 # An n-gram's log10 probability and log10 back-off weight.
 Entry = tuple[float, float]
@@ -35,18 +40,36 @@ class LanguageWeights:
     beta: float = 1.0
 
 
-def _entries(table: pa.Table) -> dict[str, Entry]:
-    columns = table.to_pydict()
-    return dict(zip(columns["ngram"], zip(columns["log10_prob"], columns["log10_backoff"])))
+def _write_shard(location: str, entries: pa.Table) -> None:
+    buckets = entries["code"].to_numpy() % (len(entries) + 1)
+    order = np.argsort(buckets, kind="stable")
+    texts = entries["ngram"].cast(pa.large_binary()).combine_chunks().take(order)
+    _, bounds, content = texts.buffers()
+    arrays = (
+        np.searchsorted(buckets[order], np.arange(len(entries) + 2)).astype(np.int32),
+        np.frombuffer(bounds, np.int64, len(texts) + 1),
+        np.frombuffer(content, np.uint8),
+        entries["log10_prob"].to_numpy()[order],
+        entries["log10_backoff"].to_numpy()[order],
+    )
+    write_arrays(location, dict(zip(_ARRAYS, arrays)))
+
+
+@lru_cache(maxsize=2)
+def _mapped_shards(location: str) -> Callable[[int], tuple[memoryview, ...]]:
+    """A model's shards by number. Each is mapped when it is first needed, and stays so."""
+    return cache(lambda number: tuple(map(memoryview, map_arrays(f"{location}/{number}.arrow").values())))
 
 
-@lru_cache(maxsize=MAX_BROADCAST_BYTES // _SHARD_BYTES)
-def _shard(location: str, number: int) -> dict[str, Entry]:
-    filesystem, path = task_filesystem(f"{location}/shard={number}")
-    try:
-        return _entries(pq.read_table(path, filesystem=filesystem))
-    except FileNotFoundError:
-        return {}
+def _look_up(location: str, n_shards: int, ngram: str) -> Entry | None:
+    text = ngram.encode()
+    code, number = divmod(zlib.crc32(text), n_shards)
+    first_entries, text_bounds, texts, log10_probs, log10_backoffs = _mapped_shards(location)(number)
+    bucket = code % len(text_bounds)
+    for entry in range(first_entries[bucket], first_entries[bucket + 1]):
+        if texts[text_bounds[entry] : text_bounds[entry + 1]] == text:
+            return log10_probs[entry], log10_backoffs[entry]
+    return None
 
 
 @dataclass(frozen=True)
@@ -55,24 +78,40 @@ class NgramModel:
     lookup: Callable[[str], Entry | None]
 
     @classmethod
-    def from_table(cls, ngrams: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> "NgramModel":
-        """Broadcast a model that is small enough. A larger one is hashed into shards on shared storage,
-        which tasks load on demand and keep a bounded number of.
-        """
-        spark = ngrams.sparkSession
-        order, n_bytes, has_unknown = ngrams.agg(
-            F.max("n_words"), F.sum(F.octet_length("ngram") + _ENTRY_BYTES), F.bool_or(F.col("ngram") == UNKNOWN_WORD)
-        ).first()
-        if not has_unknown:
+    def from_table(cls, ngrams: DataFrame, location: str | None = None, shard_entries: int = 1 << 20) -> "NgramModel":
+        """Write a table of n-grams as shards to a new folder, by default in the scratch folder."""
+        spark, storage = ngrams.sparkSession, Storage(ngrams.sparkSession)
+        has_unknown = F.bool_or(F.col("ngram") == UNKNOWN_WORD)
+        order, n_entries, is_usable = ngrams.agg(F.max("n_words"), F.count("*"), has_unknown).first()
+        if not is_usable:
             raise ValueError(f"the n-gram model has no entry for {UNKNOWN_WORD}")
-        entries = ngrams.select("ngram", "log10_prob", F.zeroifnull("log10_backoff").alias("log10_backoff"))
-        if n_bytes <= max_broadcast_bytes:
-            shared = spark.sparkContext.broadcast(_entries(entries.toArrow()))
-            return cls(order, lambda ngram: shared.value.get(ngram))
-        n_shards, location = math.ceil(n_bytes / _SHARD_BYTES), scratch_location(spark, "ngrams")
-        sharded = entries.withColumn("shard", F.crc32(F.col("ngram").cast("binary")) % n_shards)
-        sharded.repartition("shard").write.partitionBy("shard").parquet(location)
-        return cls(order, lambda ngram: _shard(location, zlib.crc32(ngram.encode()) % n_shards).get(ngram))
+        location = storage.qualify(location) if location else scratch_location(spark, "ngrams")
+        if storage.exists(location):
+            raise FileExistsError(location)
+        n_shards, checksum = math.ceil(n_entries / shard_entries), F.crc32(F.col("ngram").cast("binary"))
+
+        def write(key: tuple[pa.Scalar], entries: pa.Table) -> pa.Table:
+            _write_shard(f"{location}/{key[0].as_py()}.arrow", entries.drop_null())
+            return entries.select(["shard"])[:0]
+
+        entries = ngrams.select(
+            (checksum % n_shards).alias("shard"),
+            F.floor(checksum / n_shards).alias("code"),
+            "ngram",
+            "log10_prob",
+            F.zeroifnull("log10_backoff").alias("log10_backoff"),
+        )
+        ship_package(spark)
+        every_shard = entries.unionByName(spark.range(n_shards, numPartitions=1).toDF("shard"), True)
+        every_shard.groupBy("shard").applyInArrow(write, "shard bigint").collect()
+        storage.write_bytes(f"{location}/{_DESCRIPTION}", json.dumps({"order": order, "n_shards": n_shards}).encode())
+        return cls(order, partial(_look_up, location, n_shards))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "NgramModel":
+        """The model that ``from_table`` wrote to a folder."""
+        saved = json.loads(Storage(spark).read_bytes(f"{location}/{_DESCRIPTION}"))
+        return cls(saved["order"], partial(_look_up, Storage(spark).qualify(location), saved["n_shards"]))
 
     def log10_probability(self, history: tuple[str, ...], word: str) -> float:
         """The probability of a listed word, backing off to ever shorter histories."""
@@ -92,12 +131,13 @@ class NgramScorer:
         self.start = (self._recent((SENTENCE_START,)), "")
         self.advance = lru_cache(maxsize=1 << 17)(self._advance)
         self._cached_reward = lru_cache(maxsize=1 << 17)(self._reward)
+        self._cached_lookup = lru_cache(maxsize=1 << 17)(model.lookup)
 
     def _recent(self, words: tuple[str, ...]) -> tuple[str, ...]:
         return words[max(len(words) - self._model.order + 1, 0) :]
 
     def _listed(self, word: str) -> str:
-        return word if self._model.lookup(word) else UNKNOWN_WORD
+        return word if self._cached_lookup(word) else UNKNOWN_WORD
 
     def _reward(self, history: tuple[str, ...], word: str) -> float:
         return self._weights.alpha * math.log(10) * self._model.log10_probability(history, word) + self._weights.beta

@@ -1,14 +1,17 @@
 """Voice detectors: which frames of a recording hold speech, at four levels of strictness."""
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Protocol
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import SparkSession
 
 from voxmill.kernels.hysteresis import LEVELS
 from voxmill.kernels.wav import NATIVE
+from voxmill.storage import Storage
 
 Listener = Callable[[np.ndarray], np.ndarray]
 
@@ -70,6 +73,15 @@ class AdaptiveDetector:
     bias: float
     bars: tuple[float, float, float, float] = (0.0, 1.0, 2.0, 3.0)
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the detector to a new JSON file."""
+        Storage(spark).write_bytes(location, json.dumps(asdict(self)).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "AdaptiveDetector":
+        saved = json.loads(Storage(spark).read_bytes(location))
+        return cls(tuple(saved["weights"]), saved["bias"], tuple(saved["bars"]))
+
     def listen(self) -> Listener:
         noise = NoiseTracker()
         return lambda frames: (noise.features(frames) @ self.weights + self.bias)[:, None] >= self.bars

@@ -2,38 +2,37 @@
 
 Files are read a block at a time, and a bad one yields a row with a problem.
 
-One task streams through one file. That is bounded work, since neither a row nor a WAV file can exceed a
-few gigabytes, and it is cheap beside the acoustic model, whose work is spread by segment.
+One task streams through one file, in bounded memory. That is cheap beside the acoustic model, whose work is
+spread by segment.
 """
 
+import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO, Literal
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmill.kernels.hysteresis import LEVELS, SplitRule, check_detection, find_short_segments
-from voxmill.kernels.resampling import native_length, native_samples
+from voxmill.kernels.resampling import native_blocks, native_length, native_samples
 from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector, frame_energy
 from voxmill.operators.media import holds_content
 from voxmill.operators.problems import PROBLEM_FIELDS
-from voxmill.storage import task_filesystem
-from voxmill.tasks import Record, Step, expand_records
+from voxmill.scratch import scratch_location
+from voxmill.storage import fanned_out, task_filesystem, write_whole_file
+from voxmill.tasks import Record, expand_records
 
 SAMPLES_PER_MS = NATIVE.rate // 1000
 
 # The sample rates at which voice detectors work.
 DETECTOR_RATES = (8000, 16000, 32000, 48000)
 _BLOCK_FRAMES = 1000
-# Nine hours without a pause. A segment's samples and logits must fit in a row together.
-_MAX_SEGMENT_SAMPLES = 2**29
-# The samples of a segment's frames, and the one before them: its start in floating-point seconds, by which
-# clips are cut, can fall a hair short of its first sample.
-_AUDIO_FIELDS = "lead_in binary, pcm binary"
+_SEGMENT_FIELDS = "segment_idx bigint, start_ms bigint, end_ms bigint, n_frames bigint, level int"
 
 
 def _open(file: Record) -> BinaryIO:
@@ -46,14 +45,34 @@ def _open(file: Record) -> BinaryIO:
         raise UnusableAudio("the file is gone", "missing") from error
 
 
-def _read_file(file: Record, codec: Codec, read: Callable[..., Iterable[Record]], *arguments) -> Iterator[Record]:
+@contextmanager
+def open_audio(file: Record, codec: Codec = WavCodec()) -> Iterator[PcmReader]:
+    """The samples of a row's ``content``, or of the file at its ``location``."""
+    with _open(file) as opened:
+        yield codec.open(opened)
+
+
+def read_file(file: Record, codec: Codec, read: Callable[..., Iterable[Record]], *arguments) -> Iterator[Record]:
+    """The rows that ``read`` makes of a file's samples, or one with the file's problem."""
     try:
-        with _open(file) as opened:
-            yield from read(codec.open(opened), *arguments)
+        with open_audio(file, codec) as reader:
+            yield from read(reader, *arguments)
     except UnusableAudio as error:
         yield {"problem": error.problem, "detail": str(error)}
 
 
+def location_for(path: str, folder: str, extension: str = "") -> str:
+    """A place of its own, beneath a folder, for a file derived from the one at any path."""
+    return fanned_out(folder, hashlib.md5(path.encode()).hexdigest() + extension)
+
+
+def write_native(reader: PcmReader, path: str, folder: str) -> str:
+    """Write a whole recording as a native WAV file beneath a folder, and return its location."""
+    location, n_samples = location_for(path, folder, WavCodec.extension), native_length(reader)
+    write_whole_file(location, WavCodec().encode(native_blocks(reader, 0, n_samples), n_samples))
+    return location
+
+
 def read_audio(
     media: DataFrame,
     read: Callable[..., Iterable[Record]],
@@ -65,9 +84,9 @@ def read_audio(
 
     ``read`` gets a ``PcmReader`` followed by the values of the ``arguments`` columns.
     """
-    files = media.select("path", "content" if holds_content(media) else "location", *arguments)
+    files = media.select(*dict.fromkeys(["path", "content" if holds_content(media) else "location", *arguments]))
     schema = f"path string, {fields}, {PROBLEM_FIELDS}"
-    return expand_records(files, lambda file: _read_file(file, codec, read, *map(file.get, arguments)), schema)
+    return expand_records(files, lambda file: read_file(file, codec, read, *map(file.get, arguments)), schema)
 
 
 def probe_audio(media: DataFrame, codec: Codec = WavCodec()) -> DataFrame:
@@ -166,12 +185,18 @@ def flag_speech(
     )
 
 
-def _segment_audio(reader: PcmReader, segment: Record, frame_ms: int) -> list[Record]:
-    first, length = segment["start_ms"] * SAMPLES_PER_MS, segment["n_frames"] * frame_ms * SAMPLES_PER_MS
-    if length > _MAX_SEGMENT_SAMPLES:
-        return [segment | {"problem": "too_long", "detail": f"{length} samples without a pause"}]
-    samples = native_samples(reader, first - 1, first + length)
-    return [segment | {"lead_in": samples[:-length].tobytes(), "pcm": samples[-length:].tobytes()}]
+def speech_of(reader: PcmReader, detector: VoiceDetector, rule: SplitRule, convert: bool) -> Iterator[Record]:
+    """The speech segments of one recording, in order."""
+    flagged = map(detector.listen(), native_frames(reader, rule.frame_ms, convert))
+    flags = np.concatenate([np.empty((0, len(LEVELS)), bool), *flagged])
+    for segment_idx, (segment, level) in enumerate(find_short_segments(np.arange(len(flags)), flags, rule, rule.level)):
+        yield {
+            "segment_idx": segment_idx,
+            "start_ms": segment.start_frame * rule.frame_ms,
+            "end_ms": segment.end_frame * rule.frame_ms,
+            "n_frames": segment.n_frames,
+            "level": level,
+        }
 
 
 def split_recordings(
@@ -180,41 +205,31 @@ def split_recordings(
     rule: SplitRule = SplitRule(),
     codec: Codec = WavCodec(),
     convert: bool = False,
-    attach: Literal["audio", "location"] | None = None,
 ) -> DataFrame:
     """Each file's speech segments, long ones being split again at stricter levels. Nothing is shuffled.
 
-    Audio that is not native is a problem, unless ``convert`` is set. A segment can have its audio attached,
-    or its file's location, from which ``loading`` reads the audio later.
+    Audio that is not native is a problem, unless ``convert`` is set.
+    """
+    return read_audio(media, lambda reader: speech_of(reader, detector, rule, convert), _SEGMENT_FIELDS, codec)
+
+
+def range_codec(codec: Codec, media: DataFrame) -> Codec:
+    """The codec of the files that ``locate_speech`` points to."""
+    return WavCodec() if holds_content(media) or not codec.reads_ranges else codec
+
+
+def locate_speech(media: DataFrame, detector: VoiceDetector, rule: SplitRule, codec: Codec, convert: bool) -> DataFrame:
+    """``split_recordings`` with the ``location`` of a file from which any task can read just that segment.
+
+    That is the recording itself if it can be read by range. Otherwise the task that splits it also writes it, if
+    it holds speech, to the scratch folder as native audio. Either way no audio has to be shuffled.
     """
+    needs_copy = holds_content(media) or not codec.reads_ranges
+    copies = scratch_location(media.sparkSession, "speech") if needs_copy else None
+
+    def located(reader: PcmReader, path: str) -> list[Record]:
+        segments = list(speech_of(reader, detector, rule, convert))
+        copied = {"location": write_native(reader, path, copies)} if copies and segments else {}
+        return [segment | copied for segment in segments]
 
-    def segments(reader: PcmReader) -> Iterator[Record]:
-        flagged = map(detector.listen(), native_frames(reader, rule.frame_ms, convert))
-        flags = np.concatenate([np.empty((0, len(LEVELS)), bool), *flagged])
-        found = find_short_segments(np.arange(len(flags)), flags, rule, rule.level)
-        for segment_idx, (segment, level) in enumerate(found):
-            row = {
-                "segment_idx": segment_idx,
-                "start_ms": segment.start_frame * rule.frame_ms,
-                "end_ms": segment.end_frame * rule.frame_ms,
-                "n_frames": segment.n_frames,
-                "level": level,
-            }
-            yield from _segment_audio(reader, row, rule.frame_ms) if attach == "audio" else [row]
-
-    fields = "segment_idx bigint, start_ms bigint, end_ms bigint, n_frames bigint, level int"
-    attached = {"audio": f", {_AUDIO_FIELDS}", "location": ", location string", None: ""}
-    return read_audio(media, segments, fields + attached[attach], codec)
-
-
-def loading(frame_ms: int, codec: Codec = WavCodec()) -> Step:
-    """Replaces each segment's ``location`` by its audio, reading only its range of the file."""
-
-    def load(segments: Iterable[Record]) -> Iterator[Record]:
-        for segment in segments:
-            if segment["problem"]:
-                yield segment
-            else:
-                yield from (segment | read for read in _read_file(segment, codec, _segment_audio, segment, frame_ms))
-
-    return Step(load, _AUDIO_FIELDS, drops=("location",))
+    return read_audio(media, located, f"{_SEGMENT_FIELDS}, location string", codec, arguments=("path",))

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmill import schemas
 from voxmill.functions.text import equals_ignoring_ascii_case, file_name, parent_name
-from voxmill.operators.clips import clips_for_model
+from voxmill.operators.clips import clips_for_model, clips_for_models
 from voxmill.operators.downloads import Site, archived_videos
 from voxmill.operators.rows import with_row_number
+from voxmill.scratch import materialize
 
 # A download is named <channel folder>/<id>__<title><extension>.
 NAME_SEPARATOR = "__"
@@ -54,29 +55,55 @@ def lookup_recording_ids(keys: DataFrame, catalog: DataFrame) -> DataFrame:
     return keys.join(ids, NATURAL_KEY, "left").fillna({"audio_id": 0})
 
 
-def upsert_recordings(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The catalog merged with recordings that are unique by natural key, and the ``action`` on each row.
+def new_recordings(recordings: DataFrame, last_id: Column) -> DataFrame:
+    """Catalog rows, added now, with consecutive ids after the last one in the order of their unique natural keys."""
+    return with_row_number(recordings, [], NATURAL_KEY, "number").select(
+        (last_id + F.col("number")).alias("audio_id"),
+        *NATURAL_KEY,
+        *_FILE_COLUMNS,
+        F.current_timestamp().alias("date_added"),
+    )
 
-    A known recording takes the incoming channel, name, URL and path, and keeps its id and date. New ones
-    get consecutive ids after the greatest stored one, in key order. Nothing is removed.
-    """
-    matched = lookup_recording_ids(incoming, catalog)
+
+def last_recording_id(catalog: DataFrame) -> Column:
+    return catalog.select(F.zeroifnull(F.max("audio_id"))).scalar()
+
+
+def _updated(catalog: DataFrame, matched: DataFrame) -> DataFrame:
+    """The catalog with the file columns of the matched recordings, and the ``action`` on each row."""
     updates = matched.where(F.col("audio_id") != 0).select("audio_id", F.struct(*_FILE_COLUMNS).alias("new"))
     is_updated = F.col("new").isNotNull()
-    stored = (
+    return (
         catalog.join(updates, "audio_id", "left")
         .withColumns({name: F.when(is_updated, F.col("new")[name]).otherwise(F.col(name)) for name in _FILE_COLUMNS})
         .select(*schemas.AUDIO_FILES.names, F.when(is_updated, "updated").otherwise("kept").alias("action"))
     )
-    last_id = catalog.select(F.zeroifnull(F.max("audio_id"))).scalar()
-    inserted = with_row_number(matched.where(F.col("audio_id") == 0), [], NATURAL_KEY, "number").select(
-        (last_id + F.col("number")).alias("audio_id"),
-        *NATURAL_KEY,
-        *_FILE_COLUMNS,
-        F.current_timestamp().alias("date_added"),
-        F.lit("inserted").alias("action"),
+
+
+def upsert_recordings(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The catalog merged with recordings that are unique by natural key, and the ``action`` on each row.
+
+    A known recording takes the incoming channel, name, URL and path, and keeps its id and date. New ones
+    get consecutive ids after the greatest stored one, in key order. Nothing is removed.
+    """
+    matched = materialize(lookup_recording_ids(incoming, catalog), "matched")
+    inserted = new_recordings(matched.where(F.col("audio_id") == 0), last_recording_id(catalog))
+    return _updated(catalog, matched).unionByName(inserted.withColumn("action", F.lit("inserted")))
+
+
+def merge_arrivals(catalog: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Upsert catalog rows whose ids are above the stored ones and rise with the order of their arrival.
+
+    The latest arrival of a key gives its file columns. A new key keeps the id and date of its first.
+    """
+    merged = arrivals.groupBy(*NATURAL_KEY).agg(
+        F.min("audio_id").alias("first_id"),
+        F.min_by("date_added", "audio_id").alias("date_added"),
+        F.max_by(F.struct(*_FILE_COLUMNS), "audio_id").alias("latest"),
     )
-    return stored.unionByName(inserted)
+    matched = lookup_recording_ids(merged.select("*", "latest.*"), catalog)
+    inserted = matched.where(F.col("audio_id") == 0).withColumn("audio_id", F.col("first_id"))
+    return _updated(catalog, matched).drop("action").union(inserted.select(*schemas.AUDIO_FILES.names))
 
 
 def pending_recordings(catalog: DataFrame, clips: DataFrame, model_name: str) -> DataFrame:
@@ -88,7 +115,7 @@ def pending_recordings(catalog: DataFrame, clips: DataFrame, model_name: str) ->
 def transcription_backlog(catalog: DataFrame, clips: DataFrame, model_names: Sequence[str]) -> DataFrame:
     """For each model and channel, how many recordings are pending and when the oldest was added."""
     done_columns = {f"done_{position}": name for position, name in enumerate(model_names)}
-    done = clips.groupBy(F.col("audio_source_id").alias("audio_id")).agg(
+    done = clips_for_models(clips, model_names).groupBy(F.col("audio_source_id").alias("audio_id")).agg(
         *(F.bool_or(equals_ignoring_ascii_case("model_name", name)).alias(flag) for flag, name in done_columns.items())
     )
     backlogs = []

@@ -4,7 +4,10 @@ The catalog grows with the corpus, so it is never broadcast by hint. Spark broad
 and otherwise splits the join partitions of very long recordings at run time.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +49,12 @@ def clips_for_model(clips: DataFrame, model_name: str, pattern: bool = False) ->
     return clips.where(matches("model_name", model_name))
 
 
+def clips_for_models(clips: DataFrame, model_names: Iterable[str]) -> DataFrame:
+    """The clips of any of these models, ASCII case ignored."""
+    matches = (equals_ignoring_ascii_case("model_name", name) for name in model_names)
+    return clips.where(reduce(or_, matches, F.lit(False)))
+
+
 def with_recordings(clips: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows that have an ``audio_source_id`` to their catalog rows."""
     return clips.join(catalog.withColumnRenamed("audio_id", "audio_source_id"), "audio_source_id", how)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voxmill.functions.aggregates import total
 from voxmill.functions.text import equals_ignoring_ascii_case
-from voxmill.operators.clips import QualityBar
+from voxmill.operators.clips import QualityBar, clips_for_models
 from voxmill.operators.timelines import with_reach
 from voxmill.scratch import materialize
 
@@ -28,7 +28,7 @@ def compare_yield(clips: DataFrame, models: dict[str, str], bar: QualityBar = Qu
         "confidence": lambda is_own: F.avg(F.when(is_own, F.col("confidence"))),
         "good_seconds": lambda is_own: total("duration", is_own & bar.passes()),
     }
-    totals = clips.groupBy(_RECORDING).agg(
+    totals = clips_for_models(clips, models.values()).groupBy(_RECORDING).agg(
         *(measure(of_model[label]).alias(f"{label}_{name}") for name, measure in measures.items() for label in models)
     )
     for label in models:

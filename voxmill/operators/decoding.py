@@ -1,4 +1,4 @@
-"""From speech segments to logits, and from logits to hypotheses."""
+"""From logits to hypotheses."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -11,7 +11,6 @@ from voxmill import schemas
 from voxmill.functions.tokens import best_path, collapse_path, tokens_to_text
 from voxmill.kernels.beam_search import Hypothesis, search
 from voxmill.kernels.forced_alignment import peak_steps
-from voxmill.models.acoustic import AcousticModel
 from voxmill.models.ngrams import LanguageWeights, NgramModel, NgramScorer
 from voxmill.models.vocabulary import Vocabulary
 from voxmill.tasks import Record, Step, apply_steps
@@ -42,31 +41,6 @@ def distinct_segments(segments: DataFrame) -> DataFrame:
     return segments.dropDuplicates(SEGMENT_KEY)
 
 
-def scoring(model: AcousticModel, keep_audio: bool = False) -> Step:
-    """Adds the model's ``logits`` for each segment's ``pcm``.
-
-    A segment on which the model fails gets the problem ``failed`` and no logits. A model that cannot be
-    loaded fails the job instead.
-    """
-    n_tokens = len(model.vocabulary.tokens)
-
-    def run(segments: Iterable[Record]) -> Iterator[Record]:
-        score = None
-        for segment in segments:
-            if not segment["problem"]:
-                score = score or model.load()
-                try:
-                    logits = np.asarray(score(np.frombuffer(segment["pcm"], "<i2")), np.float64)
-                    if logits.shape[1:] != (n_tokens,) or not np.isfinite(logits).all():
-                        raise ValueError(f"expected {n_tokens} finite logits per step")
-                    segment["logits"] = logits
-                except Exception as error:
-                    segment.update(problem="failed", detail=f"{type(error).__name__}: {error}")
-            yield segment
-
-    return Step(run, "logits array<array<double>>", drops=() if keep_audio else ("lead_in", "pcm"))
-
-
 def _lockstep_groups(segments: Iterable[Record]) -> Iterator[list[Record]]:
     group, n_logits = [], 0
     for segment in segments:
@@ -115,12 +89,10 @@ def decode_distinct(
 ) -> DataFrame:
     """``decode_beams`` for a stored table, with one row per segment.
 
-    Logits are far larger than beams, so they are decoded where they are read and repeats are removed
-    afterwards. Only a table too small to occupy every core is shuffled first, which spreads it out.
+    Repeats are removed first. Searching a segment costs far more than moving its logits, and the shuffle also
+    spreads the search over more tasks than the table has splits.
     """
-    if emissions.rdd.getNumPartitions() < emissions.sparkSession.sparkContext.defaultParallelism:
-        return decode_beams(distinct_segments(emissions), vocabulary, settings, timed)
-    return distinct_segments(decode_beams(emissions, vocabulary, settings, timed))
+    return decode_beams(distinct_segments(emissions), vocabulary, settings, timed)
 
 
 def greedy_transcripts(emissions: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -112,8 +112,14 @@ class LanguageDetector:
         return map_batches(featured, with_verdicts, schema)
 
 
-def tag_missing_languages(clips: DataFrame, detector: LanguageDetector) -> DataFrame:
-    """All the clips, those with text but no language now having a verdict and ``newly_tagged`` set."""
-    is_untagged = F.col("language").isNull() & has_text("transcript")
+def lacks_language(undetermined: bool = False) -> Column:
+    """True for clips with text whose language is null or, if asked for, undetermined."""
+    language = F.nullif("language", F.lit(UNDETERMINED)) if undetermined else F.col("language")
+    return language.isNull() & has_text("transcript")
+
+
+def tag_missing_languages(clips: DataFrame, detector: LanguageDetector, undetermined: bool = False) -> DataFrame:
+    """All the clips, those that ``lacks_language`` picks now having a verdict and ``newly_tagged`` set."""
+    is_untagged = lacks_language(undetermined)
     tagged = detector.tag(clips.where(is_untagged)).withColumn("newly_tagged", F.lit(True))
     return clips.where(~is_untagged).withColumn("newly_tagged", F.lit(False)).unionByName(tagged)

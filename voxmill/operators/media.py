@@ -29,9 +29,12 @@ def select_files(media: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def task_count(files: DataFrame) -> int:
-    """How many tasks listed files call for: by their size, and at least one per core."""
-    n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
-    return max(files.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
+    """How many tasks media call for: by their size or the partitions of their table, and at least one per core."""
+    if holds_content(files):
+        n_tasks = files.rdd.getNumPartitions()
+    else:
+        n_tasks = (files.agg(F.sum("n_bytes")).first()[0] or 0) // BYTES_PER_TASK
+    return max(files.sparkSession.sparkContext.defaultParallelism, n_tasks)
 
 
 def balance_files(media: DataFrame) -> DataFrame:

@@ -47,13 +47,13 @@ def duration_summary(
     clips: DataFrame,
     languages: Sequence[str] = REPORT_LANGUAGES,
     by: Sequence[str] = (),
-    counted: Column | None = None,
+    n_clips: Column | None = None,
 ) -> DataFrame:
     """Clips and seconds in total and for each language, per group.
 
-    Rows for which ``counted`` is false add no clip, but still make their group appear.
+    A row stands for one clip, or for ``n_clips``. Even with none it makes its group appear.
     """
-    n_clips = F.lit(1) if counted is None else counted.cast("int")
+    n_clips = F.lit(1) if n_clips is None else n_clips
     return _report(clips, _scope_lines(n_clips, "duration", languages), by)
 
 
@@ -62,8 +62,12 @@ def corpus_hours(
     catalog: DataFrame,
     bar: QualityBar = QualityBar(),
     languages: Sequence[str] = REPORT_LANGUAGES,
+    good: DataFrame | None = None,
 ) -> DataFrame:
-    """The duration summary of each tier of the dataset: all, good and deduplicated clips."""
+    """The duration summary of each tier of the dataset: all, good and deduplicated clips.
+
+    Giving the manifest of the ``good`` clips, if it is at hand, saves a scan.
+    """
     per_recording = clips.groupBy("audio_source_id", "language").agg(
         *_amounts("all_clips", "all_seconds"), *_amounts("good_clips", "good_seconds", bar.passes())
     )
@@ -72,7 +76,7 @@ def corpus_hours(
         _scope_lines("all_clips", "all_seconds", languages, tier="all")
         + _scope_lines("good_clips", "good_seconds", languages, tier="good"),
     )
-    good = with_recordings(good_clips(clips, bar), catalog)
+    good = with_recordings(good_clips(clips, bar), catalog) if good is None else good
     unique = deduplicate_audio(good.select("clip_id", "source_type", "source_id", "start_time", "duration", "language"))
     return all_and_good.unionByName(duration_summary(unique, languages).withColumn("tier", F.lit("deduplicated")))
 
@@ -121,17 +125,29 @@ def channel_hours(clips: DataFrame, catalog: DataFrame, bar: QualityBar = Qualit
     )
 
 
-def language_hours(clips: DataFrame, catalog: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Catalogued clips and seconds per model and language, on top of the ``earlier`` totals if given."""
-    per_recording = clips.groupBy("audio_source_id", "model_name", "language").agg(*_amounts("n_clips", "seconds"))
-    amounts = catalogued(per_recording, catalog).drop("audio_source_id")
-    if earlier is not None:
-        amounts = amounts.unionByName(earlier.select(*amounts.columns))
-    return (
-        amounts.groupBy(ascii_lower("model_name").alias("model_name"), "language")
-        .agg(total("n_clips").alias("n_clips"), total("seconds").alias("seconds"))
-        .withColumn("hms", format_duration("seconds"))
+def language_totals(clips: DataFrame, catalog: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Catalogued clips and their duration per model and language, on top of the ``earlier`` totals if given.
+
+    Durations are added as decimals, so that the totals do not depend on order or batching. Only those too
+    vast for a decimal are added as doubles.
+    """
+    exact = F.col("duration").try_cast("decimal(26, 12)")
+    per_recording = clips.groupBy("audio_source_id", "model_name", "language").agg(
+        F.count("*").alias("n_clips"),
+        total(exact).alias("exact_seconds"),
+        total("duration", exact.isNull()).alias("vast_seconds"),
     )
+    amounts = catalogued(per_recording, catalog).drop("audio_source_id")
+    amounts = amounts if earlier is None else amounts.unionByName(earlier)
+    sums = (total(name).alias(name) for name in ("n_clips", "exact_seconds", "vast_seconds"))
+    return amounts.groupBy(ascii_lower("model_name").alias("model_name"), "language").agg(*sums)
+
+
+def language_hours(totals: DataFrame) -> DataFrame:
+    """The result of ``language_totals`` as a report."""
+    seconds = F.col("exact_seconds").cast("double") + F.col("vast_seconds")
+    amounts = "n_clips", seconds.alias("seconds"), format_duration(seconds).alias("hms")
+    return totals.select("model_name", "language", *amounts)
 
 
 def quality_funnel(clips: DataFrame, catalog: DataFrame, bar: QualityBar = QualityBar()) -> DataFrame:

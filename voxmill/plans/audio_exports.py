@@ -6,15 +6,23 @@ from pyspark.sql import functions as F
 from voxmill.kernels.hysteresis import SplitRule
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector
-from voxmill.operators.audio import probe_audio, split_recordings
+from voxmill.operators.audio import flag_speech, split_recordings
 from voxmill.operators.clips import with_recordings
 from voxmill.operators.media import balance_files
 from voxmill.scratch import materialize
-from voxmill.sources.audio_files import ClipFolder, write_segments, write_spans
+from voxmill.sources.audio_files import ClipFolder, write_spans, write_speech
 from voxmill.sources.manifests import read_manifest, write_manifest
 from voxmill.sources.quarantine import Quarantine
 
 
+def flag_files(
+    media: DataFrame, quarantine: Quarantine, detector: VoiceDetector, codec: Codec = WavCodec()
+) -> DataFrame:
+    """A detector's flags for every frame of every recording, converted if need be. Bad files are quarantined."""
+    flags = flag_speech(balance_files(media), detector, codec=codec, convert=True)
+    return quarantine.set_aside(materialize(flags, "flags"), "flag")
+
+
 def split_files(
     media: DataFrame,
     quarantine: Quarantine,
@@ -43,13 +51,11 @@ def export_speech(
     The list gives each file's length, how many segments have its audio and where the first of them is.
     Audio is written by the task that finds it and is never shuffled.
     """
-    segments = split_recordings(balance_files(media), detector, rule, codec, convert, attach="audio")
-    stored = quarantine.set_aside(write_segments(segments, folder), "split")
+    stored = quarantine.set_aside(write_speech(media, folder, detector, rule, codec, convert), "split")
     origins = stored.groupBy("clip_id").agg(
         F.count("*").alias("n_segments"), F.min(F.struct("path", "start_ms")).alias("first")
     )
-    lengths = probe_audio(folder.media(origins), folder.codec).select(F.col("path").alias("clip_id"), "n_samples")
-    listed = origins.join(lengths, "clip_id").select("clip_id", "n_samples", "n_segments", "first.*")
+    listed = folder.with_lengths(materialize(origins, "origins")).select("clip_id", "n_samples", "n_segments", "first.*")
     write_manifest(listed, list_location)
     return read_manifest(media.sparkSession, list_location, listed.schema)
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmill.models.codecs import Codec, WavCodec
-from voxmill.operators.clips import QualityBar, clips_for_model
+from voxmill.operators.clips import QualityBar
 from voxmill.operators.downloads import Site
 from voxmill.operators.language import LanguageDetector
 from voxmill.operators.recognition import Recognizer
 from voxmill.plans.ingest import register_files, write_download_plan
 from voxmill.plans.languages import corpus_language_detector
 from voxmill.plans.publishing import publish
-from voxmill.plans.transcription import RECORDINGS_PER_COMMIT, TranscriptionRun, transcribe_pending
+from voxmill.plans.transcription import TranscriptionRun, transcribe_pending
 from voxmill.session import concurrently
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.media_tree import read_archives
@@ -27,20 +27,20 @@ class BuildResult:
     hours: DataFrame
 
 
-def _outcomes(catalog: DataFrame, old_clips: DataFrame, run: TranscriptionRun) -> DataFrame:
-    def per_recording(clips: DataFrame, name: str) -> DataFrame:
-        return clips.groupBy(F.col("audio_source_id").alias("audio_id")).agg(F.count("*").alias(name))
-
+def _outcomes(run: TranscriptionRun) -> DataFrame:
+    """A recording on which the model failed counts as unreadable. The quarantine has the reason."""
     status = (
         F.when(F.col("old_clips") > 0, "done")
-        .when(F.col("new_clips") > 0, "transcribed")
-        .otherwise(F.coalesce("problem", F.lit("wordless")))
+        .when(F.col("problem") == "missing", "missing")
+        .when(F.col("problem").isNotNull(), "unreadable")
+        .when(F.col("new_clips") == 0, "wordless")
+        .otherwise("transcribed")
     )
+    new_clips = run.clips.groupBy(F.col("audio_source_id").alias("audio_id")).agg(F.count("*").alias("new_clips"))
     return (
-        catalog.join(per_recording(old_clips, "old_clips"), "audio_id", "left")
-        .join(per_recording(run.clips, "new_clips"), "audio_id", "left")
+        run.recordings.join(new_clips, "audio_id", "left")
         .join(run.problems, "audio_id", "left")
-        .fillna(0, ["old_clips", "new_clips"])
+        .fillna(0, "new_clips")
         .select("audio_id", "source_id", "source_file_path", "old_clips", "new_clips", status.alias("status"))
     )
 
@@ -54,7 +54,7 @@ def build_corpus(
     bar: QualityBar = QualityBar(),
     languages: LanguageDetector | None = None,
     clip_codec: Codec = WavCodec(),
-    recordings_per_commit: int = RECORDINGS_PER_COMMIT,
+    bytes_per_commit: int | None = None,
 ) -> BuildResult:
     """Catalog the downloads, transcribe what the model has not done, and publish its manifests and hours.
 
@@ -69,12 +69,11 @@ def build_corpus(
             archived = read_archives(files) if archive_lines is None else archive_lines
             write_download_plan(corpus, listings, archived, site)
 
-    _, catalog, detector = concurrently(
+    *_, detector = concurrently(
         corpus.spark,
         plan_downloads,
         lambda: register_files(corpus, files, site),
         lambda: languages or corpus_language_detector(corpus),
     )
-    old_clips = clips_for_model(corpus.clips.read(), recognizer.model.name)
-    run = transcribe_pending(corpus, files, recognizer, detector, clip_codec, recordings_per_commit)
-    return BuildResult(_outcomes(catalog, old_clips, run), publish(corpus, recognizer.model.name, bar))
+    run = transcribe_pending(corpus, files, recognizer, detector, clip_codec, bytes_per_commit)
+    return BuildResult(_outcomes(run), publish(corpus, recognizer.model.name, bar))

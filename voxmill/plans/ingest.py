@@ -24,19 +24,24 @@ def write_download_plan(
     return corpus.download_plan.replace(plan_downloads(listings, channels, archive_lines, site))
 
 
-def register_files(corpus: Corpus, files: DataFrame, site: Site = Site(), batch: str | None = None) -> DataFrame:
-    """Merge downloads into the catalog by their paths, and return the new catalog with each row's ``action``.
-
-    Malformed names are quarantined, only once per named ``batch``. A stop leaves the old or the new catalog.
-    """
+def quarantine_malformed_names(corpus: Corpus, files: DataFrame, site: Site, batch: str | None = None) -> None:
+    """Set aside the downloads whose names say nothing about their video, only once per named ``batch``."""
     names = parse_media_paths(files, site).select(
         "path",
         F.when(F.col("malformed"), "malformed_name").alias("problem"),
         F.lit(f"the file name has no {NAME_SEPARATOR}").alias("detail"),
     )
+    corpus.quarantine.add(names, "register", batch=batch)
+
+
+def register_files(corpus: Corpus, files: DataFrame, site: Site = Site()) -> DataFrame:
+    """Merge downloads into the catalog by their paths, and return the new catalog with each row's ``action``.
+
+    Malformed names are quarantined. A stop leaves the old or the new catalog.
+    """
     merged, _ = concurrently(
         corpus.spark,
         lambda: upsert_recordings(corpus.catalog.read(), recordings_of_files(files, site)),
-        lambda: corpus.quarantine.add(names, "register", batch=batch),
+        lambda: quarantine_malformed_names(corpus, files, site),
     )
     return corpus.catalog.replace(merged)

@@ -1,10 +1,18 @@
-"""The language detector of a corpus."""
+"""The language detector of a corpus, and tagging the stored clips that it came too late for."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from voxmill.operators.language import LanguageDetector, count_features, language_examples
+from voxmill.operators.clips import QualityBar
+from voxmill.operators.language import (
+    LanguageDetector,
+    count_features,
+    lacks_language,
+    language_examples,
+    tag_missing_languages,
+)
+from voxmill.plans.publishing import publish
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.tables import SnapshotTable
 
@@ -24,5 +32,17 @@ def corpus_language_detector(corpus: Corpus) -> LanguageDetector:
         return detector
     detector = train_language_detector(corpus.clips.read(), saved)
     if not detector.languages:
-        logger.warning("%s has no tagged text to learn languages from; no new clip can count as good", corpus.root)
+        logger.warning("%s has no tagged text; run learn-languages and then retag to get good clips", corpus.root)
     return detector
+
+
+def retag_corpus(corpus: Corpus, model_name: str, bar: QualityBar = QualityBar()) -> DataFrame:
+    """Tag the stored clips of all models whose language is missing or undetermined, and publish one model again.
+
+    No audio is read, and nothing else changes. A stop leaves the old or the new clips table. Returns the hours.
+    """
+    corpus.clips.settle()
+    clips, detector = corpus.clips.read(), corpus_language_detector(corpus)
+    if not clips.where(lacks_language(undetermined=True)).isEmpty():
+        corpus.clips.rewrite(tag_missing_languages(clips, detector, undetermined=True).drop("newly_tagged"))
+    return publish(corpus, model_name, bar)

@@ -14,8 +14,9 @@ from voxmill.operators.rows import first_per_key
 from voxmill.scratch import cached
 from voxmill.session import concurrently
 from voxmill.sources.corpus import Corpus, model_file_stem
-from voxmill.sources.manifests import check_manifests, read_manifest, write_manifest, write_manifests
+from voxmill.sources.manifests import read_manifest, scan_manifests, write_manifest, write_manifests
 from voxmill.sources.quarantine import Quarantine
+from voxmill.sources.text_files import number_lines
 
 DEDUPLICATED_SUFFIX = "_deduplicated_inprogress"
 
@@ -30,6 +31,11 @@ def manifest_locations(folder: str, model_name: str, language: str) -> dict[str,
     }
 
 
+def _write_tiers(manifest: DataFrame, good: DataFrame, locations: dict[str, str]) -> None:
+    tiers = {"all": manifest, "good": good, "deduplicated": deduplicate_audio(good)}
+    concurrently(manifest.sparkSession, *(partial(write_manifest, tiers[tier], locations[tier]) for tier in tiers))
+
+
 def export_manifests(
     clips: DataFrame, catalog: DataFrame, model_name: str, folder: str, bar: QualityBar = QualityBar()
 ) -> dict[str, str]:
@@ -40,8 +46,7 @@ def export_manifests(
     locations = manifest_locations(folder, model_name, bar.language)
     manifest = clip_manifest(clips_for_model(clips, model_name), catalog)
     with cached(good_clips(manifest, bar)) as good:
-        tiers = {"all": manifest, "good": good, "deduplicated": deduplicate_audio(good)}
-        concurrently(clips.sparkSession, *(partial(write_manifest, tiers[tier], locations[tier]) for tier in tiers))
+        _write_tiers(manifest, good, locations)
     return locations
 
 
@@ -49,13 +54,14 @@ def publish(
     corpus: Corpus, model_name: str, bar: QualityBar = QualityBar(), languages: Sequence[str] = REPORT_LANGUAGES
 ) -> DataFrame:
     """Replace a model's manifests and its hours report, from one state of the store. Returns the report."""
-    clips, catalog = corpus.clips.read(), corpus.catalog.read()
-    hours = corpus_hours(clips_for_model(clips, model_name), catalog, bar, languages)
-    report, _ = concurrently(
-        corpus.spark,
-        lambda: corpus.hours_report(model_name).replace(hours),
-        lambda: export_manifests(clips, catalog, model_name, corpus.dataset_folder, bar),
-    )
+    clips, catalog = clips_for_model(corpus.clips.read(), model_name), corpus.catalog.read()
+    manifest = clip_manifest(clips, catalog)
+    with cached(good_clips(manifest, bar)) as good:
+        report, _ = concurrently(
+            corpus.spark,
+            lambda: corpus.hours_report(model_name).replace(corpus_hours(clips, catalog, bar, languages, good)),
+            lambda: _write_tiers(manifest, good, manifest_locations(corpus.dataset_folder, model_name, bar.language)),
+        )
     return report
 
 
@@ -71,30 +77,48 @@ def deduplicated_path(file_path: Column | str) -> Column:
     return F.regexp_replace(file_path, r"(?s)\A(.*?)(\.[^./]*)?\z", f"$1{DEDUPLICATED_SUFFIX}$2")
 
 
-def _checked_lines(
-    spark: SparkSession, patterns: Sequence[str], quarantine: Quarantine, fields: Sequence[str]
-) -> DataFrame:
-    lines = check_manifests(spark, patterns, fields)
+def set_lines_aside(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """Quarantine the numbered lines that have a problem, and return all lines."""
     quarantine.add(lines, "read_manifest", source="file_path", position="line_no")
     return lines
 
 
 def summarize_manifests(
-    spark: SparkSession, patterns: Sequence[str], quarantine: Quarantine, languages: Sequence[str] = REPORT_LANGUAGES
+    spark: SparkSession,
+    patterns: Sequence[str],
+    quarantine: Quarantine,
+    languages: Sequence[str] = REPORT_LANGUAGES,
+    by_line: bool = False,
 ) -> DataFrame:
-    """The clips and duration of each manifest, in total and per language. Invalid lines are quarantined."""
-    lines = _checked_lines(spark, patterns, quarantine, ["language", "duration"])
-    return duration_summary(lines, languages, by=["file_path"], counted=F.col("is_record"))
+    """The clips and duration of each manifest, in total and per language, read as ``scan_manifests`` reads.
+
+    The one pass over the files totals each input split, and keeps only the invalid lines, for the quarantine.
+    """
+    rejected_row = F.when(F.col("problem").isNotNull(), F.col("place.row"))
+    totals = (
+        scan_manifests(spark, patterns, by_line)
+        .groupBy("file_path", "place.split", "language", "problem", "detail", rejected_row.alias("rejected"))
+        .agg(
+            F.min("place.row").alias("row"),
+            F.count("*").alias("n_rows"),
+            F.count_if("is_record").alias("n_records"),
+            F.sum("duration").alias("duration"),
+        )
+    )
+    placed = totals.withColumn("place", F.struct("split", "row")).drop("split", "row", "rejected")
+    numbered = set_lines_aside(number_lines(placed, "n_rows"), quarantine)
+    return duration_summary(numbered, languages, by=["file_path"], n_clips=F.col("n_records"))
 
 
 def deduplicate_manifests(
-    spark: SparkSession, patterns: Sequence[str], quarantine: Quarantine, staging_folder: str
+    spark: SparkSession, patterns: Sequence[str], quarantine: Quarantine, staging_folder: str, by_line: bool = False
 ) -> DataFrame:
     """Beside each manifest, write one with only the first record of each clip id, in the original order.
 
-    Invalid lines are quarantined. Returns each manifest's ``file_path`` and the ``target`` written for it.
+    The manifests are read as ``scan_manifests`` reads, and invalid lines are quarantined. Returns each
+    manifest's ``file_path`` and the ``target`` written for it.
     """
-    lines = _checked_lines(spark, patterns, quarantine, schemas.MANIFEST.names)
+    lines = set_lines_aside(number_lines(scan_manifests(spark, patterns, by_line)), quarantine)
     target = deduplicated_path("file_path")
     records = lines.where("is_record").select("file_path", "line_no", *schemas.MANIFEST.names)
     firsts = first_per_key(records, ["file_path", "clip_id"], ["line_no"]).withColumn("target", target)

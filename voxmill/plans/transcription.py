@@ -7,105 +7,120 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxmill.functions.aggregates import total
 from voxmill.models.codecs import Codec, WavCodec
+from voxmill.models.packages import ModelRegistry
 from voxmill.operators.alignment import clip_rows
-from voxmill.operators.catalog import pending_recordings
+from voxmill.operators.audio import range_codec
 from voxmill.operators.clips import clips_for_model
 from voxmill.operators.language import LanguageDetector
-from voxmill.operators.media import select_files
+from voxmill.operators.media import holds_content, select_files
 from voxmill.operators.problems import only_problems, without_problems
 from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, recognize
 from voxmill.plans.languages import corpus_language_detector
-from voxmill.scratch import materialize
+from voxmill.scratch import materialize, scratch_scope
 from voxmill.session import concurrently
 from voxmill.sources.audio_files import ClipFolder, write_recognized
 from voxmill.sources.corpus import Corpus
+from voxmill.sources.media_tree import as_files
 from voxmill.sources.quarantine import Quarantine
 
-RECORDINGS_PER_COMMIT = 200_000
+# About nine hours of native audio, which a core gets through in a quarter of an hour with a trained network.
+COMMIT_BYTES_PER_CORE = 1 << 30
 
 _FILE_VERSION = ["path", "modified_at"]
+_FILE = [*_FILE_VERSION, "location", "n_bytes"]
 
 
-def _usable(recognized: DataFrame, recognizer: Recognizer) -> DataFrame:
-    """The rows without a problem, or with ``whole_files`` those of the files without one."""
-    if recognizer.whole_files:
-        recognized = recognized.join(only_problems(recognized).select("path").distinct(), "path", "left_anti")
-    return without_problems(recognized)
+def _of_sound_files(rows: DataFrame) -> DataFrame:
+    """The rows of the files that have no problem anywhere."""
+    return without_problems(rows.join(only_problems(rows).select("path").distinct(), "path", "left_anti"))
 
 
 def recognize_files(
-    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, batch: int | None = None
+    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, whole: bool = False, batch: int | None = None
 ) -> DataFrame:
-    """The speech segments of media files with their ``clips``. Bad files and failed segments are quarantined."""
-    recognized = materialize(recognize(media, recognizer), "recognized")
+    """The speech segments of media files with their ``clips``. Bad files and failed segments are quarantined.
+
+    With ``whole``, a file in which a segment fails gives no rows at all.
+    """
+    recognized = materialize(recognize(media, recognizer).drop("location"), "recognized")
     quarantine.add(recognized, "transcribe", position="segment_idx", batch=batch)
-    return _usable(recognized, recognizer)
+    return _of_sound_files(recognized) if whole else without_problems(recognized)
 
 
 def transcribe_files(
-    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, batch: int | None = None
+    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, whole: bool = False, batch: int | None = None
 ) -> DataFrame:
     """``recognize_files`` with one row per timed clip."""
-    return clip_rows(recognize_files(media, recognizer, quarantine, batch), FILE_SEGMENT_KEY)
+    return clip_rows(recognize_files(media, recognizer, quarantine, whole, batch), FILE_SEGMENT_KEY)
+
+
+def transcribe_with_version(
+    media: DataFrame, registry: str, name: str, version: str, quarantine: Quarantine, **settings
+) -> DataFrame:
+    """``transcribe_files`` with the vocabulary, language model and weights that a model's version brings."""
+    package = ModelRegistry(media.sparkSession, registry).load(name, version)
+    return transcribe_files(media, Recognizer.of(package, **settings), quarantine)
 
 
 @dataclass(frozen=True)
 class TranscriptionRun:
-    """The ``clips`` that a run appended, and the ``problem`` of each ``audio_id`` that had one."""
+    """What a run found and did.
+
+    ``recordings`` are the catalog's rows with their ``old_clips`` of the model, ``clips`` are those that the run
+    appended, and ``problems`` has the ``problem`` of each ``audio_id`` that had one and therefore stays pending.
+    """
 
+    recordings: DataFrame
     clips: DataFrame
     problems: DataFrame
 
-    def union(self, other: "TranscriptionRun") -> "TranscriptionRun":
-        return TranscriptionRun(self.clips.unionByName(other.clips), self.problems.unionByName(other.problems))
+
+def _with_clip_counts(corpus: Corpus, model_name: str) -> DataFrame:
+    clips = clips_for_model(corpus.clips.read(), model_name)
+    counts = clips.groupBy(F.col("audio_source_id").alias("audio_id")).agg(F.count("*").alias("old_clips"))
+    recordings = corpus.catalog.read().select("audio_id", "source_id", "source_file_path")
+    return recordings.join(counts, "audio_id", "left").fillna(0, "old_clips")
 
 
-def _work_list(corpus: Corpus, media: DataFrame, model_name: str) -> DataFrame:
-    """The ``audio_id``, ``path`` and ``modified_at`` of pending recordings, the time being null without a file.
+def _work_list(corpus: Corpus, recordings: DataFrame, media: DataFrame, model_name: str) -> DataFrame:
+    """The pending recordings with their files, whose ``location`` is null if there is none.
 
-    A file in which the model found no word is left out until it changes.
+    A file in which the model found no word is left out until it changes. Contents that are held in a table are
+    read once, here, and put where each commit can read its own.
     """
-    pending = pending_recordings(corpus.catalog.read(), corpus.clips.read(), model_name)
-    return (
-        pending.select("audio_id", F.col("source_file_path").alias("path"))
-        .join(media.select(*_FILE_VERSION), "path", "left")
-        .join(clips_for_model(corpus.wordless_files.read(), model_name), _FILE_VERSION, "left_anti")
-    )
+    pending = recordings.where(F.col("old_clips") == 0).select("audio_id", F.col("source_file_path").alias("path"))
+    wordless = clips_for_model(corpus.wordless_files.read(), model_name)
+    if not holds_content(media):
+        return pending.join(media.select(*_FILE), "path", "left").join(wordless, _FILE_VERSION, "left_anti")
+    pending = pending.join(media.select(*_FILE_VERSION), "path", "left").join(wordless, _FILE_VERSION, "left_anti")
+    return pending.join(as_files(select_files(media, pending.dropna())).drop("modified_at"), "path", "left")
 
 
 def _transcribe_and_commit(
-    corpus: Corpus,
-    recordings: DataFrame,
-    media: DataFrame,
-    recognizer: Recognizer,
-    languages: LanguageDetector,
-    folder: ClipFolder,
-) -> TranscriptionRun:
-    model_name = recognizer.model.name
-    wanted = recordings.select(*_FILE_VERSION).dropna()
-    found = write_recognized(recognize(select_files(media, wanted), recognizer, keep_audio=True), folder)
-
-    missing = recordings.where(F.col("modified_at").isNull()).select(
-        "audio_id",
-        "path",
-        F.lit("missing").alias("problem"),
-        F.format_string("recording %d has no file", "audio_id").alias("detail"),
-    )
-    problems = only_problems(found).join(recordings, "path").unionByName(missing, allowMissingColumns=True)
+    corpus: Corpus, recordings: DataFrame, recognizer: Recognizer, languages: LanguageDetector, folder: ClipFolder
+) -> tuple[DataFrame, DataFrame]:
+    """Returns the clips that were appended and the rows that were quarantined, both as stored."""
+    model_name, has_file = recognizer.model.name, F.col("location").isNotNull()
+    files = recordings.where(has_file).select(*_FILE).distinct()
+    found = write_recognized(recognize(files, recognizer), folder, range_codec(recognizer.codec, files))
+
+    reason = F.lit("missing").alias("problem"), F.format_string("recording %d has no file", "audio_id").alias("detail")
+    problems = found.unionByName(recordings.where(~has_file).select("path", *reason), allowMissingColumns=True)
     clips = (
-        _usable(found, recognizer)
+        _of_sound_files(found)
         .join(recordings.withColumnRenamed("audio_id", "audio_source_id"), "path")
         .select("audio_source_id", "clip_id", "transcript", "start_time", "end_time", "confidence")
     )
-    wordless = wanted.distinct().join(found.select("path").distinct(), "path", "left_anti")
-    appended, *_ = concurrently(
+    wordless = files.select(*_FILE_VERSION).join(found.select("path").distinct(), "path", "left_anti")
+    appended, quarantined, _ = concurrently(
         corpus.spark,
         lambda: corpus.append_clips(languages.tag(clips), model_name),
         lambda: corpus.quarantine.add(problems, "transcribe", position="segment_idx"),
         lambda: corpus.wordless_files.append(wordless.withColumn("model_name", F.lit(model_name))),
     )
-    return TranscriptionRun(appended.rows, problems.groupBy("audio_id").agg(F.max("problem").alias("problem")))
+    return appended.rows, quarantined
 
 
 def transcribe_pending(
@@ -114,27 +129,34 @@ def transcribe_pending(
     recognizer: Recognizer,
     languages: LanguageDetector | None = None,
     clip_codec: Codec = WavCodec(),
-    recordings_per_commit: int | None = None,
+    bytes_per_commit: int | None = None,
 ) -> TranscriptionRun:
     """Transcribe every recording that has no clip of the model, and store the clips and their audio.
 
     A file is transcribed once, however many catalog rows name it. Audio is written before the rows that
     name it, and a recording's rows appear together, so after a stop the same call does just what is left.
-    Missing and unreadable files and failed segments are quarantined.
+    Missing and unreadable files and failed segments are quarantined, and their recordings get no clips at all.
 
-    ``recordings_per_commit`` bounds the work that a stop can lose and the audio in flight in the shuffle.
-    Each commit scans ``media`` anew, so it suits listed files rather than a table of contents.
+    The files are committed in groups of about ``bytes_per_commit``, by default a gigabyte per core. That bounds
+    the work that a stop can lose, and the scratch data, which each commit frees.
     """
-    detector, pending = concurrently(
-        corpus.spark,
-        lambda: languages or corpus_language_detector(corpus),
-        lambda: materialize(_work_list(corpus, media, recognizer.model.name), "pending"),
-    )
-    folder = ClipFolder(corpus.clip_folder, clip_codec)
-    n_commits = max(math.ceil(pending.count() / recordings_per_commit), 1) if recordings_per_commit else 1
-    commit_no = F.pmod(F.xxhash64("path"), F.lit(n_commits))
-    runs = [
-        _transcribe_and_commit(corpus, pending.where(commit_no == number), media, recognizer, detector, folder)
-        for number in range(n_commits)
-    ]
-    return reduce(TranscriptionRun.union, runs)
+    spark, model_name = corpus.spark, recognizer.model.name
+
+    def find_work() -> tuple[DataFrame, DataFrame]:
+        counted = materialize(_with_clip_counts(corpus, model_name), "recordings")
+        return counted, materialize(_work_list(corpus, counted, media, model_name), "pending")
+
+    detector, (recordings, pending) = concurrently(spark, lambda: languages or corpus_language_detector(corpus), find_work)
+    bytes_per_commit = bytes_per_commit or COMMIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    n_commits = max(math.ceil(pending.agg(total("n_bytes")).first()[0] / bytes_per_commit), 1)
+    folder, commits = corpus.clip_folder(clip_codec), []
+    for number in range(n_commits):
+        with scratch_scope(spark):
+            share = pending.where(F.pmod(F.xxhash64("path"), F.lit(n_commits)) == number)
+            commits.append(_transcribe_and_commit(corpus, share, recognizer, detector, folder))
+
+    clips, quarantined = (reduce(DataFrame.union, parts) for parts in zip(*commits))
+    by_path = quarantined.groupBy(F.col("source").alias("path")).agg(F.max("problem").alias("problem"))
+    problem = F.when(F.col("location").isNull(), "missing").otherwise(F.col("problem")).alias("problem")
+    problems = pending.join(by_path, "path", "left").select("audio_id", problem)
+    return TranscriptionRun(recordings, clips, only_problems(problems))

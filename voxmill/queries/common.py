@@ -14,6 +14,7 @@ from voxmill.sources.quarantine import Quarantine
 BASE_MODEL = "lab/asr-base"
 LARGE_MODEL = "lab/asr-large"
 NEXT_MODEL = "lab/asr-next"
+OLD_MODEL = "lab/asr-old"
 
 
 def base_clips(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,15 +3,16 @@
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill import schemas
 from voxmill.operators import clips
-from voxmill.operators.rows import in_order
-from voxmill.plans import publishing
-from voxmill.queries.common import BASE_MODEL, base_clips, scratch_quarantine, stored_catalog, stored_corpus
+from voxmill.operators.rows import in_order, with_row_number
+from voxmill.plans import importing, publishing
+from voxmill.queries.common import BASE_MODEL, OLD_MODEL, base_clips, scratch_quarantine, stored_catalog, stored_corpus
 from voxmill.scratch import materialize, scratch_location
+from voxmill.session import concurrently
 from voxmill.sources.inputs import read_table
 from voxmill.sources.manifests import parse_manifest_lines, read_manifest, read_manifests
 from voxmill.storage import literal_pattern
@@ -72,20 +73,25 @@ def custom_manifest_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publishing.export_query(corpus, RECENT_CONFIDENT_CLIPS, parameters, f"{corpus.dataset_folder}/recent_en.tsv")
 
 
-class _RestoredManifests:
-    """The stored manifest lines as text files in a scratch folder.
+def _write_as_files(lines: DataFrame, stem: Column) -> str:
+    """Write manifest lines as text files to a new scratch folder, a long file in parts, and return the folder."""
+    folder = scratch_location(lines.sparkSession, "manifests")
+    named = lines.withColumn("name", F.concat(stem, F.lit(".tsv")))
+    writer = in_order(named, "name", "line_no").select("name", "line").write.partitionBy("name")
+    # With CRLF after it, a line that itself ends in a carriage return keeps it.
+    writer.text(folder, lineSep="\r\n")
+    return folder
+
 
-    The files are named by a hash of their path, so any path will do, and a long one is written in parts.
-    """
+class _RestoredManifests:
+    """The stored manifest lines as text files, which are named by a hash of their path so that any path will do."""
 
     def __init__(self, spark: SparkSession, sf_dir: str):
         lines = read_table(spark, sf_dir, "manifest_lines")
-        self._paths = materialize(lines.select("file_path").distinct().withColumn("hash", F.md5("file_path")), "paths")
-        self.folder = scratch_location(spark, "manifests")
-        named = lines.withColumn("name", F.concat(F.md5("file_path"), F.lit(".tsv")))
-        writer = in_order(named, "name", "line_no").select("name", "line").write.partitionBy("name")
-        # With CRLF after it, a line that itself ends in a carriage return keeps it.
-        writer.text(self.folder, lineSep="\r\n")
+        paths = lines.select("file_path").distinct().withColumn("hash", F.md5("file_path"))
+        self._paths, self.folder = concurrently(
+            spark, lambda: materialize(paths, "paths"), lambda: _write_as_files(lines, F.md5("file_path"))
+        )
         self.patterns = [literal_pattern(self.folder)]
 
     def with_original_paths(self, rows: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ class _RestoredManifests:
 
 def read_manifest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid records of the stored manifest lines, typed. Broken lines are quarantined."""
-    lines = parse_manifest_lines(read_table(spark, sf_dir, "manifest_lines"))
+    lines = materialize(parse_manifest_lines(read_table(spark, sf_dir, "manifest_lines")), "records")
     sound = scratch_quarantine(spark).set_aside(lines, "read_manifest", source="file_path", position="line_no")
     return sound.where("is_record").drop("is_record")
 
@@ -103,13 +109,25 @@ def read_manifest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def summarize_manifest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The total, Welsh and English clips and duration of each manifest file."""
     files = _RestoredManifests(spark, sf_dir)
-    return files.with_original_paths(publishing.summarize_manifests(spark, files.patterns, scratch_quarantine(spark)))
+    summary = publishing.summarize_manifests(spark, files.patterns, scratch_quarantine(spark), by_line=True)
+    return files.with_original_paths(summary)
 
 
 def deduplicate_manifest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of the manifests written beside each manifest file, with each clip id once."""
     files = _RestoredManifests(spark, sf_dir)
-    publishing.deduplicate_manifests(spark, files.patterns, scratch_quarantine(spark), files.folder)
+    publishing.deduplicate_manifests(spark, files.patterns, scratch_quarantine(spark), files.folder, by_line=True)
     is_output = F.col("file_path").endswith(f"{publishing.DEDUPLICATED_SUFFIX}.tsv")
     written = files.with_original_paths(read_manifests(spark, files.patterns).where(is_output))
     return written.select(publishing.deduplicated_path("file_path").alias("output_path"), *schemas.MANIFEST.names)
+
+
+def import_manifests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clips, with their sources, that importing an older model's manifest files adds to the stored corpus."""
+    corpus, lines = stored_corpus(spark, sf_dir), read_table(spark, sf_dir, "manifest_lines")
+    # The first record of a clip counts, so the files' names must sort as their paths do.
+    ranks = materialize(with_row_number(lines.select("file_path").distinct(), [], ["file_path"], "rank"), "ranks")
+    folder = _write_as_files(lines.join(ranks, "file_path"), F.format_string("%019d", "rank"))
+    imported = importing.import_manifests(corpus, [literal_pattern(folder)], OLD_MODEL, by_line=True)
+    with_sources = clips.with_recordings(imported, corpus.catalog.read())
+    return with_sources.select("audio_source_id", "model_name", *schemas.MANIFEST.names)

@@ -84,3 +84,26 @@ SELECT file_path[:-5] || '_deduplicated_inprogress.tsv' AS output_path, {MANIFES
 FROM ({MANIFEST_RECORDS})
 QUALIFY row_number() OVER (PARTITION BY file_path, clip_id ORDER BY line_no) = 1
 """
+
+IMPORTED_CLIPS = f"""
+WITH records AS (
+    FROM ({MANIFEST_RECORDS})
+    WHERE COLUMNS(['clip_id', 'start_time', 'end_time', 'source_type', 'source_id']) IS NOT NULL),
+unknown AS (
+    FROM records ANTI JOIN audio_files USING (source_type, source_id)
+    QUALIFY row_number() OVER (PARTITION BY source_type, source_id ORDER BY file_path, line_no) = 1),
+catalog AS (
+    SELECT audio_id, source_type, source_id, source_channel, source_name, source_url FROM audio_files
+    QUALIFY audio_id = min(audio_id) OVER (PARTITION BY source_type, source_id)
+    UNION ALL
+    SELECT (SELECT coalesce(max(audio_id), 0) FROM audio_files) + row_number() OVER (ORDER BY source_type, source_id),
+           source_type, source_id, source_channel, source_name, source_url
+    FROM unknown),
+firsts AS (
+    SELECT audio_id AS audio_source_id, 'lab/asr-old' AS model_name, {MANIFEST_COLUMNS}
+    FROM (SELECT * EXCLUDE (source_channel, source_name, source_url) FROM records)
+    JOIN catalog USING (source_type, source_id)
+    QUALIFY row_number() OVER (PARTITION BY audio_id, clip_id, start_time, end_time ORDER BY file_path, line_no) = 1)
+FROM firsts ANTI JOIN (FROM clips WHERE lower(model_name) = 'lab/asr-old')
+    USING (audio_source_id, clip_id, start_time, end_time)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from voxmill import schemas
 from voxmill.operators import language
 from voxmill.plans import languages
+from voxmill.queries.common import BASE_MODEL, stored_corpus
 from voxmill.scratch import scratch_location
 from voxmill.sources.inputs import read_table
 from voxmill.sources.tables import SnapshotTable
@@ -42,3 +43,10 @@ def tag_missing_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.where("newly_tagged").select(
         "audio_source_id", "clip_id", "model_name", "transcript", *language.VERDICT_COLUMNS
     )
+
+
+def retag_corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The corpus's own clips table after its untagged and undetermined clips were tagged and it was republished."""
+    corpus = stored_corpus(spark, sf_dir)
+    languages.retag_corpus(corpus, BASE_MODEL)
+    return corpus.clips.read()

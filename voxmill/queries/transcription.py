@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from voxmill import schemas
 from voxmill.functions.aggregates import total
-from voxmill.models.ngrams import NgramModel
+from voxmill.models.ngrams import LanguageWeights, NgramModel
+from voxmill.models.packages import ModelRegistry
 from voxmill.operators.alignment import clip_word_rows
 from voxmill.operators.decoding import BeamSearch
 from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, score_speech
 from voxmill.plans import build, publishing
-from voxmill.plans.transcription import recognize_files, transcribe_files, transcribe_pending
-from voxmill.queries.common import NEXT_MODEL, scratch_quarantine, stored_corpus, tone_model, wav_files
+from voxmill.plans.transcription import recognize_files, transcribe_files, transcribe_pending, transcribe_with_version
+from voxmill.queries.common import BASE_MODEL, NEXT_MODEL, scratch_quarantine, stored_corpus, tone_model, wav_files
 from voxmill.scratch import materialize
 from voxmill.session import concurrently
 from voxmill.sources.inputs import read_table
@@ -23,7 +24,8 @@ def acoustic_emissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's score for every token at each step of every speech segment of the native recordings."""
     scored = score_speech(wav_files(spark, sf_dir), Recognizer(tone_model(spark, sf_dir), convert=False))
     segments = scratch_quarantine(spark).set_aside(materialize(scored, "emissions"), "score", position="segment_idx")
-    return segments.select(*FILE_SEGMENT_KEY, F.posexplode("logits").alias("step", "logits"))
+    steps = segments.select(*FILE_SEGMENT_KEY, "first_step", F.posexplode("logits").alias("offset", "logits"))
+    return steps.select(*FILE_SEGMENT_KEY, (F.col("first_step") + F.col("offset")).alias("step"), "logits")
 
 
 def transcribe_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,6 +41,20 @@ def transcribe_recordings_with_lm(spark: SparkSession, sf_dir: str) -> DataFrame
     return transcribe_files(wav_files(spark, sf_dir), recognizer, scratch_quarantine(spark))
 
 
+def transcribe_with_packaged_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clips of every native recording by two saved versions of a model, the second with its own n-grams."""
+    registry, model = ModelRegistry(spark, scratch_location(spark, "models")), tone_model(spark, sf_dir)
+    registry.save(model, "1")
+    registry.save(model, "2", read_table(spark, sf_dir, "lm_ngrams"), LanguageWeights(alpha=0.8, beta=2.0))
+    media, quarantine = wav_files(spark, sf_dir), scratch_quarantine(spark)
+
+    def clips_of(version: str) -> DataFrame:
+        clips = transcribe_with_version(media, registry.folder, BASE_MODEL, version, quarantine, convert=False)
+        return clips.select(F.lit(version).alias("model_version"), "*")
+
+    return clips_of("1").union(clips_of("2"))
+
+
 def clip_word_timings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each word lies within its clip, for every readable recording: labels for aligned training."""
     recognizer = Recognizer(tone_model(spark, sf_dir))

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -110,9 +111,17 @@ QUARANTINE = _struct(
 WORDLESS_FILES = _struct(model_name=StringType(), path=StringType(), modified_at=TimestampType())
 LANGUAGE_FEATURES = _struct(language=StringType(), bucket=IntegerType(), count=LongType())
 
-_AMOUNTS = dict(n_clips=LongType(), seconds=DoubleType(), hms=StringType())
-HOURS_REPORT = _struct(tier=StringType(), scope=StringType(), **_AMOUNTS)
-LANGUAGE_HOURS = _struct(model_name=StringType(), language=StringType(), **_AMOUNTS)
+HOURS_REPORT = _struct(
+    tier=StringType(), scope=StringType(), n_clips=LongType(), seconds=DoubleType(), hms=StringType()
+)
+LANGUAGE_TOTALS = _struct(
+    model_name=StringType(),
+    language=StringType(),
+    n_clips=LongType(),
+    exact_seconds=DecimalType(38, 12),
+    vast_seconds=DoubleType(),
+)
+CLIP_IDS = _struct(clip_id=StringType())
 HOURLY_THROUGHPUT = _struct(
     hour_start=TimestampType(), n_segments=LongType(), n_failed=LongType(), audio_ms=LongType()
 )
@@ -132,6 +141,10 @@ VOICE_WORDS = _struct(audio_id=LongType(), word=LongType(), present=LongType(),
 SEGMENT_CHANGES = _struct(
     audio_id=LongType(), start_frame=LongType(), end_frame=LongType(), n_frames=LongType(), change=LongType()
 )
+# A row is a word or a segment of a recording, all of which are there from the frame ``track_start`` on.
+RECENT_SPEECH = StructType(
+    [*VOICE_WORDS, *SEGMENT_CHANGES[1:-1], *_struct(track_start=LongType(), last_batch=LongType())]
+)
 
 INPUT_TABLES = {
     "channel_lines": CHANNEL_LINES,

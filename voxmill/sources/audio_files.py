@@ -7,27 +7,30 @@ and jobs rerun. Each function returns once its files are written.
 import hashlib
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmill.kernels.resampling import native_length, native_samples
-from voxmill.kernels.wav import NATIVE, PcmReader, open_wav, wav_header
+from voxmill.kernels.hysteresis import SplitRule
+from voxmill.kernels.resampling import native_blocks, native_length
+from voxmill.kernels.wav import NATIVE, PcmReader
 from voxmill.models.codecs import Codec, WavCodec
-from voxmill.operators.audio import SAMPLES_PER_MS, read_audio
-from voxmill.operators.media import select_files, task_count
+from voxmill.models.voice import VoiceDetector
+from voxmill.operators.audio import SAMPLES_PER_MS, open_audio, read_audio, read_file, speech_of, write_native
+from voxmill.operators.media import balance_files, select_files, task_count
 from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.operators.rows import in_order
 from voxmill.scratch import materialize
 from voxmill.sources.media_tree import as_files
-from voxmill.storage import task_filesystem, write_whole_file
-from voxmill.tasks import Record, expand_records
+from voxmill.storage import FAN_OUT_LEVELS, fanned_out, task_filesystem, write_whole_file
+from voxmill.tasks import Record, expand_records, extended
 
-_BLOCK_SAMPLES = 30 * NATIVE.rate
+FILES_PER_TASK = 10_000
+# A longer clip is not kept in memory between hashing and writing it, but read twice.
+_HELD_SAMPLES = 60 * NATIVE.rate
 
 
 def sample_at(seconds: float) -> int:
@@ -36,38 +39,48 @@ def sample_at(seconds: float) -> int:
 
 @dataclass(frozen=True)
 class ClipFolder:
-    """A folder of clips, each named by the MD5 of its raw samples, so that equal audio is stored once."""
+    """Clips named by the MD5 of their raw samples, so that equal audio is stored once.
+
+    A clip lies ``levels`` folders deep, each named by the next two characters of its id.
+    """
 
     location: str
     codec: Codec = WavCodec()
-
-    def store(self, pcm: bytes) -> str:
-        """Write a clip unless it is there already, and return its id."""
-        clip_id = hashlib.md5(pcm).hexdigest() + self.codec.extension
-        filesystem, path = task_filesystem(f"{self.location}/{clip_id}")
+    levels: int = FAN_OUT_LEVELS
+
+    def location_of(self, clip_id: str) -> str:
+        return fanned_out(self.location, clip_id, self.levels)
+
+    def store(self, reader: PcmReader, first: int, stop: int) -> Record:
+        """Write a range of a recording unless it is there already, and return its ``clip_id`` and ``n_samples``."""
+        n_samples = max(min(stop, native_length(reader)) - max(first, 0), 0)
+        held, digest = list(native_blocks(reader, first, stop)) if n_samples <= _HELD_SAMPLES else [], hashlib.md5()
+        for block in held or native_blocks(reader, first, stop):
+            digest.update(block)
+        clip_id = digest.hexdigest() + self.codec.extension
+        filesystem, path = task_filesystem(self.location_of(clip_id))
         if not filesystem.get_file_info(path).is_file:
-            write_whole_file(f"{self.location}/{clip_id}", [self.codec.encode(pcm)])
-        return clip_id
+            blocks = held or native_blocks(reader, first, stop)
+            write_whole_file(self.location_of(clip_id), self.codec.encode(blocks, n_samples))
+        return {"clip_id": clip_id, "n_samples": n_samples}
 
-    def media(self, clips: DataFrame) -> DataFrame:
-        """The files of rows with a ``clip_id``, as media whose path is that id."""
-        location = F.concat(F.lit(f"{self.location}/"), "clip_id")
-        return clips.select(F.col("clip_id").alias("path"), location.alias("location"))
+    def with_lengths(self, clips: DataFrame) -> DataFrame:
+        """Add the ``n_samples`` that the file of each stored row's ``clip_id`` holds. Many tasks share the files."""
 
+        def measure(clip: Record) -> list[Record]:
+            with open_audio({"location": self.location_of(clip["clip_id"])}, self.codec) as reader:
+                return [{"n_samples": reader.n_samples}]
 
-def _native_blocks(reader: PcmReader) -> Iterator[np.ndarray]:
-    for first in range(0, native_length(reader), _BLOCK_SAMPLES):
-        yield native_samples(reader, first, first + _BLOCK_SAMPLES)
+        n_tasks = max(clips.sparkSession.sparkContext.defaultParallelism, clips.count() // FILES_PER_TASK)
+        return expand_records(clips.repartition(n_tasks, "clip_id"), measure, extended(clips.schema, "n_samples bigint"))
 
 
 def _measure(location: str) -> Record:
-    filesystem, path = task_filesystem(location)
     digest, energy = hashlib.md5(), 0
-    with filesystem.open_input_file(path) as file:
-        reader = open_wav(file)
-        for samples in _native_blocks(reader):
-            digest.update(samples)
-            energy += int(np.square(samples, dtype=np.int64).sum())
+    with open_audio({"location": location}) as reader:
+        for block in native_blocks(reader, 0, reader.n_samples):
+            digest.update(block)
+            energy += int(np.square(np.frombuffer(block, "<i2"), dtype=np.int64).sum())
     rms = math.sqrt(energy / max(reader.n_samples, 1))
     return {"n_samples": reader.n_samples, "rms": rms, "pcm_md5": digest.hexdigest()}
 
@@ -75,14 +88,12 @@ def _measure(location: str) -> Record:
 def write_normalized(media: DataFrame, folder: str, codec: Codec = WavCodec()) -> DataFrame:
     """Write every recording as a 16 kHz mono 16-bit WAV file, and describe each file as written."""
 
-    def convert(reader: PcmReader, target: str) -> list[Record]:
-        header = wav_header(native_length(reader))
-        write_whole_file(target, chain([header], (samples.tobytes() for samples in _native_blocks(reader))))
+    def convert(reader: PcmReader, path: str) -> list[Record]:
+        target = write_native(reader, path, folder)
         return [{"written_to": target, "converted": reader.format != NATIVE, **_measure(target)}]
 
-    files = media.withColumn("target", F.concat(F.lit(f"{folder}/"), F.md5("path"), F.lit(WavCodec.extension)))
     fields = "written_to string, converted boolean, n_samples bigint, rms double, pcm_md5 string"
-    return materialize(read_audio(files, convert, fields, codec, arguments=("target",)), "normalized")
+    return materialize(read_audio(balance_files(media), convert, fields, codec, arguments=("path",)), "normalized")
 
 
 def write_spans(
@@ -103,8 +114,9 @@ def write_spans(
     def cut(reader: PcmReader, bundle: list[Record]) -> Iterator[Record]:
         if convert or reader.format == NATIVE:
             for span in bundle:
-                pcm = native_samples(reader, sample_at(span["start_time"]), sample_at(span["end_time"])).tobytes()
-                yield span | {"n_samples": len(pcm) // NATIVE.stride, "content_id": folder.store(pcm) if pcm else None}
+                first, stop = max(sample_at(span["start_time"]), 0), sample_at(span["end_time"])
+                clip = folder.store(reader, first, stop) if first < min(stop, native_length(reader)) else {}
+                yield span | {"n_samples": clip.get("n_samples", 0), "content_id": clip.get("clip_id")}
 
     span = ["start_time", "end_time", "audio_source_id"]
     at_hand = spans.join(media.select("path"), "path", "left_semi")
@@ -121,37 +133,34 @@ def write_spans(
     return materialize(read_audio(work, cut, fields, codec, arguments=("bundle",)), "cuts")
 
 
-def write_segments(segments: DataFrame, folder: ClipFolder) -> DataFrame:
-    """Store the audio of speech segments, from start to end, and give each segment's ``clip_id``."""
+def write_speech(
+    media: DataFrame, folder: ClipFolder, detector: VoiceDetector, rule: SplitRule, codec: Codec, convert: bool
+) -> DataFrame:
+    """Store each speech segment, from its start to its end, in the task that finds it, and give its ``clip_id``."""
 
-    def store(segment: Record) -> list[Record]:
-        if segment["problem"]:
-            return [{}]
-        n_bytes = (segment["end_ms"] - segment["start_ms"]) * SAMPLES_PER_MS * NATIVE.stride
-        return [{"clip_id": folder.store(segment["pcm"][:n_bytes])}]
+    def store(reader: PcmReader) -> Iterator[Record]:
+        for segment in speech_of(reader, detector, rule, convert):
+            first, stop = segment["start_ms"] * SAMPLES_PER_MS, segment["end_ms"] * SAMPLES_PER_MS
+            yield segment | folder.store(reader, first, stop)
 
-    fields = f"path string, start_ms bigint, clip_id string, {PROBLEM_FIELDS}"
-    return materialize(expand_records(segments, store, fields), "segments")
+    return materialize(read_audio(balance_files(media), store, "start_ms bigint, clip_id string", codec), "segments")
 
 
-def write_recognized(recognized: DataFrame, folder: ClipFolder) -> DataFrame:
-    """Cut the clips of recognized segments out of the segments' own audio, and store them.
+def write_recognized(recognized: DataFrame, folder: ClipFolder, codec: Codec = WavCodec()) -> DataFrame:
+    """Cut the clips of recognized segments out of the files at their ``location``, and store them.
 
-    Returns one row per clip and one per problem. The recordings are not opened again.
+    Returns one row per clip and one per problem.
     """
 
-    def store(segment: Record) -> Iterator[Record]:
-        if segment["problem"]:
-            yield {}
-        elif segment["clips"]:
-            samples = np.frombuffer(segment["lead_in"] + segment["pcm"], "<i2")
-            origin = segment["start_ms"] * SAMPLES_PER_MS - len(segment["lead_in"]) // NATIVE.stride
-            for clip in segment["clips"]:
-                cut = samples[sample_at(clip["start_time"]) - origin : sample_at(clip["end_time"]) - origin]
-                yield clip | {"clip_id": folder.store(cut.tobytes())}
+    def cut(reader: PcmReader, clips: list[Record]) -> Iterator[Record]:
+        for clip in clips:
+            yield clip | folder.store(reader, sample_at(clip["start_time"]), sample_at(clip["end_time"]))
+
+    def store(segment: Record) -> Iterable[Record]:
+        return [{}] if segment["problem"] else read_file(segment, codec, cut, segment["clips"])
 
     clips = F.transform("clips", lambda clip: clip.dropFields("words"))
-    segments = recognized.withColumn("clips", clips)
+    segments = recognized.withColumn("clips", clips).where(F.isnotnull("problem") | (F.size("clips") > 0))
     fields = (
         "path string, segment_idx bigint, clip_id string, transcript string, start_time double, end_time double, "
         f"confidence double, {PROBLEM_FIELDS}"

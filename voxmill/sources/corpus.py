@@ -4,12 +4,14 @@
 
     channels.txt             the channels to collect, kept by hand
     downloads/<channel>/     recordings named <id>__<title>, and the channel's download archive
-    dataset/clips/           one audio file per distinct clip
+    settings.json            how many levels of folders the clips lie in
+    dataset/clips/ab/cd/     one audio file per distinct clip, beneath the first characters of its id
     dataset/*.tsv            the manifests of each model
     tables/                  the catalog, clips, wordless files, quarantine, download plan and reports
     models/language/         the language detector
 """
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import replace
@@ -18,11 +20,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from voxmill import schemas
+from voxmill.models.codecs import Codec, WavCodec
 from voxmill.operators.clips import clip_records
+from voxmill.sources.audio_files import ClipFolder
+from voxmill.sources.catalog_table import CatalogTable
 from voxmill.sources.media_tree import list_files
 from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.tables import AppendTable, SnapshotTable
-from voxmill.storage import Storage, split_location
+from voxmill.storage import FAN_OUT_LEVELS, UNFINISHED_FOLDER, Storage, split_location, unique_name
 
 logger = logging.getLogger(__name__)
 
@@ -55,9 +60,9 @@ class Corpus:
         self.channel_list = f"{self.root}/channels.txt"
         self.downloads_folder = f"{self.root}/downloads"
         self.dataset_folder = f"{self.root}/dataset"
-        self.clip_folder = f"{self.dataset_folder}/clips"
+        self._clip_location = f"{self.dataset_folder}/clips"
         tables = f"{self.root}/tables"
-        self.catalog = SnapshotTable(spark, f"{tables}/audio_files", schemas.AUDIO_FILES)
+        self.catalog = CatalogTable(spark, f"{tables}/audio_files", schemas.AUDIO_FILES)
         self.clips = AppendTable(spark, f"{tables}/clips", schemas.CLIPS, partition_by=["model_name"])
         self.wordless_files = AppendTable(spark, f"{tables}/wordless_files", schemas.WORDLESS_FILES)
         self.download_plan = SnapshotTable(spark, f"{tables}/download_plan", schemas.DOWNLOAD_PLAN)
@@ -75,16 +80,27 @@ class Corpus:
         location = f"{self.root}/tables/hours_report/{model_file_stem(model_name)}"
         return SnapshotTable(self.spark, location, schemas.HOURS_REPORT)
 
+    def clip_folder(self, codec: Codec = WavCodec()) -> ClipFolder:
+        """The folder of clips. Its layout is saved at the first use, so that a clip's place never changes."""
+        storage, location = Storage(self.spark), f"{self.root}/settings.json"
+        if not storage.exists(location):
+            # Clips that were stored before there was a setting lie directly in the folder.
+            levels = 0 if storage.exists(self._clip_location) else FAN_OUT_LEVELS
+            unfinished = f"{self.root}/{UNFINISHED_FOLDER}/{unique_name('settings')}"
+            storage.write_bytes(unfinished, json.dumps({"clip_folder_levels": levels}).encode())
+            storage.rename(unfinished, location)
+        return ClipFolder(self._clip_location, codec, json.loads(storage.read_bytes(location))["clip_folder_levels"])
+
     def create(self) -> "Corpus":
         """Make the folders and tables that are missing."""
         storage = Storage(self.spark)
-        for folder in (self.downloads_folder, self.clip_folder, self.catalog.location, self.clips.location):
+        for folder in (self.downloads_folder, self.clip_folder().location, self.catalog.location, self.clips.location):
             storage.make_folder(folder)
         return self
 
     def adopt_tables(self, folder: str) -> "Corpus":
         """Start from ``audio_files.parquet`` and ``clips.parquet`` in a folder, without copying or changing them."""
-        if self.catalog.version() or self.catalog.base:
+        if not self.catalog.is_unused():
             raise ValueError(f"{self.root} has a catalog already")
         storage = Storage(self.spark)
         folder = storage.qualify(folder)
@@ -94,7 +110,7 @@ class Corpus:
 
     def import_tables(self, catalog: DataFrame | None = None, clips: DataFrame | None = None) -> "Corpus":
         """Start from a copy of these tables. Importing again only finishes an import that was stopped."""
-        has_catalog = self.catalog.version() or self.catalog.base
+        has_catalog = not self.catalog.is_unused()
         if has_catalog and not self.clips.has_batch(_IMPORTED_BATCH):
             raise ValueError(f"{self.root} has a catalog already, whose ids the imported rows would clash with")
         if clips is not None:

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from voxmill.functions.manifest import holds_no_record, record_problem, split_fields, typed_field
 from voxmill.operators.rows import in_order, with_computed
 from voxmill.schemas import MANIFEST
-from voxmill.sources.text_files import number_lines, scan_lines, source_file
+from voxmill.sources.text_files import row_place, scan_lines, source_file
 from voxmill.storage import (
     REPLACED_FOLDER,
     UNFINISHED_FOLDER,
@@ -105,7 +105,7 @@ def write_manifests(records: DataFrame, targets: DataFrame, order: str, staging_
 def read_manifests(spark: SparkSession, patterns: Sequence[str], schema: StructType = MANIFEST) -> DataFrame:
     """Read well-formed manifests, whose quoted fields may span lines, adding each record's ``file_path``.
 
-    Such files cannot be split, so a task reads a whole part file. ``check_manifests`` splits large files.
+    Such files cannot be split, so a task reads a whole part file. ``scan_manifests`` can split them.
     """
     flags = _flags(schema)
     stored = StructType([StructField(field.name, StringType()) if field in flags else field for field in schema])
@@ -119,18 +119,13 @@ def read_manifest(spark: SparkSession, location: str, schema: StructType = MANIF
     return read_manifests(spark, [literal_pattern(location)], schema).drop("file_path")
 
 
-def parse_manifest_lines(lines: DataFrame) -> DataFrame:
-    """Replace each ``line`` by ``is_record``, the typed fields, and a ``problem`` with the line as ``detail``.
-
-    A record never spans lines here, so damage spoils only its own line. Headers and empty lines are
-    neither records nor problems. The fields are null in rows that are not records.
-    """
+def _checked(split: DataFrame) -> DataFrame:
+    """Replace ``fields`` and ``line`` by ``is_record``, the typed fields, and a ``problem`` with its ``detail``."""
     fields = F.col("fields")
-    split = with_computed(lines, fields=split_fields(F.col("line")))
     checked = with_computed(split, is_skipped=holds_no_record(fields), fault=record_problem(fields))
     is_record, is_problem = F.col("fault").isNull(), F.col("fault").isNotNull() & ~F.col("is_skipped")
     return checked.select(
-        *(name for name in lines.columns if name != "line"),
+        *(name for name in split.columns if name not in ("line", "fields")),
         is_record.alias("is_record"),
         *(typed_field(F.when(is_record, F.get(fields, position)), field) for position, field in enumerate(MANIFEST)),
         F.when(is_problem, F.col("fault")).alias("problem"),
@@ -138,7 +133,28 @@ def parse_manifest_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_manifests(spark: SparkSession, patterns: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Read manifests that may be damaged, by file and line number. All fields are checked, and these are kept."""
-    parsed = parse_manifest_lines(scan_lines(spark, patterns))
-    return number_lines(parsed.drop(*(name for name in MANIFEST.names if name not in fields)))
+def parse_manifest_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` by ``is_record``, the typed fields, and a ``problem`` with the line as ``detail``.
+
+    A record never spans lines here, so damage spoils only its own line. Headers and empty lines are
+    neither records nor problems. The fields are null in rows that are not records.
+    """
+    return _checked(with_computed(lines, fields=split_fields(F.col("line"))))
+
+
+def scan_manifests(spark: SparkSession, patterns: Sequence[str], by_line: bool = False) -> DataFrame:
+    """Read and check manifests as ``parse_manifest_lines`` does, with each row's ``file_path`` and ``place``.
+
+    Quoted fields may span lines, as they do in this library's exports; a record then counts as one line, and a
+    task reads a whole part file. ``by_line`` is for manifests from elsewhere: it splits large files among tasks
+    and confines an open quote to its own line.
+    """
+    if by_line:
+        return parse_manifest_lines(scan_lines(spark, patterns))
+    texts = StructType([StructField(name, StringType()) for name in (*MANIFEST.names, "damaged")])
+    options = _READING | {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "damaged"}
+    rows = spark.read.schema(texts).options(**options).csv(list(patterns))
+    values = F.array(*(F.coalesce(name, F.lit("")) for name in MANIFEST.names))
+    fields = F.nvl2("damaged", F.array("damaged"), values).alias("fields")
+    line = F.coalesce("damaged", F.array_join(values, "\t")).alias("line")
+    return _checked(rows.select(source_file().alias("file_path"), row_place(), fields, line))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill.functions.text import file_name, parent_name
+from voxmill.operators.audio import location_for
 from voxmill.operators.media import balance_files, holds_content
 from voxmill.scratch import materialize, scratch_location
 from voxmill.storage import Storage, read_chunks, split_location, task_filesystem, write_whole_file
@@ -64,7 +65,7 @@ def as_files(media: DataFrame) -> DataFrame:
     folder = scratch_location(media.sparkSession, "files")
 
     def write(file: Record) -> list[Record]:
-        location = f"{folder}/{hashlib.md5(file['path'].encode()).hexdigest()}"
+        location = location_for(file["path"], folder)
         write_whole_file(location, [file["content"]])
         return [{"location": location, "n_bytes": len(file["content"])}]
 

@@ -22,10 +22,10 @@ class Quarantine:
         source: str = "path",
         position: str | None = None,
         batch: str | int | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Store those rows that have a problem. ``source`` and ``position`` name the columns that locate it.
 
-        A named ``batch`` is stored only once.
+        Returns them as stored. A named ``batch`` is stored only once.
         """
         rejected = only_problems(rows).select(
             F.lit(step).alias("step"),
@@ -35,7 +35,7 @@ class Quarantine:
             "detail",
             F.current_timestamp().alias("quarantined_at"),
         )
-        self._table.append(rejected, batch)
+        return self._table.append(rejected, batch)
 
     def set_aside(self, rows: DataFrame, step: str, **where: str | int) -> DataFrame:
         """``add`` the problems and return the other rows. That reads them twice, so materialize costly ones."""

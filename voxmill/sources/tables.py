@@ -4,6 +4,7 @@ Spark writes each change into a hidden folder, and one rename publishes it. This
 renames folders atomically, as streaming checkpoints do, and one writer per table. Nothing is deleted.
 """
 
+import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from voxmill.sources.inputs import stream_files
-from voxmill.storage import UNFINISHED_FOLDER, Storage, literal_pattern, unique_name
+from voxmill.storage import REPLACED_FOLDER, UNFINISHED_FOLDER, Storage, literal_pattern, unique_name
+
+_REWRITTEN_BATCH = "rewritten"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -76,22 +79,59 @@ class AppendTable(_Table):
         """The appended rows as a stream, from the first batch on."""
         return self._own_columns(stream_files(self.spark, literal_pattern(self.location), self._stored_schema))
 
+    @property
+    def _successor(self) -> str:
+        """Where a complete rewrite waits to take the table's place. While it is there, it is the table."""
+        parent, name = posixpath.split(self.location)
+        return f"{parent}/_next/{name}"
+
+    def _current_folder(self) -> str:
+        return self._successor if Storage(self.spark).exists(self._successor) else self.location
+
+    def settle(self) -> None:
+        """Finish a rewrite that was stopped after it became the table."""
+        storage, (parent, name) = Storage(self.spark), posixpath.split(self.location)
+        if storage.exists(self._successor):
+            if storage.exists(self.location):
+                storage.rename(self.location, f"{parent}/{REPLACED_FOLDER}/{unique_name(name)}")
+            storage.rename(self._successor, self.location)
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later batches do not change this DataFrame."""
-        if not Storage(self.spark).exists(self.location):
+        folder = self._current_folder()
+        if not Storage(self.spark).exists(folder):
             return self._initial_rows()
-        appended = self._rows(self.location)
-        return self._initial_rows().unionByName(appended) if self.base else appended
+        if self.base and not self.has_batch(_REWRITTEN_BATCH):
+            return self._initial_rows().unionByName(self._rows(folder))
+        return self._rows(folder)
 
     def has_batch(self, batch: str | int) -> bool:
-        return Storage(self.spark).exists(self._batch_folder(batch))
+        return Storage(self.spark).exists(f"{self._current_folder()}/batch={batch}")
+
+    def read_batch(self, batch: str | int) -> DataFrame:
+        return self._rows(self._batch_folder(batch))
 
     def append(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
         """Add rows by column name, and return them as stored. A named batch is only ever added once."""
         batch = uuid.uuid4().hex if batch is None else batch
+        self.settle()
         if not self.has_batch(batch):
             self._publish(conform(rows, self.schema), self._batch_folder(batch), self.partition_by)
-        return self._rows(self._batch_folder(batch))
+        return self.read_batch(batch)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all rows. A stop leaves the old or the new ones, and the old move to ``_replaced``.
+
+        A stream that follows the table would see every row again, so it must start afresh afterwards.
+        """
+        if self._current_folder() != self.location:
+            raise RuntimeError(f"an earlier rewrite of {self.location} was stopped; call settle() first")
+        parent, name = posixpath.split(self.location)
+        unfinished = f"{parent}/{UNFINISHED_FOLDER}/{unique_name(name)}"
+        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
+        writer.parquet(f"{unfinished}/batch={_REWRITTEN_BATCH}")
+        Storage(self.spark).rename(unfinished, self._successor)
+        self.settle()
 
 
 @dataclass(frozen=True)
@@ -106,10 +146,22 @@ class SnapshotTable(_Table):
         newest = Storage(self.spark).last_match(f"{literal_pattern(self.location)}/version=*")
         return int(newest.rpartition("=")[2]) if newest else 0
 
-    def read(self) -> DataFrame:
-        version = self.version()
+    def _read_version(self, version: int) -> DataFrame:
         return self._scan(self._version_folder(version), self.schema) if version else self._initial_rows()
 
+    def read(self) -> DataFrame:
+        return self._read_version(self.version())
+
+    def before(self, batch_id: int) -> DataFrame:
+        """For a table that a stream writes once per batch: what the batch before left. Nothing is listed."""
+        return self._read_version(batch_id)
+
+    def advance(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what a stream's batch leaves, unless it has done so already."""
+        folder = self._version_folder(batch_id + 1)
+        if not Storage(self.spark).exists(folder):
+            self._publish(conform(rows, self.schema), folder)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the next version and return it as stored, with any columns beyond the table's schema."""
         missing = sorted(set(self.schema.names) - set(rows.columns))

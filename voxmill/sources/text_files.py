@@ -15,24 +15,27 @@ def source_file() -> Column:
     return F.regexp_replace(location, r"/part-\d+-[^/]*\z", "")
 
 
+def row_place() -> Column:
+    """Where a row was read: its input split, and a number that counts up within the split."""
+    # A part's number may outgrow its padding, so longer names come later.
+    part = F.col("_metadata.file_name")
+    split = F.struct(F.length(part).alias("name_length"), part, "_metadata.file_block_start")
+    return F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row")).alias("place")
+
+
 def scan_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """The ``file_path`` and ``line`` of text files, and their ``place`` for ``number_lines``.
 
     A large file is split among tasks. Lines end with LF or CRLF.
     """
-    part = F.col("_metadata.file_name")
-    place = F.struct(
-        F.struct(F.length(part).alias("name_length"), part, "_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    )
     line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
     return spark.read.text(list(patterns), lineSep="\n").select(
-        source_file().alias("file_path"), place.alias("place"), line.alias("line")
+        source_file().alias("file_path"), row_place(), line.alias("line")
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Replace ``place`` by ``line_no``, from 1 per file, in rows that are still one per scanned line.
+def number_lines(scanned: DataFrame, n_lines: str | None = None) -> DataFrame:
+    """Replace ``place`` by ``line_no``, from 1 per file. Each row stands for one scanned line, or for ``n_lines``.
 
     Only the line count of each input split is shuffled, so a very long file is never in one task.
     """
@@ -40,7 +43,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         lines.groupBy("file_path", "split")
-        .agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines"))
+        .agg(F.min("row").alias("first_row"), F.sum(n_lines or F.lit(1)).alias("n_lines"))
         .withColumn("shift", F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("first_row"))
         .select("file_path", "split", "shift")
     )

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import lru_cache
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ _CHUNK_BYTES = 1 << 20
 UNFINISHED_FOLDER = "_unfinished"
 REPLACED_FOLDER = "_replaced"
 
+FAN_OUT_LEVELS = 2
+
 
 def split_location(location: str) -> tuple[str, str]:
     """Split a location into ``scheme://authority`` (empty for a plain path) and the path."""
@@ -36,6 +39,11 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
+def fanned_out(folder: str, name: str, levels: int = FAN_OUT_LEVELS) -> str:
+    """Where a file named by a hash goes: ``folder/ab/cd/abcd...``, as file systems limit a folder's entries."""
+    return "/".join([folder, *(name[2 * level : 2 * level + 2] for level in range(levels)), name])
+
+
 def literal_pattern(location: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
@@ -137,11 +145,24 @@ def write_whole_file(location: str, chunks: Iterable[bytes]) -> None:
     filesystem.move(unfinished, path)
 
 
+def chunks_of(file: BinaryIO) -> Iterator[bytes]:
+    while chunk := file.read(_CHUNK_BYTES):
+        yield chunk
+
+
+def spill(chunks: Iterable[bytes] = ()) -> BinaryIO:
+    """A nameless file of the task's own, at its start, for bytes that may not fit in memory. Closing frees it."""
+    file = tempfile.TemporaryFile()
+    file.writelines(chunks)
+    file.flush()
+    file.seek(0)
+    return file
+
+
 def read_chunks(location: str) -> Iterator[bytes]:
     filesystem, path = task_filesystem(location)
     with filesystem.open_input_stream(path, compression=None) as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
-            yield chunk
+        yield from chunks_of(stream)
 
 
 def read_whole_file(location: str) -> bytes:
@@ -165,10 +186,7 @@ def map_arrays(location: str) -> dict[str, np.ndarray]:
     """
     filesystem, path = task_filesystem(location)
     is_mounted = isinstance(filesystem, arrow_fs.LocalFileSystem)
-    with open(path, "rb") if is_mounted else tempfile.TemporaryFile() as file:
-        if not is_mounted:
-            file.writelines(read_chunks(location))
-            file.flush()
+    with open(path, "rb") if is_mounted else spill(read_chunks(location)) as file:
         mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
     row = pa.ipc.open_file(pa.py_buffer(mapped)).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}

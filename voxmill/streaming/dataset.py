@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxmill import schemas
 from voxmill.operators.clips import QualityBar, clip_manifest, clips_for_model, deduplicate_audio, good_clips
-from voxmill.operators.reports import language_hours
+from voxmill.operators.reports import language_hours, language_totals
 from voxmill.sources.tables import AppendTable, SnapshotTable
-from voxmill.streaming.job import StreamingJob, not_yet_stored
+from voxmill.streaming.job import StreamingJob, evaluated, with_new_keys
 
 
 class LanguageHours(StreamingJob):
@@ -21,24 +21,23 @@ class LanguageHours(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, read_catalog: Callable[[], DataFrame]):
         super().__init__(spark, folder)
         self.read_catalog = read_catalog
-        self.totals = SnapshotTable(spark, f"{folder}/totals", schemas.LANGUAGE_HOURS)
+        self.totals = SnapshotTable(spark, f"{folder}/totals", schemas.LANGUAGE_TOTALS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("audio_source_id", "model_name", "language", "duration")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.version() <= batch_id:
-            self.totals.replace(language_hours(batch, self.read_catalog(), earlier=self.totals.read()))
+        self.totals.advance(language_totals(batch, self.read_catalog(), self.totals.before(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return language_hours(self.totals.read())
 
 
 class GoodClips(StreamingJob):
     """Publishes each piece of good audio the first time that it arrives.
 
-    A batch is reduced to one record per clip id before it meets the published ids, so a jingle that fills
-    much of it costs no more than any other clip.
+    The state store tells which ids are new, so a batch never reads what was published. The few ids that have so
+    far come only with orphans wait in a table of their own for a catalogued clip.
     """
 
     def __init__(
@@ -52,13 +51,17 @@ class GoodClips(StreamingJob):
         super().__init__(spark, folder)
         self.read_catalog, self.model_name, self.bar = read_catalog, model_name, bar
         self.dataset = AppendTable(spark, f"{folder}/dataset", schemas.MANIFEST)
+        self.waiting = SnapshotTable(spark, f"{folder}/waiting", schemas.CLIP_IDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return good_clips(clips_for_model(stream, self.model_name), self.bar)
+        return with_new_keys(good_clips(clips_for_model(stream, self.model_name), self.bar), "clip_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = deduplicate_audio(clip_manifest(batch, self.read_catalog()))
-        self.dataset.append(not_yet_stored(arrived, self.dataset.read(), ["clip_id"]), batch_id)
+        with evaluated(batch):
+            unpublished = batch.where("is_new_key").select("clip_id").union(self.waiting.before(batch_id))
+            arrived = deduplicate_audio(clip_manifest(batch, self.read_catalog()))
+            published = self.dataset.append(arrived.join(unpublished, "clip_id", "left_semi"), batch_id)
+            self.waiting.advance(unpublished.join(published, "clip_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.dataset.read()

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill import schemas
-from voxmill.operators.catalog import parse_media_paths
+from voxmill.operators.catalog import parse_media_paths, recordings_of_files
 from voxmill.operators.downloads import Site, unfetched_listings
-from voxmill.plans.ingest import register_files
+from voxmill.plans.ingest import quarantine_malformed_names
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.tables import AppendTable
-from voxmill.streaming.job import StreamingJob, evaluated, not_yet_stored
+from voxmill.streaming.job import StreamingJob, evaluated, first_arrivals
 
 
 class DownloadQueue(StreamingJob):
     """Queues each wanted, unfetched video of arriving channel listings once.
 
-    The queue is its own memory of what was queued. So a video that is listed before its channel is wanted
-    is still queued when it is listed again.
+    The state store remembers the videos of wanted channels, so a batch never reads the queue. A video that is
+    listed before its channel is wanted is still queued when it is listed again.
     """
 
     def __init__(
@@ -27,11 +27,12 @@ class DownloadQueue(StreamingJob):
         self.queue = AppendTable(spark, f"{folder}/queue", schemas.DOWNLOAD_QUEUE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("channel_name", "video_id")
+        listed = stream.select("channel_name", "video_id").dropna()
+        return first_arrivals(listed.join(self.channels, "channel_name", "left_semi"), listed.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        unfetched = unfetched_listings(batch.distinct(), self.channels, self.archive_lines, self.site)
-        self.queue.append(not_yet_stored(unfetched, self.queue.read(), batch.columns), batch_id)
+        with evaluated(batch):
+            self.queue.append(unfetched_listings(batch, self.channels, self.archive_lines, self.site), batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()
@@ -41,11 +42,12 @@ class CatalogUpdates(StreamingJob):
     """Registers arriving files in a corpus's catalog.
 
     The state holds the greatest path seen for each video, so the same file wins in any order of arrival.
+    A batch stores only its own recordings, and every ``compact_every`` batches they are merged into the catalog.
     """
 
-    def __init__(self, corpus: Corpus, site: Site = Site()):
+    def __init__(self, corpus: Corpus, site: Site = Site(), compact_every: int = 256):
         super().__init__(corpus.spark, f"{corpus.root}/streams/catalog")
-        self.corpus, self.site = corpus, site
+        self.corpus, self.site, self.compact_every = corpus, site, compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         malformed_path = F.when(F.col("malformed"), F.col("path")).alias("malformed_path")
@@ -54,7 +56,10 @@ class CatalogUpdates(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with evaluated(batch):
-            register_files(self.corpus, batch, self.site, batch=f"catalog-stream-{batch_id}")
+            quarantine_malformed_names(self.corpus, batch, self.site, f"catalog-stream-{batch_id}")
+            self.corpus.catalog.add_arrivals(recordings_of_files(batch, self.site), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.corpus.catalog.compact()
 
     def result(self) -> DataFrame:
         return self.corpus.catalog.read()

@@ -8,9 +8,10 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voxmill.scratch import cached, materialize, scratch_scope
+from voxmill.scratch import cached, scratch_scope
 from voxmill.session import SKEW_SETTINGS
 from voxmill.tasks import Batches, map_batches, ship_package
 
@@ -60,14 +61,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return map_batches(stream, thin, stream.schema).dropDuplicates(list(keys))
 
 
-def not_yet_stored(arrived: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The arrived rows whose key a table lacks.
-
-    A direct anti-join would shuffle all the table's keys for every batch. Looking the batch up in the table
-    first lets Spark, which then knows the batch's size, broadcast it and merely scan them.
-    """
-    arrived = materialize(arrived, "arrived")
-    return arrived.join(stored.select(*keys).join(arrived, keys, "left_semi"), keys, "left_anti")
+def with_new_keys(stream: DataFrame, key: str) -> DataFrame:
+    """All rows, and for each key that arrives for the first time one more that has only it and ``is_new_key``."""
+    new_keys = first_arrivals(stream.select(key), [key]).withColumn("is_new_key", F.lit(True))
+    return stream.withColumn("is_new_key", F.lit(False)).unionByName(new_keys, allowMissingColumns=True)
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from voxmill.streaming.job import StreamingJob, evaluated, first_arrivals
 
 
 class MediaTranscripts(StreamingJob):
-    """Transcribes arriving audio files. A file's clips appear together, and bad files are quarantined."""
+    """Transcribes arriving audio files. A file gives all its clips, or none and a reason in the quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str, recognizer: Recognizer):
         super().__init__(spark, folder)
@@ -31,7 +31,7 @@ class MediaTranscripts(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.clips.has_batch(batch_id):
             return
-        clips = transcribe_files(batch, self.recognizer, self.quarantine, batch_id)
+        clips = transcribe_files(batch, self.recognizer, self.quarantine, whole=True, batch=batch_id)
         # The size limit of a file bounds this window.
         in_file = Window.partitionBy("path").orderBy("segment_idx", "clip_idx")
         numbered = clips.withColumn("clip_no", F.row_number().over(in_file) - 1)
@@ -86,8 +86,8 @@ class DecodingThroughput(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         measures = [total(name).alias(name) for name in ("n_segments", "n_failed", "audio_ms")]
         with evaluated(batch):
-            if self.totals.version() <= batch_id:
-                self.totals.replace(batch.unionByName(self.totals.read()).groupBy("hour_start").agg(*measures))
+            summed = batch.unionByName(self.totals.before(batch_id)).groupBy("hour_start").agg(*measures)
+            self.totals.advance(summed, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -1,10 +1,11 @@
 """Speech segments from live feeds of voice flags, in which frames may come late, twice or never.
 
 A late frame can change every segment after it, so no frame may be forgotten. The job keeps all flags as
-bit masks in a table and not in per-recording state, which a round-the-clock feed would outgrow.
+bit masks in a table and not in per-recording state, which a round-the-clock feed would outgrow, and logs
+which segments each batch adds and which it withdraws.
 
-The rule starts afresh after each closed segment. So a batch reopens a recording only from its last segment
-that closed before the earliest new frame, and logs which segments that adds and which it withdraws.
+The rule starts afresh after each closed segment. So a batch needs only the *recent* end of each feed, which
+the batch before it left in a small table. The history is read only for frames that are later than that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,49 +20,94 @@ from voxmill.operators.segmentation import (
     pack_frames,
     segment_times,
     segments_from,
+    word_of,
 )
 from voxmill.scratch import materialize
-from voxmill.sources.tables import AppendTable
-from voxmill.streaming.job import StreamingJob
+from voxmill.sources.tables import AppendTable, SnapshotTable
+from voxmill.streaming.job import StreamingJob, evaluated, with_new_keys
 
+_WORD = schemas.VOICE_WORDS.names
 _SEGMENT = ["audio_id", "start_frame", "end_frame", "n_frames"]
 
 
-def _net(changes: DataFrame, *carried: str) -> DataFrame:
+def _net(changes: DataFrame) -> DataFrame:
     """Cancel additions (1) against withdrawals (-1) of the same segment."""
-    return changes.groupBy(*_SEGMENT, *carried).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    spread = changes.repartition(*_SEGMENT)
+    return spread.groupBy(*_SEGMENT).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
+def _of(rows: DataFrame, recordings: DataFrame) -> DataFrame:
+    return rows.join(recordings, "audio_id", "left_semi")
 
 
 class SpeechSegments(StreamingJob):
-    """Keeps the closed segments of every recording. One that is still open is left out, as more may come."""
+    """Keeps the closed segments of every recording. One that is still open is left out, as more may come.
+
+    The last ``recent_frames`` of a feed stay at hand until it has been idle for ``idle_batches``. Both decide only
+    how often the history is read, and change no result.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: SplitRule = SplitRule(), block_words: int = BLOCK_WORDS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: SplitRule = SplitRule(),
+        block_words: int = BLOCK_WORDS,
+        recent_frames: int = 20_000,
+        idle_batches: int = 10,
+    ):
         super().__init__(spark, folder)
         self.rule, self.block_words = rule, block_words
+        self.recent_frames, self.idle_batches = recent_frames, idle_batches
         self.words = AppendTable(spark, f"{folder}/flags", schemas.VOICE_WORDS)
         self.changes = AppendTable(spark, f"{folder}/segment_changes", schemas.SEGMENT_CHANGES)
+        self.recent = SnapshotTable(spark, f"{folder}/recent", schemas.RECENT_SPEECH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("audio_id", "frame_idx", f"voiced_{self.rule.level}")
+        return with_new_keys(stream.select("audio_id", "frame_idx", f"voiced_{self.rule.level}"), "audio_id")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        packed = pack_frames(batch, [self.rule.level]).withColumnRenamed(f"voiced_{self.rule.level}", "voiced")
-        arrived = self.words.append(packed, batch_id)
-        earliest = (F.min("word") * WORD_FRAMES).alias("earliest")
-        touched = materialize(arrived.groupBy("audio_id").agg(earliest), "touched")
-        standing = _net(self.changes.read().join(touched, "audio_id").repartition(*_SEGMENT), "earliest")
-
-        is_settled = F.col("end_frame") < F.col("earliest")
-        settled_end = F.when(is_settled, F.col("end_frame"))
-        restarts = (
-            standing.unionByName(touched, allowMissingColumns=True)
-            .groupBy("audio_id")
-            .agg(F.coalesce(F.max(settled_end) + 1, F.lit(FIRST_FRAME)).alias("track_start"))
+    def _touched(self, arrived: DataFrame, new_ids: DataFrame, recent: DataFrame) -> DataFrame:
+        """For each recording of the batch: where to start, and whether what is needed ``is_recent``."""
+        starts = new_ids.withColumn("track_start", F.lit(FIRST_FRAME)).union(recent.select("audio_id", "track_start"))
+        is_recent = (F.min("word") * WORD_FRAMES >= F.max("track_start")).eqNullSafe(True)
+        recordings = arrived.unionByName(starts, allowMissingColumns=True).groupBy("audio_id")
+        touched = recordings.agg(
+            is_recent.alias("is_recent"),
+            F.when(is_recent, F.max("track_start")).otherwise(FIRST_FRAME).alias("track_start"),
+            (F.max("word") * WORD_FRAMES - self.recent_frames).alias("settled_before"),
         )
-        found = segments_from(self.words.read(), materialize(restarts, "restarts"), self.rule, self.block_words)
-        added = found.where("closed").select(*_SEGMENT, F.lit(1).alias("change"))
-        withdrawn = standing.where(~is_settled).select(*_SEGMENT, F.lit(-1).alias("change"))
-        self.changes.append(_net(added.unionByName(withdrawn)), batch_id)
+        return materialize(touched.where(F.col("settled_before").isNotNull()), "touched")
+
+    def _recent_ends(self, words: DataFrame, segments: DataFrame, touched: DataFrame) -> DataFrame:
+        """The words and segments after each recording's last segment that is no longer recent."""
+        settled = segments.join(touched, "audio_id").where(F.col("end_frame") < F.col("settled_before"))
+        starts = touched.select("audio_id", "track_start").union(settled.select("audio_id", F.col("end_frame") + 1))
+        starts = materialize(starts.groupBy("audio_id").agg(F.max("track_start").alias("track_start")), "starts")
+        is_later = (F.col("word") >= word_of("track_start")) | (F.col("start_frame") >= F.col("track_start"))
+        ends = words.unionByName(segments, allowMissingColumns=True).join(starts, "audio_id").where(is_later)
+        return ends.unionByName(starts, allowMissingColumns=True).distinct()
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        level, recent = self.rule.level, self.recent.before(batch_id)
+        with evaluated(batch):
+            packed = pack_frames(batch.where("NOT is_new_key"), [level]).withColumnRenamed(f"voiced_{level}", "voiced")
+            arrived = self.words.append(packed, batch_id)
+            touched = self._touched(arrived, batch.where("is_new_key").select("audio_id"), recent)
+
+        at_hand, reopened = _of(recent, touched.where("is_recent")), touched.where("NOT is_recent")
+        words, standing = arrived.union(at_hand.select(*_WORD).dropna()), at_hand.select(*_SEGMENT).dropna()
+        if not reopened.isEmpty():
+            words = words.union(_of(self.words.read(), reopened))
+            standing = standing.union(_net(_of(self.changes.read(), reopened)).select(*_SEGMENT))
+
+        found = segments_from(words, touched.select("audio_id", "track_start"), self.rule, self.block_words)
+        closed = materialize(found.where("closed").select(*_SEGMENT), "segments")
+        changes = closed.withColumn("change", F.lit(1)).union(standing.withColumn("change", F.lit(-1)))
+        self.changes.append(_net(changes), batch_id)
+
+        resting = recent.where(F.col("last_batch") > batch_id - self.idle_batches).join(touched, "audio_id", "left_anti")
+        ends = self._recent_ends(words, closed, touched).withColumn("last_batch", F.lit(batch_id))
+        self.recent.advance(ends.unionByName(resting), batch_id)
 
     def result(self) -> DataFrame:
         return _net(self.changes.read()).select("audio_id", *segment_times(self.rule))
