@@ -12,7 +12,7 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +147,10 @@ class PiiTagger:
         network.transitions[0, 1:] -= _OPENING_COST
         return cls(kinds, network)
 
+    def _emissions(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+            yield self.network.emissions(np.ascontiguousarray(windows[first : first + _WINDOWS_AT_ONCE].T, np.intp))
+
     def _tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tags of all texts in a row, each padded to whole cores, and where each text starts."""
         n_windows = np.array([-(-len(text) // _CORE) for text in texts])
@@ -158,20 +162,20 @@ class PiiTagger:
         windows = np.lib.stride_tricks.sliding_window_view(stream, _WINDOW)[offsets]
 
         tags, core = np.zeros(windows.shape, np.int8), slice(_MARGIN, _MARGIN + _CORE)
-        scores = np.empty((_CORE, len(self.kinds) + 1, len(windows)), np.float32)
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
-            emissions = self.network.emissions(np.ascontiguousarray(windows[some].T, np.intp))
-            tags[some], scores[:, :, some] = self.network.decode(emissions).T, emissions[core]
+        for first, emissions in zip(count(0, _WINDOWS_AT_ONCE), self._emissions(windows)):
+            tags[first : first + _WINDOWS_AT_ONCE] = self.network.decode(emissions).T
 
         def touches(seam: int) -> np.ndarray:
             return tags[:, seam - 1 : seam + 1].any(1)
 
-        is_settled = ~(np.append(False, touches(core.stop)) | np.append(touches(core.start), False))
-        is_settled[first_windows] = True
-        for first, stop in pairwise(np.flatnonzero(is_settled).tolist()):
+        is_open = np.append(False, touches(core.stop)) | np.append(touches(core.start), False)
+        is_open[first_windows] = False
+        # Few windows have an open seam, so scoring them again costs less than keeping the scores of all.
+        rescored = self._emissions(windows[is_open[:-1] | is_open[1:]])
+        cores = (scores for emissions in rescored for scores in np.moveaxis(emissions[core], 2, 0))
+        for first, stop in pairwise(np.flatnonzero(~is_open).tolist()):
             if stop - first > 1:
-                joined = scores[:, :, first:stop].transpose(2, 0, 1).reshape(-1, scores.shape[1], 1)
+                joined = np.concatenate(list(islice(cores, stop - first)))[:, :, None]
                 tags[first:stop, core] = self.network.decode(joined).reshape(-1, _CORE)
         return (tags[:, core] * (windows[:, core] != _OUTSIDE)).ravel(), first_windows * _CORE
 
