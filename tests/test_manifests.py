@@ -141,7 +141,8 @@ def test_importing_catalogs_new_recordings_and_stores_each_clip_once(spark, tmp_
         return manifest_line(source_type="video", start_time="0", end_time="2", **texts)
 
     (tmp_path / "a.tsv").write_text("\n".join([HEADER, line("z", "x.wav", "first"), line("z", "", "nameless")]))
-    later = [line("z", "x.wav", "second"), line("old", "had.wav", "again"), line("old", "y.wav", ""), line("m", "x.wav", "m")]
+    later = [line("z", "x.wav", "second"), line("old", "had.wav", "again")]
+    later += [line("old", "y.wav", ""), line("m", "x.wav", "m")]
     (tmp_path / "b.tsv").write_text("\n".join(later))
     imported = import_manifests(corpus, [f"{tmp_path}/*.tsv"], "lab/old", by_line=True)
     assert tuples(imported, "audio_source_id", "transcript") == [(5, None), (10, "m"), (11, "first")]

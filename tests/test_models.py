@@ -79,7 +79,8 @@ def test_networks_are_loaded_once_by_name_and_version(spark, tmp_path, monkeypat
 def test_each_version_brings_its_own_language_model_and_weights(spark, tmp_path):
     registry, weights = ModelRegistry(spark, str(tmp_path)), LanguageWeights(0.8, 2.0)
     registry.save(MODEL, "1")
-    registry.save(MODEL, "2", frame(spark, [("<unk>", 1, -7.0, None), ("ab", 1, -1.0, -0.5)], schemas.LM_NGRAMS), weights)
+    ngrams = frame(spark, [("<unk>", 1, -7.0, None), ("ab", 1, -1.0, -0.5)], schemas.LM_NGRAMS)
+    registry.save(MODEL, "2", ngrams, weights)
     second = registry.load(MODEL.name, "2")
     assert (second.model, second.language_model.lookup("ab"), second.weights) == (MODEL, (-1.0, -0.5), weights)
     assert registry.load(MODEL.name, "1") == (MODEL, None, LanguageWeights())

@@ -76,7 +76,8 @@ def sample(tables):
 
 def assert_same_clips(found, expected: dict[str, list[dict]]) -> None:
     """Clips of native files, against those of each path."""
-    found, wanted = records(found), [dict(path=path) | without_words(clip) for path in expected for clip in expected[path]]
+    found = records(found)
+    wanted = [dict(path=path) | without_words(clip) for path in expected for clip in expected[path]]
     assert_same_rows(found, wanted, NATIVE_TOLERANCES["confidence"])
     assert_same_rows(*([row | {"confidence": None} for row in rows] for rows in (found, wanted)))
 

@@ -74,7 +74,8 @@ def test_repeated_audio(store):
 
 
 def test_model_yield(spark, store):
-    others = [clip(1, 0.0, 7.0, model_name="LARGE", confidence=0.75), clip(3, model_name="large"), clip(2, model_name="x")]
+    others = [clip(1, 0.0, 7.0, model_name="LARGE", confidence=0.75)]
+    others += [clip(3, model_name="large"), clip(2, model_name="x")]
     both = store[0].union(frame(spark, others, schemas.CLIPS))
     [row] = tuples(compare_yield(both, {"base": "lab/asr-base", "large": "large"}))
     assert row == pytest.approx((1, 3, 1, 2.3 / 3, 0.75, 3610.5, 7.0))

@@ -192,7 +192,7 @@ def test_the_clips_of_a_corpus_can_be_followed(spark, folder, tmp_path, catalog)
 
 def test_a_file_in_which_a_segment_fails_gives_no_clips(spark, folder, deliver):
     score = MODEL.load()
-    fragile = SimpleNamespace(**vars(MODEL), load=lambda: lambda samples: score(samples) if len(samples) < 20_000 else [])
+    fragile = SimpleNamespace(**vars(MODEL), load=lambda: lambda pcm: score(pcm) if len(pcm) < 20_000 else [])
     files = [("mixed.wav", NOON, wav(speech("ab ab", "cd " * 10))), ("short.wav", NOON, wav(speech("ab ab")))]
     job = MediaTranscripts(spark, folder, Recognizer(fragile))
     assert tuples(deliver(job, schemas.MEDIA_FILES, files), "path") == [("short.wav",)]
@@ -211,11 +211,12 @@ def test_hours_do_not_depend_on_batching(spark, folder, deliver, catalog, sizes)
 def test_a_batch_reads_no_more_as_the_history_grows(spark, folder, tmp_path, catalog, monkeypatch, name):
     """Every batch brings as many new videos, clips or frames as the one before."""
     channels, archived = frame(spark, [("news",)], "channel_name string"), frame(spark, [], schemas.ARCHIVE_LINES)
+    queue, segments = DownloadQueue(spark, folder, channels, archived), SpeechSegments(spark, folder, recent_frames=64)
     job, schema, row = {
-        "queue": (DownloadQueue(spark, folder, channels, archived), schemas.CHANNEL_VIDEOS, lambda n: ("news", f"v{n}")),
+        "queue": (queue, schemas.CHANNEL_VIDEOS, lambda n: ("news", f"v{n}")),
         "catalog": (CatalogUpdates(Corpus(spark, folder)), schemas.MEDIA_FILES, lambda n: (f"/a/v{n}__T.wav",)),
         "good clips": (GoodClips(spark, folder, catalog, "lab/asr-base"), schemas.CLIPS, lambda n: clip(1, n, n + 1)),
-        "segments": (SpeechSegments(spark, folder, recent_frames=64), schemas.VOICE_FRAMES, lambda n: (1, n, n % 64 < 32)),
+        "segments": (segments, schemas.VOICE_FRAMES, lambda n: (1, n, n % 64 < 32)),
     }[name]
     (tmp_path / "inbox").mkdir()
     for number in range(6):

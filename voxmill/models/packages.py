@@ -44,7 +44,7 @@ class ModelRegistry:
         unfinished = f"{self.folder}/{UNFINISHED_FOLDER}/{unique_name('model')}"
         files = {"vocab.json": {token: index for index, token in enumerate(model.vocabulary.tokens)}}
         if isinstance(model, ToneModel):
-            files["tones.json"] = {key: value for key, value in vars(model).items() if key not in ("name", "vocabulary")}
+            files["tones.json"] = {key: it for key, it in vars(model).items() if key not in ("name", "vocabulary")}
         else:
             files["preprocessor_config.json"] = {"do_normalize": model.standardize}
             self._storage.write_bytes(f"{unfinished}/model.onnx", self._storage.read_bytes(model.location))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmill import schemas
@@ -55,18 +55,11 @@ def lookup_recording_ids(keys: DataFrame, catalog: DataFrame) -> DataFrame:
     return keys.join(ids, NATURAL_KEY, "left").fillna({"audio_id": 0})
 
 
-def new_recordings(recordings: DataFrame, last_id: Column) -> DataFrame:
-    """Catalog rows, added now, with consecutive ids after the last one in the order of their unique natural keys."""
-    return with_row_number(recordings, [], NATURAL_KEY, "number").select(
-        (last_id + F.col("number")).alias("audio_id"),
-        *NATURAL_KEY,
-        *_FILE_COLUMNS,
-        F.current_timestamp().alias("date_added"),
-    )
-
-
-def last_recording_id(catalog: DataFrame) -> Column:
-    return catalog.select(F.zeroifnull(F.max("audio_id"))).scalar()
+def with_new_ids(recordings: DataFrame, catalog: DataFrame, order: Sequence[str] = NATURAL_KEY) -> DataFrame:
+    """Recordings as catalog rows, with consecutive ids after the catalog's greatest, in a unique order."""
+    last_id = catalog.select(F.zeroifnull(F.max("audio_id"))).scalar()
+    numbered = with_row_number(recordings, [], order, "number")
+    return numbered.withColumn("audio_id", last_id + F.col("number")).select(*schemas.AUDIO_FILES.names)
 
 
 def _updated(catalog: DataFrame, matched: DataFrame) -> DataFrame:
@@ -87,23 +80,20 @@ def upsert_recordings(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
     get consecutive ids after the greatest stored one, in key order. Nothing is removed.
     """
     matched = materialize(lookup_recording_ids(incoming, catalog), "matched")
-    inserted = new_recordings(matched.where(F.col("audio_id") == 0), last_recording_id(catalog))
-    return _updated(catalog, matched).unionByName(inserted.withColumn("action", F.lit("inserted")))
+    new = matched.where(F.col("audio_id") == 0).withColumn("date_added", F.current_timestamp())
+    return _updated(catalog, matched).unionByName(with_new_ids(new, catalog).withColumn("action", F.lit("inserted")))
 
 
 def merge_arrivals(catalog: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Upsert catalog rows whose ids are above the stored ones and rise with the order of their arrival.
-
-    The latest arrival of a key gives its file columns. A new key keeps the id and date of its first.
-    """
+    """The catalog that upserting each numbered ``arrival`` in turn would give."""
     merged = arrivals.groupBy(*NATURAL_KEY).agg(
-        F.min("audio_id").alias("first_id"),
-        F.min_by("date_added", "audio_id").alias("date_added"),
-        F.max_by(F.struct(*_FILE_COLUMNS), "audio_id").alias("latest"),
+        F.min("arrival").alias("arrival"),
+        F.min_by("date_added", "arrival").alias("date_added"),
+        F.max_by(F.struct(*_FILE_COLUMNS), "arrival").alias("latest"),
     )
-    matched = lookup_recording_ids(merged.select("*", "latest.*"), catalog)
-    inserted = matched.where(F.col("audio_id") == 0).withColumn("audio_id", F.col("first_id"))
-    return _updated(catalog, matched).drop("action").union(inserted.select(*schemas.AUDIO_FILES.names))
+    matched = materialize(lookup_recording_ids(merged.select("*", "latest.*").drop("latest"), catalog), "matched")
+    inserted = with_new_ids(matched.where(F.col("audio_id") == 0), catalog, ["arrival", *NATURAL_KEY])
+    return _updated(catalog, matched).drop("action").unionByName(inserted)
 
 
 def pending_recordings(catalog: DataFrame, clips: DataFrame, model_name: str) -> DataFrame:

@@ -55,7 +55,8 @@ def export_speech(
     origins = stored.groupBy("clip_id").agg(
         F.count("*").alias("n_segments"), F.min(F.struct("path", "start_ms")).alias("first")
     )
-    listed = folder.with_lengths(materialize(origins, "origins")).select("clip_id", "n_samples", "n_segments", "first.*")
+    measured = folder.with_lengths(materialize(origins, "origins"))
+    listed = measured.select("clip_id", "n_samples", "n_segments", "first.*")
     write_manifest(listed, list_location)
     return read_manifest(media.sparkSession, list_location, listed.schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmill import schemas
-from voxmill.operators.catalog import NATURAL_KEY, last_recording_id, new_recordings
+from voxmill.operators.catalog import NATURAL_KEY, with_new_ids
 from voxmill.operators.clips import clips_for_model
 from voxmill.operators.rows import first_per_key
 from voxmill.plans.publishing import set_lines_aside
@@ -35,9 +35,10 @@ def _catalog_unknown(corpus: Corpus, records: DataFrame) -> None:
     catalog = corpus.catalog.read()
     sources = records.select(*_READING_ORDER, *schemas.MANIFEST_SOURCE_COLUMNS)
     unknown = first_per_key(sources, NATURAL_KEY, _READING_ORDER).join(catalog, NATURAL_KEY, "left_anti")
-    unknown = materialize(unknown.withColumn("source_file_path", F.lit(None).cast("string")), "unknown")
+    added = {"source_file_path": F.lit(None).cast("string"), "date_added": F.current_timestamp()}
+    unknown = materialize(unknown.withColumns(added), "unknown")
     if not unknown.isEmpty():
-        corpus.catalog.replace(catalog.unionByName(new_recordings(unknown, last_recording_id(catalog))))
+        corpus.catalog.replace(catalog.unionByName(with_new_ids(unknown, catalog)))
 
 
 def import_manifests(corpus: Corpus, patterns: Sequence[str], model_name: str, by_line: bool = False) -> DataFrame:

@@ -146,7 +146,9 @@ def transcribe_pending(
         counted = materialize(_with_clip_counts(corpus, model_name), "recordings")
         return counted, materialize(_work_list(corpus, counted, media, model_name), "pending")
 
-    detector, (recordings, pending) = concurrently(spark, lambda: languages or corpus_language_detector(corpus), find_work)
+    detector, (recordings, pending) = concurrently(
+        spark, lambda: languages or corpus_language_detector(corpus), find_work
+    )
     bytes_per_commit = bytes_per_commit or COMMIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     n_commits = max(math.ceil(pending.agg(total("n_bytes")).first()[0] / bytes_per_commit), 1)
     folder, commits = corpus.clip_folder(clip_codec), []

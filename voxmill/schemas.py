@@ -31,6 +31,8 @@ AUDIO_FILES = _struct(
     source_file_path=StringType(),
     date_added=TimestampType(),
 )
+# A recording that a stream has registered, with the number of the batch that brought it in place of an id.
+CATALOG_ARRIVALS = StructType([StructField("arrival", LongType()), *AUDIO_FILES[1:]])
 
 CLIPS = _struct(
     audio_source_id=LongType(),

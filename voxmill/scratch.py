@@ -76,7 +76,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute rows once, now, and read them back from a scratch table.
 
     Use it where rows feed several consumers, depend on chance, or come from tasks with side effects.
@@ -87,5 +87,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_location(spark, label)
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(literal_pattern(location))

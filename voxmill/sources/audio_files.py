@@ -72,7 +72,8 @@ class ClipFolder:
                 return [{"n_samples": reader.n_samples}]
 
         n_tasks = max(clips.sparkSession.sparkContext.defaultParallelism, clips.count() // FILES_PER_TASK)
-        return expand_records(clips.repartition(n_tasks, "clip_id"), measure, extended(clips.schema, "n_samples bigint"))
+        schema = extended(clips.schema, "n_samples bigint")
+        return expand_records(clips.repartition(n_tasks, "clip_id"), measure, schema)
 
 
 def _measure(location: str) -> Record:

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmill.operators.catalog import merge_arrivals, new_recordings
+from voxmill import schemas
+from voxmill.operators.catalog import merge_arrivals
 from voxmill.sources.tables import AppendTable, SnapshotTable
-from voxmill.storage import Storage
+from voxmill.storage import Storage, literal_pattern
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,7 @@ class CatalogTable(SnapshotTable):
     """A stream adds arrivals without reading or rewriting the catalog, and readers merge them in."""
 
     def _arrivals(self, version: int) -> AppendTable:
-        return AppendTable(self.spark, f"{self.location}/_arrivals/{version}", self.schema)
+        return AppendTable(self.spark, f"{self.location}/_arrivals/{version}", schemas.CATALOG_ARRIVALS)
 
     def is_unused(self) -> bool:
         return not (self.base or self.version() or Storage(self.spark).exists(self._arrivals(0).location))
@@ -25,19 +26,12 @@ class CatalogTable(SnapshotTable):
         whole, arrivals = self._read_version(version), self._arrivals(version)
         return merge_arrivals(whole, arrivals.read()) if Storage(self.spark).exists(arrivals.location) else whole
 
-    def add_arrivals(self, recordings: DataFrame, batch_id: int) -> None:
-        """Upsert one batch of a stream. Each recording reserves an id, which it keeps if it turns out to be new."""
-        version = self.version()
-        arrivals = self._arrivals(version)
-
-        def greatest_id(rows: DataFrame) -> int:
-            return rows.agg(F.max("audio_id")).first()[0] or 0
-
-        if not arrivals.has_batch(batch_id):
-            last_id = greatest_id(arrivals.read_batch(batch_id - 1)) if arrivals.has_batch(batch_id - 1) else 0
-            last_id = last_id or greatest_id(self._read_version(version).union(arrivals.read()))
-            arrivals.append(new_recordings(recordings, F.lit(last_id)), batch_id)
-
-    def compact(self) -> None:
-        """Merge the arrivals into a new whole version."""
-        self.replace(self.read())
+    def add_arrivals(self, recordings: DataFrame, compact_every: int) -> None:
+        """Upsert recordings; doing so twice changes nothing. After so many calls, write a new whole version."""
+        arrivals = self._arrivals(self.version())
+        latest = Storage(self.spark).last_match(f"{literal_pattern(arrivals.location)}/batch=*")
+        number = int(latest.rpartition("=")[2]) + 1 if latest else 1
+        stamped = recordings.withColumns({"arrival": F.lit(number), "date_added": F.current_timestamp()})
+        arrivals.append(stamped, f"{number:010d}")
+        if number >= compact_every:
+            self.replace(self.read())

@@ -57,9 +57,7 @@ class CatalogUpdates(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with evaluated(batch):
             quarantine_malformed_names(self.corpus, batch, self.site, f"catalog-stream-{batch_id}")
-            self.corpus.catalog.add_arrivals(recordings_of_files(batch, self.site), batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.corpus.catalog.compact()
+            self.corpus.catalog.add_arrivals(recordings_of_files(batch, self.site), self.compact_every)
 
     def result(self) -> DataFrame:
         return self.corpus.catalog.read()

@@ -105,7 +105,8 @@ class SpeechSegments(StreamingJob):
         changes = closed.withColumn("change", F.lit(1)).union(standing.withColumn("change", F.lit(-1)))
         self.changes.append(_net(changes), batch_id)
 
-        resting = recent.where(F.col("last_batch") > batch_id - self.idle_batches).join(touched, "audio_id", "left_anti")
+        was_active = F.col("last_batch") > batch_id - self.idle_batches
+        resting = recent.where(was_active).join(touched, "audio_id", "left_anti")
         ends = self._recent_ends(words, closed, touched).withColumn("last_batch", F.lit(batch_id))
         self.recent.advance(ends.unionByName(resting), batch_id)
 
