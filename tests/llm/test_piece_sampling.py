@@ -61,7 +61,8 @@ def test_asking_for_more_than_there_are_gives_every_segmentation(spark, vocabula
     weights = weights_of(library, 0.5 * zipf_log_probs(vocabulary), " an  ode")
     rows = sample_segmentations(documents(spark, [(1, "an  ode")]), vocabulary, k=1000).collect()
     assert len(rows) == len(weights) > 20 and all(row.log_inclusion == 0 for row in rows)
-    assert {tuple(row.ids): math.exp(row.log_prob) * sum(weights.values()) for row in rows} == pytest.approx(weights, rel=1e-9, abs=0)
+    found = {tuple(row.ids): math.exp(row.log_prob) * sum(weights.values()) for row in rows}
+    assert found == pytest.approx(weights, rel=1e-9, abs=0)
     assert [row.perturbed_score for row in rows] == sorted((row.perturbed_score for row in rows), reverse=True)
 
 

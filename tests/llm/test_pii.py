@@ -32,10 +32,12 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     }
-    return [(kind, *it.span()) for kind, (form, holds) in rules.items() for it in re.finditer(form, text) if holds(it[0])]
+    return [
+        (kind, *it.span()) for kind, (form, holds) in rules.items() for it in re.finditer(form, text) if holds(it[0])
+    ]
 
 
-PARTS = ["a", "@", ".", "_", "-", " ", "+1", "(0)", "0255.", "1.2.", "256", "7", "4111111111111111", "555 0100", "😀", "b.c"]
+PARTS = "a|@|.|_|-| |+1|(0)|0255.|1.2.|256|7|4111111111111111|555 0100|😀|b.c".split("|")
 
 
 @settings(max_examples=600)
@@ -54,7 +56,8 @@ def test_the_gradient_equals_finite_differences():
     batch = chance.integers(0, 5, (6, 4)), chance.integers(0, 3, (6, 4))
     for name, gradient in network.gradients(*batch)[1]._asdict().items():
         step = 1e-6 * chance.normal(size=gradient.shape)
-        above, below = (network._replace(**{name: getattr(network, name) + it}).gradients(*batch)[0] for it in (step, -step))
+        moved = (network._replace(**{name: getattr(network, name) + it}) for it in (step, -step))
+        above, below = (it.gradients(*batch)[0] for it in moved)
         assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-5)
 
 
@@ -79,7 +82,9 @@ def made_up(kind, seed):
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    rows = [(n, f"{prose(n, 60)} {made_up(KINDS[n % 4], n)} {prose(n + 1, 9)}. {prose(n + 2, 50)}.") for n in range(600)]
+    rows = [
+        (n, f"{prose(n, 60)} {made_up(KINDS[n % 4], n)} {prose(n + 1, 9)}. {prose(n + 2, 50)}.") for n in range(600)
+    ]
     return PiiTagger.train(label_by_patterns(documents(spark, rows + ODD_ROWS, clashing=True)))
 
 

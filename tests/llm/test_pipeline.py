@@ -12,7 +12,8 @@ LEAK = "token=7d1f9c3b5a8e2f60"
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = [(n, prose(n, 300, lang), lang, "web") for n, lang in enumerate(["en", "de"] * 10)]
     long = prose(99, 9000)
-    dirty = [(30, clean[0][1]), (31, long), (32, long + " more"), (33, f"{prose(33, 50)} {LEAK}"), (34, "иной язык и текст")]
+    dirty = [(30, clean[0][1]), (31, long), (32, long + " more")]
+    dirty += [(33, f"{prose(33, 50)} {LEAK}"), (34, "иной язык и текст")]
     odd = [(*row, "en") for row in ODD_ROWS[:2]] + [(n, prose(40, 50)) for n in (40, 40)] + [(None, prose(41, 50))]
     docs = source = documents(spark, clean + dirty + odd, clashing=True)
 
@@ -47,7 +48,9 @@ COLUMNS = {
     queries.toxicity_scores: "doc_id held_out:boolean score:double predicted:int",
     queries.near_duplicate_components: "doc_id fingerprint:string component_id",
     queries.nearest_vectors: "query_id rank:int vec_id score",
-    queries.language_model_scores: "doc_id held_out:boolean n_tokens n_known train_tokens base_score:double score:double",
+    queries.language_model_scores: (
+        "doc_id held_out:boolean n_tokens n_known train_tokens base_score:double score:double"
+    ),
     queries.exact_duplicates: "doc_id keep_id group_size kept:boolean text_sha256:string",
     queries.personal_data: "doc_id n_email n_ip n_card n_phone base_sha256:string spans:string",
     queries.predicted_languages: "doc_id held_out:boolean lang_pred:string score:double",

@@ -46,7 +46,8 @@ def test_the_run_equals_comparing_all_pairs(spark, tables):
 
 
 LONG = prose(0, 70_000)
-ROWS = [*ODD_ROWS, (1, LONG + " more"), (2, LONG), (3, "Two\x0bWORDS"), (4, "two words"), (5, "É"), (6, "é"), (None, "one")]
+ROWS = [*ODD_ROWS, (1, LONG + " more"), (2, LONG), (3, "Two\x0bWORDS"), (4, "two words")]
+ROWS += [(5, "É"), (6, "é"), (None, "one")]
 
 
 def test_odd_rows_have_defined_components(spark):

@@ -21,12 +21,15 @@ def test_odd_vectors_take_no_part(spark, tmp_path):
     rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.5, 0.5]), (3, [0.0, 0.0]), (4, [1.0])]
     rows += [(50, None), (100, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (None, [1.0, 1.0])]
     rows += [(7, [1e30, 1.0]), (8, [1e9, 1.0]), (150, [])]
-    table = spark.createDataFrame([(*row, 1, 2) for row in rows], "vec_id long, embedding array<float>, score int, vector int")
+    columns = "vec_id long, embedding array<float>, score int, vector int"
+    table = spark.createDataFrame([(*row, 1, 2) for row in rows], columns)
     table.write.parquet(str(tmp_path / "embeddings.parquet"))
     assert bag(queries.nearest_vectors(spark, str(tmp_path))) == bag([(0, 1, 1, 32640), (0, 2, 2, 32640), (0, 3, 3, 0)])
 
 
-@pytest.mark.parametrize("metric, width, spread", [(INNER_PRODUCT, 21, 2), (EUCLIDEAN, 7, 3), (INNER_PRODUCT, 4, 10**9)])
+@pytest.mark.parametrize(
+    "metric, width, spread", [(INNER_PRODUCT, 21, 2), (EUCLIDEAN, 7, 3), (INNER_PRODUCT, 4, 10**9)]
+)
 def test_many_tiles_and_ties_equal_scoring_every_pair(spark, metric, width, spread):
     vectors = np.random.default_rng(width).integers(-spread, spread, (900, width))
     vectors[::3] = vectors[0]

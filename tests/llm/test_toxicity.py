@@ -47,7 +47,8 @@ def test_the_run_catches_held_out_toxic_documents_and_spares_clean_ones(spark, t
 def test_new_words_are_learned_though_copies_of_one_toxic_text_are_a_third_of_the_labels(spark):
     rows = [(n, prose(n, 60) + " blorg snarf" * (n % 10 == 0)) for n in range(200)]
     rows += [(n, prose(0, 60) + " blorg snarf") for n in range(200, 300)] + ODD_ROWS
-    labels = [(n, int(n % 10 == 0 or n >= 200)) for n in range(300)] + [(900, 0), (904, 0), (903, None), (None, 1), (0, 0)]
+    labels = [(n, int(n % 10 == 0 or n >= 200)) for n in range(300)]
+    labels += [(900, 0), (904, 0), (903, None), (None, 1), (0, 0)]
     docs = documents(spark, rows, clashing=True)
     lexicon = ToxicityLexicon().trained(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 

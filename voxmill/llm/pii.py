@@ -141,7 +141,7 @@ class PiiTagger:
 
         examples = {name: np.stack(list(map(example, rows)), 2) for name, rows in strata.items() if rows}
         choice = np.random.default_rng(seed).choice
-        batches = (np.dstack([choice(it, _BATCH[name], axis=2) for name, it in examples.items()]) for _ in range(n_steps))
+        batches = (np.dstack([choice(it, _BATCH[name], axis=2) for name, it in examples.items()]) for _ in count())
         network = Network.random(_N_SYMBOLS, len(kinds) + 1, 7, n_hidden, seed)
         network = network.fitted(batches, np.linspace(0.03, 0.001, n_steps))
         network.transitions[0, 1:] -= _OPENING_COST
@@ -188,7 +188,8 @@ class PiiTagger:
         for start, end in pairwise(np.union1d(np.flatnonzero(tags[1:] != tags[:-1]) + 1, starts).tolist()):
             if tags[start] and end - start >= _MIN_SPAN_LENGTH:
                 text = np.searchsorted(starts, start, "right") - 1
-                found[text].append(Span(self.kinds[tags[start] - 1], start - int(starts[text]), end - int(starts[text])))
+                origin = int(starts[text])
+                found[text].append(Span(self.kinds[tags[start] - 1], start - origin, end - origin))
         return found
 
     def _find(self, texts: pa.Array) -> pa.Array:

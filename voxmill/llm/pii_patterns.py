@@ -18,8 +18,8 @@ def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character.isdigit()]
 
 
-def _is_byte(number: str) -> bool:
-    return int(number.lstrip("0")[:4] or 0) <= 255
+def _has_only_bytes(address: str) -> bool:
+    return all(int(number.lstrip("0")[:4] or 0) <= 255 for number in address.split("."))
 
 
 def passes_luhn(number: str) -> bool:
@@ -38,7 +38,7 @@ _NUMERALS = "0123456789"
 # A match holds one of the clues. (*SKIP) gives up a whole run at once, so long runs take linear time.
 _RULES = (
     _Rule("email", "@", regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), bool),
-    _Rule("ip", _NUMERALS, regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]+){3}"), lambda it: all(map(_is_byte, it.split(".")))),
+    _Rule("ip", _NUMERALS, regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]+){3}"), _has_only_bytes),
     _Rule("card", _NUMERALS, regex.compile(r"[0-9](?:[ -]?[0-9])+"), lambda it: 14 <= len(_digits(it)) <= 19),
     _Rule("phone", "+", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda it: 10 <= len(_digits(it)) <= 15),
 )
