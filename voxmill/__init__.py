@@ -1,3 +1,3 @@
 """Turn large collections of recordings into transcribed speech datasets with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
