@@ -1,5 +1,6 @@
 """A Bloom filter made of built-in functions, which lets most rows bypass a shuffle."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -35,8 +36,8 @@ def _is_set(cell: Column) -> Column:
 class BloomFilter:
     """The values of a column that may occur at least some number of times. It never misses one that does.
 
-    The filter takes two bytes per row up to ``max_bytes``, which bounds its broadcast. Beyond that it grows
-    denser and suspects more rows, which costs time and changes no result.
+    Cells are counted in a filter of two bytes per row. If that exceeds ``max_bytes``, which bounds the broadcast,
+    the cells that are set are folded into fewer blocks. That suspects more rows, and changes no result.
     """
 
     column: str
@@ -46,13 +47,15 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, column: str, min_count: int = 1, max_bytes: int = MAX_FILTER_BYTES) -> "BloomFilter":
         """Set the cells that ``min_count`` rows hit. The rows are counted first, so they should be stored."""
-        n_blocks = max(1, min(rows.count() * _CELLS_PER_ROW, 8 * max_bytes) // _BLOCK_CELLS)
+        n_wanted = rows.count() * _CELLS_PER_ROW // _BLOCK_CELLS + 1
+        n_blocks = max(1, min(n_wanted, 8 * max_bytes // _BLOCK_CELLS))
+        n_folds = math.ceil(n_wanted / n_blocks)
         blocks = (
-            rows.select(_block(column, n_blocks), F.explode(F.array(_cells(column))).alias("cell"))
+            rows.select(_block(column, n_blocks * n_folds), F.explode(F.array(_cells(column))).alias("cell"))
             .groupBy("block", "cell")
             .count()
             .where(F.col("count") >= min_count)
-            .groupBy("block")
+            .groupBy((F.col("block") % n_blocks).alias("block"))
             .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
         )
         return cls(column, materialize(blocks, "bloom-filter"), n_blocks)
