@@ -1,5 +1,6 @@
 """The insults here, plain and disguised, are made up for the test."""
 
+import math
 import zlib
 
 import pytest
@@ -29,8 +30,8 @@ def test_disguises_are_folded_and_exceptions_excused(text, n_matches):
 
 def test_the_heaviest_entry_counts_and_length_dilutes_it():
     lexicon = ToxicityLexicon({"bad*": 1.0, "baddie": 3.0}, ())
-    assert lexicon.measure("baddie badly") == (2, 4 / 102)
-    assert lexicon.measure("baddie badly" + " fine" * 898) == (2, 4 / 1000)
+    assert lexicon.measure("baddie badly") == (2, 4 / math.sqrt(102))
+    assert lexicon.measure("baddie badly" + " fine" * 898) == (2, 4 / math.sqrt(1000))
     assert ToxicityLexicon({}, ()).measure("anything") == (0, 0)
 
 

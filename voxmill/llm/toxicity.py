@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick in text whose disguises are folded away.
 
-A text's matches are weighed, those inside exception phrases are excused, the sum is divided by the text's length,
-and a logistic curve turns that into a score. Labelled documents extend the lexicon and fit the curve.
+A text's matches are weighed, those inside exception phrases are excused, the sum is normalised by the text's length,
+and a logistic curve turns that density into a score. Labelled documents extend the lexicon and fit the curve.
 """
 
+import math
 import re
 import string
 import unicodedata
@@ -53,15 +54,17 @@ _FOLD_ASCII = bytes.maketrans((_DIGITS + _SEPARATORS).encode(), (_DIGIT_LETTERS
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
 _SYMBOL_AS_LETTER = re.compile(r"[@$!](?<!\W!)(?=\$?[^\W\d_])")
 
-# Short texts are measured as if they had this many more words, so that one match does not outweigh many.
+# The sum is divided by the square root of the length, so that padding does not hide an abusive passage. The length
+# counts this many more words, so that one match in a short text does not outweigh many in a long one.
 _LENGTH_PIVOT = 100
+_CERTAIN_DENSITY = 5.0
 _MIN_WEIGHT = 0.5
 _STEM_LENGTHS = range(4, 9)
 _MIN_WORDS_PER_STEM = 3
 # A word or stem must outweigh this many imagined documents at the base rate.
 _WORD_DOUBT, _STEM_DOUBT = 3, 8
 # How far the labels may be expected to move the intercept and the slope.
-_CURVE_SPREAD = np.array([2.0, 300.0])
+_CURVE_SPREAD = np.array([2.0, 20.0])
 
 
 def _fold_character(match: re.Match) -> str:
@@ -124,7 +127,7 @@ class ToxicityLexicon:
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 1.0))
     exceptions: Sequence[str] = EXCEPTIONS
     intercept: float = -5.0
-    slope: float = 700.0
+    slope: float = 50.0
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -147,7 +150,7 @@ class ToxicityLexicon:
             else:
                 heaviest[start] = max(weight, heaviest.get(start, 0.0))
         counted = [weight for start, weight in heaviest.items() if start not in excused]
-        return len(counted), sum(counted) / (folded.count(" ") - 1 + _LENGTH_PIVOT)
+        return len(counted), sum(counted) / math.sqrt(folded.count(" ") - 1 + _LENGTH_PIVOT)
 
     def _measured(self, docs: DataFrame, carried: str) -> DataFrame:
         def measure_all(texts: pa.Array) -> pa.Array:
@@ -183,7 +186,8 @@ class ToxicityLexicon:
 
     def _calibrated(self, examples: DataFrame) -> "ToxicityLexicon":
         """Logistic regression on a histogram of the densities, with the present curve as the prior."""
-        bins = self._measured(examples, "toxic").groupBy(F.round("density", 4), "toxic").count().collect()
+        rounded = F.round(F.least("density", F.lit(_CERTAIN_DENSITY)), 3)
+        bins = self._measured(examples, "toxic").groupBy(rounded, "toxic").count().collect()
         level, toxic, n = np.array(sorted(bins), np.float64).reshape(-1, 3).T
         features = np.stack([np.ones_like(level), level], 1)
         curve = prior = np.array([self.intercept, self.slope])
