@@ -6,14 +6,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voxmill.llm.documents import document_text
-from voxmill.tasks import ship_package
+from voxmill.tasks import Batches, map_batches, ship_package
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+_MAX_MEMO_CHUNKS = 1000
+
 
 def valid_text() -> Column:
     """The text as Python can decode it: bytes that are not UTF-8 become replacement characters."""
@@ -54,11 +58,24 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
     return bounded_slices(pc.binary_length(texts).to_numpy() + 1, max_bytes)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, hand Python small batches: each is held several times on its way."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_texts(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with texts."""
+    _prepare(rows.sparkSession)
+    return map_batches(rows, transform, schema)
+
+
 def of_text(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column computed from the documents' texts, a slice at a time. Only the text goes to Python."""
-    ship_package(spark)
+    _prepare(spark)
 
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, max_bytes)])
@@ -87,20 +104,20 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._known: pa.RecordBatch | None = None
+        self._known: pa.Table | None = None
 
     def __call__(self, distinct: pa.Array) -> pa.Array:
-        known = self._known
-        places = np.full(len(distinct), -1)
+        known, places, values = self._known, np.zeros(0, np.int64), []
         if known is not None:
-            asked = pc.index_in(known["word"], value_set=distinct).fill_null(-1).to_numpy()
-            hits = np.flatnonzero(asked >= 0)
-            places[asked[hits]] = hits
-        missing = np.flatnonzero(places < 0)
+            asked = pc.index_in(known["word"], value_set=distinct)
+            places, values = asked.drop_null().to_numpy(), known["value"].filter(asked.is_valid()).chunks
+        missing = np.delete(np.arange(len(distinct)), places)
         words = distinct.take(missing)
-        added = pa.record_batch({"word": words, "value": self._compute(words)})
-        known = added if known is None else pa.concat_batches([known, added])
-        places[missing] = np.arange(len(known) - len(missing), len(known))
+        computed = self._compute(words)
+
+        added = pa.table({"word": words, "value": computed})
+        known = added if known is None else pa.concat_tables([known, added])
         # Frequent words turn up early, so the older half is the one worth keeping.
-        self._known = known if known.nbytes <= self._max_bytes else known[: len(known) // 2]
-        return known["value"].take(places)
+        is_full = known.nbytes > self._max_bytes or known["word"].num_chunks > _MAX_MEMO_CHUNKS
+        self._known = known[: len(known) // 2] if is_full else known
+        return pa.concat_arrays([*values, computed]).take(np.argsort(np.concatenate([places, missing])))

@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxmill.llm.batches import SLICE_BYTES, WordMemo, of_text, run_sums, split_words, text_slices, valid_text
+from voxmill.llm.batches import (
+    SLICE_BYTES,
+    WordMemo,
+    map_texts,
+    of_text,
+    run_sums,
+    split_words,
+    text_slices,
+    valid_text,
+)
 from voxmill.llm.documents import boxed, document_id, is_sampled
 from voxmill.llm.lattice import Lattice, PieceVocabulary
 from voxmill.scratch import materialize
@@ -83,7 +92,7 @@ class LanguageIdentifier:
         language = F.array_position(F.lit(languages), label) - 1
         share = F.get(F.lit([docs_per_language / sizes[name] for name in languages]), language.cast("int"))
         sample = labelled.where(is_sampled(share)).select(language.alias("language"), valid_text())
-        counts = map_batches(sample, _count_words, "language long, word string, n long")
+        counts = map_texts(sample, _count_words, "language long, word string, n long")
         words = counts.groupBy("language", "word").agg(F.sum("n").alias("n"))
         words = materialize(words.sortWithinPartitions("language", "word"), "language-words")
         for _ in range(iterations):

@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmill.llm.batches import bounds_of, ranges, text_slices, valid_text
+from voxmill.llm.batches import bounds_of, map_texts, ranges, text_slices, valid_text
 from voxmill.llm.documents import document_id
 from voxmill.llm.lattice import Lattice, PieceVocabulary, from_raw_bytes, raw_bytes
-from voxmill.tasks import Batches, map_batches, ship_package
+from voxmill.tasks import Batches, ship_package
 
 _SPACE = ord(" ")
 _SLICE_BYTES = 1 << 20
@@ -245,7 +245,7 @@ def sample_segmentations(
                 yield _sample_slice(batch[part], vocabulary, log_weights, k)
 
     row_seed = F.xxhash64(document_id(), F.lit(seed).cast("long")).alias("seed")
-    return map_batches(docs.select(document_id(), valid_text(), row_seed), sample, _SAMPLES)
+    return map_texts(docs.select(document_id(), valid_text(), row_seed), sample, _SAMPLES)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, ids: str = "ids", text: str = "text") -> DataFrame:

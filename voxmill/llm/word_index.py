@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmill.functions.aggregates import total
-from voxmill.llm.batches import split_words, text_slices, valid_text
+from voxmill.llm.batches import map_texts, split_words, text_slices, valid_text
 from voxmill.scratch import materialize
 from voxmill.storage import map_arrays, write_arrays
-from voxmill.tasks import Batches, map_batches
+from voxmill.tasks import Batches
 
 UNKNOWN = -1
 
@@ -58,15 +58,20 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             counts = np.bincount(tokens.codes)
             yield pa.record_batch({"hash": tokens.hashes[counts > 0], "n": counts[counts > 0]})
 
-    counts = map_batches(docs.select(valid_text()), count, "hash long, n long")
+    counts = map_texts(docs.select(valid_text()), count, "hash long, n long")
     return materialize(counts.groupBy("hash").agg(F.sum("n").alias("n")), "token-counts")
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, which takes linear time for values in a small range."""
+    lifted = values - values.min(initial=0)
+    return np.argsort(lifted.astype(np.min_scalar_type(lifted.max(initial=0))), kind="stable")
+
+
 def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value with its places, in order."""
     if len(values):
-        lifted = values - values.min()
-        order = np.argsort(lifted.astype(np.min_scalar_type(lifted.max())), kind="stable")
+        order = stable_order(values)
         for places in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
             yield int(values[places[0]]), places
 
@@ -84,6 +89,7 @@ class WordIndex:
     n_shards: int
     n_distinct: int
     n_tokens: int
+    unused_id: int
 
     @classmethod
     def build(cls, counts: DataFrame, location: str, words_per_shard: int) -> "WordIndex":
@@ -100,8 +106,8 @@ class WordIndex:
         placed = counts.withColumn("shard", F.pmod("hash", F.lit(n_shards)))
         every_shard = counts.sparkSession.range(n_shards).toDF("shard")
         shards = placed.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-        shards.applyInArrow(write_shard, "n long").agg(F.sum("n")).collect()
-        return cls(location, n_shards, n_distinct, n_tokens)
+        largest_shard = shards.applyInArrow(write_shard, "n long").agg(F.max("n")).first()[0]
+        return cls(location, n_shards, n_distinct, n_tokens, largest_shard * n_shards)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         ids, order = np.full(len(hashes), UNKNOWN), np.argsort(hashes)
