@@ -3,12 +3,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, documents, prose, stored
-from voxmill.llm import queries
+from voxmill.llm import lm_scoring, queries
 from voxmill.llm.elias_fano import EliasFano, Trie, merge_paths
 from voxmill.llm.lm_scoring import QUANTUM, TrigramModel, prior
 from voxmill.llm.parcels import Parcels
@@ -72,7 +73,7 @@ def test_small_shards_frequent_pairs_and_odd_rows_change_nothing(spark, tmp_path
     assert min(sharded.n_shards, sharded.n_frequent_shards, sharded.words.n_shards) > 2
 
     def scores(model):
-        return sorted(model.score(docs).collect(), key=lambda row: (str(row.doc_id), row.n_tokens))
+        return sorted(model.score(docs, shards_per_volume=3).collect(), key=lambda row: (str(row.doc_id), row.n_tokens))
 
     rows, plain = scores(TrigramModel.load(spark, location)), PlainModel(text for _, text in training)
     assert rows == scores(TrigramModel.train(documents(spark, training)))
@@ -87,6 +88,19 @@ def test_a_model_of_nothing_scores_everything_zero(spark):
     assert list(map(tuple, scored.collect())) == [(1, 3, 0, 0.0, 0.0)]
 
 
+@pytest.mark.parametrize("room", [4, 30, 10_000])
+def test_answers_add_up_alike_however_few_fit_in_memory(monkeypatch, room):
+    monkeypatch.setattr(lm_scoring, "_RECORDS_AT_ONCE", room)
+    answers = np.random.default_rng(0).integers(-2, 3, (40, 3, 7))
+    batch = lm_scoring._batch(lm_scoring._REQUESTS, parcel=list(map(Parcels().pack, answers)))
+    sums = Counter()
+    for row in pa.Table.from_batches(lm_scoring._add_answers([batch])).to_pylist():
+        sums[row["id"], row["content"]] += row["amount"]
+    for key_id, content, amount in np.hstack(answers).T.tolist():
+        sums[key_id, content] -= amount
+    assert not any(sums.values())
+
+
 NUMBERS = st.integers(0, 40) | st.integers(0, 2**45)
 
 

@@ -14,9 +14,9 @@ shard of ``v w``. The tokens travel to the shards, and no task ever needs the wh
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from voxmill.functions.aggregates import total
-from voxmill.llm.batches import run_sums, valid_text
+from voxmill.llm.batches import map_texts, run_sums, valid_text
 from voxmill.llm.documents import document_id, document_key
 from voxmill.llm.elias_fano import Nodes, Trie, merge_paths
 from voxmill.llm.parcels import Parcels
-from voxmill.llm.word_index import UNKNOWN, Tokens, WordIndex, count_tokens, places_by_value, tokenize
+from voxmill.llm.word_index import UNKNOWN, Tokens, WordIndex, count_tokens, places_by_value, stable_order, tokenize
 from voxmill.scratch import releasing_shuffles, scratch_location
 from voxmill.storage import Storage, map_arrays, write_arrays
 from voxmill.tasks import Batches, map_batches
@@ -45,9 +45,9 @@ _SUMMARY = pa.struct(
     dict.fromkeys(("doc_id", "n_tokens", "n_known"), pa.int64())
     | dict.fromkeys(("base_score", "back_off"), pa.float64())
 )
-_MESSAGES = pa.schema({"shard": pa.int64(), "parcel": pa.binary(), "keys": pa.binary()})
+_MESSAGES = pa.schema({"shard": pa.int64(), "parcel": pa.binary()})
 _AMOUNTS = pa.schema({"id": pa.int64(), "content": pa.int64(), "summary": _SUMMARY, "amount": pa.int64()})
-_REQUESTS = pa.unify_schemas([_MESSAGES, _AMOUNTS])
+_REQUESTS = pa.schema([("address", pa.int64()), ("parcel", pa.binary()), ("keys", pa.binary()), *_AMOUNTS])
 
 
 def prior(context_count: np.ndarray) -> np.ndarray:
@@ -105,6 +105,39 @@ def _gather_counts(batches: Batches) -> tuple[list[Nodes], np.ndarray]:
     return _add_up(held)
 
 
+def _delivered(messages: DataFrame) -> DataFrame:
+    """Any task can serve any address, so Spark is free to split the messages of a popular one."""
+    return messages.hint("rebalance", "address").sortWithinPartitions("address")
+
+
+def _sum_by_key(answers: list[np.ndarray]) -> np.ndarray:
+    joined = np.hstack(answers)
+    ids, contents, quanta = joined.take(np.lexsort(joined[:2]), 1)
+    firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (contents[1:] != contents[:-1])))
+    return np.stack([ids[firsts], contents[firsts], np.add.reduceat(quanta, firsts)])
+
+
+def _add_answers(batches: Batches) -> Batches:
+    """Add up each document's answers, as far as they fit in memory together, and pass the summaries on."""
+
+    def as_rows(sums: np.ndarray) -> pa.RecordBatch:
+        return _batch(_AMOUNTS, id=sums[0], content=sums[1], amount=sums[2])
+
+    parcels, held, n_held = Parcels(), [], 0
+    for batch in batches:
+        yield batch.select(_AMOUNTS.names).drop_null()
+        for parcel in batch["parcel"].drop_null().to_pylist():
+            held.append(parcels.unpack(parcel))
+            n_held += held[-1].shape[1]
+            if n_held >= 2 * _RECORDS_AT_ONCE:
+                held = [_sum_by_key(held)]
+                if held[0].shape[1] >= _RECORDS_AT_ONCE:
+                    yield as_rows(held.pop())
+                n_held = sum(sums.shape[1] for sums in held)
+    if held:
+        yield as_rows(_sum_by_key(held))
+
+
 @dataclass(frozen=True)
 class TrigramModel:
     """A model's folder on shared storage, and the few numbers that say which shard holds an n-gram.
@@ -204,7 +237,7 @@ class TrigramModel:
                 yield self._send_counts(records, self._frequent_shard(records[0], records[1]))
 
         schema = from_arrow_schema(_MESSAGES)
-        messages = map_batches(docs.select(valid_text()), self._count_trigrams, schema)
+        messages = map_texts(docs.select(valid_text()), self._count_trigrams, schema)
         for first, n in (0, self.n_shards), (self.n_shards, self.n_frequent_shards):
             # A shard that gets no trigram is written too, so that a missing file always means damage.
             every_shard = docs.sparkSession.range(first, first + n).toDF("shard")
@@ -217,11 +250,11 @@ class TrigramModel:
         per_token = (counts > 0) * 1, np.log10(self._unigram(counts)), -np.log10(1 + counts / prior(counts))
         sums = (run_sums(values[tokens.codes], tokens.bounds) for values in per_token)
         summary = pa.StructArray.from_arrays([docs["doc_id"], np.diff(tokens.bounds), *sums], fields=_SUMMARY)
-        shard, one = docs["content"].to_numpy() % self.n_shards, np.ones(len(docs), np.int64)
-        return _batch(_REQUESTS, shard=shard, id=docs["id"], content=docs["content"], summary=summary, amount=one)
+        key, one = {"id": docs["id"], "content": docs["content"]}, np.ones(len(docs), np.int64)
+        return _batch(_REQUESTS, address=docs["content"], **key, summary=summary, amount=one)
 
-    def _ask(self, batches: Batches) -> Batches:
-        """For each slice and shard, the paths to look up, each with its document's place among the ``keys``."""
+    def _ask(self, shards_per_volume: int, batches: Batches) -> Batches:
+        """For each slice and volume, the paths to look up, with their shard and their document among the ``keys``."""
         parcels = Parcels()
         for docs, tokens in tokenize(batches):
             ids = self.words.ids(tokens.hashes)
@@ -229,54 +262,63 @@ class TrigramModel:
             yield self._summaries(docs, tokens, counts)
 
             paths, places = _trigrams(tokens, ids)
+            shards = self._shards(ids, counts, paths[0], paths[1])
             possible = np.flatnonzero((counts > 0)[paths[:2]].all(0))
-            paths, owners = paths.take(possible, 1), np.repeat(np.arange(len(docs)), np.diff(tokens.bounds))
-            owners, keys = owners[places[possible]], np.stack([docs["id"], docs["content"]])
+            possible = possible[stable_order(shards[possible])]
+            owners = np.repeat(np.arange(len(docs)), np.diff(tokens.bounds))[places]
+            keys, sent = np.stack([docs["id"], docs["content"]]), {"address": [], "parcel": [], "keys": []}
             # Ids travel shifted, so that an unknown first word is a small number too.
-            shifted, sent = ids - UNKNOWN, {"shard": [], "parcel": [], "keys": []}
-            for shard, asked in places_by_value(self._shards(ids, counts, paths[0], paths[1])):
+            paths = (ids - UNKNOWN)[paths]
+            for volume, among in places_by_value(shards[possible] // shards_per_volume):
+                asked = possible[among]
                 is_asking = np.bincount(owners[asked], minlength=len(docs)) > 0
                 slots = (np.cumsum(is_asking) - 1)[owners[asked]]
-                sent["shard"].append(shard)
-                sent["parcel"].append(parcels.pack(np.vstack([shifted[paths.take(asked, 1)], slots])))
+                sent["address"].append(volume)
+                sent["parcel"].append(parcels.pack(np.vstack([paths.take(asked, 1), shards[asked], slots])))
                 sent["keys"].append(parcels.pack(keys[:, is_asking]))
             yield _batch(_REQUESTS, **sent)
 
-    def _look_up(self, shard: int, messages: Iterable[dict]) -> Batches:
-        trie, parcels, messages = Trie(map_arrays(self._shard_file(shard))), Parcels(), iter(messages)
-        while True:
-            requests, keys, n_requests, n_keys = [], [], 0, 0
-            while n_requests < _RECORDS_AT_ONCE and (message := next(messages, None)):
-                requests.append(parcels.unpack(message["parcel"]) + [[UNKNOWN], [UNKNOWN], [UNKNOWN], [n_keys]])
-                keys.append(parcels.unpack(message["keys"]))
-                n_requests, n_keys = n_requests + requests[-1].shape[1], n_keys + keys[-1].shape[1]
-            if not requests:
-                return
-            (middle, last, first, slots), (key_ids, contents) = np.hstack(requests), np.hstack(keys)
-            first[first == UNKNOWN] = self.words.n_distinct * self.words.n_shards
-            amounts = np.bincount(slots, trie.path_sums([middle, last, first])).astype(np.int64)
-            yield _batch(_AMOUNTS, id=key_ids, content=contents, amount=amounts)
-
-    def _answer(self, batches: Batches) -> Batches:
-        """Turn requests into each document's sum of quanta, and pass the summaries on."""
+    def _look_up(self, requests: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+        """Each asking document's sum of quanta, in one parcel per bucket of documents."""
+        paths, (shards, slots), quanta = requests[:3], requests[3:], np.zeros(requests.shape[1])
+        paths += UNKNOWN
+        paths[2, paths[2] == UNKNOWN] = self.words.unused_id
+        for shard, places in places_by_value(shards):
+            quanta[places] = Trie(map_arrays(self._shard_file(shard))).path_sums(paths.take(places, 1))
+        sums, parcels = np.vstack([keys, np.bincount(slots, quanta).astype(np.int64)]), Parcels()
+        buckets = dict(places_by_value(keys[1] % n_buckets))
+        return _batch(_REQUESTS, address=list(buckets), parcel=[parcels.pack(sums[:, it]) for it in buckets.values()])
+
+    def _answer(self, n_buckets: int, batches: Batches) -> Batches:
+        """Look requests up, a bounded number at a time, and pass the summaries on."""
+        parcels, requests, keys, n_requests, n_keys = Parcels(), [], [], 0, 0
         for batch in batches:
-            yield batch.filter(batch["summary"].is_valid()).select(_AMOUNTS.names)
-            messages = batch.select(_MESSAGES.names).drop_null()
-            rows = (messages[row : row + 1].to_pylist()[0] for row in range(len(messages)))
-            for shard, of_shard in groupby(rows, lambda message: message["shard"]):
-                yield from self._look_up(shard, of_shard)
+            yield batch.filter(batch["summary"].is_valid())
+            for row in np.flatnonzero(batch["parcel"].is_valid()):
+                requests.append(parcels.unpack(batch["parcel"][row].as_py()))
+                keys.append(parcels.unpack(batch["keys"][row].as_py()))
+                requests[-1][-1] += n_keys
+                n_requests, n_keys = n_requests + requests[-1].shape[1], n_keys + keys[-1].shape[1]
+                if n_requests >= _RECORDS_AT_ONCE:
+                    yield self._look_up(np.hstack(requests), np.hstack(keys), n_buckets)
+                    requests, keys, n_requests, n_keys = [], [], 0, 0
+        if requests:
+            yield self._look_up(np.hstack(requests), np.hstack(keys), n_buckets)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, shards_per_volume: int = 32) -> DataFrame:
         """For each row: ``doc_id, n_tokens, n_known``, the unigram ``base_score`` and the trigram ``score``.
 
         Scores are log10 probabilities of the whole text, its end included; rounding moves ``score`` by at most one
         ``QUANTUM`` per token. A null or empty text is just the end. A model without training texts scores all 0.
+
+        A task serves a *volume* of neighbouring shards, and returns one sum for each document that asks it. With a
+        large model that nears a sum per token, so the sums travel in parcels too and become rows only once added.
         """
         keyed = docs.select(document_id(), valid_text(), document_key()).select("doc_id", "text", "key.*")
-        requests = map_batches(keyed, self._ask, from_arrow_schema(_REQUESTS))
-        # Any task can map any shard, so Spark is free to split the requests of a popular one.
-        routed = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-        amounts = map_batches(routed, self._answer, from_arrow_schema(_AMOUNTS))
+        requests = map_texts(keyed, partial(self._ask, shards_per_volume), from_arrow_schema(_REQUESTS))
+        n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        answers = map_batches(_delivered(requests), partial(self._answer, n_buckets), from_arrow_schema(_REQUESTS))
+        amounts = map_batches(_delivered(answers), _add_answers, from_arrow_schema(_AMOUNTS))
 
         # The amounts of a summary count the rows that share the key. All of those asked the same.
         is_summary, n_rows = F.col("summary").isNotNull(), F.col("n_rows")
