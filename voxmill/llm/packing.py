@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from voxmill.llm.batches import WordMemo, bounds_of, ranges, split_words, text_slices, valid_text
+from voxmill.llm.batches import WordMemo, bounds_of, map_texts, ranges, split_words, text_slices, valid_text
 from voxmill.llm.bin_packing import best_fit_decreasing, reduce_by_dominance
 from voxmill.llm.documents import boxed, document_id
 from voxmill.llm.tokenizer_files import read_tokenizer_file
 from voxmill.operators.rows import with_row_number
 from voxmill.scratch import materialize
-from voxmill.tasks import Batches, map_batches
+from voxmill.tasks import Batches
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -100,7 +100,7 @@ def tokenize_pieces(
                 yield _cut(batch["doc_id"][part], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(docs.select(document_id(), valid_text()), tokenize, schema)
+    return map_texts(docs.select(document_id(), valid_text()), tokenize, schema)
 
 
 def _plan_slots(histogram: dict[int, int], capacity: int) -> Iterator[dict]:
@@ -127,7 +127,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFra
     sequence and best fit did not. Equal lengths take their places in the order of ``doc_id`` and ``piece``.
     """
     numbered = boxed(pieces, F.monotonically_increasing_id().alias("number"))
-    stored = materialize(numbered, "pieces")
+    stored = materialize(numbered, "pieces", "zstd")
     sizes = stored.select("row.length", "row.doc_id", "row.piece", "number")
     is_valid = F.col("length").between(1, max_tokens)
     histogram = dict(sizes.groupBy(F.when(is_valid, F.col("length"))).count().collect())
