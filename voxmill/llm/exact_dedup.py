@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voxmill.llm.bloom import MAX_FILTER_BYTES, BloomFilter
 from voxmill.llm.documents import boxed, document_id, document_text
+from voxmill.llm.salting import join_groups
 from voxmill.scratch import materialize
 
 
@@ -23,7 +24,8 @@ def mark_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
 
     identity = F.struct("doc_id", "row")
     groups = suspects.groupBy("digest").agg(F.max(identity).alias("keeper"), F.count("*").alias("group_size"))
-    grouped = suspects.join(materialize(groups, "copies"), "digest")
+    groups = materialize(groups, "copies").withColumn("n_rows", F.col("group_size"))
+    grouped = join_groups(suspects, groups, "digest", "n_rows")
     alone = singles.withColumns({"keeper": identity, "group_size": F.lit(1).cast("long")})
     return grouped.unionByName(alone).select(
         "doc_id",

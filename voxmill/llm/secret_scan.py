@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from voxmill.llm.bloom import attach_decisions
 from voxmill.llm.documents import document_id, document_key, document_text
+from voxmill.llm.salting import join_groups
 from voxmill.llm.spans import let, redact, running
 from voxmill.scratch import materialize
 
@@ -97,9 +98,15 @@ def _candidates(text: Column, rule: Rule) -> Column:
 
 def _count_holders(occurrences: DataFrame) -> DataFrame:
     """Each step combines before it shuffles, so neither a common value nor a large owner fills a task."""
-    holdings = occurrences.select("value_sha256", "owner", "repository").distinct()
-    by_owner = holdings.groupBy("value_sha256", "owner").count()
-    return by_owner.groupBy("value_sha256").agg(F.count("*").alias("n_owners"), F.sum("count").alias("n_repositories"))
+    n_occurrences = F.sum("n_occurrences").alias("n_occurrences")
+    return (
+        occurrences.groupBy("value_sha256", "owner", "repository")
+        .agg(F.count("*").alias("n_occurrences"))
+        .groupBy("value_sha256", "owner")
+        .agg(F.count("*").alias("n_repositories"), n_occurrences)
+        .groupBy("value_sha256")
+        .agg(F.count("*").alias("n_owners"), F.sum("n_repositories").alias("n_repositories"), n_occurrences)
+    )
 
 
 def _scan(docs: DataFrame, ownership: Ownership) -> DataFrame:
@@ -119,7 +126,7 @@ def _scan(docs: DataFrame, ownership: Ownership) -> DataFrame:
     finding = F.struct("start", "kind", "value_start", "end", "value_sha256", "n_owners", "n_repositories", "verdict")
     is_secret = F.col("kind").isin(FORMAT_KINDS) | (F.col("verdict") == LIVE)
     judged = (
-        occurrences.join(holders, "value_sha256")
+        join_groups(occurrences, holders, "value_sha256", "n_occurrences")
         .withColumn("verdict", ownership.verdict())
         .groupBy("row", "doc_id", "key")
         .agg(F.sort_array(F.collect_list(F.when(is_secret, finding))).alias("secrets"))

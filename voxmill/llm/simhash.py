@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmill.functions.aggregates import nulls_last
@@ -24,6 +24,7 @@ from voxmill.llm.batches import bounded_slices, of_text, ranges
 from voxmill.llm.bloom import attach_decisions
 from voxmill.llm.components import connected_components
 from voxmill.llm.documents import document_id, document_key
+from voxmill.llm.salting import join_groups
 from voxmill.scratch import materialize
 from voxmill.tasks import Batches, map_batches
 
@@ -37,6 +38,11 @@ def _with_bits(bits) -> int:
     return sum(-(1 << 63) if bit == 63 else 1 << int(bit) for bit in bits)
 
 
+def _first_row() -> Column:
+    """Of the ``first`` rows of a group's parts, that with the smallest id."""
+    return F.min_by("first", nulls_last("first.doc_id", "first.key")).alias("first")
+
+
 @dataclass(frozen=True)
 class SimHash:
     """How texts are fingerprinted and when fingerprints link.
@@ -136,21 +142,28 @@ class SimHash:
         crowded = materialize(members(sizes.where(is_crowded)).select("fingerprint").distinct(), "crowded")
         return links.union(self._link_by_flipping(crowded)).distinct()
 
+    def _shared_components(self, distinct: DataFrame) -> DataFrame:
+        """For each fingerprint that is repeated or linked: its ``n_rows``, and its component's first row and size."""
+        leaves = connected_components(self.links(distinct)).toDF("fingerprint", "root")
+        linked = leaves.union(leaves.select(F.col("root").alias("fingerprint"), "root").distinct())
+        rooted = distinct.join(linked, "fingerprint", "left").where(F.col("root").isNotNull() | (F.col("n_rows") > 1))
+        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
+
+        sizes = F.sum("n_rows").alias("component_size"), F.count("*").alias("n_fingerprints")
+        components = materialize(rooted.groupBy("root").agg(_first_row(), *sizes), "components")
+        members = join_groups(rooted.drop("first"), components, "root", "n_fingerprints")
+        return materialize(members.drop("root"), "members")
+
     def _group(self, docs: DataFrame) -> DataFrame:
         """``doc_id, key, fingerprint`` of each row, with its component's ``first`` row and size."""
         fingerprint = of_text(docs.sparkSession, self._fingerprints, "long").alias("fingerprint")
         rows = materialize(docs.select(document_id(), document_key(), fingerprint), "fingerprints")
-        distinct = materialize(rows.select("fingerprint").distinct(), "distinct-fingerprints")
-        roots = connected_components(self.links(distinct)).toDF("fingerprint", "root")
-        rooted = rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-
         identity = F.struct("doc_id", "key")
-        components = rooted.groupBy("root").agg(
-            F.min_by(identity, nulls_last("doc_id", "key")).alias("first"), F.count("*").alias("component_size")
-        )
-        shared = materialize(components.where(F.col("component_size") > 1), "components")
+        copies = rows.withColumn("first", identity).groupBy("fingerprint")
+        distinct = materialize(copies.agg(_first_row(), F.count("*").alias("n_rows")), "distinct-fingerprints")
+
         alone = {"first": F.coalesce("first", identity), "component_size": F.coalesce("component_size", F.lit(1))}
-        return rooted.join(shared, "root", "left").withColumns(alone)
+        return join_groups(rows, self._shared_components(distinct), "fingerprint", "n_rows", "left").withColumns(alone)
 
     def components(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``fingerprint`` in hexadecimal, ``component_id`` and ``component_size``.
