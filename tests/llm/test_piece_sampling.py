@@ -1,3 +1,4 @@
+import base64
 import math
 import os
 from collections import Counter, defaultdict
@@ -9,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import ODD_ROWS, bag, documents, prose, stored
 from voxmill.llm import queries
-from voxmill.llm.lattice import DEFAULT_VOCABULARY, Lattice, PieceVocabulary
+from voxmill.llm.lattice import DEFAULT_VOCABULARY, Lattice, PieceVocabulary, from_raw_bytes, raw_bytes
 from voxmill.llm.piece_sampling import decode_pieces, sample_segmentations, zipf_log_probs
 
 
@@ -48,6 +49,17 @@ def test_the_lattice_sums_and_counts_over_every_segmentation(vocabulary, library
     assert np.allclose(lattice.expected_counts(log_weights, np.arange(len(words))), counts)
 
 
+def test_cut_points_split_text_without_spaces_and_lose_no_segmentation(vocabulary):
+    chance = np.random.default_rng(0)
+    texts = pa.array(["漢字没有空格。" * 100, base64.b64encode(chance.bytes(1500)).decode(), "", "  wait...   what?!"])
+    log_weights = -chance.random(len(vocabulary)) * 3
+    content, bounds = raw_bytes(texts)
+    cuts = vocabulary.cut_points(content, bounds)
+    whole, cut = Lattice(vocabulary, texts), Lattice(vocabulary, from_raw_bytes(content, cuts))
+    whole_total, cut_total = (lattice.forward(log_weights)[lattice.ends].sum() for lattice in (whole, cut))
+    assert np.diff(cuts).max() < 40 and cut_total == pytest.approx(whole_total, rel=1e-12)
+
+
 def test_the_run_gives_distinct_encodings_that_the_library_decodes(spark, tables, library):
     texts, samples = {doc["doc_id"]: doc["text"] or "" for doc in stored(tables)}, defaultdict(set)
     for row in queries.sampled_segmentations(spark, tables).toArrow().to_pylist():

@@ -26,7 +26,7 @@ from voxmill.llm.batches import (
     valid_text,
 )
 from voxmill.llm.documents import boxed, document_id, is_sampled
-from voxmill.llm.lattice import Lattice, PieceVocabulary
+from voxmill.llm.lattice import Lattice, PieceVocabulary, from_raw_bytes, raw_bytes
 from voxmill.scratch import materialize
 from voxmill.tasks import Batches, map_batches
 
@@ -43,8 +43,11 @@ def _has_letter(words: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(words, r"\p{L}").to_numpy(zero_copy_only=False)
 
 
-def _lattice(vocabulary: PieceVocabulary, words: pa.Array) -> Lattice:
-    return Lattice(vocabulary, pc.binary_replace_slice(words, 0, 0, " "))
+def _lattice(vocabulary: PieceVocabulary, words: pa.Array) -> tuple[Lattice, np.ndarray]:
+    """The lattice of the stretches between the words' cut points, and the bounds of each word's stretches."""
+    content, bounds = raw_bytes(pc.binary_replace_slice(words, 0, 0, " "))
+    cuts = vocabulary.cut_points(content, bounds)
+    return Lattice(vocabulary, from_raw_bytes(content, cuts)), np.searchsorted(cuts, bounds)
 
 
 def _by_language(batches: Batches, column: str):
@@ -102,8 +105,9 @@ class LanguageIdentifier:
     def _expected_counts(self, batches: Batches) -> Batches:
         counts = np.zeros(self.log_probs.shape)
         for language, rows in _by_language(batches, "word"):
-            lattice = _lattice(self.vocabulary, rows["word"])
-            counts[:, language] += lattice.expected_counts(self.log_probs[:, language], rows["n"].to_numpy())
+            lattice, bounds = _lattice(self.vocabulary, rows["word"])
+            occurrences = np.repeat(rows["n"].to_numpy(), np.diff(bounds))
+            counts[:, language] += lattice.expected_counts(self.log_probs[:, language], occurrences)
         piece, language = np.nonzero(counts)
         yield pa.record_batch({"piece": piece, "language": language, "n": counts[piece, language]})
 
@@ -118,8 +122,8 @@ class LanguageIdentifier:
     def word_evidence(self, words: pa.Array) -> np.ndarray:
         """For each word and language, the log of how much likelier the word is than with equally likely pieces."""
         even = np.full((len(self.vocabulary), 1), -np.log(len(self.vocabulary)), np.float32)
-        lattice = _lattice(self.vocabulary, words)
-        totals = lattice.forward(np.hstack([self.log_probs, even]))[lattice.ends]
+        lattice, bounds = _lattice(self.vocabulary, words)
+        totals = run_sums(lattice.forward(np.hstack([self.log_probs, even]))[lattice.ends], bounds)
         return np.logaddexp(totals[:, :-1] - totals[:, -1:] + np.log1p(-_FOREIGN_SHARE), np.log(_FOREIGN_SHARE))
 
     def _word_votes(self, words: pa.Array) -> pa.Array:

@@ -50,6 +50,8 @@ class PieceVocabulary:
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.lengths = np.array(list(map(len, surfaces)))
         self.ordinary_ids = np.array(list(ordinary.values()))
+        self._is_in_no_piece = np.ones(1 << 16, bool)
+        self._is_in_no_piece[[one << 8 | other for surface in ordinary for one, other in pairwise(surface)]] = False
 
         # A trie that reads pieces from their end. Only states that can go on have a row of transitions.
         inner = dict.fromkeys([b"", *(surface[cut:] for surface in ordinary for cut in range(1, len(surface)))])
@@ -64,6 +66,17 @@ class PieceVocabulary:
         """The model file at a path, by default ``piece_bpe_32k.model`` in the folder ``$TOKENIZER_DIR``."""
         return _parse_once(read_tokenizer_file(path, DEFAULT_VOCABULARY))
 
+    def cut_points(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bounds of some texts, and the places between two bytes that no piece has side by side.
+
+        Every segmentation passes through them, so each stretch between two has a lattice of its own. The stretches
+        are short even where a text has no spaces, as in Chinese or encoded data.
+        """
+        is_cut = np.ones(len(content) + 1, bool)
+        is_cut[1:-1] = self._is_in_no_piece[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
     def __len__(self) -> int:
         return len(self.surfaces)
 

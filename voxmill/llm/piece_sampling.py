@@ -54,17 +54,14 @@ def _decode(vocabulary: PieceVocabulary, ids: pa.ListArray) -> pa.Array:
 
 
 class _Texts:
-    """The lattice of some texts. No piece spans two words, so the lattice of a word serves all its occurrences."""
+    """The lattice of some texts. A word is a stretch between cut points; one lattice serves all its occurrences."""
 
     def __init__(self, vocabulary: PieceVocabulary, log_weights: np.ndarray, texts: pa.Array):
         content, bounds = raw_bytes(texts)
         is_filled = np.diff(bounds) > 0
         content = np.insert(content, bounds[:-1][is_filled], _SPACE)
         self.bounds = bounds + bounds_of(is_filled)
-        is_space = np.append(content == _SPACE, False)
-        starts_word = is_space & ~np.roll(is_space, 1)
-        starts_word[self.bounds] = True
-        self._word_bounds = np.flatnonzero(starts_word)
+        self._word_bounds = vocabulary.cut_points(content, self.bounds)
         self._first_words = np.searchsorted(self._word_bounds, self.bounds[:-1])
 
         words = from_raw_bytes(content, self._word_bounds).dictionary_encode()
