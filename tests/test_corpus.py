@@ -109,6 +109,16 @@ def test_registering_keeps_ids_and_dates_and_can_be_repeated(spark, corpus):
     assert tuples(register_files(corpus, files).drop("action")) == tuples(merged.drop("action"))
 
 
+def test_the_catalog_is_written_again_only_if_it_changes(spark, corpus):
+    def register(*names):
+        return tuples(register_files(corpus, paths(spark, *names)), "action"), corpus.catalog.version()
+
+    assert register("/a/v1__Talk.wav") == ([("inserted",)], 1)
+    assert register("/a/v1__Talk.wav") == ([("updated",)], 1)
+    assert register("/b/v1__Talk.wav") == ([("updated",)], 2)
+    assert tuples(corpus.catalog.read(), "audio_id", "source_channel") == [(1, "b")]
+
+
 def test_new_ids_are_consecutive_across_partitions(spark, corpus, as_if_large):
     merged = register_files(corpus, paths(spark, *(f"/a/{number:03d}__x.wav" for number in reversed(range(200)))))
     assert tuples(merged, "audio_id", "source_id") == [(number + 1, f"{number:03d}") for number in range(200)]

@@ -34,14 +34,24 @@ def quarantine_malformed_names(corpus: Corpus, files: DataFrame, site: Site, bat
     corpus.quarantine.add(names, "register", batch=batch)
 
 
+def _changes(merged: DataFrame, catalog: DataFrame) -> bool:
+    """Whether an upsert alters the catalog. The stored rows are compared only if none is inserted."""
+    inserted, updated = (merged.where(F.col("action") == action).drop("action") for action in ("inserted", "updated"))
+    return not (inserted.isEmpty() and updated.subtract(catalog).isEmpty())
+
+
 def register_files(corpus: Corpus, files: DataFrame, site: Site = Site()) -> DataFrame:
     """Merge downloads into the catalog by their paths, and return the new catalog with each row's ``action``.
 
-    Malformed names are quarantined. A stop leaves the old or the new catalog.
+    Malformed names are quarantined. A stop leaves the old or the new catalog, and a stored catalog that would not
+    change is not written again.
     """
+    catalog = corpus.catalog.read()
     merged, _ = concurrently(
         corpus.spark,
-        lambda: upsert_recordings(corpus.catalog.read(), recordings_of_files(files, site)),
+        lambda: upsert_recordings(catalog, recordings_of_files(files, site)),
         lambda: quarantine_malformed_names(corpus, files, site),
     )
+    if corpus.catalog.version() and not _changes(merged, catalog):
+        return merged
     return corpus.catalog.replace(merged)
