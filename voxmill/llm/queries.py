@@ -1,9 +1,10 @@
-"""Ready-made runs of the text operators over a folder with ``documents``, ``labels`` and ``embeddings``."""
+"""Ready-made runs of the operators over a folder with ``documents``, ``labels``, ``embeddings`` and ``benchmark``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmill.llm import pii_patterns, secret_scan
+from voxmill.llm.decontamination import BenchmarkIndex
 from voxmill.llm.documents import in_fold
 from voxmill.llm.exact_dedup import mark_exact_duplicates
 from voxmill.llm.language_id import LanguageIdentifier
@@ -16,6 +17,8 @@ from voxmill.llm.simhash import SimHash
 from voxmill.llm.spans import count_kind, describe
 from voxmill.llm.top_k import TopKSearch, quantize
 from voxmill.llm.toxicity import ToxicityLexicon
+from voxmill.llm.whitening import Whitening, is_complete
+from voxmill.scratch import materialize
 from voxmill.storage import literal_pattern
 
 TOXIC_FROM_SCORE = 0.3
@@ -111,3 +114,35 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, sf_dir), in_fold(5, 0)
     identifier = LanguageIdentifier.train(docs.where(~held_out), PieceVocabulary.load())
     return identifier.identify(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each quantised embedding along the four leading components of the distinct ones, scaled to unit variance."""
+    complete = read_table(spark, sf_dir, "embeddings").where(is_complete("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = complete.select("vec_id", steps.alias("vector"))
+    distinct = materialize(vectors.select("vector").distinct(), "distinct-vectors")
+    whitening = Whitening.fit(distinct, n_components=4)
+    measured = whitening.transform(vectors).withColumn("deviation", whitening.centre.exact_deviation("vector"))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.centre.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained), "place").alias("explained"),
+        F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of the benchmark, and which items those are from."""
+    found = BenchmarkIndex.of(read_table(spark, sf_dir, "benchmark"), window_words=10).find(read_table(spark, sf_dir))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -42,6 +42,22 @@ def describe(spans: Column | str, kinds: list[str]) -> Column:
     return F.array_join(F.array_distinct(F.sort_array(F.transform(spans, sortable))["label"]), ",")
 
 
+def merged(spans: Column) -> Column:
+    """The ``start`` and ``end`` of each stretch that overlapping or touching spans cover, in order."""
+
+    def stretches(starts: Column, covered: Column) -> Column:
+        opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(covered, at - 1)))
+        closing = F.filter(covered, lambda end, at: (at == F.size(starts) - 1) | (F.get(starts, at + 1) > end))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    def with_coverage(ordered: Column) -> Column:
+        covered = running(ordered["end"], F.greatest)
+        return let(ordered["start"].cast("array<int>"), lambda starts: let(covered, lambda it: stretches(starts, it)))
+
+    plain = F.transform(spans, lambda span: F.struct(span.start.alias("start"), span.end.alias("end")))
+    return let(F.sort_array(plain), with_coverage)
+
+
 def redact(text: Column, spans: Column, marker: str) -> Column:
     """The text with one marker in place of each stretch that spans cover. Without spans it is unchanged."""
 
