@@ -20,13 +20,27 @@ def test_the_run_equals_its_statement(spark, tables):
 def test_odd_vectors_take_no_part(spark, tmp_path):
     rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.5, 0.5]), (3, [0.0, 0.0]), (4, [1.0])]
     rows += [(50, None), (100, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (None, [1.0, 1.0])]
-    rows += [(7, [1e30, 1.0]), (8, [1e9, 1.0]), (150, [])]
+    rows += [(150, [])]
     columns = "vec_id long, embedding array<float>, score int, vector int"
     table = spark.createDataFrame([(*row, 1, 2) for row in rows], columns)
     table.write.parquet(str(tmp_path / "embeddings.parquet"))
     assert bag(queries.nearest_vectors(spark, str(tmp_path))) == bag([(0, 1, 1, 32640), (0, 2, 2, 32640), (0, 3, 3, 0)])
 
 
+def test_vast_vectors_take_part_and_only_a_returned_score_must_fit_a_long(spark, tmp_path):
+    def nearest(name: str, rows: list):
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+        table.write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+        return queries.nearest_vectors(spark, f"{tmp_path}/{name}").orderBy("rank")
+
+    rows = [(0, [1.0, 0.0, 1.0]), (1, [2e7, 1.0, 0.0]), (2, [0.5, 3e38, 0.0]), (3, [1e30, 1.0, -1e30])]
+    rows += [(4, [-1e30, 0.0, 0.0]), (5, [0.25, 0.0, 0.0]), (6, [-1.0, 0.0, 0.0])]
+    expected = [(1, 2 * 10**7 * 65536), (2, 32768), (5, 16384), (3, 0), (6, -65536)]
+    assert [(row.vec_id, row.score) for row in nearest("fits", rows).collect()] == expected
+    with pytest.raises(Exception, match="the score of 4 for query 0 does not fit a long"):
+        nearest("overflows", rows[:-1]).collect()
+
+
 @pytest.mark.parametrize(
     "metric, width, spread", [(INNER_PRODUCT, 21, 2), (EUCLIDEAN, 7, 3), (INNER_PRODUCT, 4, 10**9)]
 )

@@ -1,4 +1,4 @@
-"""Column expressions that all operators on documents share."""
+"""Column expressions that the operators on documents and their embeddings share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +33,8 @@ def in_fold(n_folds: int, fold: int) -> Column:
 def is_sampled(share: Column | float) -> Column:
     """Picks about this share of the documents, and the same ones in every run."""
     return F.pmod(F.xxhash64(document_id(), document_text()), F.lit(1 << 48)) < share * (1 << 48)
+
+
+def is_complete(vector: Column | str) -> Column:
+    """Whether a vector is there and all its entries are finite numbers."""
+    return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")).eqNullSafe(True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voxmill.llm import pii_patterns, secret_scan
 from voxmill.llm.decontamination import BenchmarkIndex
-from voxmill.llm.documents import in_fold
+from voxmill.llm.documents import in_fold, is_complete
 from voxmill.llm.exact_dedup import mark_exact_duplicates
 from voxmill.llm.language_id import LanguageIdentifier
 from voxmill.llm.lattice import PieceVocabulary
@@ -17,7 +17,7 @@ from voxmill.llm.simhash import SimHash
 from voxmill.llm.spans import count_kind, describe
 from voxmill.llm.top_k import TopKSearch, quantize
 from voxmill.llm.toxicity import ToxicityLexicon
-from voxmill.llm.whitening import Whitening, is_complete
+from voxmill.llm.whitening import Whitening
 from voxmill.scratch import materialize
 from voxmill.storage import literal_pattern
 

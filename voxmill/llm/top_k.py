@@ -6,7 +6,8 @@ and Ahn, "A fast nearest neighbor search algorithm by nonlinear embedding"). As
 upper bound on the inner product. A candidate is dropped at the first resolution at which it cannot beat a query's
 k-th best, and only the survivors are scored exactly.
 
-Queries and candidates meet in tiles of bounded size, so neither side is broadcast or has to fit in a task.
+Queries and candidates meet in tiles of bounded size, so neither side is broadcast or has to fit in a task. The
+first block of candidates is searched ahead of the others, which then all start from the scores that it gave.
 """
 
 from collections.abc import Iterator
@@ -17,25 +18,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from voxmill.llm.documents import is_complete
 from voxmill.scratch import materialize
 from voxmill.tasks import ship_package
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
-# Squared norms below these keep every score within 64 bits.
-_MAX_SQUARED_NORM = {INNER_PRODUCT: 9.2e18, EUCLIDEAN: 2.3e18}
+# Below this squared norm, 64-bit arithmetic is exact. Longer vectors are scored with Python's own integers.
+_SMALL_SQUARED_NORM = 2.0**60
 _ROUNDING_SLACK = 1e-9
-_NO_SCORE = -np.iinfo(np.int64).max
+# Scores beyond a long are ranked as plus or minus this.
+_OVERFLOW = 2**63 - 1
+_NO_SCORE = -(2**63)
 _CANDIDATES_AT_ONCE = 128
 _COMPONENTS_AT_ONCE = 1 << 18
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def quantize(embedding: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component, or null if the vector or a component is null or not finite."""
+    """``floor(scale * x)`` for each component. The results are doubles, so that none is too large to keep."""
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**63), F.transform(scaled, lambda x: F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x))
 
 
 def segment_statistics(vectors: np.ndarray) -> Iterator[np.ndarray]:
@@ -57,10 +62,24 @@ class _Vectors:
         table = table.filter(pc.equal(pc.list_value_length(table["vector"]), width)).sort_by("vec_id")
         self.ids = table["vec_id"].to_numpy()
         self.values = pc.list_flatten(table["vector"]).to_numpy().reshape(len(table), width)
-        self.squared_norms = np.einsum("ij,ij->i", self.values, self.values)
+        self.to_beat = table["to_beat"].to_numpy()
+        self.squared_norms = np.einsum("ij,ij->i", self.values, self.values, dtype=np.float64)
+        self.is_small = self.squared_norms < _SMALL_SQUARED_NORM
+        self.longs = np.where(self.is_small[:, None], self.values, 0).astype(np.int64)
         self.statistics = list(segment_statistics(self.values))
 
 
+def _in_blocks(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """The vectors that take part, stored, with the number of each one's block, and how many blocks there are."""
+    is_integer = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>" if is_integer else "array<double>")
+    valid = vectors.select(F.col("vec_id").cast("long"), vector).where(F.isnotnull("vec_id") & is_complete("vector"))
+    stored = materialize(valid.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
+    n_blocks = stored.count() // size + 1
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
+    return stored.withColumns({name: block, "to_beat": F.lit(_NO_SCORE)}), n_blocks
+
+
 @dataclass(frozen=True)
 class TopKSearch:
     """The ``k`` best candidates of each query, by inner product or by squared distance, which scores negated."""
@@ -71,19 +90,19 @@ class TopKSearch:
     candidates_per_tile: int = 8192
 
     def __post_init__(self):
-        if self.k < 1 or self.metric not in _MAX_SQUARED_NORM:
-            raise ValueError(f"k must be positive, and the metric one of {list(_MAX_SQUARED_NORM)}")
+        if self.k < 1 or self.metric not in (INNER_PRODUCT, EUCLIDEAN):
+            raise ValueError(f"k must be positive, and the metric {INNER_PRODUCT} or {EUCLIDEAN}")
 
     def _survivors(self, queries: _Vectors, candidates: _Vectors, columns: np.ndarray, to_beat: np.ndarray):
         """The pairs of a query and one of these candidates that no resolution rules out."""
         rows = np.arange(len(queries.ids))
-        norms = np.add.outer(queries.squared_norms, candidates.squared_norms[columns], dtype=np.float64)
+        norms = np.add.outer(queries.squared_norms, candidates.squared_norms[columns])
         # The squared distance from which a pair does not score above the query's k-th best.
         too_far = -1.0 * to_beat[:, None] if self.metric == EUCLIDEAN else norms - 2.0 * to_beat[:, None]
         too_far = too_far + _ROUNDING_SLACK * norms
         alive = queries.ids[:, None] != candidates.ids[columns]
         for of_queries, of_candidates in zip(queries.statistics, candidates.statistics):
-            alive &= norms - 2 * (of_queries[rows] @ of_candidates[columns].T) <= too_far
+            alive &= ~(norms - 2 * (of_queries[rows] @ of_candidates[columns].T) > too_far)
             live_rows, live_columns = alive.any(1), alive.any(0)
             if not (live_rows.all() and live_columns.all()):
                 rows, columns = rows[live_rows], columns[live_columns]
@@ -91,66 +110,82 @@ class TopKSearch:
         row, column = np.nonzero(alive)
         return rows[row], columns[column]
 
+    def _scores(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        if self.metric == EUCLIDEAN:
+            queries, candidates = queries - candidates, candidates - queries
+        return np.einsum("ij,ij->i", queries, candidates)
+
     def _exact_scores(self, queries: _Vectors, candidates: _Vectors, row: np.ndarray, column: np.ndarray):
-        products = np.empty(len(row), np.int64)
+        scores, unbounded = np.empty(len(row), np.int64), np.frompyfunc(int, 1, 1)
         step = _COMPONENTS_AT_ONCE // (queries.values.shape[1] + 1) + 1
         for start in range(0, len(row), step):
-            part = slice(start, start + step)
-            products[part] = np.einsum("ij,ij->i", queries.values[row[part]], candidates.values[column[part]])
-        if self.metric == EUCLIDEAN:
-            return 2 * products - queries.squared_norms[row] - candidates.squared_norms[column]
-        return products
+            rows, columns, part = (array[start : start + step] for array in (row, column, scores))
+            part[:] = self._scores(queries.longs[rows], candidates.longs[columns])
+            if len(vast := np.flatnonzero(~(queries.is_small[rows] & candidates.is_small[columns]))):
+                exact = self._scores(unbounded(queries.values[rows[vast]]), unbounded(candidates.values[columns[vast]]))
+                part[vast] = exact.clip(-_OVERFLOW, _OVERFLOW)
+        return scores
 
     def _search_block(self, queries: _Vectors, candidates: _Vectors) -> pa.Table:
         scores = np.full((len(queries.ids), self.k), _NO_SCORE)
         ids = np.zeros_like(scores)
         for start in range(0, len(candidates.ids), _CANDIDATES_AT_ONCE):
             columns = np.arange(start, min(start + _CANDIDATES_AT_ONCE, len(candidates.ids)))
-            row, column = self._survivors(queries, candidates, columns, scores[:, -1])
+            to_beat = np.maximum(scores[:, -1], queries.to_beat)
+            row, column = self._survivors(queries, candidates, columns, np.where(to_beat > _NO_SCORE, to_beat, -np.inf))
             exact = self._exact_scores(queries, candidates, row, column)
             # Ids ascend and the sort is stable, so a tie goes to the smaller id.
-            is_better = exact > scores[row, -1]
+            is_better = exact > to_beat[row]
             changed = np.unique(row[is_better])
             owners = np.concatenate([np.repeat(changed, self.k), row[is_better]])
             pooled_scores = np.concatenate([scores[changed].ravel(), exact[is_better]])
             pooled_ids = np.concatenate([ids[changed].ravel(), candidates.ids[column[is_better]]])
-            order = np.lexsort((-pooled_scores, owners))
+            order = np.lexsort((~pooled_scores, owners))
             best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(self.k)]
             scores[changed], ids[changed] = pooled_scores[best], pooled_ids[best]
         is_hit = scores != _NO_SCORE
         return pa.table([np.repeat(queries.ids, is_hit.sum(1)), ids[is_hit], scores[is_hit]], _HITS)
 
-    def _usable(self, vectors: DataFrame) -> DataFrame:
-        rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        valid = rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM[self.metric]))
-        return materialize(valid.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
-
-    def search(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        """``query_id, rank, vec_id, score`` for two tables of ``vec_id`` and an integer ``vector``.
+    def _best(self, hits: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
 
-        Ties go to the smaller id. A query meets every candidate of its length but the one with its own id, and
-        has fewer rows if there are not enough. An id takes part once, with its greatest vector. Rows with a null
-        id, vector or component take no part, nor do vectors so long that a score could exceed 64 bits.
-        """
-        ship_package(queries.sparkSession)
-        queries, candidates = self._usable(queries), self._usable(candidates)
-        n_blocks = {
-            "query_block": queries.count() // self.queries_per_tile + 1,
-            "candidate_block": candidates.count() // self.candidates_per_tile + 1,
-        }
+    def _search_tiles(self, queries: DataFrame, candidates: DataFrame, n_query_blocks: int, blocks: range) -> DataFrame:
+        """The hits of every block of queries in each of these blocks of candidates."""
 
-        def tiled(rows: DataFrame, own: str, other: str):
-            block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks[own])).cast("int").alias(own)
-            others = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))).alias(other)
-            return rows.select("vec_id", "vector", block, others).groupBy(*n_blocks)
+        def tiled(rows: DataFrame, other: str, numbers: range):
+            partners = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+            return rows.withColumn(other, partners).groupBy("query_block", "candidate_block")
 
         def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
             widths = pc.unique(pc.list_value_length(asking["vector"])).to_pylist()
-            found = (self._search_block(_Vectors(asking, width), _Vectors(offered, width)) for width in widths)
+            with np.errstate(over="ignore", invalid="ignore"):
+                found = [self._search_block(_Vectors(asking, width), _Vectors(offered, width)) for width in widths]
             return pa.concat_tables([_HITS.empty_table(), *found])
 
-        tiles = tiled(queries, *n_blocks).cogroup(tiled(candidates, *reversed(n_blocks)))
-        hits = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+        asking = tiled(queries, "candidate_block", blocks)
+        offered = candidates.where(F.col("candidate_block").between(blocks[0], blocks[-1]))
+        tiles = asking.cogroup(tiled(offered, "query_block", range(n_query_blocks)))
+        return tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+
+    def search(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """``query_id, rank, vec_id, score`` for two tables of ``vec_id`` and a ``vector`` of whole numbers.
+
+        Ties go to the smaller id. A query meets every candidate of its length but the one with its own id, and
+        has fewer rows if there are not enough. An id takes part once, with its greatest vector. Only rows with a
+        null id or vector, or a null or non-finite component, take no part. Scores are exact at any size, but it is
+        an error if one that is to be returned does not fit a long.
+        """
+        ship_package(queries.sparkSession)
+        queries, n_query_blocks = _in_blocks(queries, "query_block", self.queries_per_tile)
+        candidates, n_blocks = _in_blocks(candidates, "candidate_block", self.candidates_per_tile)
+        best = self._best(self._search_tiles(queries, candidates, n_query_blocks, range(1)))
+        if n_blocks > 1:
+            best = materialize(best, "first-hits")
+            # An equal score may still win by its id.
+            bars = best.where(F.col("rank") == self.k).selectExpr("query_id AS vec_id", "score - 1 AS bar")
+            seeded = queries.join(bars, "vec_id", "left").withColumn("to_beat", F.coalesce("bar", "to_beat"))
+            later = self._search_tiles(seeded, candidates, n_query_blocks, range(1, n_blocks))
+            best = self._best(best.drop("rank").union(later))
+        error = F.raise_error(F.format_string("the score of %d for query %d does not fit a long", "vec_id", "query_id"))
+        return best.withColumn("score", F.when(F.abs("score") == _OVERFLOW, error).otherwise(F.col("score")))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from voxmill.llm.documents import is_complete
 from voxmill.llm.eigen_refinement import eigenpairs, rounding_level
 from voxmill.tasks import Batches, map_batches, ship_package
 
@@ -29,11 +30,6 @@ MAX_DIMENSIONS = 8192
 _ENTRIES_AT_ONCE = 1 << 20
 
 
-def is_complete(vector: Column | str) -> Column:
-    """Whether a vector is there and all its entries are finite numbers."""
-    return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")).eqNullSafe(True)
-
-
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
