@@ -117,3 +117,32 @@ def test_the_run_keeps_every_pattern_span_and_flags_no_text_without_digits(spark
         assert row.base_sha256 == hashlib.sha256(",".join(labels).encode()).hexdigest()
         assert set(labels) <= set(row.spans.split(","))
         assert re.search("[0-9@]", texts[row.doc_id]) or not row.spans
+
+
+def test_short_labelled_names_are_found(spark):
+    def example(n: int) -> tuple[str, list[Span]]:
+        before, name = f"{prose(n, 40)} dr. ", "".join(random.Random(n).choices("bdjkmvxz", k=3 + n % 3))
+        return f"{before}{name} {prose(n + 1, 40)}", [Span("name", len(before), len(before) + len(name))]
+
+    columns = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    tagger = PiiTagger.train(spark.createDataFrame(list(map(example, range(300))), columns))
+    texts, expected = zip(*map(example, range(300, 400)))
+    assert sum(found == wanted for found, wanted in zip(tagger.network_spans(texts), expected)) >= 95
+
+
+def test_reconciled_windows_equal_one_viterbi_pass_over_each_text():
+    class Memoryless(Network):
+        """Scores each character by itself, so that a window knows as much about it as the whole text does."""
+
+        def emissions(self, symbols, tape=None):
+            scores = np.tile([0.0, -9.0, -9.0], (256, 1))
+            scores[list(b"ab-")] = [0.0, 1.7, -0.4], [0.0, -0.3, 1.9], [0.0, -0.21, -0.23]
+            return np.moveaxis(scores[symbols], 2, 1)
+
+    transitions = np.array([[0.0, -2.03, -2.11], [-0.07, 0.0, -3.01], [-0.05, -3.13, 0.0]])
+    network, chance = Memoryless(None, None, None, transitions), random.Random(0)
+    words = ["".join(chance.choices("ab-", k=chance.randint(1, 25))) for _ in range(500)] + ["a" * 700]
+    texts = [" ".join(["", *chance.choices(words, k=chance.randint(1, 80)), ""]) for _ in range(100)]
+    for text, spans in zip(texts, PiiTagger(["1", "2"], network).network_spans(texts)):
+        tags = "".join(map(str, network.decode(network.emissions(np.array(list(text.encode()))[:, None]))[:, 0]))
+        assert spans == [(run[0][0], *run.span()) for run in re.finditer("1+|2+", tags)]

@@ -33,7 +33,6 @@ _WINDOW = _CORE + 2 * _MARGIN
 _WINDOWS_AT_ONCE = 512
 # How many windows of each stratum are in a training batch.
 _BATCH = {"span": 18, "number": 5, "unusual": 5, "plain": 4}
-_MIN_SPAN_LENGTH = 7
 # Spans are far rarer in a corpus than in the training batches, so opening one costs this much more log odds.
 _OPENING_COST = 8.0
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
@@ -175,8 +174,10 @@ class PiiTagger:
         cores = (scores for emissions in rescored for scores in np.moveaxis(emissions[core], 2, 0))
         for first, stop in pairwise(np.flatnonzero(~is_open).tolist()):
             if stop - first > 1:
-                joined = np.concatenate(list(islice(cores, stop - first)))[:, :, None]
-                tags[first:stop, core] = self.network.decode(joined).reshape(-1, _CORE)
+                joined = np.concatenate(list(islice(cores, stop - first)))
+                # The sequence is entered from the background, and left into it.
+                joined[[0, -1]] += self.network.transitions[0], self.network.transitions[:, 0]
+                tags[first:stop, core] = self.network.decode(joined[:, :, None]).reshape(-1, _CORE)
         return (tags[:, core] * (windows[:, core] != _OUTSIDE)).ravel(), first_windows * _CORE
 
     def network_spans(self, texts: list[str]) -> list[list[Span]]:
@@ -186,7 +187,7 @@ class PiiTagger:
             return found
         tags, starts = self._tag(texts)
         for start, end in pairwise(np.union1d(np.flatnonzero(tags[1:] != tags[:-1]) + 1, starts).tolist()):
-            if tags[start] and end - start >= _MIN_SPAN_LENGTH:
+            if tags[start]:
                 text = np.searchsorted(starts, start, "right") - 1
                 origin = int(starts[text])
                 found[text].append(Span(self.kinds[tags[start] - 1], start - origin, end - origin))
@@ -209,8 +210,7 @@ class PiiTagger:
     def find(self, docs: DataFrame) -> DataFrame:
         """For each row, ``doc_id`` and its ``spans`` (``kind, start, end, by_pattern``) in order. Nothing is shuffled.
 
-        The network's spans are those of seven or more characters that overlap no pattern's. A null or empty text
-        has no spans.
+        The network's spans are all those that overlap no pattern's. A null or empty text has no spans.
         """
         return docs.select(document_id(), self._spans(docs.sparkSession))
 
