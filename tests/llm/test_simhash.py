@@ -72,6 +72,18 @@ def test_no_link_is_lost_in_dense_families(spark, distance, max_shard):
     assert bag(SimHash(max_distance=distance, max_shard=max_shard).links(table)) == bag(expected)
 
 
+def test_a_family_that_differs_in_two_bytes_only_is_split_until_every_indexed_shard_is_small(spark):
+    class Watched(SimHash):
+        def _link_within(self, shards):
+            assert max(map(len, shards["members"])) <= self.max_shard
+            return SimHash._link_within(self, shards)
+
+    values = [number << 3 for number in range(1024)]
+    expected = [pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= 2]
+    table = spark.createDataFrame(list(zip(values)), "fingerprint long")
+    assert bag(Watched(max_shard=200).links(table)) == bag(expected)
+
+
 def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     chance = random.Random(3)
     path = chance.sample(range(300), 300)

@@ -6,10 +6,13 @@ guaranteed number are retained, and their bit distance is verified.
 
 One index over a whole corpus would put a 256th of it in every list. So it is sharded by bytes that a linked pair
 must share: of ``d + 2`` groups of positions, two are untouched. Those bytes count towards the tally, and the lists
-cover the other positions. Equal fingerprints are indexed once, however many documents have them.
+cover the other positions. A shard that a large family of near copies crowds is split again in the same way: of
+``d + 1`` groups of its remaining bits, one is untouched. Equal fingerprints are indexed once, however many documents
+have them.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -47,8 +50,7 @@ def _first_row() -> Column:
 class SimHash:
     """How texts are fingerprinted and when fingerprints link.
 
-    Shards of more than ``max_shard`` fingerprints, which only a large family of near copies fills, are not
-    indexed. Their members are linked by trying bit flips instead, which finds the same links in linear time.
+    Shards are split until none has more than ``max_shard`` fingerprints. That bounds a task's work and loses no link.
     """
 
     shingle_words: int = 3
@@ -59,6 +61,8 @@ class SimHash:
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 <= self.max_distance <= 3:
             raise ValueError("shingles need at least one word, and the distance must be 0 to 3 bits")
+        if self.max_shard < 2**self.max_distance:
+            raise ValueError("a shard must have room for fingerprints that all link to each other")
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that are set in over half of the XXH64 hashes of the shingles, repeats included.
@@ -87,7 +91,9 @@ class SimHash:
         values = shards["members"].flatten().to_numpy()
         shard = np.repeat(np.arange(len(shards)), pc.list_value_length(shards["members"]))
         mask = shards["mask"].to_numpy()[shard]
-        is_indexed = mask.view(np.uint8).reshape(-1, _POSITIONS) == 0
+        # Enough positions stay in the index for every linked pair to meet in some list.
+        is_shared = mask.view(np.uint8).reshape(-1, _POSITIONS) == 255
+        is_indexed = ~is_shared | (is_shared.cumsum(1) >= _POSITIONS - self.max_distance)
 
         member, position = np.nonzero(is_indexed)
         lists = (shard[member] * _POSITIONS + position) * 256 + values.view(np.uint8)[member * _POSITIONS + position]
@@ -102,8 +108,8 @@ class SimHash:
         left, right = np.divmod(pairs[n_shared >= _POSITIONS - self.max_distance], len(values))
 
         difference, masks = values[left] ^ values[right], self._shard_masks
-        # A pair can meet in several shards. The first of them reports it.
-        is_first = masks[((difference[:, None] & masks) == 0).argmax(1)] == mask[left]
+        # A pair can meet in several shards. The first of them reports it, or the parts into which that was split.
+        is_first = masks[((difference[:, None] & masks) == 0).argmax(1)] & ~mask[left] == 0
         is_link = is_first & (np.bitwise_count(difference.view(np.uint64)) <= self.max_distance)
         return pa.record_batch({"left": values[left[is_link]], "right": values[right[is_link]]})
 
@@ -112,21 +118,12 @@ class SimHash:
             sizes = pc.list_value_length(shards["members"]).to_numpy().astype(np.int64)
             yield from (self._link_within(shards[part]) for part in bounded_slices(sizes**2, _PAIRS_AT_ONCE))
 
-    def _link_by_flipping(self, fingerprints: DataFrame) -> DataFrame:
-        """Linked fingerprints meet halfway, at a value that only a bounded number of others can reach."""
+    def _finer_masks(self, mask: int) -> np.ndarray:
+        free = [bit for bit in range(64) if not mask >> bit & 1]
+        return np.array([mask | _with_bits(group) for group in np.array_split(free, self.max_distance + 1)])
 
-        def within(radius: int, name: str) -> DataFrame:
-            flips = np.array([_with_bits(bits) for n in range(radius + 1) for bits in combinations(range(64), n)])
-            flipped = fingerprints.select(F.col("fingerprint").alias(name), F.explode(F.lit(flips)).alias("flip"))
-            return flipped.select(name, F.col(name).bitwiseXOR(F.col("flip")).alias("halfway"))
-
-        near = self.max_distance // 2
-        met = within(near, "left").join(within(self.max_distance - near, "right"), "halfway")
-        return met.where(F.col("left") < F.col("right")).select("left", "right")
-
-    def links(self, fingerprints: DataFrame) -> DataFrame:
-        """Each linked pair once, as ``left < right``, for a stored table of distinct ``fingerprint`` numbers."""
-        placed = fingerprints.select("fingerprint", F.explode(F.lit(self._shard_masks)).alias("mask"))
+    def _link_placed(self, placed: DataFrame) -> list[DataFrame]:
+        """The links within the shards that each ``fingerprint`` and ``mask`` name, and within each level of parts."""
         placed = placed.withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = materialize(placed.groupBy("mask", "shard").count().where(F.col("count") > 1), "shard-sizes")
         is_crowded = F.col("count") > self.max_shard
@@ -137,10 +134,19 @@ class SimHash:
         listed = F.sort_array(F.collect_list("fingerprint")).alias("members")
         shards = members(sizes.where(~is_crowded)).groupBy("mask", "shard").agg(listed)
         links = map_batches(shards, self._link_shards, "left long, right long")
-        if not sizes.where(is_crowded).count():
-            return links
-        crowded = materialize(members(sizes.where(is_crowded)).select("fingerprint").distinct(), "crowded")
-        return links.union(self._link_by_flipping(crowded)).distinct()
+        # How many masks there can be depends on the distance alone.
+        masks = [row.mask for row in sizes.where(is_crowded).select("mask").distinct().collect()]
+        if not masks:
+            return [links]
+        finer = F.map_from_arrays(F.lit(np.array(masks)), F.array([F.lit(self._finer_masks(it)) for it in masks]))
+        parts = members(sizes.where(is_crowded)).select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
+        return [links, *self._link_placed(materialize(parts.distinct(), "split-shards"))]
+
+    def links(self, fingerprints: DataFrame) -> DataFrame:
+        """Each linked pair once, as ``left < right``, for a stored table of distinct ``fingerprint`` numbers."""
+        placed = fingerprints.select("fingerprint", F.explode(F.lit(self._shard_masks)).alias("mask"))
+        levels = self._link_placed(placed)
+        return reduce(DataFrame.union, levels).distinct() if len(levels) > 1 else levels[0]
 
     def _shared_components(self, distinct: DataFrame) -> DataFrame:
         """For each fingerprint that is repeated or linked: its ``n_rows``, and its component's first row and size."""
