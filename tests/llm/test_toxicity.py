@@ -1,13 +1,16 @@
 """The insults here, plain and disguised, are made up for the test."""
 
 import math
+import random
+import re
 import zlib
 
 import pytest
 
 from tests.llm.support import ODD_ROWS, bag, documents, prose, stored
 from voxmill.llm import queries
-from voxmill.llm.toxicity import ToxicityLexicon
+from voxmill.llm.documents import in_fold
+from voxmill.llm.toxicity import EXCEPTIONS, INSULTS, ToxicityLexicon, fold
 
 
 @pytest.mark.parametrize(
@@ -21,6 +24,9 @@ from voxmill.llm.toxicity import ToxicityLexicon
         ("a scumble of oxymorons", 0),
         ("Pond scum in the trash-can", 0),
         ("trash can, you trash", 1),
+        ("You are trash. Can you leave?", 1),
+        ("What an idiot. Proof: this post", 1),
+        ("trash, can you… trash。can… Yes. Trash can. Trash\ncan", 2),
         ("", 0),
     ],
 )
@@ -58,3 +64,44 @@ def test_new_words_are_learned_though_copies_of_one_toxic_text_are_a_third_of_th
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == len(tested) and [doc_id for doc_id, score in scores.items() if score >= 0.3] == [1]
     assert 0 < scores[900] == scores[901] < scores[3]
+
+
+def by_plain_search(lexicon: ToxicityLexicon, texts: list[str]) -> list[tuple[int, float]]:
+    """The matches and score of each text, from comparing every entry at every word."""
+    terms, exceptions = (
+        {entry: fold(entry) + " " * (not entry.endswith("*")) for entry in entries}
+        for entries in (lexicon.weights, lexicon.exceptions)
+    )
+    results, any_term = [], tuple(terms.values())
+    for text in texts:
+        words, excused, weights = [], set(), []
+        for clause in (fold(clause).split() for clause in re.split(r"[.,;:?]|!(?![^\W\d_])", text)):
+            for at in range(len(clause)):
+                for phrase in filter(f"{' '.join(clause[at : at + 5])} ".startswith, exceptions.values()):
+                    excused.update(range(len(words) + at, len(words) + at + len(phrase.split())))
+            words += clause
+        for at in set(range(len(words))) - excused:
+            if (ahead := " ".join(words[at : at + 5]) + " ").startswith(any_term):
+                weights.append(max(lexicon.weights[entry] for entry in terms if ahead.startswith(terms[entry])))
+        density = sum(weights) / math.sqrt(len(words) + 100)
+        results.append((len(weights), 1 / (1 + math.exp(-lexicon.intercept - lexicon.slope * density))))
+    return results
+
+
+def assert_as_plain_search(scored, lexicon: ToxicityLexicon, texts: dict[int, str]) -> None:
+    found = [(row.n_matches, row.score) for row in scored.orderBy("doc_id").collect()]
+    assert found == [pytest.approx(row) for row in by_plain_search(lexicon, [texts[id] for id in sorted(texts)])]
+
+
+def test_the_run_equals_a_plain_search_with_the_lexicon_of_its_training_folds(spark, tables):
+    labels = queries.read_table(spark, tables, "labels").where(~in_fold(4, 2))
+    lexicon = ToxicityLexicon().trained(queries.read_table(spark, tables), labels)
+    texts = {doc["doc_id"]: doc["text"] or "" for doc in stored(tables)}
+    assert_as_plain_search(queries.toxicity_scores(spark, tables), lexicon, texts)
+
+
+def test_overlapping_terms_exceptions_and_clauses_match_as_in_a_plain_search(spark):
+    chance, entries = random.Random(0), [entry.replace("*", "s") for entry in INSULTS + EXCEPTIONS * 2]
+    phrases = (" ".join(chance.choices(entries, k=8)) for _ in range(300))
+    texts = dict(enumerate(re.sub(" ", lambda _: chance.choice([" ", " ", "-", ". ", ","]), it) for it in phrases))
+    assert_as_plain_search(ToxicityLexicon().score(documents(spark, texts.items())), ToxicityLexicon(), texts)

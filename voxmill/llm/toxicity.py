@@ -53,6 +53,7 @@ _SEPARATORS = "".join(sorted(set(map(chr, range(128))) - set(string.ascii_letter
 _FOLD_ASCII = bytes.maketrans((_DIGITS + _SEPARATORS).encode(), (_DIGIT_LETTERS + " " * len(_SEPARATORS)).encode())
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
 _SYMBOL_AS_LETTER = re.compile(r"[@$!](?<!\W!)(?=\$?[^\W\d_])")
+_CLAUSE_END = re.compile("[.,;:!?]")
 
 # The sum is divided by the square root of the length, so that padding does not hide an abusive passage. The length
 # counts this many more words, so that one match in a short text does not outweigh many in a long one.
@@ -71,16 +72,30 @@ def _fold_character(match: re.Match) -> str:
     category = unicodedata.category(match[0])
     if category in ("Cf", "Mn"):
         return ""
-    return _TO_LATIN.get(match[0], match[0]) if category[0] in "LMN" else " "
+    if category[0] in "LMN":
+        return _TO_LATIN.get(match[0], match[0])
+    return "." if category == "Po" else " "
 
 
-def fold(text: str) -> str:
-    """Lower-case words, one space apart, with look-alikes as Latin letters and without invisible characters."""
+def _undisguised(text: str) -> str:
     text = _BEYOND_LATIN.sub(_fold_character, unicodedata.normalize("NFKC", text)).lower()
-    text = _SYMBOL_AS_LETTER.sub(lambda match: _SYMBOL_LETTERS[match[0]], text)
+    return _SYMBOL_AS_LETTER.sub(lambda match: _SYMBOL_LETTERS[match[0]], text)
+
+
+def _plain_words(text: str) -> str:
     return b" ".join(text.encode().translate(_FOLD_ASCII).split()).decode()
 
 
+def fold(text: str) -> str:
+    """Lower-case words, one space apart, with look-alikes as Latin letters and without invisible characters."""
+    return _plain_words(_undisguised(text))
+
+
+def _fold_by_clause(text: str) -> str:
+    """``fold`` with a line break in place of each space at which a clause ends."""
+    return "\n".join(filter(None, map(_plain_words, _CLAUSE_END.split(_undisguised(text)))))
+
+
 def _needle(term: str) -> str:
     return f" {fold(term)}" + ("" if term.endswith("*") else " ")
 
@@ -96,7 +111,7 @@ def _fold_examples(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([folded, list(map(family, folded))], ["text", "family"])
 
 
-def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_terms(examples: DataFrame) -> dict[str, float]:
     """Words and stems, weighted by how far the toxic share of their documents exceeds the base rate."""
     word, sums = F.col("term"), (F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
     distinct_words = F.explode(F.array_distinct(F.split("text", " "))).alias("term")
@@ -117,7 +132,7 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     base_rate = n_toxic / n
     weight = (F.col("n_toxic") - base_rate * F.col("n")) / (F.col("n") + F.col("doubt")) / (1 - base_rate)
     weighted = words.withColumn("doubt", F.lit(_WORD_DOUBT)).union(stems).select("term", F.round(weight, 4).alias("w"))
-    return dict(weighted.where(F.col("w") >= _MIN_WEIGHT).orderBy(F.desc("w"), "term").limit(max_terms).collect())
+    return dict(weighted.where(F.col("w") >= _MIN_WEIGHT).orderBy("term").collect())
 
 
 @dataclass(frozen=True)
@@ -140,13 +155,17 @@ class ToxicityLexicon:
         return automaton
 
     def measure(self, text: str) -> tuple[int, float]:
-        """The number of matches and their density. Of the entries that start at one word, the heaviest counts."""
-        folded = f" {fold(text)} "
+        """The number of matches and their density. Of the entries that start at one word, the heaviest counts.
+
+        An exception phrase excuses nothing if punctuation ends a clause within it.
+        """
+        folded, clauses = f" {fold(text)} ", None
         heaviest, excused = {}, set()
         for end, (length, weight) in self._automaton.iter(folded) if len(self._automaton) else ():
             start = end + 1 - length
             if weight is None:
-                excused.update(range(start, end))
+                clauses = clauses or f" {_fold_by_clause(text)} "
+                excused.update(() if "\n" in clauses[start + 1 : end] else range(start, end))
             else:
                 heaviest[start] = max(weight, heaviest.get(start, 0.0))
         counted = [weight for start, weight in heaviest.items() if start not in excused]
@@ -168,13 +187,12 @@ class ToxicityLexicon:
         measured = self._measured(docs.select(document_id(), "text"), "doc_id")
         return measured.select("doc_id", score.alias("score"), "n_matches", "density")
 
-    def trained(
-        self, docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 50_000
-    ) -> "ToxicityLexicon":
-        """This lexicon with up to ``max_terms`` more terms and a fitted curve, from ``labels`` (``doc_id, toxic``).
+    def trained(self, docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> "ToxicityLexicon":
+        """This lexicon with every telling term of the ``labels`` (``doc_id, toxic``), and a curve fitted to them.
 
-        At most ``max_examples`` labelled ids are used, which bounds their broadcast. Copies and near copies count
-        about once. Null labels are ignored, an id with both labels is toxic, and without labels nothing changes.
+        At most ``max_examples`` labelled ids are used, which bounds their broadcast and the terms. Copies and near
+        copies count about once. Null labels are ignored, an id with both labels is toxic, and without labels nothing
+        changes.
         """
         known = labels.select(document_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
         chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -182,7 +200,7 @@ class ToxicityLexicon:
         folded = of_text(docs.sparkSession, _fold_examples, "text string, family long").alias("folded")
         examples = labelled.select("toxic", folded).groupBy("toxic", "folded.family")
         examples = materialize(examples.agg(F.min("folded.text").alias("text")), "labelled-texts")
-        return replace(self, weights=_learn_terms(examples, max_terms) | dict(self.weights))._calibrated(examples)
+        return replace(self, weights=_learn_terms(examples) | dict(self.weights))._calibrated(examples)
 
     def _calibrated(self, examples: DataFrame) -> "ToxicityLexicon":
         """Logistic regression on a histogram of the densities, with the present curve as the prior."""
