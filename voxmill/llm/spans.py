@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK_CHARS = 256
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a value once, however often the expression that uses it refers to it."""
@@ -59,18 +61,23 @@ def merged(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, marker: str) -> Column:
-    """The text with one marker in place of each stretch that spans cover. Without spans it is unchanged."""
+    """The text with one marker in place of each stretch that spans cover. Without spans it is unchanged.
+
+    A substring is found by walking from the start of its string. The text is therefore cut into short blocks first,
+    which keeps the work in proportion to its length, however many spans it has.
+    """
 
-    def rewrite(ordered: Column, covered: Column) -> Column:
-        def lead_up(span: Column, at: Column) -> Column:
-            resume = F.zeroifnull(F.get(covered, at - 1))
-            kept = F.substring(text, resume + 1, span.start - resume)
-            return F.when((at == 0) | (span.start > resume), F.concat(kept, F.lit(marker)))
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        numbers = F.sequence(*((place / _BLOCK_CHARS).cast("int") for place in (start, end)))
+        around = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+        return F.substring(around, start % _BLOCK_CHARS + 1, F.greatest(end - start, F.lit(0)))
 
-        return F.concat(F.array_join(F.transform(ordered, lead_up), ""), F.substr(text, F.array_max(covered) + 1))
+    def rewrite(blocks: Column, hidden: Column) -> Column:
+        starts, ends = F.array_prepend(hidden["end"], 0), F.array_append(hidden["start"], F.length(text))
+        return F.array_join(F.zip_with(starts, ends, lambda start, end: between(blocks, start, end)), marker)
 
-    def with_coverage(ordered: Column) -> Column:
-        return let(running(ordered["end"], F.greatest), lambda covered: rewrite(ordered, covered))
+    def with_blocks(hidden: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+        return let(blocks, lambda bound: rewrite(bound, hidden))
 
-    by_start = F.sort_array(F.transform(spans, lambda span: F.struct(span.start.alias("start"), span.end.alias("end"))))
-    return F.when(F.size(spans) > 0, let(by_start, with_coverage)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(merged(spans), with_blocks)).otherwise(text)
