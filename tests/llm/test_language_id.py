@@ -1,5 +1,10 @@
+import math
+import tracemalloc
 import zlib
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, bag, documents, plan_of, prose, stored
@@ -48,3 +53,70 @@ def test_without_labels_nothing_is_identified_and_only_texts_without_letters_go(
     identifier = LanguageIdentifier.train(docs, PieceVocabulary.load())
     assert bag(identifier.identify(docs)) == bag([(1, "und", 0.0), (2, "und", 0.0)])
     assert [row.doc_id for row in identifier.keep_identified(docs).collect()] == [1]
+
+
+def test_the_run_equals_training_and_scoring_over_enumerated_segmentations(spark, tmp_path):
+    vocabulary = PieceVocabulary.load()
+    ids, size = {vocabulary.surfaces[it].as_py().decode(): it for it in vocabulary.ordinary_ids}, len(vocabulary)
+
+    def segmentations(word: str) -> list[list[int]]:
+        cuts = [cut for cut in range(1, len(word) + 1) if word[:cut] in ids]
+        return [[ids[word[:cut]], *rest] for cut in cuts for rest in segmentations(word[cut:])] if word else [[]]
+
+    def ways(text: str) -> list[list[list[int]]]:
+        return [segmentations(f" {word}") for word in text.lower().split() if any(map(str.isalpha, word))]
+
+    def learn(text: str) -> np.ndarray:
+        probabilities = np.full(size, 1 / size)
+        for _ in range(3):
+            counts = np.zeros(size)
+            for options in ways(text):
+                weights = [probabilities[pieces].prod() for pieces in options]
+                for pieces, weight in zip(options, weights):
+                    np.add.at(counts, pieces, weight / sum(weights))
+            counts += (0.01 * counts.sum() + 1) / size
+            probabilities = counts / counts.sum()
+        return probabilities
+
+    def odds(text: str, probabilities: np.ndarray) -> float:
+        return math.prod(
+            0.05 + 0.95 * sum(probabilities[it].prod() for it in options) / sum(size ** -len(it) for it in options)
+            for options in ways(text)
+        )
+
+    words = {n: [word[:6] for word in prose(n, 1 + n % 4, LANGUAGES[n % 3]).split()] for n in range(90)}
+    rows = [(n, " ".join([*words[n], "42"]).title(), LANGUAGES[n % 3]) for n in words]
+    training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 5]
+    models = {name: learn(" ".join(text for _, text, lang in training if lang == name)) for name in LANGUAGES}
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.predicted_languages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (_, text, _) in zip(found, rows, strict=True):
+        chances = {name: odds(text, model) for name, model in models.items()}
+        best = max(chances, key=chances.get)
+        assert row[2:] == (best, pytest.approx(chances[best] / (1 + sum(chances.values())), rel=1e-4))
+
+
+def test_languages_that_tie_go_by_name(spark, identifier):
+    twins = replace(identifier, log_probs=identifier.log_probs[:, [0, 2, 2]])
+    assert bag(twins.identify(documents(spark, [(1, prose(5, 40, "fr"))])).select("lang_pred")) == bag([["en"]])
+
+
+def test_runs_that_are_worked_in_blocks_give_the_same_evidence_and_counts(identifier, monkeypatch):
+    words = pa.array(["a" * 500, "x" + "-" * 300, "short", "schung" * 40])
+    rows = pa.record_batch({"language": [1] * 4, "word": words, "n": [1, 2, 3, 4]})
+
+    def results() -> np.ndarray:
+        [counts] = identifier._expected_counts([rows])
+        return np.concatenate([identifier.word_evidence(words).ravel(), counts["piece"], counts["n"]])
+
+    whole = results()
+    monkeypatch.setattr("voxmill.llm.lattice.BLOCK_BYTES", 7)
+    assert results() == pytest.approx(whole, rel=1e-9)
+
+
+def test_a_long_run_is_scored_in_a_few_megabytes(identifier):
+    tracemalloc.start()
+    identifier.word_evidence(pa.array(["x" + "-" * 200_000]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000

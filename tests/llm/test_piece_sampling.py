@@ -1,6 +1,7 @@
 import base64
 import math
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.support import ODD_ROWS, bag, documents, prose, stored
 from voxmill.llm import queries
 from voxmill.llm.lattice import DEFAULT_VOCABULARY, Lattice, PieceVocabulary, from_raw_bytes, raw_bytes
-from voxmill.llm.piece_sampling import decode_pieces, sample_segmentations, zipf_log_probs
+from voxmill.llm.piece_sampling import _sample_slice, decode_pieces, sample_segmentations, zipf_log_probs
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +111,24 @@ def test_decoding_takes_the_librarys_ids_and_bad_ones(spark, vocabulary, library
     lists = [library.encode(" Zwölf 🦉\n"), None, [], [1, None, -4, 10**6, *library.encode("x"), 2], [3 + 0xFF]]
     decoded = decode_pieces(spark.createDataFrame(list(zip(lists)), "ids array<int>"), vocabulary)
     assert [row.text for row in decoded.collect()] == [" Zwölf 🦉\n", None, "", "x", "�"]
+
+
+def sampled(vocabulary, texts: list[str], k: int) -> pa.RecordBatch:
+    rows = pa.record_batch({"doc_id": range(len(texts)), "text": texts, "seed": range(len(texts))})
+    return _sample_slice(rows, vocabulary, 0.5 * zipf_log_probs(vocabulary), k)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 100])
+def test_runs_that_are_worked_in_blocks_give_the_very_same_samples(vocabulary, monkeypatch, block_bytes):
+    texts = ["-" * 700, f"{prose(1, 30)} {'=' * 300}", "", f"{'=' * 300} end", " " * 200, "a" * 150 + "-" * 150, "the"]
+    whole = sampled(vocabulary, texts, 8)
+    monkeypatch.setattr("voxmill.llm.lattice.BLOCK_BYTES", block_bytes)
+    assert sampled(vocabulary, texts, 8).to_pylist() == whole.to_pylist()
+
+
+def test_a_long_run_takes_under_a_hundred_times_its_size(vocabulary):
+    tracemalloc.start()
+    samples = sampled(vocabulary, ["-" * 200_000], 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert samples["round_trip"].to_pylist() == [True] * 3 and peak < 100 * 200_000

@@ -26,7 +26,7 @@ from voxmill.llm.batches import (
     valid_text,
 )
 from voxmill.llm.documents import boxed, document_id, is_sampled
-from voxmill.llm.lattice import Lattice, PieceVocabulary, from_raw_bytes, raw_bytes
+from voxmill.llm.lattice import Lattice, LongRun, PieceVocabulary, from_raw_bytes, raw_bytes, set_long_runs_aside
 from voxmill.scratch import materialize
 from voxmill.tasks import Batches, map_batches
 
@@ -43,11 +43,12 @@ def _has_letter(words: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(words, r"\p{L}").to_numpy(zero_copy_only=False)
 
 
-def _lattice(vocabulary: PieceVocabulary, words: pa.Array) -> tuple[Lattice, np.ndarray]:
-    """The lattice of the stretches between the words' cut points, and the bounds of each word's stretches."""
+def _lattice(vocabulary: PieceVocabulary, words: pa.Array) -> tuple[Lattice, dict[int, bytes], np.ndarray]:
+    """The lattice of the stretches between the words' cut points, the very long ones, and each word's bounds."""
     content, bounds = raw_bytes(pc.binary_replace_slice(words, 0, 0, " "))
     cuts = vocabulary.cut_points(content, bounds)
-    return Lattice(vocabulary, from_raw_bytes(content, cuts)), np.searchsorted(cuts, bounds)
+    stretches, runs = set_long_runs_aside(from_raw_bytes(content, cuts))
+    return Lattice(vocabulary, stretches), runs, np.searchsorted(cuts, bounds)
 
 
 def _by_language(batches: Batches, column: str):
@@ -105,9 +106,11 @@ class LanguageIdentifier:
     def _expected_counts(self, batches: Batches) -> Batches:
         counts = np.zeros(self.log_probs.shape)
         for language, rows in _by_language(batches, "word"):
-            lattice, bounds = _lattice(self.vocabulary, rows["word"])
-            occurrences = np.repeat(rows["n"].to_numpy(), np.diff(bounds))
-            counts[:, language] += lattice.expected_counts(self.log_probs[:, language], occurrences)
+            lattice, runs, bounds = _lattice(self.vocabulary, rows["word"])
+            log_probs, occurrences = self.log_probs[:, language].copy(), np.repeat(rows["n"], np.diff(bounds))
+            counts[:, language] += lattice.expected_counts(log_probs, occurrences)
+            for place, run in runs.items():
+                counts[:, language] += occurrences[place] * LongRun(self.vocabulary, run, log_probs).expected_counts()
         piece, language = np.nonzero(counts)
         yield pa.record_batch({"piece": piece, "language": language, "n": counts[piece, language]})
 
@@ -122,13 +125,18 @@ class LanguageIdentifier:
     def word_evidence(self, words: pa.Array) -> np.ndarray:
         """For each word and language, the log of how much likelier the word is than with equally likely pieces."""
         even = np.full((len(self.vocabulary), 1), -np.log(len(self.vocabulary)), np.float32)
-        lattice, bounds = _lattice(self.vocabulary, words)
-        totals = run_sums(lattice.forward(np.hstack([self.log_probs, even]))[lattice.ends], bounds)
+        (lattice, runs, bounds), log_weights = _lattice(self.vocabulary, words), np.hstack([self.log_probs, even])
+        stretches = lattice.forward(log_weights)[lattice.ends]
+        for place, run in runs.items():
+            stretches[place] = LongRun(self.vocabulary, run, log_weights).total()
+        totals = run_sums(stretches, bounds)
         return np.logaddexp(totals[:, :-1] - totals[:, -1:] + np.log1p(-_FOREIGN_SHARE), np.log(_FOREIGN_SHARE))
 
     def _word_votes(self, words: pa.Array) -> pa.Array:
         """The evidence of each word and then a 1, or only zeros if it has no letter."""
-        votes = np.hstack([self.word_evidence(words), np.ones((len(words), 1))]) * _has_letter(words)[:, None]
+        has_letter = _has_letter(words)
+        evidence = self.word_evidence(pc.if_else(has_letter, words, pa.scalar("", words.type)))
+        votes = np.hstack([evidence, np.ones((len(words), 1))]) * has_letter[:, None]
         return pa.FixedSizeListArray.from_arrays(votes.astype(np.float32).ravel(), votes.shape[1])
 
     def _verdict(self, spark: SparkSession) -> Column:
@@ -152,7 +160,8 @@ class LanguageIdentifier:
 
         Equally likely pieces compete as "none of these", so gibberish and unknown scripts score low. Ties go to
         the first language by name. A text without a letter, or any text if no language was learned, is ``und``
-        with score 0. Nothing is shuffled.
+        with score 0. Nothing is shuffled. A word that no cut point divides, such as one letter repeated, is scored in
+        blocks: it needs no more memory than other text, but about ten seconds per megabyte.
         """
         judged = docs.select(document_id(), self._verdict(docs.sparkSession).alias("verdict"))
         return judged.select("doc_id", "verdict.lang_pred", "verdict.score")

@@ -1,6 +1,8 @@
 """A SentencePiece vocabulary, and the lattice of all the ways in which it segments words."""
 
-from functools import lru_cache
+from collections import deque
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +14,8 @@ from voxmill.llm.batches import bounds_of, ranges
 from voxmill.llm.tokenizer_files import read_tokenizer_file
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
+# A lattice takes up to a kilobyte per byte. That of a longer word is only ever built for this much at a time.
+BLOCK_BYTES = 4096
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _NO_PIECE = -1
@@ -145,29 +149,126 @@ class Lattice:
             edges = vacant[target]
             self.source[edges], self.piece[edges], vacant[target] = source, piece, edges + 1
 
-    def forward(self, log_weights: np.ndarray) -> np.ndarray:
+    def forward(self, log_weights: np.ndarray, known: np.ndarray = np.zeros(1)) -> np.ndarray:
         """For each node, the log of the summed weights of all its segmentations.
 
-        ``log_weights`` has a row per piece, and may have a column for each of several models.
+        ``log_weights`` has a row per piece, and may have a column for each of several models. If the lattice is a
+        block of one longer word, the results of its first nodes are ``known`` from the block before.
         """
         totals = np.zeros((len(self.edge_bounds) - 1, *log_weights.shape[1:]))
-        for first, stop in pairwise(self._levels):
+        totals[: len(known)] = known
+        for first, stop in pairwise(self._levels[len(known) - 1 :]):
             edges = slice(self.edge_bounds[first], self.edge_bounds[stop])
             arriving = totals.take(self.source[edges], 0) + log_weights.take(self.piece[edges], 0)
             totals[first:stop] = np.logaddexp.reduceat(arriving, self.edge_bounds[first:stop] - edges.start)
         return totals
 
-    def edge_log_probs(self, log_weights: np.ndarray) -> np.ndarray:
+    def edge_log_probs(self, log_weights: np.ndarray, totals: np.ndarray | None = None) -> np.ndarray:
         """For each edge, the log probability that a segmentation of its target ends with it."""
-        totals = self.forward(log_weights)
+        totals = self.forward(log_weights) if totals is None else totals
         return totals[self.source] + log_weights[self.piece] - totals[self.target]
 
-    def expected_counts(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used, on average over all segmentations, by words with these counts."""
-        flow = np.exp(self.edge_log_probs(log_weights))
-        visits = np.bincount(self.ends, word_counts, len(self.edge_bounds))
-        for stop, first in pairwise(reversed(self._levels)):
+    def thresholds(self, log_probs: np.ndarray) -> np.ndarray:
+        """For each edge, the uniform number from which a later edge of its target is drawn instead."""
+        cumulative = np.exp(log_probs)
+        cumulative[self.edge_bounds[2:] - 1] = np.inf
+        edges = self.edge_bounds[1:-1]
+        while len(edges := edges[cumulative[edges] < np.inf] + 1):
+            cumulative[edges] += cumulative[edges - 1]
+        return cumulative
+
+    def draw(self, nodes: np.ndarray, chances: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """The edge into each node that its uniform number picks."""
+        edges = self.edge_bounds[nodes]
+        passing = np.flatnonzero(chances >= thresholds[edges])
+        while len(passing):
+            edges[passing] = following = edges[passing] + 1
+            passing = passing.compress(chances[passing] >= thresholds[following])
+        return edges
+
+    def pass_back(self, log_probs: np.ndarray, visits: np.ndarray, n_known: int = 1) -> np.ndarray:
+        """Hand the visits of all but the first nodes on to their edges' sources, and return each edge's share."""
+        flow = np.exp(log_probs)
+        flow[: self.edge_bounds[n_known]] = 0
+        for stop, first in pairwise(reversed(self._levels[n_known - 1 :])):
             edges = slice(self.edge_bounds[first], self.edge_bounds[stop])
             flow[edges] *= visits[self.target[edges]]
             np.add.at(visits, self.source[edges], flow[edges])
-        return np.bincount(self.piece, flow, len(log_weights))
+        return flow
+
+    def expected_counts(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used, on average over all segmentations, by words with these counts."""
+        visits = np.bincount(self.ends, word_counts, len(self.edge_bounds))
+        return np.bincount(self.piece, self.pass_back(self.edge_log_probs(log_weights), visits), len(log_weights))
+
+
+class LongRun:
+    """The weighted segmentations of one very long word, such as a rule of dashes. Node ``i`` is its first ``i`` bytes.
+
+    Its lattice is built a block at a time, and each block overlaps the one before by as much as a piece can reach.
+    The total takes constant memory, and drawing or counting two more numbers per byte.
+    """
+
+    def __init__(self, vocabulary: PieceVocabulary, word: bytes, log_weights: np.ndarray):
+        self._vocabulary, self._word, self._log_weights = vocabulary, word, log_weights
+        self._reach = int(vocabulary.lengths.max())
+
+    def _block(self, start: int, stop: int) -> tuple[int, Lattice]:
+        """A lattice with all edges into the nodes after ``start`` up to ``stop``, and the node at which it begins."""
+        origin = max(start + 1 - self._reach, 0)
+        return origin, Lattice(self._vocabulary, pa.array([self._word[origin:stop]]))
+
+    def _sweep(self) -> Iterator[np.ndarray]:
+        yield (totals := np.zeros((1, *self._log_weights.shape[1:])))
+        for start in range(0, len(self._word), BLOCK_BYTES):
+            origin, lattice = self._block(start, start + BLOCK_BYTES)
+            totals = lattice.forward(self._log_weights, totals[origin - start - 1 :])
+            yield totals[start - origin + 1 :]
+
+    def total(self) -> np.ndarray:
+        """The log of the summed weights of all segmentations."""
+        return deque(self._sweep(), maxlen=1)[0][-1]
+
+    @cached_property
+    def _totals(self) -> np.ndarray:
+        return np.concatenate(list(self._sweep()))
+
+    def _weighted_block(self, start: int, stop: int) -> tuple[int, Lattice, np.ndarray]:
+        origin, lattice = self._block(start, stop)
+        return origin, lattice, lattice.edge_log_probs(self._log_weights, self._totals[origin:])
+
+    def expected_counts(self) -> np.ndarray:
+        counts, visits = np.zeros(len(self._log_weights)), np.zeros(len(self._word) + 1)
+        visits[-1] = 1
+        for start in reversed(range(0, len(self._word), BLOCK_BYTES)):
+            origin, lattice, log_probs = self._weighted_block(start, start + BLOCK_BYTES)
+            np.add.at(counts, lattice.piece, lattice.pass_back(log_probs, visits[origin:], start - origin + 1))
+        return counts
+
+    def edges_into(self, node: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The targets, pieces and log probabilities of the edges into one node."""
+        _, lattice, log_probs = self._weighted_block(node - 1, node)
+        edges = np.arange(*lattice.edge_bounds[-2:])
+        return np.full(len(edges), node), lattice.piece[edges], log_probs[edges]
+
+    def draw(self, chances: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The same for a path to the start, block by block, from the last of the nodes that have a uniform number."""
+        node = len(chances)
+        while node:
+            start = max(node - BLOCK_BYTES, 0)
+            origin, lattice, log_probs = self._weighted_block(start, node)
+            nodes = np.arange(start, node) + 1 - origin
+            picked = lattice.draw(nodes, chances[start:node], lattice.thresholds(log_probs))
+            sources, visited = (lattice.source[picked] + origin).tolist(), []
+            while node > start:
+                visited.append(node - start - 1)
+                node = sources[visited[-1]]
+            edges = picked[visited]
+            yield lattice.target[edges] + origin, lattice.piece[edges], log_probs[edges]
+
+
+def set_long_runs_aside(words: pa.Array) -> tuple[pa.Array, dict[int, bytes]]:
+    """The words with an empty one in place of each that calls for a ``LongRun``, and those by their places."""
+    is_long = pc.greater(pc.binary_length(words), BLOCK_BYTES)
+    runs = {place: words[place].as_py() for place in pc.indices_nonzero(is_long).to_pylist()}
+    return pc.if_else(is_long, pa.scalar(b"", words.type), words) if runs else words, runs

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from voxmill.llm.batches import bounds_of, map_texts, ranges, text_slices, valid_text
 from voxmill.llm.documents import document_id
-from voxmill.llm.lattice import Lattice, PieceVocabulary, from_raw_bytes, raw_bytes
+from voxmill.llm.lattice import Lattice, LongRun, PieceVocabulary, from_raw_bytes, raw_bytes, set_long_runs_aside
 from voxmill.tasks import Batches, ship_package
 
 _SPACE = ord(" ")
@@ -54,7 +54,10 @@ def _decode(vocabulary: PieceVocabulary, ids: pa.ListArray) -> pa.Array:
 
 
 class _Texts:
-    """The lattice of some texts. A word is a stretch between cut points; one lattice serves all its occurrences."""
+    """The lattice of some texts. A word is a stretch between cut points; one lattice serves all its occurrences.
+
+    ``pieces``, ``lengths`` and ``log_probs`` describe its edges, and after them those of long runs that were asked for.
+    """
 
     def __init__(self, vocabulary: PieceVocabulary, log_weights: np.ndarray, texts: pa.Array):
         content, bounds = raw_bytes(texts)
@@ -65,15 +68,37 @@ class _Texts:
         self._first_words = np.searchsorted(self._word_bounds, self.bounds[:-1])
 
         words = from_raw_bytes(content, self._word_bounds).dictionary_encode()
-        self.lattice = lattice = Lattice(vocabulary, words.dictionary)
-        self._word_ends = lattice.ends[words.indices.to_numpy()]
-        self.lengths, self.log_probs = vocabulary.lengths[lattice.piece], lattice.edge_log_probs(log_weights)
-
-        self._cumulative = np.exp(self.log_probs)
-        self._cumulative[lattice.edge_bounds[2:] - 1] = np.inf
-        edges = lattice.edge_bounds[1:-1]
-        while len(edges := edges[self._cumulative[edges] < np.inf] + 1):
-            self._cumulative[edges] += self._cumulative[edges - 1]
+        short, runs = set_long_runs_aside(words.dictionary)
+        self._lattice = lattice = Lattice(vocabulary, short)
+        codes, self._piece_lengths = words.indices.to_numpy(), vocabulary.lengths.astype(np.int32)
+        self._word_ends, self.pieces = lattice.ends[codes], lattice.piece.astype(np.int32)
+        self.lengths, self.log_probs = self._piece_lengths[self.pieces], lattice.edge_log_probs(log_weights)
+        self._thresholds = lattice.thresholds(self.log_probs)
+
+        runs = {code: LongRun(vocabulary, run, log_weights) for code, run in runs.items()}
+        self._runs = {word: runs[codes[word]] for word in np.flatnonzero(self._word_ends == 0).tolist()}
+        self._run_edge_ends = np.zeros(0, np.int64)
+
+    def _add_run_edges(self, edges: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Number edges of long runs, given with the places in the texts at which they end."""
+        n_before, (ends, pieces, log_probs) = len(self.pieces), zip(*edges)
+        self._run_edge_ends = np.concatenate([self._run_edge_ends, *ends])
+        self.pieces = np.concatenate([self.pieces, *pieces], dtype=np.int32)
+        self.lengths, self.log_probs = self._piece_lengths[self.pieces], np.concatenate([self.log_probs, *log_probs])
+        return np.arange(n_before, len(self.pieces))
+
+    def alternatives(self, excluded: tuple[int, ...]) -> list[int]:
+        """The other edges that end where these do."""
+        lattice, taken = self._lattice, self.pieces[list(excluded)].tolist()
+        if excluded[0] < len(lattice.target):
+            node = lattice.target[excluded[0]]
+            edges = range(*lattice.edge_bounds[node : node + 2])
+        else:
+            end = self._run_edge_ends[excluded[0] - len(lattice.target)]
+            word = np.searchsorted(self._word_bounds, end) - 1
+            nodes, *rest = self._runs[word].edges_into(end - self._word_bounds[word])
+            edges = self._add_run_edges([(nodes + self._word_bounds[word], *rest)]).tolist()
+        return [edge for edge in edges if self.pieces[edge] not in taken]
 
     def complete(self, paths: dict[int, np.ndarray], chances: np.ndarray) -> dict[int, np.ndarray]:
         """Extend paths, which run from the end of their text, to its start, with one uniform number per byte."""
@@ -83,29 +108,36 @@ class _Texts:
             resumes[text] = self.bounds[text + 1] - self.lengths[path].sum()
         word_stops = np.searchsorted(self._word_bounds, resumes)
         for text in np.flatnonzero(self._word_bounds[word_stops] != resumes):
-            word_nodes[word_stops[text] - 1] = self.lattice.source[paths[text][-1]]
-            word_places[word_stops[text] - 1] = resumes[text] - 1
-
-        words = ranges(self._first_words, word_stops - self._first_words)
-        taken = self._walk(word_nodes[words], word_places[words], chances)
+            word = word_stops[text] - 1
+            word_nodes[word] = 0 if word in self._runs else self._lattice.source[paths[text][-1]]
+            word_places[word] = resumes[text] - 1
+
+        words, taken = ranges(self._first_words, word_stops - self._first_words), np.full(len(chances), -1)
+        if self._runs:
+            self._walk_runs({word: word_places[word] for word in words[word_nodes[words] == 0]}, chances, taken)
+            words = words[word_nodes[words] > 0]
+        self._walk(word_nodes[words], word_places[words], chances, taken)
         places = np.flatnonzero(taken >= 0)
         edges, cuts = taken[places], np.searchsorted(places, self.bounds)
         return {text: np.concatenate([path, edges[cuts[text] : cuts[text + 1]][::-1]]) for text, path in paths.items()}
 
-    def _walk(self, nodes: np.ndarray, places: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """Draw the pieces of all words at once. Returns the edge that ends at each byte, or -1."""
-        taken = np.full(len(chances), -1)
+    def _walk(self, nodes: np.ndarray, places: np.ndarray, chances: np.ndarray, taken: np.ndarray) -> None:
+        """Draw the pieces of all words at once, and note in ``taken`` the edge that ends at each byte."""
         while len(nodes):
-            edges, chance = self.lattice.edge_bounds[nodes], chances[places]
-            passing = np.flatnonzero(chance >= self._cumulative[edges])
-            while len(passing):
-                edges[passing] = following = edges[passing] + 1
-                passing = passing.compress(chance[passing] >= self._cumulative[following])
-            taken[places] = edges
-            nodes = self.lattice.source[edges]
+            taken[places] = edges = self._lattice.draw(nodes, chances[places], self._thresholds)
+            nodes = self._lattice.source[edges]
             going = np.flatnonzero(nodes > 0)
             nodes, places = nodes[going], places[going] - self.lengths[edges[going]]
-        return taken
+
+    def _walk_runs(self, last_places: dict[int, int], chances: np.ndarray, taken: np.ndarray) -> None:
+        drawn = [
+            (nodes + self._word_bounds[word], *rest)
+            for word, last in last_places.items()
+            for nodes, *rest in self._runs[word].draw(chances[self._word_bounds[word] : last + 1])
+        ]
+        if drawn:
+            edges = self._add_run_edges(drawn)
+            taken[self._run_edge_ends[-len(edges) :] - 1] = edges
 
 
 class _Branch(NamedTuple):
@@ -132,17 +164,12 @@ class _Search:
         self.agenda = [_Branch(-self.random.gumbel(), next(self._serials), np.zeros(0, np.int64), ())]
         self.samples: list[_Sample] = []
 
-    def _alternatives(self, excluded: tuple[int, ...]) -> list[int]:
-        lattice = self._texts.lattice
-        node = lattice.target[excluded[0]]
-        return [edge for edge in range(*lattice.edge_bounds[node : node + 2]) if edge not in excluded]
-
     def enter_best_branch(self) -> np.ndarray:
         """The beginning of the best segmentation on the agenda, which is an ordinary draw from its branch."""
         branch = self.agenda[0]
         if not branch.excluded:
             return branch.path
-        edges = self._alternatives(branch.excluded)
+        edges = self._texts.alternatives(branch.excluded)
         perturbed = self._texts.log_probs[edges] + self.random.gumbel(size=len(edges))
         return np.append(branch.path, edges[perturbed.argmax()])
 
@@ -165,7 +192,8 @@ class _Search:
             staying = log_probs[start : start + _STEPS_AT_ONCE]
             leaving = -np.expm1(staying)
             if start == first and branch.excluded:
-                leaving[0] = np.exp(self._texts.log_probs[self._alternatives((*branch.excluded, path[first]))]).sum()
+                others = self._texts.alternatives((*branch.excluded, path[first]))
+                leaving[0] = np.exp(self._texts.log_probs[others]).sum()
             after = reached + staying.cumsum()
             scores = after - staying + np.log(leaving) + self.random.gumbel(size=len(staying))
             top = scores.argsort()[-n_wanted:]
@@ -198,7 +226,7 @@ def _sample_slice(rows: pa.RecordBatch, vocabulary: PieceVocabulary, log_weights
     searches = _search_all(texts, rows["seed"].to_numpy().view(np.uint64).tolist(), k)
     n_samples = np.array([len(search.samples) for search in searches])
     paths, log_probs, perturbed_scores = zip(*(sample for search in searches for sample in search.samples))
-    pieces = texts.lattice.piece.astype(np.int32)[np.concatenate([path[::-1] for path in paths])]
+    pieces = texts.pieces[np.concatenate([path[::-1] for path in paths])]
     ids = pa.ListArray.from_arrays(bounds_of(list(map(len, paths))), pieces)
     rows = rows.take(np.repeat(np.arange(len(rows)), n_samples))
     return pa.record_batch(
@@ -230,7 +258,8 @@ def sample_segmentations(
     Weighting samples by ``exp(log_prob - log_inclusion)`` gives unbiased estimates.
 
     The noise depends only on ``doc_id`` and ``seed``, so retries and repeated rows give the same samples. A null or
-    empty text has one sample, without ids.
+    empty text has one sample, without ids. One task holds a whole text, which for three samples takes up to about
+    a hundred times its size. A run that no cut point divides takes no more, but about ten seconds per megabyte.
     """
     if k < 1:
         raise ValueError("k must be positive")
