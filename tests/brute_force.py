@@ -154,30 +154,34 @@ def beam_search(logits, tokens: list[str], reward=lambda prefix: 0.0, width: int
 
 
 def peak_steps(logits, spelled: tuple, blank: int) -> list[int]:
-    """Follow, for every (tokens spelled so far, on a token or not), the heaviest path that gets there.
+    """Keep, for every (tokens spelled so far, on a token or not), the heaviest path there with the earliest peaks.
 
-    Weights within ``TIE`` are equal, and then whatever comes earlier wins.
+    Weights within ``TIE`` are equal. A path is its weight, its finished peaks, and the steps of its present token.
     """
     logits = np.asarray(logits).tolist()
-    paths = {(0, False): (0.0, None)}
+
+    def finished(count: int, peaks: tuple, steps: tuple) -> tuple:
+        heights = [logits[step][spelled[count - 1]] for step in steps]
+        return peaks + tuple(step for step, height in zip(steps, heights) if height >= max(heights) - TIE)[:1]
+
+    def better(one: tuple, other: tuple) -> tuple:
+        return min(one, other, key=lambda path: path[1:]) if abs(one[0] - other[0]) <= TIE else max(one, other)
+
+    paths = {(0, False): (0.0, (), ())}
     for step, row in enumerate(logits):
         following = {}
-        for (count, on_token), (weight, trail) in sorted(paths.items(), key=lambda path: (-path[0][0], path[0][1])):
-            moves = [(count, False)] + [(count, True)] * on_token
+        for (count, on_token), (weight, peaks, steps) in paths.items():
+            done = finished(count, peaks, steps)
+            moves = {(count, False): (weight + row[blank], done, ())}
+            if on_token:
+                moves[count, True] = (weight + row[spelled[count - 1]], peaks, (*steps, step))
             if count < len(spelled) and not (on_token and spelled[count] == spelled[count - 1]):
-                moves.append((count + 1, True))
-            for move in moves:
-                total = weight + row[spelled[move[0] - 1] if move[1] else blank]
-                if move not in following or total > following[move][0] + TIE:
-                    following[move] = (total, (trail, move[0] - 1, step) if move[1] else trail)
+                moves[count + 1, True] = (weight + row[spelled[count]], done, (step,))
+            for move, path in moves.items():
+                following[move] = better(path, following.get(move, path))
         paths = following
-    ends = [(paths.get((len(spelled), on_token), (-math.inf, None)), on_token) for on_token in (False, True)]
-    (_, trail), _ = max(ends, key=lambda end: end[0][0] - TIE * end[1])
-    occupied = [{} for _ in spelled]
-    while trail:
-        trail, position, step = trail
-        occupied[position][step] = logits[step][spelled[position]]
-    return [min(step for step in steps if steps[step] >= max(steps.values()) - TIE) for steps in occupied]
+    ends = [(path[0], finished(count, *path[1:])) for (count, _), path in paths.items() if count == len(spelled)]
+    return list(better(ends[0], ends[-1])[1])
 
 
 def clips(logits, segment: dict, tokens: list[str], **search) -> list[dict]:

@@ -4,6 +4,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.odd_tables import ODD_TABLES
@@ -93,3 +95,35 @@ def test_a_token_that_fits_anywhere_in_a_steady_hum_is_placed_first():
     logits = np.tile([10.0, 4.3], (300, 1))
     logits[200, 1] += 4e-15
     assert forced_alignment.peak_steps(logits, [1], blank=0) == brute_force.peak_steps(logits, (1,), blank=0) == [0]
+
+
+def test_of_equally_heavy_paths_that_with_the_earlier_peak_counts_even_if_it_is_not_the_greedy_one():
+    logits = np.array([[20, 0, 21], *[[0, 20, 0]] * 20, [20, 21, 21]], np.float32)
+    assert forced_alignment.peak_steps(logits, [1], blank=2) == [1]
+
+
+def test_paths_tie_within_the_rounding_of_single_precision_logits():
+    logits = np.array([[10.3, 10.1], [20.3, 20.1]], np.float32)
+    assert logits[0, 0] - logits[0, 1] > logits[1, 0] - logits[1, 1]
+    assert forced_alignment.peak_steps(logits, [1], blank=0) == [0]
+
+
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.tuples(*[st.integers(0, 2)] * 3), min_size=1, max_size=7), st.integers(0, 2), st.integers(2, 8))
+def test_peak_steps_equal_an_enumeration_of_all_paths_of_a_tied_matrix(rows, blank, stretch):
+    best = {}
+    for path in itertools.product(range(3), repeat=len(rows)):
+        runs = [(token, list(run)) for token, run in itertools.groupby(range(len(path)), path.__getitem__)]
+        peaks = [max(steps, key=lambda step: rows[step][token]) for token, steps in runs if token != blank]
+        spelled, weight = tuple(token for token, _ in runs if token != blank), sum(map(tuple.__getitem__, rows, path))
+        best[spelled] = min((-weight, peaks), best.get(spelled, (math.inf,)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forced_alignment, "_STRETCH", stretch)
+        patch.setattr(forced_alignment, "_BUDGETS", (1.0, 3.0, np.inf))
+        for spelled, (_, peaks) in best.items():
+            assert forced_alignment.peak_steps(np.array(rows, float), list(spelled), blank) == peaks
+            assert brute_force.peak_steps(rows, spelled, blank) == peaks
+
+
+def test_a_long_segment_in_which_all_paths_tie_is_aligned_without_following_each():
+    assert forced_alignment.peak_steps(np.zeros((10_000, 3)), [1, 2] * 1000, blank=0) == list(range(2000))

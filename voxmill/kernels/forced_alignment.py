@@ -1,85 +1,152 @@
-"""When each token of a CTC hypothesis is spoken, from the heaviest single path that spells it."""
+"""When each token of a CTC hypothesis is spoken, from the heaviest single path that spells it.
+
+State ``2i + 1`` of a path is token ``i``, and the even states are the blanks around the tokens. A pass from the last
+step to the first marks the moves that lie on any heaviest path. A walk from the first step then follows all of them
+at once, and gives up a path as soon as another is sure to have earlier peaks.
+"""
+
+from collections.abc import Iterable, Iterator
+from math import inf
+from typing import NamedTuple
 
 import numpy as np
 
 # Steady sound gives equal logits but for rounding errors. On this grid they tie, and add up exactly.
 _RESOLUTION = 2.0**-30
-# Back pointers are kept for this many steps at a time, so memory stays modest for very long segments.
+# Marks are kept for this many steps at a time, so memory stays modest for very long segments.
 _STRETCH = 1024
 # How much lighter than the heaviest of all paths the wanted one may be. They are tried in turn.
 _BUDGETS = (16.0, 128.0, 1024.0, 8192.0, np.inf)
 
+# The highest state that a step can be in, and for it and each lower one whether moving on by 0, 1 or 2 is marked.
+_Marks = tuple[int, np.ndarray]
+
 
 def _on_grid(logits: np.ndarray) -> np.ndarray:
     return np.rint(np.asarray(logits, np.float64) / _RESOLUTION) * _RESOLUTION
 
 
-def _greedy_states(logits: np.ndarray, tokens: np.ndarray, blank: int) -> np.ndarray | None:
-    """The states along the heaviest of all paths, if that path spells the tokens. It usually does."""
-    stretches = (logits[start : start + _STRETCH] for start in range(0, len(logits), _STRETCH))
-    path = np.concatenate([_on_grid(stretch).argmax(axis=1) for stretch in stretches])
+def _rounding(logits: np.ndarray) -> float:
+    """Paths whose weights differ by no more than this are equally heavy."""
+    return 2 * max(_RESOLUTION, float(np.spacing(max(logits.max(), -logits.min()))))
+
+
+def _losses(logits: np.ndarray, start: int) -> np.ndarray:
+    stretch = _on_grid(logits[start : start + _STRETCH])
+    return stretch.max(axis=1, keepdims=True) - stretch
+
+
+def _unrivalled_peaks(logits: np.ndarray, tokens: np.ndarray, blank: int, rounding: float) -> list[int] | None:
+    """The peaks of the heaviest of all paths, if there is just one and it spells the tokens. That is usual."""
+    path = []
+    for start in range(0, len(logits), _STRETCH):
+        is_best = _losses(logits, start) <= rounding
+        if np.count_nonzero(is_best) > len(is_best):
+            return None
+        path.append(is_best.argmax(axis=1))
+    path = np.concatenate(path)
     begins = (path != blank) & (np.diff(path, prepend=blank) != 0)
-    return 2 * np.cumsum(begins) - (path != blank) if np.array_equal(path[begins], tokens) else None
+    if not np.array_equal(path[begins], tokens):
+        return None
+    steps = np.flatnonzero(path != blank)
+    owners = np.cumsum(begins)[steps] - 1
+    loudest_first = np.lexsort((-_on_grid(logits[steps, path[steps]]), owners))
+    return steps[loudest_first][np.searchsorted(owners, np.arange(len(tokens)))].tolist()
 
 
-def _viterbi_states(logits: np.ndarray, tokens: np.ndarray, blank: int, budget: float) -> np.ndarray | None:
-    """The states along the path that loses least against each step's best token, if that is within budget.
+def _heaviest_paths(
+    logits: np.ndarray, labels: np.ndarray, rounding: float, budget: float
+) -> tuple[list[int], Iterator[_Marks]] | None:
+    """The first states and the marks of each step, unless the paths lose more than the budget against the best tokens.
 
-    Losses only grow along a path, so dropping the states that are over budget cannot drop that path. It
-    leaves a narrow band of states at each step, and the work grows about linearly with the segment.
+    Losses only grow along a path, so dropping the states that are over budget drops none of those paths. It leaves a
+    narrow band of states at each step, and the work grows about linearly with the segment.
     """
-    labels = np.full(2 * len(tokens) + 1, blank)
-    labels[1::2] = tokens
+    logits, labels, last = logits[::-1], labels[::-1], len(labels) - 1
     skip_loss = np.full(len(labels), np.inf)
-    skip_loss[3::2][tokens[1:] != tokens[:-1]] = 0.0
+    skip_loss[2:][labels[2:] != labels[:-2]] = 0.0
 
-    def forward(low: int, band: np.ndarray, start: int) -> tuple[int, np.ndarray, list]:
-        pointers, stretch = [], _on_grid(logits[start : start + _STRETCH])
-        for step_losses in stretch.max(axis=1, keepdims=True) - stretch:
+    def sweep(low: int, band: np.ndarray, start: int) -> tuple[int, np.ndarray, list[_Marks]]:
+        marks = []
+        for step_losses in _losses(logits, start):
             reached = slice(low, min(low + len(band) + 2, len(labels)))
-            entering = np.full((3, len(band) + 2), np.inf)
-            entering[0, :-2] = entering[1, 1:-1] = entering[2, 2:] = band
-            entering = entering[:, : reached.stop - low]
-            entering[2] += skip_loss[reached]
-            pointers.append((low, entering.argmin(axis=0).astype(np.int8)))
-            band = entering.min(axis=0) + step_losses[labels[reached]]
-            within = np.flatnonzero(band <= budget)
+            moves = np.full((3, len(band) + 2), np.inf)
+            moves[0, :-2] = moves[1, 1:-1] = moves[2, 2:] = band
+            moves = moves[:, : reached.stop - low]
+            moves[2] += skip_loss[reached]
+            least = moves.min(axis=0)
+            marks.append((last - low, (moves <= least + rounding).T))
+            band = least + step_losses[labels[reached]]
+            within = np.flatnonzero(band <= budget + rounding)
             if len(within) == 0:
-                return 0, band[:0], pointers
+                return 0, band[:0], marks
             low, band = low + int(within[0]), band[within[0] : within[-1] + 1]
-        return low, band, pointers
-
-    starts, saved, low, band = range(0, len(logits), _STRETCH), [], 0, np.zeros(1)
-    for start in starts:
-        saved.append((low, band))
-        low, band, pointers = forward(low, band, start)
-    endings = [state for state in (len(labels) - 1, len(labels) - 2) if low <= state < low + len(band)]
-    if not endings:
+        return low, band, marks
+
+    saved, low, band = [], 0, np.zeros(1)
+    for start in range(0, len(logits), _STRETCH):
+        saved.append((low, band, start))
+        low, band, earliest_marks = sweep(*saved[-1])
+    losses = {state: band[last - state - low] for state in (0, 1) if low <= last - state < low + len(band)}
+    if not losses or min(losses.values()) > budget:
         return None
-    states, state = np.empty(len(logits), np.int64), min(endings, key=lambda state: band[state - low])
-    for start, entry in zip(reversed(starts), reversed(saved)):
-        pointers = pointers or forward(*entry, start)[2]
-        while pointers:
-            low, moves = pointers.pop()
-            states[start + len(pointers)] = state
-            state -= int(moves[state - low])
-    return states
+
+    def in_time_order() -> Iterator[_Marks]:
+        yield from reversed(earliest_marks)
+        for entry in reversed(saved[:-1]):
+            yield from reversed(sweep(*entry)[2])
+
+    return [state for state, loss in losses.items() if loss <= min(losses.values()) + rounding], in_time_order()
+
+
+class _Path(NamedTuple):
+    """The ``peaks`` of the tokens that a path has left, and when it entered the present one and heard it best.
+
+    Of two paths in one state, the lesser ends with peaks at least as early, however they go on.
+    """
+
+    peaks: tuple[int, ...]
+    entered: int
+    peak: int
+    height: float = -inf
+
+
+def _earliest_peaks(logits: np.ndarray, labels: list[int], firsts: list[int], marks: Iterable[_Marks]) -> list[int]:
+    settled, paths = [], {state: _Path((), 0, 0) for state in firsts}
+    for step, (highest, is_marked) in enumerate(marks):
+        following, finished = {}, []
+        for state, path in paths.items():
+            if state % 2 == 0:
+                path = _Path(path.peaks, step + 1, step + 1)
+            elif (height := round(float(logits[step, labels[state]]) / _RESOLUTION)) > path.height:
+                path = _Path(path.peaks, path.entered, step, height)
+            moved_on = _Path((*path.peaks, path.peak), step + 1, step + 1) if state % 2 else path
+            finished.append(moved_on.peaks)
+            for move in is_marked[highest - state].nonzero()[0].tolist():
+                arriving = moved_on if move else path
+                following[state + move] = min(arriving, following.get(state + move, arriving))
+        if step == len(logits) - 1:
+            break
+
+        # A peak can only move to a later step, so a path is at best as good as it looks now.
+        assured = min((*path.peaks, inf) for path in following.values())
+        paths = {state: it for state, it in following.items() if (*it.peaks, it.peak, step + 1) < assured}
+        if n_common := min(len(path.peaks) for path in paths.values()):
+            settled += assured[:n_common]
+            paths = {state: _Path(path.peaks[n_common:], *path[1:]) for state, path in paths.items()}
+    return [*settled, *min(finished)]
 
 
 def peak_steps(logits: np.ndarray, tokens: list[int], blank: int) -> list[int]:
     """For each token, the earliest step with its highest logit among those that it occupies on the path.
 
-    Of equally heavy paths, the one that places its tokens earliest counts.
+    Of paths that are equally heavy within rounding, that with the earliest peaks counts, first token first.
     """
     if not tokens:
         return []
-    tokens = np.array(tokens)
-    # State 2i + 1 is token i, and the even states are the blanks around the tokens.
-    states = _greedy_states(logits, tokens, blank)
-    for budget in _BUDGETS:
-        if states is None:
-            states = _viterbi_states(logits, tokens, blank, budget)
-    steps = np.flatnonzero(states % 2)
-    owners = states[steps] // 2
-    loudest_first = np.lexsort((-_on_grid(logits[steps, tokens[owners]]), owners))
-    return steps[loudest_first][np.searchsorted(owners, np.arange(len(tokens)))].tolist()
+    rounding, labels = _rounding(logits), np.full(2 * len(tokens) + 1, blank)
+    labels[1::2] = tokens
+    if peaks := _unrivalled_peaks(logits, labels[1::2], blank, rounding):
+        return peaks
+    paths = next(filter(None, (_heaviest_paths(logits, labels, rounding, budget) for budget in _BUDGETS)))
+    return _earliest_peaks(logits, labels.tolist(), *paths)
