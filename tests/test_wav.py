@@ -11,7 +11,7 @@ import pytest
 from tests.support import tone, wav, wav_samples
 from voxmill.kernels.resampling import native_length, native_samples
 from voxmill.kernels.wav import UnusableAudio, open_wav
-from voxmill.models.codecs import WavCodec
+from voxmill.models.codecs import ANY_WAV, WavCodec
 
 SOUND = wav([1, -2, 3, -4])
 
@@ -111,4 +111,8 @@ def test_audio_too_long_for_riff_is_written_and_read_as_rf64(monkeypatch):
     content = b"".join(WavCodec().encode([samples.tobytes()], 1000))
     assert content[:4] + content[8:16] == b"RF64WAVEds64"
     assert struct.unpack("<QQQ", content[20:44]) == (len(content) - 8, 2000, 1000)
-    assert np.array_equal(converted(content + b"LIST\0\0\0\0"), samples)
+    monkeypatch.undo()
+    for stored, expected in (content + b"LIST\0\0\0\0", samples), (content[:-1001], samples[:499]):
+        assert ANY_WAV.open(io.BytesIO(stored)).read(0, 10**6) == expected.tobytes()
+        with pytest.raises(UnusableAudio, match="RF64"):
+            WavCodec().open(io.BytesIO(stored))

@@ -67,15 +67,16 @@ def _parse_format(chunk: bytes) -> AudioFormat:
     return AudioFormat(rate, channels, (bits + 7) // 8)
 
 
-def open_wav(file: BinaryIO) -> PcmReader:
-    """Find the samples of a WAV file. A file that is cut within them keeps those that are whole."""
+def open_wav(file: BinaryIO, rf64: bool = False) -> PcmReader:
+    """Find the samples of a RIFF file, or with ``rf64`` of either form. One that is cut keeps those that are whole."""
     file.seek(0, io.SEEK_END)
     size = file.tell()
     file.seek(0)
     start = file.read(12)
-    is_large = start[:4] == b"RF64" and size > _MAX_RIFF_BYTES
+    is_large = rf64 and start[:4] == b"RF64"
     if not (start[:4] == b"RIFF" or is_large) or start[8:] != b"WAVE":
-        raise UnusableAudio("not a RIFF/WAVE file" if size else "the file is empty")
+        detail = {b"": "the file is empty", b"RF64": "an RF64 file, which this codec is not set to read"}
+        raise UnusableAudio("not a WAVE file" if is_large else detail.get(start[:4], "not a RIFF/WAVE file"))
     position, audio_format, large_length = len(start), None, 0
     while position + _CHUNK_HEADER.size <= size:
         file.seek(position)

@@ -14,6 +14,8 @@ class Codec(Protocol):
     extension: str
     # Whether part of a file can be read without decoding all of it.
     reads_ranges: bool
+    # Whether a file gives back exactly the samples that it was made of.
+    is_lossless: bool
 
     def open(self, file: BinaryIO) -> PcmReader:
         """The file's samples, in any integer format. Raises ``UnusableAudio`` for a bad file."""
@@ -24,17 +26,25 @@ class Codec(Protocol):
 
 @dataclass(frozen=True)
 class WavCodec:
+    """Reads RIFF/WAVE, and with ``rf64`` also the form for large files, which it writes from 4 GiB on."""
+
     extension: str = ".wav"
     reads_ranges: bool = True
+    is_lossless: bool = True
+    rf64: bool = False
 
     def open(self, file: BinaryIO) -> PcmReader:
-        return open_wav(file)
+        return open_wav(file, self.rf64)
 
     def encode(self, blocks: Iterable[bytes], n_samples: int) -> Iterator[bytes]:
         yield wav_header(n_samples)
         yield from blocks
 
 
+# Reads back every file that ``WavCodec`` writes.
+ANY_WAV = WavCodec(rf64=True)
+
+
 @dataclass(frozen=True)
 class Mp3Codec:
     """MP3 through ffmpeg, which must be installed on every executor. It writes mono files."""
@@ -44,6 +54,7 @@ class Mp3Codec:
     executable: str = "ffmpeg"
     extension: str = ".mp3"
     reads_ranges: bool = False
+    is_lossless: bool = False
 
     def _convert(self, chunks: Iterable[bytes], source: list[str], target: list[str]) -> BinaryIO:
         """Input and output are spilled, so a recording of any length is never in memory."""
