@@ -58,7 +58,8 @@ def test_networks_are_loaded_once_by_name_and_version(spark, tmp_path, monkeypat
             sessions.append((content, providers))
 
         def get_inputs(self):
-            return [SimpleNamespace(name="input_values"), SimpleNamespace(name="attention_mask")]
+            types = {"input_values": "tensor(float)", "attention_mask": "tensor(int32)"}
+            return [SimpleNamespace(name=name, type=types[name], shape=["rows", "samples"]) for name in types]
 
         def run(self, outputs, inputs):
             return [(inputs["input_values"] * inputs["attention_mask"]).reshape(1, -1, 4)]

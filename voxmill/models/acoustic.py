@@ -1,9 +1,10 @@
 """Acoustic models: from the samples of a speech segment to a score per time step and token."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from typing import Protocol
+from itertools import groupby
+from typing import NamedTuple, Protocol, runtime_checkable
 
 import numpy as np
 from pyspark import TaskContext
@@ -13,7 +14,41 @@ from voxmill.kernels.wav import NATIVE
 from voxmill.models.vocabulary import Vocabulary, collect_tokens
 from voxmill.storage import read_whole_file
 
+_FULL_SCALE = 32768
+_VARIANCE_FLOOR = 1e-7
+_PROBE_STEPS = 16
+
+
+class Level(NamedTuple):
+    """The mean and variance of samples that run from -1 to 1."""
+
+    mean: float
+    variance: float
+
+
+def level_of(blocks: Iterable[bytes | np.ndarray]) -> Level:
+    """The level of some blocks of native samples. The sums are exact, so it is the same however they are cut."""
+    n = total = energy = 0
+    for block in blocks:
+        samples = np.frombuffer(block, "<i2").astype(np.int64)
+        n, total, energy = n + len(samples), total + int(samples.sum()), energy + int(samples @ samples)
+    scale = max(n, 1) * _FULL_SCALE
+    return Level(total / scale, (n * energy - total**2) / scale**2)
+
+
+class Excerpt(NamedTuple):
+    """Some or all native samples of a segment, and a function that gives the whole segment's level."""
+
+    samples: np.ndarray
+    level: Callable[[], Level]
+
+    @classmethod
+    def whole(cls, samples: np.ndarray) -> "Excerpt":
+        return cls(samples, lambda: level_of([np.ascontiguousarray(samples, "<i2")]))
+
+
 Scorer = Callable[[np.ndarray], np.ndarray]
+BatchScorer = Callable[[Sequence[Excerpt]], Sequence[np.ndarray]]
 
 
 class AcousticModel(Protocol):
@@ -28,6 +63,21 @@ class AcousticModel(Protocol):
         """A function from native samples to a steps-by-tokens matrix of logits. Called once per task."""
 
 
+@runtime_checkable
+class BatchingModel(Protocol):
+    """What an acoustic model adds if it gains from hearing several excerpts at once, or needs their levels."""
+
+    def load_batched(self) -> BatchScorer:
+        """A function from excerpts to their logits, which must not depend on what else is in the batch."""
+
+
+def load_batched(model: AcousticModel) -> BatchScorer:
+    if isinstance(model, BatchingModel):
+        return model.load_batched()
+    score = model.load()
+    return lambda excerpts: [score(excerpt.samples) for excerpt in excerpts]
+
+
 @dataclass(frozen=True)
 class ToneModel:
     """Reads tone-coded speech, in which each token sounds at a pitch of its own.
@@ -76,12 +126,49 @@ def _inference_session(location: str, gpu: str, threads: int):
     return onnxruntime.InferenceSession(read_whole_file(location), options, providers=providers)
 
 
+class _Network:
+    """Runs an ONNX session on rows of any lengths, together as far as that changes no result."""
+
+    def __init__(self, session, step_samples: int):
+        self._session, self._step_samples, self._missing_steps = session, step_samples, {}
+        samples, *others = session.get_inputs()
+        self._input, self._takes_one_row = samples.name, list(samples.shape[:1]) == [1]
+        mask_types = (np.int32 if "int32" in it.type else np.int64 for it in others if it.name == "attention_mask")
+        self._mask_type = next(mask_types, None)
+
+    def _run(self, rows: Sequence[np.ndarray]) -> list[np.ndarray]:
+        lengths = np.array(list(map(len, rows)))
+        mask = np.arange(lengths.max()) < lengths[:, None]
+        inputs = {self._input: np.zeros(mask.shape, np.float32)}
+        inputs[self._input][mask] = np.concatenate(rows)
+        if self._mask_type:
+            inputs["attention_mask"] = mask.astype(self._mask_type)
+        padded = zip(self._session.run(None, inputs)[0], lengths.tolist())
+        return [logits if length == mask.shape[1] else logits[: self._n_steps(length)] for logits, length in padded]
+
+    def _n_steps(self, n_samples: int) -> int:
+        """How many steps a row gives by itself. What the network loses at the edges is found out on silence."""
+        n_whole, rest = divmod(n_samples, self._step_samples)
+        if rest not in self._missing_steps:
+            [logits] = self._run([np.zeros(_PROBE_STEPS * self._step_samples + rest, np.float32)])
+            self._missing_steps[rest] = _PROBE_STEPS - len(logits)
+        return max(n_whole - self._missing_steps[rest], 0)
+
+    def __call__(self, rows: Sequence[np.ndarray]) -> list[np.ndarray]:
+        if self._takes_one_row:
+            batches = [[row] for row in rows]
+        else:
+            batches = [rows] if self._mask_type else [list(alike) for _, alike in groupby(rows, len)]
+        return [logits for batch in batches for logits in self._run(batch)]
+
+
 @dataclass(frozen=True)
 class OnnxModel:
     """A pretrained CTC network in ONNX form, run on the task's GPU if there is one.
 
-    The network takes float samples of shape (1, samples) and returns logits of shape (1, steps, tokens).
-    With ``standardize`` each segment is scaled to zero mean and unit variance first.
+    The network takes float samples of shape (rows, samples) and returns logits of shape (rows, steps, tokens). If it
+    also takes an ``attention_mask``, rows are padded to one length; otherwise only equally long ones run together.
+    With ``standardize`` the samples are scaled so that their whole segment has zero mean and unit variance.
     """
 
     name: str
@@ -90,19 +177,20 @@ class OnnxModel:
     standardize: bool = True
     step_samples: int = 320
 
-    def load(self) -> Scorer:
+    def _scaled(self, excerpt: Excerpt) -> np.ndarray:
+        values = excerpt.samples.astype(np.float32) / _FULL_SCALE
+        if not self.standardize:
+            return values
+        mean, variance = excerpt.level()
+        return (values - mean) / (variance + _VARIANCE_FLOOR) ** 0.5
+
+    def load_batched(self) -> BatchScorer:
         task = TaskContext.get()
         gpus = task.resources().get("gpu") if task else None
         session = _inference_session(self.location, gpus.addresses[0] if gpus else "0", task.cpus() if task else 1)
-        samples_input, *other_inputs = (argument.name for argument in session.get_inputs())
-
-        def score(samples: np.ndarray) -> np.ndarray:
-            values = samples.astype(np.float32)[None] / 32768
-            if self.standardize:
-                values = (values - values.mean()) / np.sqrt(values.var() + np.float32(1e-7))
-            inputs = {samples_input: values}
-            if "attention_mask" in other_inputs:
-                inputs["attention_mask"] = np.ones(values.shape, np.int64)
-            return session.run(None, inputs)[0][0, :, : len(self.vocabulary.tokens)]
+        network, n_tokens = _Network(session, self.step_samples), len(self.vocabulary.tokens)
+        return lambda excerpts: [logits[:, :n_tokens] for logits in network(list(map(self._scaled, excerpts)))]
 
-        return score
+    def load(self) -> Scorer:
+        score = self.load_batched()
+        return lambda samples: score([Excerpt.whole(samples)])[0]

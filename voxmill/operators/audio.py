@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from voxmill.kernels.hysteresis import LEVELS, SplitRule, check_detection, find_short_segments
 from voxmill.kernels.resampling import native_blocks, native_length, native_samples
 from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
-from voxmill.models.codecs import Codec, WavCodec
+from voxmill.models.codecs import ANY_WAV, Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector, frame_energy
 from voxmill.operators.media import holds_content
 from voxmill.operators.problems import PROBLEM_FIELDS
@@ -215,14 +215,15 @@ def split_recordings(
 
 def range_codec(codec: Codec, media: DataFrame) -> Codec:
     """The codec of the files that ``locate_speech`` points to."""
-    return WavCodec() if holds_content(media) or not codec.reads_ranges else codec
+    return ANY_WAV if holds_content(media) or not codec.reads_ranges else codec
 
 
 def locate_speech(media: DataFrame, detector: VoiceDetector, rule: SplitRule, codec: Codec, convert: bool) -> DataFrame:
     """``split_recordings`` with the ``location`` of a file from which any task can read just that segment.
 
     That is the recording itself if it can be read by range. Otherwise the task that splits it also writes it, if
-    it holds speech, to the scratch folder as native audio. Either way no audio has to be shuffled.
+    it holds speech, to the scratch folder as native audio. Either way no audio has to be shuffled. The copies last
+    as long as the ``scratch_scope``, so a large input should be given ``in_waves``.
     """
     needs_copy = holds_content(media) or not codec.reads_ranges
     copies = scratch_location(media.sparkSession, "speech") if needs_copy else None

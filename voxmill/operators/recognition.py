@@ -2,29 +2,27 @@
 
 Only the times and the file location of each segment are shuffled, so that many tasks share a long recording.
 A task then reads just its segments' samples, and a segment of any length in ranges of bounded size.
+
+Contents held in a table, and files that cannot be read by range, are copied to scratch files for that. The jobs of
+``plans.transcription`` therefore call these operators on one wave of media at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import chain
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from voxmill.functions.tokens import ClipLimits
 from voxmill.kernels.hysteresis import SplitRule
-from voxmill.kernels.resampling import native_samples
-from voxmill.kernels.wav import PcmReader, UnusableAudio
-from voxmill.models.acoustic import AcousticModel, Scorer
+from voxmill.models.acoustic import AcousticModel
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.packages import ModelPackage
 from voxmill.models.voice import LoudnessDetector, VoiceDetector
 from voxmill.operators.alignment import best_hypotheses, with_clips
-from voxmill.operators.audio import SAMPLES_PER_MS, locate_speech, range_codec, read_file
+from voxmill.operators.audio import locate_speech, range_codec
 from voxmill.operators.decoding import BeamSearch, searching
 from voxmill.operators.media import holds_content, task_count
-from voxmill.storage import spill
+from voxmill.operators.scoring import SegmentScorer
 from voxmill.tasks import Record, Step, apply_steps
 
 FILE_SEGMENT_KEY = ["path", "segment_idx"]
@@ -34,9 +32,10 @@ FILE_SEGMENT_KEY = ["path", "segment_idx"]
 class Recognizer:
     """Everything that decides which clips a file gives.
 
-    Without ``convert``, only native audio is taken. The model hears ``range_steps`` time steps at once, with
-    ``context_steps`` more of the segment on either side. It gets ``attempts`` tries before the segment is set
-    aside with the problem ``failed``. A model that cannot be loaded fails the job instead.
+    Without ``convert``, only native audio is taken. The model hears ``range_steps`` time steps of a segment at once,
+    with ``context_steps`` more on either side. One that takes batches hears shorter segments together, padded to at
+    most ``batch_steps`` in all. It gets ``attempts`` tries at a segment by itself before that is set aside with the
+    problem ``failed``. A model that cannot be loaded fails the job instead.
     """
 
     model: AcousticModel
@@ -49,82 +48,47 @@ class Recognizer:
     range_steps: int = 3000
     context_steps: int = 100
     attempts: int = 3
+    batch_steps: int = 3000
 
     def __post_init__(self):
         if min(self.range_steps, self.attempts) < 1 or self.context_steps < 0:
             raise ValueError("range_steps and attempts must be positive, and context_steps not negative")
 
     @classmethod
-    def of(cls, package: ModelPackage, **settings) -> "Recognizer":
-        """A recognizer that decodes with the language model and weights that a model brings."""
-        search = BeamSearch(language_model=package.language_model, weights=package.weights)
-        return cls(package.model, search=search, **settings)
-
-    def _score(self, score: Scorer, samples: np.ndarray) -> np.ndarray:
-        n_tokens = len(self.model.vocabulary.tokens)
-        for _ in range(self.attempts):
-            try:
-                logits = np.asarray(score(samples), np.float64)
-                if logits.shape[1:] != (n_tokens,) or not np.isfinite(logits).all():
-                    raise ValueError(f"expected {n_tokens} finite logits per step")
-                return logits
-            except Exception as error:
-                detail = f"{type(error).__name__}: {error}"
-        raise UnusableAudio(detail, "failed")
-
-    def scored_ranges(self, reader: PcmReader, segment: Record, score: Scorer) -> Iterator[np.ndarray]:
-        """The logits of a segment's frames, one range of whole time steps after another."""
-        first = segment["start_ms"] * SAMPLES_PER_MS
-        stop, step = first + segment["n_frames"] * self.rule.frame_ms * SAMPLES_PER_MS, self.model.step_samples
-        for start in range(first, stop, self.range_steps * step):
-            lead = min(self.context_steps, (start - first) // step)
-            end = min(start + (self.range_steps + self.context_steps) * step, stop)
-            yield self._score(score, native_samples(reader, start - lead * step, end))[lead : lead + self.range_steps]
-
-
-def _one_matrix(ranges: Iterator[np.ndarray]) -> list[Record]:
-    """All logits of a segment. Those of several ranges are spilled and mapped, so they need not fit in memory."""
-    first, second = next(ranges), next(ranges, None)
-    if second is None:
-        return [{"logits": first}]
-    with spill(logits.tobytes() for logits in chain([first, second], ranges)) as file:
-        return [{"logits": np.memmap(file, np.float64, "r").reshape(-1, first.shape[1])}]
-
-
-def _scored_speech(
-    media: DataFrame, recognizer: Recognizer, to_rows: Callable[[Iterator[np.ndarray]], Iterable[Record]], *more: Step
-) -> DataFrame:
-    codec, n_tasks = range_codec(recognizer.codec, media), task_count(media)
-
-    def score_segments(segments: Iterable[Record]) -> Iterator[Record]:
-        loaded = cache(recognizer.model.load)
-
-        def score(reader: PcmReader, segment: Record) -> Iterable[Record]:
-            return to_rows(recognizer.scored_ranges(reader, segment, loaded()))
+    def of(cls, package: ModelPackage, use_language_model: bool = True, **settings) -> "Recognizer":
+        """A recognizer that decodes with the language model and weights that a model brings, unless told not to."""
+        language_model = package.language_model if use_language_model else None
+        return cls(package.model, search=BeamSearch(language_model=language_model, weights=package.weights), **settings)
 
-        for segment in segments:
-            rows = [{}] if segment["problem"] else read_file(segment, codec, score, segment)
-            yield from (segment | row for row in rows)
+    def scorer(self, codec: Codec) -> SegmentScorer:
+        sizes = self.range_steps, self.context_steps, self.batch_steps
+        return SegmentScorer(self.model, codec, self.rule.frame_ms, *sizes, self.attempts)
 
+
+def _scored_speech(media: DataFrame, recognizer: Recognizer, use_logits: Step) -> DataFrame:
+    n_tasks = task_count(media)
     files = media if holds_content(media) else media.repartition(n_tasks, "path")
     located = locate_speech(files, recognizer.detector, recognizer.rule, recognizer.codec, recognizer.convert)
-    scoring = Step(score_segments, "first_step int, logits array<array<double>>")
-    return apply_steps(located.repartition(n_tasks, *FILE_SEGMENT_KEY), scoring, *more)
+    scoring = Step(recognizer.scorer(range_codec(recognizer.codec, media)), "logits array<array<double>>")
+    return apply_steps(located.repartition(n_tasks, *FILE_SEGMENT_KEY), scoring, use_logits)
 
 
 def score_speech(media: DataFrame, recognizer: Recognizer) -> DataFrame:
     """A row for each range of each speech segment, with its ``first_step`` and ``logits``, and one per problem."""
+    size = recognizer.range_steps
 
-    def by_range(ranges: Iterator[np.ndarray]) -> Iterator[Record]:
-        # The whole segment is scored first, so that one that fails leaves no rows but its problem.
-        logits, size = _one_matrix(ranges)[0]["logits"], recognizer.range_steps
-        return ({"first_step": first, "logits": logits[first : first + size]} for first in range(0, len(logits), size))
+    def by_range(segments: Iterable[Record]) -> Iterator[Record]:
+        for segment in segments:
+            if segment["problem"]:
+                yield segment
+            for first in range(0, len(segment.get("logits", ())), size):
+                yield segment | {"first_step": first, "logits": segment["logits"][first : first + size]}
 
-    return _scored_speech(media, recognizer, by_range).drop("location")
+    return _scored_speech(media, recognizer, Step(by_range, "first_step int", drops=("location",)))
 
 
 def recognize(media: DataFrame, recognizer: Recognizer) -> DataFrame:
     """One row per speech segment with its ``clips``, ``confidence`` and ``location``, and one per bad file."""
     vocabulary = recognizer.model.vocabulary
-    decoded = _scored_speech(media, recognizer, _one_matrix, searching(vocabulary, recognizer.search))
-    return with_clips(best_hypotheses(decoded.drop("first_step")), vocabulary, recognizer.limits)
+    decoded = _scored_speech(media, recognizer, searching(vocabulary, recognizer.search))
+    return with_clips(best_hypotheses(decoded), vocabulary, recognizer.limits)
