@@ -23,6 +23,7 @@ from voxmill.operators.problems import without_problems
 from voxmill.plans.audio_exports import export_clip_audio, export_speech, flag_files, split_files
 from voxmill.sources.audio_files import ClipFolder, write_normalized, write_spans
 from voxmill.sources.quarantine import Quarantine
+from voxmill.sources.spans import SpanRouting
 from voxmill.storage import write_whole_file
 
 RAMP = np.arange(32000) - 16000
@@ -146,7 +147,8 @@ def test_cuts_are_limited_to_the_samples_that_exist(spark, tmp_path, quarantine)
 def test_a_file_with_many_spans_is_cut_whole_in_bundles(spark, tmp_path, as_if_large):
     rows = [("ramp", 1, number / 64, (number + 1) / 64) for number in range(100)]
     spans = frame(spark, rows, "path string, audio_source_id bigint, start_time double, end_time double")
-    cuts = write_spans(spans, media(spark, {"ramp": wav(RAMP)}), ClipFolder(str(tmp_path)), spans_per_bundle=4)
+    routing = SpanRouting(per_bundle=4, per_task=50)
+    cuts = write_spans(spans, media(spark, {"ramp": wav(RAMP)}), ClipFolder(str(tmp_path)), routing=routing)
     assert tuples(cuts, "start_time", "n_samples") == [(row[2], 250) for row in rows]
     assert len(clip_files(tmp_path)) == 100
 

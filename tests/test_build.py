@@ -4,7 +4,6 @@ import hashlib
 import math
 from dataclasses import replace
 from pathlib import Path
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -15,9 +14,11 @@ from tests.support import (
     assert_same_rows,
     clip,
     clip_files,
+    corpus_with_history,
     file_states,
     frame,
     media,
+    model_that,
     recording,
     records,
     speech,
@@ -49,23 +50,6 @@ DOWNLOADS = {
 }
 
 
-def corpus_with_history(spark, root: Path, catalog: list[dict]) -> Corpus:
-    """A corpus whose clips of an earlier model teach that ``ab`` is Welsh and ``cd`` is English."""
-    examples = [
-        clip(99, transcript=f"{word} " * 5000, language=language, model_name="earlier")
-        for word, language in (("ab", "cy"), ("cd", "en"))
-    ]
-    return Corpus(spark, str(root)).import_tables(
-        frame(spark, catalog, schemas.AUDIO_FILES), frame(spark, examples, schemas.CLIPS)
-    )
-
-
-def model_that(hears) -> SimpleNamespace:
-    """The tone model, calling ``hears`` on each segment's samples first."""
-    score = MODEL.load()
-    return SimpleNamespace(**vars(MODEL), load=lambda: lambda samples: hears(samples) or score(samples))
-
-
 def assert_clips_have_their_audio(corpus: Corpus, root: Path) -> None:
     for row in records(corpus.clips.read().where("model_name <> 'earlier'")):
         samples = wav_samples(clip_files(root / "dataset" / "clips")[row["clip_id"]].read_bytes())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BYTES_PER_TASK = 256 << 20
+FILES_PER_TASK = 10_000
 MAX_BROADCAST_PATH_BYTES = 64 << 20
 
 
@@ -16,6 +17,12 @@ def holds_content(media: DataFrame) -> bool:
     return "content" in media.columns
 
 
+def broadcast_within(rows: DataFrame, sizes: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows, to be broadcast in a join if their sizes add up to no more than the bound."""
+    n_bytes = sizes.toDF("size").agg(F.sum("size")).first()[0] or 0
+    return F.broadcast(rows) if n_bytes <= max_bytes else rows
+
+
 def select_files(media: DataFrame, wanted: DataFrame) -> DataFrame:
     """The media whose ``path`` is wanted.
 
@@ -23,8 +30,7 @@ def select_files(media: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     paths = wanted.select("path").distinct()
     if holds_content(media):
-        n_bytes = wanted.agg(F.sum(F.octet_length("path"))).first()[0] or 0
-        paths = F.broadcast(paths) if n_bytes <= MAX_BROADCAST_PATH_BYTES else paths
+        paths = broadcast_within(paths, wanted.select(F.octet_length("path")), MAX_BROADCAST_PATH_BYTES)
     return media.join(paths, "path", "left_semi")
 
 
@@ -40,3 +46,9 @@ def task_count(files: DataFrame) -> int:
 def balance_files(media: DataFrame) -> DataFrame:
     """Spread listed files over enough tasks. Contents stay where they are read."""
     return media if holds_content(media) else media.repartition(task_count(media), "path")
+
+
+def spread_by(files: DataFrame, name: str) -> DataFrame:
+    """Spread stored rows that each stand for a small file over enough tasks."""
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    return files.repartition(n_tasks, name)

@@ -33,7 +33,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def in_order(rows: DataFrame, *order: str) -> DataFrame:
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Split rows into partitions of similar size that are sorted and follow each other."""
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 

@@ -55,18 +55,22 @@ def build_corpus(
     languages: LanguageDetector | None = None,
     clip_codec: Codec = WavCodec(),
     bytes_per_commit: int | None = None,
+    media: DataFrame | None = None,
 ) -> BuildResult:
     """Catalog the downloads, transcribe what the model has not done, and publish its manifests and hours.
 
     Given the channels' ``listings``, it first writes the list of videos still to fetch, by the archives in
     the downloads folder unless ``archive_lines`` are given. Bad files are quarantined and never stop the
     run. It can be stopped at any point and run again; with nothing new it adds nothing.
+
+    Given a table of ``media``, it takes the recordings from there instead of the downloads folder.
     """
-    files = corpus.create().list_downloads()
+    downloads = corpus.create().list_downloads()
+    files = downloads if media is None else media
 
     def plan_downloads() -> None:
         if listings is not None:
-            archived = read_archives(files) if archive_lines is None else archive_lines
+            archived = read_archives(downloads) if archive_lines is None else archive_lines
             write_download_plan(corpus, listings, archived, site)
 
     *_, detector = concurrently(

@@ -1,13 +1,14 @@
-"""Transcribing files, and turning a corpus's pending recordings into stored clips."""
+"""Transcribing files, and turning a corpus's pending recordings into stored clips.
+
+These jobs go through their media in waves, so the audio that they copy to scratch storage is at most one wave's.
+"""
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmill.functions.aggregates import total
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.packages import ModelRegistry
 from voxmill.operators.alignment import clip_rows
@@ -16,7 +17,8 @@ from voxmill.operators.clips import clips_for_model
 from voxmill.operators.language import LanguageDetector
 from voxmill.operators.media import holds_content, select_files
 from voxmill.operators.problems import only_problems, without_problems
-from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, recognize
+from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, recognize, score_speech
+from voxmill.operators.waves import in_waves, plan_waves, with_origin
 from voxmill.plans.languages import corpus_language_detector
 from voxmill.scratch import materialize, scratch_scope
 from voxmill.session import concurrently
@@ -25,9 +27,6 @@ from voxmill.sources.corpus import Corpus
 from voxmill.sources.media_tree import as_files
 from voxmill.sources.quarantine import Quarantine
 
-# About nine hours of native audio, which a core gets through in a quarter of an hour with a trained network.
-COMMIT_BYTES_PER_CORE = 1 << 30
-
 _FILE_VERSION = ["path", "modified_at"]
 _FILE = [*_FILE_VERSION, "location", "n_bytes"]
 
@@ -37,23 +36,36 @@ def _of_sound_files(rows: DataFrame) -> DataFrame:
     return without_problems(rows.join(only_problems(rows).select("path").distinct(), "path", "left_anti"))
 
 
+def score_files(
+    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, wave_bytes: float | None = None
+) -> DataFrame:
+    """The model's ``logits`` at each ``step`` of each speech segment. Bad files and failed segments are quarantined."""
+    scored = in_waves(media, lambda files: score_speech(files, recognizer), "emissions", wave_bytes)
+    ranges = quarantine.set_aside(scored, "score", position="segment_idx")
+    steps = ranges.select(*FILE_SEGMENT_KEY, "first_step", F.posexplode("logits").alias("offset", "logits"))
+    return steps.select(*FILE_SEGMENT_KEY, (F.col("first_step") + F.col("offset")).alias("step"), "logits")
+
+
 def recognize_files(
-    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, whole: bool = False, batch: int | None = None
+    media: DataFrame,
+    recognizer: Recognizer,
+    quarantine: Quarantine,
+    whole: bool = False,
+    batch: int | None = None,
+    wave_bytes: float | None = None,
 ) -> DataFrame:
     """The speech segments of media files with their ``clips``. Bad files and failed segments are quarantined.
 
     With ``whole``, a file in which a segment fails gives no rows at all.
     """
-    recognized = materialize(recognize(media, recognizer).drop("location"), "recognized")
+    recognized = in_waves(media, lambda files: recognize(files, recognizer).drop("location"), "recognized", wave_bytes)
     quarantine.add(recognized, "transcribe", position="segment_idx", batch=batch)
     return _of_sound_files(recognized) if whole else without_problems(recognized)
 
 
-def transcribe_files(
-    media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, whole: bool = False, batch: int | None = None
-) -> DataFrame:
+def transcribe_files(media: DataFrame, recognizer: Recognizer, quarantine: Quarantine, **options) -> DataFrame:
     """``recognize_files`` with one row per timed clip."""
-    return clip_rows(recognize_files(media, recognizer, quarantine, whole, batch), FILE_SEGMENT_KEY)
+    return clip_rows(recognize_files(media, recognizer, quarantine, **options), FILE_SEGMENT_KEY)
 
 
 def transcribe_with_version(
@@ -84,26 +96,29 @@ def _with_clip_counts(corpus: Corpus, model_name: str) -> DataFrame:
     return recordings.join(counts, "audio_id", "left").fillna(0, "old_clips")
 
 
-def _work_list(corpus: Corpus, recordings: DataFrame, media: DataFrame, model_name: str) -> DataFrame:
-    """The pending recordings with their files, whose ``location`` is null if there is none.
+def _work_list(corpus: Corpus, recordings: DataFrame, files: DataFrame, model_name: str) -> DataFrame:
+    """The pending recordings, with what is known of the file of each that ``has_file``.
 
-    A file in which the model found no word is left out until it changes. Contents that are held in a table are
-    read once, here, and put where each commit can read its own.
+    A file in which the model found no word is left out until it changes.
     """
     pending = recordings.where(F.col("old_clips") == 0).select("audio_id", F.col("source_file_path").alias("path"))
     wordless = clips_for_model(corpus.wordless_files.read(), model_name)
-    if not holds_content(media):
-        return pending.join(media.select(*_FILE), "path", "left").join(wordless, _FILE_VERSION, "left_anti")
-    pending = pending.join(media.select(*_FILE_VERSION), "path", "left").join(wordless, _FILE_VERSION, "left_anti")
-    return pending.join(as_files(select_files(media, pending.dropna())).drop("modified_at"), "path", "left")
+    found = pending.join(files.withColumn("has_file", F.lit(True)), "path", "left").fillna(False, "has_file")
+    return found.join(wordless, _FILE_VERSION, "left_anti")
 
 
 def _transcribe_and_commit(
-    corpus: Corpus, recordings: DataFrame, recognizer: Recognizer, languages: LanguageDetector, folder: ClipFolder
+    corpus: Corpus,
+    recordings: DataFrame,
+    media: DataFrame,
+    recognizer: Recognizer,
+    languages: LanguageDetector,
+    folder: ClipFolder,
 ) -> tuple[DataFrame, DataFrame]:
     """Returns the clips that were appended and the rows that were quarantined, both as stored."""
-    model_name, has_file = recognizer.model.name, F.col("location").isNotNull()
-    files = recordings.where(has_file).select(*_FILE).distinct()
+    model_name, has_file = recognizer.model.name, F.col("has_file")
+    wanted = recordings.where(has_file)
+    files = as_files(select_files(media, wanted)) if holds_content(media) else wanted.select(*_FILE).distinct()
     found = write_recognized(recognize(files, recognizer), folder, range_codec(recognizer.codec, files))
 
     reason = F.lit("missing").alias("problem"), F.format_string("recording %d has no file", "audio_id").alias("detail")
@@ -137,28 +152,27 @@ def transcribe_pending(
     name it, and a recording's rows appear together, so after a stop the same call does just what is left.
     Missing and unreadable files and failed segments are quarantined, and their recordings get no clips at all.
 
-    The files are committed in groups of about ``bytes_per_commit``, by default a gigabyte per core. That bounds
-    the work that a stop can lose, and the scratch data, which each commit frees.
+    Each wave of about ``bytes_per_commit`` as stored, by default a gigabyte per core, is committed before the
+    audio of the next is read. That bounds the work that a stop can lose, and the scratch data, which each commit
+    frees. Of a table of contents, the files that hold no pending recording are not read at all.
     """
-    spark, model_name = corpus.spark, recognizer.model.name
+    spark, model_name, media = corpus.spark, recognizer.model.name, with_origin(media)
 
     def find_work() -> tuple[DataFrame, DataFrame]:
         counted = materialize(_with_clip_counts(corpus, model_name), "recordings")
-        return counted, materialize(_work_list(corpus, counted, media, model_name), "pending")
+        return counted, materialize(_work_list(corpus, counted, media.drop("content"), model_name), "pending")
 
     detector, (recordings, pending) = concurrently(
         spark, lambda: languages or corpus_language_detector(corpus), find_work
     )
-    bytes_per_commit = bytes_per_commit or COMMIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    n_commits = max(math.ceil(pending.agg(total("n_bytes")).first()[0] / bytes_per_commit), 1)
     folder, commits = corpus.clip_folder(clip_codec), []
-    for number in range(n_commits):
+    for wave in plan_waves(pending, bytes_per_commit):
         with scratch_scope(spark):
-            share = pending.where(F.pmod(F.xxhash64("path"), F.lit(n_commits)) == number)
-            commits.append(_transcribe_and_commit(corpus, share, recognizer, detector, folder))
+            share = pending.where(wave), media.where(wave)
+            commits.append(_transcribe_and_commit(corpus, *share, recognizer, detector, folder))
 
     clips, quarantined = (reduce(DataFrame.union, parts) for parts in zip(*commits))
     by_path = quarantined.groupBy(F.col("source").alias("path")).agg(F.max("problem").alias("problem"))
-    problem = F.when(F.col("location").isNull(), "missing").otherwise(F.col("problem")).alias("problem")
+    problem = F.when(F.col("has_file"), F.col("problem")).otherwise("missing").alias("problem")
     problems = pending.join(by_path, "path", "left").select("audio_id", problem)
     return TranscriptionRun(recordings, clips, only_problems(problems))

@@ -9,11 +9,17 @@ from voxmill.models.ngrams import LanguageWeights, NgramModel
 from voxmill.models.packages import ModelRegistry
 from voxmill.operators.alignment import clip_word_rows
 from voxmill.operators.decoding import BeamSearch
-from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, score_speech
+from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer
 from voxmill.plans import build, publishing
-from voxmill.plans.transcription import recognize_files, transcribe_files, transcribe_pending, transcribe_with_version
+from voxmill.plans.transcription import (
+    recognize_files,
+    score_files,
+    transcribe_files,
+    transcribe_pending,
+    transcribe_with_version,
+)
 from voxmill.queries.common import BASE_MODEL, NEXT_MODEL, scratch_quarantine, stored_corpus, tone_model, wav_files
-from voxmill.scratch import materialize, scratch_location
+from voxmill.scratch import scratch_location
 from voxmill.session import concurrently
 from voxmill.sources.inputs import read_table
 from voxmill.sources.media_tree import restore_files
@@ -22,10 +28,8 @@ from voxmill.sources.text_files import write_lines
 
 def acoustic_emissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's score for every token at each step of every speech segment of the native recordings."""
-    scored = score_speech(wav_files(spark, sf_dir), Recognizer(tone_model(spark, sf_dir), convert=False))
-    segments = scratch_quarantine(spark).set_aside(materialize(scored, "emissions"), "score", position="segment_idx")
-    steps = segments.select(*FILE_SEGMENT_KEY, "first_step", F.posexplode("logits").alias("offset", "logits"))
-    return steps.select(*FILE_SEGMENT_KEY, (F.col("first_step") + F.col("offset")).alias("step"), "logits")
+    recognizer = Recognizer(tone_model(spark, sf_dir), convert=False)
+    return score_files(wav_files(spark, sf_dir), recognizer, scratch_quarantine(spark))
 
 
 def transcribe_recordings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -89,3 +89,13 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     location = scratch_location(spark, label)
     rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(literal_pattern(location))
+
+
+def materialize_in_turn(spark: SparkSession, parts: Iterable[Callable[[], DataFrame]], label: str) -> DataFrame:
+    """``materialize`` for rows that are made in one or more parts, each within a ``scratch_scope`` of its own."""
+    location = scratch_location(spark, label)
+    for number, make_part in enumerate(parts):
+        with scratch_scope(spark):
+            rows = make_part()
+            rows.write.parquet(f"{location}/{number}")
+    return spark.read.schema(rows.schema).parquet(literal_pattern(location), recursiveFileLookup=True)

@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 
 from voxmill.kernels.hysteresis import SplitRule
 from voxmill.kernels.resampling import native_blocks, native_length
-from voxmill.kernels.wav import NATIVE, PcmReader
-from voxmill.models.codecs import Codec, WavCodec
+from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
+from voxmill.models.codecs import ANY_WAV, Codec, WavCodec
 from voxmill.models.voice import VoiceDetector
 from voxmill.operators.audio import SAMPLES_PER_MS, open_audio, read_audio, read_file, speech_of, write_native
-from voxmill.operators.media import balance_files, select_files, task_count
+from voxmill.operators.media import balance_files, spread_by
 from voxmill.operators.problems import PROBLEM_FIELDS
-from voxmill.operators.rows import in_order
 from voxmill.scratch import materialize
-from voxmill.sources.media_tree import as_files
+from voxmill.sources.spans import SpanRouting, read_spans
 from voxmill.storage import FAN_OUT_LEVELS, fanned_out, task_filesystem, write_whole_file
 from voxmill.tasks import Record, expand_records, extended
 
-FILES_PER_TASK = 10_000
+# Ids come from the clips table. Only those that are plain names are taken for a place in the folder.
+_PLAIN_NAME = r"\A(?!.*\.\.)[\w-][\w.-]{0,200}\z"
 # A longer clip is not kept in memory between hashing and writing it, but read twice.
 _HELD_SAMPLES = 60 * NATIVE.rate
 
@@ -45,25 +45,70 @@ class ClipFolder:
     """
 
     location: str
-    codec: Codec = WavCodec()
+    codec: Codec = ANY_WAV
     levels: int = FAN_OUT_LEVELS
 
     def location_of(self, clip_id: str) -> str:
         return fanned_out(self.location, clip_id, self.levels)
 
-    def store(self, reader: PcmReader, first: int, stop: int) -> Record:
-        """Write a range of a recording unless it is there already, and return its ``clip_id`` and ``n_samples``."""
+    def store(self, reader: PcmReader, first: int, stop: int, only_as: str | None = None) -> Record:
+        """Write a range of a recording, and return its ``clip_id`` and ``n_samples``.
+
+        Nothing is written if the clip is there already, or if ``only_as`` is given and is not its id.
+        """
         n_samples = max(min(stop, native_length(reader)) - max(first, 0), 0)
         held, digest = list(native_blocks(reader, first, stop)) if n_samples <= _HELD_SAMPLES else [], hashlib.md5()
         for block in held or native_blocks(reader, first, stop):
             digest.update(block)
         clip_id = digest.hexdigest() + self.codec.extension
         filesystem, path = task_filesystem(self.location_of(clip_id))
-        if not filesystem.get_file_info(path).is_file:
+        if only_as in (None, clip_id) and not filesystem.get_file_info(path).is_file:
             blocks = held or native_blocks(reader, first, stop)
             write_whole_file(self.location_of(clip_id), self.codec.encode(blocks, n_samples))
         return {"clip_id": clip_id, "n_samples": n_samples}
 
+    def store_span(self, reader: PcmReader, span: Record, only_as: str | None = None) -> Record:
+        """``store`` from a ``start_time`` to an ``end_time``. An empty cut has no file and a null ``clip_id``."""
+        first, stop = max(sample_at(span["start_time"]), 0), sample_at(span["end_time"])
+        if first >= min(stop, native_length(reader)):
+            return {"clip_id": None, "n_samples": 0}
+        return self.store(reader, first, stop, only_as)
+
+    def locate(self, clips: DataFrame) -> DataFrame:
+        """The ``location`` at which each row's ``clip_id`` would be stored."""
+        parents = (F.substring("clip_id", 2 * level + 1, 2) for level in range(self.levels))
+        location = F.concat_ws("/", F.lit(self.location), *parents, "clip_id")
+        return clips.where(F.col("clip_id").rlike(_PLAIN_NAME)).select(location.alias("location"))
+
+    def _verify_file(self, reader: PcmReader, file: Record) -> list[Record]:
+        is_in_place = file["location"] == self.location_of(file["clip_id"])
+        if self.codec.is_lossless:
+            if reader.format != NATIVE:
+                raise UnusableAudio("the clip is not 16 kHz, mono and 16-bit", "not_native")
+            # A sound file that lies in the wrong folder is thereby also stored in the right one.
+            found = self.store(reader, 0, reader.n_samples, only_as=file["clip_id"])["clip_id"]
+            if found != file["clip_id"]:
+                raise UnusableAudio(f"the samples are those of {found}", "wrong_samples")
+        elif not is_in_place:
+            raise UnusableAudio("the file lies in the wrong folder", "misplaced")
+        moved = {} if is_in_place else {"problem": "misplaced", "detail": "the clip is now in its own folder"}
+        return [{"n_samples": reader.n_samples} | moved]
+
+    def verify(self, files: DataFrame) -> DataFrame:
+        """For listed files with their ``clip_id``, add the ``n_samples`` of a sound one, and any problem.
+
+        A file is sound if its samples hash to its name or, with a lossy codec, if it can be decoded. One for which
+        ``is_used`` is false is ``stray``, and is not opened.
+        """
+
+        def check(file: Record) -> Iterable[Record]:
+            if not file["is_used"]:
+                return [{"problem": "stray", "detail": "no clip has this name"}]
+            return read_file(file, self.codec, self._verify_file, file)
+
+        schema = extended(files.schema, f"n_samples bigint, {PROBLEM_FIELDS}")
+        return expand_records(spread_by(materialize(files, "clip-files"), "location"), check, schema)
+
     def with_lengths(self, clips: DataFrame) -> DataFrame:
         """Add the ``n_samples`` that the file of each stored row's ``clip_id`` holds. Many tasks share the files."""
 
@@ -71,14 +116,12 @@ class ClipFolder:
             with open_audio({"location": self.location_of(clip["clip_id"])}, self.codec) as reader:
                 return [{"n_samples": reader.n_samples}]
 
-        n_tasks = max(clips.sparkSession.sparkContext.defaultParallelism, clips.count() // FILES_PER_TASK)
-        schema = extended(clips.schema, "n_samples bigint")
-        return expand_records(clips.repartition(n_tasks, "clip_id"), measure, schema)
+        return expand_records(spread_by(clips, "clip_id"), measure, extended(clips.schema, "n_samples bigint"))
 
 
 def _measure(location: str) -> Record:
     digest, energy = hashlib.md5(), 0
-    with open_audio({"location": location}) as reader:
+    with open_audio({"location": location}, ANY_WAV) as reader:
         for block in native_blocks(reader, 0, reader.n_samples):
             digest.update(block)
             energy += int(np.square(np.frombuffer(block, "<i2"), dtype=np.int64).sum())
@@ -103,35 +146,23 @@ def write_spans(
     folder: ClipFolder,
     codec: Codec = WavCodec(),
     convert: bool = False,
-    spans_per_bundle: int = 500,
+    routing: SpanRouting = SpanRouting(),
 ) -> DataFrame:
     """Cut distinct (path, audio_source_id, start_time, end_time) spans out of their files and store them.
 
-    Neighbouring spans are bundled, and each bundle's task reads just its ranges of the file. So audio is
-    never shuffled, and a file with very many spans is shared among tasks. Files that are not native are
-    passed over unless ``convert`` is set. An empty cut has a null ``content_id`` and no file.
+    Files that are not native are passed over unless ``convert`` is set. An empty cut has a null ``content_id`` and
+    no file.
     """
 
     def cut(reader: PcmReader, bundle: list[Record]) -> Iterator[Record]:
         if convert or reader.format == NATIVE:
             for span in bundle:
-                first, stop = max(sample_at(span["start_time"]), 0), sample_at(span["end_time"])
-                clip = folder.store(reader, first, stop) if first < min(stop, native_length(reader)) else {}
-                yield span | {"n_samples": clip.get("n_samples", 0), "content_id": clip.get("clip_id")}
-
-    span = ["start_time", "end_time", "audio_source_id"]
-    at_hand = spans.join(media.select("path"), "path", "left_semi")
-    bundles = materialize(
-        in_order(at_hand, "path", *span)
-        .withColumn("bundle_no", F.floor(F.monotonically_increasing_id() / spans_per_bundle))
-        .groupBy("path", "bundle_no")
-        .agg(F.collect_list(F.struct(*span)).alias("bundle")),
-        "bundles",
-    )
-    files = as_files(select_files(media, bundles))
-    work = bundles.join(files, "path").repartition(task_count(files), "path", "bundle_no")
+                clip = folder.store_span(reader, span)
+                yield span | {"n_samples": clip["n_samples"], "content_id": clip["clip_id"]}
+
     fields = "audio_source_id bigint, start_time double, end_time double, n_samples bigint, content_id string"
-    return materialize(read_audio(work, cut, fields, codec, arguments=("bundle",)), "cuts")
+    wanted = spans.select("path", "audio_source_id", "start_time", "end_time")
+    return read_spans(wanted, media, cut, fields, codec, routing)
 
 
 def write_speech(

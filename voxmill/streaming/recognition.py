@@ -10,6 +10,7 @@ from voxmill.models.vocabulary import Vocabulary
 from voxmill.operators.alignment import best_hypotheses, pack_clips
 from voxmill.operators.decoding import SEGMENT_KEY
 from voxmill.operators.recognition import Recognizer
+from voxmill.operators.waves import ONE_WAVE
 from voxmill.plans.transcription import transcribe_files
 from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.tables import AppendTable, SnapshotTable
@@ -31,7 +32,8 @@ class MediaTranscripts(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.clips.has_batch(batch_id):
             return
-        clips = transcribe_files(batch, self.recognizer, self.quarantine, whole=True, batch=batch_id)
+        options = {"whole": True, "batch": batch_id, "wave_bytes": ONE_WAVE}
+        clips = transcribe_files(batch, self.recognizer, self.quarantine, **options)
         # The size limit of a file bounds this window.
         in_file = Window.partitionBy("path").orderBy("segment_idx", "clip_idx")
         numbered = clips.withColumn("clip_no", F.row_number().over(in_file) - 1)
