@@ -1,6 +1,7 @@
 """Manifest files on disk. The damaged lines are made up for the tests."""
 
 import csv
+import random
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,8 @@ from voxmill.plans.publishing import deduplicate_manifests, export_manifests, su
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.manifests import read_manifest, write_manifest
 from voxmill.sources.quarantine import Quarantine
-from voxmill.sources.text_files import read_lines
+from voxmill.sources.records import read_records
+from voxmill.sources.text_files import read_lines, scan_lines
 
 
 @pytest.fixture
@@ -127,7 +129,45 @@ def test_damaged_records_are_quarantined_also_where_fields_may_span_lines(spark,
     lines = [HEADER, manifest_line(transcript='"a\nb"'), "cut.wav\tshort", manifest_line(duration="1,5")]
     (tmp_path / "m.tsv").write_text("\n".join(lines))
     assert ("total", 1) in tuples(summarize_manifests(spark, [str(tmp_path / "m.tsv")], quarantine), "scope", "n_clips")
-    assert tuples(quarantine.read(), "position", "problem") == [(3, "wrong_field_count"), (4, "bad_duration")]
+    assert tuples(quarantine.read(), "position", "problem") == [(4, "wrong_field_count"), (5, "bad_duration")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_quoted_breaks(spark, tmp_path, quarantine, configure, monkeypatch, line_end):
+    monkeypatch.setattr("voxmill.sources.records.BLOCK_LINES", 8)
+    configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"})
+    # One text spans whole splits and blocks, and its lines look like headers and records.
+    chance, lookalike = random.Random(0), "\n".join([HEADER, *[manifest_line()] * 200, ""])
+    texts = [*AWKWARD_TEXTS, lookalike, *("".join(chance.choices('ab"\t\n\r', k=9)) for _ in range(300))]
+    rows = [[f"{n % 250}.wav", text, "", "", "1.5", "cy", *[""] * 7, text] for n, text in enumerate(texts)]
+    with (tmp_path / "m.tsv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, delimiter="\t", lineterminator=line_end).writerows([schemas.MANIFEST.names, *rows])
+    location = str(tmp_path / "m.tsv")
+
+    assert scan_lines(spark, [location]).select("place.split").distinct().count() > 10
+    expected = sorted((row[0], row[1], row[-1]) for row in rows)
+    assert tuples(read_manifest(spark, location), "clip_id", "transcript", "source_url") == expected
+    totals = summarize_manifests(spark, [location], quarantine).where("scope = 'total'")
+    assert tuples(totals, "n_clips", "seconds") == [(len(rows), 1.5 * len(rows))]
+    deduplicate_manifests(spark, [location], quarantine, str(tmp_path))
+    assert fields_on_disk(tmp_path / "m_deduplicated_inprogress.tsv") == rows[:250]
+    assert quarantine.read().isEmpty()
+
+
+@pytest.mark.parametrize("damaged", ["cut.wav\tshort", manifest_line(duration="soon")])
+def test_a_manifest_that_is_read_in_splits_must_be_well_formed_too(spark, tmp_path, small_splits, damaged):
+    (tmp_path / "m.tsv").write_text("\n".join([HEADER, *[manifest_line()] * 50, damaged]))
+    with pytest.raises(Exception, match="line 52 of .*m.tsv is not a record"):
+        read_manifest(spark, str(tmp_path / "m.tsv")).collect()
+
+
+def test_a_quote_that_is_not_closed_spoils_only_its_own_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("voxmill.sources.records.BLOCK_LINES", 2)
+    texts = ['a\t"stray', "b", 'c\t""', 'd\t"two\nlines"\t"and\n\nmore"']
+    texts += ['5" disk', '"stray', 'e\t"whole"', '"last', "f"]
+    (tmp_path / "m.tsv").write_text("\n".join(texts))
+    found = tuples(read_records(spark, [str(tmp_path / "m.tsv")]), "line_no", "line")
+    assert found == list(zip([1, 2, 3, 4, 8, 9, 10, 11, 12], texts))
 
 
 def test_importing_catalogs_new_recordings_and_stores_each_clip_once(spark, tmp_path):

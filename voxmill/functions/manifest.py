@@ -6,9 +6,12 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField
 
 from voxmill.schemas import MANIFEST
 
-# A quoted or a bare field and its tab, directly after the previous one. Possessive quantifiers keep long
-# fields from overflowing the stack.
-_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^\t]*+)\t'
+# Possessive quantifiers keep long fields from overflowing the stack.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^\t]*+)'
+_LEADING_FIELDS = rf"\A(?:{_WHOLE_FIELD}\t)*+"
+# A quoted or a bare field and its tab, directly after the previous one.
+_FIELD = rf"\G({_WHOLE_FIELD})\t"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TRUE_FLAGS = ("1", "1.0")
 _FALSE_FLAGS = ("0", "0.0")
@@ -27,6 +30,22 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def quote_marks(line: Column) -> Column:
+    """What a line does to quoted fields that span lines, or null if it has no quote.
+
+    It ``opens`` one if it ends inside quotes when it starts a record. When it starts inside quotes, it ``stays_open``,
+    or ``closes`` the record, or does neither, as it cannot be that field's continuation.
+    """
+    ends_open, ends_whole = (rf"{_LEADING_FIELDS}{last}\z" for last in (_OPEN_FIELD, _WHOLE_FIELD))
+    continuing = F.concat(F.lit('"'), line)
+    marks = F.struct(
+        line.rlike(ends_open).alias("opens"),
+        continuing.rlike(ends_open).alias("stays_open"),
+        continuing.rlike(ends_whole).alias("closes"),
+    )
+    return F.when(line.contains('"'), marks)
+
+
 def holds_no_record(fields: Column) -> Column:
     """True for empty lines and headers."""
     return fields.eqNullSafe(F.lit([""])) | fields.eqNullSafe(F.lit(MANIFEST.names))

@@ -13,7 +13,6 @@ from voxmill.plans.publishing import set_lines_aside
 from voxmill.scratch import materialize
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.manifests import scan_manifests
-from voxmill.sources.text_files import number_lines
 
 _CLIP_KEY = ["clip_id", "start_time", "end_time"]
 _READING_ORDER = ["file_path", "line_no"]
@@ -26,7 +25,7 @@ def _complete_records(corpus: Corpus, patterns: Sequence[str], by_line: bool) ->
         "problem": F.when(is_incomplete, "incomplete").otherwise(F.col("problem")),
         "detail": F.when(is_incomplete, F.concat(F.lit("the record has no "), lacking)).otherwise(F.col("detail")),
     }
-    lines = number_lines(scan_manifests(corpus.spark, patterns, by_line)).withColumns(reason)
+    lines = scan_manifests(corpus.spark, patterns, by_line).withColumns(reason)
     records = set_lines_aside(lines, corpus.quarantine).where(F.col("is_record") & ~is_incomplete)
     return records.select(*_READING_ORDER, *schemas.MANIFEST.names)
 

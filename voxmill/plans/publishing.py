@@ -14,9 +14,15 @@ from voxmill.operators.rows import first_per_key
 from voxmill.scratch import cached
 from voxmill.session import concurrently
 from voxmill.sources.corpus import Corpus, model_file_stem
-from voxmill.sources.manifests import read_manifest, scan_manifests, write_manifest, write_manifests
+from voxmill.sources.manifests import (
+    parse_manifest_lines,
+    read_manifest,
+    scan_manifests,
+    write_manifest,
+    write_manifests,
+)
 from voxmill.sources.quarantine import Quarantine
-from voxmill.sources.text_files import number_lines
+from voxmill.sources.text_files import number_lines, scan_lines
 
 DEDUPLICATED_SUFFIX = "_deduplicated_inprogress"
 
@@ -54,6 +60,7 @@ def publish(
     corpus: Corpus, model_name: str, bar: QualityBar = QualityBar(), languages: Sequence[str] = REPORT_LANGUAGES
 ) -> DataFrame:
     """Replace a model's manifests and its hours report, from one state of the store. Returns the report."""
+    corpus.publications.note(model_name, bar)
     clips, catalog = clips_for_model(corpus.clips.read(), model_name), corpus.catalog.read()
     manifest = clip_manifest(clips, catalog)
     with cached(good_clips(manifest, bar)) as good:
@@ -65,6 +72,14 @@ def publish(
     return report
 
 
+def republish(corpus: Corpus, model_name: str, bar: QualityBar = QualityBar()) -> DataFrame:
+    """After stored rows have changed, ``publish`` one model, and again whatever else the corpus has published."""
+    for other_model, other_bar in corpus.publications.read():
+        if (model_file_stem(other_model), other_bar.language) != (model_file_stem(model_name), bar.language):
+            publish(corpus, other_model, other_bar)
+    return publish(corpus, model_name, bar)
+
+
 def export_query(corpus: Corpus, sql: str, parameters: Mapping[str, Any] | list | None, location: str) -> DataFrame:
     """Save the answer to a user's query over the corpus as a manifest, and return it as read back."""
     answer = corpus.query(sql, parameters)
@@ -83,20 +98,11 @@ def set_lines_aside(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     return lines
 
 
-def summarize_manifests(
-    spark: SparkSession,
-    patterns: Sequence[str],
-    quarantine: Quarantine,
-    languages: Sequence[str] = REPORT_LANGUAGES,
-    by_line: bool = False,
-) -> DataFrame:
-    """The clips and duration of each manifest, in total and per language, read as ``scan_manifests`` reads.
-
-    The one pass over the files totals each input split, and keeps only the invalid lines, for the quarantine.
-    """
+def _totals_by_line(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """In one pass, the ``n_records`` and ``duration`` of each input split and language, and the invalid lines."""
     rejected_row = F.when(F.col("problem").isNotNull(), F.col("place.row"))
     totals = (
-        scan_manifests(spark, patterns, by_line)
+        parse_manifest_lines(scan_lines(spark, patterns))
         .groupBy("file_path", "place.split", "language", "problem", "detail", rejected_row.alias("rejected"))
         .agg(
             F.min("place.row").alias("row"),
@@ -105,9 +111,25 @@ def summarize_manifests(
             F.sum("duration").alias("duration"),
         )
     )
-    placed = totals.withColumn("place", F.struct("split", "row")).drop("split", "row", "rejected")
-    numbered = set_lines_aside(number_lines(placed, "n_rows"), quarantine)
-    return duration_summary(numbered, languages, by=["file_path"], n_clips=F.col("n_records"))
+    return number_lines(totals.withColumn("place", F.struct("split", "row")).drop("split", "row", "rejected"), "n_rows")
+
+
+def summarize_manifests(
+    spark: SparkSession,
+    patterns: Sequence[str],
+    quarantine: Quarantine,
+    languages: Sequence[str] = REPORT_LANGUAGES,
+    by_line: bool = False,
+) -> DataFrame:
+    """The clips and duration of each manifest, in total and per language, read as ``scan_manifests`` reads.
+
+    Invalid lines go to the quarantine.
+    """
+    if by_line:
+        rows = _totals_by_line(spark, patterns)
+    else:
+        rows = scan_manifests(spark, patterns).withColumn("n_records", F.col("is_record").cast("long"))
+    return duration_summary(set_lines_aside(rows, quarantine), languages, by=["file_path"], n_clips=F.col("n_records"))
 
 
 def deduplicate_manifests(
@@ -118,7 +140,7 @@ def deduplicate_manifests(
     The manifests are read as ``scan_manifests`` reads, and invalid lines are quarantined. Returns each
     manifest's ``file_path`` and the ``target`` written for it.
     """
-    lines = set_lines_aside(number_lines(scan_manifests(spark, patterns, by_line)), quarantine)
+    lines = set_lines_aside(scan_manifests(spark, patterns, by_line), quarantine)
     target = deduplicated_path("file_path")
     records = lines.where("is_record").select("file_path", "line_no", *schemas.MANIFEST.names)
     firsts = first_per_key(records, ["file_path", "clip_id"], ["line_no"]).withColumn("target", target)

@@ -9,6 +9,8 @@
     dataset/*.tsv            the manifests of each model
     tables/                  the catalog, clips, wordless files, quarantine, download plan and reports
     models/language/         the language detector
+    publications/            which models were published, and with which quality bars
+    _set_aside/              withdrawn downloads and audio, and clip files that were stray or damaged
 """
 
 import json
@@ -20,11 +22,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from voxmill import schemas
-from voxmill.models.codecs import Codec, WavCodec
+from voxmill.models.codecs import ANY_WAV, Codec
 from voxmill.operators.clips import clip_records
 from voxmill.sources.audio_files import ClipFolder
 from voxmill.sources.catalog_table import CatalogTable
 from voxmill.sources.media_tree import list_files
+from voxmill.sources.publications import Publications
 from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.tables import AppendTable, SnapshotTable
 from voxmill.storage import FAN_OUT_LEVELS, UNFINISHED_FOLDER, Storage, split_location, unique_name
@@ -68,6 +71,7 @@ class Corpus:
         self.download_plan = SnapshotTable(spark, f"{tables}/download_plan", schemas.DOWNLOAD_PLAN)
         self.quarantine = Quarantine(spark, f"{tables}/quarantine")
         self.language_model = SnapshotTable(spark, f"{self.root}/models/language", schemas.LANGUAGE_FEATURES)
+        self.publications = Publications(spark, f"{self.root}/publications")
         self._adoption_note = f"{tables}/adopted_from.txt"
         if storage.exists(self._adoption_note):
             self._build_on(storage.read_bytes(self._adoption_note).decode())
@@ -80,7 +84,7 @@ class Corpus:
         location = f"{self.root}/tables/hours_report/{model_file_stem(model_name)}"
         return SnapshotTable(self.spark, location, schemas.HOURS_REPORT)
 
-    def clip_folder(self, codec: Codec = WavCodec()) -> ClipFolder:
+    def clip_folder(self, codec: Codec = ANY_WAV) -> ClipFolder:
         """The folder of clips. Its layout is saved at the first use, so that a clip's place never changes."""
         storage, location = Storage(self.spark), f"{self.root}/settings.json"
         if not storage.exists(location):
@@ -91,6 +95,10 @@ class Corpus:
             storage.rename(unfinished, location)
         return ClipFolder(self._clip_location, codec, json.loads(storage.read_bytes(location))["clip_folder_levels"])
 
+    def set_aside_folder(self, reason: str) -> str:
+        """A new place for files that leave the corpus. They stay there until its owner deals with them."""
+        return f"{self.root}/_set_aside/{unique_name(reason)}"
+
     def create(self) -> "Corpus":
         """Make the folders and tables that are missing."""
         storage = Storage(self.spark)

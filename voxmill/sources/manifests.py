@@ -5,6 +5,7 @@ a folder of part files, each with the header. One that it replaces moves to ``_r
 """
 
 import posixpath
+import re
 from collections.abc import Sequence
 
 from pyarrow import fs as arrow_fs
@@ -15,7 +16,9 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from voxmill.functions.manifest import holds_no_record, record_problem, split_fields, typed_field
 from voxmill.operators.rows import in_order, with_computed
 from voxmill.schemas import MANIFEST
-from voxmill.sources.text_files import row_place, scan_lines, source_file
+from voxmill.scratch import materialize
+from voxmill.sources.records import read_records
+from voxmill.sources.text_files import number_lines, scan_lines, source_file
 from voxmill.storage import (
     REPLACED_FOLDER,
     UNFINISHED_FOLDER,
@@ -102,11 +105,32 @@ def write_manifests(records: DataFrame, targets: DataFrame, order: str, staging_
     run_for_effect(targets.select("target", "has_records", F.md5("target").alias("key")), publish)
 
 
+def _any_exceeds_a_split(spark: SparkSession, patterns: Sequence[str]) -> bool:
+    size = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower())
+    split_bytes = int(size[1]) * 1024 ** ["", *"kmgtp"].index(size[2])
+    return not spark.read.format("binaryFile").load(list(patterns)).where(F.col("length") > split_bytes).isEmpty()
+
+
+def _read_in_splits(spark: SparkSession, patterns: Sequence[str], schema: StructType) -> DataFrame:
+    records = read_records(spark, patterns, skip_headers=True).where(F.col("line") != "")
+    texts = [F.get("fields", position) for position in range(len(schema))]
+    values = [typed_field(text, field) for text, field in zip(texts, schema)]
+    is_bad = ~F.array_size("fields").eqNullSafe(len(schema))
+    error = F.raise_error(F.format_string("line %d of %s is not a record", "line_no", "file_path"))
+    checked = (
+        F.when(is_bad | ((text != "") & value.isNull()), error).otherwise(value).alias(field.name)
+        for text, value, field in zip(texts, values, schema)
+    )
+    return with_computed(records, fields=split_fields(F.col("line"))).select("file_path", *checked)
+
+
 def read_manifests(spark: SparkSession, patterns: Sequence[str], schema: StructType = MANIFEST) -> DataFrame:
     """Read well-formed manifests, whose quoted fields may span lines, adding each record's ``file_path``.
 
-    Such files cannot be split, so a task reads a whole part file. ``scan_manifests`` can split them.
+    Files larger than an input split are shared among tasks. If there is none, each is simply read by one task.
     """
+    if _any_exceeds_a_split(spark, patterns):
+        return _read_in_splits(spark, patterns, schema)
     flags = _flags(schema)
     stored = StructType([StructField(field.name, StringType()) if field in flags else field for field in schema])
     rows = spark.read.schema(stored).options(**_READING).csv(list(patterns))
@@ -119,13 +143,17 @@ def read_manifest(spark: SparkSession, location: str, schema: StructType = MANIF
     return read_manifests(spark, [literal_pattern(location)], schema).drop("file_path")
 
 
-def _checked(split: DataFrame) -> DataFrame:
-    """Replace ``fields`` and ``line`` by ``is_record``, the typed fields, and a ``problem`` with its ``detail``."""
-    fields = F.col("fields")
+def parse_manifest_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line``, which is all of a record, by ``is_record``, the typed fields, ``problem`` and ``detail``.
+
+    Headers and empty lines are neither records nor problems. The fields are null in rows that are not records, and
+    the detail of a problem is the line.
+    """
+    fields, split = F.col("fields"), with_computed(lines, fields=split_fields(F.col("line")))
     checked = with_computed(split, is_skipped=holds_no_record(fields), fault=record_problem(fields))
     is_record, is_problem = F.col("fault").isNull(), F.col("fault").isNotNull() & ~F.col("is_skipped")
     return checked.select(
-        *(name for name in split.columns if name not in ("line", "fields")),
+        *(name for name in lines.columns if name != "line"),
         is_record.alias("is_record"),
         *(typed_field(F.when(is_record, F.get(fields, position)), field) for position, field in enumerate(MANIFEST)),
         F.when(is_problem, F.col("fault")).alias("problem"),
@@ -133,28 +161,12 @@ def _checked(split: DataFrame) -> DataFrame:
     )
 
 
-def parse_manifest_lines(lines: DataFrame) -> DataFrame:
-    """Replace each ``line`` by ``is_record``, the typed fields, and a ``problem`` with the line as ``detail``.
-
-    A record never spans lines here, so damage spoils only its own line. Headers and empty lines are
-    neither records nor problems. The fields are null in rows that are not records.
-    """
-    return _checked(with_computed(lines, fields=split_fields(F.col("line"))))
-
-
 def scan_manifests(spark: SparkSession, patterns: Sequence[str], by_line: bool = False) -> DataFrame:
-    """Read and check manifests as ``parse_manifest_lines`` does, with each row's ``file_path`` and ``place``.
+    """Read and check manifests now, as ``parse_manifest_lines`` does, with each row's ``file_path`` and ``line_no``.
 
-    Quoted fields may span lines, as they do in this library's exports; a record then counts as one line, and a
-    task reads a whole part file. ``by_line`` is for manifests from elsewhere: it splits large files among tasks
-    and confines an open quote to its own line.
+    Large files are shared among tasks. Quoted fields may span lines, as they do in this library's exports, unless
+    ``by_line`` says that no record does; then two stray quotes can never join the lines between them.
     """
     if by_line:
-        return parse_manifest_lines(scan_lines(spark, patterns))
-    texts = StructType([StructField(name, StringType()) for name in (*MANIFEST.names, "damaged")])
-    options = _READING | {"header": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "damaged"}
-    rows = spark.read.schema(texts).options(**options).csv(list(patterns))
-    values = F.array(*(F.coalesce(name, F.lit("")) for name in MANIFEST.names))
-    fields = F.nvl2("damaged", F.array("damaged"), values).alias("fields")
-    line = F.coalesce("damaged", F.array_join(values, "\t")).alias("line")
-    return _checked(rows.select(source_file().alias("file_path"), row_place(), fields, line))
+        return number_lines(parse_manifest_lines(scan_lines(spark, patterns)))
+    return materialize(parse_manifest_lines(read_records(spark, patterns)), "records")

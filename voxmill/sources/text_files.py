@@ -23,15 +23,22 @@ def row_place() -> Column:
     return F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row")).alias("place")
 
 
-def scan_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    """The ``file_path`` and ``line`` of text files, and their ``place`` for ``number_lines``.
+def without_carriage_return(line: str) -> Column:
+    return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
+
 
-    A large file is split among tasks. Lines end with LF or CRLF.
+def scan_raw_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """The ``file_path`` and ``line`` of text files, up to each line feed, and their ``place`` for ``number_lines``.
+
+    A large file is split among tasks.
     """
-    line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
-    return spark.read.text(list(patterns), lineSep="\n").select(
-        source_file().alias("file_path"), row_place(), line.alias("line")
-    )
+    lines = spark.read.text(list(patterns), lineSep="\n")
+    return lines.select(source_file().alias("file_path"), row_place(), F.col("value").alias("line"))
+
+
+def scan_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """``scan_raw_lines`` for lines that end with LF or CRLF."""
+    return scan_raw_lines(spark, patterns).withColumn("line", without_carriage_return("line"))
 
 
 def number_lines(scanned: DataFrame, n_lines: str | None = None) -> DataFrame:

@@ -69,6 +69,11 @@ class Storage:
         filesystem, path = self._open(location)
         return filesystem.exists(path)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The locations that match a pattern, in sorted order. They must be few."""
+        filesystem, path = self._open(pattern)
+        return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
+
     def last_match(self, pattern: str) -> str | None:
         """The last name, in sorted order, that matches a pattern."""
         filesystem, path = self._open(pattern)
