@@ -153,17 +153,19 @@ def test_sqlite_tables_are_read_in_ranges_with_their_types(spark, tmp_path):
     assert read("archive_lines").isEmpty()
 
 
-@pytest.mark.parametrize("n_renames", [0, 1, 2, 3])
-def test_a_rewrite_that_is_stopped_anywhere_leaves_the_old_or_the_new_rows(spark, tmp_path, monkeypatch, n_renames):
+@pytest.mark.parametrize("n_renames", range(9))
+def test_a_revision_that_is_stopped_anywhere_leaves_the_old_or_the_new_rows(spark, tmp_path, monkeypatch, n_renames):
     frame(spark, [clip(1)], schemas.CLIPS).write.parquet(str(tmp_path / "base"))
     table = AppendTable(spark, str(tmp_path / "clips"), schemas.CLIPS, str(tmp_path / "base"), ["model_name"])
-    table.append(frame(spark, [clip(2)], schemas.CLIPS))
+    table.append(frame(spark, [clip(2), clip(9, model_name="100% [odd] a+b")], schemas.CLIPS))
     renames = [Storage.rename] * n_renames
     with monkeypatch.context() as patch, suppress(IndexError):
         patch.setattr(Storage, "rename", lambda *arguments: renames.pop()(*arguments))
-        table.rewrite(table.read().withColumn("language", F.lit("en")))
-
-    language = "en" if n_renames else "cy"
-    assert tuples(table.read(), "audio_source_id", "language") == [(1, language), (2, language)]
-    table.append(frame(spark, [clip(3)], schemas.CLIPS))
-    assert tuples(table.read(), "audio_source_id", "language") == [(1, language), (2, language), (3, "cy")]
+        in_english = {"language": F.lit("en")}
+        table.revise(table.read_by_file(), lambda rows: rows.where("audio_source_id < 9").withColumns(in_english))
+        assert n_renames == 8
+
+    expected = [(1, "en"), (2, "en")] if n_renames >= 2 else [(1, "cy"), (2, "cy"), (9, "cy")]
+    assert tuples(table.read(), "audio_source_id", "language") == expected
+    table.append(frame(spark, [clip(10)], schemas.CLIPS))
+    assert tuples(table.read(), "audio_source_id", "language") == [*expected, (10, "cy")]

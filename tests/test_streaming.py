@@ -1,6 +1,7 @@
 """Streaming jobs fed in several deliveries, with a restart after each and a crash that replays a batch."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,7 +18,9 @@ from tests.support import (
     arrow_table,
     beam,
     clip,
+    corpus_with_history,
     decoded,
+    file_states,
     frame,
     recording,
     speech,
@@ -27,9 +30,11 @@ from tests.support import (
 )
 from voxmill import schemas
 from voxmill.operators.recognition import Recognizer
+from voxmill.plans.languages import retag_corpus
 from voxmill.sources.corpus import Corpus
+from voxmill.sources.history import RecordingHistory
 from voxmill.sources.inputs import stream_files
-from voxmill.sources.tables import AppendTable, SnapshotTable
+from voxmill.sources.tables import KEPT_VERSIONS, SnapshotTable, Table
 from voxmill.streaming.dataset import GoodClips, LanguageHours
 from voxmill.streaming.ingest import CatalogUpdates, DownloadQueue
 from voxmill.streaming.recognition import DecodedClips, DecodingThroughput, MediaTranscripts
@@ -112,6 +117,7 @@ def test_each_file_is_transcribed_once(spark, folder, deliver):
 @pytest.mark.parametrize("memory", [{}, {"recent_frames": 0, "idle_batches": 1}], ids=["recent", "history"])
 def test_late_frames_revise_segments_and_punctual_ones_only_add(spark, folder, deliver, memory):
     job, rows = SpeechSegments(spark, folder, block_words=2, **memory), voice_frames()
+    job.words, job.changes = (replace(history, fan_in=2) for history in (job.words, job.changes))
     late, punctual = rows[: len(rows) // 10], rows[len(rows) // 10 :]
     deliveries = [[row for row in punctual if (row["frame_idx"] < 1500) == early] for early in (True, False)]
     seen = []
@@ -224,7 +230,7 @@ def test_a_batch_reads_no_more_as_the_history_grows(spark, folder, tmp_path, cat
         pq.write_table(arrow_table(rows, schema), tmp_path / "inbox" / f"{number}.parquet")
         os.utime(tmp_path / "inbox" / f"{number}.parquet", (NOON.timestamp() + number,) * 2)
 
-    store, scan, read = job.store, AppendTable._scan, []
+    store, scan, read = job.store, Table._scan, []
 
     def noting_scan(table, location, columns):
         read[-1] += Path(location.removeprefix("file:")).rglob("part-*.parquet")
@@ -232,8 +238,8 @@ def test_a_batch_reads_no_more_as_the_history_grows(spark, folder, tmp_path, cat
 
     with monkeypatch.context() as patch:
         patch.setattr(job, "store", lambda *batch: read.append([]) or store(*batch))
-        for kind in AppendTable, SnapshotTable:
-            patch.setattr(kind, "_scan", noting_scan)
+        patch.setattr(Table, "_scan", noting_scan)
+        patch.delattr(RecordingHistory, "before")
         one_by_one = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
         job.start(one_by_one, interval=None).awaitTermination()
 
@@ -251,3 +257,53 @@ def test_compacting_the_catalog_changes_no_row(spark, tmp_path, deliver):
         assert rows[: len(earlier)] == earlier
     assert tuples(after, "source_id", "source_channel") == [("a", "2"), ("b", "1"), ("c", "1"), ("d", "2")]
     assert len({row[0] for row in rows}) == 4 and corpus.catalog.version() > 0
+
+
+def test_retagging_touches_only_its_files_and_no_stream_counts_a_clip_twice(spark, tmp_path):
+    corpus = corpus_with_history(spark, tmp_path / "corpus", [recording(1)])
+
+    def append(language: str | None, batch: str) -> None:
+        corpus.clips.append(frame(spark, [clip(1, transcript="cd cd", language=language)], schemas.CLIPS), batch)
+
+    def counted(name: str) -> list[tuple]:
+        job = LanguageHours(spark, str(tmp_path / name), corpus.catalog.read)
+        return tuples(job.catch_up(corpus.clips.stream()), "language", "n_clips")
+
+    append("en", "tagged")
+    append(None, "seen")
+    assert counted("follower") == [(None, 1), ("en", 1)]
+    append(None, "unseen")
+    before = file_states(tmp_path / "corpus/tables/clips")
+    retag_corpus(corpus, "lab/asr-base")
+
+    after = file_states(tmp_path / "corpus/tables/clips")
+    assert after.keys() == before.keys()
+    assert {file.parent.parent.name for file in after if after[file] != before[file]} == {"batch=seen", "batch=unseen"}
+    assert counted("follower") == [(None, 1), ("en", 2)]
+    assert counted("newcomer") == [("en", 3)]
+
+
+def test_a_history_stays_in_few_folders_and_a_look_back_opens_one_bucket(spark, tmp_path):
+    history = RecordingHistory(spark, str(tmp_path), schemas.VOICE_WORDS, n_buckets=4, fan_in=3)
+    rows, n_live = [], []
+    for batch_id in range(12):
+        batch = [(audio_id, batch_id, 1, 1) for audio_id in range(10)] * (batch_id != 4)
+        for _ in range(2):
+            history.append(frame(spark, batch, schemas.VOICE_WORDS), batch_id)
+        rows += batch
+        n_live.append(len(list(tmp_path.glob("run-*"))))
+    assert n_live == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4]
+    assert tuples(history.read()) == sorted(rows)
+
+    for batch_id in 11, 12:
+        earlier = history.before(batch_id, frame(spark, [(7,)], "audio_id bigint"))
+        assert tuples(earlier) == [row for row in rows if row[0] == 7 and row[1] < batch_id]
+        assert len({Path(file).parent.name for file in earlier.inputFiles()}) == 1
+
+
+def test_a_stream_retires_its_old_versions(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), schemas.CLIP_IDS)
+    for batch_id in [*range(KEPT_VERSIONS + 3), KEPT_VERSIONS + 2]:
+        table.advance(frame(spark, [(str(batch_id),)], schemas.CLIP_IDS), batch_id)
+    assert len(list(tmp_path.glob("version=*"))) == KEPT_VERSIONS
+    assert tuples(table.read()) == [(str(KEPT_VERSIONS + 2),)]

@@ -12,7 +12,7 @@ from voxmill.operators.language import (
     language_examples,
     tag_missing_languages,
 )
-from voxmill.plans.publishing import publish
+from voxmill.plans.publishing import republish
 from voxmill.sources.corpus import Corpus
 from voxmill.sources.tables import SnapshotTable
 
@@ -37,12 +37,14 @@ def corpus_language_detector(corpus: Corpus) -> LanguageDetector:
 
 
 def retag_corpus(corpus: Corpus, model_name: str, bar: QualityBar = QualityBar()) -> DataFrame:
-    """Tag the stored clips of all models whose language is missing or undetermined, and publish one model again.
+    """Tag the stored clips of all models whose language is missing or undetermined, and publish again.
 
-    No audio is read, and nothing else changes. A stop leaves the old or the new clips table. Returns the hours.
+    No audio is read, and only the files of the clips table that hold such clips are written. A stop leaves the old
+    or the new table. A stream that follows the table does not see a clip again, so it keeps the language under which
+    it has counted it. Returns the model's hours.
     """
     corpus.clips.settle()
-    clips, detector = corpus.clips.read(), corpus_language_detector(corpus)
-    if not clips.where(lacks_language(undetermined=True)).isEmpty():
-        corpus.clips.rewrite(tag_missing_languages(clips, detector, undetermined=True).drop("newly_tagged"))
-    return publish(corpus, model_name, bar)
+    detector = corpus_language_detector(corpus)
+    untagged = corpus.clips.read_by_file().where(lacks_language(undetermined=True))
+    corpus.clips.revise(untagged, lambda clips: tag_missing_languages(clips, detector, undetermined=True))
+    return republish(corpus, model_name, bar)

@@ -4,19 +4,29 @@ Spark writes each change into a hidden folder, and one rename publishes it. This
 renames folders atomically, as streaming checkpoints do, and one writer per table. Nothing is deleted.
 """
 
+import hashlib
+import io
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from voxmill.sources.inputs import stream_files
 from voxmill.storage import REPLACED_FOLDER, UNFINISHED_FOLDER, Storage, literal_pattern, unique_name
 
-_REWRITTEN_BATCH = "rewritten"
+# Stands for all files of a table's base, and names the batch that takes their place once any of their rows changes.
+_ADOPTED = "adopted"
+# The versions that a stream leaves in place, so that readers have that many batches' time to use one.
+KEPT_VERSIONS = 8
+_RETIRED_PER_FOLDER = 10_000
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -33,7 +43,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Table:
+class Table:
     spark: SparkSession
     location: str
     schema: StructType
@@ -48,68 +58,86 @@ class _Table:
         rows.write.partitionBy(*partition_by).parquet(unfinished)
         Storage(self.spark).rename(unfinished, folder)
 
+    def _retire(self, folder: str, number: int) -> None:
+        """Move a numbered folder that is no longer read, if it is still there, to ``_replaced``."""
+        storage, shelf = Storage(self.spark), f"{self.location}/{REPLACED_FOLDER}/{number // _RETIRED_PER_FOLDER}"
+        if storage.exists(folder):
+            storage.rename(folder, f"{shelf}/{posixpath.basename(folder)}")
+
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_pattern(folder))
 
 
 @dataclass(frozen=True)
-class AppendTable(_Table):
-    """A table that grows by batches. Any Parquet reader can read its folder."""
+class AppendTable(Table):
+    """A table that grows by batches, and whose rows can be revised file by file. Any Parquet reader can read it."""
 
     partition_by: Sequence[str] = ()
 
     def _batch_folder(self, batch: str | int) -> str:
         return f"{self.location}/batch={batch}"
 
+    @property
+    def _file_schema(self) -> StructType:
+        return StructType([field for field in self.schema if field.name not in self.partition_by])
+
     @property
     def _stored_schema(self) -> StructType:
         """The columns in the files, then those in the folder names."""
-        in_files = [field for field in self.schema if field.name not in self.partition_by]
         in_names = [StructField("batch", StringType()), *(self.schema[name] for name in self.partition_by)]
-        return StructType(in_files + in_names)
+        return StructType([*self._file_schema, *in_names])
 
-    def _own_columns(self, stored: DataFrame) -> DataFrame:
+    @property
+    def _depth(self) -> int:
+        """How many names lead from the table's folder to a file. Joined and percent-encoded, they identify it."""
+        return len(self.partition_by) + 2
+
+    def _own_columns(self, stored: DataFrame, *more: str) -> DataFrame:
         # A folder name cannot hold the empty string, which therefore comes back as null.
-        return stored.selectExpr(*self.schema.names).fillna("", list(self.partition_by))
+        return stored.selectExpr(*self.schema.names, *more).fillna("", list(self.partition_by))
 
-    def _rows(self, folder: str) -> DataFrame:
-        return self._own_columns(self._scan(folder, self._stored_schema))
+    def _rows_by_file(self, folder: str) -> DataFrame:
+        file = f"substring_index(_metadata.file_path, '/', -{self._depth}) AS file"
+        return self._own_columns(self._scan(folder, self._stored_schema), file)
 
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream, from the first batch on."""
-        return self._own_columns(stream_files(self.spark, literal_pattern(self.location), self._stored_schema))
+    def _beside(self, folder: str, name: str) -> str:
+        return f"{posixpath.dirname(self.location)}/{folder}/{name}"
 
     @property
-    def _successor(self) -> str:
-        """Where a complete rewrite waits to take the table's place. While it is there, it is the table."""
-        parent, name = posixpath.split(self.location)
-        return f"{parent}/_next/{name}"
+    def _revision(self) -> str:
+        """Where the files of a complete revision wait to take their places. While they are there, they count."""
+        return self._beside("_next", posixpath.basename(self.location))
 
-    def _current_folder(self) -> str:
-        return self._successor if Storage(self.spark).exists(self._successor) else self.location
+    def _waiting_files(self) -> list[str]:
+        locations = self._scan(self._revision, self._stored_schema).inputFiles()
+        return ["/".join(location.split("/")[-self._depth :]) for location in locations]
 
-    def settle(self) -> None:
-        """Finish a rewrite that was stopped after it became the table."""
-        storage, (parent, name) = Storage(self.spark), posixpath.split(self.location)
-        if storage.exists(self._successor):
-            if storage.exists(self.location):
-                storage.rename(self.location, f"{parent}/{REPLACED_FOLDER}/{unique_name(name)}")
-            storage.rename(self._successor, self.location)
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream, from the first batch on. Each comes once, as it is when it is reached."""
+        stored = stream_files(self.spark, literal_pattern(self.location), self._stored_schema)
+        return self._own_columns(stored.where(F.col("batch") != _ADOPTED))
+
+    def read_by_file(self) -> DataFrame:
+        """``read`` with the ``file`` that holds each row."""
+        storage, parts = Storage(self.spark), []
+        if storage.exists(self.location):
+            parts.append(self._rows_by_file(self.location))
+        if storage.exists(self._revision):
+            parts = [rows.where(~F.col("file").isin(self._waiting_files())) for rows in parts]
+            parts.append(self._rows_by_file(self._revision))
+        if not parts or (self.base and not self.has_batch(_ADOPTED)):
+            parts.insert(0, self._initial_rows().withColumn("file", F.lit(_ADOPTED)))
+        return reduce(DataFrame.unionByName, parts)
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later batches do not change this DataFrame."""
-        folder = self._current_folder()
-        if not Storage(self.spark).exists(folder):
-            return self._initial_rows()
-        if self.base and not self.has_batch(_REWRITTEN_BATCH):
-            return self._initial_rows().unionByName(self._rows(folder))
-        return self._rows(folder)
+        """The rows as they are now. Later batches do not change this DataFrame, but it does not outlive a revision."""
+        return self.read_by_file().drop("file")
 
     def has_batch(self, batch: str | int) -> bool:
-        return Storage(self.spark).exists(f"{self._current_folder()}/batch={batch}")
+        return any(Storage(self.spark).exists(f"{folder}/batch={batch}") for folder in (self.location, self._revision))
 
     def read_batch(self, batch: str | int) -> DataFrame:
-        return self._rows(self._batch_folder(batch))
+        return self._own_columns(self._scan(self._batch_folder(batch), self._stored_schema))
 
     def append(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
         """Add rows by column name, and return them as stored. A named batch is only ever added once."""
@@ -119,23 +147,63 @@ class AppendTable(_Table):
             self._publish(conform(rows, self.schema), self._batch_folder(batch), self.partition_by)
         return self.read_batch(batch)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace all rows. A stop leaves the old or the new ones, and the old move to ``_replaced``.
-
-        A stream that follows the table would see every row again, so it must start afresh afterwards.
+    def _write_as_files(self, rows: DataFrame, files: list[str], folder: str) -> None:
+        """Write each of these files beneath a folder, under the name that it has in the table, even if it is empty."""
+        storage, written, empty = Storage(self.spark), f"{folder}/{UNFINISHED_FOLDER}", io.BytesIO()
+        pq.write_table(to_arrow_schema(self._file_schema).empty_table(), empty)
+        schema = StructType([StructField("key", StringType()), *self._file_schema])
+        keyed = rows.withColumn("key", F.md5("file")).to(schema).repartition(len(files), "key")
+        keyed.write.option("maxRecordsPerFile", 0).partitionBy("key").parquet(written)
+        for file in files:
+            own, target = f"{written}/key={hashlib.md5(file.encode()).hexdigest()}", f"{folder}/{unquote(file)}"
+            if name := storage.last_match(f"{literal_pattern(own)}/part-*"):
+                storage.rename(f"{own}/{name}", target)
+            else:
+                storage.write_bytes(target, empty.getvalue())
+
+    def revise(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write again the files that hold any ``affected`` row of ``read_by_file``, and touch no other.
+
+        ``change`` turns rows of those files into their new rows, each with its ``file`` and partition as before. A
+        revised file keeps its name, by which a stream that follows the table knows that it has seen it. All files
+        change together or, after a stop, not at all; the old ones move to ``_replaced``. A base is never changed,
+        but taken over as a whole when one of its rows first is.
         """
-        if self._current_folder() != self.location:
-            raise RuntimeError(f"an earlier rewrite of {self.location} was stopped; call settle() first")
-        parent, name = posixpath.split(self.location)
-        unfinished = f"{parent}/{UNFINISHED_FOLDER}/{unique_name(name)}"
-        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
-        writer.parquet(f"{unfinished}/batch={_REWRITTEN_BATCH}")
-        Storage(self.spark).rename(unfinished, self._successor)
-        self.settle()
+        if Storage(self.spark).exists(self._revision):
+            raise RuntimeError(f"an earlier revision of {self.location} was stopped; call settle() first")
+        # These are no more names than Spark has listed in order to scan the table.
+        files, rows = {row.file for row in affected.select("file").distinct().collect()}, self.read_by_file()
+        staged = self._beside(UNFINISHED_FOLDER, unique_name("revision"))
+
+        def changed(names: list[str]) -> DataFrame:
+            is_chosen = F.col("file").isin(names)
+            return change(rows.where(is_chosen)).where(is_chosen).select("file", *self.schema.names)
+
+        if _ADOPTED in files:
+            adopted = conform(changed([_ADOPTED]).drop("file"), self.schema)
+            adopted.write.partitionBy(*self.partition_by).parquet(f"{staged}/batch={_ADOPTED}")
+        if own := sorted(files - {_ADOPTED}):
+            self._write_as_files(changed(own), own, staged)
+        if files:
+            Storage(self.spark).rename(staged, self._revision)
+            self.settle()
+
+    def settle(self) -> None:
+        """Move the files of a complete revision into their places. After a stop this goes on where it was."""
+        storage, adopted = Storage(self.spark), f"{self._revision}/batch={_ADOPTED}"
+        if not storage.exists(self._revision):
+            return
+        if storage.exists(adopted) and not storage.exists(self._batch_folder(_ADOPTED)):
+            storage.rename(adopted, self._batch_folder(_ADOPTED))
+        for file in map(unquote, self._waiting_files()):
+            if storage.exists(f"{self.location}/{file}"):
+                storage.rename(f"{self.location}/{file}", f"{self._revision}/_before/{file}")
+            storage.rename(f"{self._revision}/{file}", f"{self.location}/{file}")
+        storage.rename(self._revision, self._beside(REPLACED_FOLDER, unique_name(posixpath.basename(self.location))))
 
 
 @dataclass(frozen=True)
-class SnapshotTable(_Table):
+class SnapshotTable(Table):
     """A table that is replaced as a whole. Each version has a folder, and the newest one counts."""
 
     def _version_folder(self, version: int) -> str:
@@ -157,10 +225,12 @@ class SnapshotTable(_Table):
         return self._read_version(batch_id)
 
     def advance(self, rows: DataFrame, batch_id: int) -> None:
-        """Store what a stream's batch leaves, unless it has done so already."""
-        folder = self._version_folder(batch_id + 1)
+        """Store what a stream's batch leaves, unless it has done so already, and retire the oldest version."""
+        folder, oldest = self._version_folder(batch_id + 1), batch_id + 1 - KEPT_VERSIONS
         if not Storage(self.spark).exists(folder):
             self._publish(conform(rows, self.schema), folder)
+        if oldest > 0:
+            self._retire(self._version_folder(oldest), oldest)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the next version and return it as stored, with any columns beyond the table's schema."""

@@ -5,7 +5,8 @@ bit masks in a table and not in per-recording state, which a round-the-clock fee
 which segments each batch adds and which it withdraws.
 
 The rule starts afresh after each closed segment. So a batch needs only the *recent* end of each feed, which
-the batch before it left in a small table. The history is read only for frames that are later than that.
+the batch before it left in a small table. The history is read only for frames that are later than that, and
+then only the buckets of their recordings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ from voxmill.operators.segmentation import (
     word_of,
 )
 from voxmill.scratch import materialize
-from voxmill.sources.tables import AppendTable, SnapshotTable
+from voxmill.sources.history import RecordingHistory
+from voxmill.sources.tables import SnapshotTable
 from voxmill.streaming.job import StreamingJob, evaluated, with_new_keys
 
 _WORD = schemas.VOICE_WORDS.names
@@ -36,10 +38,6 @@ def _net(changes: DataFrame) -> DataFrame:
     return spread.groupBy(*_SEGMENT).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
-def _of(rows: DataFrame, recordings: DataFrame) -> DataFrame:
-    return rows.join(recordings, "audio_id", "left_semi")
-
-
 class SpeechSegments(StreamingJob):
     """Keeps the closed segments of every recording. One that is still open is left out, as more may come.
 
@@ -59,8 +57,8 @@ class SpeechSegments(StreamingJob):
         super().__init__(spark, folder)
         self.rule, self.block_words = rule, block_words
         self.recent_frames, self.idle_batches = recent_frames, idle_batches
-        self.words = AppendTable(spark, f"{folder}/flags", schemas.VOICE_WORDS)
-        self.changes = AppendTable(spark, f"{folder}/segment_changes", schemas.SEGMENT_CHANGES)
+        self.words = RecordingHistory(spark, f"{folder}/flags", schemas.VOICE_WORDS)
+        self.changes = RecordingHistory(spark, f"{folder}/segment_changes", schemas.SEGMENT_CHANGES)
         self.recent = SnapshotTable(spark, f"{folder}/recent", schemas.RECENT_SPEECH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -91,14 +89,16 @@ class SpeechSegments(StreamingJob):
         level, recent = self.rule.level, self.recent.before(batch_id)
         with evaluated(batch):
             packed = pack_frames(batch.where("NOT is_new_key"), [level]).withColumnRenamed(f"voiced_{level}", "voiced")
-            arrived = self.words.append(packed, batch_id)
+            arrived = materialize(packed, "words")
             touched = self._touched(arrived, batch.where("is_new_key").select("audio_id"), recent)
+        self.words.append(arrived, batch_id)
 
-        at_hand, reopened = _of(recent, touched.where("is_recent")), touched.where("NOT is_recent")
+        at_hand = recent.join(touched.where("is_recent"), "audio_id", "left_semi")
+        reopened = touched.where("NOT is_recent")
         words, standing = arrived.union(at_hand.select(*_WORD).dropna()), at_hand.select(*_SEGMENT).dropna()
         if not reopened.isEmpty():
-            words = words.union(_of(self.words.read(), reopened))
-            standing = standing.union(_net(_of(self.changes.read(), reopened)).select(*_SEGMENT))
+            words = words.union(self.words.before(batch_id, reopened))
+            standing = standing.union(_net(self.changes.before(batch_id, reopened)).select(*_SEGMENT))
 
         found = segments_from(words, touched.select("audio_id", "track_start"), self.rule, self.block_words)
         closed = materialize(found.where("closed").select(*_SEGMENT), "segments")
