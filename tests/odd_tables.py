@@ -77,6 +77,9 @@ ODD_TABLES = {
         ("news", "podcast v4"),
         ("news", ""),
         ("news_streams", "video v2"),
+        ("quiet", "video v9"),
+        ("_old/.hidden", "video v1"),
+        ("..", "video v1"),
     ],
     "media_files": [
         (f"/corpus/downloads/{path}", NOON, path.encode() * copies)

@@ -15,6 +15,8 @@ from voxmill.queries import (
     decoding_sql,
     ingest,
     ingest_sql,
+    maintenance,
+    maintenance_sql,
     reports,
     reports_sql,
     streams,
@@ -58,6 +60,8 @@ STATEMENTS = {
     decoding.align_words: decoding_sql.TIMED_WORDS,
     decoding.pack_clips: decoding_sql.PACKED_CLIPS,
     decoding.rescore_beams_with_lm: decoding_sql.RESCORED_BEAMS,
+    maintenance.withdraw_unlisted_channels: maintenance_sql.RECORDINGS_AFTER_WITHDRAWAL,
+    maintenance.repair_corpus_store: maintenance_sql.REPAIRED_CLIPS,
     streams.stream_download_queue: streams_sql.DOWNLOAD_QUEUE,
     streams.stream_decoded_clips: decoding_sql.PACKED_CLIPS,
     streams.stream_decoding_throughput: streams_sql.DECODING_THROUGHPUT,

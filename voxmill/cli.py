@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voxmill import schemas
 from voxmill.functions.tokens import ClipLimits
 from voxmill.models.acoustic import ToneModel
-from voxmill.models.codecs import Mp3Codec, WavCodec
+from voxmill.models.codecs import ANY_WAV, Mp3Codec
 from voxmill.models.ngrams import NgramModel
 from voxmill.models.packages import ModelPackage, ModelRegistry
 from voxmill.models.voice import AdaptiveDetector, LoudnessDetector, VoiceDetector, WebRtcDetector
@@ -30,7 +30,10 @@ from voxmill.plans.audio_exports import export_speech, split_files
 from voxmill.plans.build import build_corpus
 from voxmill.plans.ingest import read_channels
 from voxmill.plans.languages import retag_corpus, train_language_detector
+from voxmill.plans.repair import repair_store
+from voxmill.plans.restoration import restore_clip_files
 from voxmill.plans.transcription import recognize_files
+from voxmill.plans.withdrawal import withdraw_unlisted
 from voxmill.session import create_session
 from voxmill.sources.arpa import read_arpa
 from voxmill.sources.audio_files import ClipFolder
@@ -47,7 +50,7 @@ from voxmill.streaming.job import StreamingJob
 from voxmill.streaming.recognition import DecodedClips, DecodingThroughput, MediaTranscripts
 from voxmill.streaming.segmentation import SpeechSegments
 
-CODECS = {"wav": WavCodec(), "mp3": Mp3Codec()}
+CODECS = {"wav": ANY_WAV, "mp3": Mp3Codec()}
 DETECTORS = {"loudness": LoudnessDetector(), "webrtc": WebRtcDetector()}
 REPORTS = {
     "hours": reports.corpus_hours,
@@ -109,7 +112,7 @@ def _recognizer(spark: SparkSession, options: Namespace) -> Recognizer:
     ngrams = NgramModel.from_table(read_arpa(spark, options.arpa)) if options.arpa else ngrams
     chosen = {name: value for name in ("alpha", "beta") if (value := getattr(options, name)) is not None}
     settings = {"detector": _detector(spark, options), "limits": _limits(options), "codec": CODECS[options.format]}
-    return Recognizer.of(ModelPackage(model, ngrams, replace(weights, **chosen)), **settings)
+    return Recognizer.of(ModelPackage(model, ngrams, replace(weights, **chosen)), options.use_ngrams, **settings)
 
 
 def _media(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -162,10 +165,29 @@ def learn_languages(spark: SparkSession, options: Namespace) -> None:
 
 
 def retag(spark: SparkSession, options: Namespace) -> None:
-    """Tag the stored clips whose language is missing or undetermined, and publish a model again."""
+    """Tag the stored clips whose language is missing or undetermined, and publish again."""
     _show(retag_corpus(Corpus(spark, options.corpus), options.model, _bar(options)))
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Merge videos that are catalogued twice, quarantine faulty and repeated clips, and publish again."""
+    _show(repair_store(Corpus(spark, options.corpus), options.model, _bar(options)))
+
+
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the channels that are no longer listed out of the corpus. Their files move to <corpus>/_set_aside."""
+    withdrawn = withdraw_unlisted(Corpus(spark, options.corpus), options.model, options.channels, bar=_bar(options))
+    _show(withdrawn, options.output)
+
+
+def restore_clips(spark: SparkSession, options: Namespace) -> None:
+    """Verify the clip files, set stray and damaged ones aside, and cut missing audio again from the downloads."""
+    codecs = {"codec": CODECS[options.format], "clip_codec": CODECS[options.clip_format]}
+    files = restore_clip_files(Corpus(spark, options.corpus), **codecs)
+    _show(files.groupBy("status").count())
+    _show(files.where(F.col("status") != "sound"), options.output)
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Replace a model's three manifests and its hours report."""
     _show(publishing.publish(Corpus(spark, options.corpus), options.model, _bar(options)))
@@ -276,6 +298,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add = groups["speech"].add_argument
     add("--model-version", default="main")
     add("--arpa", help="an n-gram model in ARPA format to guide the decoder, instead of the model's own")
+    add("--no-ngrams", dest="use_ngrams", action="store_false", help="decode without any n-gram model")
     add("--alpha", type=float, help="the weight of the n-gram model, instead of the model's own")
     add("--beta", type=float, help="the reward per word, instead of the model's own")
     add("--max-words", type=int, default=ClipLimits.max_words, help="the most words in a clip")
@@ -315,8 +338,13 @@ def create_parser() -> ArgumentParser:
 
     command(import_manifests, "corpus", "manifests", "model")
     command(retag, "corpus", "model", "bar")
+    command(repair, "corpus", "model", "bar")
+    command(restore_clips, "corpus", "audio", "saving")
     command(publish, "corpus", "model", "bar")
 
+    add = command(withdraw, "corpus", "model", "bar", "saving")
+    add("--channels", help="the list of channels that may stay, instead of <corpus>/channels.txt")
+
     add = command(report, "corpus", "model", "saving")
     add("report", choices=REPORTS)
 

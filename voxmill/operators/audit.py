@@ -1,6 +1,6 @@
 """Checks of the rules that a build keeps but Parquet tables cannot enforce."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmill.functions.aggregates import total
@@ -12,16 +12,21 @@ _DURATION_TOLERANCE = 0.001
 _SCORES = ("confidence", "language", "language_isreliable", "language_probability")
 
 
-def audit_store(clips: DataFrame, catalog: DataFrame, max_seconds: float = 15.0) -> DataFrame:
-    """One row per kind of problem, with the rows and recordings that have it."""
+def clip_faults(max_seconds: float = 15.0) -> dict[str, Column]:
+    """The problems that a clip can have by itself, each with its test."""
     duration, span = F.col("duration"), F.col("end_time") - F.col("start_time")
-    faults = {
+    return {
         "blank_transcript": ~has_text("transcript"),
         "too_long": duration > max_seconds,
         "empty_span": F.col("end_time") <= F.col("start_time"),
         "wrong_duration": duration.isNull() | (F.abs(duration - span) > _DURATION_TOLERANCE),
         "unscored": F.greatest(*map(F.isnull, _SCORES)),
     }
+
+
+def audit_store(clips: DataFrame, catalog: DataFrame, max_seconds: float = 15.0) -> DataFrame:
+    """One row per kind of problem, with the rows and recordings that have it."""
+    faults = clip_faults(max_seconds)
     per_recording = (
         clips.groupBy(*clips.columns)
         .agg(F.count("*").alias("copies"))
