@@ -5,6 +5,7 @@ ids may, and it holds the whole listing in one process.
 """
 
 import hashlib
+import posixpath
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voxmill.functions.text import file_name, parent_name
 from voxmill.operators.audio import location_for
-from voxmill.operators.media import balance_files, holds_content
+from voxmill.operators.media import balance_files, holds_content, spread_by
 from voxmill.scratch import materialize, scratch_location
 from voxmill.storage import Storage, read_chunks, split_location, task_filesystem, write_whole_file
 from voxmill.tasks import Record, expand_records, run_for_effect
@@ -111,3 +112,18 @@ def restore_files(media: DataFrame, mount: str, names_only: bool = False) -> Non
 
     Storage(media.sparkSession).make_folder(mount)
     run_for_effect(media.select("path") if names_only else media.select("path", "content"), restore)
+
+
+def move_files(files: DataFrame, root: str, folder: str) -> None:
+    """Move the file at each ``location`` beneath ``root``, if there is one, to the same place beneath a folder."""
+
+    def move(file: Record) -> None:
+        name = file["location"].removeprefix(f"{root}/")
+        if name == file["location"] or ".." in name.split("/"):
+            raise ValueError(f"{file['location']} is not beneath {root}")
+        (filesystem, source), (_, target) = task_filesystem(file["location"]), task_filesystem(f"{folder}/{name}")
+        if [found.is_file for found in filesystem.get_file_info([source, target])] == [True, False]:
+            filesystem.create_dir(posixpath.dirname(target))
+            filesystem.move(source, target)
+
+    run_for_effect(spread_by(files.select("location"), "location"), move)
