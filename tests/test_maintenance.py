@@ -145,7 +145,7 @@ def test_restoring_leaves_only_sound_files_and_touches_none_of_them(spark, tmp_p
     ]
     assert reasons == {f"{tmp_path}/downloads/b.wav": "unreadable"}
 
-    before = file_states(tmp_path / "dataset/clips")
+    before = file_states(tmp_path)
     assert sound.items() <= before.items() and file_states(tmp_path / "tables/clips") == tables
     main(["restore-clips", str(tmp_path)])
-    assert file_states(tmp_path / "dataset/clips") == before
+    assert file_states(tmp_path) == before

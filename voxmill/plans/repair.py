@@ -21,14 +21,6 @@ def _each_copy(rows: DataFrame, n_copies: Column) -> DataFrame:
     return rows.where(n_copies > 0).withColumn("first_copy", first).withColumn("copy", copy).select(*rows.columns)
 
 
-def _quarantine_once(corpus: Corpus, removed: DataFrame, table: str) -> bool:
-    """Whether there are any rows. Their batch is named by their checksum, so a restart does not add it again."""
-    checksum = removed.agg(F.sum(F.xxhash64(*removed.columns).cast("decimal(19, 0)"))).first()[0]
-    if checksum is not None:
-        corpus.quarantine.add(removed, f"repair_{table}", source="audio_id", batch=f"repair-{table}-{checksum}")
-    return checksum is not None
-
-
 def repair_store(corpus: Corpus, model_name: str, bar: QualityBar = QualityBar()) -> DataFrame:
     """Merge the videos that are catalogued twice, mend the clips as ``judge_clips`` says, and publish again.
 
@@ -51,8 +43,8 @@ def repair_store(corpus: Corpus, model_name: str, bar: QualityBar = QualityBar()
     )
     merges, _ = concurrently(
         corpus.spark,
-        lambda: _quarantine_once(corpus, removed_recordings, "catalog"),
-        lambda: _quarantine_once(corpus, removed_clips, "clips"),
+        lambda: corpus.quarantine.add_once(removed_recordings, "repair_catalog", source="audio_id"),
+        lambda: corpus.quarantine.add_once(removed_clips, "repair_clips", source="audio_id"),
     )
 
     changed = clips.where((F.col("n_removed") > 0) | (F.col("clip") != F.col("mended")))

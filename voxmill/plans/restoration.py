@@ -22,9 +22,9 @@ from voxmill.tasks import Record
 def _clear_out(corpus: Corpus, folder: ClipFolder, uses: DataFrame) -> DataFrame:
     """Every file of the folder with its ``clip_id``, and the problem of each that was set aside."""
     named = list_files(corpus.spark, folder.location).withColumn("clip_id", file_name("location"))
-    files = named.join(uses, "clip_id", "left").select("location", "clip_id", F.isnotnull("n_clips").alias("is_used"))
+    files = named.join(uses, "clip_id", "left").withColumn("is_used", F.isnotnull("n_clips")).drop("path", "n_clips")
     checked = materialize(folder.verify(files), "checked-files")
-    corpus.quarantine.add(checked, "restore", source="location")
+    corpus.quarantine.add_once(checked, "restore", source="location")
     move_files(only_problems(checked), corpus.root, corpus.set_aside_folder("clip-files"))
     return checked
 
@@ -40,7 +40,8 @@ def _cut_again(corpus: Corpus, folder: ClipFolder, clips: DataFrame, media: Data
     paths = corpus.catalog.read().select("audio_id", F.col("source_file_path").alias("path"))
     spans = with_recordings(clips, paths).select("path", "clip_id", "start_time", "end_time").distinct()
     cuts = read_spans(spans, media, cut, "clip_id string", codec)
-    return corpus.quarantine.set_aside(cuts.distinct(), "restore").select("clip_id").distinct()
+    corpus.quarantine.add_once(cuts.distinct(), "restore")
+    return without_problems(cuts).select("clip_id").distinct()
 
 
 def restore_clip_files(

@@ -37,6 +37,13 @@ class Quarantine:
         )
         return self._table.append(rejected, batch)
 
+    def add_once(self, rows: DataFrame, step: str, source: str = "path") -> bool:
+        """``add`` the problems of stored rows unless exactly these were added before. Returns whether there are any."""
+        checksum = only_problems(rows).agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(19, 0)"))).first()[0]
+        if checksum is not None:
+            self.add(rows, step, source, batch=f"{step}-{checksum}")
+        return checksum is not None
+
     def set_aside(self, rows: DataFrame, step: str, **where: str | int) -> DataFrame:
         """``add`` the problems and return the other rows. That reads them twice, so materialize costly ones."""
         self.add(rows, step, **where)
