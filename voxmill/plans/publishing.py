@@ -21,6 +21,7 @@ from voxmill.sources.manifests import (
     write_manifest,
     write_manifests,
 )
+from voxmill.sources.publications import Publications
 from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.text_files import number_lines, scan_lines
 
@@ -49,6 +50,7 @@ def export_manifests(
 
     Earlier manifests of this model are replaced. Returns the location of each tier.
     """
+    Publications(clips.sparkSession, folder).note(model_name, bar)
     locations = manifest_locations(folder, model_name, bar.language)
     manifest = clip_manifest(clips_for_model(clips, model_name), catalog)
     with cached(good_clips(manifest, bar)) as good:

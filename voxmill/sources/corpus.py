@@ -7,9 +7,9 @@
     settings.json            how many levels of folders the clips lie in
     dataset/clips/ab/cd/     one audio file per distinct clip, beneath the first characters of its id
     dataset/*.tsv            the manifests of each model
+    dataset/_publications/   which models were published, and with which quality bars
     tables/                  the catalog, clips, wordless files, quarantine, download plan and reports
     models/language/         the language detector
-    publications/            which models were published, and with which quality bars
     _set_aside/              withdrawn downloads and audio, and clip files that were stray or damaged
 """
 
@@ -71,7 +71,7 @@ class Corpus:
         self.download_plan = SnapshotTable(spark, f"{tables}/download_plan", schemas.DOWNLOAD_PLAN)
         self.quarantine = Quarantine(spark, f"{tables}/quarantine")
         self.language_model = SnapshotTable(spark, f"{self.root}/models/language", schemas.LANGUAGE_FEATURES)
-        self.publications = Publications(spark, f"{self.root}/publications")
+        self.publications = Publications(spark, self.dataset_folder)
         self._adoption_note = f"{tables}/adopted_from.txt"
         if storage.exists(self._adoption_note):
             self._build_on(storage.read_bytes(self._adoption_note).decode())

@@ -1,4 +1,4 @@
-"""Which manifests a corpus has published, so that all of them can be written again when stored rows change."""
+"""Which manifests a folder holds, so that all of them can be written again when stored rows change."""
 
 import hashlib
 import json
@@ -14,8 +14,8 @@ from voxmill.storage import UNFINISHED_FOLDER, Storage, literal_pattern, unique_
 class Publications:
     """A folder of small notes for each model and language. The newest gives the quality bar."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._storage, self._location = Storage(spark), location
+    def __init__(self, spark: SparkSession, dataset_folder: str):
+        self._storage, self._location = Storage(spark), f"{dataset_folder}/_publications"
 
     def note(self, model_name: str, bar: QualityBar) -> None:
         content = json.dumps({"model_name": model_name, "bar": asdict(bar)}).encode()
