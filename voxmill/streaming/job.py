@@ -62,8 +62,13 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_new_keys(stream: DataFrame, key: str) -> DataFrame:
-    """All rows, and for each key that arrives for the first time one more that has only it and ``is_new_key``."""
-    new_keys = first_arrivals(stream.select(key), [key]).withColumn("is_new_key", F.lit(True))
+    """All rows, and for each key that arrives for the first time one more that has only it and ``is_new_key``.
+
+    The keys come from a second scan of just their column, and are combined within each task. The state holds the
+    times of a key's first and last batch, which are equal only in its first.
+    """
+    arrivals = stream.select(key, F.current_timestamp().alias("batch_time")).groupBy(key)
+    new_keys = arrivals.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new_key")).where("is_new_key")
     return stream.withColumn("is_new_key", F.lit(False)).unionByName(new_keys, allowMissingColumns=True)
 
 
