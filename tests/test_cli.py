@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import HEADER, ODD_TABLES, manifest_line
-from tests.support import arrow_table, clip, clip_files, recording, speech, wav, write_files
+from tests.support import NOON, arrow_table, clip, clip_files, recording, speech, wav, write_files
 from voxmill import schemas
 from voxmill.cli import STREAM_INPUTS, main
 
@@ -87,6 +87,22 @@ def test_transcribe_and_split_any_folder(folder):
     assert len(lines_of(folder / "bare" / "intervals.tsv")) == 1 and not (folder / "bare" / "clips").exists()
 
 
+def test_the_ngram_model_can_be_left_out(folder):
+    (folder / "silent.arpa").write_text("\\1-grams:\n-900\t<unk>\n")
+    options = f"--model any --tone-tokens {folder}/tokens --arpa {folder}/silent.arpa"
+    for name, choice in ("guided", ""), ("plain", "--no-ngrams"):
+        run(f"transcribe {folder}/corpus/downloads {folder}/{name} {options} {choice}")
+        texts = [line.split("\t")[3] for line in lines_of(folder / name / "transcripts.tsv")]
+        assert (texts == ["cd cd cd"]) == (name == "plain")
+
+
+def test_build_from_a_table_of_contents(folder, tmp_path):
+    files = [("/news/a__Talk.wav", NOON, wav(speech("cd cd")))]
+    pq.write_table(arrow_table(files, schemas.MEDIA_FILES), tmp_path / "media")
+    run(f"build {tmp_path}/corpus --model any --tone-tokens {folder}/tokens --media-table {tmp_path}/media")
+    assert [line.split("\t")[1] for line in lines_of(tmp_path / "corpus" / "dataset" / "any_clips.tsv")] == ["cd cd"]
+
+
 def test_stream(folder, capsys):
     run(f"stream {folder}/corpus hours {folder}/clips.* --model lab/asr-base")
     assert ["lab/asr-base", "cy", "2", "7200.0", "2:00:00"] in shown(capsys)

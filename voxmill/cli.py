@@ -112,7 +112,8 @@ def _recognizer(spark: SparkSession, options: Namespace) -> Recognizer:
     ngrams = NgramModel.from_table(read_arpa(spark, options.arpa)) if options.arpa else ngrams
     chosen = {name: value for name in ("alpha", "beta") if (value := getattr(options, name)) is not None}
     settings = {"detector": _detector(spark, options), "limits": _limits(options), "codec": CODECS[options.format]}
-    return Recognizer.of(ModelPackage(model, ngrams, replace(weights, **chosen)), options.use_ngrams, **settings)
+    package = ModelPackage(model, ngrams, replace(weights, **chosen))
+    return Recognizer.of(package, options.use_ngrams, batch_steps=options.batch_steps, **settings)
 
 
 def _media(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -136,6 +137,8 @@ def build(spark: SparkSession, options: Namespace) -> None:
         site=_site(options),
         bar=_bar(options),
         clip_codec=CODECS[options.clip_format],
+        bytes_per_commit=options.commit_bytes,
+        media=spark.read.schema(schemas.MEDIA_FILES).parquet(options.media_table) if options.media_table else None,
     )
     _show(result.recordings.groupBy("status").count())
     _show(result.hours)
@@ -285,7 +288,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
 
     add = groups["manifests"].add_argument
     add("manifests", nargs="+", help="files, folders of part files, or patterns")
-    add("--by-line", action="store_true", help="no record spans lines: split large files and confine damage")
+    add("--by-line", action="store_true", help="no record spans lines, so two stray quotes cannot join any")
 
     add = groups["audio"].add_argument
     add("--format", choices=CODECS, default="wav", help="the format of the recordings")
@@ -301,6 +304,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add("--no-ngrams", dest="use_ngrams", action="store_false", help="decode without any n-gram model")
     add("--alpha", type=float, help="the weight of the n-gram model, instead of the model's own")
     add("--beta", type=float, help="the reward per word, instead of the model's own")
+    add("--batch-steps", type=int, default=Recognizer.batch_steps, help="the most time steps in a batch of the network")
     add("--max-words", type=int, default=ClipLimits.max_words, help="the most words in a clip")
     add("--max-seconds", type=float, default=ClipLimits.max_seconds, help="how late in a clip a word may start")
 
@@ -327,6 +331,8 @@ def create_parser() -> ArgumentParser:
 
     add = command(build, "corpus", "model", "speech", "audio", "site", "bar")
     add("--listings", help="a Parquet table of the channels' videos, to plan the next downloads from")
+    add("--media-table", help="a Parquet table of file contents to take the recordings from, instead of the downloads")
+    add("--commit-bytes", type=int, help="how much stored audio each commit takes; by default a gigabyte per core")
 
     add = command(import_tables, "corpus")
     add("source", help="a folder with audio_files.parquet and clips.parquet")
