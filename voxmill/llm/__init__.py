@@ -4,5 +4,8 @@ A table of documents needs ``doc_id`` and ``text``. Unless an operator says othe
 empty, each input row gives one result row even if its id is null or repeated, an empty table gives an empty
 result, and other columns are ignored, or passed on unchanged by operators that return documents.
 
+No text is cut short. A very long one is worked on by one task, in time and memory that grow in proportion to its
+length: up to about a hundred bytes for each of its own, so a text of 10 MB may need a gigabyte outside the JVM.
+
 The rest of the library does not depend on this package.
 """
