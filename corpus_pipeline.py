@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns that they were given. Null and repeated ids, other columns and empty tables are handled as the operators in
-``voxmill.llm`` describe.
+``voxmill.llm`` describe. Very long texts are processed whole, at a cost in proportion to their length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
