@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import AWKWARD_TEXTS, HEADER, manifest_line
-from tests.support import clip, file_states, frame, recording, tuples
+from tests.support import NOON, clip, file_states, frame, recording, tuples
 from voxmill import schemas
 from voxmill.plans.importing import import_manifests
 from voxmill.plans.publishing import deduplicate_manifests, export_manifests, summarize_manifests
@@ -154,6 +154,15 @@ def test_many_tasks_read_one_file_with_quoted_breaks(spark, tmp_path, quarantine
     assert quarantine.read().isEmpty()
 
 
+def test_an_export_reads_the_same_whole_and_in_splits(spark, tmp_path, configure):
+    rows = [(text, number / 7, number % 2 == 0, NOON, number) for number, text in enumerate([*AWKWARD_TEXTS, None] * 9)]
+    table = frame(spark, rows, "text string, seconds double, flag boolean, added timestamp, n bigint")
+    write_manifest(table.coalesce(2), str(tmp_path / "m.tsv"))
+    for split_bytes in "1m", "700":
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        assert tuples(read_manifest(spark, str(tmp_path / "m.tsv"), table.schema)) == tuples(table)
+
+
 @pytest.mark.parametrize("damaged", ["cut.wav\tshort", manifest_line(duration="soon")])
 def test_a_manifest_that_is_read_in_splits_must_be_well_formed_too(spark, tmp_path, small_splits, damaged):
     (tmp_path / "m.tsv").write_text("\n".join([HEADER, *[manifest_line()] * 50, damaged]))

@@ -18,7 +18,7 @@ from voxmill.operators.rows import in_order, with_computed
 from voxmill.schemas import MANIFEST
 from voxmill.scratch import materialize
 from voxmill.sources.records import read_records
-from voxmill.sources.text_files import number_lines, scan_lines, source_file
+from voxmill.sources.text_files import PART_FILE, number_lines, scan_lines, source_file
 from voxmill.storage import (
     REPLACED_FOLDER,
     UNFINISHED_FOLDER,
@@ -105,10 +105,12 @@ def write_manifests(records: DataFrame, targets: DataFrame, order: str, staging_
     run_for_effect(targets.select("target", "has_records", F.md5("target").alias("key")), publish)
 
 
-def _any_exceeds_a_split(spark: SparkSession, patterns: Sequence[str]) -> bool:
+def _are_small_parts(spark: SparkSession, patterns: Sequence[str]) -> bool:
+    """Whether all files are parts that Spark wrote, and none is larger than an input split."""
     size = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").lower())
-    split_bytes = int(size[1]) * 1024 ** ["", *"kmgtp"].index(size[2])
-    return not spark.read.format("binaryFile").load(list(patterns)).where(F.col("length") > split_bytes).isEmpty()
+    is_small = F.col("length") <= int(size[1]) * 1024 ** ["", *"kmgtp"].index(size[2])
+    files = spark.read.format("binaryFile").load(list(patterns))
+    return files.where(~(is_small & F.col("path").rlike(PART_FILE))).isEmpty()
 
 
 def _read_in_splits(spark: SparkSession, patterns: Sequence[str], schema: StructType) -> DataFrame:
@@ -127,9 +129,9 @@ def _read_in_splits(spark: SparkSession, patterns: Sequence[str], schema: Struct
 def read_manifests(spark: SparkSession, patterns: Sequence[str], schema: StructType = MANIFEST) -> DataFrame:
     """Read well-formed manifests, whose quoted fields may span lines, adding each record's ``file_path``.
 
-    Files larger than an input split are shared among tasks. If there is none, each is simply read by one task.
+    Large files are shared among tasks. An export that is in small parts already needs no search for its records.
     """
-    if _any_exceeds_a_split(spark, patterns):
+    if not _are_small_parts(spark, patterns):
         return _read_in_splits(spark, patterns, schema)
     flags = _flags(schema)
     stored = StructType([StructField(field.name, StringType()) if field in flags else field for field in schema])

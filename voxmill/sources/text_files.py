@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from voxmill.operators.rows import in_order
 from voxmill.scratch import materialize
 
+PART_FILE = r"/part-\d+-[^/]*\z"
+
 
 def source_file() -> Column:
     """The location of the file that a row was read from, or of its folder if it is a part file."""
     location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(location, r"/part-\d+-[^/]*\z", "")
+    return F.regexp_replace(location, PART_FILE, "")
 
 
 def row_place() -> Column:
