@@ -1,6 +1,8 @@
 """All that a stream has stored about its recordings, kept so that looking back stays cheap as it grows."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +64,14 @@ class RecordingHistory(Table):
             self._publish(filed, self._folder(run), ["bucket"])
 
     def before(self, batch_id: int, recordings: DataFrame) -> DataFrame:
-        """What the earlier batches stored about some recordings. Only their buckets are opened."""
-        buckets = ",".join(str(row.bucket) for row in recordings.select(self._bucket()).distinct().collect())
-        return self._read_runs(self._runs(batch_id), f"{{{buckets}}}").join(recordings, "audio_id", "left_semi")
+        """What the earlier batches stored about some recordings.
+
+        Only their buckets are opened. A bucket's rows are sorted by id, so the scan also skips most other recordings.
+        """
+        wanted = recordings.groupBy(self._bucket()).agg(F.min("audio_id"), F.max("audio_id")).collect()
+        rows = self._read_runs(self._runs(batch_id), f"{{{','.join(str(bucket) for bucket, *_ in wanted)}}}")
+        is_near = reduce(or_, (F.col("audio_id").between(*ids) for _, *ids in wanted), F.lit(False))
+        return rows.where(is_near).join(recordings, "audio_id", "left_semi")
 
     def read(self) -> DataFrame:
         """All rows. While the stream runs, use them before it has finished two more batches."""
