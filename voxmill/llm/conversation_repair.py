@@ -31,6 +31,7 @@ from voxmill.tasks import Record, expand_records, extended, map_records
 
 COUNTS = ("gaps", BLANK, DUPLICATE, TRUNCATED, "illegal", "cost")
 
+_MAX_BROADCAST_IDS = 10_000
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _ORDER = ["turn", "role", "text"]
@@ -132,7 +133,9 @@ class ConversationRepair:
         most_rows = long.agg(F.max("n_rows")).first()[0]
         if most_rows is None:
             return Repairs(self._repair_short(rows), self._repair_short(rows.limit(0)))
-        short = self._repair_short(rows.join(long, "key", "left_anti"))
+        # The longest conversations are taken out before any shuffle by id, so that none of them can fill a task.
+        longest = F.broadcast(long.orderBy(F.desc("n_rows")).limit(_MAX_BROADCAST_IDS))
+        short = self._repair_short(rows.join(longest, "key", "left_anti").join(long, "key", "left_anti"))
         return Repairs(short, self._repair_long(rows.join(long, "key"), most_rows))
 
     def _repair_short(self, rows: DataFrame) -> DataFrame:
