@@ -15,8 +15,9 @@ exchanging summaries of a fixed size. The edits are the same either way.
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,10 +76,15 @@ def _reports(parts: Iterable[Record]) -> Iterator[Record]:
 
 @dataclass(frozen=True)
 class Repairs:
-    """The edits of the conversations that are one part, and of the parts of the others."""
+    """The conversations that are one part, the parts of the others, and the search that adds a part's ``edits``."""
 
     whole: DataFrame
     split: DataFrame
+    edit: Callable[[Record], Record]
+
+    def _edited(self, parts: DataFrame) -> DataFrame:
+        schema = _keyed(parts, f"position long, edits array<struct<{_EDIT}>>")
+        return map_records(parts, partial(map, self.edit), schema)
 
     def edits(self) -> DataFrame:
         """A row per edit, in the order of ``part`` and ``place``.
@@ -86,7 +92,7 @@ class Repairs:
         It has the ``edit``'s initial (Keep, Rerole, Delete or Insert), its ``cost``, the ``role`` and ``text`` after
         it, and but for an insertion the row's ``turn``, ``old_role`` and ``fault``.
         """
-        parts = self.whole.union(self.split).withColumnRenamed("position", "part")
+        parts = self._edited(self.whole.unionByName(self.split)).withColumnRenamed("position", "part")
         listed = parts.select("key.conv_id", "part", F.posexplode("edits").alias("place", "edit"))
         return listed.select("conv_id", "part", "place", "edit.*")
 
@@ -101,9 +107,10 @@ class Repairs:
         ``audit`` has the initials of the edits, and ``repaired_sha256`` hashes the repaired lines ``role:text``. As
         a hash is sequential, one task streams through a conversation's parts, holding one at a time.
         """
-        in_turn = self.split.repartition("key").sortWithinPartitions(*_PLACE)
-        whole, split = (map_records(parts, _reports, _keyed(parts, _REPORT)) for parts in (self.whole, in_turn))
-        reports = whole.union(split)
+        edit, schema = self.edit, _keyed(self.whole, _REPORT)
+        in_turn = self._edited(self.split).repartition("key").sortWithinPartitions(*_PLACE)
+        reports = map_records(self.whole, lambda parts: _reports(map(edit, parts)), schema)
+        reports = reports.union(map_records(in_turn, _reports, schema))
         if expected is not None:
             nothing = {name: F.coalesce(name, F.lit(value)) for name, value in _report([]).items()}
             keys = expected.select(F.struct("conv_id").alias("key")).distinct()
@@ -132,19 +139,19 @@ class ConversationRepair:
         long = materialize(sizes.where(F.col("n_rows") > self.part_rows), "long-conversations")
         most_rows = long.agg(F.max("n_rows")).first()[0]
         if most_rows is None:
-            return Repairs(self._repair_short(rows), self._repair_short(rows.limit(0)))
+            return Repairs(self._as_one_part(rows), self._as_one_part(rows.limit(0)), self._edit)
         # The longest conversations are taken out before any shuffle by id, so that none of them can fill a task.
         longest = F.broadcast(long.orderBy(F.desc("n_rows")).limit(_MAX_BROADCAST_IDS))
-        short = self._repair_short(rows.join(longest, "key", "left_anti").join(long, "key", "left_anti"))
-        return Repairs(short, self._repair_long(rows.join(long, "key"), most_rows))
+        short = self._as_one_part(rows.join(longest, "key", "left_anti").join(long, "key", "left_anti"))
+        return Repairs(short, self._in_parts(rows.join(long, "key"), most_rows), self._edit)
 
-    def _repair_short(self, rows: DataFrame) -> DataFrame:
+    def _as_one_part(self, rows: DataFrame) -> DataFrame:
         position = F.row_number().over(Window.partitionBy("key").orderBy(*_ORDER)) - 1
         is_repeat = F.col("position") > F.min("position").over(Window.partitionBy("key", "role", "text"))
         judged = rows.withColumn("position", position).withColumns({"fault": _fault(is_repeat), "ends": F.lit(True)})
-        return self._edit(self._framed(self._parts(judged, *_ORDER, "fault"), n_parts=1))
+        return self._framed(self._parts(judged, *_ORDER, "fault"), n_parts=1)
 
-    def _repair_long(self, rows: DataFrame, most_rows: int) -> DataFrame:
+    def _in_parts(self, rows: DataFrame, most_rows: int) -> DataFrame:
         # Where a row was read breaks the ties among its copies, so that these too are spread.
         spread = rows.withColumn("origin", F.spark_partition_id())
         numbered = with_row_number(spread, ["key"], [*_ORDER, "origin"], "number")
@@ -152,7 +159,7 @@ class ConversationRepair:
         firsts = numbered.groupBy("key", "role", F.sha2("text", 256)).agg(F.min("position").alias("position"))
         marked = numbered.join(firsts.select(*_PLACE, F.lit(True).alias("is_first")), _PLACE, "left")
         judged = marked.withColumns({"fault": _fault(F.isnull("is_first")), "ends": F.col("number") == F.col("n_rows")})
-        return self._edit(self._framed(self._parts(judged, *_ORDER, "fault"), -(-most_rows // self.part_rows)))
+        return self._framed(self._parts(judged, *_ORDER, "fault"), -(-most_rows // self.part_rows))
 
     def _parts(self, items: DataFrame, *fields: str) -> DataFrame:
         """Gather neighbouring rows or summaries as the ``items`` of a part. The last part ``ends`` its conversation."""
@@ -190,15 +197,12 @@ class ConversationRepair:
         borders = expand_records(groups, hand_down, _keyed(parts, "position long, entry int, goal int"))
         return parts.join(borders, _PLACE)
 
-    def _edit(self, parts: DataFrame) -> DataFrame:
-        def edit(part: Record) -> list[Record]:
-            edits, rows, state = [], iter(part["items"]), part["entry"]
-            for move in search.cheapest_path(self._steps(part), state, part["goal"]):
-                if move.label:
-                    row = {"role": None, "text": ""} if move.label == INSERT else next(rows)
-                    role = row["role"] if move.label in (KEEP, DELETE) else search.due_role(state)
-                    edits.append(row | {"edit": move.label, "old_role": row["role"], "role": role, "cost": move.cost})
-                state = move.state
-            return [{"edits": edits}]
-
-        return expand_records(parts, edit, _keyed(parts, f"position long, edits array<struct<{_EDIT}>>"))
+    def _edit(self, part: Record) -> Record:
+        edits, rows, state = [], iter(part["items"]), part["entry"]
+        for move in search.cheapest_path(self._steps(part), state, part["goal"]):
+            if move.label:
+                row = {"role": None, "text": ""} if move.label == INSERT else next(rows)
+                role = row["role"] if move.label in (KEEP, DELETE) else search.due_role(state)
+                edits.append(row | {"edit": move.label, "old_role": row["role"], "role": role, "cost": move.cost})
+            state = move.state
+        return part | {"edits": edits}
