@@ -144,7 +144,7 @@ def test_many_tasks_read_one_file_with_quoted_breaks(spark, tmp_path, quarantine
         csv.writer(file, delimiter="\t", lineterminator=line_end).writerows([schemas.MANIFEST.names, *rows])
     location = str(tmp_path / "m.tsv")
 
-    assert scan_lines(spark, [location]).select("place.split").distinct().count() > 10
+    assert scan_lines(spark, [location]).select("part_offset").distinct().count() > 10
     expected = sorted((row[0], row[1], row[-1]) for row in rows)
     assert tuples(read_manifest(spark, location), "clip_id", "transcript", "source_url") == expected
     totals = summarize_manifests(spark, [location], quarantine).where("scope = 'total'")
@@ -163,10 +163,10 @@ def test_an_export_reads_the_same_whole_and_in_splits(spark, tmp_path, configure
         assert tuples(read_manifest(spark, str(tmp_path / "m.tsv"), table.schema)) == tuples(table)
 
 
-@pytest.mark.parametrize("damaged", ["cut.wav\tshort", manifest_line(duration="soon")])
-def test_a_manifest_that_is_read_in_splits_must_be_well_formed_too(spark, tmp_path, small_splits, damaged):
+@pytest.mark.parametrize("damaged, error", [("cut", "line 52 of .*m.tsv"), (manifest_line(duration="soon"), "'soon'")])
+def test_a_manifest_that_is_read_in_splits_must_be_well_formed_too(spark, tmp_path, small_splits, damaged, error):
     (tmp_path / "m.tsv").write_text("\n".join([HEADER, *[manifest_line()] * 50, damaged]))
-    with pytest.raises(Exception, match="line 52 of .*m.tsv is not a record"):
+    with pytest.raises(Exception, match=error):
         read_manifest(spark, str(tmp_path / "m.tsv")).collect()
 
 

@@ -63,7 +63,8 @@ def record_problem(fields: Column) -> Column:
     return problem
 
 
-def typed_field(text: Column, field: StructField) -> Column:
-    """A field's value. An empty field is null."""
-    value = text.isin(*_TRUE_FLAGS) if field.dataType == BooleanType() else text.try_cast(field.dataType)
+def typed_field(text: Column, field: StructField, strict: bool = False) -> Column:
+    """A field's value. An empty field is null, and so is one of the wrong form unless ``strict`` makes it an error."""
+    cast = text.cast if strict else text.try_cast
+    value = text.isin(*_TRUE_FLAGS) if field.dataType == BooleanType() else cast(field.dataType)
     return F.when(text != "", value).alias(field.name)

@@ -23,7 +23,7 @@ from voxmill.sources.manifests import (
 )
 from voxmill.sources.publications import Publications
 from voxmill.sources.quarantine import Quarantine
-from voxmill.sources.text_files import number_lines, scan_lines
+from voxmill.sources.text_files import SPLIT, number_lines, scan_lines
 
 DEDUPLICATED_SUFFIX = "_deduplicated_inprogress"
 
@@ -102,18 +102,18 @@ def set_lines_aside(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
 
 def _totals_by_line(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """In one pass, the ``n_records`` and ``duration`` of each input split and language, and the invalid lines."""
-    rejected_row = F.when(F.col("problem").isNotNull(), F.col("place.row"))
+    rejected_row = F.when(F.col("problem").isNotNull(), F.col("row"))
     totals = (
         parse_manifest_lines(scan_lines(spark, patterns))
-        .groupBy("file_path", "place.split", "language", "problem", "detail", rejected_row.alias("rejected"))
+        .groupBy(*SPLIT, "language", "problem", "detail", rejected_row.alias("rejected"))
         .agg(
-            F.min("place.row").alias("row"),
+            F.min("row").alias("row"),
             F.count("*").alias("n_rows"),
             F.count_if("is_record").alias("n_records"),
             F.sum("duration").alias("duration"),
         )
     )
-    return number_lines(totals.withColumn("place", F.struct("split", "row")).drop("split", "row", "rejected"), "n_rows")
+    return number_lines(totals.drop("rejected"), "n_rows")
 
 
 def summarize_manifests(

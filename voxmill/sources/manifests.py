@@ -115,15 +115,10 @@ def _are_small_parts(spark: SparkSession, patterns: Sequence[str]) -> bool:
 
 def _read_in_splits(spark: SparkSession, patterns: Sequence[str], schema: StructType) -> DataFrame:
     records = read_records(spark, patterns, skip_headers=True).where(F.col("line") != "")
-    texts = [F.get("fields", position) for position in range(len(schema))]
-    values = [typed_field(text, field) for text, field in zip(texts, schema)]
-    is_bad = ~F.array_size("fields").eqNullSafe(len(schema))
     error = F.raise_error(F.format_string("line %d of %s is not a record", "line_no", "file_path"))
-    checked = (
-        F.when(is_bad | ((text != "") & value.isNull()), error).otherwise(value).alias(field.name)
-        for text, value, field in zip(texts, values, schema)
-    )
-    return with_computed(records, fields=split_fields(F.col("line"))).select("file_path", *checked)
+    is_whole = F.when(F.array_size("fields") == len(schema), True).otherwise(error)
+    typed = (typed_field(F.get("fields", position), field, strict=True) for position, field in enumerate(schema))
+    return with_computed(records, fields=split_fields(F.col("line"))).where(is_whole).select("file_path", *typed)
 
 
 def read_manifests(spark: SparkSession, patterns: Sequence[str], schema: StructType = MANIFEST) -> DataFrame:

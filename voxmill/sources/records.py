@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voxmill.functions.manifest import quote_marks
 from voxmill.scratch import materialize
-from voxmill.sources.text_files import number_lines, scan_raw_lines, without_carriage_return
+from voxmill.sources.text_files import locate_splits, scan_raw_lines, with_line_numbers, without_carriage_return
 from voxmill.tasks import Record, expand_records, map_records
 
 BLOCK_LINES = 1 << 16
@@ -76,15 +76,13 @@ def read_records(spark: SparkSession, patterns: Sequence[str], skip_headers: boo
 
     The files are read once, into a scratch table. With ``skip_headers``, the first record of each part is left out.
     """
-    marked = {"mark": quote_marks(without_carriage_return("line")), "part": F.col("place.split.file_name")}
-    lines = number_lines(scan_raw_lines(spark, patterns).withColumns(marked))
-    records = lines.select(*_LINE, "line")
-    if not lines.where("mark.opens").isEmpty():
+    marked = scan_raw_lines(spark, patterns).withColumn("mark", quote_marks(without_carriage_return("line")))
+    stored = materialize(marked, "lines")
+    records = lines = with_line_numbers(stored, locate_splits(stored))
+    if stored.where("mark.opens").count():
         continued = _lines_of_long_records(lines)
         text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-        joined = records.join(continued, _LINE).groupBy("file_path", "first").agg(text)
-        records = records.join(continued, _LINE, "left_anti").union(joined)
-    if skip_headers:
-        headers = lines.groupBy("file_path", "part").agg(F.min("line_no").alias("line_no"))
-        records = records.join(materialize(headers, "headers"), _LINE, "left_anti")
-    return records.withColumn("line", without_carriage_return("line"))
+        joined = lines.join(continued, _LINE).groupBy("file_path", "first").agg(F.max("starts_part"), text)
+        records = lines.join(continued, _LINE, "left_anti").select(*_LINE, "starts_part", "line").union(joined)
+    wanted = records.where("NOT starts_part") if skip_headers else records
+    return wanted.select(*_LINE, without_carriage_return("line").alias("line"))

@@ -9,20 +9,14 @@ from voxmill.operators.rows import in_order
 from voxmill.scratch import materialize
 
 PART_FILE = r"/part-\d+-[^/]*\z"
+SPLIT = ["part", "part_offset"]
+# Spark's increasing ids count a task's rows in this many low bits.
+_ROW_BITS = 33
 
 
-def source_file() -> Column:
+def source_file(uri: str = "_metadata.file_path") -> Column:
     """The location of the file that a row was read from, or of its folder if it is a part file."""
-    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(location, PART_FILE, "")
-
-
-def row_place() -> Column:
-    """Where a row was read: its input split, and a number that counts up within the split."""
-    # A part's number may outgrow its padding, so longer names come later.
-    part = F.col("_metadata.file_name")
-    split = F.struct(F.length(part).alias("name_length"), part, "_metadata.file_block_start")
-    return F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row")).alias("place")
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), PART_FILE, "")
 
 
 def without_carriage_return(line: str) -> Column:
@@ -30,12 +24,13 @@ def without_carriage_return(line: str) -> Column:
 
 
 def scan_raw_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    """The ``file_path`` and ``line`` of text files, up to each line feed, and their ``place`` for ``number_lines``.
+    """Each ``line`` of text files, up to its line feed. A large file is split among tasks.
 
-    A large file is split among tasks.
+    For ``number_lines``, each has its input split and a unique ``row`` number that counts up within that.
     """
+    split = (F.col(f"_metadata.{field}").alias(name) for field, name in zip(("file_path", "file_block_start"), SPLIT))
     lines = spark.read.text(list(patterns), lineSep="\n")
-    return lines.select(source_file().alias("file_path"), row_place(), F.col("value").alias("line"))
+    return lines.select(*split, F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
 
 
 def scan_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
@@ -43,21 +38,38 @@ def scan_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     return scan_raw_lines(spark, patterns).withColumn("line", without_carriage_return("line"))
 
 
-def number_lines(scanned: DataFrame, n_lines: str | None = None) -> DataFrame:
-    """Replace ``place`` by ``line_no``, from 1 per file. Each row stands for one scanned line, or for ``n_lines``.
+def locate_splits(stored: DataFrame, n_lines: str | None = None) -> DataFrame:
+    """For each input split of stored lines, its rows, its ``file_path`` and the number of its first line there.
 
-    Only the line count of each input split is shuffled, so a very long file is never in one task.
+    Only the line count of each split is shuffled, so a very long file is never in one task.
     """
-    lines = materialize(scanned, "lines").select("*", "place.*").drop("place")
-    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        lines.groupBy("file_path", "split")
-        .agg(F.min("row").alias("first_row"), F.sum(n_lines or F.lit(1)).alias("n_lines"))
-        .withColumn("shift", F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("first_row"))
-        .select("file_path", "split", "shift")
+    # A part's number may outgrow its padding, so longer names come later.
+    earlier = Window.partitionBy("file_path").orderBy(F.length("part"), *SPLIT)
+    return materialize(
+        stored.groupBy(*SPLIT)
+        .agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"), F.sum(n_lines or F.lit(1)).alias("n"))
+        .withColumn("file_path", source_file("part"))
+        .withColumn("first_line", F.sum("n").over(earlier) - F.col("n") + 1),
+        "splits",
     )
-    numbered = lines.join(materialize(shifts, "line-shifts"), ["file_path", "split"])
-    return numbered.withColumn("line_no", F.col("row") + F.col("shift")).drop("split", "row", "shift")
+
+
+def with_line_numbers(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Replace each stored row's split and number by ``file_path``, ``line_no`` and whether it ``starts_part``."""
+    row, own = F.col("row"), rows.drop(*SPLIT)
+    in_task = F.shiftright(row, _ROW_BITS) == F.shiftright("first_row", _ROW_BITS)
+    return own.join(splits, in_task & row.between(F.col("first_row"), F.col("last_row"))).select(
+        "file_path",
+        (row - F.col("first_row") + F.col("first_line")).alias("line_no"),
+        ((F.col("part_offset") == 0) & (row == F.col("first_row"))).alias("starts_part"),
+        *own.drop("row").columns,
+    )
+
+
+def number_lines(scanned: DataFrame, n_lines: str | None = None) -> DataFrame:
+    """Give rows their ``file_path`` and ``line_no``, from 1. Each stands for one scanned line, or for ``n_lines``."""
+    stored = materialize(scanned, "lines")
+    return with_line_numbers(stored, locate_splits(stored, n_lines)).drop("starts_part")
 
 
 def read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
