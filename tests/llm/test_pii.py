@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the test."""
+"""All names, addresses and numbers here are made up for the test."""
 
 import hashlib
 import random
