@@ -53,11 +53,13 @@ def test_a_withdrawal_that_is_stopped_twice_ends_with_only_the_listed_channels(s
         recording(3, source_channel="deep", source_file_path=f"{tmp_path}/downloads/gone/deep/_c__C.wav"),
         recording(4, source_channel="Gone", source_file_path=f"{tmp_path}/downloads/gone2/d__D.wav"),
         recording(5, source_channel=None),
+        recording(6, source_channel="older"),
     ]
     staying = [clip(1, clip_id="shared.wav"), clip(99, clip_id="held.wav"), *[clip(4), clip(5, model_name="other")] * 2]
     leaving = [clip(2, clip_id=name) for name in ("shared.wav", "held.wav", "freed.wav", "../../../channels.txt")]
     corpus = corpus_of(spark, tmp_path, catalog, [*staying, *leaving, clip(3, model_name="other")])
     kept = ["downloads/news/downloaded.txt", "downloads/gone2/d__D.wav", place_of("shared.wav"), place_of("held.wav")]
+    kept += ["downloads/news/older/downloaded.txt"]
     moved = ["downloads/gone/downloaded.txt", "downloads/gone/deep/_c__C.wav", place_of("freed.wav")]
     write_files(tmp_path, dict.fromkeys(kept + moved, b"") | {"channels.txt": b" news \n# gone\n"})
     publish(corpus, "other", QualityBar(confidence_above=0.1))
@@ -66,7 +68,7 @@ def test_a_withdrawal_that_is_stopped_twice_ends_with_only_the_listed_channels(s
         run_until(monkeypatch, owner, name, lambda: withdrawal.withdraw_unlisted(corpus, MODEL_NAME))
     main(["withdraw", str(tmp_path), "--model", MODEL_NAME])
 
-    assert tuples(corpus.catalog.read(), "audio_id") == [(1,), (4,), (5,)]
+    assert tuples(corpus.catalog.read(), "audio_id") == [(1,), (4,), (5,), (6,)]
     assert tuples(corpus.clips.read()) == tuples(frame(spark, staying, schemas.CLIPS))
     assert names_in(tmp_path) & {*kept, *moved} == set(kept) and set_aside(tmp_path) == set(moved)
     assert tuples(read_manifest(spark, f"{tmp_path}/dataset/other_clips_good_cy.tsv"), "source_id") == [("v5",)] * 2
@@ -121,7 +123,8 @@ def test_restoring_leaves_only_sound_files_and_touches_none_of_them(spark, tmp_p
     catalog = [recording(n, source_file_path=f"{tmp_path}/downloads/{name}.wav") for n, name in enumerate("abc", 1)]
     clips = [clip(1, at / 2, (at + 1) / 2, clip_id=ids[at]) for at in range(5)]
     clips += [clip(3, clip_id=ids[1]), clip(99, clip_id=ids[5]), clip(1, clip_id=ids[6]), clip(2, clip_id="../x")]
-    corpus = corpus_of(spark, tmp_path, catalog, clips)
+    corpus = corpus_of(spark, tmp_path, catalog, [*clips, clip(1, clip_id="lossy.mp3")])
+    write_files(tmp_path, {place_of("lossy.mp3"): b"ID3"})
     bad = {
         place_of(ids[2]): b"",
         place_of(ids[3]): wav(cuts[3])[:-2],
@@ -134,8 +137,9 @@ def test_restoring_leaves_only_sound_files_and_touches_none_of_them(spark, tmp_p
     sound, tables = file_states(tmp_path / "dataset/clips" / ids[0][:2]), file_states(tmp_path / "tables/clips")
 
     outcomes = [(1, "sound", 8000), (2, "restored", 8000), *[(1, "restored", 8000)] * 3, (1, "sound", 8000)]
-    outcomes += [(1, "lost", None), (0, "stray", None), (1, "lost", None)]
-    assert tuples(restore_clip_files(corpus)) == sorted((name, *it) for name, it in zip([*ids, "../x"], outcomes))
+    outcomes += [(1, "lost", None), (0, "stray", None), (1, "lost", None), (1, "other_format", None)]
+    names = [*ids, "../x", "lossy.mp3"]
+    assert tuples(restore_clip_files(corpus)) == sorted((name, *it) for name, it in zip(names, outcomes))
     files = clip_files(tmp_path / "dataset/clips")
     assert {name: file.read_bytes() for name, file in files.items()} == dict(zip(ids[:6], map(wav, cuts)))
     assert set_aside(tmp_path) == bad.keys()

@@ -55,7 +55,8 @@ def restore_clip_files(
     file.
 
     Returns each ``clip_id`` that the table or the folder had, with its ``n_clips``, the ``n_samples`` of its file
-    now, and the ``status`` stray, sound, restored or lost.
+    now, and the ``status`` stray, sound, restored or lost. A file in use whose extension is not that of
+    ``clip_codec`` is left as it is, with the status other_format.
     """
     folder, clips = corpus.create().clip_folder(clip_codec), corpus.clips.read().dropna(subset="clip_id")
     uses = materialize(clips.groupBy("clip_id").agg(F.count("*").alias("n_clips")), "clip-uses")
@@ -67,6 +68,7 @@ def restore_clip_files(
     facts = uses.unionByName(checked, allowMissingColumns=True).unionByName(restored, allowMissingColumns=True)
     n_clips, n_sound, n_restored = total("n_clips"), F.max("n_samples"), F.max("n_restored")
     status = F.when(n_clips == 0, "stray").when(n_sound.isNotNull(), "sound").when(n_restored.isNotNull(), "restored")
+    status = status.when(F.bool_or(F.col("is_used") & F.isnull("problem")), "other_format")
     outcome = status.otherwise("lost").alias("status"), F.coalesce(n_sound, n_restored).alias("n_samples")
     outcomes = facts.groupBy("clip_id").agg(n_clips.alias("n_clips"), *outcome)
     return materialize(outcomes, "clip-files")

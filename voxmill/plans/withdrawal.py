@@ -63,7 +63,8 @@ def withdraw_unlisted(
     """
     corpus.create().clips.settle()
     files, catalog, clips = corpus.list_downloads(), corpus.catalog.read(), corpus.clips.read_by_file()
-    archived = read_archives(files) if archive_lines is None else archive_lines
+    in_channel_folders = files.where(F.size(_enclosing_folders(corpus, "path")) == 1)
+    archived = read_archives(in_channel_folders) if archive_lines is None else archive_lines
     folders = _unlisted_folders(archived, channel_list or corpus.channel_list)
     recordings = _recordings_of(corpus, catalog, folders)
     uses, aside = _lost_uses(clips, recordings), corpus.set_aside_folder("withdrawn")

@@ -98,13 +98,14 @@ class ClipFolder:
         """For listed files with their ``clip_id``, add the ``n_samples`` of a sound one, and any problem.
 
         A file is sound if its samples hash to its name or, with a lossy codec, if it can be decoded. One for which
-        ``is_used`` is false is ``stray``, and is not opened.
+        ``is_used`` is false is ``stray``. One that is named for another codec is not judged. Neither is opened.
         """
 
         def check(file: Record) -> Iterable[Record]:
             if not file["is_used"]:
                 return [{"problem": "stray", "detail": "no clip has this name"}]
-            return read_file(file, self.codec, self._verify_file, file)
+            is_own = file["clip_id"].endswith(self.codec.extension)
+            return read_file(file, self.codec, self._verify_file, file) if is_own else [{}]
 
         schema = extended(files.schema, f"n_samples bigint, {PROBLEM_FIELDS}")
         return expand_records(spread_by(materialize(files, "clip-files"), "location"), check, schema)
