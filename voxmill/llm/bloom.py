@@ -1,6 +1,5 @@
 """A Bloom filter made of built-in functions, which lets most rows bypass a shuffle."""
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -13,18 +12,31 @@ from voxmill.scratch import materialize
 
 MAX_FILTER_BYTES = 256 << 20
 
-# The size of Spark's bitmaps. All cells of a value lie in one block, so that one lookup tests it.
+# All cells of a value lie in one word, so that one number carries them. Words are stored in blocks of the size of
+# Spark's bitmaps, so that one lookup tests them.
+_WORD_CELLS = 64
 _BLOCK_CELLS = 1 << 15
-_CELLS_PER_ROW = 16
+_BLOCK_WORDS = _BLOCK_CELLS // _WORD_CELLS
 _PROBES = 3
+# While cells are counted, only the words that are hit take room, so there can be many.
+_COUNTED_WORDS_PER_ROW = 64
+_STORED_CELLS_PER_WORD = 64
 
 
-def _block(column: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(n_blocks)).alias("block")
+def _word(column: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(n_blocks * _BLOCK_WORDS))
 
 
-def _cells(column: str) -> list[Column]:
-    return [F.pmod(F.xxhash64(column, F.lit(probe)), F.lit(_BLOCK_CELLS)) for probe in range(_PROBES)]
+def _block(word: Column, n_blocks: int) -> Column:
+    return (F.call_function("div", word, F.lit(_BLOCK_WORDS)) % n_blocks).alias("block")
+
+
+def _bits(column: str) -> list[Column]:
+    return [F.pmod(F.xxhash64(column, F.lit(probe)), F.lit(_WORD_CELLS)).cast("int") for probe in range(_PROBES)]
+
+
+def _cell(word: Column, bit: Column) -> Column:
+    return word % _BLOCK_WORDS * _WORD_CELLS + bit
 
 
 def _is_set(cell: Column) -> Column:
@@ -32,38 +44,55 @@ def _is_set(cell: Column) -> Column:
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (cell % 8).cast("int")).eqNullSafe(1)
 
 
+def marked_words(rows: DataFrame, column: str, min_count: int, n_blocks: int) -> DataFrame:
+    """Each ``word`` in which some cell may be hit by ``min_count`` rows, with the ``mask`` of those cells.
+
+    A task merges the masks of its rows first, so it shuffles at most one row per value, however often that comes.
+    The mask is exact for a word with just that many rows. Of a fuller word, every cell that is hit is taken.
+    """
+    cells = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in _bits(column))
+    mask = reduce(lambda some, more: some.bitwiseOR(more), cells)
+    marked = F.when(F.count("*") == min_count, F.bit_and("mask")).when(F.count("*") > min_count, F.bit_or("mask"))
+    masks = rows.select(_word(column, n_blocks).alias("word"), mask.alias("mask"))
+    return masks.groupBy("word").agg(marked.alias("mask")).where(F.col("mask") != 0)
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """The values of a column that may occur at least some number of times. It never misses one that does.
 
-    Cells are counted in a filter of two bytes per row. If that exceeds ``max_bytes``, which bounds the broadcast,
-    the cells that are set are folded into fewer blocks. That suspects more rows, and changes no result.
+    Cells are counted in a sparse filter that is spread over the tasks. The words that are marked there are folded
+    into a dense one, whose size follows their number and not that of the rows. It has at most ``max_bytes``, which
+    bounds the broadcast. Folding it that far suspects more rows, and changes no result.
     """
 
     column: str
     blocks: DataFrame
+    n_counted_blocks: int
     n_blocks: int
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, min_count: int = 1, max_bytes: int = MAX_FILTER_BYTES) -> "BloomFilter":
-        """Set the cells that ``min_count`` rows hit. The rows are counted first, so they should be stored."""
-        n_wanted = rows.count() * _CELLS_PER_ROW // _BLOCK_CELLS + 1
+        """Set the cells that ``min_count`` rows may hit. The rows are counted first, so they should be stored."""
+        n_counted_blocks = rows.count() * _COUNTED_WORDS_PER_ROW // _BLOCK_WORDS + 1
+        words = materialize(marked_words(rows, column, min_count, n_counted_blocks), "bloom-words")
+        n_wanted = words.count() * _STORED_CELLS_PER_WORD // _BLOCK_CELLS + 1
         n_blocks = max(1, min(n_wanted, 8 * max_bytes // _BLOCK_CELLS))
-        n_folds = math.ceil(n_wanted / n_blocks)
+        set_bits = F.filter(F.sequence(F.lit(0), F.lit(_WORD_CELLS - 1)), lambda bit: F.getbit("mask", bit) == 1)
         blocks = (
-            rows.select(_block(column, n_blocks * n_folds), F.explode(F.array(_cells(column))).alias("cell"))
-            .groupBy("block", "cell")
-            .count()
-            .where(F.col("count") >= min_count)
-            .groupBy((F.col("block") % n_blocks).alias("block"))
-            .agg(F.bitmap_construct_agg("cell").alias("bitmap"))
+            words.select("*", _block(F.col("word"), n_blocks))
+            .repartition("block")
+            .withColumn("bit", F.explode(set_bits))
+            .groupBy("block")
+            .agg(F.bitmap_construct_agg(_cell(F.col("word"), F.col("bit"))).alias("bitmap"))
         )
-        return cls(column, materialize(blocks, "bloom-filter"), n_blocks)
+        return cls(column, materialize(blocks, "bloom-filter"), n_counted_blocks, n_blocks)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose value may be in the filter, and those whose value is not. Neither is shuffled."""
-        probed = rows.select("*", _block(self.column, self.n_blocks)).join(F.broadcast(self.blocks), "block", "left")
-        suspected = reduce(and_, map(_is_set, _cells(self.column)))
+        word = _word(self.column, self.n_counted_blocks)
+        probed = rows.select("*", _block(word, self.n_blocks)).join(F.broadcast(self.blocks), "block", "left")
+        suspected = reduce(and_, (_is_set(_cell(word, bit)) for bit in _bits(self.column)))
         return probed.where(suspected).select(rows.columns), probed.where(~suspected).select(rows.columns)
 
 
