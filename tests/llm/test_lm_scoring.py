@@ -13,6 +13,8 @@ from voxmill.llm import lm_scoring, queries
 from voxmill.llm.elias_fano import EliasFano, Trie, merge_paths
 from voxmill.llm.lm_scoring import QUANTUM, TrigramModel, prior
 from voxmill.llm.parcels import Parcels
+from voxmill.llm.word_index import UNKNOWN, WordIndex, count_tokens
+from voxmill.storage import map_arrays
 
 END = None
 
@@ -65,12 +67,13 @@ def test_the_run_equals_the_formulas_and_beats_unigrams_on_held_out_texts(spark,
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-def test_small_shards_frequent_pairs_and_odd_rows_change_nothing(spark, tmp_path):
+def test_small_shards_frequent_pairs_rare_words_and_odd_rows_change_nothing(spark, tmp_path):
     training = [(n, prose(n, 40) + " of the " + prose(n + 500, 3) + " of the" * 9) for n in range(150)] + ODD_ROWS
     tested = [*training[140:], (1000, prose(1000, 100_000)), (1001, "unseen of the unseen")]
     location, docs = str(tmp_path / "model"), documents(spark, tested, clashing=True)
-    sharded = TrigramModel.train(documents(spark, training, clashing=True), location, tokens_per_shard=700)
-    assert min(sharded.n_shards, sharded.n_frequent_shards, sharded.words.n_shards) > 2
+    sharded = TrigramModel.train(documents(spark, training, clashing=True), location, 700, max_common_words=50)
+    assert min(sharded.n_shards, sharded.n_frequent_shards) > 2
+    assert 0 < sharded.words.n_common <= 50 and sharded.words.n_distinct > 1400
 
     def scores(model):
         return sorted(model.score(docs, shards_per_volume=3).collect(), key=lambda row: (str(row.doc_id), row.n_tokens))
@@ -83,6 +86,70 @@ def test_small_shards_frequent_pairs_and_odd_rows_change_nothing(spark, tmp_path
         TrigramModel.train(docs, location)
 
 
+def test_workers_map_a_bounded_part_of_the_vocabulary_and_every_word_keeps_its_id(spark, tmp_path):
+    texts = [prose(n, 60) for n in range(30)]
+    counts, plain = count_tokens(documents(spark, list(enumerate(texts)))), PlainModel(texts)
+    tested = dict(enumerate([*texts, "", f"never-seen {texts[0]}"]))
+    docs, encodings = documents(spark, list(tested.items())).select("doc_id", "text").repartition(3), []
+
+    def as_lists(slices):
+        for it in slices:
+            ids = pa.ListArray.from_arrays(it.bounds, it.ids[it.codes])
+            yield pa.record_batch({"doc_id": it.docs["doc_id"], "ids": ids})
+
+    for max_common in 0, 100, 10_000:
+        words = WordIndex.build(counts, f"{tmp_path}/{max_common}", max_common)
+        assert len(map_arrays(f"{words.location}/common.arrow")["hashes"]) == words.n_common <= max_common
+        encodings.append(dict(words.map_encoded(docs, as_lists, "doc_id long, ids array<long>").collect()))
+        for doc_id, ids in encodings[-1].items():
+            expected = [plain.counts[gram[2:]] for gram in trigrams_of(tested[doc_id])]
+            assert words.counts(np.array(ids)).tolist() == expected and ids[-1] == words.end_id
+    assert encodings[0] == encodings[1] == encodings[2] and encodings[0].keys() == tested.keys()
+    assert set().union(*encodings[0].values()) == set(range(UNKNOWN, plain.n_distinct))
+
+
+CROWDED = [" ".join(f"w{n}x{at} of the" for at in range(50)) for n in range(40)]
+
+
+@pytest.fixture(scope="module")
+def crowded_model(spark):
+    return TrigramModel.train(documents(spark, list(enumerate(CROWDED))), tokens_per_shard=200)
+
+
+def requests_for(model, texts, shards_per_volume):
+    """The rows that ask for the texts' trigrams, in the order in which a task gets them."""
+    docs = (pa.record_batch({"doc_id": [n], "text": [it], "id": [n], "content": [n]}) for n, it in enumerate(texts))
+    return pa.Table.from_batches(model._ask(shards_per_volume, model.words._encode_in_place(docs))).sort_by("address")
+
+
+def test_the_predecessors_of_a_crowded_pair_are_spread_over_shards(spark, crowded_model):
+    parcels = requests_for(crowded_model, CROWDED, 1)["parcel"].drop_null().to_pylist()
+    shards = np.concatenate([Parcels().unpack(parcel)[3] for parcel in parcels])
+    n_predecessors = np.bincount(shards)[crowded_model.n_shards :]
+    assert n_predecessors.sum() == 2000 and n_predecessors.max() < 250
+
+    tested, plain = [CROWDED[0], "unseen of the", "the of the", "of the"], PlainModel(CROWDED)
+    rows = sorted(crowded_model.score(documents(spark, list(enumerate(tested)))).collect())
+    for row, text in zip(rows, tested, strict=True):
+        plain.assert_scores(row, text)
+
+
+def test_a_crowded_pair_counts_in_shards_that_got_none_of_its_predecessors(spark):
+    training, tested = ["x of the " * 300, prose(0, 40)], [f"{word} of the" for word in prose(0, 40).split()]
+    model = TrigramModel.train(documents(spark, list(enumerate(training))), tokens_per_shard=50)
+    rows, plain = sorted(model.score(documents(spark, list(enumerate(tested)))).collect()), PlainModel(training)
+    for row, text in zip(rows, tested, strict=True):
+        plain.assert_scores(row, text)
+
+
+def test_a_task_opens_each_shard_once(crowded_model, monkeypatch):
+    openings = Counter()
+    monkeypatch.setattr(lm_scoring, "_RECORDS_AT_ONCE", 40)
+    monkeypatch.setattr(lm_scoring, "map_arrays", lambda file: openings.update([file]) or map_arrays(file))
+    answers = list(crowded_model._answer(4, 1, requests_for(crowded_model, CROWDED, 4).to_batches(10)))
+    assert len(answers) > 100 and len(openings) > 30 and set(openings.values()) == {1}
+
+
 def test_a_model_of_nothing_scores_everything_zero(spark):
     scored = TrigramModel.train(documents(spark, [])).score(documents(spark, [(1, "a b")]))
     assert list(map(tuple, scored.collect())) == [(1, 3, 0, 0.0, 0.0)]

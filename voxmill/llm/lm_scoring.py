@@ -9,14 +9,14 @@ For consecutive tokens ``u v w``, with the end token also standing before a text
 The first token of a text has only the short context. The trie's paths are ``v, w, u``. The node of an n-gram holds
 its smoothed log probability, quantised, as the excess over what backing off would give. A bigram's node also
 charges the back-off that the next token will pay (Heafield, Koehn and Lavie, "Language model rest costs and
-space-efficient storage"). So a text's score is a plain sum with one walk per token, and each walk needs only the
-shard of ``v w``. The tokens travel to the shards, and no task ever needs the whole trie.
+space-efficient storage"). So a text's score is a plain sum with one walk per token, and each walk needs only one
+shard. The tokens travel to the shards, and no task ever needs the whole trie or the whole vocabulary.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from voxmill.functions.aggregates import total
-from voxmill.llm.batches import map_texts, run_sums, valid_text
+from voxmill.llm.batches import run_sums, valid_text
 from voxmill.llm.documents import document_id, document_key
 from voxmill.llm.elias_fano import Nodes, Trie, merge_paths
-from voxmill.llm.parcels import Parcels
-from voxmill.llm.word_index import UNKNOWN, Tokens, WordIndex, count_tokens, places_by_value, stable_order, tokenize
+from voxmill.llm.parcels import Parcels, materialize_parcels
+from voxmill.llm.word_index import (
+    MAX_COMMON_WORDS,
+    UNKNOWN,
+    Encoded,
+    WordIndex,
+    count_tokens,
+    look_up,
+    places_by_value,
+    small_table,
+    stable_order,
+    write_small_table,
+)
 from voxmill.scratch import releasing_shuffles, scratch_location
 from voxmill.storage import Storage, map_arrays, write_arrays
 from voxmill.tasks import Batches, map_batches
@@ -41,6 +52,7 @@ QUANTUM = 1 / 64
 _DESCRIPTION = "model.json"
 _RECORDS_AT_ONCE = 1 << 19
 _COPIES_AT_ONCE = 1 << 16
+_PAIR_BASE = 1 << 32
 _SUMMARY = pa.struct(
     dict.fromkeys(("doc_id", "n_tokens", "n_known"), pa.int64())
     | dict.fromkeys(("base_score", "back_off"), pa.float64())
@@ -60,6 +72,11 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return ((mixed ^ (mixed >> 32)) * 0xD6E8FEB86659FD93 >> 16).view(np.int64)
 
 
+def _pair(middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One number for two frequent words, whose ids are the smallest."""
+    return middle * _PAIR_BASE + last
+
+
 def _quantize(log10_values: np.ndarray) -> np.ndarray:
     return np.rint(log10_values / QUANTUM).astype(np.int64)
 
@@ -70,9 +87,9 @@ def _batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema)
 
 
-def _trigrams(tokens: Tokens, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _trigrams(tokens: Encoded) -> tuple[np.ndarray, np.ndarray]:
     """The codes ``v, w, u`` of each token, with equal ones side by side, and the token's place."""
-    previous, end = np.roll(tokens.codes, 1), len(ids) - 1
+    ids, previous, end = tokens.ids, np.roll(tokens.codes, 1), len(tokens.ids) - 1
     paths = np.stack([previous, tokens.codes, np.where(previous == end, end, np.roll(previous, 1))])
     ranks = np.argsort(np.argsort(ids))
     order = np.argsort((ranks[paths[0]] * len(ids) + ranks[paths[1]]) * len(ids) + ranks[paths[2]])
@@ -93,12 +110,16 @@ def _add_up(records: list[np.ndarray]) -> tuple[list[Nodes], np.ndarray]:
     return levels, np.bincount(levels[-1].of_path, column(3)).astype(np.int64)
 
 
-def _gather_counts(batches: Batches) -> tuple[list[Nodes], np.ndarray]:
-    """The tree of the trigrams in some parcels, and their counts. Memory follows the distinct trigrams."""
-    parcels, held, room = Parcels(), [], 3 * _RECORDS_AT_ONCE
-    for parcel in (cell for batch in batches for cell in batch["parcel"].drop_null().to_pylist()):
-        held.append(parcels.unpack(parcel))
-        room -= held[-1].shape[1]
+def _unpacked(batches: Batches) -> Iterator[np.ndarray]:
+    return map(Parcels().unpack, (cell for batch in batches for cell in batch["parcel"].drop_null().to_pylist()))
+
+
+def _gather_counts(batches: Batches, *more: np.ndarray) -> tuple[list[Nodes], np.ndarray]:
+    """The tree of the trigrams in some parcels and records, and their counts. Memory follows the distinct trigrams."""
+    held, room = list(more), 3 * _RECORDS_AT_ONCE
+    for records in _unpacked(batches):
+        held.append(records)
+        room -= records.shape[1]
         if room < 0:
             held = [_as_records(*_add_up(held))]
             room = max(held[0].shape[1] // 2, _RECORDS_AT_ONCE)
@@ -143,7 +164,9 @@ class TrigramModel:
     """A model's folder on shared storage, and the few numbers that say which shard holds an n-gram.
 
     A word with more tokens than a shard is *frequent*. Only a pair of frequent words can outweigh a shard, so such
-    pairs have shards of their own, and their trigrams are first added up in evenly filled groups.
+    pairs have shards of their own, and their trigrams are first added up in evenly filled groups. A pair that does
+    outweigh a shard is *crowded*: its trigrams are dealt by their first word over as many shards as it would fill,
+    each of which repeats the pair's node. Workers map the counts of these pairs, which are fewer than the shards.
     """
 
     location: str
@@ -153,15 +176,24 @@ class TrigramModel:
     n_frequent_shards: int
 
     @classmethod
-    def train(cls, docs: DataFrame, location: str | None = None, tokens_per_shard: int = 1 << 20) -> "TrigramModel":
-        """Count every n-gram of all texts and write the model to a new folder, by default in the scratch folder."""
+    def train(
+        cls,
+        docs: DataFrame,
+        location: str | None = None,
+        tokens_per_shard: int = 1 << 20,
+        max_common_words: int = MAX_COMMON_WORDS,
+    ) -> "TrigramModel":
+        """Count every n-gram of all texts and write the model to a new folder, by default in the scratch folder.
+
+        The two sizes bound what a task holds of the trie and of the vocabulary. They change no score.
+        """
         spark, storage = docs.sparkSession, Storage(docs.sparkSession)
         location = storage.qualify(location) if location else scratch_location(spark, "trigram-model")
         if storage.exists(location):
             raise FileExistsError(location)
         with releasing_shuffles(spark):
             counts = count_tokens(docs)
-            words = WordIndex.build(counts, f"{location}/words", tokens_per_shard)
+            words = WordIndex.build(counts, f"{location}/words", max_common_words)
             n_frequent = counts.agg(total("n", F.col("n") > tokens_per_shard)).first()[0]
             n_shards = (n // tokens_per_shard + 1 for n in (words.n_tokens, n_frequent))
             model = cls(location, words, tokens_per_shard, *n_shards)
@@ -182,16 +214,32 @@ class TrigramModel:
     def _shard_file(self, shard: int) -> str:
         return f"{self.location}/trie/{shard // 1000}/{shard}.arrow"
 
-    def _frequent_shard(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return self.n_shards + _scramble(_scramble(middle) + last) % self.n_frequent_shards
+    @property
+    def _crowded_file(self) -> str:
+        return f"{self.location}/crowded-pairs.arrow"
+
+    def _crowded_counts(self, pairs: np.ndarray) -> np.ndarray:
+        """The count of each frequent pair that is crowded, and 0 for the others."""
+        crowded = small_table(self._crowded_file)
+        return look_up(crowded["pair"], crowded["n"], pairs, 0)
+
+    def _frequent_shard(self, pairs: np.ndarray, parts: np.ndarray | int = 0) -> np.ndarray:
+        return self.n_shards + (_scramble(pairs) + parts) % self.n_frequent_shards
+
+    def _place_frequent(self, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
+        n_parts = self._crowded_counts(pairs) // self.tokens_per_shard + 1
+        return self._frequent_shard(pairs, _scramble(first) % n_parts)
 
-    def _shards(self, ids: np.ndarray, counts: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The shard of each pair of codes. A rare word's pairs share one, and a common word's spread over many."""
-        spread, hashes = 16 * counts // self.tokens_per_shard + 1, _scramble(ids)
+    def _group_frequent(self, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return -self._frequent_shard(pairs, _scramble(first))
+
+    def _shards(self, ids: np.ndarray, counts: np.ndarray, paths: np.ndarray, if_frequent: Callable) -> np.ndarray:
+        """The shard of each path of codes. A rare word's pairs share one, and a common word's spread over many."""
+        (middle, last, first), spread, hashes = paths, 16 * counts // self.tokens_per_shard + 1, _scramble(ids)
         shards = (hashes[middle] + hashes[last] % spread[middle]) % self.n_shards
         is_frequent = counts > self.tokens_per_shard
         frequent = np.flatnonzero(is_frequent[middle] & is_frequent[last])
-        shards[frequent] = self._frequent_shard(ids[middle[frequent]], ids[last[frequent]])
+        shards[frequent] = if_frequent(_pair(ids[middle[frequent]], ids[last[frequent]]), ids[first[frequent]])
         return shards
 
     def _send_counts(self, records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
@@ -199,24 +247,36 @@ class TrigramModel:
         packed = [parcels.pack(records.take(places, 1)) for places in groups.values()]
         return _batch(_MESSAGES, shard=list(groups), parcel=packed)
 
-    def _count_trigrams(self, batches: Batches) -> Batches:
+    def _count_trigrams(self, slices: Iterator[Encoded]) -> Batches:
         """Counts of each slice's distinct trigrams. Negative shards are the groups for frequent pairs."""
-        for _, tokens in tokenize(batches):
-            ids = self.words.ids(tokens.hashes)
-            paths, _ = _trigrams(tokens, ids)
+        for tokens in slices:
+            (paths, _), ids = _trigrams(tokens), tokens.ids
             firsts = np.flatnonzero(np.append(True, (paths[:, 1:] != paths[:, :-1]).any(0)))
             paths = paths.take(firsts, 1)
             records = np.vstack([ids[paths], np.diff(firsts, append=len(tokens.codes))])
-            shards = self._shards(ids, self.words.counts(ids), paths[0], paths[1])
-            frequent = np.flatnonzero(shards >= self.n_shards)
-            shards[frequent] = -1 - (shards[frequent] + _scramble(records[2, frequent])) % self.n_frequent_shards
-            yield self._send_counts(records, shards)
-
-    def _smooth(self, levels: list[Nodes], counts: np.ndarray) -> list[np.ndarray]:
+            yield self._send_counts(records, self._shards(ids, self.words.counts(ids), paths, self._group_frequent))
+
+    def _count_pairs(self, groups: Batches) -> Batches:
+        """Each group's counts of its frequent pairs, as trigrams that all start alike."""
+        for records in _unpacked(groups):
+            records[2] = 0
+            records = _as_records(*_add_up([records]))
+            yield self._send_counts(records, self._frequent_shard(_pair(*records[:2])))
+
+    def _crowded_nodes(self, shard: int) -> np.ndarray:
+        """Records that count nothing, but give a shard the node of each crowded pair that it shares in."""
+        crowded = small_table(self._crowded_file)
+        parts = (shard - self._frequent_shard(crowded["pair"])) % self.n_frequent_shards
+        middle, last = np.divmod(crowded["pair"][parts <= crowded["n"] // self.tokens_per_shard], _PAIR_BASE)
+        return np.stack([middle, last, np.full_like(last, self.words.unused_id), np.zeros_like(last)])
+
+    def _smooth(self, shard: int, levels: list[Nodes], counts: np.ndarray) -> list[np.ndarray]:
         """The quantised values of a shard's nodes, level by level."""
         (middles, pairs, triples), end_id, n_tokens = levels, self.words.end_id, max(self.words.n_tokens, 1)
         n_middle, n_last = self.words.counts(middles.labels)[pairs.parents] * 1.0, self.words.counts(pairs.labels)
         n_pair, weight = np.bincount(triples.parents, counts), prior(n_middle)
+        if shard >= self.n_shards:
+            n_pair = np.maximum(n_pair, self._crowded_counts(_pair(middles.labels[pairs.parents], pairs.labels)))
         imagined = weight * self._unigram(n_last)
         next_back_off = np.log10(1 + n_pair / prior(n_middle * n_last / n_tokens)) * (pairs.labels != end_id)
         pair_values = _quantize(np.log10(1 + n_pair / imagined) - next_back_off)
@@ -227,25 +287,41 @@ class TrigramModel:
         triple_values = _quantize(np.log10(1 + counts / imagined) * has_long_context)
         return [np.zeros_like(middles.labels), pair_values, triple_values]
 
+    def _deal_frequent(self, groups: Batches) -> Batches:
+        for records in _unpacked(groups):
+            yield self._send_counts(records, self._place_frequent(_pair(*records[:2]), records[2]))
+
     def _write_shards(self, docs: DataFrame) -> None:
-        def write_or_pass_on(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard, (levels, counts) = key[0].as_py(), _gather_counts(batches)
+        schema = from_arrow_schema(_MESSAGES)
+
+        def write_or_add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = key[0].as_py()
+            levels, counts = _gather_counts(batches, *([self._crowded_nodes(shard)] if shard >= self.n_shards else []))
             if shard >= 0:
-                write_arrays(self._shard_file(shard), Trie.encode(zip(levels, self._smooth(levels, counts))))
+                write_arrays(self._shard_file(shard), Trie.encode(zip(levels, self._smooth(shard, levels, counts))))
             else:
-                records = _as_records(levels, counts)
-                yield self._send_counts(records, self._frequent_shard(records[0], records[1]))
+                yield _batch(_MESSAGES, shard=[shard], parcel=[Parcels().pack(_as_records(levels, counts))])
 
-        schema = from_arrow_schema(_MESSAGES)
-        messages = map_texts(docs.select(valid_text()), self._count_trigrams, schema)
-        for first, n in (0, self.n_shards), (self.n_shards, self.n_frequent_shards):
+        def find_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            middle, last, _, counts = _as_records(*_gather_counts(batches))
+            yield pa.record_batch({"pair": _pair(middle, last), "n": counts}).filter(counts > self.tokens_per_shard)
+
+        def deliver(messages: DataFrame, first: int, n: int) -> DataFrame:
             # A shard that gets no trigram is written too, so that a missing file always means damage.
             every_shard = docs.sparkSession.range(first, first + n).toDF("shard")
             shards = messages.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-            messages = shards.applyInArrow(write_or_pass_on, schema)
-        messages.collect()
+            return shards.applyInArrow(write_or_add_up, schema)
+
+        def by_pair(crowded: pa.Table) -> dict[str, np.ndarray]:
+            return {name: column.to_numpy() for name, column in zip(crowded.column_names, crowded.sort_by("pair"))}
+
+        counted = self.words.map_encoded(docs.select(valid_text()), self._count_trigrams, schema)
+        groups = materialize_parcels(deliver(counted, 0, self.n_shards), "frequent-trigrams")
+        pairs = map_batches(groups, self._count_pairs, schema).groupBy("shard")
+        write_small_table(pairs.applyInArrow(find_crowded, "pair long, n long"), self._crowded_file, by_pair)
+        deliver(map_batches(groups, self._deal_frequent, schema), self.n_shards, self.n_frequent_shards).collect()
 
-    def _summaries(self, docs: pa.RecordBatch, tokens: Tokens, counts: np.ndarray) -> pa.RecordBatch:
+    def _summaries(self, docs: pa.RecordBatch, tokens: Encoded, counts: np.ndarray) -> pa.RecordBatch:
         """A row for each document with what the counts of single tokens say about it."""
         per_token = (counts > 0) * 1, np.log10(self._unigram(counts)), -np.log10(1 + counts / prior(counts))
         sums = (run_sums(values[tokens.codes], tokens.bounds) for values in per_token)
@@ -253,16 +329,15 @@ class TrigramModel:
         key, one = {"id": docs["id"], "content": docs["content"]}, np.ones(len(docs), np.int64)
         return _batch(_REQUESTS, address=docs["content"], **key, summary=summary, amount=one)
 
-    def _ask(self, shards_per_volume: int, batches: Batches) -> Batches:
+    def _ask(self, shards_per_volume: int, slices: Iterator[Encoded]) -> Batches:
         """For each slice and volume, the paths to look up, with their shard and their document among the ``keys``."""
         parcels = Parcels()
-        for docs, tokens in tokenize(batches):
-            ids = self.words.ids(tokens.hashes)
-            counts = self.words.counts(ids)
+        for tokens in slices:
+            docs, ids, counts = tokens.docs, tokens.ids, self.words.counts(tokens.ids)
             yield self._summaries(docs, tokens, counts)
 
-            paths, places = _trigrams(tokens, ids)
-            shards = self._shards(ids, counts, paths[0], paths[1])
+            paths, places = _trigrams(tokens)
+            shards = self._shards(ids, counts, paths, self._place_frequent)
             possible = np.flatnonzero((counts > 0)[paths[:2]].all(0))
             possible = possible[stable_order(shards[possible])]
             owners = np.repeat(np.arange(len(docs)), np.diff(tokens.bounds))[places]
@@ -278,19 +353,23 @@ class TrigramModel:
                 sent["keys"].append(parcels.pack(keys[:, is_asking]))
             yield _batch(_REQUESTS, **sent)
 
-    def _look_up(self, requests: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    def _look_up(
+        self, trie: Callable[[int], Trie], requests: np.ndarray, keys: np.ndarray, n_buckets: int
+    ) -> pa.RecordBatch:
         """Each asking document's sum of quanta, in one parcel per bucket of documents."""
         paths, (shards, slots), quanta = requests[:3], requests[3:], np.zeros(requests.shape[1])
         paths += UNKNOWN
         paths[2, paths[2] == UNKNOWN] = self.words.unused_id
         for shard, places in places_by_value(shards):
-            quanta[places] = Trie(map_arrays(self._shard_file(shard))).path_sums(paths.take(places, 1))
+            quanta[places] = trie(shard).path_sums(paths.take(places, 1))
         sums, parcels = np.vstack([keys, np.bincount(slots, quanta).astype(np.int64)]), Parcels()
         buckets = dict(places_by_value(keys[1] % n_buckets))
         return _batch(_REQUESTS, address=list(buckets), parcel=[parcels.pack(sums[:, it]) for it in buckets.values()])
 
-    def _answer(self, n_buckets: int, batches: Batches) -> Batches:
+    def _answer(self, shards_per_volume: int, n_buckets: int, batches: Batches) -> Batches:
         """Look requests up, a bounded number at a time, and pass the summaries on."""
+        # Requests come in the order of their volumes, so with room for one volume no shard is opened twice.
+        trie = lru_cache(shards_per_volume)(lambda shard: Trie(map_arrays(self._shard_file(shard))))
         parcels, requests, keys, n_requests, n_keys = Parcels(), [], [], 0, 0
         for batch in batches:
             yield batch.filter(batch["summary"].is_valid())
@@ -300,10 +379,10 @@ class TrigramModel:
                 requests[-1][-1] += n_keys
                 n_requests, n_keys = n_requests + requests[-1].shape[1], n_keys + keys[-1].shape[1]
                 if n_requests >= _RECORDS_AT_ONCE:
-                    yield self._look_up(np.hstack(requests), np.hstack(keys), n_buckets)
+                    yield self._look_up(trie, np.hstack(requests), np.hstack(keys), n_buckets)
                     requests, keys, n_requests, n_keys = [], [], 0, 0
         if requests:
-            yield self._look_up(np.hstack(requests), np.hstack(keys), n_buckets)
+            yield self._look_up(trie, np.hstack(requests), np.hstack(keys), n_buckets)
 
     def score(self, docs: DataFrame, shards_per_volume: int = 32) -> DataFrame:
         """For each row: ``doc_id, n_tokens, n_known``, the unigram ``base_score`` and the trigram ``score``.
@@ -315,9 +394,10 @@ class TrigramModel:
         large model that nears a sum per token, so the sums travel in parcels too and become rows only once added.
         """
         keyed = docs.select(document_id(), valid_text(), document_key()).select("doc_id", "text", "key.*")
-        requests = map_texts(keyed, partial(self._ask, shards_per_volume), from_arrow_schema(_REQUESTS))
+        requests = self.words.map_encoded(keyed, partial(self._ask, shards_per_volume), from_arrow_schema(_REQUESTS))
         n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        answers = map_batches(_delivered(requests), partial(self._answer, n_buckets), from_arrow_schema(_REQUESTS))
+        answer = partial(self._answer, shards_per_volume, n_buckets)
+        answers = map_batches(_delivered(requests), answer, from_arrow_schema(_REQUESTS))
         amounts = map_batches(_delivered(answers), _add_answers, from_arrow_schema(_AMOUNTS))
 
         # The amounts of a summary count the rows that share the key. All of those asked the same.

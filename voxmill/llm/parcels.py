@@ -2,8 +2,21 @@
 
 import numpy as np
 import zstandard
+from pyspark.sql import DataFrame
+
+from voxmill.scratch import scratch_location
+from voxmill.storage import literal_pattern
 
 _HEADER = np.dtype([("n_columns", "<u1"), ("width", "<u1"), ("n_rows", "<u4")])
+# By default Parquet buffers a hundred rows before it first looks at their size.
+_LARGE_CELLS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
+
+
+def materialize_parcels(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` for rows of megabytes each, of which writers and readers should hold only a few."""
+    location = scratch_location(rows.sparkSession, label)
+    rows.write.options(**_LARGE_CELLS).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(location))
 
 
 class Parcels:

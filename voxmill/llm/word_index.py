@@ -1,10 +1,10 @@
-"""The tokens of a corpus, with their counts and small ids, in sorted memory-mapped shards.
+"""The tokens of a corpus with their counts and ids: the common ones memory-mapped, the rare ones in a table.
 
 Tokens are words split at ASCII white space with A to Z lowered, and one end token after each text. A token is
 known by a 64-bit hash, so among ten billion distinct words a few pairs would count as one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -15,14 +15,18 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from voxmill.functions.aggregates import total
-from voxmill.llm.batches import map_texts, split_words, text_slices, valid_text
+from voxmill.llm.batches import bounds_of, map_texts, split_words, text_slices, valid_text
+from voxmill.llm.parcels import Parcels, materialize_parcels
+from voxmill.operators.rows import with_row_number
 from voxmill.scratch import materialize
-from voxmill.storage import map_arrays, write_arrays
-from voxmill.tasks import Batches
+from voxmill.storage import literal_pattern, map_arrays, write_arrays
+from voxmill.tasks import Batches, extended, map_batches
 
 UNKNOWN = -1
+# They take 12 bytes each in every worker, 48 MB in all.
+MAX_COMMON_WORDS = 1 << 22
 
 _END = b" "
 _SLICE_BYTES = 4 << 20
@@ -76,56 +80,152 @@ def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(values[places[0]]), places
 
 
-@lru_cache(maxsize=2)
-def _mapped_shards(location: str, n_shards: int) -> list[dict[str, np.ndarray]]:
-    return [map_arrays(f"{location}/{shard}.arrow") for shard in range(n_shards)]
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
+    """The value of each wanted key, the keys being sorted."""
+    found, order = np.full(len(wanted), default), np.argsort(wanted)
+    if len(keys):
+        nearest = np.searchsorted(keys[:-1], wanted[order])
+        found[order] = np.where(keys[nearest] == wanted[order], values[nearest], default)
+    return found
+
+
+def write_small_table(rows: DataFrame, location: str, arrange: Callable[[pa.Table], dict[str, np.ndarray]]) -> None:
+    """Have one task write the arrays that ``arrange`` makes of a bounded number of rows, even of none."""
+
+    def write(batches: Batches) -> Batches:
+        write_arrays(location, arrange(pa.Table.from_batches(batches).drop_null()))
+        return iter(())
+
+    never_empty = rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    map_batches(never_empty.repartition(1), write, "nothing int").collect()
+
+
+@lru_cache(maxsize=4)
+def small_table(location: str) -> dict[str, np.ndarray]:
+    """What ``write_small_table`` wrote, mapped once by each worker."""
+    return map_arrays(location)
+
+
+class Encoded(NamedTuple):
+    """The text of row ``i`` of ``docs`` is ``ids[codes[bounds[i]:bounds[i + 1]]]``. The last id is the end token's."""
+
+    docs: pa.RecordBatch
+    ids: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
+
+
+def _unpack_slices(batches: Batches) -> Iterator[Encoded]:
+    """Slices as they were packed, completed with the ids that were ``found`` for their rare words."""
+    parcels = Parcels()
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        [ids], [codes] = parcels.unpack(row["ids"].as_py()) + UNKNOWN, parcels.unpack(row["codes"].as_py())
+        if row["found"].is_valid:
+            places, rare_ids = row["found"].values.flatten()
+            ids[places.to_numpy()] = rare_ids.to_numpy()
+        docs = pa.RecordBatch.from_struct_array(row["docs"].values)
+        yield Encoded(docs, ids, codes, bounds_of(docs["n_tokens"].to_numpy()))
 
 
 @dataclass(frozen=True)
 class WordIndex:
-    """A token's id interleaves its shard and its rank by count there, so frequent tokens have small ids."""
+    """A token's id is its rank by falling count, so a table of the distinct counts tells the count of every id.
+
+    That table has fewer than ``sqrt(2 * n_tokens)`` rows. Workers map it and the ``n_common`` commonest words, and
+    nothing else. The other words stay in a Parquet table, which is joined to the slices of text that ask for them.
+    """
 
     location: str
-    n_shards: int
+    n_common: int
     n_distinct: int
     n_tokens: int
-    unused_id: int
+    end_id: int
 
     @classmethod
-    def build(cls, counts: DataFrame, location: str, words_per_shard: int) -> "WordIndex":
-        n_distinct, n_tokens = counts.agg(F.count("*"), total("n")).first()
-        n_shards = n_distinct // words_per_shard + 1
-
-        def write_shard(key: tuple[pa.Scalar], words: pa.Table) -> pa.Table:
-            words = words.drop_null().sort_by("hash")
-            by_rank = np.argsort(-words["n"].to_numpy(), kind="stable")
-            arrays = {"hashes": words["hash"].to_numpy(), "counts": words["n"].to_numpy()[by_rank]}
-            write_arrays(f"{location}/{key[0].as_py()}.arrow", arrays | {"ranks": np.argsort(by_rank).astype(np.int32)})
-            return pa.table({"n": [len(words)]})
-
-        placed = counts.withColumn("shard", F.pmod("hash", F.lit(n_shards)))
-        every_shard = counts.sparkSession.range(n_shards).toDF("shard")
-        shards = placed.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-        largest_shard = shards.applyInArrow(write_shard, "n long").agg(F.max("n")).first()[0]
-        return cls(location, n_shards, n_distinct, n_tokens, largest_shard * n_shards)
-
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        ids, order = np.full(len(hashes), UNKNOWN), np.argsort(hashes)
-        for number, places in places_by_value(hashes[order] % self.n_shards):
-            shard, asked = _mapped_shards(self.location, self.n_shards)[number], order[places]
-            if len(shard["hashes"]):
-                nearest = np.searchsorted(shard["hashes"][:-1], hashes[asked])
-                found = shard["ranks"][nearest].astype(np.int64) * self.n_shards + number
-                ids[asked] = np.where(shard["hashes"][nearest] == hashes[asked], found, UNKNOWN)
-        return ids
+    def build(cls, counts: DataFrame, location: str, max_common: int = MAX_COMMON_WORDS) -> "WordIndex":
+        """Index the rows of ``count_tokens``. ``max_common`` changes where a word is kept, and not its id."""
+        [end] = _hashes([_END]).tolist()
+        tallies = F.count("*"), F.count_if(F.col("hash") < end), F.count_if(F.col("hash") == end)
+        runs = counts.groupBy("n").agg(*tallies).toArrow().sort_by([("n", "descending")])
+        n, n_words, n_before_end, n_ends = (column.to_numpy() for column in runs.columns)
+        firsts = bounds_of(n_words)
+        n_common_runs = np.searchsorted(firsts, max_common, "right") - 1
+        end_id = (firsts[:-1] + n_before_end)[n_ends > 0].max(initial=UNKNOWN)
+        index = cls(location, *map(int, (firsts[n_common_runs], firsts[-1], n @ n_words, end_id)))
+
+        def arrange(words: pa.Table) -> dict[str, np.ndarray]:
+            words, ids = words.sort_by("hash"), np.empty(len(words), np.int32)
+            ids[np.argsort(-words["n"].to_numpy(), kind="stable")] = np.arange(len(words))
+            by_id = {"first_ids": np.append(UNKNOWN, firsts), "counts": np.pad(n, 1)}
+            return {"hashes": words["hash"].to_numpy(), "ids": ids} | by_id
+
+        is_rare = F.col("n") <= int(n[n_common_runs:].max(initial=0))
+        write_small_table(counts.where(~is_rare), index._common_file, arrange)
+        if index.n_common < index.n_distinct:
+            rare = counts.where(is_rare).select("hash", (-F.col("n")).alias("rarity"))
+            ranked = with_row_number(rare, [], ["rarity", "hash"], "rank")
+            ranked.select("hash", (F.col("rank") + (index.n_common - 1)).alias("id")).write.parquet(index._rare_folder)
+        return index
 
-    def counts(self, ids: np.ndarray) -> np.ndarray:
-        counts, known = np.zeros(len(ids), np.int64), np.flatnonzero(ids != UNKNOWN)
-        ranks = ids[known] // self.n_shards
-        for number, places in places_by_value(ids[known] - ranks * self.n_shards):
-            counts[known[places]] = _mapped_shards(self.location, self.n_shards)[number]["counts"][ranks[places]]
-        return counts
+    @property
+    def _common_file(self) -> str:
+        return f"{self.location}/common.arrow"
+
+    @property
+    def _rare_folder(self) -> str:
+        return f"{self.location}/rare"
 
     @property
-    def end_id(self) -> int:
-        return int(self.ids(_hashes([_END]))[0])
+    def unused_id(self) -> int:
+        return self.n_distinct
+
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """The count of each id, which is 0 for ``UNKNOWN`` and the unused one."""
+        table = small_table(self._common_file)
+        return table["counts"][np.searchsorted(table["first_ids"], ids, "right") - 1]
+
+    def _common_ids(self, hashes: np.ndarray) -> np.ndarray:
+        table = small_table(self._common_file)
+        return look_up(table["hashes"], table["ids"], hashes, UNKNOWN)
+
+    def _encode_in_place(self, batches: Batches) -> Iterator[Encoded]:
+        for docs, tokens in tokenize(batches):
+            yield Encoded(docs, self._common_ids(tokens.hashes), tokens.codes, tokens.bounds)
+
+    def _pack_slices(self, batches: Batches) -> Batches:
+        """A row for each slice, with its packed tokens and, once each, the words whose ids are still ``wanted``."""
+        parcels = Parcels()
+
+        def as_cell(rows: pa.RecordBatch) -> pa.ListArray:
+            return pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array())
+
+        for docs, tokens in tokenize(batches):
+            ids = self._common_ids(tokens.hashes)
+            places = np.flatnonzero(ids == UNKNOWN)
+            yield pa.record_batch(
+                {
+                    "ids": [parcels.pack([ids - UNKNOWN])],
+                    "codes": [parcels.pack([tokens.codes])],
+                    "wanted": as_cell(pa.record_batch({"place": places, "hash": tokens.hashes[places]})),
+                    "docs": as_cell(docs.append_column("n_tokens", np.diff(tokens.bounds)).drop_columns("text")),
+                }
+            )
+
+    def map_encoded(
+        self, docs: DataFrame, transform: Callable[[Iterator[Encoded]], Batches], schema: StructType
+    ) -> DataFrame:
+        """Transform slices of documents whose ``text`` has been turned into ids. The texts are read once.
+
+        If there are rare words, the packed slices are stored now, and shuffled once to meet those words' ids.
+        """
+        if self.n_common == self.n_distinct:
+            return map_texts(docs, lambda batches: transform(self._encode_in_place(batches)), schema)
+        packed = StructType.fromDDL("ids binary, codes binary, wanted array<struct<place: long, hash: long>>")
+        packed = packed.add("docs", ArrayType(extended(docs.schema, "n_tokens long", without=["text"])))
+        slices = map_texts(docs, self._pack_slices, packed).withColumn("slice", F.monotonically_increasing_id())
+        slices = materialize_parcels(slices, "token-slices")
+        rare = docs.sparkSession.read.schema("hash long, id long").parquet(literal_pattern(self._rare_folder))
+        answers = slices.select("slice", F.inline("wanted")).join(rare, "hash")
+        found = answers.groupBy("slice").agg(F.collect_list(F.struct("place", "id")).alias("found"))
+        completed = slices.drop("wanted").join(found, "slice", "left")
+        return map_texts(completed, lambda batches: transform(_unpack_slices(batches)), schema)
