@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.support import (
     MODEL,
@@ -27,9 +28,10 @@ from voxmill.models.codecs import WavCodec
 from voxmill.operators.recognition import Recognizer
 from voxmill.operators.waves import in_waves, plan_waves, with_origin
 from voxmill.plans.build import build_corpus
-from voxmill.plans.transcription import transcribe_files, transcribe_pending
+from voxmill.plans.transcription import score_files, transcribe_files, transcribe_pending
 from voxmill.scratch import CHECKPOINT_SETTING
 from voxmill.sources.audio_files import ClipFolder, write_spans
+from voxmill.sources.media_tree import list_files
 from voxmill.sources.quarantine import Quarantine
 from voxmill.sources.spans import SpanRouting
 
@@ -123,6 +125,64 @@ def test_scratch_audio_never_exceeds_one_wave(spark, tmp_path, scratch):
     assert_same_rows(clips, transcribe_files(table.rows, Recognizer(MODEL), quarantine))
 
 
+@pytest.mark.parametrize("job", [transcribe_files, score_files])
+def test_contents_are_heard_where_they_are_scanned_until_the_budget_is_spent(spark, tmp_path, scratch, job):
+    table, quarantine = StoredMedia(spark, tmp_path / "media", 1), Quarantine(spark, str(tmp_path / "bad"))
+    note, most_held = audio_counter(scratch, tmp_path)
+    shared = job(table.rows, Recognizer(MODEL, in_place_seconds=0), quarantine)
+    assert_same_rows(job(table.rows, Recognizer(model_that(note), in_place_seconds=60), quarantine), shared, 0)
+    assert most_held() == 0
+    assert_same_rows(job(table.rows, Recognizer(model_that(note), in_place_seconds=2), quarantine), shared, 0)
+    assert 0 < most_held() < len(RECORDINGS) and not audio_in(scratch)
+
+
+def test_a_scan_that_occupies_the_cores_copies_nothing_by_default(spark, tmp_path, scratch):
+    contents = media(spark, RECORDINGS).repartition(spark.sparkContext.defaultParallelism)
+    note, most_held = audio_counter(scratch, tmp_path)
+    clips = transcribe_files(contents, Recognizer(model_that(note)), Quarantine(spark, str(tmp_path / "bad")))
+    assert tuples(clips, "path", "transcript") == list(zip(RECORDINGS, TEXTS)) and most_held() == 0
+
+
+@pytest.mark.parametrize("is_listed", [False, True], ids=["table", "files that are decoded whole"])
+def test_a_build_cuts_the_same_clips_in_place_and_copies_only_a_long_recording(spark, tmp_path, scratch, is_listed):
+    files = RECORDINGS | {
+        "/news/live.wav": wav(speech(*["ab cd"] * 30)),
+        "/news/resampled.wav": wav(speech("ab cd", "d", "dc ba", rate=44100)[26000:-26000], 44100),
+        "/news/silent.wav": wav(np.zeros(9000)),
+        "/news/broken.wav": b"RIFF",
+    }
+    write_files(tmp_path / "downloads", {path[1:]: content for path, content in files.items()})
+    listed = list_files(spark, f"{tmp_path}/downloads", mount=f"file:{tmp_path}/downloads")
+    catalog = [recording(number, source_file_path=path) for number, path in enumerate(files, 1)]
+    note, most_held = audio_counter(scratch, tmp_path)
+
+    def built(model, seconds):
+        corpus = corpus_with_history(spark, tmp_path / f"corpus-{seconds}", catalog)
+        recognizer = Recognizer(model, codec=WavCodec(reads_ranges=False), in_place_seconds=seconds)
+        run = transcribe_pending(corpus, listed if is_listed else media(spark, files), recognizer)
+        audio = {file.name: file.read_bytes() for file in (tmp_path / f"corpus-{seconds}").rglob("*.wav")}
+        return tuples(run.clips), tuples(run.problems), tuples(corpus.wordless_files.read(), "path"), audio
+
+    clips, problems, wordless, audio = built(model_that(note), 10)
+    assert (clips, problems, wordless, audio) == built(MODEL, 0) and len(clips) > 36 and audio
+    assert (problems, wordless, most_held()) == ([(10, "unreadable")], [("/news/silent.wav",)], 1)
+
+
+def test_a_task_that_is_lost_while_it_hears_and_hands_over_repeats_nothing(spark, tmp_path):
+    table, last = StoredMedia(spark, tmp_path / "media", 1), list(RECORDINGS.values())[-1]
+
+    class FailingOnce(WavCodec):
+        def open(self, file):
+            if file.read() == last and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "failed").touch()
+                raise OSError("the task is lost")
+            return WavCodec().open(file)
+
+    recognizer = Recognizer(MODEL, codec=FailingOnce(), in_place_seconds=2)
+    clips = transcribe_files(table.rows, recognizer, Quarantine(spark, str(tmp_path / "bad")))
+    assert tuples(clips, "path", "transcript") == list(zip(RECORDINGS, TEXTS)) and (tmp_path / "failed").exists()
+
+
 def test_each_commit_of_a_build_lands_before_later_audio_is_read(spark, tmp_path, scratch, monkeypatch):
     table = StoredMedia(spark, tmp_path / "media", 3)
     corpus = corpus_with_history(spark, tmp_path / "corpus", [recording(1, source_id="gone", source_file_path="/gone")])

@@ -24,7 +24,8 @@ from voxmill.operators.audit import audit_store
 from voxmill.operators.catalog import downloads_only
 from voxmill.operators.clips import QualityBar, clips_for_model
 from voxmill.operators.downloads import Site
-from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer
+from voxmill.operators.placement import FILE_SEGMENT_KEY
+from voxmill.operators.recognition import Recognizer
 from voxmill.plans import importing, publishing
 from voxmill.plans.audio_exports import export_speech, split_files
 from voxmill.plans.build import build_corpus
@@ -113,7 +114,8 @@ def _recognizer(spark: SparkSession, options: Namespace) -> Recognizer:
     chosen = {name: value for name in ("alpha", "beta") if (value := getattr(options, name)) is not None}
     settings = {"detector": _detector(spark, options), "limits": _limits(options), "codec": CODECS[options.format]}
     package = ModelPackage(model, ngrams, replace(weights, **chosen))
-    return Recognizer.of(package, options.use_ngrams, batch_steps=options.batch_steps, **settings)
+    sizes = {"batch_steps": options.batch_steps, "in_place_seconds": options.in_place_seconds}
+    return Recognizer.of(package, options.use_ngrams, **sizes, **settings)
 
 
 def _media(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -305,6 +307,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     add("--alpha", type=float, help="the weight of the n-gram model, instead of the model's own")
     add("--beta", type=float, help="the reward per word, instead of the model's own")
     add("--batch-steps", type=int, default=Recognizer.batch_steps, help="the most time steps in a batch of the network")
+    add("--in-place-seconds", type=float, help="the most speech that a task transcribes before it shares the rest")
     add("--max-words", type=int, default=ClipLimits.max_words, help="the most words in a clip")
     add("--max-seconds", type=float, default=ClipLimits.max_seconds, help="how late in a clip a word may start")
 

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from voxmill.kernels.hysteresis import LEVELS, SplitRule, check_detection, find_short_segments
 from voxmill.kernels.resampling import native_blocks, native_length, native_samples
 from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
-from voxmill.models.codecs import ANY_WAV, Codec, WavCodec
+from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.voice import LoudnessDetector, VoiceDetector, frame_energy
 from voxmill.operators.media import holds_content
 from voxmill.operators.problems import PROBLEM_FIELDS
-from voxmill.scratch import scratch_location
 from voxmill.storage import fanned_out, task_filesystem, write_whole_file
 from voxmill.tasks import Record, expand_records
 
@@ -32,7 +31,9 @@ SAMPLES_PER_MS = NATIVE.rate // 1000
 # The sample rates at which voice detectors work.
 DETECTOR_RATES = (8000, 16000, 32000, 48000)
 _BLOCK_FRAMES = 1000
-_SEGMENT_FIELDS = "segment_idx bigint, start_ms bigint, end_ms bigint, n_frames bigint, level int"
+
+SEGMENT_FIELDS = "segment_idx bigint, start_ms bigint, end_ms bigint, n_frames bigint, level int"
+CARRIED_FIELDS = "first_sample bigint, pcm binary"
 
 
 def _open(file: Record) -> BinaryIO:
@@ -47,9 +48,20 @@ def _open(file: Record) -> BinaryIO:
 
 @contextmanager
 def open_audio(file: Record, codec: Codec = WavCodec()) -> Iterator[PcmReader]:
-    """The samples of a row's ``content``, or of the file at its ``location``."""
-    with _open(file) as opened:
-        yield codec.open(opened)
+    """The samples of a row's ``content``, of the file at its ``location``, or those that ``carried`` gave it."""
+    if (pcm := file.get("pcm")) is not None:
+        first = file["first_sample"]
+        yield PcmReader(io.BytesIO(pcm), NATIVE, -first * NATIVE.stride, first + len(pcm) // NATIVE.stride)
+    else:
+        with _open(file) as opened:
+            yield codec.open(opened)
+
+
+def carried(reader: PcmReader, start_ms: int, end_ms: int) -> Record:
+    """A stretch of a recording as fields of a row, in which ``open_audio`` finds each sample under its old number."""
+    # A time in seconds may round to just outside the stretch.
+    first, stop = max(start_ms - 1, 0) * SAMPLES_PER_MS, (end_ms + 1) * SAMPLES_PER_MS
+    return {"first_sample": first, "pcm": b"".join(native_blocks(reader, first, stop))}
 
 
 def read_file(file: Record, codec: Codec, read: Callable[..., Iterable[Record]], *arguments) -> Iterator[Record]:
@@ -210,27 +222,4 @@ def split_recordings(
 
     Audio that is not native is a problem, unless ``convert`` is set.
     """
-    return read_audio(media, lambda reader: speech_of(reader, detector, rule, convert), _SEGMENT_FIELDS, codec)
-
-
-def range_codec(codec: Codec, media: DataFrame) -> Codec:
-    """The codec of the files that ``locate_speech`` points to."""
-    return ANY_WAV if holds_content(media) or not codec.reads_ranges else codec
-
-
-def locate_speech(media: DataFrame, detector: VoiceDetector, rule: SplitRule, codec: Codec, convert: bool) -> DataFrame:
-    """``split_recordings`` with the ``location`` of a file from which any task can read just that segment.
-
-    That is the recording itself if it can be read by range. Otherwise the task that splits it also writes it, if
-    it holds speech, to the scratch folder as native audio. Either way no audio has to be shuffled. The copies last
-    as long as the ``scratch_scope``, so a large input should be given ``in_waves``.
-    """
-    needs_copy = holds_content(media) or not codec.reads_ranges
-    copies = scratch_location(media.sparkSession, "speech") if needs_copy else None
-
-    def located(reader: PcmReader, path: str) -> list[Record]:
-        segments = list(speech_of(reader, detector, rule, convert))
-        copied = {"location": write_native(reader, path, copies)} if copies and segments else {}
-        return [segment | copied for segment in segments]
-
-    return read_audio(media, located, f"{_SEGMENT_FIELDS}, location string", codec, arguments=("path",))
+    return read_audio(media, lambda reader: speech_of(reader, detector, rule, convert), SEGMENT_FIELDS, codec)

@@ -1,13 +1,10 @@
 """Speech recognition from end to end: split, score, decode, time and pack.
 
-Only the times and the file location of each segment are shuffled, so that many tasks share a long recording.
-A task then reads just its segments' samples, and a segment of any length in ranges of bounded size.
-
-Contents held in a table, and files that cannot be read by range, are copied to scratch files for that. The jobs of
-``plans.transcription`` therefore call these operators on one wave of media at a time.
+No audio is shuffled. ``placement`` has a recording heard by the task that holds it, or shares its segments among
+many tasks by their times. A segment of any length is scored in ranges of bounded size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,13 +16,10 @@ from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.packages import ModelPackage
 from voxmill.models.voice import LoudnessDetector, VoiceDetector
 from voxmill.operators.alignment import best_hypotheses, with_clips
-from voxmill.operators.audio import locate_speech, range_codec
 from voxmill.operators.decoding import BeamSearch, searching
-from voxmill.operators.media import holds_content, task_count
+from voxmill.operators.placement import SpeechPlacement, range_codec
 from voxmill.operators.scoring import SegmentScorer
-from voxmill.tasks import Record, Step, apply_steps
-
-FILE_SEGMENT_KEY = ["path", "segment_idx"]
+from voxmill.tasks import Record, Step
 
 
 @dataclass(frozen=True)
@@ -35,7 +29,8 @@ class Recognizer:
     Without ``convert``, only native audio is taken. The model hears ``range_steps`` time steps of a segment at once,
     with ``context_steps`` more on either side. One that takes batches hears shorter segments together, padded to at
     most ``batch_steps`` in all. It gets ``attempts`` tries at a segment by itself before that is set aside with the
-    problem ``failed``. A model that cannot be loaded fails the job instead.
+    problem ``failed``. A model that cannot be loaded fails the job instead. ``SpeechPlacement`` explains
+    ``in_place_seconds``.
     """
 
     model: AcousticModel
@@ -49,6 +44,7 @@ class Recognizer:
     context_steps: int = 100
     attempts: int = 3
     batch_steps: int = 3000
+    in_place_seconds: float | None = None
 
     def __post_init__(self):
         if min(self.range_steps, self.attempts) < 1 or self.context_steps < 0:
@@ -64,13 +60,13 @@ class Recognizer:
         sizes = self.range_steps, self.context_steps, self.batch_steps
         return SegmentScorer(self.model, codec, self.rule.frame_ms, *sizes, self.attempts)
 
+    @property
+    def placement(self) -> SpeechPlacement:
+        return SpeechPlacement(self.detector, self.rule, self.codec, self.convert, self.in_place_seconds)
 
-def _scored_speech(media: DataFrame, recognizer: Recognizer, use_logits: Step) -> DataFrame:
-    n_tasks = task_count(media)
-    files = media if holds_content(media) else media.repartition(n_tasks, "path")
-    located = locate_speech(files, recognizer.detector, recognizer.rule, recognizer.codec, recognizer.convert)
-    scoring = Step(recognizer.scorer(range_codec(recognizer.codec, media)), "logits array<array<double>>")
-    return apply_steps(located.repartition(n_tasks, *FILE_SEGMENT_KEY), scoring, use_logits)
+
+def _scoring(media: DataFrame, recognizer: Recognizer) -> Step:
+    return Step(recognizer.scorer(range_codec(recognizer.codec, media)), "logits array<array<double>>")
 
 
 def score_speech(media: DataFrame, recognizer: Recognizer) -> DataFrame:
@@ -84,11 +80,23 @@ def score_speech(media: DataFrame, recognizer: Recognizer) -> DataFrame:
             for first in range(0, len(segment.get("logits", ())), size):
                 yield segment | {"first_step": first, "logits": segment["logits"][first : first + size]}
 
-    return _scored_speech(media, recognizer, Step(by_range, "first_step int", drops=("location",)))
+    ranging = Step(by_range, "first_step int")
+    return recognizer.placement.hear(media, [_scoring(media, recognizer), ranging]).drop("location")
+
 
+def recognize(
+    media: DataFrame, recognizer: Recognizer, cut: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """One row per speech segment with its ``clips`` and ``confidence``, and one per bad file.
 
-def recognize(media: DataFrame, recognizer: Recognizer) -> DataFrame:
-    """One row per speech segment with its ``clips``, ``confidence`` and ``location``, and one per bad file."""
+    A segment that was shared has the ``location`` of its audio. ``cut`` turns the rows into others while the audio
+    of every segment is still at hand.
+    """
     vocabulary = recognizer.model.vocabulary
-    decoded = _scored_speech(media, recognizer, searching(vocabulary, recognizer.search))
-    return with_clips(best_hypotheses(decoded), vocabulary, recognizer.limits)
+
+    def finish(decoded: DataFrame) -> DataFrame:
+        segments = with_clips(best_hypotheses(decoded), vocabulary, recognizer.limits)
+        return cut(segments) if cut else segments
+
+    steps = _scoring(media, recognizer), searching(vocabulary, recognizer.search)
+    return recognizer.placement.hear(media, steps, finish, with_audio=cut is not None)

@@ -1,10 +1,11 @@
 """Transcribing files, and turning a corpus's pending recordings into stored clips.
 
-These jobs go through their media in waves, so the audio that they copy to scratch storage is at most one wave's.
+These jobs go through their media in waves. Recordings that are copied to scratch storage, to share them among tasks,
+are freed with their wave.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +13,18 @@ from pyspark.sql import functions as F
 from voxmill.models.codecs import Codec, WavCodec
 from voxmill.models.packages import ModelRegistry
 from voxmill.operators.alignment import clip_rows
-from voxmill.operators.audio import range_codec
 from voxmill.operators.clips import clips_for_model
 from voxmill.operators.language import LanguageDetector
 from voxmill.operators.media import holds_content, select_files
+from voxmill.operators.placement import FILE_SEGMENT_KEY, range_codec
 from voxmill.operators.problems import only_problems, without_problems
-from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer, recognize, score_speech
+from voxmill.operators.recognition import Recognizer, recognize, score_speech
 from voxmill.operators.waves import in_waves, plan_waves, with_origin
 from voxmill.plans.languages import corpus_language_detector
 from voxmill.scratch import materialize, scratch_scope
 from voxmill.session import concurrently
 from voxmill.sources.audio_files import ClipFolder, write_recognized
 from voxmill.sources.corpus import Corpus
-from voxmill.sources.media_tree import as_files
 from voxmill.sources.quarantine import Quarantine
 
 _FILE_VERSION = ["path", "modified_at"]
@@ -118,8 +118,9 @@ def _transcribe_and_commit(
     """Returns the clips that were appended and the rows that were quarantined, both as stored."""
     model_name, has_file = recognizer.model.name, F.col("has_file")
     wanted = recordings.where(has_file)
-    files = as_files(select_files(media, wanted)) if holds_content(media) else wanted.select(*_FILE).distinct()
-    found = write_recognized(recognize(files, recognizer), folder, range_codec(recognizer.codec, files))
+    files = select_files(media, wanted) if holds_content(media) else wanted.select(*_FILE).distinct()
+    cut = partial(write_recognized, folder=folder, codec=range_codec(recognizer.codec, files))
+    found = recognize(files, recognizer, cut)
 
     reason = F.lit("missing").alias("problem"), F.format_string("recording %d has no file", "audio_id").alias("detail")
     problems = found.unionByName(recordings.where(~has_file).select("path", *reason), allowMissingColumns=True)

@@ -9,7 +9,8 @@ from voxmill.models.ngrams import LanguageWeights, NgramModel
 from voxmill.models.packages import ModelRegistry
 from voxmill.operators.alignment import clip_word_rows
 from voxmill.operators.decoding import BeamSearch
-from voxmill.operators.recognition import FILE_SEGMENT_KEY, Recognizer
+from voxmill.operators.placement import FILE_SEGMENT_KEY
+from voxmill.operators.recognition import Recognizer
 from voxmill.plans import build, publishing
 from voxmill.plans.transcription import (
     recognize_files,

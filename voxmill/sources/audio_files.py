@@ -19,7 +19,15 @@ from voxmill.kernels.resampling import native_blocks, native_length
 from voxmill.kernels.wav import NATIVE, PcmReader, UnusableAudio
 from voxmill.models.codecs import ANY_WAV, Codec, WavCodec
 from voxmill.models.voice import VoiceDetector
-from voxmill.operators.audio import SAMPLES_PER_MS, open_audio, read_audio, read_file, speech_of, write_native
+from voxmill.operators.audio import (
+    SAMPLES_PER_MS,
+    SEGMENT_FIELDS,
+    open_audio,
+    read_audio,
+    read_file,
+    speech_of,
+    write_native,
+)
 from voxmill.operators.media import balance_files, spread_by
 from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.scratch import materialize
@@ -180,9 +188,9 @@ def write_speech(
 
 
 def write_recognized(recognized: DataFrame, folder: ClipFolder, codec: Codec = WavCodec()) -> DataFrame:
-    """Cut the clips of recognized segments out of the files at their ``location``, and store them.
+    """Cut the clips of recognized segments out of the samples or the file that each names, and store them.
 
-    Returns one row per clip and one per problem.
+    Returns one row per clip and one per problem, with the columns of its segment.
     """
 
     def cut(reader: PcmReader, clips: list[Record]) -> Iterator[Record]:
@@ -195,7 +203,7 @@ def write_recognized(recognized: DataFrame, folder: ClipFolder, codec: Codec = W
     clips = F.transform("clips", lambda clip: clip.dropFields("words"))
     segments = recognized.withColumn("clips", clips).where(F.isnotnull("problem") | (F.size("clips") > 0))
     fields = (
-        "path string, segment_idx bigint, clip_id string, transcript string, start_time double, end_time double, "
-        f"confidence double, {PROBLEM_FIELDS}"
+        f"path string, {SEGMENT_FIELDS}, location string, clip_id string, transcript string, start_time double, "
+        f"end_time double, confidence double, {PROBLEM_FIELDS}"
     )
     return materialize(expand_records(segments, store, fields), "recognized")
