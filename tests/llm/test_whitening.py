@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import bag, stored
 from voxmill.llm import queries
 from voxmill.llm.eigen_refinement import eigenpairs, single_precision_vectors
+from voxmill.llm.vectors import blocks_of, pack_quantized
 from voxmill.llm.whitening import Whitening
 
 
@@ -53,6 +55,25 @@ def test_any_nesting_of_clusters_is_decomposed(spectrum, exponent, seed):
     assert_decomposes(with_spectrum(spectrum, seed) * 10.0**exponent)
 
 
+AT_A_SIZES_EDGE = [(sign * 2**bits + step) / 256 for sign in (1, -1) for bits in (7, 15, 31, 63) for step in (-1, 0)]
+ENTRIES = st.sampled_from(AT_A_SIZES_EDGE) | st.floats(-1, 1) | st.floats() | st.none()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.lists(ENTRIES, max_size=4), min_size=1, max_size=8))
+def test_packed_vectors_read_back_exactly_and_do_not_depend_on_their_neighbours(vectors):
+    def by_hand(vector):
+        if vector is None or not all(x is not None and math.isfinite(x) for x in vector):
+            return None
+        return [math.floor(min(max(256 * x, -(2**63)), 2**63 - 1)) for x in vector]
+
+    column = pa.array([[1.0], *vectors], pa.list_(pa.float64()))
+    packed = pack_quantized(column, 256)[1:]
+    [block] = blocks_of(packed)
+    assert [row[:n].tolist() if is_whole else None for row, n, is_whole in zip(*block)] == list(map(by_hand, vectors))
+    assert list(packed) == [pack_quantized(column[at : at + 1], 256)[0] for at in range(1, len(column))]
+
+
 def run_on(spark, tmp_path, rows) -> list:
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     clashing = table.selectExpr("*", "'x' AS vector", "'x' AS whitened", "'x' AS n", "'x' AS place")
@@ -111,6 +132,14 @@ def test_a_deviation_beyond_a_long_is_null(spark, tmp_path):
     assert {(row.vec_id, row.deviation, row.whitened) for row in result} == {(1, None, 1.0), (2, None, -1.0)}
 
 
+def test_a_deviation_is_exact_up_to_the_largest_long(spark, tmp_path):
+    root = math.isqrt(2**63 - 1)
+    steps = [root // 7 + more for more in (0, 1, root // 12)]
+    rows = [(step, [step / 256]) for step in (0, *steps, *(-step for step in steps))]
+    expected = {(step, (7 * step) ** 2 if abs(7 * step) <= root else None) for step, _ in rows}
+    assert {(row.vec_id, row.deviation) for row in run_on(spark, tmp_path, rows)} == expected
+
+
 def test_all_components_of_tied_float_vectors_are_whitened_and_other_columns_stay(spark):
     corners = [(f"{a}{b}{c}", [float(a), float(b), float(c)]) for a in (0, 1) for b in (0, 1) for c in (0, 1)]
     rows = spark.createDataFrame([*corners, ("broken", [None, 1.0, 1.0])], "name string, vector array<float>")

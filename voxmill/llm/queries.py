@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voxmill.llm import pii_patterns, secret_scan
 from voxmill.llm.decontamination import BenchmarkIndex
-from voxmill.llm.documents import in_fold, is_complete
+from voxmill.llm.documents import in_fold
 from voxmill.llm.exact_dedup import mark_exact_duplicates
 from voxmill.llm.language_id import LanguageIdentifier
 from voxmill.llm.lattice import PieceVocabulary
@@ -17,6 +17,7 @@ from voxmill.llm.simhash import SimHash
 from voxmill.llm.spans import count_kind, describe
 from voxmill.llm.top_k import TopKSearch, quantize
 from voxmill.llm.toxicity import ToxicityLexicon
+from voxmill.llm.vectors import with_quantized
 from voxmill.llm.whitening import Whitening
 from voxmill.scratch import materialize
 from voxmill.storage import literal_pattern
@@ -118,13 +119,14 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each quantised embedding along the four leading components of the distinct ones, scaled to unit variance."""
-    complete = read_table(spark, sf_dir, "embeddings").where(is_complete("embedding"))
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    vectors = complete.select("vec_id", steps.alias("vector"))
+    quantized = with_quantized(read_table(spark, sf_dir, "embeddings"), "embedding", "vector", steps=256)
+    vectors = materialize(quantized.select("vec_id", "vector"), "vectors").dropna(subset="vector")
     distinct = materialize(vectors.select("vector").distinct(), "distinct-vectors")
     whitening = Whitening.fit(distinct, n_components=4)
     measured = whitening.transform(vectors).withColumn("deviation", whitening.centre.exact_deviation("vector"))
-    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+    # Before an inner explode, Spark would project the vectors a second time to see whether they have components.
+    values = measured.select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+    return values.dropna(subset="place").select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(whitening.centre.n).cast("long").alias("n"),

@@ -4,34 +4,35 @@ Spark sums the vectors, and then the products of the centred vectors, a matrix p
 size depends on the dimension alone, reaches the driver, where ``eigen_refinement`` finds its components. Applying
 them shuffles nothing.
 
-A vector that is null or has a null or non-finite entry takes no part. One that is shorter than others is read as
-ending in zeros.
+Vectors are arrays of numbers, or packed by ``vectors.with_quantized``. One that is null or has a null or non-finite
+entry takes no part. One that is shorter than others is read as ending in zeros.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from voxmill.llm.documents import is_complete
 from voxmill.llm.eigen_refinement import eigenpairs, rounding_level
+from voxmill.llm.vectors import Block, as_lists, blocks_of
 from voxmill.tasks import Batches, map_batches, ship_package
 
 # The covariance of this many dimensions takes 512 MB, in each task and on the driver.
 MAX_DIMENSIONS = 8192
 
-_ENTRIES_AT_ONCE = 1 << 20
+# Turns a column into blocks with at least some number of dimensions.
+Reader = Callable[[pa.Array, int], Iterator[Block]]
 
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+# Among the sums of the dimensions, this one counts the vectors.
+_COUNT = -1
 
 
 def _add_rows(batches: Batches) -> Batches:
@@ -41,7 +42,14 @@ def _add_rows(batches: Batches) -> Batches:
         for dimension, products in zip(batch["dimension"].to_pylist(), rows):
             totals[dimension] = totals[dimension] + products
     if totals:
-        yield pa.record_batch({"dimension": list(totals), "products": _as_lists(np.stack(list(totals.values())))})
+        yield pa.record_batch({"dimension": list(totals), "products": as_lists(np.stack(list(totals.values())))})
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    """Python numbers. Longs are summed by halves, which cannot overflow."""
+    if matrix.dtype.kind == "f":
+        return matrix.sum(axis=0).astype(object)
+    return ((matrix >> 32).sum(axis=0).astype(object) << 32) + (matrix & 0xFFFFFFFF).sum(axis=0).astype(object)
 
 
 @dataclass(frozen=True)
@@ -52,36 +60,45 @@ class Centre:
     sums: list[Fraction]
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Centre":
-        is_integer = isinstance(rows.schema[column].dataType.elementType, IntegralType)
-        total = F.sum(F.col("x").cast("decimal(19, 0)" if is_integer else "double"))
-        entries = rows.select(F.posexplode(column).alias("dimension", "x"))
-        sums = entries.groupBy("dimension").agg(total).orderBy("dimension").take(MAX_DIMENSIONS + 1)
+    def of(cls, rows: DataFrame, column: str, read: Reader = blocks_of) -> "Centre":
+        def add(batches: Batches) -> Batches:
+            totals = np.zeros(1, object)
+            for block in (block for batch in batches for block in read(batch[0], 0)):
+                width = block.lengths[block.is_complete].max(initial=0)
+                totals = np.append(totals, np.zeros(max(1 + width - len(totals), 0), object))
+                totals[0] += int(block.is_complete.sum())
+                totals[1 : 1 + width] += _column_sums(block.matrix[:, :width])
+            exact = pa.array([Decimal(it if isinstance(it, int) else 0) for it in totals], pa.decimal128(38))
+            rounded = [it if isinstance(it, float) else 0.0 for it in totals]
+            yield pa.record_batch({"dimension": np.arange(len(totals)) + _COUNT, "exact": exact, "rounded": rounded})
+
+        partial = map_batches(rows.select(column), add, "dimension long, exact decimal(38, 0), rounded double")
+        found = partial.groupBy("dimension").sum("exact", "rounded").orderBy("dimension").take(MAX_DIMENSIONS + 2)
+        n, *sums = [Fraction(exact) + Fraction(rounded) for _, exact, rounded in found] or [0]
         if len(sums) > MAX_DIMENSIONS:
             raise ValueError(f"the vectors have more than {MAX_DIMENSIONS} dimensions")
-        return cls(rows.count(), [Fraction(value) for _, value in sums])
-
-    def centred(self, vectors: pa.Array) -> Iterator[np.ndarray]:
-        """The vectors less the mean, some rows at a time. Dimensions that the centre lacks are left out."""
-        # The mean is taken off in two parts, so that its rounding does not matter where it dwarfs the spread.
-        means, width = [total / self.n for total in self.sums], len(self.sums)
-        coarse, fine = np.array(means, float), np.array([mean - Fraction(float(mean)) for mean in means], float)
-        n_rows = _ENTRIES_AT_ONCE // (width + 1)
-        for first in range(0, len(vectors), n_rows):
-            part = vectors[first : first + n_rows]
-            lengths = pc.list_value_length(part).fill_null(0).to_numpy()
-            matrix = np.zeros((len(part), max(width, lengths.max())))
-            matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = part.flatten().to_numpy()
-            yield matrix[:, :width] - coarse - fine
-
-    def covariance(self, rows: DataFrame, column: str) -> np.ndarray:
+        return cls(int(n), sums)
+
+    @cached_property
+    def _mean(self) -> tuple[np.ndarray, np.ndarray]:
+        """The mean in two parts, so that its rounding does not matter where it dwarfs the spread."""
+        means = [total / self.n for total in self.sums]
+        return np.array(means, float), np.array([mean - Fraction(float(mean)) for mean in means], float)
+
+    def centred(self, matrix: np.ndarray) -> np.ndarray:
+        """The vectors less the mean. Dimensions that the centre lacks are left out."""
+        coarse, fine = self._mean
+        return matrix[:, : len(self.sums)] - coarse - fine
+
+    def covariance(self, rows: DataFrame, column: str, read: Reader = blocks_of) -> np.ndarray:
         """The mean product of the centred vectors. The tasks' matrices are added row by row, also by Spark."""
         width, schema = len(self.sums), "dimension long, products array<double>"
 
         def multiply(batches: Batches) -> Batches:
-            products = sum(matrix.T @ matrix for batch in batches for matrix in self.centred(batch[column]))
+            matrices = (self.centred(it.matrix[it.is_complete]) for batch in batches for it in read(batch[0], width))
+            products = sum(matrix.T @ matrix for matrix in matrices)
             if np.any(products):
-                yield pa.record_batch({"dimension": np.arange(width), "products": _as_lists(products)})
+                yield pa.record_batch({"dimension": np.arange(width), "products": as_lists(products)})
 
         partial = map_batches(rows.select(column), multiply, schema)
         summed = map_batches(partial.repartition("dimension"), _add_rows, schema).toArrow().sort_by("dimension")
@@ -90,12 +107,19 @@ class Centre:
         return pc.list_flatten(summed["products"]).to_numpy().reshape(width, width) / self.n
 
     def exact_deviation(self, vector: Column | str) -> Column:
-        """For an integer vector ``x``, the sum of ``(n * x - sums)^2``, or null if that does not fit a long."""
-        parts = [divmod(int(total), self.n) for total in self.sums]
-        quotients, remainders = (F.lit(np.array([part[at] for part in parts], np.int64)) for at in (0, 1))
-        shifted = F.zip_with(vector, quotients, lambda x, mean: F.try_subtract(F.zeroifnull(x), mean))
-        scaled = F.zip_with(shifted, remainders, lambda x, rest: F.try_subtract(F.try_multiply(x, F.lit(self.n)), rest))
-        return F.aggregate(scaled, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+        """For a quantised vector ``x``, the sum of ``(n * x - sums)^2``, or null if that does not fit a long."""
+        wrapped_sums = np.array([int(total) % 2**64 for total in self.sums], np.uint64).view(np.int64)
+
+        def of_block(block: Block) -> pa.Array:
+            # Longs give the sum modulo 2^64, and doubles tell whether that is all of it.
+            wrapped = np.square(self.n * block.matrix[:, : len(self.sums)] - wrapped_sums).sum(axis=1)
+            rough = np.square(self.centred(block.matrix)).sum(axis=1) * float(self.n) ** 2
+            return pa.array(wrapped, mask=~block.is_complete | (wrapped < 0) | (rough > 1.5 * 2.0**63))
+
+        def measure(vectors: pa.Array) -> pa.Array:
+            return pa.concat_arrays([of_block(block) for block in blocks_of(vectors, len(self.sums))])
+
+        return F.arrow_udf(measure, "long")(vector)
 
 
 @dataclass(frozen=True)
@@ -115,9 +139,8 @@ class Whitening:
     def fit(cls, rows: DataFrame, column: str = "vector", n_components: int | None = None) -> "Whitening":
         """Fit to all rows, repeats included, with their number as the divisor. No rows give no components.
 
-        The rows are read three times, so they should be stored.
+        The rows are read twice, so they should be stored.
         """
-        rows = rows.where(is_complete(column))
         centre = Centre.of(rows, column)
         covariance = centre.covariance(rows, column)
         variances, components = eigenpairs(covariance)
@@ -129,23 +152,26 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / (self.total_variance or 1.0)
 
+    def _whitened(self, vectors: pa.Array, width: int = 0) -> Iterator[Block]:
+        weights = self.components / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
+        for block in blocks_of(vectors, max(width, len(weights))):
+            matrix = self.centre.centred(block.matrix) @ weights * block.is_complete[:, None]
+            yield Block(matrix, np.full(len(matrix), len(self.variances)), block.is_complete)
+
     def transform(self, rows: DataFrame, column: str = "vector", output: str = "whitened") -> DataFrame:
         """All rows, with the column ``output`` set to a value per component, or to null for an incomplete vector."""
-        centre, weights = self.centre, self.components / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
 
         def project(vectors: pa.Array) -> pa.Array:
-            return _as_lists(np.concatenate([matrix @ weights for matrix in centre.centred(vectors)]))
+            return pa.concat_arrays([as_lists(block.matrix, block.is_complete) for block in self._whitened(vectors)])
 
         ship_package(rows.sparkSession)
-        whitened = F.arrow_udf(project, "array<double>")(F.when(is_complete(column), F.col(column)))
-        return rows.withColumn(output, F.when(is_complete(column), whitened))
+        return rows.withColumn(output, F.arrow_udf(project, "array<double>")(column))
 
     def identity_error(self, rows: DataFrame, column: str = "vector") -> float:
         """The largest absolute entry of the whitened rows' covariance less the identity, measured on all rows.
 
         Components without variance are not counted.
         """
-        whitened = self.transform(rows.select(F.col(column).alias("vector")).where(is_complete("vector")))
-        centre, expected = Centre.of(whitened, "whitened"), np.diag(self.variances > 0)
-        measured = centre.covariance(whitened, "whitened") if centre.n else 0.0
+        centre, expected = Centre.of(rows, column, self._whitened), np.diag(self.variances > 0)
+        measured = centre.covariance(rows, column, self._whitened) if centre.n else 0.0
         return float(np.abs(measured - expected).max(initial=0.0))
