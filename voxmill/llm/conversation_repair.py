@@ -17,10 +17,10 @@ import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,15 +36,37 @@ _MAX_BROADCAST_IDS = 10_000
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
 _ORDER = ["turn", "role", "text"]
+_ITEM = [*_ORDER, "is_repeat"]
 _PLACE = ["key", "position"]
 _EDIT = "edit string, turn long, old_role string, role string, text string, fault string, cost long"
 _STEP = "step array<array<struct<label: string, cost: long, state: int>>>"
 _REPORT = ", ".join([*(f"{name} long" for name in COUNTS), "audit string", "repaired_sha256 string"])
 
 
-def _fault(is_repeat: Column) -> Column:
-    last = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
-    return F.when(last == "", BLANK).when(is_repeat, DUPLICATE).when(~last.isin(*".!?"), TRUNCATED)
+def _fault(row: Record) -> str | None:
+    last = row["text"].rstrip(_WHITE_SPACE)[-1:]
+    if not last:
+        return BLANK
+    if row["is_repeat"]:
+        return DUPLICATE
+    return None if last in ".!?" else TRUNCATED
+
+
+def _outline(part: Record) -> search.Outline:
+    return tuple((row["role"][:1], _fault(row)) for row in part["items"])
+
+
+def _whole_parts(ordered_rows: Iterable[Record]) -> Iterator[Record]:
+    """Each short conversation as its only part."""
+    for key, rows in groupby(ordered_rows, itemgetter("key")):
+        items, firsts = list(rows), {}
+        for row in items:
+            row["is_repeat"] = firsts.setdefault((row["role"], row["text"]), row) is not row
+        yield {"key": key, "position": 0, "items": items, "ends": True, "entry": EMPTY, "goal": DONE}
+
+
+def _together(rows: DataFrame) -> DataFrame:
+    return rows.repartition("key").sortWithinPartitions("key.conv_id", *_ORDER)
 
 
 def _keyed(rows: DataFrame, fields: str) -> StructType:
@@ -70,21 +92,21 @@ def _report(edits: Iterable[Record]) -> Record:
 
 
 def _reports(parts: Iterable[Record]) -> Iterator[Record]:
-    for key, of_one in groupby(parts, lambda part: part["key"]):
+    for key, of_one in groupby(parts, itemgetter("key")):
         yield {"key": key} | _report(edit for part in of_one for edit in part["edits"])
 
 
 @dataclass(frozen=True)
 class Repairs:
-    """The conversations that are one part, the parts of the others, and the search that adds a part's ``edits``."""
+    """The ordered rows of short conversations, the parts of the others, and the search that adds a part's edits."""
 
     whole: DataFrame
     split: DataFrame
     edit: Callable[[Record], Record]
 
-    def _edited(self, parts: DataFrame) -> DataFrame:
-        schema = _keyed(parts, f"position long, edits array<struct<{_EDIT}>>")
-        return map_records(parts, partial(map, self.edit), schema)
+    def _edited(self, rows: DataFrame, as_parts: Callable[[Iterable[Record]], Iterable[Record]] = iter) -> DataFrame:
+        edit, schema = self.edit, _keyed(rows, f"position long, edits array<struct<{_EDIT}>>")
+        return map_records(rows, lambda records: map(edit, as_parts(records)), schema)
 
     def edits(self) -> DataFrame:
         """A row per edit, in the order of ``part`` and ``place``.
@@ -92,7 +114,7 @@ class Repairs:
         It has the ``edit``'s initial (Keep, Rerole, Delete or Insert), its ``cost``, the ``role`` and ``text`` after
         it, and but for an insertion the row's ``turn``, ``old_role`` and ``fault``.
         """
-        parts = self._edited(self.whole.unionByName(self.split)).withColumnRenamed("position", "part")
+        parts = self._edited(self.whole, _whole_parts).union(self._edited(self.split)).toDF("key", "part", "edits")
         listed = parts.select("key.conv_id", "part", F.posexplode("edits").alias("place", "edit"))
         return listed.select("conv_id", "part", "place", "edit.*")
 
@@ -109,7 +131,7 @@ class Repairs:
         """
         edit, schema = self.edit, _keyed(self.whole, _REPORT)
         in_turn = self._edited(self.split).repartition("key").sortWithinPartitions(*_PLACE)
-        reports = map_records(self.whole, lambda parts: _reports(map(edit, parts)), schema)
+        reports = map_records(self.whole, lambda rows: _reports(map(edit, _whole_parts(rows))), schema)
         reports = reports.union(map_records(in_turn, _reports, schema))
         if expected is not None:
             nothing = {name: F.coalesce(name, F.lit(value)) for name, value in _report([]).items()}
@@ -139,18 +161,14 @@ class ConversationRepair:
         long = materialize(sizes.where(F.col("n_rows") > self.part_rows), "long-conversations")
         most_rows = long.agg(F.max("n_rows")).first()[0]
         if most_rows is None:
-            return Repairs(self._as_one_part(rows), self._as_one_part(rows.limit(0)), self._edit)
+            unused = {"position": F.lit(0).cast("long"), "is_repeat": F.lit(False), "ends": F.lit(True)}
+            no_parts = self._parts(rows.limit(0).withColumns(unused), *_ITEM)
+            return Repairs(_together(rows), self._framed(no_parts, n_parts=1), self._edit)
         # The longest conversations are taken out before any shuffle by id, so that none of them can fill a task.
         longest = F.broadcast(long.orderBy(F.desc("n_rows")).limit(_MAX_BROADCAST_IDS))
-        short = self._as_one_part(rows.join(longest, "key", "left_anti").join(long, "key", "left_anti"))
+        short = _together(rows.join(longest, "key", "left_anti").join(long, "key", "left_anti"))
         return Repairs(short, self._in_parts(rows.join(long, "key"), most_rows), self._edit)
 
-    def _as_one_part(self, rows: DataFrame) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy("key").orderBy(*_ORDER)) - 1
-        is_repeat = F.col("position") > F.min("position").over(Window.partitionBy("key", "role", "text"))
-        judged = rows.withColumn("position", position).withColumns({"fault": _fault(is_repeat), "ends": F.lit(True)})
-        return self._framed(self._parts(judged, *_ORDER, "fault"), n_parts=1)
-
     def _in_parts(self, rows: DataFrame, most_rows: int) -> DataFrame:
         # Where a row was read breaks the ties among its copies, so that these too are spread.
         spread = rows.withColumn("origin", F.spark_partition_id())
@@ -158,8 +176,8 @@ class ConversationRepair:
         numbered = materialize(numbered.withColumn("position", F.col("number") - 1), "numbered-turns")
         firsts = numbered.groupBy("key", "role", F.sha2("text", 256)).agg(F.min("position").alias("position"))
         marked = numbered.join(firsts.select(*_PLACE, F.lit(True).alias("is_first")), _PLACE, "left")
-        judged = marked.withColumns({"fault": _fault(F.isnull("is_first")), "ends": F.col("number") == F.col("n_rows")})
-        return self._framed(self._parts(judged, *_ORDER, "fault"), -(-most_rows // self.part_rows))
+        judged = marked.withColumns({"is_repeat": F.isnull("is_first"), "ends": F.col("number") == F.col("n_rows")})
+        return self._framed(self._parts(judged, *_ITEM), -(-most_rows // self.part_rows))
 
     def _parts(self, items: DataFrame, *fields: str) -> DataFrame:
         """Gather neighbouring rows or summaries as the ``items`` of a part. The last part ``ends`` its conversation."""
@@ -170,8 +188,7 @@ class ConversationRepair:
     def _steps(self, part: Record) -> list[search.Step]:
         if "step" in part["items"][0]:
             return [[[Move(**move) for move in moves] for moves in item["step"]] for item in part["items"]]
-        steps = [search.row_step(row["role"][:1], row["fault"], self.costs) for row in part["items"]]
-        return [*steps, search.closing_step(self.costs)] if part["ends"] else steps
+        return search.outline_steps(_outline(part), part["ends"], self.costs)
 
     def _framed(self, parts: DataFrame, n_parts: int) -> DataFrame:
         """Add the states in which the best path enters and leaves each part. A conversation has up to ``n_parts``.
@@ -198,8 +215,9 @@ class ConversationRepair:
         return parts.join(borders, _PLACE)
 
     def _edit(self, part: Record) -> Record:
-        edits, rows, state = [], iter(part["items"]), part["entry"]
-        for move in search.cheapest_path(self._steps(part), state, part["goal"]):
+        edits, outline, state = [], _outline(part), part["entry"]
+        rows = (row | {"fault": fault} for row, (_, fault) in zip(part["items"], outline))
+        for move in search.cheapest_edits(outline, part["ends"], state, part["goal"], self.costs):
             if move.label:
                 row = {"role": None, "text": ""} if move.label == INSERT else next(rows)
                 role = row["role"] if move.label in (KEEP, DELETE) else search.due_role(state)

@@ -7,7 +7,7 @@ and also puts a long one together from parts that were searched apart.
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, lru_cache
 from itertools import accumulate
 from math import inf
 from typing import NamedTuple
@@ -37,6 +37,8 @@ class Move(NamedTuple):
 
 
 Step = Sequence[Sequence[Move]]
+# All that the search needs of some rows: the initial of each one's role, and its fault.
+Outline = tuple[tuple[str, str | None], ...]
 
 
 def due_role(state: int) -> str:
@@ -106,6 +108,17 @@ def cheapest_path(steps: Sequence[Step], entry: int, goal: int) -> list[Move] |
     return None
 
 
+def outline_steps(outline: Outline, ends: bool, costs: EditCosts) -> list[Step]:
+    steps = [row_step(initial, fault, costs) for initial, fault in outline]
+    return [*steps, closing_step(costs)] if ends else steps
+
+
+@lru_cache(maxsize=4096)
+def cheapest_edits(outline: Outline, ends: bool, entry: int, goal: int, costs: EditCosts) -> tuple[Move, ...]:
+    """``cheapest_path`` through rows. Most conversations share their outline with many others, and so the search."""
+    return tuple(cheapest_path(outline_steps(outline, ends, costs), entry, goal))
+
+
 def merge_steps(steps: Sequence[Step], goals: Sequence[int]) -> Step:
     """One step for a stretch of steps: its moves are the best paths across, ranked as their labels are."""
 
