@@ -62,17 +62,22 @@ def searching(vocabulary: Vocabulary, settings: BeamSearch = BeamSearch(), timed
     def as_beam(hypothesis: Hypothesis) -> Record:
         return {"score": hypothesis.score, "n_tokens": len(hypothesis.tokens), "tokens": hypothesis.tokens}
 
+    def add_beams(group: list[Record], scorer: NgramScorer | None) -> None:
+        audible = [segment for segment in group if len(segment.get("logits", ()))]
+        matrices = [segment["logits"] for segment in audible]
+        found = search(matrices, vocabulary.blank, settings.width, settings.top_tokens, scorer)
+        for segment, logits, hypotheses in zip(audible, matrices, found):
+            segment.update(n_steps=len(logits), beams=[as_beam(hypothesis) for hypothesis in hypotheses])
+            if timed:
+                segment["beams"][0]["steps"] = peak_steps(logits, hypotheses[0].tokens, vocabulary.blank)
+
     def decode(segments: Iterable[Record]) -> Iterator[Record]:
         scorer = settings.language_model and NgramScorer(settings.language_model, settings.weights, vocabulary)
         for group in _lockstep_groups(segments):
-            audible = [segment for segment in group if len(segment.get("logits", ()))]
-            matrices = [segment["logits"] for segment in audible]
-            found = search(matrices, vocabulary.blank, settings.width, settings.top_tokens, scorer)
-            for segment, logits, hypotheses in zip(audible, matrices, found):
-                segment.update(n_steps=len(logits), beams=[as_beam(hypothesis) for hypothesis in hypotheses])
-                if timed:
-                    segment["beams"][0]["steps"] = peak_steps(logits, hypotheses[0].tokens, vocabulary.blank)
+            add_beams(group, scorer)
             yield from group
+            # Otherwise its logits and samples would stay until the next group is full.
+            group.clear()
 
     return Step(decode, f"n_steps int, beams array<{schemas.BEAM.simpleString()}>", drops=("logits",))
 

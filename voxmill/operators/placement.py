@@ -21,6 +21,7 @@ from voxmill.operators.audio import CARRIED_FIELDS, SEGMENT_FIELDS, carried, rea
 from voxmill.operators.media import holds_content, task_count
 from voxmill.operators.problems import PROBLEM_FIELDS
 from voxmill.scratch import materialize, scratch_location
+from voxmill.session import BATCH_SETTINGS, default_settings
 from voxmill.tasks import Record, Step, apply_steps
 
 FILE_SEGMENT_KEY = ["path", "segment_idx"]
@@ -118,9 +119,10 @@ class SpeechPlacement:
         def share(located: DataFrame) -> DataFrame:
             return finish(apply_steps(located.repartition(n_tasks, *FILE_SEGMENT_KEY), *steps))
 
-        if not budget_ms:
-            return share(apply_steps(files, locating))
-        heard = materialize(finish(apply_steps(files, locating, *steps)), "heard")
+        with default_settings(media.sparkSession, BATCH_SETTINGS):
+            if not budget_ms:
+                return share(apply_steps(files, locating))
+            heard = materialize(finish(apply_steps(files, locating, *steps)), "heard")
         is_handed_over = F.col("problem").eqNullSafe(_HANDED_OVER)
         waiting = heard.where(is_handed_over).select("path", *StructType.fromDDL(_LOCATED_FIELDS).names)
         if waiting.isEmpty():

@@ -65,8 +65,14 @@ class Recognizer:
         return SpeechPlacement(self.detector, self.rule, self.codec, self.convert, self.in_place_seconds)
 
 
-def _scoring(media: DataFrame, recognizer: Recognizer) -> Step:
-    return Step(recognizer.scorer(range_codec(recognizer.codec, media)), "logits array<array<double>>")
+def _scoring(media: DataFrame, recognizer: Recognizer, keep_audio: bool = False) -> Step:
+    """Adds ``logits``. The samples that a segment carries are larger still, so they go unless they are to be kept."""
+    scorer = recognizer.scorer(range_codec(recognizer.codec, media))
+
+    def without_audio(segments: Iterable[Record]) -> Iterator[Record]:
+        return (segment | {"pcm": None} for segment in scorer(segments))
+
+    return Step(scorer if keep_audio else without_audio, "logits array<array<double>>")
 
 
 def score_speech(media: DataFrame, recognizer: Recognizer) -> DataFrame:
@@ -92,11 +98,11 @@ def recognize(
     A segment that was shared has the ``location`` of its audio. ``cut`` turns the rows into others while the audio
     of every segment is still at hand.
     """
-    vocabulary = recognizer.model.vocabulary
+    vocabulary, with_audio = recognizer.model.vocabulary, cut is not None
 
     def finish(decoded: DataFrame) -> DataFrame:
         segments = with_clips(best_hypotheses(decoded), vocabulary, recognizer.limits)
         return cut(segments) if cut else segments
 
-    steps = _scoring(media, recognizer), searching(vocabulary, recognizer.search)
-    return recognizer.placement.hear(media, steps, finish, with_audio=cut is not None)
+    steps = _scoring(media, recognizer, with_audio), searching(vocabulary, recognizer.search)
+    return recognizer.placement.hear(media, steps, finish, with_audio)

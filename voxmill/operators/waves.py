@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from voxmill.functions.aggregates import total
 from voxmill.operators.media import holds_content
 from voxmill.scratch import materialize_in_turn
+from voxmill.session import BATCH_SETTINGS, default_settings
 
 # About nine hours of native audio, which a core gets through in a quarter of an hour with a trained network.
 WAVE_BYTES_PER_CORE = 1 << 30
@@ -123,4 +124,5 @@ def in_waves(
     """Run a job on one wave of media after another, now, and return all its rows. Each wave frees its scratch data."""
     placed = with_origin(media)
     waves = (placed.where(wave).select(*media.columns) for wave in plan_waves(placed, wave_bytes))
-    return materialize_in_turn(media.sparkSession, (partial(job, files) for files in waves), label)
+    with default_settings(media.sparkSession, BATCH_SETTINGS):
+        return materialize_in_turn(media.sparkSession, (partial(job, files) for files in waves), label)

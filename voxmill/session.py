@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit audio work, and running several of its jobs at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -12,12 +13,15 @@ from pyspark.sql import SparkSession
 # default, and with this setting also where that costs another shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# A Python worker holds two batches of its input at once, and audio fills them to Spark's own limit of 64 MB.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 RECOMMENDED_SETTINGS = SKEW_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Rows of audio are large, so they are read and handed to Python in smaller batches than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    **BATCH_SETTINGS,
     # Recording the call site of every column expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,6 +33,19 @@ def create_session(name: str = "voxmill", settings: dict[str, str] | None = None
     return SparkSession.builder.config(conf=configuration).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply for a while those settings that the user has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voxmill.scratch import cached, scratch_scope
-from voxmill.session import SKEW_SETTINGS
+from voxmill.session import SKEW_SETTINGS, default_settings
 from voxmill.tasks import Batches, map_batches, ship_package
 
 _STREAM_SETTINGS = SKEW_SETTINGS | {
@@ -25,19 +25,6 @@ _STREAM_SETTINGS = SKEW_SETTINGS | {
 _starting = threading.Lock()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply for a while those settings that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """State partitions are fixed for good and never coalesced, so one machine gets only one per core."""
     context = spark.sparkContext
@@ -115,7 +102,7 @@ class StreamingJob(ABC):
         ship_package(self.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
-        with _starting, _defaults(self.spark, _stream_settings(self.spark)):
+        with _starting, default_settings(self.spark, _stream_settings(self.spark)):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

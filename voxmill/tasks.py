@@ -1,6 +1,7 @@
 """Running Python inside Spark tasks, over Arrow batches of bounded size."""
 
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
@@ -113,11 +114,13 @@ def _is_numeric_list(data_type: pa.DataType) -> bool:
     return pa.types.is_integer(element) or pa.types.is_floating(element) or _is_numeric_list(element)
 
 
-def _cells(column: pa.Array) -> list:
+def _cells(column: pa.Array) -> Iterable:
     """A column's values. Lists of numbers, and lists of equally long such lists, become numpy views.
 
-    That saves an object per element. A null list becomes an empty view.
+    That saves an object per element. A null list becomes an empty view. Bytes are copied only once their row is due.
     """
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        return (cell.as_py() for cell in column)
     if not _is_numeric_list(column.type):
         return column.to_pylist()
     elements = column.flatten()
@@ -152,12 +155,14 @@ def _to_column(values: tuple, data_type: pa.DataType) -> pa.Array:
 
 
 def _payload_bytes(value: Any) -> int:
-    """The size of samples and scores, which is all that can make a row large."""
+    """Roughly the memory that samples, scores or nested lists such as beams take. Numbers are not visited."""
     if isinstance(value, np.ndarray):
         return value.nbytes
-    if isinstance(value, list) and value and isinstance(value[0], bytes):
-        return sum(map(len, value))
-    return len(value) if isinstance(value, bytes) else 0
+    if isinstance(value, dict):
+        return sys.getsizeof(value) + sum(map(_payload_bytes, value.values()))
+    if isinstance(value, list) and value and not isinstance(value[0], (int, float)):
+        return sys.getsizeof(value) + sum(map(_payload_bytes, value))
+    return sys.getsizeof(value)
 
 
 def _to_batches(records: Iterable[Record], schema: pa.Schema) -> Batches:
